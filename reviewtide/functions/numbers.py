@@ -1,0 +1,32 @@
+"""Numeric expressions that give null, not an error or a poisoned average, on unusable values."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def is_finite(value: Column | str) -> Column:
+    """False for NaN and the infinities, null for null."""
+    return F.abs(value) < math.inf
+
+
+def finite(value: Column | str) -> Column:
+    return F.when(is_finite(value), as_column(value))
+
+
+def floor_div(value: Column | str, divisor: int) -> Column:
+    """Whole-number division that goes down for negative values too, and is exact for all 64 bits."""
+    value = as_column(value)
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+
+
+def share_true(flag: Column | str) -> Column:
+    """Aggregate: the share of true among the non-null values of ``flag``."""
+    return F.avg(as_column(flag).cast("double"))

@@ -1,0 +1,156 @@
+"""Labelled sample reviews, for filling a topic before real ones exist and for load tests.
+
+One review is derived from each row of any keyed table or stream. Every choice is a hash of the seed,
+the choice's name and the row's key, so the result does not depend on partitioning or on retried tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reviewtide.operators.layout import spread
+from reviewtide.schemas import CATEGORIES, REVIEW
+from reviewtide.sources.folders import Folder
+
+# Out of 100 reviews, how many are positive and how many negative. The rest are neutral.
+POSITIVE_PERCENT = 50
+NEGATIVE_PERCENT = 30
+
+# Five kinds of venue for each category, in the order of CATEGORIES.
+_VENUES = (
+    ("Guesthouse", "Hostel", "Motel", "Pension", "Auberge"),
+    ("Trattoria", "Taverna", "Canteen", "Crêperie", "Grill"),
+    ("Lighthouse", "Fortress", "Aquarium", "Viewpoint", "Waterfall"),
+    ("Day Trip", "Food Trail", "Night Ramble", "Bike Loop", "Wine Route"),
+    ("Tram", "Funicular", "Water Taxi", "Coach Line", "Cable Car"),
+    ("Lagoon", "Dunes", "Strand", "Lido", "Sandbar"),
+    ("Archive", "Planetarium", "Art House", "Mint", "Shipyard Hall"),
+    ("Canyon Run", "Glider Club", "Cave Trek", "Kayak Camp", "Rope Course"),
+    ("Paddle Steamer", "Catamaran", "Barge", "Fjord Liner", "Schooner"),
+    ("Hot Springs", "Chalets", "Golf Lodge", "Hideaway", "Cabanas"),
+)
+_TOWN_STARTS = ("Alder", "Brine", "Cedar", "Dún", "Ember", "Fjäll", "Gull", "Heron", "Iris", "Juniper")
+_TOWN_ENDS = ("bay", "bridge", "cliff", "ford", "haven", "mere", "mouth", "wick")
+_NAME_WORDS = ("amber", "copper", "hidden", "lantern", "meadow", "northern", "olive", "royal", "silver", "willow")
+_USER_WORDS = ("nomad", "rover", "pilgrim", "drifter", "voyager", "rambler")
+_USER_NUMBERS = 100_000
+
+_OPINIONS = {
+    "positive": ("superb", "charming", "spotless", "delightful", "splendid", "welcoming", "flawless", "serene", "lovely", "magical"),
+    "negative": ("awful", "grimy", "chaotic", "dreary", "shabby", "hostile", "cramped", "dismal", "sloppy", "miserable"),
+    "neutral": ("passable", "ordinary", "adequate", "plain", "middling", "fair", "modest", "routine", "standard", "tolerable"),
+}
+
+# In an opening, 1 is the product, 2 its town, 3 an opinion word and 4 the category in lower case.
+_OPENINGS = {
+    "positive": (
+        "Still smiling about %1$s: simply %3$s.",
+        "Best day we had in %2$s, thanks to the %3$s people of %1$s.",
+        "Book %1$s now, every minute felt %3$s.",
+        "Three times at %1$s and each one more %3$s.",
+    ),
+    "negative": (
+        "Save your money, %1$s turned out %3$s.",
+        "One %3$s afternoon at %1$s spoiled %2$s for us.",
+        "We left %1$s early because everything felt %3$s.",
+        "Never again: %1$s is %3$s from start to finish.",
+    ),
+    "neutral": (
+        "No strong feelings about %1$s, which seemed %3$s.",
+        "Among the %4$s of %2$s, %1$s counts as %3$s.",
+        "Not awful, not superb: %1$s is just %3$s.",
+        "An hour at %1$s passed in a %3$s way.",
+    ),
+}
+_FILLER = (
+    "We arrived by the morning train.",
+    "The usual queue formed around noon.",
+    "Tickets are sold at the small kiosk by the gate.",
+    "It rained for a short while.",
+    "Our group had two children and a large dog.",
+    "Parking is behind the old market.",
+    "A local guide showed us the way.",
+    "The whole visit took about three hours.",
+)
+_MAX_FILLER_SENTENCES = 5
+
+# Words of the filler that an opinion word may take the place of.
+_REPLACEABLE = ("usual", "small", "short", "large", "old", "local", "whole", "morning")
+_MAX_REPLACEMENTS = 2
+
+
+class _Draws:
+    """Repeatable random choices for the row with the given key."""
+
+    def __init__(self, key: Column, seed: int):
+        self._key, self._seed = key.cast("string"), seed
+
+    def hex(self, name: str) -> Column:
+        return F.md5(F.concat_ws(":", F.lit(f"{self._seed}:{name}"), self._key))
+
+    def below(self, name: str, limit: int) -> Column:
+        return (F.conv(F.substring(self.hex(name), 1, 8), 16, 10).cast("long") % limit).cast("int")
+
+    def choice(self, name: str, options: Sequence[str]) -> Column:
+        return F.get(F.lit(list(options)), self.below(name, len(options)))
+
+    def choice_for(self, name: str, group: str, options: Mapping[str, Sequence[str]]) -> Column:
+        """A choice from the list that belongs to the value of the column ``group``. All lists are equally long."""
+        (length,) = {len(values) for values in options.values()}
+        lists = F.create_map(*[F.lit(part) for key, values in options.items() for part in (key, list(values))])
+        return F.get(lists[F.col(group)], self.below(name, length))
+
+
+def replace_first(text: Column, old: Column, new: Column) -> Column:
+    """Replace the first occurrence of ``old``, if there is one. Spark's ``replace`` would change them all."""
+    start = F.position(old, text)
+    return F.when(start > 0, F.overlay(text, new, start, F.length(old))).otherwise(text)
+
+
+def synthesize(rows: DataFrame, key: str, time: str, seed: int = 42) -> DataFrame:
+    """One review for each row, written at the row's ``time``. Stars and wording follow the drawn label."""
+    draws, label = _Draws(F.col("_key"), seed), F.col("sentiment_bias")
+    percent = draws.below("label", 100)
+    reviews = spread(rows.select(F.col(key).alias("_key"), F.col(time).alias("timestamp"))).withColumns(
+        {
+            "review_id": F.regexp_replace(draws.hex("id"), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5"),
+            "username": F.concat(draws.choice("user", _USER_WORDS), draws.below("user_number", _USER_NUMBERS).cast("string")),
+            "category": draws.choice("category", CATEGORIES),
+            "location": F.concat(draws.choice("town_start", _TOWN_STARTS), draws.choice("town_end", _TOWN_ENDS)),
+            "sentiment_bias": F.when(percent < POSITIVE_PERCENT, "positive")
+            .when(percent < POSITIVE_PERCENT + NEGATIVE_PERCENT, "negative")
+            .otherwise("neutral"),
+        }
+    )
+
+    name_format = draws.choice("name_format", ("%1$s %2$s, %3$s", "%3$s's %1$s %2$s"))
+    venue = draws.choice_for("venue", "category", dict(zip(CATEGORIES, _VENUES)))
+    extra_star = draws.below("rating", 2).cast("long")
+    reviews = reviews.withColumns(
+        {
+            "product": F.printf(name_format, F.initcap(draws.choice("name", _NAME_WORDS)), venue, "location"),
+            "rating": F.when(label == "positive", 4 + extra_star).when(label == "negative", 1 + extra_star).otherwise(3),
+        }
+    )
+
+    opinion = draws.choice_for("opinion", "sentiment_bias", _OPINIONS)
+    opening = F.printf(draws.choice_for("opening", "sentiment_bias", _OPENINGS), "product", "location", opinion, F.lower("category"))
+    sentences = F.array(*[draws.choice(f"filler_{number}", _FILLER) for number in range(_MAX_FILLER_SENTENCES)])
+    filler = F.slice(sentences, 1, 1 + draws.below("filler_length", _MAX_FILLER_SENTENCES))
+    reviews = reviews.withColumn("review_text", F.concat_ws(" ", opening, filler))
+
+    text = F.col("review_text")
+    for number in range(_MAX_REPLACEMENTS):
+        is_due = (label != "neutral") & (draws.below("replacements", _MAX_REPLACEMENTS + 1) > number)
+        old, new = draws.choice(f"old_{number}", _REPLACEABLE), draws.choice_for(f"new_{number}", "sentiment_bias", _OPINIONS)
+        reviews = reviews.withColumn("review_text", F.when(is_due, replace_first(text, old, new)).otherwise(text))
+    return reviews.select(*REVIEW.names)
+
+
+def synthesize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A labelled sample review for each row of the data set's ``events`` table, whose times are taken as UTC."""
+    events = spark.read.schema("event_id long, ts timestamp").parquet((Folder(spark, data_dir) / "events.parquet").path)
+    return synthesize(events, "event_id", "ts")
