@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewtide.functions.numbers import as_column, finite
+from reviewtide.functions.values import as_column, finite
 from reviewtide.schemas import CLASSES
 
 # A class must be likelier than these to give its "very" band and its plain band.

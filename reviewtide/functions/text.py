@@ -5,16 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewtide.functions.numbers import as_column
+from reviewtide.functions.values import as_column
 
 _LETTER = r"\p{L}"
 
 
+def _lowered(text: Column | str) -> Column:
+    # The lower case of the dotted capital I ends in a combining mark, which would cut its word in two.
+    return F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("İ"), F.lit("i")))
+
+
 def words(text: Column | str) -> Column:
     """The maximal runs of Unicode letters in ``text``, lower-cased and in order. Null text has none."""
-    # The lower case of the dotted capital I ends in a combining mark, which would cut its word in two.
-    lowered = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("İ"), F.lit("i")))
-    return F.regexp_extract_all(lowered, F.lit(f"{_LETTER}+"), 0)
+    return F.regexp_extract_all(_lowered(text), F.lit(f"{_LETTER}+"), 0)
+
+
+def spaced_words(text: Column | str) -> Column:
+    """The same words as one string, with one or more spaces between them. It is far cheaper to move than a list."""
+    return F.regexp_replace(_lowered(text), f"[^{_LETTER} ]", " ")
 
 
 def distinct_words(text: Column | str) -> Column:

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewtide.functions.numbers import floor_div
+from reviewtide.functions.values import floor_div
 
 SECOND = 1_000_000
 MINUTE = 60 * SECOND

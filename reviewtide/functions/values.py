@@ -1,8 +1,10 @@
-"""Numeric expressions that give null, not an error or a poisoned average, on unusable values."""
+"""Constants, and numeric expressions that give null, not an error or a poisoned average, on unusable values."""
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +14,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant(value: Sequence | Mapping, data_type: str) -> Column:
+    """A constant array or map. It travels as one JSON string, which Spark decodes once while planning."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def is_finite(value: Column | str) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.abs(value) < math.inf

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.functions.numbers import share_true
+from reviewtide.functions.values import share_true
 from reviewtide.functions.sentiment import class_index, likeliest_class, softmax
 from reviewtide.models.linear import LinearModel, logits_in
 

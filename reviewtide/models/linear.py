@@ -16,10 +16,12 @@ a word              1 if the text has it, however often
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import (
@@ -31,36 +33,25 @@ from reviewtide.functions.sentiment import (
     softmax,
     stars,
 )
-from reviewtide.functions.text import words
+from reviewtide.functions.text import spaced_words
 from reviewtide.operators.layout import spread
 from reviewtide.operators.lexicon import MAX_INLINE_ENTRIES, Lexicon
 from reviewtide.schemas import CLASSES, WEIGHT_COLUMNS, WEIGHTS
 
 INTERCEPT, RATING, LENGTH = "_intercept", "_rating", "_length"
 
-# The column that lists a row's features of value 1: its words and its star and size markers.
+# The column that names a row's features of value 1, with spaces between them.
 TOKENS = "_tokens"
 
 
 def with_tokens(rows: DataFrame, text_only: bool = False) -> DataFrame:
     """Add ``TOKENS``. Rating and length become categories, so no outlier can outweigh the rest of a row."""
-    tokens = words("review_text")
+    tokens = [F.lit(INTERCEPT), spaced_words("review_text")]
     if not text_only:
         size = F.when(F.col("review_length") >= 0, F.length(F.bin("review_length")))
-        markers = [
-            F.concat(F.lit(prefix), F.coalesce(value.cast("string"), F.lit("none")))
-            for prefix, value in (("_stars_", stars()), ("_size_", size))
-        ]
-        tokens = F.concat(tokens, F.array(*markers))
-    return spread(rows).withColumn(TOKENS, tokens)
-
-
-def numeric_values() -> dict[str, Column]:
-    return {
-        INTERCEPT: F.lit(1.0),
-        RATING: F.coalesce("rating", F.lit(3)).cast("double"),
-        LENGTH: F.coalesce("review_length", F.lit(0)).cast("double"),
-    }
+        for prefix, value in (("_stars_", stars()), ("_size_", size)):
+            tokens.append(F.concat(F.lit(prefix), F.coalesce(value.cast("string"), F.lit("none"))))
+    return spread(rows).withColumn(TOKENS, F.concat_ws(" ", *tokens))
 
 
 def logits_in(column: str) -> list[Column]:
@@ -74,30 +65,29 @@ class LinearModel:
     def __init__(self, weights: DataFrame, version: int | None = None, max_inline: int = MAX_INLINE_ENTRIES):
         self.weights = weights.select(*WEIGHTS.names)
         self.version = version
-        self.lexicon = Lexicon(self.weights, max_inline)
+        self.lexicon = Lexicon(self.weights, max_inline=max_inline)
+
+    @classmethod
+    def from_matrix(cls, spark: SparkSession, features: pa.Array, weights: np.ndarray) -> LinearModel:
+        """A model from one row of ``weights`` per class and one column per feature."""
+        return cls(spark.createDataFrame(pa.table([features, *weights], WEIGHTS.names), WEIGHTS))
 
     @cached_property
-    def numeric_weights(self) -> dict[str, Mapping]:
-        """The weights of those of intercept, rating and length that the model has."""
-        names = (INTERCEPT, RATING, LENGTH)
-        entries = self.lexicon.inline_entries
-        if entries is None:
-            entries = self.weights.where(F.col("feature").isin(*names)).collect()
-        return {entry["feature"]: entry for entry in entries if entry["feature"] in names}
-
-    def numeric_logit(self, weight: str, features: tuple[str, ...] = (INTERCEPT, RATING, LENGTH)) -> Column:
-        """What the numeric ``features`` add to the logit of the class whose weights are in column ``weight``."""
-        values = numeric_values()
-        terms = [values[name] * self.numeric_weights[name][weight] for name in features if name in self.numeric_weights]
-        return sum(terms, F.lit(0.0))
+    def numeric_logits(self) -> list[Column]:
+        """What ``_rating`` and ``_length`` add to each class's logit."""
+        values = {RATING: F.coalesce("rating", F.lit(3)), LENGTH: F.coalesce("review_length", F.lit(0))}
+        if self.lexicon.inline is None:
+            entries = self.weights.where(F.col("feature").isin(*values)).collect()
+        else:
+            entries = self.lexicon.inline.filter(pc.field("feature").isin(list(values))).to_pylist()
+        return [
+            sum((values[entry["feature"]] * entry[weight] for entry in entries), F.lit(0.0)) for weight in WEIGHT_COLUMNS
+        ]
 
     def with_logits(self, tokenised: DataFrame, name: str) -> DataFrame:
         """Add the three logits, as an array, to rows that have ``TOKENS``."""
-        logits = [
-            F.aggregate(F.col(name)[weight], self.numeric_logit(weight), lambda total, term: total + term)
-            for weight in WEIGHT_COLUMNS
-        ]
-        return self.lexicon.attach(tokenised, TOKENS, name).withColumn(name, F.array(*logits))
+        logits = [of_tokens + numeric for of_tokens, numeric in zip(logits_in(name), self.numeric_logits)]
+        return self.lexicon.with_sums(tokenised, TOKENS, WEIGHT_COLUMNS, name).withColumn(name, F.array(*logits))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_sentiment_bias`` and ``probs`` to every row, labelled or not, without a join."""

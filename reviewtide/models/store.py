@@ -17,16 +17,21 @@ class NoModelError(LookupError):
 
 def saved_versions(model_weights: DataFrame) -> list[int]:
     """The version numbers, newest first."""
-    return sorted((row.model_version for row in model_weights.select("model_version").distinct().collect()), reverse=True)
+    versions = model_weights.select("model_version").distinct().collect()
+    return sorted((row.model_version for row in versions), reverse=True)
+
+
+def _newest_version(model_weights: DataFrame) -> int | None:
+    newest = model_weights.select("model_version").orderBy(F.desc("model_version")).first()
+    return newest.model_version if newest else None
 
 
 def load_model(model_weights: DataFrame, version: int | None = None) -> LinearModel:
     """The given version, or the newest."""
     if version is None:
-        versions = saved_versions(model_weights)
-        if not versions:
-            raise NoModelError("No sentiment model has been saved yet. Train one before scoring.")
-        version = versions[0]
+        version = _newest_version(model_weights)
+    if version is None:
+        raise NoModelError("No sentiment model has been saved yet. Train one before scoring.")
     return LinearModel(model_weights.where(F.col("model_version") == version), version)
 
 
@@ -40,9 +45,9 @@ def save_model(warehouse: Warehouse, model: LinearModel) -> LinearModel:
     The new version appears whole or not at all, and the older ones stay for comparison and rollback.
     """
     table = warehouse.table(MODEL_TABLE)
-    version = max(saved_versions(table.read()), default=0) + 1
+    version = (_newest_version(table.read()) or 0) + 1
     weights = model.weights.withColumn("model_version", F.lit(version))
-    if model.lexicon.inline_entries is not None:
+    if model.lexicon.inline is not None:
         weights = weights.coalesce(1)
     if not table.append(weights, f"version-{version:06d}"):
         raise FileExistsError(f"Another job has just saved model version {version}.")

@@ -6,15 +6,16 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import class_index, is_class
 from reviewtide.models.linear import INTERCEPT, TOKENS, LinearModel, with_tokens
-from reviewtide.operators.layout import cached, local_frame
-from reviewtide.schemas import CLASSES, WEIGHT_COLUMNS, WEIGHTS
+from reviewtide.operators.layout import cached
+from reviewtide.operators.vocabulary import Vocabulary, rows_per_token
+from reviewtide.schemas import CLASSES
 from reviewtide.session import map_concurrently
 
 MAX_ITERATIONS = 20
@@ -50,10 +51,9 @@ def train(features: DataFrame, penalty: float = DEFAULT_PENALTY, text_only: bool
 def fit_models(examples: DataFrame, penalties: Sequence[float]) -> list[LinearModel]:
     """One model per penalty from labelled rows that have their tokens. Nothing else influences the models."""
     spark = examples.sparkSession
-    row_count, vocabulary = _learn_vocabulary(examples)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, TOKENS, "features", binary=True)
+    row_count, features = _choose_features(examples)
     label = class_index().cast("double").alias("label", metadata=_LABEL_METADATA)
-    vectors = vectorizer.transform(examples).select("features", label)
+    vectors = examples.select(Vocabulary(features).vector(TOKENS).alias("features"), label)
 
     # Every iteration is a job, and on little data its cost is all in the number of tasks.
     tasks = math.ceil(row_count / _ROWS_WORTH_A_TASK)
@@ -61,37 +61,33 @@ def fit_models(examples: DataFrame, penalties: Sequence[float]) -> list[LinearMo
         vectors = vectors.repartition(tasks)
 
     def fit(penalty: float) -> LinearModel:
-        solver = LogisticRegression(family="multinomial", maxIter=MAX_ITERATIONS, regParam=penalty)
-        return _as_linear_model(spark, solver.fit(vectors), vocabulary)
+        # Without standardisation the penalty falls on the weights as stored, which keeps rare words in check.
+        solver = LogisticRegression(
+            family="multinomial", maxIter=MAX_ITERATIONS, regParam=penalty, standardization=False
+        )
+        return _as_linear_model(spark, solver.fit(vectors), features)
 
     with cached(vectors):
         return map_concurrently(spark, fit, penalties)
 
 
-def _learn_vocabulary(examples: DataFrame) -> tuple[int, list[str]]:
-    """Count the rows and pick the tokens in one pass.
-
-    The intercept is counted as a token of every row. It stays first in the vocabulary, where it
-    matches nothing and keeps the vectors from being empty.
-    """
+def _choose_features(examples: DataFrame) -> tuple[int, pa.Array]:
+    """The number of rows, and the tokens that get a weight. The intercept, which every row has, comes first."""
     token, rows = F.col("token"), F.col("count")
     counts = (
-        examples.select(F.explode(F.array_prepend(F.array_distinct(TOKENS), INTERCEPT)).alias("token"))
-        .groupBy("token")
-        .count()
+        rows_per_token(examples, TOKENS)
         .where((rows >= MIN_TOKEN_ROWS) | (token == INTERCEPT))
         .orderBy(token != INTERCEPT, rows.desc(), token)
         .limit(MAX_FEATURES)
-        .collect()
+        .toArrow()
     )
-    if not counts:
+    if not counts.num_rows:
         raise NoTrainingRowsError(f"Cannot train: no row is labelled exactly as one of {', '.join(CLASSES)}.")
-    return counts[0]["count"], [row.token for row in counts]
+    return counts["count"][0].as_py(), counts["token"].combine_chunks()
 
 
-def _as_linear_model(spark: SparkSession, fitted: LogisticRegressionModel, vocabulary: Sequence[str]) -> LinearModel:
-    weights = np.array(fitted.coefficientMatrix.toArray().T)
+def _as_linear_model(spark: SparkSession, fitted: LogisticRegressionModel, features: pa.Array) -> LinearModel:
+    weights = np.array(fitted.coefficientMatrix.toArray())
     # If all rows have one label, MLlib gives that class an infinite intercept.
-    weights[0] = np.nan_to_num(fitted.interceptVector.toArray(), posinf=_CERTAIN_LOGIT)
-    rows = [{"feature": token, **dict(zip(WEIGHT_COLUMNS, row))} for token, row in zip(vocabulary, weights.tolist())]
-    return LinearModel(local_frame(spark, rows, WEIGHTS))
+    weights[:, 0] += np.nan_to_num(fitted.interceptVector.toArray(), posinf=_CERTAIN_LOGIT)
+    return LinearModel.from_matrix(spark, features, weights)

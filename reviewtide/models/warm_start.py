@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import class_index, softmax
-from reviewtide.models.linear import INTERCEPT, LENGTH, RATING, TOKENS, LinearModel, logits_in, with_tokens
+from reviewtide.models.linear import TOKENS, LinearModel, logits_in, with_tokens
 from reviewtide.models.training import training_set
 from reviewtide.operators.joins import lookup
-from reviewtide.operators.layout import cached, local_frame, pin
-from reviewtide.operators.lexicon import with_word_positions
-from reviewtide.schemas import WEIGHT_COLUMNS, WEIGHTS
+from reviewtide.operators.layout import cached, pin
+from reviewtide.schemas import WEIGHT_COLUMNS
 
 STEPS = 20
 LEARNING_RATE = 0.5
@@ -33,46 +32,44 @@ def continue_training(
 ) -> LinearModel:
     """The model after ``steps`` steps on the labelled rows. It keeps exactly the features that it had."""
     examples = with_tokens(training_set(features))
-    descend = _descend_by_join if model.lexicon.inline_entries is None else _descend_in_memory
+    descend = _descend_by_join if model.lexicon.inline is None else _descend_in_memory
     return descend(model, examples, steps, learning_rate)
 
 
 def _descend_in_memory(model: LinearModel, examples: DataFrame, steps: int, learning_rate: float) -> LinearModel:
     """For a model that fits every task: rows are encoded once, and a step shuffles only gradient sums."""
-    names = [entry["feature"] for entry in model.lexicon.inline_entries]
-    weights = np.array([[entry[name] for name in WEIGHT_COLUMNS] for entry in model.lexicon.inline_entries])
-    trained = examples.withColumn(TOKENS, F.array_append(TOKENS, INTERCEPT))
-    encoded = with_word_positions(trained, names, TOKENS, "positions").select(
-        "positions",
+    entries = model.lexicon.inline
+    weights = np.array([entries[name] for name in WEIGHT_COLUMNS])
+    encoded = examples.select(
+        model.lexicon.vocabulary.positions(TOKENS).alias("positions"),
         class_index().alias("label"),
-        *[model.numeric_logit(name, (RATING, LENGTH)).alias(name) for name in WEIGHT_COLUMNS],
+        *[fixed.alias(name) for name, fixed in zip(WEIGHT_COLUMNS, model.numeric_logits)],
     )
     with cached(encoded):
         row_count = encoded.count()
         for _ in range(steps if row_count else 0):
             weights = weights - learning_rate * _gradient_sum(encoded, weights) / row_count
-    rows = [{"feature": name, **dict(zip(WEIGHT_COLUMNS, row))} for name, row in zip(names, weights.tolist())]
-    return LinearModel(local_frame(examples.sparkSession, rows, WEIGHTS))
+    return LinearModel.from_matrix(examples.sparkSession, entries["feature"], weights)
 
 
 def _gradient_sum(encoded: DataFrame, weights: np.ndarray) -> np.ndarray:
     """For each feature and class, the summed error of the rows that have the feature."""
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(weights.T.shape)
+        sums = np.zeros(weights.shape)
         for batch in batches:
             positions = batch["positions"].flatten().to_numpy()
             owners = np.repeat(np.arange(len(batch)), batch["positions"].value_lengths().to_numpy())
             logits = np.array([batch[name].to_numpy() for name in WEIGHT_COLUMNS])
-            logits += [np.bincount(owners, of_class[positions], len(batch)) for of_class in weights.T]
+            logits += [np.bincount(owners, of_class[positions], len(batch)) for of_class in weights]
             errors = np.exp(logits - logits.max(axis=0))
             errors /= errors.sum(axis=0)
             errors[batch["label"].to_numpy(), np.arange(len(batch))] -= 1
-            sums += [np.bincount(positions, of_class[owners], len(weights)) for of_class in errors]
-        yield pa.record_batch([np.arange(len(weights)), *sums], ["position", *WEIGHT_COLUMNS])
+            sums += [np.bincount(positions, of_class[owners], weights.shape[1]) for of_class in errors]
+        yield pa.record_batch([np.arange(weights.shape[1]), *sums], ["position", *WEIGHT_COLUMNS])
 
-    summed = encoded.mapInArrow(task_sum, _GRADIENT).groupBy("position").sum(*WEIGHT_COLUMNS)
-    return np.array(sorted(summed.collect()))[:, 1:]
+    summed = encoded.mapInArrow(task_sum, _GRADIENT).groupBy("position").sum(*WEIGHT_COLUMNS).toArrow()
+    return np.array(summed.sort_by("position").columns[1:])
 
 
 def _descend_by_join(model: LinearModel, examples: DataFrame, steps: int, learning_rate: float) -> LinearModel:
@@ -84,8 +81,8 @@ def _descend_by_join(model: LinearModel, examples: DataFrame, steps: int, learni
         for _ in range(steps if row_count else 0):
             gradient = (
                 model.with_logits(examples, "_logits")
-                .select(F.array_append(F.array_distinct(TOKENS), INTERCEPT).alias(TOKENS), F.array(*errors).alias("errors"))
-                .select(F.explode(TOKENS).alias("feature"), "errors")
+                .select(TOKENS, F.array(*errors).alias("errors"))
+                .select(F.explode(F.array_distinct(F.array_remove(F.split(TOKENS, " "), ""))).alias("feature"), "errors")
                 .groupBy("feature")
                 .agg(F.array(*[F.sum(error) for error in logits_in("errors")]).alias("gradient"))
             )

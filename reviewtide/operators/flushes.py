@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewtide.functions.numbers import floor_div
+from reviewtide.functions.values import floor_div
 from reviewtide.functions.times import SECOND
 
 # Executors get this module's code with each task and need no copy of the package.

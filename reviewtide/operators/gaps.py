@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewtide.functions.numbers import floor_div
+from reviewtide.functions.values import floor_div
 
 
 def find_gaps(rows: DataFrame, keys: Sequence[str], position: str, wider_than: int, block_width: int) -> DataFrame:

@@ -1,69 +1,65 @@
-"""Looking up the words of each row in a table keyed by word."""
+"""Looking up each row's tokens in a table of any size."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
 from reviewtide.functions.text import digest
 from reviewtide.operators.joins import lookup
+from reviewtide.operators.vocabulary import Vocabulary
 
 # The most entries that are sent to every task. A larger table is joined.
-MAX_INLINE_ENTRIES = 65_536
-
-
-def array_literal(values: Sequence, element_type: DataType) -> Column:
-    """A constant array. It travels as one JSON string, which Spark decodes once while planning."""
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
-
-
-def with_word_positions(rows: DataFrame, vocabulary: Sequence[str], words: str, name: str) -> DataFrame:
-    """Add the positions in ``vocabulary`` of the distinct known ``words``, ascending."""
-    if not vocabulary:
-        return rows.withColumn(name, F.array().cast("array<int>"))
-    vectorizer = CountVectorizerModel.from_vocabulary(list(vocabulary), words, "_vector", binary=True)
-    return vectorizer.transform(rows).withColumn(name, F.unwrap_udt("_vector")["indices"]).drop("_vector")
+MAX_INLINE_ENTRIES = 262_144
 
 
 class Lexicon:
-    """A table with one row per word: the word in its first column, and anything known about it after."""
+    """A table with one row per token: the token in its first column, and what is known about it after.
 
-    def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
+    A small table is looked up inside the scan, with no shuffle. A large one gives the same results through
+    a join. Lists come in the ascending order of the column ``order``, and then of the token.
+    """
+
+    def __init__(self, entries: DataFrame, order: str | None = None, max_inline: int = MAX_INLINE_ENTRIES):
         self.entries = entries
-        self._word = entries.columns[0]
-        self._max_inline = max_inline
+        self.max_inline = max_inline
+        self._token = entries.columns[0]
+        self._order = [order, self._token] if order else [self._token]
 
     @cached_property
-    def inline_entries(self) -> list[Mapping] | None:
-        """All entries in word order, or None if there are too many to hold in memory."""
-        head = self.entries.limit(self._max_inline + 1).toArrow()
-        return head.sort_by(self._word).to_pylist() if head.num_rows <= self._max_inline else None
-
-    def attach(self, rows: DataFrame, words: str, name: str) -> DataFrame:
-        """Add the entries of each row's distinct known ``words``, as an array of structs in word order.
+    def inline(self) -> pa.Table | None:
+        """All entries in order, or None if there are too many to hold in memory."""
+        head = self.entries.limit(self.max_inline + 1).toArrow()
+        return head.sort_by([(name, "ascending") for name in self._order]) if head.num_rows <= self.max_inline else None
 
-        A small table is a hash lookup inside the scan, with no shuffle. A large one gives the same
-        result through a join.
-        """
-        if self.inline_entries is None:
-            return self._attach_by_join(rows, words, name)
-        table = array_literal(self.inline_entries, self.entries.schema)
-        positioned = with_word_positions(rows, [entry[self._word] for entry in self.inline_entries], words, name)
-        return positioned.withColumn(name, F.transform(name, lambda position: table[position]))
-
-    def _attach_by_join(self, rows: DataFrame, words: str, name: str) -> DataFrame:
-        keyed = rows.withColumn("_text", digest(F.array_join(words, " ")))
-        occurrences = keyed.select("_text", F.explode(words).alias(self._word)).distinct()
-        found = (
-            lookup(occurrences, self.entries, [self._word])
-            .groupBy("_text")
-            .agg(F.array_sort(F.collect_list(F.struct(*self.entries.columns))).alias(name))
-        )
-        nothing = F.array().cast(found.schema[name].dataType)
-        return lookup(keyed, found, ["_text"], "left").withColumn(name, F.coalesce(name, nothing)).drop("_text")
+    @cached_property
+    def vocabulary(self) -> Vocabulary:
+        return Vocabulary(self.inline[self._token].combine_chunks())
+
+    def with_sums(self, rows: DataFrame, tokens: str, values: Sequence[str], name: str) -> DataFrame:
+        """Add an array with the sum of each of the columns ``values`` over the row's distinct known tokens."""
+        if self.inline is not None:
+            matrix = np.array([self.inline[value].to_numpy() for value in values], dtype=float)
+            return rows.withColumn(name, self.vocabulary.sums(tokens, matrix))
+        sums = F.array(*[F.sum(value).cast("double") for value in values])
+        return self._by_join(rows, tokens, name, sums, F.array_repeat(F.lit(0.0), len(values)))
+
+    def with_list(self, rows: DataFrame, tokens: str, value: str, name: str, limit: int | None = None) -> DataFrame:
+        """Add the column ``value`` of the row's distinct known tokens as a list, or of the first ``limit`` of them."""
+        if self.inline is not None:
+            return rows.withColumn(name, self.vocabulary.listed(tokens, self.inline[value].combine_chunks(), limit))
+        ordered = F.sort_array(F.collect_list(F.struct(*self._order, F.col(value).alias("_value"))))["_value"]
+        nothing = F.array().cast(f"array<{self.entries.schema[value].dataType.simpleString()}>")
+        return self._by_join(rows, tokens, name, ordered if limit is None else F.slice(ordered, 1, limit), nothing)
+
+    def _by_join(self, rows: DataFrame, tokens: str, name: str, aggregate: Column, default: Column) -> DataFrame:
+        """Aggregate the entries of each distinct text, and hand the result to the rows that have the text."""
+        keyed = rows.withColumn("_text", digest(tokens))
+        occurrences = keyed.select("_text", F.explode(F.array_remove(F.split(tokens, " "), "")).alias(self._token))
+        found = lookup(occurrences.distinct(), self.entries, [self._token]).groupBy("_text").agg(aggregate.alias(name))
+        return lookup(keyed, found, ["_text"], "left").withColumn(name, F.coalesce(name, default)).drop("_text")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtide.functions.text import distinct_words, words
+from reviewtide.functions.text import spaced_words
 from reviewtide.models.linear import LENGTH, RATING
 from reviewtide.models.training import MIN_TOKEN_ROWS, training_set
 from reviewtide.operators.layout import spread
-from reviewtide.operators.lexicon import Lexicon
+from reviewtide.operators.lexicon import MAX_INLINE_ENTRIES, Lexicon
 from reviewtide.operators.running import number_rows
+from reviewtide.operators.vocabulary import rows_per_token
 from reviewtide.schemas import BIGINT, DOUBLE, STRING, columns
 from reviewtide.sources.datasets import scratch_warehouse
 from reviewtide.sources.warehouse import Warehouse
@@ -25,13 +26,8 @@ _SCALED_COLUMNS = {RATING: "rating", LENGTH: "review_length"}
 def learn_encoding(features: DataFrame) -> DataFrame:
     """Learn from the labelled rows. Every word in five or more of them is numbered, the commonest first."""
     training = training_set(features)
-    counts = (
-        spread(training.select("review_text"))
-        .select(F.explode(distinct_words("review_text")).alias("feature"))
-        .groupBy("feature")
-        .count()
-        .where(F.col("count") >= MIN_TOKEN_ROWS)
-    )
+    counts = rows_per_token(spread(training.select("review_text")), spaced_words("review_text"))
+    counts = counts.where(F.col("count") >= MIN_TOKEN_ROWS).withColumnRenamed("token", "feature")
     vocabulary = number_rows(counts, [F.desc("count"), "feature"], "word_id").drop("count")
     moments = [
         F.struct(F.lit(feature).alias("feature"), F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation"))
@@ -48,7 +44,7 @@ def save_encoding(warehouse: Warehouse) -> DataFrame:
     return table.read()
 
 
-def encode(features: DataFrame, encoding: DataFrame) -> DataFrame:
+def encode(features: DataFrame, encoding: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> DataFrame:
     """One row per input row, with its distinct word numbers and its rating and length in standard deviations."""
     scaling = {row.feature: row for row in encoding.where(F.col("feature").isin(*_SCALED_COLUMNS)).collect()}
 
@@ -56,12 +52,10 @@ def encode(features: DataFrame, encoding: DataFrame) -> DataFrame:
         mean, deviation = scaling[feature].mean, scaling[feature].deviation
         return F.coalesce((F.col(_SCALED_COLUMNS[feature]) - mean) / deviation, F.lit(0.0)) if deviation else F.lit(0.0)
 
-    vocabulary = Lexicon(encoding.where(F.col("word_id").isNotNull()).select("feature", "word_id"))
-    return vocabulary.attach(spread(features).withColumn("words", words("review_text")), "words", "known").select(
-        "review_id",
-        F.sort_array("known.word_id").alias("word_ids"),
-        standardised(RATING).alias("rating_z"),
-        standardised(LENGTH).alias("length_z"),
+    vocabulary = Lexicon(encoding.where(F.col("word_id").isNotNull()).select("feature", "word_id"), "word_id", max_inline)
+    rows = spread(features).withColumn("words", spaced_words("review_text"))
+    return vocabulary.with_list(rows, "words", "word_id", "word_ids").select(
+        "review_id", "word_ids", standardised(RATING).alias("rating_z"), standardised(LENGTH).alias("length_z")
     )
 
 

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewtide.functions.values import constant
 from reviewtide.operators.layout import spread
 from reviewtide.schemas import CATEGORIES, REVIEW
 from reviewtide.sources.folders import Folder
@@ -86,22 +87,22 @@ class _Draws:
     """Repeatable random choices for the row with the given key."""
 
     def __init__(self, key: Column, seed: int):
-        self._key, self._seed = key.cast("string"), seed
+        self._key, self._seed = key, seed
 
-    def hex(self, name: str) -> Column:
-        return F.md5(F.concat_ws(":", F.lit(f"{self._seed}:{name}"), self._key))
+    def uuid(self) -> Column:
+        digits = F.md5(F.concat_ws(":", F.lit(str(self._seed)), self._key.cast("string")))
+        return F.regexp_replace(digits, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
 
     def below(self, name: str, limit: int) -> Column:
-        return (F.conv(F.substring(self.hex(name), 1, 8), 16, 10).cast("long") % limit).cast("int")
+        return F.pmod(F.xxhash64(F.lit(f"{self._seed}:{name}"), self._key), F.lit(limit)).cast("int")
 
     def choice(self, name: str, options: Sequence[str]) -> Column:
-        return F.get(F.lit(list(options)), self.below(name, len(options)))
+        return F.get(constant(options, "array<string>"), self.below(name, len(options)))
 
     def choice_for(self, name: str, group: str, options: Mapping[str, Sequence[str]]) -> Column:
         """A choice from the list that belongs to the value of the column ``group``. All lists are equally long."""
         (length,) = {len(values) for values in options.values()}
-        lists = F.create_map(*[F.lit(part) for key, values in options.items() for part in (key, list(values))])
-        return F.get(lists[F.col(group)], self.below(name, length))
+        return F.get(constant(options, "map<string, array<string>>")[F.col(group)], self.below(name, length))
 
 
 def replace_first(text: Column, old: Column, new: Column) -> Column:
@@ -116,7 +117,7 @@ def synthesize(rows: DataFrame, key: str, time: str, seed: int = 42) -> DataFram
     percent = draws.below("label", 100)
     reviews = spread(rows.select(F.col(key).alias("_key"), F.col(time).alias("timestamp"))).withColumns(
         {
-            "review_id": F.regexp_replace(draws.hex("id"), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5"),
+            "review_id": draws.uuid(),
             "username": F.concat(draws.choice("user", _USER_WORDS), draws.below("user_number", _USER_NUMBERS).cast("string")),
             "category": draws.choice("category", CATEGORIES),
             "location": F.concat(draws.choice("town_start", _TOWN_STARTS), draws.choice("town_end", _TOWN_ENDS)),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewtide.functions.numbers import floor_div
+from reviewtide.functions.values import floor_div
 from reviewtide.functions.sentiment import class_index, stars
 from reviewtide.functions.text import words
 from reviewtide.functions.times import utc_week

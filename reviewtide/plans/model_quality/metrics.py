@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewtide.functions.numbers import is_finite
+from reviewtide.functions.values import is_finite
 from reviewtide.functions.sentiment import is_class
 from reviewtide.functions.times import utc_date, utc_week
 from reviewtide.operators.joins import lookup

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import band, polarity, softmax
+from reviewtide.functions.text import spaced_words
 from reviewtide.models.evaluation import evaluate
-from reviewtide.models.linear import TOKENS, LinearModel, logits_in, with_tokens
+from reviewtide.models.linear import LinearModel, logits_in, with_tokens
 from reviewtide.models.store import MODEL_TABLE, load_model, saved_versions
 from reviewtide.models.training import training_set
-from reviewtide.operators.layout import local_frame
+from reviewtide.operators.layout import local_frame, spread
+from reviewtide.operators.lexicon import Lexicon
 from reviewtide.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, columns
 from reviewtide.sources.datasets import read_table
 
@@ -47,22 +49,17 @@ def band_shifts(features: DataFrame, model_weights: DataFrame) -> DataFrame:
 
 def explain(features: DataFrame, model: LinearModel, count: int = 3) -> DataFrame:
     """For each review, the words that pull ``model`` most towards positive and most towards negative."""
-
-    def strongest(direction: int) -> Column:
-        pulling = F.filter("pulls", lambda word: direction * word["pull"] > 0)
-        ordered = F.transform(pulling, lambda word: F.struct((-direction * word["pull"]).alias("key"), word["word"].alias("word")))
-        return F.slice(F.sort_array(ordered), 1, count)["word"]
-
-    def pull(entry: Column) -> Column:
-        return F.struct(entry["feature"].alias("word"), (entry["weight_positive"] - entry["weight_negative"]).alias("pull"))
-
-    known = model.lexicon.attach(with_tokens(features.select("review_id", "review_text"), text_only=True), TOKENS, "known")
-    return known.withColumn("pulls", F.transform("known", pull)).select(
-        "review_id",
-        F.size("pulls").cast("long").alias("known_words"),
-        F.aggregate("pulls", F.lit(0.0), lambda total, word: total + word["pull"]).alias("text_pull"),
-        strongest(1).alias("positive_words"),
-        strongest(-1).alias("negative_words"),
+    pull = F.col("weight_positive") - F.col("weight_negative")
+    pulls = model.weights.select("feature", F.lit(1).alias("one"), pull.alias("pull"), (-pull).alias("push"))
+    limit = model.lexicon.max_inline
+    rows = spread(features.select("review_id", "review_text")).withColumn("words", spaced_words("review_text"))
+    rows = Lexicon(pulls, max_inline=limit).with_sums(rows, "words", ["one", "pull"], "sums")
+    for name, strongest_first in (("positive_words", "push"), ("negative_words", "pull")):
+        side = Lexicon(pulls.where(F.col(strongest_first) < 0), strongest_first, limit)
+        rows = side.with_list(rows, "words", "feature", name, count)
+    known_words, text_pull = F.col("sums")[0].cast("long"), F.col("sums")[1]
+    return rows.select(
+        "review_id", known_words.alias("known_words"), text_pull.alias("text_pull"), "positive_words", "negative_words"
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtide.functions.numbers import is_finite
+from reviewtide.functions.values import is_finite
 from reviewtide.functions.text import words
 from reviewtide.functions.times import seconds_between, utc_date, utc_week
 from reviewtide.operators.layout import spread

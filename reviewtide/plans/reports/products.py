@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewtide.functions.numbers import finite, is_finite, share_true
+from reviewtide.functions.values import finite, is_finite, share_true
 from reviewtide.functions.sentiment import is_negative_band, stars
 from reviewtide.functions.times import utc_date, utc_week
 from reviewtide.operators.joins import lookup

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewtide.functions.sentiment import stars
 from reviewtide.functions.times import WEEK
 from reviewtide.operators.joins import lookup
-from reviewtide.operators.layout import pin
+from reviewtide.operators.layout import measure, pin
 from reviewtide.operators.running import running_totals
 from reviewtide.sources.datasets import read_table
 
@@ -63,10 +63,10 @@ def adjusted_ratings(
     """Each product's rating with the strictness or generosity of its raters taken out.
 
     A rating is modelled as the overall mean plus a product effect plus a user effect. The two kinds of
-    effect are fitted in turn, each from what the other leaves unexplained. The passes read a pinned
+    effect are fitted in turn, each from what the other leaves unexplained. The passes read a stored
     table of one row per user and product, not the reviews.
     """
-    pairs = pin(
+    pairs = measure(
         features.where(F.col("product").isNotNull() & F.col("username").isNotNull() & stars().isNotNull())
         .groupBy("product", "username")
         .agg(F.count("*").alias("ratings"), F.sum("rating").alias("stars"))
@@ -83,7 +83,8 @@ def adjusted_ratings(
             rows = pairs.withColumn("effect", F.lit(0.0))
         else:
             known = known.select(known_key, "effect")
-            rows = lookup(pairs, F.broadcast(known) if sizes[known_key] <= max_broadcast else known, [known_key])
+            fits = sizes[known_key] <= max_broadcast
+            rows = pairs.join(F.broadcast(known), known_key) if fits else lookup(pairs, known, [known_key])
         unexplained = F.sum(F.col("stars") - F.col("ratings") * (mean + F.col("effect")))
         return rows.groupBy(key).agg(
             F.sum("ratings").alias("rating_count"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewtide.functions.numbers import finite, floor_div, is_finite, share_true
+from reviewtide.functions.values import finite, floor_div, is_finite, share_true
 from reviewtide.functions.sentiment import is_negative_band, stars
 from reviewtide.functions.times import utc_date, utc_hour, utc_weekday
 from reviewtide.schemas import BANDS

@@ -8,23 +8,20 @@ with a disapproving word, and its subject is what remains without opinion words
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import is_negative_band
-from reviewtide.functions.text import distinct_words, words
-from reviewtide.operators.layout import cached, local_frame, pin, spread
-from reviewtide.operators.lexicon import array_literal
-from reviewtide.schemas import BIGINT, DOUBLE, STRING, columns
+from reviewtide.functions.text import words
+from reviewtide.functions.values import constant
+from reviewtide.operators.layout import cached, pin, spread
+from reviewtide.operators.vocabulary import Vocabulary, rows_per_token
 from reviewtide.sources.datasets import read_table
-from pyspark.sql.types import ArrayType
-
-THEME_MIX = columns(
-    category=STRING, theme_id=BIGINT, theme_words=ArrayType(STRING), review_count=BIGINT, share=DOUBLE
-)
 
 THEMES = 10
 WORDS_PER_THEME = 6
@@ -44,16 +41,24 @@ _FRAMING_WORDS = (
 ).split()
 _SENTENCE_END = r"[.!?\n]+"
 
+# How much a word's rank in a theme is owed to being special to it, as against being frequent in it.
+_WEIGHT_OF_LIFT = 0.7
+
+
+def _without_names() -> Column:
+    """The text without its venue's name, or a bad venue's name would pass for a disapproving word."""
+    return F.replace(F.coalesce("review_text", F.lit("")), F.coalesce("product", F.lit("")), F.lit(" "))
+
 
 def opinion_words(scored: DataFrame) -> tuple[list[str], list[str]]:
     """The words that mark negative reviews, and the words that mark the others."""
-    reviews = scored.select(is_negative_band().alias("is_negative"), "review_text")
+    reviews = scored.select(is_negative_band().alias("is_negative"), _without_names().alias("text"))
     sides = [F.count_if("is_negative").alias("negative"), F.count_if(~F.col("is_negative")).alias("other")]
     totals = reviews.agg(*sides).first()
     lift = ((F.col("negative") + 1) / (totals.negative + 1)) / ((F.col("other") + 1) / (totals.other + 1))
     found = (
         spread(reviews)
-        .select("is_negative", F.explode(distinct_words("review_text")).alias("word"))
+        .select("is_negative", F.explode(F.array_distinct(words("text"))).alias("word"))
         .groupBy("word")
         .agg(*sides, F.count("*").alias("reviews"))
         .where((F.col("reviews") >= MIN_OPINION_REVIEWS) & ~lift.between(1 / OPINION_LIFT, OPINION_LIFT))
@@ -65,14 +70,26 @@ def opinion_words(scored: DataFrame) -> tuple[list[str], list[str]]:
     return [row.word for row in found if row.disapproves], [row.word for row in found if not row.disapproves]
 
 
-def complaint_subjects(scored: DataFrame) -> DataFrame:
-    """One row per negative review, with its category and the subject words of its complaints."""
-    disapproving, approving = opinion_words(scored)
-    ignored = {*disapproving, *approving, *_FRAMING_WORDS, *StopWordsRemover.loadDefaultStopWords("english")}
-    sentences = F.transform(F.split(F.coalesce("review_text", F.lit("")), _SENTENCE_END), lambda sentence: words(sentence))
-    complaints = F.filter(sentences, lambda sentence: F.exists(sentence, lambda word: word.isin(disapproving)))
-    subjects = F.filter(F.flatten(complaints), lambda word: ~word.isin(sorted(ignored)))
-    return spread(scored.where(is_negative_band()).select("category", "review_text")).select("category", subjects.alias("subjects"))
+def _complaints(scored: DataFrame, disapproving: list[str]) -> DataFrame:
+    """One row per negative review, with the words of its complaining sentences."""
+    sentences = F.transform(F.split("text", _SENTENCE_END), lambda sentence: words(sentence))
+    complaining = F.filter(sentences, lambda sentence: F.exists(sentence, lambda word: word.isin(disapproving)))
+    negative = scored.where(is_negative_band()).select("category", _without_names().alias("text"))
+    return spread(negative).select("category", F.array_join(F.flatten(complaining), " ").alias("complaints"))
+
+
+def _subject_words(complaints: DataFrame, ignored: list[str]) -> pa.Array:
+    counts = rows_per_token(complaints, "complaints").where(F.col("count") > 1)
+    subjects = counts.where(~F.array_contains(constant(ignored, "array<string>"), F.col("token")))
+    return subjects.orderBy(F.desc("count"), "token").limit(MAX_SUBJECT_WORDS).toArrow()["token"].combine_chunks()
+
+
+def _describe(model: LDAModel, subjects: pa.Array) -> list[list[str]]:
+    """Each theme's most relevant words (Sievert and Shirley, 2014), so that words common to all themes sink."""
+    weights = model.topicsMatrix().toArray().T
+    within, overall = weights / weights.sum(axis=1, keepdims=True), weights.sum(axis=0) / weights.sum()
+    relevance = np.log(within) - _WEIGHT_OF_LIFT * np.log(overall)
+    return [subjects.take(np.argsort(-of_theme)[:WORDS_PER_THEME]).to_pylist() for of_theme in relevance]
 
 
 def theme_mix(scored: DataFrame, themes: int = THEMES, seed: int = 0) -> DataFrame:
@@ -81,25 +98,27 @@ def theme_mix(scored: DataFrame, themes: int = THEMES, seed: int = 0) -> DataFra
     A review counts under its strongest theme. Those that name no subject count under a null theme, so
     a category's rows add up to all its negative reviews.
     """
-    with cached(complaint_subjects(scored)) as reviews:
-        vectorizer = CountVectorizer(inputCol="subjects", outputCol="features", minDF=2, vocabSize=MAX_SUBJECT_WORDS).fit(reviews)
-        vectors = vectorizer.transform(reviews).select("category", "features")
+    disapproving, approving = opinion_words(scored)
+    ignored = [*disapproving, *approving, *_FRAMING_WORDS, *StopWordsRemover.loadDefaultStopWords("english")]
+    with cached(_complaints(scored, disapproving)) as complaints:
+        subjects = _subject_words(complaints, ignored)
+        vectors = pin(complaints.select("category", Vocabulary(subjects).vector("complaints").alias("features")))
+
+    descriptions, theme = [], F.lit(None)
+    if len(subjects):
         has_subject = F.size(F.unwrap_udt("features")["indices"]) > 0
-        descriptions, theme = [], F.lit(None)
-        if vectorizer.vocabulary:
-            vocabulary = vectorizer.vocabulary
-            solver = LDA(k=themes, seed=seed, maxIter=20, subsamplingRate=0.25, learningOffset=1, optimizeDocConcentration=False)
-            model = solver.fit(vectors.where(has_subject))
-            leading = model.describeTopics(WORDS_PER_THEME).orderBy("topic").collect()
-            descriptions = [[vocabulary[index] for index in row.termIndices] for row in leading]
-            vectors = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
-            theme = F.when(has_subject, F.array_position("mix", F.array_max("mix")) - 1)
-        counts = pin(vectors.groupBy("category", theme.cast("long").alias("theme_id")).agg(F.count("*").alias("review_count")))
-    from pyspark.sql import Window
+        # Online variational Bayes: each of its 20 iterations learns from a fresh quarter of the reviews.
+        solver = LDA(k=themes, seed=seed, subsamplingRate=0.25, learningOffset=1, optimizeDocConcentration=False)
+        model = solver.fit(vectors.where(has_subject))
+        descriptions = _describe(model, subjects)
+        vectors = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
+        theme = F.when(has_subject, F.array_position("mix", F.array_max("mix")) - 1)
+
+    counts = vectors.groupBy("category", theme.cast("long").alias("theme_id")).agg(F.count("*").alias("review_count"))
     return counts.select(
         "category",
         "theme_id",
-        F.get(array_literal(descriptions, ArrayType(STRING)), F.col("theme_id").cast("int")).alias("theme_words"),
+        F.get(constant(descriptions, "array<array<string>>"), F.col("theme_id").cast("int")).alias("theme_words"),
         "review_count",
         (F.col("review_count") / F.sum("review_count").over(Window.partitionBy("category"))).alias("share"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Callable
 
@@ -19,7 +20,9 @@ class Folder:
         self.path: str = self._path.toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child._path, child.path = self._path.suffix(f"/{name}"), f"{self.path}/{name}"
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

@@ -131,7 +131,7 @@ class Table:
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        return rows.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema])
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         self._conform(rows).write.parquet(folder.path)

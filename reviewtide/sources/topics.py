@@ -15,10 +15,11 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import StructType
 
 from reviewtide.functions.times import epoch_micros, instant
-from reviewtide.schemas import BIGINT, MESSAGES, STRING
+from reviewtide.functions.values import constant
+from reviewtide.schemas import MESSAGES
 from reviewtide.sources.folders import Folder
 
 # Where a reader begins if it has no saved progress: at either end of the topic, at a time, or at an
@@ -56,8 +57,7 @@ def stream_parquet(
 
 
 def _offset_for_partition(offsets: Mapping[int | str, int]) -> Column:
-    by_partition = F.from_json(F.lit(json.dumps(dict(offsets))), MapType(STRING, BIGINT))
-    return by_partition[F.col("partition_id").cast("string")]
+    return constant(dict(offsets), "map<string, long>")[F.col("partition_id").cast("string")]
 
 
 @dataclass(frozen=True)

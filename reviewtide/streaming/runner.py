@@ -21,11 +21,14 @@ MAX_ATTEMPTS = 5
 RESTART_PAUSE_SECONDS = 60
 
 # Rows count however late they come, so state is kept for good. It belongs on disk, not on the heap.
-_STATE_SETTINGS = {
+# A cached batch is read once or twice and dropped, which does not repay compressing it.
+_QUERY_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 _POLL_SECONDS = 1
 
@@ -58,7 +61,7 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(interval_seconds * 1000)} milliseconds")
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+    with default_settings(stream.sparkSession, _QUERY_SETTINGS):
         return writer.option("checkpointLocation", checkpoint.path).start()
 
 
