@@ -85,7 +85,9 @@ def _cell_sums(cells: pa.Table | pa.RecordBatch, unknowns: np.ndarray, magnitude
 
     They are summed over pairs of classes, a form in which tiny probabilities are not lost to cancellation.
     """
-    inputs = np.column_stack([np.ones(len(cells)), cells["x"], cells["y"]]).clip(-magnitude, magnitude)
+    slopes = np.column_stack([cells["x"], cells["y"]])
+    slopes /= np.maximum(1, np.abs(slopes).max(axis=1, keepdims=True) / magnitude)
+    inputs = np.column_stack([np.ones(len(cells)), slopes])
     counts = np.column_stack([cells[label] for label in CLASSES])
     logits = inputs @ (_BASIS @ unknowns.reshape(2, 3)).T
     logits -= logits.max(axis=1, keepdims=True)
@@ -127,7 +129,9 @@ def _minimise(mean_sums: Callable[[np.ndarray], np.ndarray], point: np.ndarray,
 
     value, gradient, hessian = objective(point)
     for _ in range(_MAX_STEPS):
-        step = np.linalg.lstsq(hessian, gradient, rcond=np.finfo(float).eps)[0]
+        # Solved on a unit diagonal, or the curvature along an outlier would drown out that of the other weights.
+        scale = (np.diag(hessian) + _TOLERANCE) ** -0.5
+        step = scale * np.linalg.lstsq(hessian * np.outer(scale, scale), scale * gradient, rcond=np.finfo(float).eps)[0]
         while gradient @ step > _TOLERANCE and (trial := objective(point - step))[0] >= value:
             step /= 2
         if gradient @ step <= _TOLERANCE:

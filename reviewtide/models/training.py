@@ -26,7 +26,9 @@ DEFAULT_PENALTY = 0.001
 MIN_TOKEN_ROWS = 5
 MAX_FEATURES = 50_000
 
-_ROWS_WORTH_A_TASK = 40_000
+# Every iteration is a Spark job, and with fewer rows per task than this its cost is all in the tasks.
+ROWS_WORTH_A_TASK = 40_000
+
 _CERTAIN_LOGIT = 40.0
 
 # Tells MLlib that there are three classes, even if the rows lack one of them.
@@ -55,8 +57,7 @@ def fit_models(examples: DataFrame, penalties: Sequence[float]) -> list[LinearMo
     label = class_index().cast("double").alias("label", metadata=_LABEL_METADATA)
     vectors = examples.select(Vocabulary(features).vector(TOKENS).alias("features"), label)
 
-    # Every iteration is a job, and on little data its cost is all in the number of tasks.
-    tasks = math.ceil(row_count / _ROWS_WORTH_A_TASK)
+    tasks = math.ceil(row_count / ROWS_WORTH_A_TASK)
     if tasks < spark.sparkContext.defaultParallelism:
         vectors = vectors.repartition(tasks)
 

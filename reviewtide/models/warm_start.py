@@ -7,7 +7,10 @@ are on another scale than the rest, and a step that suits the words would throw
 
 from __future__ import annotations
 
+import io
+import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +19,10 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import class_index, softmax
 from reviewtide.models.linear import TOKENS, LinearModel, logits_in, with_tokens
-from reviewtide.models.training import training_set
+from reviewtide.models.training import ROWS_WORTH_A_TASK, training_set
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.layout import cached, pin
+from reviewtide.operators.vocabulary import Vocabulary
 from reviewtide.schemas import WEIGHT_COLUMNS
 
 STEPS = 20
@@ -40,35 +44,46 @@ def _descend_in_memory(model: LinearModel, examples: DataFrame, steps: int, lear
     """For a model that fits every task: rows are encoded once, and a step shuffles only gradient sums."""
     entries = model.lexicon.inline
     weights = np.array([entries[name] for name in WEIGHT_COLUMNS])
-    encoded = examples.select(
-        model.lexicon.vocabulary.positions(TOKENS).alias("positions"),
-        class_index().alias("label"),
-        *[fixed.alias(name) for name, fixed in zip(WEIGHT_COLUMNS, model.numeric_logits)],
-    )
-    with cached(encoded):
-        row_count = encoded.count()
-        for _ in range(steps if row_count else 0):
-            weights = weights - learning_rate * _gradient_sum(encoded, weights) / row_count
+    fixed = [logit.alias(name) for name, logit in zip(WEIGHT_COLUMNS, model.numeric_logits)]
+    rows = examples.select(TOKENS, class_index().alias("label"), *fixed)
+    with cached(_as_blocks(rows, model.lexicon.vocabulary)) as blocks:
+        row_count = blocks.agg(F.sum("rows")).first()[0]
+        if row_count:
+            blocks = blocks.coalesce(math.ceil(row_count / ROWS_WORTH_A_TASK))
+            for _ in range(steps):
+                weights = weights - learning_rate * _gradient_sum(blocks, weights) / row_count
     return LinearModel.from_matrix(examples.sparkSession, entries["feature"], weights)
 
 
-def _gradient_sum(encoded: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """For each feature and class, the summed error of the rows that have the feature."""
+def _as_blocks(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Pack each batch of rows into one value, so that the steps convert nothing row by row."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, positions = (found.astype(np.int32) for found in vocabulary.find(batch.column(0)))
+            labels, *fixed = (column.to_numpy() for column in batch.columns[1:])
+            block = io.BytesIO()
+            np.savez(block, owners, positions, labels, fixed)
+            yield pa.record_batch({"rows": [len(batch)], "block": [block.getvalue()]})
+
+    return rows.mapInArrow(pack, "rows long, block binary")
+
+
+def _gradient_sum(blocks: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """For each class and feature, the summed error of the rows that have the feature."""
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(weights.shape)
-        for batch in batches:
-            positions = batch["positions"].flatten().to_numpy()
-            owners = np.repeat(np.arange(len(batch)), batch["positions"].value_lengths().to_numpy())
-            logits = np.array([batch[name].to_numpy() for name in WEIGHT_COLUMNS])
-            logits += [np.bincount(owners, of_class[positions], len(batch)) for of_class in weights]
+        for block in chain.from_iterable(batch["block"] for batch in batches):
+            owners, positions, labels, logits = np.load(io.BytesIO(block.as_py())).values()
+            logits = logits + [np.bincount(owners, of_class[positions], len(labels)) for of_class in weights]
             errors = np.exp(logits - logits.max(axis=0))
             errors /= errors.sum(axis=0)
-            errors[batch["label"].to_numpy(), np.arange(len(batch))] -= 1
+            errors[labels, np.arange(len(labels))] -= 1
             sums += [np.bincount(positions, of_class[owners], weights.shape[1]) for of_class in errors]
         yield pa.record_batch([np.arange(weights.shape[1]), *sums], ["position", *WEIGHT_COLUMNS])
 
-    summed = encoded.mapInArrow(task_sum, _GRADIENT).groupBy("position").sum(*WEIGHT_COLUMNS).toArrow()
+    summed = blocks.mapInArrow(task_sum, _GRADIENT).groupBy("position").sum(*WEIGHT_COLUMNS).toArrow()
     return np.array(summed.sort_by("position").columns[1:])
 
 

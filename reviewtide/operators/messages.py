@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, MapType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
 
 from reviewtide.functions.text import text_length
 from reviewtide.functions.times import parse_iso_time
@@ -25,9 +25,9 @@ WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
 TEXT_BY_KEY = MapType(STRING, STRING)
 VALUE_BY_KEY = MapType(STRING, VariantType())
-WIRE_SCHEMA = columns(**{key: IntegerType() if key == "rating" else STRING for key in WIRE_KEYS})
+WIRE_SCHEMA = columns(**{key: VariantType() if key == "rating" else STRING for key in WIRE_KEYS})
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _WIRE_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -39,16 +39,22 @@ def encode_reviews(reviews: DataFrame) -> DataFrame:
 def with_json_object(messages: DataFrame, name: str, schema: DataType) -> DataFrame:
     """Add ``value`` parsed by ``schema``, or null unless it is exactly one JSON object in valid UTF-8.
 
-    Spark's parser stops after the first value and ignores what follows. The message is therefore
-    parsed as the first of two elements of an array, and counts only if the second, a hash of the
-    message, comes out intact.
+    Spark's parser is lenient in two ways. It ignores what follows the first value, so the message is
+    parsed as the middle of an array, and counts only if the hashes of it on either side come out intact.
+    And it may carry on after an error, so a message counts only if the parser noted none. For that reason
+    ``schema`` must fit any JSON object: its values are text or variants.
     """
     text = F.col("value").cast("string")
     seal = F.xxhash64("value").cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"review_id":"'), seal, F.lit('"}]'))
-    parsed = F.when(F.is_valid_utf8(text), F.from_json(sealed, ArrayType(schema), _STRICT_JSON))
-    intact = (F.size(name) == 2) & (F.get(name, 1)["review_id"].try_cast("string") == seal)
-    return with_column_once(messages, name, parsed).withColumn(name, F.when(intact, F.get(name, 0)))
+    opening, closing = '{"parts":[{"review_id":"', ',{"review_id":"'
+    sealed = F.concat(F.lit(opening), seal, F.lit('"},'), text, F.lit(closing), seal, F.lit('"}]}'))
+    parsed = F.from_json(sealed, columns(parts=ArrayType(schema), damage=STRING), _STRICT_JSON)
+
+    parts = F.col(name)["parts"]
+    first, last = (F.get(parts, index)["review_id"].try_cast("string") for index in (0, 2))
+    intact = F.col(name)["damage"].isNull() & (F.size(parts) == 3) & (first == seal) & (last == seal)
+    messages = with_column_once(messages, name, F.when(F.is_valid_utf8(text), parsed))
+    return messages.withColumn(name, F.when(intact, F.get(parts, 1)))
 
 
 def _unreadable(fields: Column) -> Column:
@@ -57,8 +63,8 @@ def _unreadable(fields: Column) -> Column:
     return F.when(invalid_utf8, "invalid_utf8").when(fields.isNull(), "malformed_json")
 
 
-def decode_for_archive(messages: DataFrame, now: Column) -> DataFrame:
-    """Add the columns of ``raw_reviews`` and ``reject_reason`` to each message.
+def decode_for_archive(messages: DataFrame) -> DataFrame:
+    """Add to each message ``reject_reason`` and the columns of ``raw_reviews``, all but the time of storage.
 
     Only an absent key takes a default; one that holds null stays null. A rating may be a string of
     digits.
@@ -76,7 +82,6 @@ def decode_for_archive(messages: DataFrame, now: Column) -> DataFrame:
             "review_text": fields["review_text"],
             "original_sentiment_bias": text_or("sentiment_bias", UNKNOWN_LABEL),
             "created_at": parse_iso_time(fields["timestamp"]),
-            "ingested_at": now,
         }
     )
     lacks_key = F.array_contains(F.array(*[F.map_contains_key(fields, key) for key in REQUIRED_KEYS]), False)
@@ -91,18 +96,19 @@ def decode_for_archive(messages: DataFrame, now: Column) -> DataFrame:
     return typed.withColumn("reject_reason", reason).drop("_fields")
 
 
-def decode_for_features(messages: DataFrame, now: Column) -> DataFrame:
-    """Add the columns of ``reviews_for_ml`` and ``reject_reason`` to each message.
+def decode_for_features(messages: DataFrame) -> DataFrame:
+    """Add to each message ``reject_reason`` and the columns of ``reviews_for_ml``, all but the time of storage.
 
     A field that is absent or does not fit the fixed schema becomes null and leaves the others alone.
+    A rating must be a JSON integer of 32 bits.
     """
     fields = F.col("_fields")
+    is_integer = F.schema_of_variant(fields["rating"]) == "BIGINT"
     decoded = {
         **{key: fields[key] for key in WIRE_KEYS},
-        "rating": fields["rating"].cast("long"),
+        "rating": F.when(is_integer, fields["rating"].try_cast("int")).cast("long"),
         "timestamp": parse_iso_time(fields["timestamp"]),
         "review_length": text_length(fields["review_text"]),
-        "processed_at": now,
         "reject_reason": _unreadable(fields).when(fields["review_id"].isNull(), "null_review_id"),
     }
     return with_json_object(messages, "_fields", WIRE_SCHEMA).withColumns(decoded).drop("_fields")
@@ -112,11 +118,6 @@ def is_accepted() -> Column:
     return F.col("reject_reason").isNull()
 
 
-def accepted_features(messages: DataFrame) -> DataFrame:
-    """The messages that the feature path accepts, with their fields, stamped with their time of arrival."""
-    return decode_for_features(messages, F.col("received_at")).where(is_accepted())
-
-
 def with_review_id(messages: DataFrame) -> DataFrame:
     """Add only ``review_id``, skipping the other fields. It is null where the feature path refuses a message."""
     parsed = with_json_object(messages, "_fields", columns(review_id=STRING))

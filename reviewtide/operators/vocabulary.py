@@ -38,13 +38,14 @@ def _per_row(owners: np.ndarray, values: pa.Array, rows: int) -> pa.ListArray:
 
 
 class Vocabulary:
-    """Numbered tokens. Each method gives a column, in which a token counts once however often a row has it."""
+    """Numbered tokens. A token counts once however often a row has it."""
 
     def __init__(self, tokens: pa.Array):
         # Splitting yields empty strings, which must match nothing.
         self._tokens = pc.if_else(pc.equal(tokens, ""), None, tokens)
 
-    def _find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Inside a task: the row number and the position of each known token in a batch of texts."""
         split = pc.ascii_split_whitespace(texts)
         return _distinct_hits(split, pc.index_in(split.flatten(), self._tokens), len(self._tokens))
 
@@ -52,7 +53,7 @@ class Vocabulary:
         """An array with, for each row of ``values``, its sum over the positions of the row's tokens."""
 
         def sums(texts: pa.Array) -> pa.Array:
-            owners, positions = self._find(texts)
+            owners, positions = self.find(texts)
             totals = np.column_stack([np.bincount(owners, of_token[positions], len(texts)) for of_token in values])
             bounds = np.arange(len(texts) + 1, dtype=np.int32) * len(values)
             return pa.ListArray.from_arrays(bounds, totals.astype(float).ravel())
@@ -63,7 +64,7 @@ class Vocabulary:
         """The entries of ``values`` at the positions of the row's tokens, in the vocabulary's order."""
 
         def listed(texts: pa.Array) -> pa.Array:
-            owners, positions = self._find(texts)
+            owners, positions = self.find(texts)
             if limit is not None:
                 is_early = np.arange(len(owners)) - np.searchsorted(owners, owners) < limit
                 owners, positions = owners[is_early], positions[is_early]
@@ -71,14 +72,11 @@ class Vocabulary:
 
         return F.arrow_udf(listed, ArrayType(from_arrow_type(values.type)))(tokens)
 
-    def positions(self, tokens: Column | str) -> Column:
-        return self.listed(tokens, pa.array(np.arange(len(self._tokens), dtype=np.int32)))
-
     def vector(self, tokens: Column | str) -> Column:
         """A sparse MLlib vector with 1 at the position of each of the row's tokens."""
 
         def vector(texts: pa.Array) -> pa.Array:
-            owners, positions = self._find(texts)
+            owners, positions = self.find(texts)
             fields = {
                 "type": np.full(len(texts), _SPARSE_VECTOR, np.int8),
                 "size": np.full(len(texts), len(self._tokens), np.int32),

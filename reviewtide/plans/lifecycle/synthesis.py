@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewtide.functions.times import SECOND, instant
 from reviewtide.functions.values import constant
 from reviewtide.operators.layout import spread
 from reviewtide.schemas import CATEGORIES, REVIEW
@@ -151,6 +152,12 @@ def synthesize(rows: DataFrame, key: str, time: str, seed: int = 42) -> DataFram
     return reviews.select(*REVIEW.names)
 
 
+def sample_reviews(spark: SparkSession, count: int, seed: int) -> DataFrame:
+    """``count`` reviews, written one second apart up to now."""
+    written_at = F.timestamp_micros(F.unix_micros(instant()) - F.col("id") * SECOND)
+    return synthesize(spark.range(count).withColumn("written_at", written_at), "id", "written_at", seed)
+
+
 def synthesize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """A labelled sample review for each row of the data set's ``events`` table, whose times are taken as UTC."""
     events = spark.read.schema("event_id long, ts timestamp").parquet((Folder(spark, data_dir) / "events.parquet").path)

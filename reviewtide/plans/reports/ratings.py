@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import stars
 from reviewtide.functions.times import WEEK
 from reviewtide.operators.joins import lookup
-from reviewtide.operators.layout import measure, pin
+from reviewtide.operators.layout import cached, measure, pin
 from reviewtide.operators.running import running_totals
 from reviewtide.sources.datasets import read_table
 
@@ -17,8 +17,9 @@ ADJUSTMENT_PASSES = 10
 # An effect is shrunk towards 0 as if it had this many more ratings that showed none.
 SHRINKAGE_RATINGS = 5
 
-# The most effects that are broadcast. Beyond that they are joined by shuffle.
-MAX_BROADCAST_EFFECTS = 500_000
+# Up to this many products, their effects are broadcast and the pairs stay where they are from pass to pass.
+# Beyond it, both kinds of effect are joined by shuffle.
+MAX_BROADCAST_PRODUCTS = 1_000_000
 
 
 def standing_at_review(features: DataFrame) -> DataFrame:
@@ -58,43 +59,43 @@ def standing_at_review(features: DataFrame) -> DataFrame:
 
 
 def adjusted_ratings(
-    features: DataFrame, passes: int = ADJUSTMENT_PASSES, max_broadcast: int = MAX_BROADCAST_EFFECTS
+    features: DataFrame, passes: int = ADJUSTMENT_PASSES, max_broadcast: int = MAX_BROADCAST_PRODUCTS
 ) -> DataFrame:
     """Each product's rating with the strictness or generosity of its raters taken out.
 
     A rating is modelled as the overall mean plus a product effect plus a user effect. The two kinds of
-    effect are fitted in turn, each from what the other leaves unexplained. The passes read a stored
-    table of one row per user and product, not the reviews.
+    effect are fitted in turn, each from what the other leaves unexplained. The passes read one row per
+    user and product, not the reviews, and each pins its result, so a lost executor costs one pass at most.
     """
-    pairs = measure(
+    pairs = (
         features.where(F.col("product").isNotNull() & F.col("username").isNotNull() & stars().isNotNull())
         .groupBy("product", "username")
         .agg(F.count("*").alias("ratings"), F.sum("rating").alias("stars"))
     )
-    sizes = pairs.agg(
-        F.try_divide(F.sum("stars"), F.sum("ratings")).alias("mean"),
-        *[F.count_distinct(key).alias(key) for key in ("product", "username")],
-    ).first()
-    mean = F.lit(sizes["mean"]).cast("double")
-
-    def effects(key: str, known: DataFrame | None, known_key: str) -> DataFrame:
-        """The effect of each ``key``, given the ``known`` effects of the other kind."""
-        if known is None:
-            rows = pairs.withColumn("effect", F.lit(0.0))
-        else:
-            known = known.select(known_key, "effect")
-            fits = sizes[known_key] <= max_broadcast
-            rows = pairs.join(F.broadcast(known), known_key) if fits else lookup(pairs, known, [known_key])
-        unexplained = F.sum(F.col("stars") - F.col("ratings") * (mean + F.col("effect")))
-        return rows.groupBy(key).agg(
-            F.sum("ratings").alias("rating_count"),
-            (F.sum("stars") / F.sum("ratings")).alias("mean_rating"),
-            (unexplained / (F.sum("ratings") + SHRINKAGE_RATINGS)).alias("effect"),
-        )
-
-    products = effects("product", None, "username")
-    for _ in range(passes - 1):
-        products = pin(effects("product", effects("username", products, "product"), "username"))
+    pairs = measure(pairs)
+    overall = pairs.agg(F.try_divide(F.sum("stars"), F.sum("ratings")), F.count_distinct("product")).first()
+    mean, fits = F.lit(overall[0]).cast("double"), overall[1] <= max_broadcast
+    unexplained = F.sum(F.col("stars") - F.col("ratings") * (mean + F.col("effect")))
+    ratings = F.sum("ratings")
+    effect = (unexplained / (ratings + SHRINKAGE_RATINGS)).alias("effect")
+    of_product = [ratings.alias("rating_count"), (F.sum("stars") / ratings).alias("mean_rating"), effect]
+
+    def with_user_effects(product_effects: DataFrame) -> DataFrame:
+        """Turn the product effects into each pair's user effect."""
+        if fits:
+            # A user has at most one pair per product, so the bound on products bounds this window too.
+            user = Window.partitionBy("username")
+            of_user = unexplained.over(user) / (ratings.over(user) + SHRINKAGE_RATINGS)
+            return pairs.join(F.broadcast(product_effects), "product").withColumn("effect", of_user)
+        user_effects = lookup(pairs, product_effects, ["product"]).groupBy("username").agg(effect)
+        return lookup(pairs, user_effects, ["username"])
+
+    if fits:
+        pairs = pairs.repartition("username").sortWithinPartitions("username")
+    with cached(pairs):
+        products = pin(pairs.withColumn("effect", F.lit(0.0)).groupBy("product").agg(*of_product))
+        for _ in range(passes - 1):
+            products = pin(with_user_effects(products.select("product", "effect")).groupBy("product").agg(*of_product))
     return products.select("product", "rating_count", "mean_rating", (mean + F.col("effect")).alias("adjusted_rating"))
 
 

@@ -17,12 +17,14 @@ _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 
 # No result depends on these. Microsecond timestamps carry the statistics that time filters skip files by.
+# DataFrame debugging records a call site for every column expression, which slows each micro-batch.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

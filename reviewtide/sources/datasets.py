@@ -28,9 +28,10 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     exported, stored = root / f"{name}.parquet", root / name
     if exported.exists():
         return exported.path
-    if stored.exists():
-        return Table(spark, stored.path, TABLES[name]).location()
-    raise FileNotFoundError(f"{data_dir} has no table {name}.")
+    locations = Table(spark, stored.path, TABLES[name]).locations()
+    if not locations:
+        raise FileNotFoundError(f"{data_dir} has no table {name}.")
+    return locations[0]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -63,9 +63,10 @@ class Table:
         """How many times the table has been replaced."""
         return max((int(match[1]) for match in map(_VERSION.fullmatch, self.folder.names()) if match), default=0)
 
-    def location(self) -> str:
-        """The folder of the current version."""
-        return self._current().path
+    def locations(self) -> list[str]:
+        """The paths that hold the current rows."""
+        current = self._current()
+        return ([self.history] if self._shows_history() else []) + ([current.path] if current.exists() else [])
 
     def batches(self) -> list[str]:
         return self._current().names()
@@ -79,8 +80,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the result."""
-        paths = [self._current().path] if self._current().exists() else []
-        return self._scan(*paths, *([self.history] if self._shows_history() else []))
+        return self._scan(*self.locations())
 
     def read_batch(self, batch: str) -> DataFrame:
         return self._scan((self._current() / batch).path)

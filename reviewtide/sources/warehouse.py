@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from reviewtide.schemas import TABLES
 from reviewtide.sources.folders import Folder
 from reviewtide.sources.tables import KeyedTable, PartitionedTable, Table, sql_string
+from reviewtide.sources.topics import BatchLimits, stream_parquet
 
 DEFAULT_NAMESPACE = "reviews"
 
@@ -42,7 +44,7 @@ class Warehouse:
         self.root = Folder(spark, root)
         self.namespace = _identifier(namespace)
         self._history = dict(history or {})
-        self._tables = {}
+        self.opened: dict[str, Table | KeyedTable] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {sql_string(self.root.path)}")
 
     def qualified(self, name: str) -> str:
@@ -64,7 +66,13 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a standard table, or of one that has been opened."""
-        return (self._tables.get(name) or self.table(name)).read()
+        return (self.opened.get(name) or self.table(name)).read()
+
+    def stream(self, name: str, limits: BatchLimits = BatchLimits()) -> DataFrame:
+        """The rows of an append-only table as a stream: those it has, and then those added to it."""
+        table = self.table(name)
+        parts = [stream_parquet(self.spark, path, table.schema, limits) for path in table.locations()]
+        return reduce(DataFrame.union, parts)
 
     def create_view(self, name: str, query: str) -> DataFrame:
         """Create or replace a named view, and return its rows."""
@@ -76,8 +84,8 @@ class Warehouse:
         return self.root / "_checkpoints" / _identifier(reader)
 
     def _open(self, name: str, build: Callable[[str, str], _AnyTable]) -> _AnyTable:
-        if name not in self._tables:
+        if name not in self.opened:
             table = build((self.root / name).path, self.qualified(name))
             table.register()
-            self._tables[name] = table
-        return self._tables[name]
+            self.opened[name] = table
+        return self.opened[name]

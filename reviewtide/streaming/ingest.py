@@ -13,13 +13,14 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from reviewtide.functions.times import instant
-from reviewtide.operators.layout import cached, local_frame, spread
+from reviewtide.operators.layout import cached, spread
 from reviewtide.operators.messages import decode_for_archive, decode_for_features, is_accepted
 from reviewtide.operators.ranking import first_per_group
 from reviewtide.schemas import FEATURES, POSITION, RAW_REVIEWS, columns
@@ -51,7 +52,8 @@ class Reader:
     target: str
     table: str
     schema: StructType
-    decode: Callable[[DataFrame, Column], DataFrame]
+    decode: Callable[[DataFrame], DataFrame]
+    stamp_column: str
     # Applies only while the reader has no saved progress.
     start: Start = "earliest"
     interval_seconds: float = 0
@@ -74,6 +76,7 @@ RAW_READER = Reader(
     table="raw_reviews",
     schema=RAW_REVIEWS,
     decode=decode_for_archive,
+    stamp_column="ingested_at",
     limits=BatchLimits(min_rows=10, max_wait_seconds=60),
 )
 FEATURE_READER = Reader(
@@ -82,47 +85,59 @@ FEATURE_READER = Reader(
     table="reviews_for_ml",
     schema=FEATURES,
     decode=decode_for_features,
+    stamp_column="processed_at",
     interval_seconds=20,
 )
 
 
-def start_reader(warehouse: Warehouse, topic: Topic, reader: Reader, follow: bool = False) -> StreamingQuery:
-    """Start ``reader``, creating its tables if absent. Unless it is to ``follow`` the topic, it catches up and stops."""
-    table = warehouse.table(reader.table, reader.schema)
-    rejects, commits = warehouse.table("rejected_messages"), warehouse.table("consumer_commits")
+class _BatchWriter:
+    """Stores one reader's batches."""
+
+    def __init__(self, warehouse: Warehouse, reader: Reader):
+        self._reader = reader
+        self._table = warehouse.table(reader.table, reader.schema)
+        self._rejects = warehouse.table("rejected_messages")
+        self._commits = warehouse.table("consumer_commits")
 
-    def store(messages: DataFrame, batch: str) -> None:
-        now = instant(reader.clock)
-        decoded = reader.decode(spread(messages), now).withColumn("value", F.when(~is_accepted(), F.col("value")))
+    def __call__(self, messages: DataFrame, batch: str) -> None:
+        reader, now = self._reader, instant(self._reader.clock)
+        # Only refused messages keep their bytes, which halves what is cached.
+        decoded = reader.decode(spread(messages)).withColumn("value", F.when(~is_accepted(), F.col("value")))
         with cached(decoded):
             tally = _tally(decoded)
-            lines = [row.asDict() for row in tally.collect()]
-            if not lines:
-                return
-            stored, rejected = (sum(line[name] for line in lines) for name in ("stored_rows", "rejected_rows"))
+            stored, rejected = (sum(tally[name].to_pylist()) for name in ("stored_rows", "rejected_rows"))
             if stored:
-                accepted = decoded.where(is_accepted())
-                table.append(reader.enrich(accepted) if reader.enrich else accepted, batch)
+                accepted = decoded.where(is_accepted()).withColumn(reader.stamp_column, now)
+                self._table.append(reader.enrich(accepted) if reader.enrich else accepted, batch)
             if rejected:
-                refused = decoded.where(~is_accepted()).withColumns({"target": F.lit(reader.target), "rejected_at": now})
-                rejects.append(refused.hint("rebalance"), batch)
-        reader.report(BatchReport(reader.group_id, batch, stored, rejected))
-        names = {"group_id": F.lit(reader.group_id), "target": F.lit(reader.target), "batch": F.lit(batch)}
-        committed = local_frame(warehouse.spark, lines, tally.schema).withColumns({**names, "committed_at": instant()})
-        commits.append(committed.coalesce(1), batch)
+                marks = {"target": F.lit(reader.target), "rejected_at": now}
+                self._rejects.append(decoded.where(~is_accepted()).withColumns(marks).hint("rebalance"), batch)
+        if stored or rejected:
+            reader.report(BatchReport(reader.group_id, batch, stored, rejected))
+            self._commit(tally, batch)
 
-    checkpoint = warehouse.checkpoint(reader.group_id)
-    messages = topic.stream(checkpoint, reader.start, reader.limits)
-    return start_query(messages, checkpoint, store, reader.interval_seconds if follow else None)
+    def _commit(self, tally: pa.Table, batch: str) -> None:
+        names = {"group_id": self._reader.group_id, "target": self._reader.target, "batch": batch}
+        marks = {column: F.lit(name) for column, name in names.items()} | {"committed_at": instant()}
+        self._commits.append(self._commits.spark.createDataFrame(tally).withColumns(marks).coalesce(1), batch)
 
 
-def _tally(decoded: DataFrame) -> DataFrame:
+def _tally(decoded: DataFrame) -> pa.Table:
     """One row per topic partition in a batch."""
-    return decoded.groupBy("partition_id").agg(
+    per_partition = decoded.groupBy("partition_id").agg(
         F.count_if(is_accepted()).alias("stored_rows"),
         F.count_if(~is_accepted()).alias("rejected_rows"),
         (F.max("msg_offset") + 1).alias("next_offset"),
     )
+    return per_partition.toArrow()
+
+
+def start_reader(warehouse: Warehouse, topic: Topic, reader: Reader, follow: bool = False) -> StreamingQuery:
+    """Start ``reader``, creating its tables if absent. It catches up and stops, unless it is to ``follow``."""
+    checkpoint = warehouse.checkpoint(reader.group_id)
+    messages = topic.stream(checkpoint, reader.start, reader.limits)
+    interval_seconds = reader.interval_seconds if follow else None
+    return start_query(messages, checkpoint, _BatchWriter(warehouse, reader), interval_seconds)
 
 
 def run_readers(

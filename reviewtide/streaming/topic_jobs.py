@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewtide.functions.text import digest
 from reviewtide.operators.layout import spread
-from reviewtide.operators.messages import accepted_features, with_review_id
+from reviewtide.operators.messages import decode_for_features, is_accepted, with_review_id
 from reviewtide.operators.ranking import greatest_per_group
 from reviewtide.schemas import BIGINT, BINARY, STRING, TIMESTAMP, columns
 from reviewtide.sources.datasets import recorded_topic, scratch_warehouse
@@ -114,7 +114,8 @@ def start_current_reviews(
         table.upsert(greatest_per_group(versions.select(*CURRENT_REVIEWS.names), ["review_id"], NEWEST_BY), batch)
 
     def merge_messages(messages: DataFrame, batch: str) -> None:
-        merge(accepted_features(spread(messages)).withColumnRenamed("received_at", "arrived_at"), batch)
+        accepted = decode_for_features(spread(messages)).where(is_accepted())
+        merge(accepted.withColumnRenamed("received_at", "arrived_at"), batch)
 
     if table.is_new():
         merge(warehouse.read("reviews_for_ml").withColumnRenamed("processed_at", "arrived_at"), "history")

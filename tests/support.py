@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reviewtide.schemas import MESSAGES
+from reviewtide.models.linear import LinearModel
+from reviewtide.operators.layout import local_frame
+from reviewtide.schemas import MESSAGES, WEIGHTS
 
 
 def utc(text: str) -> datetime:
@@ -122,3 +124,25 @@ def executed_plan(frame: DataFrame) -> str:
     """Run ``frame`` and return the plan that adaptive execution ended with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def model_of(spark: SparkSession, **weights: tuple[float, float, float]) -> LinearModel:
+    rows = [dict(zip(WEIGHTS.names, [feature, *map(float, values)])) for feature, values in weights.items()]
+    return LinearModel(local_frame(spark, rows, WEIGHTS))
+
+
+class FailingOnce:
+    """Makes the next call of an object's method fail, either ``before`` it has had its effect or ``after``."""
+
+    def __init__(self, target: object, method: str, moment: str):
+        self.happened = False
+        self._original, self._moment = getattr(target, method), moment
+        setattr(target, method, self)
+
+    def __call__(self, *args, **kwargs):
+        if self.happened:
+            return self._original(*args, **kwargs)
+        self.happened = True
+        if self._moment == "after":
+            self._original(*args, **kwargs)
+        raise OSError("planned failure")
