@@ -19,9 +19,10 @@ from reviewtide.plans.model_quality import drift, experiments, metrics, versions
 from reviewtide.plans.reports import estimates, products, ratings, sentiment, themes, wording
 from reviewtide.plans.topic_health import fields, offsets
 from reviewtide.plans.upkeep import compaction, daily, repair
-from reviewtide.schemas import TABLES
+from reviewtide.schemas import COMMITS, RAW_REVIEWS, TABLES
 from reviewtide.session import build_session
-from reviewtide.sources.topics import BatchLimits, FolderTopic, KafkaTopic, Start, Topic
+from reviewtide.sources.parquet import BatchLimits, read_parquet
+from reviewtide.sources.topics import FolderTopic, KafkaTopic, Start, Topic
 from reviewtide.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 from reviewtide.streaming import ingest, periods, prediction_wait, product_totals, sessions, topic_jobs
 from reviewtide.streaming.runner import MAX_ATTEMPTS, RESTART_PAUSE_SECONDS, supervise
@@ -30,22 +31,23 @@ from reviewtide.streaming.scoring import scoring_reader
 log = logging.getLogger(__name__)
 
 Args = argparse.Namespace
+Command = Callable[[SparkSession, Args], None]
 
 # Jobs that need nothing but the warehouse.
-_BATCH_JOBS: dict[str, Callable[[Warehouse], object]] = {
-    "rescore": scoring.rescore,
-    "refresh": scoring.refresh,
-    "score-missing": scoring.score_missing,
-    "adopt-predictions": scoring.adopt_stored_predictions,
-    "warm-start": retraining.warm_start,
-    "tune": experiments.tune,
-    "export-training-set": retraining.write_training_set,
-    "learn-encoding": encoding.save_encoding,
-    "create-view": analytics.create_analytics_view,
-    "backfill": repair.backfill,
-    "compact-archive": compaction.compact_archive,
-    "update-daily-summary": daily.update_daily_summary,
-}
+_BATCH_JOBS = (
+    ("rescore", "The hourly job: score all reviews and replace the scored table.", scoring.rescore),
+    ("refresh", "Retrain, and then rescore.", scoring.refresh),
+    ("score-missing", "Score only the rows that the scored table lacks.", scoring.score_missing),
+    ("adopt-predictions", "Build the scored table from stored predictions.", scoring.adopt_stored_predictions),
+    ("warm-start", "Train the served model further and save the result.", retraining.warm_start),
+    ("tune", "Choose the penalty by cross-validation and save that model.", experiments.tune),
+    ("export-training-set", "Write out what the model trains on.", retraining.write_training_set),
+    ("learn-encoding", "Save word numbers and scaling values for other trainers.", encoding.save_encoding),
+    ("create-view", "Create or replace the reporting view.", analytics.create_analytics_view),
+    ("backfill", "Add to the feature table the reviews that it missed.", repair.backfill),
+    ("compact-archive", "Copy the raw archive by date, without repeats.", compaction.compact_archive),
+    ("update-daily-summary", "Merge newly stored reviews into the daily summary.", daily.update_daily_summary),
+)
 
 # Live tables that follow the topic, and live tables that follow the named tables.
 _TOPIC_STREAMS = {
@@ -113,15 +115,8 @@ def _start_position(text: str) -> Start:
     return datetime.fromisoformat(text)
 
 
-def _history_entry(text: str) -> tuple[str, str]:
-    name, _, path = text.partition("=")
-    if name not in TABLES or not path:
-        raise argparse.ArgumentTypeError(f"expected TABLE=PATH, with one of {', '.join(TABLES)}")
-    return name, path
-
-
 def _warehouse(spark: SparkSession, args: Args) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.namespace, dict(args.history))
+    return Warehouse(spark, args.warehouse, args.namespace)
 
 
 def _topic(args: Args) -> Topic:
@@ -142,15 +137,17 @@ def _configured(reader: ingest.Reader, args: Args) -> ingest.Reader:
     return replace(reader, limits=limits, **given("table", "start", "interval_seconds"))
 
 
+def _restart_policy(args: Args) -> dict:
+    return {"max_attempts": args.attempts, "pause_seconds": args.pause_seconds}
+
+
 def _run_readers(choose: Callable[[Warehouse], Sequence[ingest.Reader]], spark: SparkSession, args: Args) -> None:
     warehouse = _warehouse(spark, args)
     readers = [_configured(reader, args) for reader in choose(warehouse)]
     if args.resume_from:
-        commits = spark.read.schema(TABLES["consumer_commits"]).option("recursiveFileLookup", True).parquet(args.resume_from)
+        commits = read_parquet(spark, [args.resume_from], COMMITS)
         readers = [ingest.resumed_from(reader, commits) for reader in readers]
-    ingest.run_readers(
-        warehouse, _topic(args), *readers, follow=args.follow, max_attempts=args.attempts, pause_seconds=args.pause_seconds
-    )
+    ingest.run_readers(warehouse, _topic(args), *readers, follow=args.follow, **_restart_policy(args))
 
 
 def _keep_live_table(spark: SparkSession, args: Args) -> None:
@@ -162,13 +159,17 @@ def _keep_live_table(spark: SparkSession, args: Args) -> None:
     else:
         job, sources = _TABLE_STREAMS[args.table]
         start = partial(job, warehouse, *[warehouse.stream(name, limits) for name in sources])
-    supervise(partial(start, interval_seconds=interval_seconds), max_attempts=args.attempts, pause_seconds=args.pause_seconds)
+    supervise(partial(start, interval_seconds=interval_seconds), **_restart_policy(args))
 
 
 def _run_batch_job(job: Callable[[Warehouse], object], spark: SparkSession, args: Args) -> None:
     job(_warehouse(spark, args))
 
 
+def _adopt(spark: SparkSession, args: Args) -> None:
+    _warehouse(spark, args).adopt(args.table, args.path)
+
+
 def _retrain(spark: SparkSession, args: Args) -> None:
     log.info("Saved model version %d", retraining.retrain(_warehouse(spark, args), args.penalty).version)
 
@@ -178,7 +179,7 @@ def _run_all(spark: SparkSession, args: Args) -> None:
 
 
 def _publish(spark: SparkSession, args: Args) -> None:
-    publishing.replay_archive(_warehouse(spark, args).table(args.table, TABLES["raw_reviews"]).read(), _topic(args))
+    publishing.replay_archive(_warehouse(spark, args).table(args.table, RAW_REVIEWS).read(), _topic(args))
 
 
 def _publish_samples(spark: SparkSession, args: Args) -> None:
@@ -197,14 +198,6 @@ def _report(spark: SparkSession, args: Args) -> None:
 def _warehouse_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder of the tables, models and saved progress")
     parser.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="database in Spark's catalog")
-    parser.add_argument(
-        "--history",
-        type=_history_entry,
-        action="append",
-        default=[],
-        metavar="TABLE=PATH",
-        help="existing Parquet data that a table starts from; give it on every run",
-    )
 
 
 def _topic_options(parser: argparse.ArgumentParser) -> None:
@@ -239,7 +232,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, if not started through spark-submit")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
 
-    def command(name: str, summary: str, run: Callable[[SparkSession, Args], None], *option_sets) -> argparse.ArgumentParser:
+    def command(name: str, summary: str, run: Command, *option_sets: Callable) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(run=run)
         for add_options in option_sets:
@@ -252,7 +245,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, summary, choose in (
         ("ingest-raw", "Stream the topic into the raw archive.", lambda _: [ingest.RAW_READER]),
         ("ingest-features", "Stream the topic into the feature table.", lambda _: [ingest.FEATURE_READER]),
-        ("score-stream", "Score messages on arrival with the newest model.", lambda warehouse: [scoring_reader(warehouse)]),
+        ("score-stream", "Score messages on arrival.", lambda warehouse: [scoring_reader(warehouse)]),
     ):
         single = command(name, summary, partial(_run_readers, choose), *streaming, _reader_options)
         single.add_argument("--table", help="name of the table to append to")
@@ -263,10 +256,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     daily_job = command("retrain", "The daily job: train a new model and serve it.", _retrain, _warehouse_options)
     daily_job.add_argument("--penalty", type=float, default=DEFAULT_PENALTY, help="L2 strength")
-    for name, job in _BATCH_JOBS.items():
-        command(name, job.__doc__.splitlines()[0].replace("``", ""), partial(_run_batch_job, job), _warehouse_options)
+    for name, summary, job in _BATCH_JOBS:
+        command(name, summary, partial(_run_batch_job, job), _warehouse_options)
     command("run-all", "Ingest, retrain, rescore and create the view.", _run_all, _warehouse_options, _topic_options)
 
+    adopt = command("adopt", "Start a new table from existing Parquet data, in place.", _adopt, _warehouse_options)
+    adopt.add_argument("table", choices=TABLES)
+    adopt.add_argument("path")
+
     replay = command("publish", "Replay the raw archive onto a topic.", _publish, _warehouse_options, _topic_options)
     replay.add_argument("--table", default="raw_reviews", help="a table with the raw archive's columns")
     samples = command("publish-samples", "Put labelled sample reviews on a topic.", _publish_samples, _topic_options)
@@ -287,5 +284,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("reviewtide").setLevel(logging.INFO)
     try:
         args.run(spark or build_session(args.master), args)
-    except (NoModelError, NoTrainingRowsError, FileNotFoundError) as error:
+    except (NoModelError, NoTrainingRowsError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(str(error)) from error

@@ -29,14 +29,16 @@ def distinct_words(text: Column | str) -> Column:
     return F.array_distinct(words(text))
 
 
-def word_pairs(word_list: Column | str) -> Column:
-    """Each two consecutive words of ``word_list``, joined by a space."""
-    pairs = F.greatest(F.size(word_list) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(word_list, 1, pairs),
-        F.slice(word_list, 2, pairs),
-        lambda first, second: F.concat(first, F.lit(" "), second),
-    )
+def distinct_tokens(spaced: Column | str) -> Column:
+    """The different tokens of a string that has spaces between them."""
+    return F.array_distinct(F.array_remove(F.split(spaced, " "), ""))
+
+
+def word_pairs(text: Column | str) -> Column:
+    """Each two consecutive words of ``text``, whatever lies between them, joined by a space."""
+    single_spaced = F.regexp_replace(_lowered(text), f"[^{_LETTER}]+", " ")
+    # At the start of each word, look ahead over two words but move on by one, so that the pairs overlap.
+    return F.regexp_extract_all(single_spaced, F.lit("(?<![^ ])(?=([^ ]++ [^ ]++))[^ ]++"), 1)
 
 
 def has_letter(text: Column | str) -> Column:

@@ -80,9 +80,8 @@ class LinearModel:
             entries = self.weights.where(F.col("feature").isin(*values)).collect()
         else:
             entries = self.lexicon.inline.filter(pc.field("feature").isin(list(values))).to_pylist()
-        return [
-            sum((values[entry["feature"]] * entry[weight] for entry in entries), F.lit(0.0)) for weight in WEIGHT_COLUMNS
-        ]
+        terms = [[values[entry["feature"]] * entry[weight] for entry in entries] for weight in WEIGHT_COLUMNS]
+        return [sum(of_class, F.lit(0.0)) for of_class in terms]
 
     def with_logits(self, tokenised: DataFrame, name: str) -> DataFrame:
         """Add the three logits, as an array, to rows that have ``TOKENS``."""

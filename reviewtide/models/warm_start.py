@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import class_index, softmax
+from reviewtide.functions.text import distinct_tokens
 from reviewtide.models.linear import TOKENS, LinearModel, logits_in, with_tokens
 from reviewtide.models.training import ROWS_WORTH_A_TASK, training_set
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.layout import cached, pin
-from reviewtide.operators.vocabulary import Vocabulary
+from reviewtide.operators.vocabulary import find_tokens
 from reviewtide.schemas import WEIGHT_COLUMNS
 
 STEPS = 20
@@ -46,7 +47,7 @@ def _descend_in_memory(model: LinearModel, examples: DataFrame, steps: int, lear
     weights = np.array([entries[name] for name in WEIGHT_COLUMNS])
     fixed = [logit.alias(name) for name, logit in zip(WEIGHT_COLUMNS, model.numeric_logits)]
     rows = examples.select(TOKENS, class_index().alias("label"), *fixed)
-    with cached(_as_blocks(rows, model.lexicon.vocabulary)) as blocks:
+    with cached(_as_blocks(rows, model.lexicon.vocabulary.known)) as blocks:
         row_count = blocks.agg(F.sum("rows")).first()[0]
         if row_count:
             blocks = blocks.coalesce(math.ceil(row_count / ROWS_WORTH_A_TASK))
@@ -55,12 +56,12 @@ def _descend_in_memory(model: LinearModel, examples: DataFrame, steps: int, lear
     return LinearModel.from_matrix(examples.sparkSession, entries["feature"], weights)
 
 
-def _as_blocks(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _as_blocks(rows: DataFrame, known: pa.Array) -> DataFrame:
     """Pack each batch of rows into one value, so that the steps convert nothing row by row."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, positions = (found.astype(np.int32) for found in vocabulary.find(batch.column(0)))
+            owners, positions = (found.astype(np.int32) for found in find_tokens(batch.column(0), known))
             labels, *fixed = (column.to_numpy() for column in batch.columns[1:])
             block = io.BytesIO()
             np.savez(block, owners, positions, labels, fixed)
@@ -97,7 +98,7 @@ def _descend_by_join(model: LinearModel, examples: DataFrame, steps: int, learni
             gradient = (
                 model.with_logits(examples, "_logits")
                 .select(TOKENS, F.array(*errors).alias("errors"))
-                .select(F.explode(F.array_distinct(F.array_remove(F.split(TOKENS, " "), ""))).alias("feature"), "errors")
+                .select(F.explode(distinct_tokens(TOKENS)).alias("feature"), "errors")
                 .groupBy("feature")
                 .agg(F.array(*[F.sum(error) for error in logits_in("errors")]).alias("gradient"))
             )

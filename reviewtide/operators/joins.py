@@ -1,15 +1,24 @@
-"""Joins against a table that has one row per key."""
+"""Joins that do not leave a hot key to one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewtide.functions.values import constant
+from reviewtide.operators.layout import few_tasks
+
+# In a join with repeats, a key with more rows than this on one side is cut into slices of about this size.
+ROWS_PER_SLICE = 10_000
+_MAX_SLICES = 4_096
+_MAX_HOT_KEYS = 100
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``table`` on ``keys``, with null as a key like any other.
+    """Join ``rows`` to a ``table`` that has one row per key, with null as a key like any other.
 
     ``table`` usually comes straight from a grouping on the same keys. A plain join would reuse that
     partitioning, and adaptive execution cannot split a hot key unless both sides were shuffled for
@@ -29,3 +38,39 @@ def having_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
 def lacking_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs nowhere in ``other``."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
+def join_with_repeats(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Inner join on a text ``key`` that both sides may repeat: k and m rows give k times m.
+
+    Adaptive execution judges skew by the bytes that go into a join, and here it is the result that
+    explodes. So a sketch finds each side's hottest keys, their rows are cut into slices by a hash of
+    their content, and every pair of slices is joined on its own. Other keys are not affected.
+    """
+    left_slices, right_slices = _slices_of_hot_keys([left, right], key, rows_per_slice)
+    if not left_slices and not right_slices:
+        return left.join(right, key)
+
+    def slice_count(slices: Mapping[str, int]) -> Column:
+        return F.coalesce(constant(slices, "map<string, int>")[F.col(key)], F.lit(1))
+
+    def own_slice(rows: DataFrame, slices: Mapping[str, int]) -> Column:
+        return F.when(slice_count(slices) > 1, F.pmod(F.hash(*rows.columns), slice_count(slices))).otherwise(0)
+
+    def every_slice(slices: Mapping[str, int]) -> Column:
+        return F.explode(F.sequence(F.lit(0), slice_count(slices) - 1))
+
+    left = left.withColumn("_left", own_slice(left, left_slices)).withColumn("_right", every_slice(right_slices))
+    right = right.withColumn("_right", own_slice(right, right_slices)).withColumn("_left", every_slice(left_slices))
+    return left.join(right, [key, "_left", "_right"]).drop("_left", "_right")
+
+
+def _slices_of_hot_keys(sides: Sequence[DataFrame], key: str, rows_per_slice: int) -> list[dict[str, int]]:
+    """For each side, how many slices its commonest keys need. Only that one column is read, and none of it shuffled."""
+    commonest = F.call_function("approx_top_k", F.col(key), F.lit(_MAX_HOT_KEYS))
+    sketches = [few_tasks(side.select(key).dropna()).agg(commonest).scalar() for side in sides]
+    found = sides[0].sparkSession.range(0, 1, 1, 1).select(*sketches).first()
+    return [
+        {value: min(math.ceil(rows / rows_per_slice), _MAX_SLICES) for value, rows in side if rows > rows_per_slice}
+        for side in found
+    ]

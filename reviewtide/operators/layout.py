@@ -32,6 +32,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
+def few_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task read many files, ahead of a sketch.
+
+    Every task's sketch of a group is merged in one place, so their number should follow the size of
+    the cluster and not that of the table.
+    """
+    spark = rows.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(shuffle_tasks, 4 * spark.sparkContext.defaultParallelism))
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 

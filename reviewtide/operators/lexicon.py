@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.functions.text import digest
+from reviewtide.functions.text import digest, distinct_tokens
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.vocabulary import Vocabulary
 
@@ -60,6 +60,6 @@ class Lexicon:
     def _by_join(self, rows: DataFrame, tokens: str, name: str, aggregate: Column, default: Column) -> DataFrame:
         """Aggregate the entries of each distinct text, and hand the result to the rows that have the text."""
         keyed = rows.withColumn("_text", digest(tokens))
-        occurrences = keyed.select("_text", F.explode(F.array_remove(F.split(tokens, " "), "")).alias(self._token))
+        occurrences = keyed.select("_text", F.explode(distinct_tokens(tokens)).alias(self._token))
         found = lookup(occurrences.distinct(), self.entries, [self._token]).groupBy("_text").agg(aggregate.alias(name))
         return lookup(keyed, found, ["_text"], "left").withColumn(name, F.coalesce(name, default)).drop("_text")

@@ -33,6 +33,12 @@ def _distinct_hits(split: pa.ListArray, positions: pa.Array, size: int) -> tuple
     return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(size, 1))
 
 
+def find_tokens(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Inside a task: for each distinct ``known`` token of each text, the text's number and the token's position."""
+    split = pc.ascii_split_whitespace(texts)
+    return _distinct_hits(split, pc.index_in(split.flatten(), known), len(known))
+
+
 def _per_row(owners: np.ndarray, values: pa.Array, rows: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows + 1)).astype(np.int32), values)
 
@@ -42,18 +48,14 @@ class Vocabulary:
 
     def __init__(self, tokens: pa.Array):
         # Splitting yields empty strings, which must match nothing.
-        self._tokens = pc.if_else(pc.equal(tokens, ""), None, tokens)
-
-    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Inside a task: the row number and the position of each known token in a batch of texts."""
-        split = pc.ascii_split_whitespace(texts)
-        return _distinct_hits(split, pc.index_in(split.flatten(), self._tokens), len(self._tokens))
+        self.known = pc.if_else(pc.equal(tokens, ""), None, tokens)
 
     def sums(self, tokens: Column | str, values: np.ndarray) -> Column:
         """An array with, for each row of ``values``, its sum over the positions of the row's tokens."""
+        known = self.known
 
         def sums(texts: pa.Array) -> pa.Array:
-            owners, positions = self.find(texts)
+            owners, positions = find_tokens(texts, known)
             totals = np.column_stack([np.bincount(owners, of_token[positions], len(texts)) for of_token in values])
             bounds = np.arange(len(texts) + 1, dtype=np.int32) * len(values)
             return pa.ListArray.from_arrays(bounds, totals.astype(float).ravel())
@@ -62,9 +64,10 @@ class Vocabulary:
 
     def listed(self, tokens: Column | str, values: pa.Array, limit: int | None = None) -> Column:
         """The entries of ``values`` at the positions of the row's tokens, in the vocabulary's order."""
+        known = self.known
 
         def listed(texts: pa.Array) -> pa.Array:
-            owners, positions = self.find(texts)
+            owners, positions = find_tokens(texts, known)
             if limit is not None:
                 is_early = np.arange(len(owners)) - np.searchsorted(owners, owners) < limit
                 owners, positions = owners[is_early], positions[is_early]
@@ -74,12 +77,13 @@ class Vocabulary:
 
     def vector(self, tokens: Column | str) -> Column:
         """A sparse MLlib vector with 1 at the position of each of the row's tokens."""
+        known = self.known
 
         def vector(texts: pa.Array) -> pa.Array:
-            owners, positions = self.find(texts)
+            owners, positions = find_tokens(texts, known)
             fields = {
                 "type": np.full(len(texts), _SPARSE_VECTOR, np.int8),
-                "size": np.full(len(texts), len(self._tokens), np.int32),
+                "size": np.full(len(texts), len(known), np.int32),
                 "indices": _per_row(owners, pa.array(positions.astype(np.int32)), len(texts)),
                 "values": _per_row(owners, pa.array(np.ones(len(positions))), len(texts)),
             }
@@ -96,7 +100,7 @@ def rows_per_token(rows: DataFrame, tokens: Column | str) -> DataFrame:
             split = pc.ascii_split_whitespace(batch.column(0))
             coded = split.flatten().dictionary_encode()
             _, positions = _distinct_hits(split, coded.indices, len(coded.dictionary))
-            yield pa.record_batch({"token": coded.dictionary, "count": np.bincount(positions, minlength=len(coded.dictionary))})
+            yield pa.record_batch({"token": coded.dictionary, "count": np.bincount(positions)})
 
     counts = rows.select(tokens).mapInArrow(count, "token string, count long")
     return counts.where(F.col("token") != "").groupBy("token").agg(F.sum("count").alias("count"))

@@ -52,7 +52,7 @@ def encode(features: DataFrame, encoding: DataFrame, max_inline: int = MAX_INLIN
         mean, deviation = scaling[feature].mean, scaling[feature].deviation
         return F.coalesce((F.col(_SCALED_COLUMNS[feature]) - mean) / deviation, F.lit(0.0)) if deviation else F.lit(0.0)
 
-    vocabulary = Lexicon(encoding.where(F.col("word_id").isNotNull()).select("feature", "word_id"), "word_id", max_inline)
+    vocabulary = Lexicon(encoding.select("feature", "word_id").dropna(), "word_id", max_inline)
     rows = spread(features).withColumn("words", spaced_words("review_text"))
     return vocabulary.with_list(rows, "words", "word_id", "word_ids").select(
         "review_id", "word_ids", standardised(RATING).alias("rating_z"), standardised(LENGTH).alias("length_z")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewtide.functions.sentiment import probability_columns
 from reviewtide.models.linear import with_sentiment
 from reviewtide.models.store import MODEL_TABLE, current_model
-from reviewtide.operators.joins import lacking_key_in, lookup
+from reviewtide.operators.joins import join_with_repeats, lacking_key_in, lookup
 from reviewtide.operators.layout import measure
 from reviewtide.plans.lifecycle.retraining import retrain
 from reviewtide.schemas import FEATURES
@@ -50,11 +50,9 @@ def score_missing(warehouse: Warehouse) -> DataFrame:
 
 
 def with_stored_predictions(features: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Pair reviews with predictions that were stored apart: k reviews and m predictions of an id give k times m rows.
-
-    Both sides are shuffled for the join itself, so adaptive execution shares a hot id among many tasks.
-    """
-    return with_sentiment(features.join(predictions.select("review_id", _PREDICTED, "probs"), "review_id"))
+    """Pair reviews with predictions that were stored apart: every review of an id with every prediction of it."""
+    predictions = predictions.select("review_id", _PREDICTED, "probs")
+    return with_sentiment(join_with_repeats(features, predictions, "review_id"))
 
 
 def adopt_stored_predictions(warehouse: Warehouse) -> DataFrame:

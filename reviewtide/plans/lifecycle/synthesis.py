@@ -17,7 +17,7 @@ from reviewtide.operators.layout import spread
 from reviewtide.schemas import CATEGORIES, REVIEW
 from reviewtide.sources.folders import Folder
 
-# Out of 100 reviews, how many are positive and how many negative. The rest are neutral.
+# Out of 100 reviews, how many are positive and how many negative. The other 20 are neutral.
 POSITIVE_PERCENT = 50
 NEGATIVE_PERCENT = 30
 
@@ -37,13 +37,15 @@ _VENUES = (
 _TOWN_STARTS = ("Alder", "Brine", "Cedar", "Dún", "Ember", "Fjäll", "Gull", "Heron", "Iris", "Juniper")
 _TOWN_ENDS = ("bay", "bridge", "cliff", "ford", "haven", "mere", "mouth", "wick")
 _NAME_WORDS = ("amber", "copper", "hidden", "lantern", "meadow", "northern", "olive", "royal", "silver", "willow")
+# In a product's name, 1 is a name word, 2 the kind of venue and 3 the town.
+_NAME_FORMATS = ("%1$s %2$s, %3$s", "%3$s's %1$s %2$s")
 _USER_WORDS = ("nomad", "rover", "pilgrim", "drifter", "voyager", "rambler")
 _USER_NUMBERS = 100_000
 
 _OPINIONS = {
-    "positive": ("superb", "charming", "spotless", "delightful", "splendid", "welcoming", "flawless", "serene", "lovely", "magical"),
-    "negative": ("awful", "grimy", "chaotic", "dreary", "shabby", "hostile", "cramped", "dismal", "sloppy", "miserable"),
-    "neutral": ("passable", "ordinary", "adequate", "plain", "middling", "fair", "modest", "routine", "standard", "tolerable"),
+    "positive": "superb charming spotless delightful splendid welcoming flawless serene lovely magical".split(),
+    "negative": "awful grimy chaotic dreary shabby hostile cramped dismal sloppy miserable".split(),
+    "neutral": "passable ordinary adequate plain middling fair modest routine standard tolerable".split(),
 }
 
 # In an opening, 1 is the product, 2 its town, 3 an opinion word and 4 the category in lower case.
@@ -112,43 +114,59 @@ def replace_first(text: Column, old: Column, new: Column) -> Column:
     return F.when(start > 0, F.overlay(text, new, start, F.length(old))).otherwise(text)
 
 
-def synthesize(rows: DataFrame, key: str, time: str, seed: int = 42) -> DataFrame:
-    """One review for each row, written at the row's ``time``. Stars and wording follow the drawn label."""
-    draws, label = _Draws(F.col("_key"), seed), F.col("sentiment_bias")
+def _who_and_where(draws: _Draws) -> dict[str, Column]:
     percent = draws.below("label", 100)
-    reviews = spread(rows.select(F.col(key).alias("_key"), F.col(time).alias("timestamp"))).withColumns(
-        {
-            "review_id": draws.uuid(),
-            "username": F.concat(draws.choice("user", _USER_WORDS), draws.below("user_number", _USER_NUMBERS).cast("string")),
-            "category": draws.choice("category", CATEGORIES),
-            "location": F.concat(draws.choice("town_start", _TOWN_STARTS), draws.choice("town_end", _TOWN_ENDS)),
-            "sentiment_bias": F.when(percent < POSITIVE_PERCENT, "positive")
-            .when(percent < POSITIVE_PERCENT + NEGATIVE_PERCENT, "negative")
-            .otherwise("neutral"),
-        }
-    )
-
-    name_format = draws.choice("name_format", ("%1$s %2$s, %3$s", "%3$s's %1$s %2$s"))
+    label = F.when(percent < POSITIVE_PERCENT, "positive")
+    label = label.when(percent < POSITIVE_PERCENT + NEGATIVE_PERCENT, "negative")
+    user_number = draws.below("user_number", _USER_NUMBERS).cast("string")
+    return {
+        "review_id": draws.uuid(),
+        "username": F.concat(draws.choice("user", _USER_WORDS), user_number),
+        "category": draws.choice("category", CATEGORIES),
+        "location": F.concat(draws.choice("town_start", _TOWN_STARTS), draws.choice("town_end", _TOWN_ENDS)),
+        "sentiment_bias": label.otherwise("neutral"),
+    }
+
+
+def _product(draws: _Draws) -> Column:
     venue = draws.choice_for("venue", "category", dict(zip(CATEGORIES, _VENUES)))
-    extra_star = draws.below("rating", 2).cast("long")
-    reviews = reviews.withColumns(
-        {
-            "product": F.printf(name_format, F.initcap(draws.choice("name", _NAME_WORDS)), venue, "location"),
-            "rating": F.when(label == "positive", 4 + extra_star).when(label == "negative", 1 + extra_star).otherwise(3),
-        }
-    )
+    name = F.initcap(draws.choice("name", _NAME_WORDS))
+    return F.printf(draws.choice("name_format", _NAME_FORMATS), name, venue, "location")
+
+
+def _rating(draws: _Draws) -> Column:
+    label, extra_star = F.col("sentiment_bias"), draws.below("rating", 2).cast("long")
+    return F.when(label == "positive", 4 + extra_star).when(label == "negative", 1 + extra_star).otherwise(3)
 
+
+def _text(draws: _Draws) -> Column:
+    opening = draws.choice_for("opening", "sentiment_bias", _OPENINGS)
     opinion = draws.choice_for("opinion", "sentiment_bias", _OPINIONS)
-    opening = F.printf(draws.choice_for("opening", "sentiment_bias", _OPENINGS), "product", "location", opinion, F.lower("category"))
     sentences = F.array(*[draws.choice(f"filler_{number}", _FILLER) for number in range(_MAX_FILLER_SENTENCES)])
     filler = F.slice(sentences, 1, 1 + draws.below("filler_length", _MAX_FILLER_SENTENCES))
-    reviews = reviews.withColumn("review_text", F.concat_ws(" ", opening, filler))
+    return F.concat_ws(" ", F.printf(opening, "product", "location", opinion, F.lower("category")), filler)
+
+
+def _with_more_opinion(draws: _Draws, number: int) -> Column:
+    """The text, perhaps with one more word swapped for an opinion. Neutral texts are left alone."""
+    text, wanted = F.col("review_text"), draws.below("replacements", _MAX_REPLACEMENTS + 1)
+    old = draws.choice(f"old_{number}", _REPLACEABLE)
+    new = draws.choice_for(f"new_{number}", "sentiment_bias", _OPINIONS)
+    is_due = (F.col("sentiment_bias") != "neutral") & (number < wanted)
+    return F.when(is_due, replace_first(text, old, new)).otherwise(text)
+
 
-    text = F.col("review_text")
+def synthesize(rows: DataFrame, key: str, time: str, seed: int = 42) -> DataFrame:
+    """One review for each row, written at the row's ``time``. Stars and wording follow the drawn label."""
+    draws = _Draws(F.col("_key"), seed)
+    reviews = (
+        spread(rows.select(F.col(key).alias("_key"), F.col(time).alias("timestamp")))
+        .withColumns(_who_and_where(draws))
+        .withColumns({"product": _product(draws), "rating": _rating(draws)})
+        .withColumn("review_text", _text(draws))
+    )
     for number in range(_MAX_REPLACEMENTS):
-        is_due = (label != "neutral") & (draws.below("replacements", _MAX_REPLACEMENTS + 1) > number)
-        old, new = draws.choice(f"old_{number}", _REPLACEABLE), draws.choice_for(f"new_{number}", "sentiment_bias", _OPINIONS)
-        reviews = reviews.withColumn("review_text", F.when(is_due, replace_first(text, old, new)).otherwise(text))
+        reviews = reviews.withColumn("review_text", _with_more_opinion(draws, number))
     return reviews.select(*REVIEW.names)
 
 

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewtide.functions.values import floor_div
 from reviewtide.functions.sentiment import class_index, stars
 from reviewtide.functions.text import words
 from reviewtide.functions.times import utc_week
+from reviewtide.functions.values import floor_div
 from reviewtide.models.linear import LinearModel
 from reviewtide.models.store import MODEL_TABLE, load_model
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.layout import pin, spread
 from reviewtide.operators.ranking import top_per_group
 from reviewtide.schemas import CLASSES
-from reviewtide.sources.datasets import read_table
+from reviewtide.sources.datasets import read_table, read_tables
 
 LENGTH_STEP = 50
 LENGTH_STEPS = 10
@@ -107,4 +107,5 @@ def weekly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's share of words that the newest model does not know, a sign that it needs retraining."""
-    return unknown_words(read_table(spark, data_dir, "reviews_for_ml"), load_model(read_table(spark, data_dir, MODEL_TABLE)))
+    features, model_weights = read_tables(spark, data_dir, "reviews_for_ml", MODEL_TABLE)
+    return unknown_words(features, load_model(model_weights))

@@ -43,7 +43,8 @@ BACKTEST_RESULTS = columns(
 
 def _examples(labelled: DataFrame, split: str) -> DataFrame:
     """What training and evaluation need of each row. The text is cut into tokens once for all the models."""
-    return with_tokens(labelled.select("review_text", "rating", "review_length", "sentiment_bias", split)).drop("review_text")
+    inputs = labelled.select("review_text", "rating", "review_length", "sentiment_bias", split)
+    return with_tokens(inputs).drop("review_text")
 
 
 def predict_from_text(features: DataFrame, cutoff: datetime) -> DataFrame:
@@ -77,7 +78,8 @@ def tune(warehouse: Warehouse, penalties: Sequence[float] = PENALTIES) -> DataFr
             scores = {}
             if counts["train_rows"] and counts["test_rows"]:
                 models = dict(enumerate(fit_models(examples.where(fold != held_out), penalties)))
-                scores = {row.model: row.asDict() for row in evaluate(models, examples.where(fold == held_out)).collect()}
+                measured = evaluate(models, examples.where(fold == held_out)).collect()
+                scores = {row.model: row.asDict() for row in measured}
             return [{"penalty": penalty, **counts, **scores.get(index, {})} for index, penalty in enumerate(penalties)]
 
         results = [row for rows in map_concurrently(warehouse.spark, try_fold, range(FOLDS)) for row in rows]
@@ -97,7 +99,7 @@ def backtest(features: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame
     The baseline always answers with the commonest earlier label.
     """
     week = F.col("week_start")
-    labelled = features.where(is_class() & F.col("processed_at").isNotNull()).withColumn("week_start", utc_week("processed_at"))
+    labelled = features.withColumn("week_start", utc_week("processed_at")).where(is_class() & week.isNotNull())
     with cached(_examples(labelled, "week_start")) as examples:
         labels_by_week: dict[date, Counter] = {}
         for start, label, rows in examples.groupBy("week_start", "sentiment_bias").count().collect():

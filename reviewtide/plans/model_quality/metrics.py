@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewtide.functions.values import is_finite
 from reviewtide.functions.sentiment import is_class
 from reviewtide.functions.times import utc_date, utc_week
+from reviewtide.functions.values import is_finite
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.layout import local_frame
 from reviewtide.operators.ranking import top_per_group
 from reviewtide.operators.running import running_totals
 from reviewtide.schemas import CLASSES, STRING, columns
-from reviewtide.sources.datasets import read_table
+from reviewtide.sources.datasets import read_table, read_tables
 
 CALIBRATION_BINS = 10
 MARGIN_DECIMALS = 6
@@ -23,11 +23,15 @@ def confusions(scored: DataFrame) -> DataFrame:
     """Nine rows: how often each label was predicted as each class."""
     label, predicted = F.col("sentiment_bias"), F.col("predicted_sentiment_bias")
     cells = [
-        F.struct(F.lit(a).alias("label"), F.lit(b).alias("predicted"), F.count_if((label == a) & (predicted == b)).alias("review_count"))
-        for a in CLASSES
-        for b in CLASSES
+        F.struct(
+            F.lit(actual).alias("label"),
+            F.lit(answer).alias("predicted"),
+            F.count_if((label == actual) & (predicted == answer)).alias("review_count"),
+        )
+        for actual in CLASSES
+        for answer in CLASSES
     ]
-    counts = scored.where(is_class(label) & is_class(predicted)).agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    counts = scored.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
     shares = {
         f"share_of_{side}": F.try_divide("review_count", F.sum("review_count").over(Window.partitionBy(side)))
         for side in ("label", "predicted")
@@ -70,11 +74,8 @@ def _cases(predictions: DataFrame, features: DataFrame) -> DataFrame:
     Every prediction is judged against every labelled row of its id. Counting the labels per id first
     gives the same figures without forming those pairs.
     """
-    labels = (
-        features.where(is_class())
-        .groupBy("review_id")
-        .agg(F.count("*").alias("labelled"), *[F.count_if(F.col("sentiment_bias") == name).alias(name) for name in CLASSES])
-    )
+    per_class = [F.count_if(F.col("sentiment_bias") == name).alias(name) for name in CLASSES]
+    labels = features.where(is_class()).groupBy("review_id").agg(F.count("*").alias("labelled"), *per_class)
     hits = F.coalesce(*[F.when(F.col("label") == name, F.col(name)) for name in CLASSES])
     return (
         lookup(predictions.select("review_id", "probs"), labels, ["review_id"])
@@ -106,9 +107,10 @@ def areas_under_curve(predictions: DataFrame, features: DataFrame) -> DataFrame:
     Each hit beats the misses at lower probabilities and draws with those at its own, so one running
     total over the distinct probabilities stands in for all the comparisons.
     """
-    levels = _cases(predictions, features).groupBy("label", "prob").agg(F.sum("hits").alias("hits"), F.sum("misses").alias("misses"))
+    cases = _cases(predictions, features)
+    levels = cases.groupBy("label", "prob").agg(F.sum("hits").alias("hits"), F.sum("misses").alias("misses"))
     wins = F.col("hits") * (F.col("misses_before") + F.col("misses") / 2)
-    ranked = running_totals(levels, ["label"], ["prob"], ["misses"]).select("label", "hits", "misses", wins.alias("wins"))
+    ranked = running_totals(levels, ["label"], ["prob"], ["misses"]).withColumn("wins", wins)
     every_class = local_frame(predictions.sparkSession, [{"label": name} for name in CLASSES], columns(label=STRING))
     return (
         ranked.unionByName(every_class, allowMissingColumns=True)
@@ -148,12 +150,12 @@ def weekly_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the probabilities, on which the bands rest, match how often each class is true."""
-    return calibration(read_table(spark, data_dir, "review_predictions"), read_table(spark, data_dir, "reviews_for_ml"))
+    return calibration(*read_tables(spark, data_dir, "review_predictions", "reviews_for_ml"))
 
 
 def class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each class's probability ranks its own reviews above the others."""
-    return areas_under_curve(read_table(spark, data_dir, "review_predictions"), read_table(spark, data_dir, "reviews_for_ml"))
+    return areas_under_curve(*read_tables(spark, data_dir, "review_predictions", "reviews_for_ml"))
 
 
 def uncertain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from reviewtide.models.training import training_set
 from reviewtide.operators.layout import local_frame, spread
 from reviewtide.operators.lexicon import Lexicon
 from reviewtide.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, columns
-from reviewtide.sources.datasets import read_table
+from reviewtide.sources.datasets import read_tables
 
 VERSION_SCORES = columns(model_version=BIGINT, labelled_rows=BIGINT, accuracy=DOUBLE, log_loss=DOUBLE, chosen=BOOLEAN)
 BAND_SHIFTS = columns(old_band=STRING, new_band=STRING, review_count=BIGINT, mean_abs_change=DOUBLE)
@@ -65,14 +65,15 @@ def explain(features: DataFrame, model: LinearModel, count: int = 3) -> DataFram
 
 def choose_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every saved version on the labelled reviews, and pick the one to serve."""
-    return compare_versions(read_table(spark, data_dir, "reviews_for_ml"), read_table(spark, data_dir, MODEL_TABLE))
+    return compare_versions(*read_tables(spark, data_dir, "reviews_for_ml", MODEL_TABLE))
 
 
 def model_version_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a rescoring, how many reviews the newest model would move from one band to another."""
-    return band_shifts(read_table(spark, data_dir, "reviews_for_ml"), read_table(spark, data_dir, MODEL_TABLE))
+    return band_shifts(*read_tables(spark, data_dir, "reviews_for_ml", MODEL_TABLE))
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words behind the newest model's view of each review."""
-    return explain(read_table(spark, data_dir, "reviews_for_ml"), load_model(read_table(spark, data_dir, MODEL_TABLE)))
+    features, model_weights = read_tables(spark, data_dir, "reviews_for_ml", MODEL_TABLE)
+    return explain(features, load_model(model_weights))

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtide.functions.values import is_finite
 from reviewtide.functions.text import words
 from reviewtide.functions.times import seconds_between, utc_date, utc_week
-from reviewtide.operators.layout import spread
-from reviewtide.sources.datasets import read_table
+from reviewtide.functions.values import is_finite
+from reviewtide.operators.layout import few_tasks, spread
+from reviewtide.sources.datasets import read_table, read_tables
 
 # 2^14 registers give a standard error of 0.8%, and small sets are counted almost exactly.
 DISTINCT_SKETCH_BITS = 14
@@ -26,12 +26,8 @@ LATE_SECONDS = 3600
 # from 0.45% therefore lists every word with 0.5% and none with less than 0.4%.
 TRACKED_WORDS = 8_192
 REPORTED_WORD_SHARE = 0.0045
-
-
-def _few_sketches(rows: DataFrame) -> DataFrame:
-    """Let each task read many files, so that the sketches to merge per group follow the cluster's size, not the table's."""
-    spark = rows.sparkSession
-    return rows.coalesce(max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism))
+# No more words than this can have 0.4% each, so the sketch's list leaves none out.
+_LISTED_WORDS = 250
 
 
 def _quantile_sketch(value: str, percents: Sequence[int], accuracy: int) -> Column:
@@ -50,13 +46,14 @@ def people_by_place(raw: DataFrame) -> DataFrame:
     # The sketch would skip an empty name, so it is given a hash of the name.
     person = F.xxhash64("username")
     weekly = (
-        _few_sketches(raw.dropna(subset=["location", "username", "created_at"]))
+        few_tasks(raw.dropna(subset=["location", "username", "created_at"]))
         .groupBy("location", utc_week("created_at").alias("week_start"))
         .agg(F.count("*").alias("review_count"), F.hll_sketch_agg(person, DISTINCT_SKETCH_BITS).alias("people"))
     )
     merged = [F.sum("review_count").alias("review_count"), F.hll_union_agg("people").alias("people")]
     places = weekly.groupBy("location").agg(*merged)
-    levels = weekly.unionByName(places, allowMissingColumns=True).unionByName(weekly.agg(*merged), allowMissingColumns=True)
+    coarser = places.unionByName(weekly.agg(*merged), allowMissingColumns=True)
+    levels = weekly.unionByName(coarser, allowMissingColumns=True)
     return levels.select(
         "location",
         "week_start",
@@ -69,7 +66,7 @@ def score_quantiles(scored: DataFrame) -> DataFrame:
     """The spread of the finite polarity scores in each category and overall."""
     percents = (5, 25, 50, 75, 95)
     return (
-        _few_sketches(scored.where(is_finite("sentiment_score")))
+        few_tasks(scored.where(is_finite("sentiment_score")))
         .rollup("category")
         .agg(
             (F.grouping("category") == 1).alias("is_total"),
@@ -91,9 +88,10 @@ def ingest_delays(raw: DataFrame, features: DataFrame) -> DataFrame:
         )
 
     percents = (50, 95, 99)
-    both = delays(raw, "raw", "created_at", "ingested_at").union(delays(features, "features", "timestamp", "processed_at"))
+    of_raw = delays(raw, "raw", "created_at", "ingested_at")
+    of_features = delays(features, "features", "timestamp", "processed_at")
     return (
-        _few_sketches(both)
+        few_tasks(of_raw.union(of_features))
         .groupBy("target", "stored_date")
         .agg(
             F.count("*").alias("row_count"),
@@ -108,9 +106,9 @@ def ingest_delays(raw: DataFrame, features: DataFrame) -> DataFrame:
 def frequent_words(scored: DataFrame) -> DataFrame:
     """The words that make up at least about half a percent of each band's text. The vocabulary is never shuffled."""
     texts = spread(scored.where(F.col("sentiment_category").isNotNull()).select("sentiment_category", "review_text"))
-    commonest = F.call_function("approx_top_k", F.col("word"), F.lit(int(1 / REPORTED_WORD_SHARE) + 30), F.lit(TRACKED_WORDS))
+    commonest = F.call_function("approx_top_k", F.col("word"), F.lit(_LISTED_WORDS), F.lit(TRACKED_WORDS))
     return (
-        _few_sketches(texts)
+        few_tasks(texts)
         .select("sentiment_category", F.explode(words("review_text")).alias("word"))
         .groupBy("sentiment_category")
         .agg(F.count("*").alias("total_words"), commonest.alias("commonest"))
@@ -131,7 +129,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the time from writing to storing, per path and day."""
-    return ingest_delays(read_table(spark, data_dir, "raw_reviews"), read_table(spark, data_dir, "reviews_for_ml"))
+    return ingest_delays(*read_tables(spark, data_dir, "raw_reviews", "reviews_for_ml"))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewtide.functions.values import finite, is_finite, share_true
 from reviewtide.functions.sentiment import is_negative_band, stars
 from reviewtide.functions.times import utc_date, utc_week
+from reviewtide.functions.values import finite, is_finite, share_true
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.ranking import first_per_group, top_per_group
 from reviewtide.operators.running import exact_median
@@ -50,7 +50,8 @@ def scorecards(scored: DataFrame) -> DataFrame:
     )
     audience = rows.groupBy("product").agg(F.count_distinct("username").alias("reviewer_count"))
     scores = rows.select("product", finite("sentiment_score").alias("score"))
-    places = rows.where(F.col("location").isNotNull()).groupBy("product", F.col("location").alias("main_location")).count()
+    places = rows.select("product", F.col("location").alias("main_location")).dropna()
+    places = places.groupBy("product", "main_location").count()
     parts = [
         audience,
         exact_median(scores, ["product"], "score", "median_score"),
@@ -107,8 +108,9 @@ def weekly_movers(scored: DataFrame, count: int = 5) -> DataFrame:
         .where(change != 0)
         .withColumn("direction", F.when(change > 0, "up").otherwise("down"))
     )
-    return top_per_group(moves, ["week_start", "direction"], [F.abs(change).desc(), "product"], count, "mover_rank").select(
-        "week_start", "direction", "mover_rank", "product", "review_count", "mean_score", "previous_mean", "score_change"
+    group = ["week_start", "direction"]
+    return top_per_group(moves, group, [F.abs(change).desc(), "product"], count, "mover_rank").select(
+        *group, "mover_rank", "product", "review_count", "mean_score", "previous_mean", "score_change"
     )
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewtide.functions.values import finite, floor_div, is_finite, share_true
 from reviewtide.functions.sentiment import is_negative_band, stars
 from reviewtide.functions.times import utc_date, utc_hour, utc_weekday
+from reviewtide.functions.values import finite, floor_div, is_finite, share_true
 from reviewtide.schemas import BANDS
 from reviewtide.sources.datasets import read_table
 
@@ -62,7 +62,7 @@ def drill_down(scored: DataFrame) -> DataFrame:
         *[F.count(value).alias(f"{name}_count") for name, value in averaged.items()],
     )
     # A rollup of no rows has no total, so a row of zeros is added, which counts in the total only.
-    zeros = scored.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("review_count"), F.lit(0).alias("negative_count"))
+    zeros = scored.sparkSession.range(0, 1, 1, 1).selectExpr("0 AS review_count", "0 AS negative_count")
     return (
         finest.unionByName(zeros, allowMissingColumns=True)
         .rollup(*_LEVELS)
@@ -130,10 +130,11 @@ def hours_of_the_week(scored: DataFrame) -> DataFrame:
 def lengths_by_band(scored: DataFrame) -> DataFrame:
     """A histogram of review length within each band, with how often the model is right in each bin."""
     length = F.col("review_length")
+    length_from = F.least(length - length % LENGTH_BIN, F.lit(LAST_LENGTH_BIN))
     band, count = Window.partitionBy("sentiment_category"), F.sum("review_count")
     return (
         scored.where(length >= 0)
-        .groupBy("sentiment_category", F.least(length - length % LENGTH_BIN, F.lit(LAST_LENGTH_BIN)).alias("length_from"))
+        .groupBy("sentiment_category", length_from.alias("length_from"))
         .agg(F.count("*").alias("review_count"), share_true("sentiment_match").alias("match_rate"))
         .withColumn("cumulative_share", count.over(band.orderBy("length_from")) / count.over(band))
         .select("sentiment_category", "length_from", "review_count", "cumulative_share", "match_rate")

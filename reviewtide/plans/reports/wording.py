@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import is_class, is_negative_band
-from reviewtide.functions.text import distinct_words, word_pairs, words
+from reviewtide.functions.text import distinct_words, word_pairs
 from reviewtide.operators.joins import lookup
-from reviewtide.operators.layout import spread
+from reviewtide.operators.layout import measure, spread
 from reviewtide.operators.ranking import top_per_group
 from reviewtide.schemas import CLASSES
 from reviewtide.sources.datasets import read_table
@@ -20,8 +20,8 @@ MIN_NEGATIVE_REVIEWS = 2
 PHRASE_DAMPING = 5
 
 
-def _log_odds(having: Column, total: Column) -> Column:
-    return F.log((having + 0.5) / (total - having + 0.5))
+def _log_odds(having: str, total: Column) -> Column:
+    return F.log((F.col(having) + 0.5) / (total - F.col(having) + 0.5))
 
 
 def words_by_label(features: DataFrame, count: int = 25) -> DataFrame:
@@ -45,8 +45,9 @@ def words_by_label(features: DataFrame, count: int = 25) -> DataFrame:
         )
     )
     label_total = F.get("totals.per_label", "index")
-    odds = _log_odds(F.col("label_rows"), label_total) - _log_odds(F.col("other_rows"), F.col("totals.rows") - label_total)
-    return top_per_group(counts.withColumn("log_odds", odds), ["label"], [F.desc("log_odds"), "word"], count, "word_rank").select(
+    other_total = F.col("totals.rows") - label_total
+    odds = counts.withColumn("log_odds", _log_odds("label_rows", label_total) - _log_odds("other_rows", other_total))
+    return top_per_group(odds, ["label"], [F.desc("log_odds"), "word"], count, "word_rank").select(
         "label", "word_rank", "word", "label_rows", "other_rows", "log_odds"
     )
 
@@ -55,28 +56,25 @@ def phrases_of_complaint(scored: DataFrame, count: int = 10) -> DataFrame:
     """For each category, the two-word phrases whose reviews are most often negative. An id counts once.
 
     Counting distinct ids for every phrase would shuffle one row per phrase and review. But nearly all
-    ids have one text, and their phrases can simply be counted. Only ids with several are deduplicated.
+    ids have one row, and their phrases can simply be counted. Only ids with several are deduplicated.
     """
     review = ["category", "review_id"]
-    texts = (
-        scored.where(F.col("category").isNotNull() & F.col("review_text").isNotNull())
-        .groupBy(*review, "review_text")
-        .agg(F.bool_or(is_negative_band()).alias("is_negative"))
-    )
-    rewritten = texts.groupBy(*review).count().where(F.col("count") > 1)
+    rows = scored.where(F.col("category").isNotNull())
+    repeated = measure(rows.groupBy(*review).count().where(F.col("count") > 1).select(*review))
+    rows = rows.select(*review, "review_text", is_negative_band().alias("is_negative"))
 
-    def phrases(rows: DataFrame) -> DataFrame:
-        pairs = F.explode(F.array_distinct(word_pairs("words"))).alias("phrase")
-        return rows.withColumn("words", words("review_text")).select(*review, "is_negative", pairs)
+    def phrases(texts: DataFrame) -> DataFrame:
+        pairs = F.array_distinct(word_pairs("review_text"))
+        return texts.select(*review, "is_negative", F.explode(pairs).alias("phrase"))
 
-    of_single = phrases(lookup(texts, rewritten, review, "left_anti"))
-    of_rewritten = (
-        phrases(lookup(texts, rewritten, review, "left_semi"))
+    of_single = phrases(lookup(spread(rows), repeated, review, "left_anti"))
+    of_repeated = (
+        phrases(lookup(rows, repeated, review, "left_semi").distinct())
         .groupBy(*review, "phrase")
         .agg(F.bool_or("is_negative").alias("is_negative"))
     )
     strengths = (
-        of_single.unionByName(of_rewritten)
+        of_single.unionByName(of_repeated)
         .groupBy("category", "phrase")
         .agg(F.count_if("is_negative").alias("negative_reviews"), F.count("*").alias("all_reviews"))
         .where(F.col("negative_reviews") >= MIN_NEGATIVE_REVIEWS)

@@ -14,13 +14,14 @@ from reviewtide.sources.datasets import read_table
 _JSON_TYPES = {"STRING": "string", "BIGINT": "integer", "VOID": "null", "BOOLEAN": "boolean"}
 
 
-def _json_type(field: Column, spark_type: Column) -> Column:
-    """Name a value's JSON type from the type that Spark gave it.
+def _json_type() -> Column:
+    """Name the JSON type of a message's ``field`` from the ``spark_type`` that its value was given.
 
     Spark calls both ``5.0`` and an integer beyond 64 bits a decimal. Only for such values is the
     message read a second time, to see how the number was written.
     """
-    written = F.from_json(F.col("value").cast("string"), TEXT_BY_KEY)[field]
+    spark_type = F.col("spark_type")
+    written = F.from_json(F.col("value").cast("string"), TEXT_BY_KEY)[F.col("field")]
     name = F.when(spark_type.isNull(), "null")
     for known, json_type in _JSON_TYPES.items():
         name = name.when(spark_type == known, json_type)
@@ -38,18 +39,21 @@ def profile_fields(messages: DataFrame) -> DataFrame:
     A declared key that a message lacks counts as ``absent``, so a declared key's shares sum to 1.
     """
     objects = with_json_object(spread(messages), "fields", VALUE_BY_KEY).where(F.col("fields").isNotNull())
-    present = F.transform_values("fields", lambda _, value: F.schema_of_variant(value))
-    typed = F.transform(F.map_entries(present), lambda entry: F.struct(entry["key"].alias("field"), _json_type(entry["key"], entry["value"]).alias("json_type")))
-    absent = F.transform(
-        F.array_except(F.lit(list(WIRE_KEYS)), F.map_keys("fields")),
-        lambda key: F.struct(key.alias("field"), F.lit("absent").alias("json_type")),
-    )
+    absent = F.array_except(F.lit(list(WIRE_KEYS)), F.map_keys("fields"))
     counts = pin(
-        objects.select(utc_date("received_at").alias("received_date"), F.inline(F.concat(typed, absent)))
+        objects.select(
+            utc_date("received_at").alias("received_date"),
+            "value",
+            F.map_values("fields").alias("values"),
+            F.posexplode(F.concat(F.map_keys("fields"), absent)).alias("index", "field"),
+        )
+        .withColumn("spark_type", F.schema_of_variant(F.get("values", "index")))
+        .withColumn("json_type", F.when(F.col("index") >= F.size("values"), "absent").otherwise(_json_type()))
         .groupBy("received_date", "field", "json_type")
         .agg(F.count("*").alias("message_count"))
     )
-    daily = counts.where(F.col("field") == "review_id").groupBy("received_date").agg(F.sum("message_count").alias("messages"))
+    of_any_declared_key = counts.where(F.col("field") == WIRE_KEYS[0])
+    daily = of_any_declared_key.groupBy("received_date").agg(F.sum("message_count").alias("messages"))
     return lookup(counts, daily, ["received_date"]).select(
         "received_date",
         "field",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewtide.operators.flushes import cut_into_batches
 from reviewtide.operators.gaps import find_gaps
 from reviewtide.operators.layout import measure
-from reviewtide.sources.datasets import read_table
+from reviewtide.sources.datasets import read_table, read_tables
 from reviewtide.streaming.ingest import RAW_READER, latest_commits
 
 _OFFSETS_PER_BLOCK = 16_384
@@ -51,7 +51,7 @@ def missing_offsets(messages: DataFrame, block_width: int = _OFFSETS_PER_BLOCK)
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each reader of the topic is behind, partition by partition."""
-    return reader_lag(read_table(spark, data_dir, "review_messages"), read_table(spark, data_dir, "consumer_commits"))
+    return reader_lag(*read_tables(spark, data_dir, "review_messages", "consumer_commits"))
 
 
 def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

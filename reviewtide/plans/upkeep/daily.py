@@ -85,12 +85,13 @@ def read_daily_summary(warehouse: Warehouse) -> DataFrame:
     summary = _summary_table(warehouse).read()
     in_latest_merge = F.unix_micros("merged_through") == F.lit(_latest_micros(summary, "merged_through"))
     added = F.when(in_latest_merge, F.col("added_count")).otherwise(0)
+    status = F.when(added == 0, "unchanged").when(added == F.col("review_count"), "new").otherwise("restated")
     return summary.select(
         *_GROUP,
         "review_count",
         added.alias("added_count"),
         F.try_divide("star_sum", "rated_count").alias("mean_rating"),
-        F.when(added == 0, "unchanged").when(added == F.col("review_count"), "new").otherwise("restated").alias("status"),
+        status.alias("status"),
     )
 
 

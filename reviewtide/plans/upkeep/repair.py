@@ -14,7 +14,7 @@ from reviewtide.operators.joins import lacking_key_in, lookup
 from reviewtide.operators.layout import measure
 from reviewtide.operators.messages import archived_as_reviews
 from reviewtide.schemas import UNKNOWN_LABEL, UNKNOWN_LOCATION
-from reviewtide.sources.datasets import REPLAY_CLOCK, read_table, scratch_warehouse
+from reviewtide.sources.datasets import REPLAY_CLOCK, read_tables, scratch_warehouse
 from reviewtide.sources.warehouse import Warehouse
 
 # The feature table is silent when it stores nothing for longer than this.
@@ -124,7 +124,7 @@ def disagreements(raw: DataFrame, features: DataFrame) -> DataFrame:
 
 def feature_outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When feature ingestion was down while reviews kept arriving, and how many each outage cost."""
-    return outages(read_table(spark, data_dir, "reviews_for_ml"), read_table(spark, data_dir, "raw_reviews"))
+    return outages(*read_tables(spark, data_dir, "reviews_for_ml", "raw_reviews"))
 
 
 def backfill_features_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,4 +134,4 @@ def backfill_features_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_raw_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews on which the raw archive and the feature table disagree, and how."""
-    return disagreements(read_table(spark, data_dir, "raw_reviews"), read_table(spark, data_dir, "reviews_for_ml"))
+    return disagreements(*read_tables(spark, data_dir, "raw_reviews", "reviews_for_ml"))

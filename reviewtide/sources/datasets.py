@@ -14,40 +14,46 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewtide.schemas import TABLES
 from reviewtide.session import scratch_path
 from reviewtide.sources.folders import Folder
+from reviewtide.sources.parquet import read_parquet, stream_parquet
 from reviewtide.sources.tables import Table
-from reviewtide.sources.topics import FolderTopic, stream_parquet
+from reviewtide.sources.topics import FolderTopic
 from reviewtide.sources.warehouse import Warehouse
 
 # The time with which jobs stamp rows when they run on a data set, so that a rerun gives the same table.
 REPLAY_CLOCK = datetime(2024, 2, 1, tzinfo=timezone.utc)
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The file or folder that holds the current rows of the table ``name``."""
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The files and folders that hold the current rows of the table ``name``."""
     root = Folder(spark, data_dir)
-    exported, stored = root / f"{name}.parquet", root / name
-    if exported.exists():
-        return exported.path
-    locations = Table(spark, stored.path, TABLES[name]).locations()
-    if not locations:
+    exported = root / f"{name}.parquet"
+    paths = [exported.path] if exported.exists() else Table(spark, (root / name).path, TABLES[name]).locations()
+    if not paths:
         raise FileNotFoundError(f"{data_dir} has no table {name}.")
-    return locations[0]
+    return paths
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    path = table_path(spark, data_dir, name)
-    return spark.read.schema(TABLES[name]).option("recursiveFileLookup", True).parquet(path)
+    return read_parquet(spark, table_paths(spark, data_dir, name), TABLES[name])
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_path(spark, data_dir, name), TABLES[name])
+    return stream_parquet(spark, table_paths(spark, data_dir, name), TABLES[name])
 
 
 def recorded_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    return FolderTopic(table_path(spark, data_dir, "review_messages"))
+    """The data set's ``review_messages.parquet``, as a topic."""
+    (path,) = table_paths(spark, data_dir, "review_messages")
+    return FolderTopic(path)
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
     """A new warehouse in which ``tables`` start as copies of the data set's, and all others empty."""
-    history = {name: table_path(spark, data_dir, name) for name in tables}
-    return Warehouse(spark, scratch_path(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}", history)
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}")
+    for name in tables:
+        warehouse.adopt(name, *table_paths(spark, data_dir, name))
+    return warehouse

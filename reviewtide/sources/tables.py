@@ -14,6 +14,7 @@ Any number of jobs may append to a table. A table that is replaced or upserted h
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
@@ -26,9 +27,11 @@ from reviewtide.operators.joins import having_key_in
 from reviewtide.operators.ranking import greatest_per_group
 from reviewtide.schemas import BIGINT, BOOLEAN, columns
 from reviewtide.sources.folders import Folder
+from reviewtide.sources.parquet import read_parquet
 
 _VERSION = re.compile(r"v(\d{6,})")
 _BASE = "base"
+_HISTORY, _PATHS = "_history", "paths.json"
 
 
 def sql_string(text: str) -> str:
@@ -44,20 +47,23 @@ def _column_types(schema: StructType) -> str:
 
 
 class Table:
-    """A table that is appended to or replaced whole.
+    """A table that is appended to or replaced whole. With ``name``, Spark's catalog shows its rows under that name."""
 
-    With ``name``, Spark's catalog shows the current rows under that name. With ``history``, the table
-    starts as a copy of the Parquet data at that path, which is read in place and never changed.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, name: str | None = None, history: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, name: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.name = name
-        self.history = history
+        adopted = self.folder / _HISTORY
+        self._history: list[str] = json.loads(adopted.read_note(_PATHS)) if adopted.exists() else []
+
+    def adopt(self, *paths: str) -> None:
+        """Start a new table as a copy of existing Parquet data, which is read in place and never changed."""
+        if self._history or self._current().exists():
+            raise FileExistsError(f"{self.folder.path} is in use already; only a new table can adopt data.")
+        history = [Folder(self.spark, path).path for path in paths]
+        (self.folder / _HISTORY).publish(lambda staged: staged.write_note(_PATHS, json.dumps(history)))
+        self._history = history
 
     def version(self) -> int:
         """How many times the table has been replaced."""
@@ -66,7 +72,7 @@ class Table:
     def locations(self) -> list[str]:
         """The paths that hold the current rows."""
         current = self._current()
-        return ([self.history] if self._shows_history() else []) + ([current.path] if current.exists() else [])
+        return self._shown_history() + ([current.path] if current.exists() else [])
 
     def batches(self) -> list[str]:
         return self._current().names()
@@ -110,13 +116,16 @@ class Table:
         """Create the catalog entry if it is absent, and point it at the current version."""
         if not self.name:
             return
-        if not self.history:
+        if not self._history:
             self._register_files(self.name)
             return
-        self._register_files(f"{self.name}_added")
-        self._register_folder(f"{self.name}_history", Folder(self.spark, self.history))
-        parts = ["history", "added"] if self._shows_history() else ["added"]
-        self._register_view(" UNION ALL ".join(f"SELECT * FROM {self.name}_{part}" for part in parts))
+        # A catalog table has one location, so a table with adopted data is a view of several.
+        parts = [f"{self.name}_added"]
+        self._register_files(parts[0])
+        for number, path in enumerate(self._shown_history()):
+            parts.append(f"{self.name}_history_{number}")
+            self._register_folder(parts[-1], Folder(self.spark, path))
+        self._register_view(" UNION ALL ".join(f"SELECT * FROM {part}" for part in parts))
 
     def _version_folder(self, version: int) -> Folder:
         return self.folder / f"v{version:06d}"
@@ -124,14 +133,15 @@ class Table:
     def _current(self) -> Folder:
         return self._version_folder(self.version())
 
-    def _shows_history(self) -> bool:
-        return self.history is not None and self.version() == 0
+    def _shown_history(self) -> list[str]:
+        return self._history if self.version() == 0 else []
 
     def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
+        return read_parquet(self.spark, paths, self.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema])
+        casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
+        return rows.selectExpr(*casts)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         self._conform(rows).write.parquet(folder.path)

@@ -15,12 +15,12 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reviewtide.functions.times import epoch_micros, instant
 from reviewtide.functions.values import constant
 from reviewtide.schemas import MESSAGES
 from reviewtide.sources.folders import Folder
+from reviewtide.sources.parquet import BatchLimits, read_parquet, stream_parquet
 
 # Where a reader begins if it has no saved progress: at either end of the topic, at a time, or at an
 # offset per partition. A partition without an offset is read from its oldest message.
@@ -30,32 +30,6 @@ _KAFKA_EARLIEST = -2
 _ROW_IN_TASK = (1 << 33) - 1
 
 
-@dataclass(frozen=True)
-class BatchLimits:
-    """How much a micro-batch takes from its source.
-
-    On Kafka, a batch waits for ``min_rows`` messages but no longer than ``max_wait_seconds``, and takes
-    at most ``max_rows``. A folder is read in whole files as they appear, at most ``max_files`` at a time.
-    """
-
-    min_rows: int | None = None
-    max_wait_seconds: int | None = None
-    max_rows: int | None = None
-    max_files: int | None = None
-
-
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, limits: BatchLimits = BatchLimits()
-) -> DataFrame:
-    """Follow a folder of Parquet files, or read a single file, as a stream."""
-    source = Folder(spark, path)
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if limits.max_files:
-        reader = reader.option("maxFilesPerTrigger", limits.max_files)
-    # The file source takes a folder or a pattern, so a file becomes a pattern that matches only itself.
-    return reader.parquet(f"{source.path[:-1]}[{source.path[-1]}]" if source.is_file() else source.path)
-
-
 def _offset_for_partition(offsets: Mapping[int | str, int]) -> Column:
     return constant(dict(offsets), "map<string, long>")[F.col("partition_id").cast("string")]
 
@@ -96,6 +70,11 @@ class KafkaTopic:
         confirmed = {"kafka.acks": "all", "kafka.retries": "5"}
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name} | confirmed | dict(self.options)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the broker holds now."""
+        options = self.read_options("earliest", BatchLimits())
+        return self.as_messages(spark.read.format("kafka").options(**options).load())
+
     def stream(self, checkpoint: Folder, start: Start = "earliest", limits: BatchLimits = BatchLimits()) -> DataFrame:
         """Spark itself ignores ``start`` once ``checkpoint`` holds progress."""
         records = checkpoint.spark.readStream.format("kafka").options(**self.read_options(start, limits)).load()
@@ -123,8 +102,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        paths = [self.path] if Folder(spark, self.path).exists() else []
-        return spark.read.schema(MESSAGES).option("recursiveFileLookup", True).parquet(*paths)
+        return read_parquet(spark, [self.path] if Folder(spark, self.path).exists() else [], MESSAGES)
 
     def end_offsets(self, spark: SparkSession) -> dict[int, int]:
         """For each partition, the offset that its next message will get."""
@@ -141,7 +119,7 @@ class FolderTopic:
             saved.publish(lambda staged: staged.write_note("position.json", json.dumps(self._resolve(spark, start))))
         position = json.loads(saved.read_note("position.json"))
 
-        messages = stream_parquet(spark, self.path, MESSAGES, limits)
+        messages = stream_parquet(spark, [self.path], MESSAGES, limits)
         if "micros" in position:
             return messages.where(F.col("received_at") >= F.timestamp_micros(F.lit(position["micros"])))
         if position["offsets"]:

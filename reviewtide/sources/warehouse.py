@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewtide.schemas import TABLES
 from reviewtide.sources.folders import Folder
+from reviewtide.sources.parquet import BatchLimits, stream_parquet
 from reviewtide.sources.tables import KeyedTable, PartitionedTable, Table, sql_string
-from reviewtide.sources.topics import BatchLimits, stream_parquet
 
 DEFAULT_NAMESPACE = "reviews"
 
@@ -30,22 +30,18 @@ class Warehouse:
     """Hands out tables by name, creating the namespace and each table if it is absent.
 
     The folder is the source of truth. A new process finds everything again from it, with or without
-    a persistent metastore. ``history`` maps table names to existing Parquet data that they start from.
+    a persistent metastore.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        namespace: str = DEFAULT_NAMESPACE,
-        history: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE):
         self.spark = spark
         self.root = Folder(spark, root)
         self.namespace = _identifier(namespace)
-        self._history = dict(history or {})
         self.opened: dict[str, Table | KeyedTable] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {sql_string(self.root.path)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {sql_string(self.root.path)}")
+        location = spark.catalog.getDatabase(namespace).locationUri
+        if Folder(spark, unquote(location)).path != unquote(self.root.path):
+            raise ValueError(f"The namespace {namespace} belongs to {location}. Choose another for {root}.")
 
     def qualified(self, name: str) -> str:
         """The name under which SQL finds a table or view of this warehouse."""
@@ -53,8 +49,11 @@ class Warehouse:
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """The table called ``name``. The standard tables need no ``schema``."""
-        history = self._history.get(name)
-        return self._open(name, lambda path, full: Table(self.spark, path, schema or TABLES[name], full, history))
+        return self._open(name, lambda path, full: Table(self.spark, path, schema or TABLES[name], full))
+
+    def adopt(self, name: str, *paths: str) -> None:
+        """Start the standard table ``name`` from existing Parquet data, without copying it."""
+        Table(self.spark, (self.root / _identifier(name)).path, TABLES[name]).adopt(*paths)
 
     def partitioned_table(self, name: str, schema: StructType, partition_by: str) -> PartitionedTable:
         return self._open(name, lambda path, full: PartitionedTable(self.spark, path, schema, partition_by, full))
@@ -71,8 +70,7 @@ class Warehouse:
     def stream(self, name: str, limits: BatchLimits = BatchLimits()) -> DataFrame:
         """The rows of an append-only table as a stream: those it has, and then those added to it."""
         table = self.table(name)
-        parts = [stream_parquet(self.spark, path, table.schema, limits) for path in table.locations()]
-        return reduce(DataFrame.union, parts)
+        return stream_parquet(self.spark, table.locations(), table.schema, limits)
 
     def create_view(self, name: str, query: str) -> DataFrame:
         """Create or replace a named view, and return its rows."""

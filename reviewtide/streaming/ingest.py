@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -25,7 +25,8 @@ from reviewtide.operators.messages import decode_for_archive, decode_for_feature
 from reviewtide.operators.ranking import first_per_group
 from reviewtide.schemas import FEATURES, POSITION, RAW_REVIEWS, columns
 from reviewtide.sources.datasets import REPLAY_CLOCK, read_table, recorded_topic, scratch_warehouse
-from reviewtide.sources.topics import BatchLimits, Start, Topic
+from reviewtide.sources.parquet import BatchLimits
+from reviewtide.sources.topics import Start, Topic
 from reviewtide.sources.warehouse import Warehouse
 from reviewtide.streaming.runner import MAX_ATTEMPTS, RESTART_PAUSE_SECONDS, start_query, supervise
 
@@ -41,7 +42,7 @@ class BatchReport:
 
 
 def log_report(report: BatchReport) -> None:
-    log.info("%s stored %d rows and refused %d in batch %s", report.group_id, report.stored_rows, report.rejected_rows, report.batch)
+    log.info("%(group_id)s stored %(stored_rows)d rows and refused %(rejected_rows)d in %(batch)s", asdict(report))
 
 
 @dataclass(frozen=True)

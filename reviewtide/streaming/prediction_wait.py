@@ -34,14 +34,18 @@ def start_prediction_waits(
     waits = warehouse.keyed_table("prediction_waits", PREDICTION_WAITS, ["review_id", "processed_at"])
 
     def update(rows: DataFrame, batch: str) -> None:
-        is_first = events.is_new()
         events.append(rows.distinct(), batch)
-        touched = events.read()
-        if not is_first:
-            touched = having_key_in(touched, events.read_batch(batch), ["review_id", "slot"]).distinct()
-        waits.upsert(_waits(touched), batch)
+        arrived = events.read_batch(batch)
+        waits.upsert(_waits(arrived if waits.is_new() else _touched(events.read(), arrived)), batch)
 
-    return start_query(_as_events(features, predictions), warehouse.checkpoint("prediction_waits"), update, interval_seconds)
+    checkpoint = warehouse.checkpoint("prediction_waits")
+    return start_query(_as_events(features, predictions), checkpoint, update, interval_seconds)
+
+
+def _touched(events: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The events that share id and slot with a new one. Files outside the new ones' slots are skipped."""
+    first, last = arrived.agg(F.min("slot"), F.max("slot")).first()
+    return having_key_in(events.where(F.col("slot").between(first, last)), arrived, ["review_id", "slot"]).distinct()
 
 
 def _as_events(features: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -62,7 +66,7 @@ def _waits(events: DataFrame) -> DataFrame:
     return (
         events.withColumn("next_at", F.min(F.when(F.col("is_prediction"), F.col("at"))).over(so_far))
         .where(~F.col("is_prediction"))
-        .select("review_id", F.col("at").alias("processed_at"), F.when(is_timely, F.col("next_at")).alias("predicted_at"))
+        .withColumns({"processed_at": F.col("at"), "predicted_at": F.when(is_timely, F.col("next_at"))})
         .withColumn("wait_seconds", seconds_between("processed_at", "predicted_at"))
     )
 

@@ -2,7 +2,8 @@
 
 A streaming aggregation cannot take a row back, so the state is kept in two tables. Each batch first
 records which reviews got a newer version, and what they had before. It then moves the totals by exactly
-those changes. Either step is skipped on a replay if it was completed.
+those changes. Either step is skipped on a replay if it was completed. Like a MERGE, the first step scans
+the narrow table of versions once per batch, so on a large history prefer long batch intervals.
 """
 
 from __future__ import annotations

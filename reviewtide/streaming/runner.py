@@ -113,9 +113,9 @@ def supervise(
                         del running[start]
                 except StreamingQueryException as error:
                     failures[start] += 1
-                    log.warning("Query %s failed on attempt %d of %d: %s", query.id, failures[start], max_attempts, error)
                     if failures[start] >= max_attempts:
                         raise
+                    log.warning("Query %s will be restarted after failure %d: %s", query.id, failures[start], error)
                     time.sleep(pause_seconds)
                     running[start] = start()
     finally:

@@ -22,7 +22,7 @@ from reviewtide.streaming.runner import start_query
 
 SESSION_GAP = 30 * MINUTE
 
-USER_ACTIVITY = columns(username=STRING, timestamp=TIMESTAMP, review_id=STRING, product=STRING)
+USER_ACTIVITY = columns(username=STRING, slot=BIGINT, timestamp=TIMESTAMP, review_id=STRING, product=STRING)
 USER_SESSIONS = columns(
     username=STRING,
     session_start=TIMESTAMP,
@@ -52,13 +52,14 @@ def start_user_sessions(
             sessions.upsert(changes, batch, delete_if=F.col("session_end").isNull())
 
     usable = features.where(F.col("username").isNotNull() & F.col("timestamp").isNotNull())
-    return start_query(usable.select(*USER_ACTIVITY.names), warehouse.checkpoint("user_sessions"), update, interval_seconds)
+    slotted = usable.withColumn("slot", time_slot("timestamp", SESSION_GAP)).select(*USER_ACTIVITY.names)
+    return start_query(slotted, warehouse.checkpoint("user_sessions"), update, interval_seconds)
 
 
 def _touched_sessions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The bounds of each session that has a new row, and the starts of the stored sessions that it absorbs."""
     new_spans = (
-        arrived.groupBy("username", time_slot("timestamp", SESSION_GAP))
+        arrived.groupBy("username", "slot")
         .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"))
         .select(*_SESSION, F.lit(True).alias("is_new"))
     )
@@ -83,11 +84,15 @@ def _touched_sessions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _counted(sessions: DataFrame, activity: DataFrame) -> DataFrame:
-    """Count the rows of each session. No slot inside a session is empty, so listing its slots adds no bulk."""
-    slots = F.sequence(time_slot("session_start", SESSION_GAP), time_slot("session_end", SESSION_GAP))
-    slotted = activity.withColumn("slot", time_slot("timestamp", SESSION_GAP))
+    """Count the rows of each session, skipping the files of activity outside the sessions' slots.
+
+    No slot inside a session is empty, so there are no more slots to list than rows to count.
+    """
+    opens_in, ends_in = time_slot("session_start", SESSION_GAP), time_slot("session_end", SESSION_GAP)
+    first, last = sessions.agg(F.min(opens_in), F.max(ends_in)).first()
+    slots = sessions.select(*_SESSION, F.explode(F.sequence(opens_in, ends_in)).alias("slot"))
     return (
-        lookup(slotted, sessions.select(*_SESSION, F.explode(slots).alias("slot")), ["username", "slot"])
+        lookup(activity.where(F.col("slot").between(first, last)), slots, ["username", "slot"])
         .groupBy(*_SESSION)
         .agg(
             F.count("*").alias("row_count"),

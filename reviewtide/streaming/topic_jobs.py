@@ -16,7 +16,8 @@ from reviewtide.operators.messages import decode_for_features, is_accepted, with
 from reviewtide.operators.ranking import greatest_per_group
 from reviewtide.schemas import BIGINT, BINARY, STRING, TIMESTAMP, columns
 from reviewtide.sources.datasets import recorded_topic, scratch_warehouse
-from reviewtide.sources.topics import BatchLimits, Start, Topic
+from reviewtide.sources.parquet import BatchLimits
+from reviewtide.sources.topics import Start, Topic
 from reviewtide.sources.warehouse import Warehouse
 from reviewtide.streaming.runner import appending_to, start_query, upserting_into
 

@@ -58,9 +58,9 @@ def test_both_forms_of_words_agree(spark, written, expected):
     assert [word for word in evaluate(spark, text.spaced_words(value)).split(" ") if word] == expected
 
 
-@pytest.mark.parametrize("written, expected", [("", []), ("one", []), ("a, b. c", ["a b", "b c"])])
+@pytest.mark.parametrize("written, expected", [("", []), ("one", []), (" ab, B. 1 c!", ["ab b", "b c"])])
 def test_word_pairs(spark, written, expected):
-    assert evaluate(spark, text.word_pairs(text.words(F.lit(written)))) == expected
+    assert evaluate(spark, text.word_pairs(F.lit(written))) == expected
 
 
 @pytest.mark.parametrize("written, length", [("", 0), ("a  ", 3), ("Café", 4), ("Café", 5), ("ok 😀", 4)])

@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from reviewtide.models.store import NoModelError, save_model
 from reviewtide.operators.layout import local_frame
 from reviewtide.schemas import COMMITS
-from reviewtide.sources.topics import BatchLimits, FolderTopic
+from reviewtide.sources.parquet import BatchLimits
+from reviewtide.sources.topics import FolderTopic
 from reviewtide.streaming.ingest import (
     FEATURE_READER,
     RAW_READER,

@@ -13,7 +13,6 @@ import pytest
 
 from reviewtide.schemas import FEATURES, TABLES
 from reviewtide.sources.datasets import recorded_topic, stream_table
-from reviewtide.sources.warehouse import Warehouse
 from reviewtide.stated_sql import stated_sql
 from reviewtide.streaming import periods, prediction_wait, product_totals, sessions, topic_jobs
 from reviewtide.streaming.runner import supervise
@@ -50,7 +49,7 @@ def test_table_is_current_after_every_batch(spark, warehouse, tmp_path, live, mo
     tables, data = awkward_tables(seed=len(moment)), tmp_path / "data"
     if live.sources == TOPIC:
         history = write_rows(data / "reviews_for_ml.parquet", tables["reviews_for_ml"], FEATURES)
-        warehouse = Warehouse(spark, warehouse.root.path, warehouse.namespace, {"reviews_for_ml": history})
+        warehouse.adopt("reviews_for_ml", history)
 
     def start():
         if live.sources == TOPIC:

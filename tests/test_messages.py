@@ -135,3 +135,11 @@ def test_profile_tells_integers_from_other_numbers_by_their_spelling(spark):
         "g": "string",
         "": "array",
     }
+
+
+def test_repeated_keys_and_deep_nesting_stop_nothing(spark):
+    values = [b'{"review_id": "a", "review_id": "b", "rating": {"x": 1, "x": 2}}', b'{"a":' * 5000 + b"1" + b"}" * 5000]
+    for decode in (decode_for_archive, decode_for_features):
+        assert len(decoded(spark, decode, values)) == 2
+    repeated = local_frame(spark, as_messages([*values, b'{"a": 1, "a": "x"}']), MESSAGES)
+    assert {row["json_type"] for row in rows_of(profile_fields(repeated).where("field = 'a'"))} == {"integer", "string"}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewtide.operators.flushes import cut_into_batches
-from reviewtide.operators.joins import having_key_in, lacking_key_in, lookup
+from reviewtide.operators.joins import having_key_in, join_with_repeats, lacking_key_in, lookup
 from reviewtide.operators.layout import local_frame
 from reviewtide.operators.lexicon import Lexicon
 from reviewtide.operators.running import exact_median, number_rows, running_totals
@@ -151,3 +151,18 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, how):
     rows = spark.range(0, 30_000, 1, 8).select("id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
     with overriding(spark, settings):
         assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"], how))
+
+
+@pytest.mark.parametrize("rows_per_slice", [10, 1000], ids=["sliced", "plain"])
+def test_repeats_on_both_sides_give_every_pair_once(spark, rows_per_slice):
+    def side(name, **counts):
+        keys = [key for key, count in counts.items() for _ in range(count)] + [None] * 30
+        rows = [{"key": key, name: number // 2} for number, key in enumerate(keys)]
+        return local_frame(spark, rows, columns(key=STRING, **{name: BIGINT}))
+
+    left, right = side("x", both=90, left=50, right=2, cold=3, lone=40), side("y", both=70, left=2, right=60, cold=2)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = join_with_repeats(left, right, "key", rows_per_slice)
+        assert_same_rows(joined, left.join(right, "key"))
+        tasks = joined.where("key = 'both'").select(F.spark_partition_id()).distinct().count()
+    assert (tasks > 4) == (rows_per_slice == 10)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewtide.operators.layout import local_frame
-from reviewtide.schemas import BIGINT, DATE, STRING, TABLES, columns
+from reviewtide.schemas import BIGINT, COMMITS, DATE, STRING, TABLES, columns
 from reviewtide.session import scratch_path, shared_folder
 from reviewtide.sources.datasets import read_table
 from reviewtide.sources.folders import Folder
@@ -95,19 +95,37 @@ def test_a_new_catalog_finds_the_tables_from_the_folder(spark, warehouse):
     assert ids(spark.table(reopened.table("numbers", NUMBERS).name)) == [0, 1, 2]
 
 
-def test_history_is_read_in_place_until_the_table_is_replaced(spark, warehouse, tmp_path):
-    history = tmp_path / "it's old" / "numbers.parquet"
-    write_rows(history, [{"id": 7}], NUMBERS)
+def test_adopted_data_is_read_in_place_until_the_table_is_replaced(spark, warehouse, tmp_path):
+    history = tmp_path / "it's old" / "commits.parquet"
+    write_rows(history, [{"next_offset": 7}], COMMITS)
     before = history.read_bytes()
-    table = Warehouse(spark, warehouse.root.path, warehouse.namespace, {"numbers": str(history)}).table("numbers", NUMBERS)
-    assert ids(spark.table(table.name)) == [7]
-    table.append(spark.range(1))
-    assert ids(table.read()) == ids(spark.table(table.name)) == [0, 7]
-    table.replace(spark.range(2))
-    assert ids(table.read()) == ids(spark.table(table.name)) == [0, 1]
+    warehouse.adopt("consumer_commits", str(history))
+    table = Warehouse(spark, warehouse.root.path, warehouse.namespace).table("consumer_commits")
+
+    def assert_offsets(*expected):
+        for rows in (table.read(), spark.table(table.name), read_table(spark, warehouse.root.path, "consumer_commits")):
+            assert sorted(row.next_offset for row in rows.collect()) == list(expected)
+
+    assert_offsets(7)
+    table.append(table.read().withColumn("next_offset", F.lit(8)))
+    assert_offsets(7, 8)
+    table.replace(table.read().where("next_offset = 8"))
+    assert_offsets(8)
     assert history.read_bytes() == before
 
 
+def test_a_table_in_use_cannot_adopt_data(warehouse, tmp_path):
+    warehouse.table("raw_reviews")
+    with pytest.raises(FileExistsError, match="only a new table"):
+        warehouse.adopt("raw_reviews", str(tmp_path))
+
+
+def test_a_namespace_is_not_taken_from_another_folder(spark, warehouse, tmp_path):
+    Warehouse(spark, str(tmp_path / "with space") + "/", warehouse.namespace + "_spaced")
+    with pytest.raises(ValueError, match="belongs to"):
+        Warehouse(spark, str(tmp_path / "other"), warehouse.namespace)
+
+
 def test_partitioned_table_is_laid_out_by_value_and_replaced_whole(spark, warehouse, tmp_path):
     schema = columns(id=BIGINT, day=DATE)
     table = warehouse.partitioned_table("dated", schema, "day")

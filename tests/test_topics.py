@@ -8,7 +8,8 @@ from reviewtide.plans.lifecycle.publishing import publish, publish_reviews, star
 from reviewtide.plans.lifecycle.synthesis import sample_reviews
 from reviewtide.schemas import MESSAGES, REVIEW
 from reviewtide.sources.datasets import read_table
-from reviewtide.sources.topics import BatchLimits, FolderTopic, KafkaTopic, stream_parquet
+from reviewtide.sources.parquet import BatchLimits, stream_parquet
+from reviewtide.sources.topics import FolderTopic, KafkaTopic
 from reviewtide.streaming.ingest import RAW_READER
 from tests.support import assert_same_rows, rows_of, utc
 
@@ -69,5 +70,6 @@ def test_a_stream_of_reviews_is_published_once(spark, warehouse, tmp_path):
     topic, source = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "reviews")
     sample_reviews(spark, 30, seed=1).write.parquet(source)
     for _ in range(2):
-        start_publishing(stream_parquet(spark, source, REVIEW), topic, warehouse.checkpoint("publisher")).awaitTermination()
+        reviews = stream_parquet(spark, [source], REVIEW)
+        start_publishing(reviews, topic, warehouse.checkpoint("publisher")).awaitTermination()
     assert topic.read(spark).count() == 30
