@@ -12,15 +12,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewtide.models.store import NoModelError
+from reviewtide.models.store import NoModelError, restore_model
 from reviewtide.models.training import DEFAULT_PENALTY, NoTrainingRowsError
 from reviewtide.plans.lifecycle import analytics, encoding, publishing, retraining, scoring, synthesis
 from reviewtide.plans.model_quality import drift, experiments, metrics, versions
 from reviewtide.plans.reports import estimates, products, ratings, sentiment, themes, wording
 from reviewtide.plans.topic_health import fields, offsets
-from reviewtide.plans.upkeep import compaction, daily, repair
+from reviewtide.plans.upkeep import audits, compaction, daily, repair
 from reviewtide.schemas import COMMITS, RAW_REVIEWS, TABLES
-from reviewtide.session import build_session
+from reviewtide.session import build_session, scratch_path
+from reviewtide.sources.datasets import read_table
+from reviewtide.sources.folders import Folder
 from reviewtide.sources.parquet import BatchLimits, read_parquet
 from reviewtide.sources.topics import FolderTopic, KafkaTopic, Start, Topic
 from reviewtide.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
@@ -100,8 +102,11 @@ _REPORTS = (
     repair.feature_outage_periods,
     repair.reconcile_raw_and_features,
     daily.daily_feature_checks,
+    audits.daily_review_funnel,
+    audits.scored_table_audit,
     fields.message_field_profile,
     offsets.consumer_lag,
+    offsets.reader_setbacks,
     offsets.lost_offset_ranges,
     offsets.size_or_age_batches,
 )
@@ -174,6 +179,15 @@ def _retrain(spark: SparkSession, args: Args) -> None:
     log.info("Saved model version %d", retraining.retrain(_warehouse(spark, args), args.penalty).version)
 
 
+def _restore_model(spark: SparkSession, args: Args) -> None:
+    restored = restore_model(_warehouse(spark, args), args.version)
+    log.info("Serving version %d again, as version %d", args.version, restored.version)
+
+
+def _text_only(spark: SparkSession, args: Args) -> None:
+    _deliver(experiments.predict_from_text(read_table(spark, args.data, "reviews_for_ml"), args.cutoff), args)
+
+
 def _run_all(spark: SparkSession, args: Args) -> None:
     analytics.run_all(_warehouse(spark, args), _topic(args))
 
@@ -183,12 +197,20 @@ def _publish(spark: SparkSession, args: Args) -> None:
 
 
 def _publish_samples(spark: SparkSession, args: Args) -> None:
-    publishing.publish(synthesis.sample_reviews(spark, args.count, args.seed), _topic(args))
+    if args.every_seconds is None:
+        publishing.publish(synthesis.sample_reviews(spark, args.count, args.seed), _topic(args))
+        return
+    reviews = synthesis.stream_sample_reviews(spark, args.count, args.seed)
+    checkpoint = Folder(spark, scratch_path(spark, "samples"))
+    supervise(partial(publishing.start_publishing, reviews, _topic(args), checkpoint, args.every_seconds))
 
 
 def _report(spark: SparkSession, args: Args) -> None:
     (report,) = (report for report in _REPORTS if report.__name__ == args.name)
-    result: DataFrame = report(spark, args.data)
+    _deliver(report(spark, args.data), args)
+
+
+def _deliver(result: DataFrame, args: Args) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -227,6 +249,12 @@ def _reader_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--max-wait-seconds", type=int, help="how long it waits for them (raw reader: 60)")
 
 
+def _report_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="a warehouse, or a folder with one <table>.parquet per table")
+    parser.add_argument("--output", help="new folder for the result as Parquet")
+    parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("reviewtide", description="Review ingestion, sentiment scoring and reporting.")
     parser.add_argument("--master", help="Spark master, if not started through spark-submit")
@@ -256,6 +284,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     daily_job = command("retrain", "The daily job: train a new model and serve it.", _retrain, _warehouse_options)
     daily_job.add_argument("--penalty", type=float, default=DEFAULT_PENALTY, help="L2 strength")
+    restore = command("restore-model", "Serve an older model version again.", _restore_model, _warehouse_options)
+    restore.add_argument("version", type=int)
     for name, summary, job in _BATCH_JOBS:
         command(name, summary, partial(_run_batch_job, job), _warehouse_options)
     command("run-all", "Ingest, retrain, rescore and create the view.", _run_all, _warehouse_options, _topic_options)
@@ -268,13 +298,13 @@ def build_parser() -> argparse.ArgumentParser:
     replay.add_argument("--table", default="raw_reviews", help="a table with the raw archive's columns")
     samples = command("publish-samples", "Put labelled sample reviews on a topic.", _publish_samples, _topic_options)
     samples.add_argument("--count", type=int, required=True)
+    samples.add_argument("--every-seconds", type=float, help="keep running, and publish --count more this often")
     samples.add_argument("--seed", type=int, default=0, help="another seed gives other reviews")
 
-    report = command("report", "Show a report, or write it to a new folder.", _report)
+    report = command("report", "Show a report, or write it to a new folder.", _report, _report_options)
     report.add_argument("name", choices=[report.__name__ for report in _REPORTS], metavar="NAME", help="%(choices)s")
-    report.add_argument("--data", required=True, help="a warehouse, or a folder with one <table>.parquet per table")
-    report.add_argument("--output", help="new folder for the result as Parquet")
-    report.add_argument("--show", type=int, default=20, help="rows to print without --output")
+    trial = command("text-only", "Train on earlier texts alone and predict later ones.", _text_only, _report_options)
+    trial.add_argument("--cutoff", type=datetime.fromisoformat, required=True, help="ISO time at which training ends")
     return parser
 
 

@@ -34,7 +34,6 @@ from reviewtide.functions.sentiment import (
     stars,
 )
 from reviewtide.functions.text import spaced_words
-from reviewtide.operators.layout import spread
 from reviewtide.operators.lexicon import MAX_INLINE_ENTRIES, Lexicon
 from reviewtide.schemas import CLASSES, WEIGHT_COLUMNS, WEIGHTS
 
@@ -51,7 +50,7 @@ def with_tokens(rows: DataFrame, text_only: bool = False) -> DataFrame:
         size = F.when(F.col("review_length") >= 0, F.length(F.bin("review_length")))
         for prefix, value in (("_stars_", stars()), ("_size_", size)):
             tokens.append(F.concat(F.lit(prefix), F.coalesce(value.cast("string"), F.lit("none"))))
-    return spread(rows).withColumn(TOKENS, F.concat_ws(" ", *tokens))
+    return rows.withColumn(TOKENS, F.concat_ws(" ", *tokens))
 
 
 def logits_in(column: str) -> list[Column]:

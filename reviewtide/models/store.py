@@ -12,7 +12,7 @@ MODEL_TABLE = "model_weights"
 
 
 class NoModelError(LookupError):
-    """Scoring was asked for before any model was saved."""
+    """A model was asked for that has not been saved."""
 
 
 def saved_versions(model_weights: DataFrame) -> list[int]:
@@ -52,3 +52,11 @@ def save_model(warehouse: Warehouse, model: LinearModel) -> LinearModel:
     if not table.append(weights, f"version-{version:06d}"):
         raise FileExistsError(f"Another job has just saved model version {version}.")
     return load_model(table.read(), version)
+
+
+def restore_model(warehouse: Warehouse, version: int) -> LinearModel:
+    """Serve an older version again. It is saved as the newest, so running scorers pick it up like any other."""
+    saved = warehouse.read(MODEL_TABLE)
+    if version not in saved_versions(saved):
+        raise NoModelError(f"There is no model version {version}.")
+    return save_model(warehouse, load_model(saved, version))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import class_index, is_class
 from reviewtide.models.linear import INTERCEPT, TOKENS, LinearModel, with_tokens
-from reviewtide.operators.layout import cached
+from reviewtide.operators.layout import cached, spread
 from reviewtide.operators.vocabulary import Vocabulary, rows_per_token
 from reviewtide.schemas import CLASSES
 from reviewtide.session import map_concurrently
@@ -46,7 +46,7 @@ def training_set(features: DataFrame) -> DataFrame:
 
 def train(features: DataFrame, penalty: float = DEFAULT_PENALTY, text_only: bool = False) -> LinearModel:
     """Train on all labelled rows, with L2 strength ``penalty``."""
-    (model,) = fit_models(with_tokens(training_set(features), text_only), [penalty])
+    (model,) = fit_models(with_tokens(spread(training_set(features)), text_only), [penalty])
     return model
 
 

@@ -22,7 +22,7 @@ from reviewtide.functions.text import distinct_tokens
 from reviewtide.models.linear import TOKENS, LinearModel, logits_in, with_tokens
 from reviewtide.models.training import ROWS_WORTH_A_TASK, training_set
 from reviewtide.operators.joins import lookup
-from reviewtide.operators.layout import cached, pin
+from reviewtide.operators.layout import cached, pin, spread
 from reviewtide.operators.vocabulary import find_tokens
 from reviewtide.schemas import WEIGHT_COLUMNS
 
@@ -36,7 +36,7 @@ def continue_training(
     model: LinearModel, features: DataFrame, steps: int = STEPS, learning_rate: float = LEARNING_RATE
 ) -> LinearModel:
     """The model after ``steps`` steps on the labelled rows. It keeps exactly the features that it had."""
-    examples = with_tokens(training_set(features))
+    examples = with_tokens(spread(training_set(features)))
     descend = _descend_by_join if model.lexicon.inline is None else _descend_in_memory
     return descend(model, examples, steps, learning_rate)
 

@@ -44,8 +44,9 @@ def join_with_repeats(left: DataFrame, right: DataFrame, key: str, rows_per_slic
     """Inner join on a text ``key`` that both sides may repeat: k and m rows give k times m.
 
     Adaptive execution judges skew by the bytes that go into a join, and here it is the result that
-    explodes. So a sketch finds each side's hottest keys, their rows are cut into slices by a hash of
-    their content, and every pair of slices is joined on its own. Other keys are not affected.
+    explodes. So a sketch finds each side's hottest keys, their rows are cut into slices, and every pair
+    of slices is joined on its own. Other keys are not affected. A row's slice is a hash of its content
+    and its input partition, which parts exact copies and is the same when a task is run again.
     """
     left_slices, right_slices = _slices_of_hot_keys([left, right], key, rows_per_slice)
     if not left_slices and not right_slices:
@@ -55,7 +56,8 @@ def join_with_repeats(left: DataFrame, right: DataFrame, key: str, rows_per_slic
         return F.coalesce(constant(slices, "map<string, int>")[F.col(key)], F.lit(1))
 
     def own_slice(rows: DataFrame, slices: Mapping[str, int]) -> Column:
-        return F.when(slice_count(slices) > 1, F.pmod(F.hash(*rows.columns), slice_count(slices))).otherwise(0)
+        drawn = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), slice_count(slices))
+        return F.when(slice_count(slices) > 1, drawn).otherwise(0)
 
     def every_slice(slices: Mapping[str, int]) -> Column:
         return F.explode(F.sequence(F.lit(0), slice_count(slices) - 1))

@@ -10,6 +10,7 @@ from reviewtide.models.linear import LinearModel
 from reviewtide.models.store import MODEL_TABLE, current_model, save_model
 from reviewtide.models.training import DEFAULT_PENALTY, train, training_set
 from reviewtide.models.warm_start import continue_training
+from reviewtide.operators.layout import spread
 from reviewtide.schemas import CLASSES, WEIGHT_COLUMNS
 from reviewtide.sources.datasets import scratch_warehouse
 from reviewtide.sources.warehouse import Warehouse
@@ -47,7 +48,8 @@ def fit_by_label(model: LinearModel, features: DataFrame) -> DataFrame:
         )
         for name in CLASSES
     ]
-    return model.predict(training_set(features)).agg(F.array(*per_label).alias("labels")).select(F.inline("labels"))
+    predictions = model.predict(spread(training_set(features)))
+    return predictions.agg(F.array(*per_label).alias("labels")).select(F.inline("labels"))
 
 
 def retrain_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from reviewtide.functions.sentiment import probability_columns
 from reviewtide.models.linear import with_sentiment
 from reviewtide.models.store import MODEL_TABLE, current_model
 from reviewtide.operators.joins import join_with_repeats, lacking_key_in, lookup
-from reviewtide.operators.layout import measure
+from reviewtide.operators.layout import measure, spread
 from reviewtide.plans.lifecycle.retraining import retrain
 from reviewtide.schemas import FEATURES
 from reviewtide.sources.datasets import scratch_warehouse
@@ -27,7 +27,7 @@ def rescore(warehouse: Warehouse) -> DataFrame:
     """
     model = current_model(warehouse)
     scored = warehouse.table("processed_reviews")
-    scored.replace(model.score(warehouse.read("reviews_for_ml")))
+    scored.replace(model.score(spread(warehouse.read("reviews_for_ml"))))
     return scored.read()
 
 

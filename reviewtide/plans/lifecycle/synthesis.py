@@ -176,6 +176,12 @@ def sample_reviews(spark: SparkSession, count: int, seed: int) -> DataFrame:
     return synthesize(spark.range(count).withColumn("written_at", written_at), "id", "written_at", seed)
 
 
+def stream_sample_reviews(spark: SparkSession, per_batch: int, seed: int) -> DataFrame:
+    """A stream without end that has ``per_batch`` new reviews in each micro-batch, written at the batch's time."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", per_batch).load()
+    return synthesize(ticks.withColumn("written_at", F.current_timestamp()), "value", "written_at", seed)
+
+
 def synthesize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """A labelled sample review for each row of the data set's ``events`` table, whose times are taken as UTC."""
     events = spark.read.schema("event_id long, ts timestamp").parquet((Folder(spark, data_dir) / "events.parquet").path)

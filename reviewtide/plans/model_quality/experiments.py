@@ -21,7 +21,7 @@ from reviewtide.models.evaluation import evaluate
 from reviewtide.models.linear import with_tokens
 from reviewtide.models.store import save_model
 from reviewtide.models.training import DEFAULT_PENALTY, NoTrainingRowsError, fit_models, train
-from reviewtide.operators.layout import cached, local_frame
+from reviewtide.operators.layout import cached, local_frame, spread
 from reviewtide.schemas import BIGINT, BOOLEAN, CLASSES, DATE, DOUBLE, STRING, columns
 from reviewtide.session import map_concurrently
 from reviewtide.sources.datasets import read_table, scratch_warehouse
@@ -44,7 +44,7 @@ BACKTEST_RESULTS = columns(
 def _examples(labelled: DataFrame, split: str) -> DataFrame:
     """What training and evaluation need of each row. The text is cut into tokens once for all the models."""
     inputs = labelled.select("review_text", "rating", "review_length", "sentiment_bias", split)
-    return with_tokens(inputs).drop("review_text")
+    return with_tokens(spread(inputs)).drop("review_text")
 
 
 def predict_from_text(features: DataFrame, cutoff: datetime) -> DataFrame:
@@ -54,7 +54,7 @@ def predict_from_text(features: DataFrame, cutoff: datetime) -> DataFrame:
     """
     is_earlier = F.col("processed_at") < instant(cutoff)
     model = train(features.where(is_earlier), text_only=True)
-    return model.predict(features.where(~is_earlier)).select(
+    return model.predict(spread(features.where(~is_earlier))).select(
         "review_id", "processed_at", "sentiment_bias", "predicted_sentiment_bias", *probability_columns()
     )
 

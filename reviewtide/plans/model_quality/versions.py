@@ -26,7 +26,7 @@ LOSS_DECIMALS = 9
 def compare_versions(features: DataFrame, model_weights: DataFrame) -> DataFrame:
     """Accuracy and log loss of every version on the labelled rows. The one with the lowest loss is ``chosen``."""
     models = {version: load_model(model_weights, version) for version in saved_versions(model_weights)}
-    results = evaluate(models, with_tokens(training_set(features))).collect() if models else []
+    results = evaluate(models, with_tokens(spread(training_set(features)))).collect() if models else []
     best = min(results, key=lambda result: (round(result.log_loss, LOSS_DECIMALS), -result.model), default=None)
     rows = [result.asDict() | {"model_version": result.model, "chosen": result is best} for result in results]
     return local_frame(features.sparkSession, rows, VERSION_SCORES)
@@ -37,7 +37,7 @@ def band_shifts(features: DataFrame, model_weights: DataFrame) -> DataFrame:
     versions = saved_versions(model_weights)
     if len(versions) < 2:
         return local_frame(features.sparkSession, [], BAND_SHIFTS)
-    rows, bands, scores = with_tokens(features.select("review_text", "rating", "review_length")), {}, {}
+    rows, bands, scores = with_tokens(spread(features.select("review_text", "rating", "review_length"))), {}, {}
     for age, version in zip(("new", "old"), versions):
         rows = load_model(model_weights, version).with_logits(rows, age)
         p_negative, p_positive, _ = softmax(logits_in(age))

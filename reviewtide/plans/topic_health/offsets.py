@@ -1,10 +1,12 @@
-"""What the topic's offsets tell: how far readers are behind, what was lost, and where writes would be cut."""
+"""What the offsets tell: how far readers are behind, when they went back, what was lost, and where writes are cut."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewtide.functions.times import DAY
+from reviewtide.functions.values import floor_div
 from reviewtide.operators.flushes import cut_into_batches
 from reviewtide.operators.gaps import find_gaps
 from reviewtide.operators.layout import measure
@@ -14,23 +16,57 @@ from reviewtide.streaming.ingest import RAW_READER, latest_commits
 _OFFSETS_PER_BLOCK = 16_384
 
 
-def reader_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
+def reader_lag(messages: DataFrame, commits: DataFrame, block_width: int = _OFFSETS_PER_BLOCK) -> DataFrame:
     """One row per reader group and partition. A group without a commit there has all its messages pending.
 
-    The positions are one row per group and partition, normally few enough to broadcast. The messages
-    are then counted where they are read, and never shuffled.
+    A block of offsets in which no reader stands is pending whole or not at all. So the messages are
+    first summed to such blocks, where they are read, and only those sums are compared with each reader.
     """
     positions = measure(latest_commits(commits))
+    occupied = positions.select("partition_id", floor_div("next_offset", block_width).alias("block")).distinct()
+    stretches = (
+        messages.withColumn("block", floor_div("msg_offset", block_width))
+        .join(occupied.withColumn("has_reader", F.lit(True)), ["partition_id", "block"], "left")
+        .groupBy("partition_id", "block", F.when(F.col("has_reader"), F.col("msg_offset")))
+        .agg(
+            F.max("msg_offset").alias("last_offset"),
+            F.count("*").alias("messages"),
+            F.min("received_at").alias("oldest_at"),
+        )
+    )
     groups = positions.agg(F.collect_set("group_id")).scalar()
-    is_pending = F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(True))
+    is_pending = F.coalesce(F.col("last_offset") >= F.col("next_offset"), F.lit(True))
     return (
-        messages.select("partition_id", "msg_offset", "received_at", F.explode(groups).alias("group_id"))
+        stretches.withColumn("group_id", F.explode(groups))
         .join(positions, ["group_id", "partition_id"], "left")
         .groupBy("group_id", "partition_id", "next_offset")
         .agg(
-            (F.max("msg_offset") + 1).alias("end_offset"),
-            F.count_if(is_pending).alias("pending_messages"),
-            F.min(F.when(is_pending, F.col("received_at"))).alias("oldest_pending_at"),
+            (F.max("last_offset") + 1).alias("end_offset"),
+            F.sum(F.when(is_pending, F.col("messages")).otherwise(0)).alias("pending_messages"),
+            F.min(F.when(is_pending, F.col("oldest_at"))).alias("oldest_pending_at"),
+        )
+    )
+
+
+def setbacks(commits: DataFrame, block_micros: int = DAY) -> DataFrame:
+    """One row per commit that put a reader behind its commit before. Of simultaneous commits the lowest counts.
+
+    Messages between the two offsets were read again, which is where runs of repeated rows come from.
+    """
+    reader = ["group_id", "partition_id"]
+    positions = commits.groupBy(*reader, F.unix_micros("committed_at").alias("at")).agg(
+        F.min("next_offset").alias("next_offset")
+    )
+    reached, resumed = F.col("before.next_offset"), F.col("after.next_offset")
+    return (
+        find_gaps(positions, reader, "at", 0, block_micros)
+        .where(resumed < reached)
+        .select(
+            *reader,
+            F.timestamp_micros("after.at").alias("set_back_at"),
+            reached.alias("from_offset"),
+            resumed.alias("to_offset"),
+            (reached - resumed).alias("offsets_back"),
         )
     )
 
@@ -54,6 +90,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return reader_lag(*read_tables(spark, data_dir, "review_messages", "consumer_commits"))
 
 
+def reader_setbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a reader's position went backwards, and by how much."""
+    return setbacks(read_table(spark, data_dir, "consumer_commits"))
+
+
 def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges that a tolerant reader passes over without notice."""
     return missing_offsets(read_table(spark, data_dir, "review_messages"))

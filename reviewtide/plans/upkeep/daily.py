@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +12,21 @@ from reviewtide.functions.sentiment import is_class, label_of_stars, stars
 from reviewtide.functions.text import has_letter
 from reviewtide.functions.times import instant, utc_date
 from reviewtide.operators.joins import lookup
-from reviewtide.operators.layout import cached
-from reviewtide.schemas import BIGINT, CATEGORIES, DATE, STRING, TIMESTAMP, columns
+from reviewtide.schemas import BIGINT, CATEGORIES, DATE, STRING, columns
 from reviewtide.sources.datasets import read_table, scratch_warehouse
 from reviewtide.sources.tables import KeyedTable
 from reviewtide.sources.warehouse import Warehouse
+from reviewtide.streaming.runner import start_query
 
-# added_count is what a group's latest merge brought, and merged_through the last storage time in that merge.
+# last_batch names the latest merge that touched a group, and added_count is what that merge brought.
 DAILY_SUMMARY = columns(
     review_date=DATE,
     category=STRING,
     review_count=BIGINT,
     rated_count=BIGINT,
     star_sum=BIGINT,
+    last_batch=STRING,
     added_count=BIGINT,
-    merged_through=TIMESTAMP,
 )
 
 # Where a run on a data set splits its rows into the first summary and the ones merged into it.
@@ -39,52 +40,37 @@ def _summary_table(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("daily_summary", DAILY_SUMMARY, _GROUP)
 
 
-def update_daily_summary(warehouse: Warehouse, until: datetime | None = None) -> None:
-    """Merge into ``daily_summary`` the feature rows stored since its last update, and before ``until``.
+def merge_into_summary(warehouse: Warehouse, features: DataFrame, batch: str) -> None:
+    """Add a batch of feature rows to ``daily_summary``. Merging the same batch again changes nothing.
 
-    The first update builds the summary and also takes the rows without a storage time. Later ones read
-    only rows stored after the newest one merged, so repeating an update changes nothing, and they write
-    only the groups that those rows fall in, however long ago their date.
+    Only the groups that the rows fall in are written, however long ago their date.
     """
-    table, stored_at = _summary_table(warehouse), F.col("processed_at")
-    is_first = table.is_new()
-    rows = warehouse.read("reviews_for_ml")
-    if until is not None:
-        rows = rows.where(stored_at.isNull() | (stored_at < instant(until)))
-    if not is_first:
-        mark = _latest_micros(table.read(), "merged_through")
-        rows = rows.where(stored_at.isNotNull() if mark is None else stored_at > F.timestamp_micros(F.lit(mark)))
-
-    arrivals = rows.groupBy(utc_date("timestamp").alias("review_date"), "category").agg(
+    table = _summary_table(warehouse)
+    arrivals = features.groupBy(utc_date("timestamp").alias("review_date"), "category").agg(
         F.count("*").alias("review_count"),
         F.count(stars()).alias("rated_count"),
         F.coalesce(F.sum(stars()), F.lit(0)).alias("star_sum"),
-        F.max(stored_at).alias("merged_through"),
     )
-    with cached(arrivals):
-        mark = _latest_micros(arrivals, "merged_through")
-        if mark is None and not is_first:
-            return
-        before = table.read().select(*_GROUP, F.struct(*_COUNTERS).alias("before"))
-        merged = lookup(arrivals, before, _GROUP, "left").withColumns(
-            {
-                **{name: F.col(name) + F.coalesce(f"before.{name}", F.lit(0)) for name in _COUNTERS},
-                "added_count": F.lit(0) if is_first else F.col("review_count"),
-                "merged_through": F.timestamp_micros(F.lit(mark).cast("long")),
-            }
-        )
-        table.upsert(merged)
-
-
-def _latest_micros(rows: DataFrame, column: str) -> int | None:
-    return rows.agg(F.max(F.unix_micros(column))).first()[0]
-
-
-def read_daily_summary(warehouse: Warehouse) -> DataFrame:
-    """The summary, with what its latest merge did to each group."""
+    before = table.read().select(*_GROUP, F.struct(*_COUNTERS).alias("before"))
+    totals = {name: F.col(name) + F.coalesce(f"before.{name}", F.lit(0)) for name in _COUNTERS}
+    marks = {"last_batch": F.lit(batch), "added_count": F.col("review_count")}
+    table.upsert(lookup(arrivals, before, _GROUP, "left").withColumns(totals | marks), batch)
+
+
+def update_daily_summary(warehouse: Warehouse) -> None:
+    """Merge the rows that the feature table has gained since the last update, or all of them the first time.
+
+    New rows are told by their files and not by their storage time. A slow writer, such as a backfill,
+    may well finish after rows with later times have been merged.
+    """
+    features, checkpoint = warehouse.stream("reviews_for_ml"), warehouse.checkpoint("daily_summary")
+    start_query(features, checkpoint, partial(merge_into_summary, warehouse)).awaitTermination()
+
+
+def summary_after(warehouse: Warehouse, batch: str) -> DataFrame:
+    """The summary, with what its latest merge, that of ``batch``, did to each group."""
     summary = _summary_table(warehouse).read()
-    in_latest_merge = F.unix_micros("merged_through") == F.lit(_latest_micros(summary, "merged_through"))
-    added = F.when(in_latest_merge, F.col("added_count")).otherwise(0)
+    added = F.when(F.col("last_batch") == batch, F.col("added_count")).otherwise(0)
     status = F.when(added == 0, "unchanged").when(added == F.col("review_count"), "new").otherwise("restated")
     return summary.select(
         *_GROUP,
@@ -119,10 +105,11 @@ def check_features(features: DataFrame) -> DataFrame:
 
 def restate_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the rows stored before ``FIRST_SUMMARY_UNTIL``, merge in the rest, and show what that changed."""
-    warehouse = scratch_warehouse(spark, data_dir, "reviews_for_ml")
-    update_daily_summary(warehouse, FIRST_SUMMARY_UNTIL)
-    update_daily_summary(warehouse)
-    return read_daily_summary(warehouse)
+    warehouse, features = scratch_warehouse(spark, data_dir), read_table(spark, data_dir, "reviews_for_ml")
+    is_later = F.col("processed_at") >= instant(FIRST_SUMMARY_UNTIL)
+    merge_into_summary(warehouse, features.where(F.col("processed_at").isNull() | ~is_later), "first")
+    merge_into_summary(warehouse, features.where(is_later), "later")
+    return summary_after(warehouse, "later")
 
 
 def daily_feature_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +11,33 @@ from pyspark.sql.types import StructType
 
 from reviewtide.sources.folders import Folder
 
+# What one core can hold of a batch: so many messages, or so many bytes of compressed files.
+ROWS_PER_CORE = 1_000_000
+BYTES_PER_CORE = 64 * 1024 * 1024
+
+# By default Spark passes over a new file that is dated a week before the newest, as a restored one may be.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class BatchLimits:
     """How much a micro-batch takes from its source.
 
     On Kafka, a batch waits for ``min_rows`` messages but no longer than ``max_wait_seconds``, and takes
-    at most ``max_rows``. A folder is read in whole files as they appear, at most ``max_files`` at a time.
+    at most ``max_rows``. A folder is read in whole files as they appear, at most ``max_files`` at a time
+    or, without that limit, about ``max_bytes``. What a batch leaves goes into the next.
     """
 
     min_rows: int | None = None
     max_wait_seconds: int | None = None
     max_rows: int | None = None
     max_files: int | None = None
+    max_bytes: int | None = None
+
+    def sized_for(self, cores: int) -> BatchLimits:
+        """These limits, with the ceilings that were left open set to what ``cores`` can hold."""
+        max_rows, max_bytes = self.max_rows or cores * ROWS_PER_CORE, self.max_bytes or cores * BYTES_PER_CORE
+        return replace(self, max_rows=max_rows, max_bytes=max_bytes)
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -35,9 +49,11 @@ def stream_parquet(
     spark: SparkSession, paths: Sequence[str], schema: StructType, limits: BatchLimits = BatchLimits()
 ) -> DataFrame:
     """The same as a stream, which goes on with the files that are added to the folders."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     if limits.max_files:
         reader = reader.option("maxFilesPerTrigger", limits.max_files)
+    elif limits.max_bytes:
+        reader = reader.option("maxBytesPerTrigger", limits.max_bytes)
     # The file source takes a folder or a pattern, so a file becomes a pattern that matches only itself.
     patterns = [f"{path[:-1]}[{path[-1]}]" if Folder(spark, path).is_file() else path for path in paths]
     return reduce(DataFrame.union, [reader.parquet(pattern) for pattern in patterns])

@@ -27,6 +27,8 @@ from reviewtide.sources.parquet import BatchLimits, read_parquet, stream_parquet
 Start = Literal["earliest", "latest"] | datetime | Mapping[int, int]
 
 _KAFKA_EARLIEST = -2
+# The connector gives each topic partition to one task, unless it is told to cut the busy ones up.
+_MESSAGES_PER_TASK = 250_000
 _ROW_IN_TASK = (1 << 33) - 1
 
 
@@ -48,7 +50,12 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read_options(self, start: Start, limits: BatchLimits) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "failOnDataLoss": "false"}
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "failOnDataLoss": "false",
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
+        }
         if isinstance(start, datetime):
             options["startingTimestamp"] = str(-(-epoch_micros(start) // 1000))
             options["startingOffsetsByTimestampStrategy"] = "latest"

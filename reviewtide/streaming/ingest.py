@@ -134,9 +134,13 @@ def _tally(decoded: DataFrame) -> pa.Table:
 
 
 def start_reader(warehouse: Warehouse, topic: Topic, reader: Reader, follow: bool = False) -> StreamingQuery:
-    """Start ``reader``, creating its tables if absent. It catches up and stops, unless it is to ``follow``."""
+    """Start ``reader``, creating its tables if absent. It catches up and stops, unless it is to ``follow``.
+
+    A batch is cached between its writes, so a long backlog is taken in batches that the executors can hold.
+    """
     checkpoint = warehouse.checkpoint(reader.group_id)
-    messages = topic.stream(checkpoint, reader.start, reader.limits)
+    limits = reader.limits.sized_for(warehouse.spark.sparkContext.defaultParallelism)
+    messages = topic.stream(checkpoint, reader.start, limits)
     interval_seconds = reader.interval_seconds if follow else None
     return start_query(messages, checkpoint, _BatchWriter(warehouse, reader), interval_seconds)
 

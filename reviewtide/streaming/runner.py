@@ -99,8 +99,9 @@ def supervise(
 ) -> None:
     """Start each query and wait until all have ended.
 
-    A query that fails is started again from its saved progress while the others keep running. When
-    one has failed ``max_attempts`` times, or on an interrupt, all are stopped and the error is raised.
+    A query that fails is started again from its saved progress while the others keep running. When one
+    has failed ``max_attempts`` times without progress in between, or on an interrupt, all are stopped
+    and the error is raised.
     """
     running, failures = {}, Counter()
     try:
@@ -112,7 +113,7 @@ def supervise(
                     if query.awaitTermination(_POLL_SECONDS):
                         del running[start]
                 except StreamingQueryException as error:
-                    failures[start] += 1
+                    failures[start] = 1 if query.lastProgress else failures[start] + 1
                     if failures[start] >= max_attempts:
                         raise
                     log.warning("Query %s will be restarted after failure %d: %s", query.id, failures[start], error)

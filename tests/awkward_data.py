@@ -42,7 +42,8 @@ _FLAWS = {
     "review_text": [..., None, ["a", 1]],
     "rating": [..., None, "5", "-2", "five", "", 4.5, 5.0, 2**31, 2**63 - 1, 2**63, True, {"stars": 5}, [5]],
     "timestamp": [..., None, "soon", "2024", "2024-01-25", "2024-01-25 10:00:00", "2024-02-30T00:00:00", 1706176800,
-                  "2024-01-25T24:00:00", "2024-01-25T10:00:00Z", "2024-01-25T10:00:00.5-03:30", "2024-01-25T10:00:00\n"],
+                  "2024-01-25T24:00:00", "2024-01-25T10:00:00Z", "2024-01-25T10:00:00.5-03:30",
+                  "2024-01-25T10:00:00\n"],
     "Rating": [1],
     "device": [{"rating": "3", "review_id": None}],
     "a.b/c": [1.5],
@@ -71,7 +72,9 @@ class _Maker:
         return {
             "review_id": self.review_id(),
             "username": self.pick(["guest", "guest", "Guest", "", None, f"user{self.random.randrange(30)}"]),
-            "product": self.pick(["Hot Inn", "Hot Inn", "hot inn", "Hot Inn ", "", None, "É", f"P{self.random.randrange(9)}"]),
+            "product": self.pick(
+                ["Hot Inn", "Hot Inn", "hot inn", "Hot Inn ", "", None, "É", f"P{self.random.randrange(9)}"]
+            ),
             "category": self.pick(["Hotels", "Hotels", "hotels", "Tours", None]),
             "location": self.pick(["Bay", "Bay", "bay", "Unknown", "Åby", None]),
             "rating": self.pick([1, 1, 1, 2, 2, 3, 4, 5, 0, 9, -1, None, 2**31 - 1]),
@@ -103,7 +106,21 @@ class _Maker:
         }
 
     def prediction(self) -> dict:
-        chances = [0.0, 0.1, 0.3, 0.5, 0.7, 0.71, 1.0, 1.5, -0.1, None, math.nan, math.inf, round(self.random.random(), 4)]
+        chances = [
+            0.0,
+            0.1,
+            0.3,
+            0.5,
+            0.7,
+            0.71,
+            1.0,
+            1.5,
+            -0.1,
+            None,
+            math.nan,
+            math.inf,
+            round(self.random.random(), 4),
+        ]
         labels = self.pick([CLASSES] * 6 + [CLASSES[:1], (), CLASSES[::-1], ("negative", "other", None, "negative")])
         probs = [{"label": label, "prob": self.pick(chances)} for label in labels]
         return {
@@ -130,7 +147,14 @@ class _Maker:
             for _ in range(count):
                 offset += self.pick([1] * 12 + [2, 3, 70_000])
                 clock += timedelta(seconds=self.pick([0, 1, 2, 2, 3, 5, 20, 20, 60, 61, -30]))
-                rows.append({"partition_id": partition_id, "msg_offset": offset, "received_at": clock, "value": self.pick(values)})
+                rows.append(
+                    {
+                        "partition_id": partition_id,
+                        "msg_offset": offset,
+                        "received_at": clock,
+                        "value": self.pick(values),
+                    }
+                )
         self.random.shuffle(rows)
         return rows
 

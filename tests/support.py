@@ -60,12 +60,19 @@ def payload(**changes) -> bytes:
 
 def as_messages(values: Iterable[bytes | None], first_offset: int = 0, partition_id: int = 0, **fields) -> list[dict]:
     return [
-        {"partition_id": partition_id, "msg_offset": offset, "received_at": utc("2024-01-28T10:00"), "value": value} | fields
+        {
+            "partition_id": partition_id,
+            "msg_offset": offset,
+            "received_at": utc("2024-01-28T10:00"),
+            "value": value,
+        } | fields
         for offset, value in enumerate(values, first_offset)
     ]
 
 
-def send(topic_folder: Path, values: Iterable[bytes | None], first_offset: int = 0, partition_id: int = 0, **fields) -> None:
+def send(
+    topic_folder: Path, values: Iterable[bytes | None], first_offset: int = 0, partition_id: int = 0, **fields
+) -> None:
     """Add one file of messages to a folder topic."""
     messages = as_messages(values, first_offset, partition_id, **fields)
     write_rows(topic_folder / f"{partition_id}-{first_offset:06d}.parquet", messages, MESSAGES)

@@ -1,10 +1,12 @@
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
 from reviewtide.cli import build_parser, main
 from reviewtide.sources.warehouse import Warehouse
-from tests.support import payload, send
+from tests.support import payload, run_sql, send
 
 
 @pytest.fixture
@@ -21,6 +23,7 @@ def test_from_sample_reviews_to_a_report(spark, warehouse, tmp_path, run):
     run("publish-samples --count 300 TOPIC")
     run("ingest WAREHOUSE TOPIC")
     run("retrain WAREHOUSE --penalty 0.01")
+    run("restore-model 1 WAREHOUSE")
     run("rescore WAREHOUSE")
     run("create-view WAREHOUSE")
     run("keep hourly_sentiment WAREHOUSE")
@@ -28,7 +31,8 @@ def test_from_sample_reviews_to_a_report(spark, warehouse, tmp_path, run):
 
     for name in ("sentiment_analytics", "hourly_sentiment"):
         assert spark.table(warehouse.qualified(name)).groupBy().sum("review_count").first()[0] == 300
-    assert spark.read.parquet(str(tmp_path / "report")).where("label = predicted").groupBy().sum("review_count").first()[0] == 300
+    agreeing = spark.read.parquet(str(tmp_path / "report")).where("label = predicted")
+    assert agreeing.groupBy().sum("review_count").first()[0] == 300
 
 
 def test_reader_settings_reach_the_reader(spark, warehouse, tmp_path, run):
@@ -43,11 +47,32 @@ def test_reader_settings_reach_the_reader(spark, warehouse, tmp_path, run):
     assert sorted(row.review_id for row in reopened.read("reviews_for_ml").collect()) == ["1", "2"]
 
 
-@pytest.mark.parametrize("line, message", [("rescore WAREHOUSE", "No sentiment model"), ("retrain WAREHOUSE", "Cannot train"), ("ingest WAREHOUSE", "Name the topic")])
+@pytest.mark.parametrize(
+    "line, message",
+    [
+        ("rescore WAREHOUSE", "No sentiment model"),
+        ("retrain WAREHOUSE", "Cannot train"),
+        ("ingest WAREHOUSE", "Name the topic"),
+    ],
+)
 def test_expected_failures_end_with_a_plain_message(run, line, message):
     with pytest.raises(SystemExit, match=message):
         run(line)
 
 
+def test_the_text_only_model_is_tried_on_rows_after_the_cutoff(spark, sample_dir, tmp_path, run):
+    run(f"text-only --cutoff 2024-01-20T00:00:00 --data {sample_dir} --output {tmp_path / 'trial'}")
+    later = run_sql("FROM reviews_for_ml WHERE processed_at >= TIMESTAMPTZ '2024-01-20 00:00:00Z'", sample_dir)
+    assert spark.read.parquet(str(tmp_path / "trial")).count() == len(later) > 0
+
+
 def test_help_lists_the_jobs():
     assert "ingest-features" in build_parser().format_help()
+
+
+def test_every_report_in_the_readme_can_be_asked_for():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    names = re.findall(r"`(\w+)`", readme[readme.index("**Reports**") : readme.index("## What to rely on")])
+    assert len(names) > 30
+    for name in names:
+        assert build_parser().parse_args(["report", name, "--data", "anywhere"]).name == name

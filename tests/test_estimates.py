@@ -76,7 +76,10 @@ def test_score_quantiles_are_within_one_percent_of_rank(table):
 
 def test_delay_quantiles_are_within_a_fifth_of_a_percent_of_rank(table):
     delays = defaultdict(list)
-    paths = {"raw": ("raw_reviews", "created_at", "ingested_at"), "features": ("reviews_for_ml", "timestamp", "processed_at")}
+    paths = {
+        "raw": ("raw_reviews", "created_at", "ingested_at"),
+        "features": ("reviews_for_ml", "timestamp", "processed_at"),
+    }
     for target, (name, written, stored) in paths.items():
         for row in rows_of(table(name).select(written, stored).dropna()):
             start, end = (row[column].astimezone(timezone.utc) for column in (written, stored))
@@ -85,7 +88,9 @@ def test_delay_quantiles_are_within_a_fifth_of_a_percent_of_rank(table):
     assert len(estimated) == len(delays)
     for row in estimated:
         values = delays[row["target"], row["stored_date"]]
-        assert (row["row_count"], row["late_rows"], row["max_delay"]) == (len(values), sum(v > 3600 for v in values), max(values))
+        assert (row["row_count"], row["late_rows"], row["max_delay"]) == (
+            len(values), sum(v > 3600 for v in values), max(values)
+        )
         assert_near_quantiles(row, values, [50, 95, 99], 0.002)
 
 
@@ -94,7 +99,12 @@ def test_frequent_words_are_all_found_and_rare_ones_left_out(table):
     for row in rows_of(table("processed_reviews").select("sentiment_category", "review_text").dropna()):
         counts[row["sentiment_category"]].update(regex.findall(r"\p{L}+", row["review_text"].replace("İ", "i").lower()))
     estimated = rows_of(estimates.frequent_words(table("processed_reviews")))
-    frequent = {(band, word) for band, words in counts.items() for word, n in words.most_common(200) if n >= 0.005 * words.total()}
+    frequent = {
+        (band, word)
+        for band, words in counts.items()
+        for word, n in words.most_common(200)
+        if n >= 0.005 * words.total()
+    }
     assert frequent <= {(row["sentiment_category"], row["word"]) for row in estimated}
     for row in estimated:
         words = counts[row["sentiment_category"]]

@@ -31,7 +31,16 @@ def test_calendar_parts_are_utc(spark, written, day, weekday, hour, monday):
 
 @pytest.mark.parametrize(
     "written",
-    ["2024-02-30T00:00:00", "2024-01-01T25:00:00", "2024", "10:00:00", "2024-01-01", "2024-01-01T10:00:00 UTC", "now", ""],
+    [
+        "2024-02-30T00:00:00",
+        "2024-01-01T25:00:00",
+        "2024",
+        "10:00:00",
+        "2024-01-01",
+        "2024-01-01T10:00:00 UTC",
+        "now",
+        "",
+    ],
 )
 def test_other_times_are_null(spark, written):
     assert evaluate(spark, times.parse_iso_time(F.lit(written))) is None
@@ -83,7 +92,8 @@ def test_length_counts_code_points(spark, written, length):
     ],
 )
 def test_band_thresholds_are_strict(spark, p_negative, p_positive, expected):
-    assert evaluate(spark, sentiment.band(F.lit(p_negative).cast("double"), F.lit(p_positive).cast("double"))) == expected
+    band = sentiment.band(F.lit(p_negative).cast("double"), F.lit(p_positive).cast("double"))
+    assert evaluate(spark, band) == expected
 
 
 def test_softmax_survives_huge_logits(spark):

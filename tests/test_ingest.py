@@ -1,5 +1,6 @@
 """Readers through stops, failures and restarts. All messages are made up, and some are corrupted on purpose."""
 
+import os
 import time
 from dataclasses import replace
 from datetime import datetime, timezone
@@ -89,6 +90,39 @@ def test_a_reader_is_given_up_after_five_attempts_and_commits_nothing(spark, war
     assert not spark.streams.active
 
 
+def test_failures_with_progress_in_between_do_not_add_up(warehouse, folder, topic):
+    seen = set()
+
+    def fail_each_batch_once(report):
+        if report.batch not in seen:
+            seen.add(report.batch)
+            raise OSError("connection lost")
+
+    for offset, review_id in enumerate("abc"):
+        send(folder, reviews(review_id), first_offset=offset)
+    reader = replace(FEATURE_READER, limits=BatchLimits(max_files=1), report=fail_each_batch_once)
+    run_readers(warehouse, topic, reader, max_attempts=2, pause_seconds=0)
+    assert len(seen) == 3 and stored_ids(warehouse) == ["a", "b", "c"]
+
+
+def test_a_backlog_larger_than_a_batch_is_read_whole(warehouse, folder, topic):
+    for offset, review_id in enumerate("abc"):
+        send(folder, reviews(review_id), first_offset=offset)
+    run_readers(warehouse, topic, replace(FEATURE_READER, limits=BatchLimits(max_bytes=1)))
+    assert len(warehouse.table("reviews_for_ml").batches()) == 3 and stored_ids(warehouse) == ["a", "b", "c"]
+
+
+def test_a_restored_file_is_read_however_old_its_date(warehouse, folder, topic):
+    send(folder, reviews("recent"), first_offset=1)
+    run_readers(warehouse, topic, FEATURE_READER)
+    present = set(folder.iterdir())
+    send(folder, reviews("restored"))
+    (restored,) = set(folder.iterdir()) - present
+    os.utime(restored, (0, utc("2020-01-01").timestamp()))
+    run_readers(warehouse, topic, FEATURE_READER)
+    assert stored_ids(warehouse) == ["recent", "restored"]
+
+
 def test_readers_keep_separate_positions(warehouse, folder, topic):
     send(folder, reviews("a"))
     run_readers(warehouse, topic, RAW_READER)
@@ -153,5 +187,7 @@ def test_a_running_scorer_switches_to_a_new_model(spark, warehouse, folder, topi
             query.processAllAvailable()
     finally:
         query.stop()
-    scored = {row.review_id: (row.model_version, row.sentiment_category) for row in warehouse.read("live_scores").collect()}
+    scored = {
+        row.review_id: (row.model_version, row.sentiment_category) for row in warehouse.read("live_scores").collect()
+    }
     assert scored == {"before": (1, "very positive"), "after": (2, "very negative")}

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reviewtide.models.store import NoModelError, current_model, load_model, save_model
+from reviewtide.models.store import NoModelError, current_model, load_model, restore_model, save_model
 from reviewtide.models.training import NoTrainingRowsError
 from reviewtide.operators.layout import local_frame
 from reviewtide.plans.lifecycle import analytics, retraining, scoring
@@ -15,7 +15,9 @@ from tests.support import FailingOnce, assert_same_rows, model_of, rows_of, run_
 
 
 def add_features(warehouse, *rows: dict) -> None:
-    warehouse.table("reviews_for_ml").append(local_frame(warehouse.spark, [{"review_id": "r"} | row for row in rows], FEATURES))
+    warehouse.table("reviews_for_ml").append(
+        local_frame(warehouse.spark, [{"review_id": "r"} | row for row in rows], FEATURES)
+    )
 
 
 def test_the_view_shows_each_rescoring_and_only_the_last(spark, warehouse):
@@ -23,7 +25,9 @@ def test_the_view_shows_each_rescoring_and_only_the_last(spark, warehouse):
     analytics.create_analytics_view(warehouse)
 
     def bands():
-        return spark.sql(f"SELECT sentiment_category, review_count FROM {warehouse.qualified('sentiment_analytics')}").collect()
+        return spark.sql(
+            f"SELECT sentiment_category, review_count FROM {warehouse.qualified('sentiment_analytics')}"
+        ).collect()
 
     assert bands() == []
     for weights, band in (((0, 9, 0), "very positive"), ((9, 0, 0), "very negative")):
@@ -55,7 +59,9 @@ def test_a_failed_refresh_leaves_the_last_model_and_table(spark, warehouse):
 
 def test_retraining_fits_the_sample_reviews(spark, sample_dir):
     report = rows_of(retraining.retrain_sentiment_model(spark, sample_dir))
-    counts = run_sql(f"SELECT sentiment_bias, count(*) AS n FROM ({stated_sql('export_training_set')}) GROUP BY 1", sample_dir)
+    counts = run_sql(
+        f"SELECT sentiment_bias, count(*) AS n FROM ({stated_sql('export_training_set')}) GROUP BY 1", sample_dir
+    )
     assert {row["label"]: row["training_rows"] for row in report} == {row["sentiment_bias"]: row["n"] for row in counts}
     total = sum(row["n"] for row in counts)
     assert sum(row["predicted_rows"] for row in report) == total
@@ -87,12 +93,18 @@ def test_running_everything_twice_adds_no_rows(spark, warehouse, sample_dir):
     assert by_stars[1] < -0.5 and by_stars[5] > 0.5
 
 
-@pytest.mark.parametrize("job, table", [(repair.backfill, "reviews_for_ml"), (scoring.score_missing, "processed_reviews")])
+@pytest.mark.parametrize(
+    "job, table", [(repair.backfill, "reviews_for_ml"), (scoring.score_missing, "processed_reviews")]
+)
 def test_catching_up_keeps_the_old_rows_and_adds_nothing_the_second_time(spark, awkward_dir, job, table):
-    warehouse = scratch_warehouse(spark, awkward_dir, "raw_reviews", "reviews_for_ml", "processed_reviews", "model_weights")
+    warehouse = scratch_warehouse(
+        spark, awkward_dir, "raw_reviews", "reviews_for_ml", "processed_reviews", "model_weights"
+    )
     added = job(warehouse)
     assert not added.isEmpty() and job(warehouse).isEmpty()
-    assert_same_rows(warehouse.read(table).drop("probs"), read_table(spark, awkward_dir, table).union(added).drop("probs"))
+    assert_same_rows(
+        warehouse.read(table).drop("probs"), read_table(spark, awkward_dir, table).union(added).drop("probs")
+    )
 
 
 @pytest.mark.parametrize("job", [compaction.compact_archive, retraining.write_training_set])
@@ -105,19 +117,38 @@ def test_warm_start_adds_a_version_and_leaves_the_others(spark, awkward_dir):
     warehouse = scratch_warehouse(spark, awkward_dir, "reviews_for_ml", "model_weights")
     before = read_table(spark, awkward_dir, "model_weights")
     assert retraining.warm_start(warehouse).version == load_model(before).version + 1
-    assert_same_rows(warehouse.read("model_weights").where(F.col("model_version") <= load_model(before).version), before)
+    assert_same_rows(
+        warehouse.read("model_weights").where(F.col("model_version") <= load_model(before).version), before
+    )
 
 
-def test_a_summary_merge_writes_only_touched_groups_and_can_be_repeated(warehouse):
-    def stored(written: str, at: str | None, rating: int) -> dict:
-        return {"timestamp": utc(written), "processed_at": at and utc(at), "rating": rating}
+def test_an_older_model_can_be_served_again(spark, warehouse):
+    first = save_model(warehouse, model_of(spark, _intercept=(0, 9, 0)))
+    save_model(warehouse, model_of(spark, _intercept=(9, 0, 0)))
+    with pytest.raises(NoModelError, match="no model version 7"):
+        restore_model(warehouse, 7)
+    assert restore_model(warehouse, 1).version == current_model(warehouse).version == 3
+    assert_same_rows(current_model(warehouse).weights, first.weights)
 
-    add_features(warehouse, stored("2024-01-01", None, 1), stored("2024-01-02", "2024-01-02", 2))
-    daily.update_daily_summary(warehouse)
-    add_features(warehouse, stored("2024-01-01", "2024-01-09", 5), stored("2024-01-09", "2024-01-09", 0))
-    for _ in range(2):
-        daily.update_daily_summary(warehouse)
 
-    summary = {row.review_date.day: tuple(row[2:]) for row in daily.read_daily_summary(warehouse).collect()}
+def stored(written: str, at: str | None, rating: int) -> dict:
+    return {"timestamp": utc(written), "processed_at": at and utc(at), "rating": rating}
+
+
+def test_a_summary_merge_writes_only_touched_groups_and_can_be_repeated(spark, warehouse):
+    first = [stored("2024-01-01", None, 1), stored("2024-01-02", "2024-01-02", 2)]
+    later = [stored("2024-01-01", "2024-01-09", 5), stored("2024-01-09", "2024-01-09", 0)]
+    for batch, rows in (("first", first), ("later", later), ("later", later)):
+        daily.merge_into_summary(warehouse, local_frame(spark, rows, FEATURES), batch)
+
+    summary = {row.review_date.day: tuple(row[2:]) for row in daily.summary_after(warehouse, "later").collect()}
     assert summary == {1: (2, 1, 3.0, "restated"), 2: (1, 0, 2.0, "unchanged"), 9: (1, 1, None, "new")}
     assert warehouse.opened["daily_summary"].changes.read().count() == 2 + 2
+
+
+def test_the_summary_counts_each_row_once_whatever_its_storage_time(warehouse):
+    for stored_at in ("2024-01-09", "2024-01-02", None):
+        add_features(warehouse, stored("2024-01-01", stored_at, 4))
+        daily.update_daily_summary(warehouse)
+    daily.update_daily_summary(warehouse)
+    assert [(row.review_count, row.star_sum) for row in warehouse.read("daily_summary").collect()] == [(3, 12)]

@@ -36,8 +36,15 @@ LIVE_TABLES = [
     LiveTable("negative_alerts", "stream_negative_alerts", periods.start_negative_alerts),
     LiveTable("product_totals", "stream_product_totals", product_totals.start_product_totals),
     LiveTable("user_sessions", "stream_reviewer_sessions", sessions.start_user_sessions),
-    LiveTable("prediction_waits", "stream_prediction_wait", prediction_wait.start_prediction_waits, ["reviews_for_ml", "review_predictions"]),
-    LiveTable("topic_traffic", "tail_topic_batches", partial(topic_jobs.start_traffic_log, start=topic_jobs.TAIL_FROM), TOPIC),
+    LiveTable(
+        "prediction_waits",
+        "stream_prediction_wait",
+        prediction_wait.start_prediction_waits,
+        ["reviews_for_ml", "review_predictions"],
+    ),
+    LiveTable(
+        "topic_traffic", "tail_topic_batches", partial(topic_jobs.start_traffic_log, start=topic_jobs.TAIL_FROM), TOPIC
+    ),
     LiveTable("unique_messages", "stream_drop_redeliveries", topic_jobs.start_dropping_redeliveries, TOPIC),
     LiveTable("current_reviews", "upsert_latest_reviews", topic_jobs.start_current_reviews, TOPIC),
 ]
@@ -86,7 +93,13 @@ def feed(spark, warehouse, tmp_path):
 
 
 def written(time: str, **fields) -> dict:
-    return {"review_id": "r", "username": "ann", "product": "Inn", "rating": 1, "timestamp": utc(f"2024-01-01T{time}")} | fields
+    return {
+        "review_id": "r",
+        "username": "ann",
+        "product": "Inn",
+        "rating": 1,
+        "timestamp": utc(f"2024-01-01T{time}"),
+    } | fields
 
 
 def test_an_alert_is_withdrawn_when_later_rows_overturn_it(feed):
@@ -105,7 +118,11 @@ def test_a_late_row_merges_two_sessions(feed):
 
 def test_a_rewritten_review_leaves_its_old_product(feed):
     run = partial(feed, product_totals.start_product_totals, "product_totals")
-    run(written("09:00", review_id="early", rating=5), written("10:00"), written("10:00", review_id="only", product="Hut"))
+    run(
+        written("09:00", review_id="early", rating=5),
+        written("10:00"),
+        written("10:00", review_id="only", product="Hut"),
+    )
     totals = run(written("11:00", product="Spa"), written("12:00", review_id="only", product=None))
     assert {row["product"]: (row["review_count"], row["mean_rating"], row["last_review_at"]) for row in totals} == {
         "Inn": (1, 5.0, utc("2024-01-01T09:00")),
@@ -116,5 +133,8 @@ def test_a_rewritten_review_leaves_its_old_product(feed):
 def test_a_limit_on_lateness_lets_old_hours_go(feed):
     run = partial(feed, partial(periods.start_hourly_sentiment, max_lateness="1 hour"), "hourly_sentiment")
     run(written("10:00"), written("20:00"))
-    counts = {row["hour_start"].astimezone(utc("2024-01-01").tzinfo).hour: row["review_count"] for row in run(written("10:30"), written("20:30"))}
+    counts = {
+        row["hour_start"].astimezone(utc("2024-01-01").tzinfo).hour: row["review_count"]
+        for row in run(written("10:30"), written("20:30"))
+    }
     assert counts == {10: 1, 20: 2}

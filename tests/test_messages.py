@@ -54,7 +54,9 @@ CASES = {
     "not a number": (payload(rating=float("nan")), MALFORMED, MALFORMED),
     "empty": (b"", MALFORMED, MALFORMED),
     "null": (None, MALFORMED, MALFORMED),
-    "invalid UTF-8": (payload().replace(b"Superb", b"\xff"), {"reject_reason": "invalid_utf8"}, {"reject_reason": "invalid_utf8"}),
+    "invalid UTF-8": (
+        payload().replace(b"Superb", b"\xff"), {"reject_reason": "invalid_utf8"}, {"reject_reason": "invalid_utf8"}
+    ),
 }
 
 
@@ -65,7 +67,9 @@ def decoded(spark, decode, values) -> list[dict]:
 @pytest.fixture(scope="module")
 def outcomes(spark):
     values = [value for value, _, _ in CASES.values()]
-    return dict(zip(CASES, zip(decoded(spark, decode_for_archive, values), decoded(spark, decode_for_features, values))))
+    return dict(
+        zip(CASES, zip(decoded(spark, decode_for_archive, values), decoded(spark, decode_for_features, values)))
+    )
 
 
 @pytest.mark.parametrize("case", CASES)
@@ -91,7 +95,9 @@ def test_randomly_damaged_messages_are_judged_like_a_strict_parser(spark):
         value = bytearray(payload(review_text='say "hi"\n', device={"tags": ["a", 1.5]}))
         for _ in range(generator.randint(1, 3)):
             at = generator.randrange(len(value))
-            value[at : at + generator.randint(0, 2)] = bytes(generator.choices(b'{}[]",:\\ 0-e.n\n\xc3', k=generator.randint(0, 2)))
+            value[at : at + generator.randint(0, 2)] = bytes(
+                generator.choices(b'{}[]",:\\ 0-e.n\n\xc3', k=generator.randint(0, 2))
+            )
         values.append(bytes(value))
     readable = [is_one_object(value) for value in values]
     assert 1000 < sum(readable) < 5000
@@ -100,7 +106,8 @@ def test_randomly_damaged_messages_are_judged_like_a_strict_parser(spark):
     archive, features = (decoded(spark, decode, values) for decode in (decode_for_archive, decode_for_features))
     for rows in (archive, features):
         assert [row["value"] for row, ok in zip(rows, readable) if (row["reject_reason"] in unreadable) == ok] == []
-    assert [row["review_id"] for row in decoded(spark, with_review_id, values)] == [row["review_id"] for row in features]
+    ids_alone = [row["review_id"] for row in decoded(spark, with_review_id, values)]
+    assert ids_alone == [row["review_id"] for row in features]
 
 
 texts = st.none() | st.text()

@@ -96,7 +96,9 @@ def test_the_stored_weights_predict_as_the_solver_does(spark):
     rows = features(spark, labelled_rows(200))
     model = train(rows, penalty=0.01)
     tokens = pa.array([row.feature for row in model.weights.collect()])
-    vectors = with_tokens(rows).select("review_id", Vocabulary(tokens).vector(TOKENS).alias("features"), class_index().alias("label"))
+    vectors = with_tokens(rows).select(
+        "review_id", Vocabulary(tokens).vector(TOKENS).alias("features"), class_index().alias("label")
+    )
     fitted = LogisticRegression(family="multinomial", maxIter=20, regParam=0.01, standardization=False).fit(vectors)
     expected = {row.review_id: list(row.probability) for row in fitted.transform(vectors).collect()}
     for row in model.predict(rows).select("review_id", *probability_columns()).collect():
@@ -179,7 +181,8 @@ def exact_baseline(rows: list[dict]) -> np.ndarray:
         def objective(weights):
             value, gradient, hessian = weights @ ridge @ weights / 2, ridge @ weights, ridge.copy()
             for (rating, length, label), count in cells.items():
-                inputs, share = np.array([Decimal(1), Decimal(rating - 3), Decimal(length) / 100]), Decimal(count) / len(rows)
+                inputs = np.array([Decimal(1), Decimal(rating - 3), Decimal(length) / 100])
+                share = Decimal(count) / len(rows)
                 logits = weights.reshape(3, 3) @ inputs
                 odds = np.exp(logits - logits.max())
                 chances = odds / odds.sum()
@@ -218,7 +221,10 @@ def exact_baseline(rows: list[dict]) -> np.ndarray:
 )
 def test_baseline_reaches_the_optimum_despite_absurd_ratings(spark, outliers, max_inline):
     rows = [row for row in labelled_rows(150) if row["rating"] != 2**62]
-    rows += [{"review_id": "odd", "rating": rating, "review_length": 20, "sentiment_bias": label} for rating, label in outliers]
+    rows += [
+        {"review_id": "odd", "rating": rating, "review_length": 20, "sentiment_bias": label}
+        for rating, label in outliers
+    ]
     fitted = rows_of(fit_baseline(features(spark, rows), max_inline=max_inline))
     assert {row["label"]: row["training_rows"] for row in fitted} == Counter(row["sentiment_bias"] for row in rows)
     weights = np.array([[row["intercept"], row["rating_weight"], row["length_weight"]] for row in fitted])
@@ -245,16 +251,26 @@ def test_text_alone_predicts_later_sample_reviews(spark, sample_dir):
 def test_backtest_trains_only_on_earlier_weeks(spark):
     rows, swapped = labelled_rows(420), dict(zip(CLASSES, CLASSES[1:] + CLASSES[:1]))
     is_last_week = [row["processed_at"] >= utc("2024-01-15") for row in rows]
-    rows = [row | {"sentiment_bias": swapped[row["sentiment_bias"]]} if last else row for row, last in zip(rows, is_last_week)]
-    second, third = rows_of(experiments.backtest(features(spark, rows + [{"review_id": "undated", "sentiment_bias": "neutral"}])))
+    rows = [
+        row | {"sentiment_bias": swapped[row["sentiment_bias"]]} if last else row
+        for row, last in zip(rows, is_last_week)
+    ]
+    second, third = rows_of(
+        experiments.backtest(features(spark, rows + [{"review_id": "undated", "sentiment_bias": "neutral"}]))
+    )
     assert [(week["train_rows"], week["test_rows"]) for week in (second, third)] == [(140, 140), (280, 140)]
     assert second["accuracy"] > 0.95 and third["accuracy"] < 0.05
-    ((commonest, _),) = Counter(row["sentiment_bias"] for row, last in zip(rows, is_last_week) if not last).most_common(1)
-    assert third["baseline_accuracy"] == sum(last and row["sentiment_bias"] == commonest for row, last in zip(rows, is_last_week)) / 140
+    earlier_labels = Counter(row["sentiment_bias"] for row, last in zip(rows, is_last_week) if not last)
+    ((commonest, _),) = earlier_labels.most_common(1)
+    lucky_guesses = sum(last and row["sentiment_bias"] == commonest for row, last in zip(rows, is_last_week))
+    assert third["baseline_accuracy"] == lucky_guesses / 140
 
 
 def test_tuning_picks_the_lowest_loss_and_saves_that_model(spark, warehouse):
-    rows = labelled_rows(300) + [{"review_id": "", "sentiment_bias": "neutral", "rating": 3}, {"review_id": "é", "sentiment_bias": None}]
+    rows = labelled_rows(300) + [
+        {"review_id": "", "sentiment_bias": "neutral", "rating": 3},
+        {"review_id": "é", "sentiment_bias": None},
+    ]
     warehouse.table("reviews_for_ml").append(features(spark, rows))
     results = rows_of(experiments.tune(warehouse))
 
@@ -268,4 +284,6 @@ def test_tuning_picks_the_lowest_loss_and_saves_that_model(spark, warehouse):
     best = min(losses, key=losses.get)
     assert all(row["chosen"] == (row["penalty"] == best) and row["accuracy"] > 0.9 for row in results)
     saved, direct = current_model(warehouse), train(features(spark, rows), float(best))
-    assert np.array(saved.lexicon.inline.columns[1:]) == pytest.approx(np.array(direct.lexicon.inline.columns[1:]), abs=1e-4)
+    assert np.array(saved.lexicon.inline.columns[1:]) == pytest.approx(
+        np.array(direct.lexicon.inline.columns[1:]), abs=1e-4
+    )

@@ -14,9 +14,9 @@ from reviewtide.operators.layout import local_frame
 from reviewtide.operators.lexicon import Lexicon
 from reviewtide.operators.running import exact_median, number_rows, running_totals
 from reviewtide.operators.vocabulary import rows_per_token
-from reviewtide.plans.topic_health.offsets import missing_offsets
+from reviewtide.plans.topic_health.offsets import missing_offsets, reader_lag, setbacks
 from reviewtide.schemas import BIGINT, DOUBLE, MESSAGES, STRING, columns
-from reviewtide.sources.datasets import read_table
+from reviewtide.sources.datasets import read_table, read_tables
 from reviewtide.stated_sql import stated_sql
 from tests.support import assert_same_rows, executed_plan, overriding, rows_of, run_sql, utc
 
@@ -25,13 +25,17 @@ KEYS = ["hot"] * 6 + ["a", "b", "", None]
 
 @pytest.fixture
 def many_ranges(spark):
-    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}):
+    with overriding(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}
+    ):
         yield
 
 
 def test_running_totals_carry_across_ranges(spark, many_ranges):
     generator = random.Random(0)
-    rows = [{"key": generator.choice(KEYS), "at": at, "amount": generator.choice([None, -2, 1, 5])} for at in range(400)]
+    rows = [
+        {"key": generator.choice(KEYS), "at": at, "amount": generator.choice([None, -2, 1, 5])} for at in range(400)
+    ]
     expected, sums = [], Counter()
     for row in rows:
         expected.append(row | {"amount_before": sums[row["key"]]})
@@ -64,14 +68,37 @@ def test_gaps_do_not_depend_on_the_blocks(spark, awkward_dir, block_width):
     assert_same_rows(gaps, run_sql(stated_sql("lost_offset_ranges"), awkward_dir))
 
 
+@pytest.mark.parametrize("block_width", [1, 2, 7])
+def test_lag_does_not_depend_on_the_blocks(spark, awkward_dir, block_width):
+    lag = reader_lag(*read_tables(spark, awkward_dir, "review_messages", "consumer_commits"), block_width)
+    assert_same_rows(lag, run_sql(stated_sql("consumer_lag"), awkward_dir))
+
+
+@pytest.mark.parametrize("block_micros", [1, 10**18])
+def test_setbacks_do_not_depend_on_the_blocks(spark, awkward_dir, block_micros):
+    found = setbacks(read_table(spark, awkward_dir, "consumer_commits"), block_micros)
+    assert_same_rows(found, run_sql(stated_sql("reader_setbacks"), awkward_dir))
+
+
 def buffered_batches(messages: list[dict], size: int, max_age: timedelta) -> list[dict]:
     """One partition through a buffer, a message at a time."""
     batches, buffer, last_flush = [], [], messages[0]["received_at"]
 
     def close(reason, at):
         first, last = buffer[0], buffer[-1]
-        batch = {"partition_id": first["partition_id"], "batch_no": len(batches) + 1, "first_offset": first["msg_offset"]}
-        batches.append(batch | {"next_offset": last["msg_offset"] + 1, "message_count": len(buffer), "reason": reason, "flushed_at": at})
+        batch = {
+            "partition_id": first["partition_id"],
+            "batch_no": len(batches) + 1,
+            "first_offset": first["msg_offset"],
+        }
+        batches.append(
+            batch | {
+                "next_offset": last["msg_offset"] + 1,
+                "message_count": len(buffer),
+                "reason": reason,
+                "flushed_at": at,
+            }
+        )
         buffer.clear()
 
     for message in messages:
@@ -109,7 +136,9 @@ TEXTS = ["b a  b", "", " ", "zzz", "c é a b", "b a  b", " a"]
 @pytest.mark.parametrize("max_inline", [100, 0], ids=["in memory", "by join"])
 def test_lexicon_gives_the_same_either_way(spark, max_inline):
     weights = {"a": 1.0, "b": -2.0, "c": 1.0, "é": 0.5, "": 100.0, "b a": 100.0}
-    entries = local_frame(spark, [{"word": w, "weight": x} for w, x in weights.items()], columns(word=STRING, weight=DOUBLE))
+    entries = local_frame(
+        spark, [{"word": w, "weight": x} for w, x in weights.items()], columns(word=STRING, weight=DOUBLE)
+    )
     lexicon = Lexicon(entries, "weight", max_inline)
     rows = local_frame(spark, [{"text": text} for text in TEXTS], columns(text=STRING))
     rows = lexicon.with_sums(rows, "text", ["weight"], "sums")
@@ -148,7 +177,9 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, how):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
-    rows = spark.range(0, 30_000, 1, 8).select("id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(0, 30_000, 1, 8).select(
+        "id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
+    )
     with overriding(spark, settings):
         assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"], how))
 
@@ -166,3 +197,11 @@ def test_repeats_on_both_sides_give_every_pair_once(spark, rows_per_slice):
         assert_same_rows(joined, left.join(right, "key"))
         tasks = joined.where("key = 'both'").select(F.spark_partition_id()).distinct().count()
     assert (tasks > 4) == (rows_per_slice == 10)
+
+
+def test_exact_copies_of_a_hot_row_are_joined_by_several_tasks(spark):
+    copies = spark.range(0, 400, 1, 20).select(F.lit("hot").alias("key"))
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = join_with_repeats(copies, spark.range(2).withColumn("key", F.lit("hot")), "key", rows_per_slice=10)
+        rows_by_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(rows_by_task.values()) == 800 and len(rows_by_task) > 4

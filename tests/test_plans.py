@@ -22,7 +22,9 @@ def whole_plans(spark):
 
 
 def columns_read(plan: str) -> set[str]:
-    return {name for scan in re.findall(r"FileScan parquet \S*?\[(.*?)\]", plan) for name in re.findall(r"(\w+)#", scan)}
+    return {
+        name for scan in re.findall(r"FileScan parquet \S*?\[(.*?)\]", plan) for name in re.findall(r"(\w+)#", scan)
+    }
 
 
 def test_scoring_is_one_pass_without_a_shuffle_or_a_join(spark, awkward_dir):

@@ -6,7 +6,7 @@ from reviewtide.plans.lifecycle import analytics, encoding, retraining, scoring
 from reviewtide.plans.model_quality import drift, metrics, versions
 from reviewtide.plans.reports import products, ratings, sentiment, wording
 from reviewtide.plans.topic_health import fields, offsets
-from reviewtide.plans.upkeep import compaction, daily, repair
+from reviewtide.plans.upkeep import audits, compaction, daily, repair
 from reviewtide.stated_sql import stated_sql
 from reviewtide.streaming import ingest, periods, prediction_wait, product_totals, sessions, topic_jobs
 from reviewtide.streaming.scoring import score_review_stream
@@ -36,6 +36,7 @@ JOBS = [
     scoring.join_stored_predictions,
     fields.message_field_profile,
     offsets.consumer_lag,
+    offsets.reader_setbacks,
     offsets.lost_offset_ranges,
     offsets.size_or_age_batches,
     repair.feature_outage_periods,
@@ -44,6 +45,8 @@ JOBS = [
     compaction.compact_raw_archive,
     daily.restate_daily_summary,
     daily.daily_feature_checks,
+    audits.daily_review_funnel,
+    audits.scored_table_audit,
     sentiment.category_band_shares,
     sentiment.rating_band_crosstab,
     sentiment.sentiment_rollup,

@@ -24,7 +24,13 @@ def test_reviews_follow_the_stated_mix(spark):
         counts = Counter(tuple(review[name] for name in names) for review in reviews)
         return {key: count / len(reviews) for key, count in counts.items()}
 
-    mix = {("positive", 5): 0.25, ("positive", 4): 0.25, ("neutral", 3): 0.2, ("negative", 2): 0.15, ("negative", 1): 0.15}
+    mix = {
+        ("positive", 5): 0.25,
+        ("positive", 4): 0.25,
+        ("neutral", 3): 0.2,
+        ("negative", 2): 0.15,
+        ("negative", 1): 0.15,
+    }
     assert shares("sentiment_bias", "rating") == pytest.approx(mix, abs=0.015)
     assert shares("category") == pytest.approx({(name,): 0.1 for name in CATEGORIES}, abs=0.015)
     assert all(review["location"] in review["product"] in review["review_text"] for review in reviews)
@@ -36,7 +42,9 @@ def test_reviews_depend_on_the_seed_and_not_on_the_partitioning(spark):
     assert first.intersect(second).isEmpty()
 
 
-@pytest.mark.parametrize("text, expected", [("an old bold café", "an NEW bold café"), ("é bold", "é bNEW"), ("none", "none")])
+@pytest.mark.parametrize(
+    "text, expected", [("an old bold café", "an NEW bold café"), ("é bold", "é bNEW"), ("none", "none")]
+)
 def test_only_the_first_occurrence_is_replaced(spark, text, expected):
     assert spark.range(1).select(replace_first(F.lit(text), F.lit("old"), F.lit("NEW"))).first()[0] == expected
 

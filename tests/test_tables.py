@@ -26,7 +26,9 @@ def pairs(spark, **values):
 
 def failing(spark):
     """Rows of which some tasks write theirs and one fails."""
-    return spark.range(0, 40, 1, 4).select(F.when(F.col("id") < 39, F.col("id")).otherwise(F.raise_error("boom")).alias("id"))
+    return spark.range(0, 40, 1, 4).select(
+        F.when(F.col("id") < 39, F.col("id")).otherwise(F.raise_error("boom")).alias("id")
+    )
 
 
 def test_standard_tables_are_created_empty_with_their_columns(spark, warehouse):

@@ -8,7 +8,10 @@ from reviewtide.plans.reports.themes import complaint_topics, theme_mix
 from reviewtide.schemas import SCORED
 from tests.support import rows_of, run_sql
 
-SUBJECTS = {"Hotels": ["bed", "pillow", "shower", "lobby", "towel", "lift"], "Tours": ["guide", "bus", "route", "pace", "map", "stop"]}
+SUBJECTS = {
+    "Hotels": ["bed", "pillow", "shower", "lobby", "towel", "lift"],
+    "Tours": ["guide", "bus", "route", "pace", "map", "stop"],
+}
 
 
 def test_planted_themes_are_recovered_without_the_small_talk(spark):
@@ -16,9 +19,18 @@ def test_planted_themes_are_recovered_without_the_small_talk(spark):
     for number in range(1200):
         category, is_negative = generator.choice(list(SUBJECTS)), number % 2 == 0
         opinions = ["awful", "dirty"] if is_negative else ["lovely", "clean"]
-        sentences = [f"The {subject} was {generator.choice(opinions)}." for subject in generator.sample(SUBJECTS[category], 3)]
+        sentences = [
+            f"The {subject} was {generator.choice(opinions)}." for subject in generator.sample(SUBJECTS[category], 3)
+        ]
         text = " ".join([*sentences, "We came by train with friends."])
-        rows.append({"review_id": "r", "category": category, "review_text": text, "sentiment_category": "negative" if is_negative else "positive"})
+        rows.append(
+            {
+                "review_id": "r",
+                "category": category,
+                "review_text": text,
+                "sentiment_category": "negative" if is_negative else "positive",
+            }
+        )
     rows.append({"review_id": "r", "category": "Tours", "sentiment_category": "very negative"})
 
     mix = rows_of(theme_mix(local_frame(spark, rows, SCORED), themes=2))
@@ -33,5 +45,7 @@ def test_every_negative_review_is_counted_once(spark, request, data):
     data_dir, counts = request.getfixturevalue(data), Counter()
     for row in complaint_topics(spark, data_dir).collect():
         counts[row.category] += row.review_count
-    negative = run_sql("SELECT category FROM processed_reviews WHERE sentiment_category IN ('negative', 'very negative')", data_dir)
+    negative = run_sql(
+        "SELECT category FROM processed_reviews WHERE sentiment_category IN ('negative', 'very negative')", data_dir
+    )
     assert counts == Counter(row["category"] for row in negative)

@@ -1,11 +1,12 @@
 """Topics. There is no broker here, so of Kafka only the options and the column mapping are tested."""
 
 import json
+import time
 
 from pyspark.sql import functions as F
 
 from reviewtide.plans.lifecycle.publishing import publish, publish_reviews, start_publishing
-from reviewtide.plans.lifecycle.synthesis import sample_reviews
+from reviewtide.plans.lifecycle.synthesis import sample_reviews, stream_sample_reviews
 from reviewtide.schemas import MESSAGES, REVIEW
 from reviewtide.sources.datasets import read_table
 from reviewtide.sources.parquet import BatchLimits, stream_parquet
@@ -21,6 +22,7 @@ def test_kafka_reader_waits_for_ten_messages_or_a_minute_and_tolerates_lost_offs
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "reviews",
         "failOnDataLoss": "false",
+        "maxRecordsPerPartition": "250000",
         "startingOffsets": "earliest",
         "minOffsetsPerTrigger": "10",
         "maxTriggerDelay": "60s",
@@ -32,7 +34,14 @@ def test_kafka_start_positions():
     assert KAFKA.read_options("latest", limits)["startingOffsets"] == "latest"
     assert KAFKA.read_options("latest", limits)["maxOffsetsPerTrigger"] == "100"
     assert KAFKA.read_options(utc("1970-01-01T00:00:01.0005"), limits)["startingTimestamp"] == "1001"
-    assert json.loads(KAFKA.read_options({1: 40}, limits)["startingOffsets"]) == {"reviews": {"0": -2, "1": 40, "2": -2}}
+    offsets = json.loads(KAFKA.read_options({1: 40}, limits)["startingOffsets"])
+    assert offsets == {"reviews": {"0": -2, "1": 40, "2": -2}}
+
+
+def test_only_open_ceilings_follow_the_size_of_the_cluster():
+    small, large = (RAW_READER.limits.sized_for(cores) for cores in (2, 2000))
+    assert (large.max_rows, large.max_bytes) == (1000 * small.max_rows, 1000 * small.max_bytes)
+    assert BatchLimits(max_rows=5, max_bytes=7).sized_for(2000) == BatchLimits(max_rows=5, max_bytes=7)
 
 
 def test_kafka_writes_wait_for_all_replicas():
@@ -40,7 +49,9 @@ def test_kafka_writes_wait_for_all_replicas():
 
 
 def test_kafka_records_become_messages(spark):
-    records = spark.createDataFrame([], "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    records = spark.createDataFrame(
+        [], "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     assert KafkaTopic.as_messages(records).schema == MESSAGES
 
 
@@ -61,7 +72,8 @@ def test_each_publication_continues_the_offsets(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for batch in ("first", "second", "second"):
         publish(sample_reviews(spark, 50, seed=1), topic, batch)
-    spans = topic.read(spark).groupBy("partition_id").agg(F.sort_array(F.collect_list("msg_offset")).alias("offsets")).collect()
+    offsets = F.sort_array(F.collect_list("msg_offset")).alias("offsets")
+    spans = topic.read(spark).groupBy("partition_id").agg(offsets).collect()
     assert all(span.offsets == list(range(len(span.offsets))) for span in spans)
     assert sum(len(span.offsets) for span in spans) == 100
 
@@ -73,3 +85,14 @@ def test_a_stream_of_reviews_is_published_once(spark, warehouse, tmp_path):
         reviews = stream_parquet(spark, [source], REVIEW)
         start_publishing(reviews, topic, warehouse.checkpoint("publisher")).awaitTermination()
     assert topic.read(spark).count() == 30
+
+
+def test_sample_reviews_keep_coming_until_stopped(spark, warehouse, tmp_path):
+    topic, reviews = FolderTopic(str(tmp_path / "topic")), stream_sample_reviews(spark, per_batch=3, seed=1)
+    query = start_publishing(reviews, topic, warehouse.checkpoint("publisher"), interval_seconds=0.1)
+    deadline = time.monotonic() + 120
+    while len(query.recentProgress) < 2 and query.isActive and time.monotonic() < deadline:
+        time.sleep(0.1)
+    query.stop()
+    ids = [json.loads(message.value)["review_id"] for message in topic.read(spark).collect()]
+    assert len(set(ids)) == len(ids) >= 6 and len(ids) % 3 == 0
