@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewtide.models.store import NoModelError, restore_model
 from reviewtide.models.training import DEFAULT_PENALTY, NoTrainingRowsError
+from reviewtide.operators.flushes import cut_into_batches
 from reviewtide.plans.lifecycle import analytics, encoding, publishing, retraining, scoring, synthesis
 from reviewtide.plans.model_quality import drift, experiments, metrics, versions
 from reviewtide.plans.reports import estimates, products, ratings, sentiment, themes, wording
@@ -40,6 +41,7 @@ _BATCH_JOBS = (
     ("rescore", "The hourly job: score all reviews and replace the scored table.", scoring.rescore),
     ("refresh", "Retrain, and then rescore.", scoring.refresh),
     ("score-missing", "Score only the rows that the scored table lacks.", scoring.score_missing),
+    ("predict-missing", "Store a prediction for each review that has none.", scoring.predict_missing),
     ("adopt-predictions", "Build the scored table from stored predictions.", scoring.adopt_stored_predictions),
     ("warm-start", "Train the served model further and save the result.", retraining.warm_start),
     ("tune", "Choose the penalty by cross-validation and save that model.", experiments.tune),
@@ -65,6 +67,14 @@ _TABLE_STREAMS = {
     "prediction_waits": (prediction_wait.start_prediction_waits, ["reviews_for_ml", "review_predictions"]),
 }
 
+# Reports on the messages that a topic holds now, from those messages and the readers' commit log.
+_TOPIC_CHECKS = {
+    "message_field_profile": lambda messages, _: fields.profile_fields(messages),
+    "consumer_lag": offsets.reader_lag,
+    "lost_offset_ranges": lambda messages, _: offsets.missing_offsets(messages),
+    "size_or_age_batches": lambda messages, _: cut_into_batches(messages),
+}
+
 _REPORTS = (
     analytics.sentiment_analytics_view,
     sentiment.category_band_shares,
@@ -210,6 +220,11 @@ def _report(spark: SparkSession, args: Args) -> None:
     _deliver(report(spark, args.data), args)
 
 
+def _check_topic(spark: SparkSession, args: Args) -> None:
+    commits = _warehouse(spark, args).read("consumer_commits")
+    _deliver(_TOPIC_CHECKS[args.name](_topic(args).read(spark), commits), args)
+
+
 def _deliver(result: DataFrame, args: Args) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -249,12 +264,16 @@ def _reader_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--max-wait-seconds", type=int, help="how long it waits for them (raw reader: 60)")
 
 
-def _report_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--data", required=True, help="a warehouse, or a folder with one <table>.parquet per table")
+def _output_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="new folder for the result as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
 
 
+def _report_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="a warehouse, or a folder with one <table>.parquet per table")
+    _output_options(parser)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("reviewtide", description="Review ingestion, sentiment scoring and reporting.")
     parser.add_argument("--master", help="Spark master, if not started through spark-submit")
@@ -303,6 +322,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     report = command("report", "Show a report, or write it to a new folder.", _report, _report_options)
     report.add_argument("name", choices=[report.__name__ for report in _REPORTS], metavar="NAME", help="%(choices)s")
+    checking = (_warehouse_options, _topic_options, _output_options)
+    check = command("check-topic", "Report on the messages that a topic holds now.", _check_topic, *checking)
+    check.add_argument("name", choices=_TOPIC_CHECKS, metavar="NAME", help="%(choices)s")
     trial = command("text-only", "Train on earlier texts alone and predict later ones.", _text_only, _report_options)
     trial.add_argument("--cutoff", type=datetime.fromisoformat, required=True, help="ISO time at which training ends")
     return parser

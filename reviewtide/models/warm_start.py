@@ -57,14 +57,17 @@ def _descend_in_memory(model: LinearModel, examples: DataFrame, steps: int, lear
 
 
 def _as_blocks(rows: DataFrame, known: pa.Array) -> DataFrame:
-    """Pack each batch of rows into one value, so that the steps convert nothing row by row."""
+    """Pack each batch of rows into one value, so that the steps convert nothing row by row.
+
+    A block has how many known tokens each row has, their positions row after row, the labels and the fixed logits.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, positions = (found.astype(np.int32) for found in find_tokens(batch.column(0), known))
+            owners, positions = find_tokens(batch.column(0), known)
             labels, *fixed = (column.to_numpy() for column in batch.columns[1:])
             block = io.BytesIO()
-            np.savez(block, owners, positions, labels, fixed)
+            np.savez(block, np.bincount(owners, minlength=len(batch)), positions.astype(np.int32), labels, fixed)
             yield pa.record_batch({"rows": [len(batch)], "block": [block.getvalue()]})
 
     return rows.mapInArrow(pack, "rows long, block binary")
@@ -73,15 +76,21 @@ def _as_blocks(rows: DataFrame, known: pa.Array) -> DataFrame:
 def _gradient_sum(blocks: DataFrame, weights: np.ndarray) -> np.ndarray:
     """For each class and feature, the summed error of the rows that have the feature."""
 
+    def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        sums, is_filled = np.zeros(len(lengths)), lengths > 0
+        sums[is_filled] = np.add.reduceat(values, (np.cumsum(lengths) - lengths)[is_filled])
+        return sums
+
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(weights.shape)
         for block in chain.from_iterable(batch["block"] for batch in batches):
-            owners, positions, labels, logits = np.load(io.BytesIO(block.as_py())).values()
-            logits = logits + [np.bincount(owners, of_class[positions], len(labels)) for of_class in weights]
+            lengths, positions, labels, logits = np.load(io.BytesIO(block.as_py())).values()
+            positions = positions.astype(np.intp)
+            logits = logits + [run_sums(of_class.take(positions), lengths) for of_class in weights]
             errors = np.exp(logits - logits.max(axis=0))
             errors /= errors.sum(axis=0)
             errors[labels, np.arange(len(labels))] -= 1
-            sums += [np.bincount(positions, of_class[owners], weights.shape[1]) for of_class in errors]
+            sums += [np.bincount(positions, of_class.repeat(lengths), weights.shape[1]) for of_class in errors]
         yield pa.record_batch([np.arange(weights.shape[1]), *sums], ["position", *WEIGHT_COLUMNS])
 
     summed = blocks.mapInArrow(task_sum, _GRADIENT).groupBy("position").sum(*WEIGHT_COLUMNS).toArrow()

@@ -1,17 +1,20 @@
-"""The jobs that fill ``processed_reviews``, the scored table behind the reports."""
+"""The jobs that fill ``processed_reviews``, the scored table behind the reports, and ``review_predictions``."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewtide.functions.sentiment import probability_columns
+from reviewtide.functions.times import instant
 from reviewtide.models.linear import with_sentiment
 from reviewtide.models.store import MODEL_TABLE, current_model
 from reviewtide.operators.joins import join_with_repeats, lacking_key_in, lookup
 from reviewtide.operators.layout import measure, spread
 from reviewtide.plans.lifecycle.retraining import retrain
 from reviewtide.schemas import FEATURES
-from reviewtide.sources.datasets import scratch_warehouse
+from reviewtide.sources.datasets import REPLAY_CLOCK, scratch_warehouse
 from reviewtide.sources.warehouse import Warehouse
 
 _PREDICTED = "predicted_sentiment_bias"
@@ -49,6 +52,20 @@ def score_missing(warehouse: Warehouse) -> DataFrame:
     return scored.append_and_read(model.score(lookup(features, missing, _STORED_ROW, "left_semi")))
 
 
+def predict_missing(warehouse: Warehouse, clock: datetime | None = None) -> DataFrame:
+    """Append predictions for the ids that have none in ``review_predictions``, and return the added rows.
+
+    Unlike the scored table, this one is never rebuilt, so it keeps what was predicted at the time.
+    Copies of a review share one prediction, and versions that the model can tell apart get one each.
+    """
+    model = current_model(warehouse)
+    features, predictions = warehouse.read("reviews_for_ml"), warehouse.table("review_predictions")
+    missing = measure(lacking_key_in(features.select("review_id").distinct(), predictions.read(), ["review_id"]))
+    inputs = features.select("review_id", "review_text", "rating", "review_length")
+    unpredicted = lookup(inputs, missing, ["review_id"], "left_semi").distinct()
+    return predictions.append_and_read(model.predict(unpredicted).withColumn("predicted_at", instant(clock)))
+
+
 def with_stored_predictions(features: DataFrame, predictions: DataFrame) -> DataFrame:
     """Pair reviews with predictions that were stored apart: every review of an id with every prediction of it."""
     predictions = predictions.select("review_id", _PREDICTED, "probs")
@@ -81,6 +98,13 @@ def score_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.select(*_STORED_ROW, _PREDICTED, *_SENTIMENT)
 
 
+def predict_missing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that complete a copy of the stored predictions, with one column per probability."""
+    warehouse = scratch_warehouse(spark, data_dir, "reviews_for_ml", "review_predictions", MODEL_TABLE)
+    added = predict_missing(warehouse, REPLAY_CLOCK)
+    return added.select("review_id", _PREDICTED, *probability_columns(), "predicted_at")
+
+
 def join_stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored table as the stored predictions give it."""
     scored = adopt_stored_predictions(scratch_warehouse(spark, data_dir, "reviews_for_ml", "review_predictions"))

@@ -60,6 +60,15 @@ def test_expected_failures_end_with_a_plain_message(run, line, message):
         run(line)
 
 
+def test_a_topic_is_checked_against_the_warehouse_that_reads_it(spark, tmp_path, run):
+    send(tmp_path / "topic", [payload()])
+    run("ingest-raw WAREHOUSE TOPIC")
+    send(tmp_path / "topic", [payload(), payload()], first_offset=5)
+    for name, column, expected in (("consumer_lag", "pending_messages", 2), ("lost_offset_ranges", "lost_count", 4)):
+        run(f"check-topic {name} WAREHOUSE TOPIC --output {tmp_path / name}")
+        assert [row[column] for row in spark.read.parquet(str(tmp_path / name)).collect()] == [expected]
+
+
 def test_the_text_only_model_is_tried_on_rows_after_the_cutoff(spark, sample_dir, tmp_path, run):
     run(f"text-only --cutoff 2024-01-20T00:00:00 --data {sample_dir} --output {tmp_path / 'trial'}")
     later = run_sql("FROM reviews_for_ml WHERE processed_at >= TIMESTAMPTZ '2024-01-20 00:00:00Z'", sample_dir)

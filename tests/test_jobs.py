@@ -107,6 +107,12 @@ def test_catching_up_keeps_the_old_rows_and_adds_nothing_the_second_time(spark,
     )
 
 
+def test_every_review_gets_a_prediction_once(spark, awkward_dir):
+    warehouse = scratch_warehouse(spark, awkward_dir, "reviews_for_ml", "review_predictions", "model_weights")
+    assert not scoring.predict_missing(warehouse).isEmpty() and scoring.predict_missing(warehouse).isEmpty()
+    assert warehouse.read("reviews_for_ml").join(warehouse.read("review_predictions"), "review_id", "anti").isEmpty()
+
+
 @pytest.mark.parametrize("job", [compaction.compact_archive, retraining.write_training_set])
 def test_a_rerun_replaces_the_earlier_output(spark, awkward_dir, job):
     warehouse = scratch_warehouse(spark, awkward_dir, "raw_reviews", "reviews_for_ml")

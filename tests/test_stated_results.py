@@ -33,6 +33,7 @@ JOBS = [
     retraining.warm_start_retrain,
     scoring.rescore_reviews,
     scoring.score_new_reviews,
+    scoring.predict_missing_reviews,
     scoring.join_stored_predictions,
     fields.message_field_profile,
     offsets.consumer_lag,
