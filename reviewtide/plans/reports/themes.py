@@ -1,9 +1,12 @@
 """The recurring themes of complaints, found by topic modelling.
 
-Run on whole reviews, a topic model mostly finds small talk and the names of venues. So the text is
-narrowed to what is complained about. Opinion words are learned from the data, as those far commoner in
-negative reviews than in the rest or the other way about. A complaint is a sentence of a negative review
-with a disapproving word, and its subject is what remains without opinion words and stop words.
+Run on whole reviews, a topic model mostly finds small talk and the names of venues. So the text is first
+narrowed to what is complained about, in three steps that learn their words from the data:
+
+1. Opinion words are those far commoner in negative reviews than in the rest, or the other way about.
+2. A complaint is a sentence of a negative review with a disapproving word, or a negated approving one.
+3. A subject is a word that is often all that remains of a complaint without opinion words and stop words,
+   as in "The shower was filthy". Words that only frame or strengthen an opinion never stand alone like that.
 """
 
 from __future__ import annotations
@@ -17,30 +20,33 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import is_negative_band
-from reviewtide.functions.text import words
+from reviewtide.functions.text import distinct_words
 from reviewtide.functions.values import constant
 from reviewtide.operators.layout import cached, pin, spread
-from reviewtide.operators.vocabulary import Vocabulary, rows_per_token
+from reviewtide.operators.vocabulary import Vocabulary
 from reviewtide.sources.datasets import read_table
 
-THEMES = 10
+THEMES = 12
 WORDS_PER_THEME = 6
 
 # An opinion word is in at least this many reviews, and this many times commoner on one side than on the other.
 MIN_OPINION_REVIEWS = 10
 OPINION_LIFT = 2.0
 
+# A subject stands alone in at least this share of the complaints that have it.
+MIN_LONE_SHARE = 0.1
+
 # The sizes of the model: how many opinion words and subject words it knows, the commonest of each.
 MAX_OPINION_WORDS = 5_000
 MAX_SUBJECT_WORDS = 10_000
 
-# Words that frame or strengthen an opinion without being its subject, beyond the usual English stop words.
-_FRAMING_WORDS = (
-    "absolutely actually called extremely fairly feel felt found honestly looked pretty quite rather really "
-    "said seemed simply somewhat thought totally truly utterly"
-).split()
+# English negations. The last is what remains of "n't" when a text is cut into words.
+_NEGATIONS = ["not", "never", "hardly", "t"]
 _SENTENCE_END = r"[.!?\n]+"
 
+_ITERATIONS = 30
+_REVIEWS_PER_ITERATION = 10_000
+
 # How much a word's rank in a theme is owed to being special to it, as against being frequent in it.
 _WEIGHT_OF_LIFT = 0.7
 
@@ -58,7 +64,7 @@ def opinion_words(scored: DataFrame) -> tuple[list[str], list[str]]:
     lift = ((F.col("negative") + 1) / (totals.negative + 1)) / ((F.col("other") + 1) / (totals.other + 1))
     found = (
         spread(reviews)
-        .select("is_negative", F.explode(F.array_distinct(words("text"))).alias("word"))
+        .select("is_negative", F.explode(distinct_words("text")).alias("word"))
         .groupBy("word")
         .agg(*sides, F.count("*").alias("reviews"))
         .where((F.col("reviews") >= MIN_OPINION_REVIEWS) & ~lift.between(1 / OPINION_LIFT, OPINION_LIFT))
@@ -70,26 +76,68 @@ def opinion_words(scored: DataFrame) -> tuple[list[str], list[str]]:
     return [row.word for row in found if row.disapproves], [row.word for row in found if not row.disapproves]
 
 
-def _complaints(scored: DataFrame, disapproving: list[str]) -> DataFrame:
-    """One row per negative review, with the words of its complaining sentences."""
-    sentences = F.transform(F.split("text", _SENTENCE_END), lambda sentence: words(sentence))
-    complaining = F.filter(sentences, lambda sentence: F.exists(sentence, lambda word: word.isin(disapproving)))
-    negative = scored.where(is_negative_band()).select("category", _without_names().alias("text"))
-    return spread(negative).select("category", F.array_join(F.flatten(complaining), " ").alias("complaints"))
+def _complaints(scored: DataFrame) -> DataFrame:
+    """One row per negative review, with a list for each of its complaints: the words that may name the subject."""
+    disapproving, approving = opinion_words(scored)
+    stop_words = [part for word in StopWordsRemover.loadDefaultStopWords("english") for part in word.split("'")]
+    ignored = sorted({*disapproving, *approving, *stop_words})
+
+    def complains(sentence: Column) -> Column:
+        def has(listed: list[str]) -> Column:
+            return F.exists(sentence, lambda word: word.isin(listed))
+
+        return F.when(has(_NEGATIONS), has(approving)).otherwise(has(disapproving))
+
+    def remainder(sentence: Column) -> Column:
+        return F.filter(sentence, lambda word: ~word.isin(ignored))
+
+    sentences = F.transform(F.split("text", _SENTENCE_END), lambda sentence: distinct_words(sentence))
+    negative = spread(scored.where(is_negative_band()).select("category", _without_names().alias("text")))
+    return negative.select("category", F.transform(F.filter(sentences, complains), remainder).alias("complaints"))
+
+
+def _subject_words(complaints: DataFrame) -> pa.Array:
+    subjects = (
+        complaints.select(F.explode("complaints").alias("words"))
+        .select(F.explode("words").alias("word"), (F.size("words") == 1).alias("is_alone"))
+        .groupBy("word")
+        .agg(F.count("*").alias("mentions"), F.count_if("is_alone").alias("lone_mentions"))
+        .where((F.col("mentions") > 1) & (F.col("lone_mentions") >= MIN_LONE_SHARE * F.col("mentions")))
+    )
+    return subjects.orderBy(F.desc("mentions"), "word").limit(MAX_SUBJECT_WORDS).toArrow()["word"].combine_chunks()
 
 
-def _subject_words(complaints: DataFrame, ignored: list[str]) -> pa.Array:
-    counts = rows_per_token(complaints, "complaints").where(F.col("count") > 1)
-    subjects = counts.where(~F.array_contains(constant(ignored, "array<string>"), F.col("token")))
-    return subjects.orderBy(F.desc("count"), "token").limit(MAX_SUBJECT_WORDS).toArrow()["token"].combine_chunks()
+def _fit(vectors: DataFrame, themes: int, seed: int) -> LDAModel:
+    """Online variational Bayes, in batches large enough that the iterations add up to the whole table or more.
+
+    A review names only a few subjects, and Spark's sparse default prior would lock them into the theme
+    of the random start. So the prior is flat, and the first batch all but replaces that start.
+    """
+    batch_share = min(1.0, max(1 / _ITERATIONS, _REVIEWS_PER_ITERATION / vectors.count()))
+    solver = LDA(
+        k=themes,
+        seed=seed,
+        maxIter=_ITERATIONS,
+        subsamplingRate=batch_share,
+        learningOffset=0.01,
+        docConcentration=[1.0],
+        optimizeDocConcentration=False,
+    )
+    return solver.fit(vectors)
 
 
 def _describe(model: LDAModel, subjects: pa.Array) -> list[list[str]]:
-    """Each theme's most relevant words (Sievert and Shirley, 2014), so that words common to all themes sink."""
+    """Each theme's most relevant words (Sievert and Shirley, 2014), so that words common to all themes sink.
+
+    A weight is about the number of mentions that a theme accounts for. Words without one are not listed.
+    """
     weights = model.topicsMatrix().toArray().T
-    within, overall = weights / weights.sum(axis=1, keepdims=True), weights.sum(axis=0) / weights.sum()
-    relevance = np.log(within) - _WEIGHT_OF_LIFT * np.log(overall)
-    return [subjects.take(np.argsort(-of_theme)[:WORDS_PER_THEME]).to_pylist() for of_theme in relevance]
+    relevance = np.log(weights) - _WEIGHT_OF_LIFT * np.log(weights.sum(axis=0))
+    descriptions = []
+    for of_theme, ranking in zip(weights, np.argsort(-relevance)):
+        mentioned = ranking[of_theme[ranking] >= min(1, of_theme.max())]
+        descriptions.append(subjects.take(mentioned[:WORDS_PER_THEME]).to_pylist())
+    return descriptions
 
 
 def theme_mix(scored: DataFrame, themes: int = THEMES, seed: int = 0) -> DataFrame:
@@ -98,18 +146,15 @@ def theme_mix(scored: DataFrame, themes: int = THEMES, seed: int = 0) -> DataFra
     A review counts under its strongest theme. Those that name no subject count under a null theme, so
     a category's rows add up to all its negative reviews.
     """
-    disapproving, approving = opinion_words(scored)
-    ignored = [*disapproving, *approving, *_FRAMING_WORDS, *StopWordsRemover.loadDefaultStopWords("english")]
-    with cached(_complaints(scored, disapproving)) as complaints:
-        subjects = _subject_words(complaints, ignored)
-        vectors = pin(complaints.select("category", Vocabulary(subjects).vector("complaints").alias("features")))
+    with cached(_complaints(scored)) as complaints:
+        subjects = _subject_words(complaints)
+        mentioned = F.array_join(F.flatten("complaints"), " ")
+        vectors = pin(complaints.select("category", Vocabulary(subjects).vector(mentioned).alias("features")))
 
     descriptions, theme = [], F.lit(None)
     if len(subjects):
         has_subject = F.size(F.unwrap_udt("features")["indices"]) > 0
-        # Online variational Bayes: each of its 20 iterations learns from a fresh quarter of the reviews.
-        solver = LDA(k=themes, seed=seed, subsamplingRate=0.25, learningOffset=1, optimizeDocConcentration=False)
-        model = solver.fit(vectors.where(has_subject))
+        model = _fit(vectors.where(has_subject), themes, seed)
         descriptions = _describe(model, subjects)
         vectors = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
         theme = F.when(has_subject, F.array_position("mix", F.array_max("mix")) - 1)

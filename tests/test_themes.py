@@ -40,6 +40,23 @@ def test_planted_themes_are_recovered_without_the_small_talk(spark):
     assert [(row["category"], row["review_count"]) for row in mix if row["theme_id"] is None] == [("Tours", 1)]
 
 
+def test_only_what_is_complained_about_is_a_subject(spark):
+    # Each text in its negative form. With the opinions swapped, it is a positive review.
+    forms = [
+        "The bed was {bad}.",
+        "Honestly the bed seemed {bad}!",
+        "The soup wasn't {good}. It was {bad}.",
+        "The view was {good}. The tea was not {bad}.",
+        "The bed was {bad}.",
+    ]
+    sides = {"negative": {"bad": "awful", "good": "lovely"}, "positive": {"bad": "lovely", "good": "awful"}}
+    texts = [(form.format(**opinions), band) for band, opinions in sides.items() for form in forms] * 20
+    rows = [{"review_id": "r", "review_text": text, "sentiment_category": band} for text, band in texts]
+    mix = rows_of(theme_mix(local_frame(spark, rows, SCORED), themes=2))
+    assert {word for row in mix for word in row["theme_words"] or []} == {"bed", "soup"}
+    assert [row["review_count"] for row in mix if row["theme_id"] is None] == [20]
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_every_negative_review_is_counted_once(spark, request, data):
     data_dir, counts = request.getfixturevalue(data), Counter()
