@@ -29,6 +29,9 @@ MAX_FEATURES = 50_000
 # Every iteration is a Spark job, and with fewer rows per task than this its cost is all in the tasks.
 ROWS_WORTH_A_TASK = 40_000
 
+# The tasks' gradients are summed in a tree, deep enough that no task adds up more than about this many.
+_GRADIENTS_PER_SUM = 100
+
 _CERTAIN_LOGIT = 40.0
 
 # Tells MLlib that there are three classes, even if the rows lack one of them.
@@ -58,13 +61,17 @@ def fit_models(examples: DataFrame, penalties: Sequence[float]) -> list[LinearMo
     vectors = examples.select(Vocabulary(features).vector(TOKENS).alias("features"), label)
 
     tasks = math.ceil(row_count / ROWS_WORTH_A_TASK)
-    if tasks < spark.sparkContext.defaultParallelism:
-        vectors = vectors.repartition(tasks)
+    depth = max(2, math.ceil(math.log(tasks, _GRADIENTS_PER_SUM)))
+    vectors = vectors.repartition(tasks) if tasks < spark.sparkContext.defaultParallelism else vectors.coalesce(tasks)
 
     def fit(penalty: float) -> LinearModel:
         # Without standardisation the penalty falls on the weights as stored, which keeps rare words in check.
         solver = LogisticRegression(
-            family="multinomial", maxIter=MAX_ITERATIONS, regParam=penalty, standardization=False
+            family="multinomial",
+            maxIter=MAX_ITERATIONS,
+            regParam=penalty,
+            standardization=False,
+            aggregationDepth=depth,
         )
         return _as_linear_model(spark, solver.fit(vectors), features)
 

@@ -33,9 +33,9 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def few_tasks(rows: DataFrame) -> DataFrame:
-    """Let each task read many files, ahead of a sketch.
+    """Let each task read many files, ahead of a sketch or another summary of fixed size.
 
-    Every task's sketch of a group is merged in one place, so their number should follow the size of
+    Every task's summary of a group is merged in one place, so their number should follow the size of
     the cluster and not that of the table.
     """
     spark = rows.sparkSession

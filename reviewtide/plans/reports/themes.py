@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reviewtide.functions.sentiment import is_negative_band
 from reviewtide.functions.text import distinct_words
 from reviewtide.functions.values import constant
-from reviewtide.operators.layout import cached, pin, spread
+from reviewtide.operators.layout import cached, few_tasks, pin, spread
 from reviewtide.operators.vocabulary import Vocabulary
 from reviewtide.sources.datasets import read_table
 
@@ -123,7 +123,7 @@ def _fit(vectors: DataFrame, themes: int, seed: int) -> LDAModel:
         docConcentration=[1.0],
         optimizeDocConcentration=False,
     )
-    return solver.fit(vectors)
+    return solver.fit(few_tasks(vectors))
 
 
 def _describe(model: LDAModel, subjects: pa.Array) -> list[list[str]]:
