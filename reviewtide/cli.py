@@ -321,7 +321,9 @@ def build_parser() -> argparse.ArgumentParser:
     samples.add_argument("--seed", type=int, default=0, help="another seed gives other reviews")
 
     report = command("report", "Show a report, or write it to a new folder.", _report, _report_options)
-    report.add_argument("name", choices=[report.__name__ for report in _REPORTS], metavar="NAME", help="%(choices)s")
+    report.add_argument("name", choices=[job.__name__ for job in _REPORTS], metavar="NAME", help="one of those below")
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
+    report.epilog = "reports:\n" + "\n".join(f"  {job.__name__:28}{job.__doc__}" for job in _REPORTS)
     checking = (_warehouse_options, _topic_options, _output_options)
     check = command("check-topic", "Report on the messages that a topic holds now.", _check_topic, *checking)
     check.add_argument("name", choices=_TOPIC_CHECKS, metavar="NAME", help="%(choices)s")
