@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reviewtide.functions.values import constant
 from reviewtide.operators.layout import few_tasks
 
-# In a join with repeats, a key with more rows than this on one side is cut into slices of about this size.
+# In a sliced join, a key with more rows than this on one side is cut into slices of about this size.
 ROWS_PER_SLICE = 10_000
 _MAX_SLICES = 4_096
 _MAX_HOT_KEYS = 100
@@ -40,39 +40,59 @@ def lacking_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def join_with_repeats(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """Inner join on a text ``key`` that both sides may repeat: k and m rows give k times m.
+def sliced_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """Like ``lookup``, for stored rows, of which a large part may be exact copies.
 
-    Adaptive execution judges skew by the bytes that go into a join, and here it is the result that
-    explodes. So a sketch finds each side's hottest keys, their rows are cut into slices, and every pair
-    of slices is joined on its own. Other keys are not affected. A row's slice is a hash of its content
-    and its input partition, which parts exact copies and is the same when a task is run again.
+    Adaptive execution judges skew by compressed bytes, and copies compress to almost nothing. So a sketch
+    counts the hottest keys first, their rows are cut into slices, and each slice gets the key's entry.
     """
-    left_slices, right_slices = _slices_of_hot_keys([left, right], key, rows_per_slice)
-    if not left_slices and not right_slices:
-        return left.join(right, key)
-
-    def slice_count(slices: Mapping[str, int]) -> Column:
-        return F.coalesce(constant(slices, "map<string, int>")[F.col(key)], F.lit(1))
+    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys]).cast("string")
+    (slices,) = _slices_of_hot_keys([rows], key, rows_per_slice)
+    if not slices:
+        return lookup(rows, table, keys, how)
+    rows = rows.withColumn("_slice", _own_slice(rows, key, slices))
+    return lookup(rows, table.withColumn("_slice", _every_slice(key, slices)), [*keys, "_slice"], how).drop("_slice")
 
-    def own_slice(rows: DataFrame, slices: Mapping[str, int]) -> Column:
-        drawn = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), slice_count(slices))
-        return F.when(slice_count(slices) > 1, drawn).otherwise(0)
 
-    def every_slice(slices: Mapping[str, int]) -> Column:
-        return F.explode(F.sequence(F.lit(0), slice_count(slices) - 1))
+def join_with_repeats(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Inner join on a text ``key`` that both sides may repeat: k and m rows give k times m.
 
-    left = left.withColumn("_left", own_slice(left, left_slices)).withColumn("_right", every_slice(right_slices))
-    right = right.withColumn("_right", own_slice(right, right_slices)).withColumn("_left", every_slice(left_slices))
+    Adaptive execution sees what goes into a join, and here it is the result that explodes. So the hottest
+    keys of both sides are cut into slices, and every pair of slices is joined on its own.
+    """
+    value = F.col(key)
+    of_left, of_right = _slices_of_hot_keys([left, right], value, rows_per_slice)
+    if not of_left and not of_right:
+        return left.join(right, key)
+    left = left.withColumn("_left", _own_slice(left, value, of_left))
+    right = right.withColumn("_right", _own_slice(right, value, of_right))
+    left = left.withColumn("_right", _every_slice(value, of_right))
+    right = right.withColumn("_left", _every_slice(value, of_left))
     return left.join(right, [key, "_left", "_right"]).drop("_left", "_right")
 
 
-def _slices_of_hot_keys(sides: Sequence[DataFrame], key: str, rows_per_slice: int) -> list[dict[str, int]]:
-    """For each side, how many slices its commonest keys need. Only that one column is read, and none of it shuffled."""
-    commonest = F.call_function("approx_top_k", F.col(key), F.lit(_MAX_HOT_KEYS))
-    sketches = [few_tasks(side.select(key).dropna()).agg(commonest).scalar() for side in sides]
+def _slices_of_hot_keys(sides: Sequence[DataFrame], key: Column, rows_per_slice: int) -> list[dict[str, int]]:
+    """For each side, how many slices its commonest keys need. Only the key is read."""
+    commonest = F.call_function("approx_top_k", F.col("key"), F.lit(_MAX_HOT_KEYS))
+    sketches = [few_tasks(side.select(key.alias("key")).dropna()).agg(commonest).scalar() for side in sides]
     found = sides[0].sparkSession.range(0, 1, 1, 1).select(*sketches).first()
     return [
         {value: min(math.ceil(rows / rows_per_slice), _MAX_SLICES) for value, rows in side if rows > rows_per_slice}
         for side in found
     ]
+
+
+def _slice_count(key: Column, slices: Mapping[str, int]) -> Column:
+    return F.coalesce(constant(slices, "map<string, int>")[key], F.lit(1))
+
+
+def _own_slice(rows: DataFrame, key: Column, slices: Mapping[str, int]) -> Column:
+    """A hash of the row and its input partition. It parts exact copies, and is the same when a task runs again."""
+    count = _slice_count(key, slices)
+    return F.when(count > 1, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), count)).otherwise(0)
+
+
+def _every_slice(key: Column, slices: Mapping[str, int]) -> Column:
+    return F.explode(F.sequence(F.lit(0), _slice_count(key, slices) - 1))

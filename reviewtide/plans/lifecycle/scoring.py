@@ -10,7 +10,7 @@ from reviewtide.functions.sentiment import probability_columns
 from reviewtide.functions.times import instant
 from reviewtide.models.linear import with_sentiment
 from reviewtide.models.store import MODEL_TABLE, current_model
-from reviewtide.operators.joins import join_with_repeats, lacking_key_in, lookup
+from reviewtide.operators.joins import join_with_repeats, lacking_key_in, sliced_lookup
 from reviewtide.operators.layout import measure, spread
 from reviewtide.plans.lifecycle.retraining import retrain
 from reviewtide.schemas import FEATURES
@@ -49,7 +49,7 @@ def score_missing(warehouse: Warehouse) -> DataFrame:
     model = current_model(warehouse)
     features, scored = warehouse.read("reviews_for_ml"), warehouse.table("processed_reviews")
     missing = measure(lacking_key_in(features.select(*_STORED_ROW).distinct(), scored.read(), _STORED_ROW))
-    return scored.append_and_read(model.score(lookup(features, missing, _STORED_ROW, "left_semi")))
+    return scored.append_and_read(model.score(sliced_lookup(features, missing, _STORED_ROW, "left_semi")))
 
 
 def predict_missing(warehouse: Warehouse, clock: datetime | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def predict_missing(warehouse: Warehouse, clock: datetime | None = None) -> Data
     features, predictions = warehouse.read("reviews_for_ml"), warehouse.table("review_predictions")
     missing = measure(lacking_key_in(features.select("review_id").distinct(), predictions.read(), ["review_id"]))
     inputs = features.select("review_id", "review_text", "rating", "review_length")
-    unpredicted = lookup(inputs, missing, ["review_id"], "left_semi").distinct()
+    unpredicted = sliced_lookup(inputs, missing, ["review_id"], "left_semi").distinct()
     return predictions.append_and_read(model.predict(unpredicted).withColumn("predicted_at", instant(clock)))
 
 

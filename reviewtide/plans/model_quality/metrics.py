@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewtide.functions.sentiment import is_class
 from reviewtide.functions.times import utc_date, utc_week
 from reviewtide.functions.values import is_finite
-from reviewtide.operators.joins import lookup
+from reviewtide.operators.joins import sliced_lookup
 from reviewtide.operators.layout import local_frame
 from reviewtide.operators.ranking import top_per_group
 from reviewtide.operators.running import running_totals
@@ -78,7 +78,7 @@ def _cases(predictions: DataFrame, features: DataFrame) -> DataFrame:
     labels = features.where(is_class()).groupBy("review_id").agg(F.count("*").alias("labelled"), *per_class)
     hits = F.coalesce(*[F.when(F.col("label") == name, F.col(name)) for name in CLASSES])
     return (
-        lookup(predictions.select("review_id", "probs"), labels, ["review_id"])
+        sliced_lookup(predictions.select("review_id", "probs"), labels, ["review_id"])
         .select(F.inline("probs"), "labelled", *CLASSES)
         .where(is_class("label") & F.col("prob").between(0, 1))
         .select("label", "prob", hits.alias("hits"), (F.col("labelled") - hits).alias("misses"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import stars
 from reviewtide.functions.times import WEEK
-from reviewtide.operators.joins import lookup
+from reviewtide.operators.joins import lookup, sliced_lookup
 from reviewtide.operators.layout import cached, measure, pin
 from reviewtide.operators.running import running_totals
 from reviewtide.sources.datasets import read_table
@@ -55,7 +55,7 @@ def standing_at_review(features: DataFrame) -> DataFrame:
             F.try_divide("week_stars_before", "week_count_before").alias("week_mean"),
         )
     )
-    return lookup(reviews, standing, ["product", "at"]).drop("at")
+    return sliced_lookup(reviews, standing, ["product", "at"]).drop("at")
 
 
 def adjusted_ratings(

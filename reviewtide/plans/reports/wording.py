@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import is_class, is_negative_band
 from reviewtide.functions.text import distinct_words, word_pairs
-from reviewtide.operators.joins import lookup
+from reviewtide.operators.joins import sliced_lookup
 from reviewtide.operators.layout import measure, spread
 from reviewtide.operators.ranking import top_per_group
 from reviewtide.schemas import CLASSES
@@ -61,15 +61,16 @@ def phrases_of_complaint(scored: DataFrame, count: int = 10) -> DataFrame:
     review = ["category", "review_id"]
     rows = scored.where(F.col("category").isNotNull())
     repeated = measure(rows.groupBy(*review).count().where(F.col("count") > 1).select(*review))
-    rows = rows.select(*review, "review_text", is_negative_band().alias("is_negative"))
+    rows = spread(rows.select(*review, "review_text", is_negative_band().alias("is_negative")))
+    marked = sliced_lookup(rows, repeated.withColumn("is_repeated", F.lit(True)), review, "left")
 
     def phrases(texts: DataFrame) -> DataFrame:
         pairs = F.array_distinct(word_pairs("review_text"))
         return texts.select(*review, "is_negative", F.explode(pairs).alias("phrase"))
 
-    of_single = phrases(lookup(spread(rows), repeated, review, "left_anti"))
+    of_single = phrases(marked.where(F.col("is_repeated").isNull()))
     of_repeated = (
-        phrases(lookup(rows, repeated, review, "left_semi").distinct())
+        phrases(marked.where("is_repeated").distinct())
         .groupBy(*review, "phrase")
         .agg(F.bool_or("is_negative").alias("is_negative"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewtide.functions.text import digest, text_length
 from reviewtide.functions.times import DAY, MINUTE, instant, seconds_between, time_slot
 from reviewtide.operators.gaps import find_gaps
-from reviewtide.operators.joins import lacking_key_in, lookup
+from reviewtide.operators.joins import lacking_key_in, sliced_lookup
 from reviewtide.operators.layout import measure
 from reviewtide.operators.messages import archived_as_reviews
 from reviewtide.schemas import UNKNOWN_LABEL, UNKNOWN_LOCATION
@@ -66,7 +66,7 @@ def missed_features(raw: DataFrame, features: DataFrame, now: Column) -> DataFra
     """
     missing = measure(lacking_key_in(raw.select("review_id").distinct(), features, ["review_id"]))
     return (
-        lookup(archived_as_reviews(raw), missing, ["review_id"], "left_semi")
+        sliced_lookup(archived_as_reviews(raw), missing, ["review_id"], "left_semi")
         .distinct()
         .withColumns(
             {

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewtide.functions.times import MINUTE, time_slot
-from reviewtide.operators.joins import lookup
+from reviewtide.operators.joins import sliced_lookup
 from reviewtide.operators.layout import cached
 from reviewtide.schemas import BIGINT, STRING, TIMESTAMP, columns
 from reviewtide.sources.datasets import scratch_warehouse, stream_table
@@ -92,7 +92,7 @@ def _counted(sessions: DataFrame, activity: DataFrame) -> DataFrame:
     first, last = sessions.agg(F.min(opens_in), F.max(ends_in)).first()
     slots = sessions.select(*_SESSION, F.explode(F.sequence(opens_in, ends_in)).alias("slot"))
     return (
-        lookup(activity.where(F.col("slot").between(first, last)), slots, ["username", "slot"])
+        sliced_lookup(activity.where(F.col("slot").between(first, last)), slots, ["username", "slot"])
         .groupBy(*_SESSION)
         .agg(
             F.count("*").alias("row_count"),

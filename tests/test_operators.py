@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewtide.operators.flushes import cut_into_batches
-from reviewtide.operators.joins import having_key_in, join_with_repeats, lacking_key_in, lookup
+from reviewtide.operators.joins import having_key_in, join_with_repeats, lacking_key_in, lookup, sliced_lookup
 from reviewtide.operators.layout import local_frame
 from reviewtide.operators.lexicon import Lexicon
 from reviewtide.operators.running import exact_median, number_rows, running_totals
@@ -205,3 +205,18 @@ def test_exact_copies_of_a_hot_row_are_joined_by_several_tasks(spark):
         joined = join_with_repeats(copies, spark.range(2).withColumn("key", F.lit("hot")), "key", rows_per_slice=10)
         rows_by_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
     assert sum(rows_by_task.values()) == 800 and len(rows_by_task) > 4
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_slicing_spreads_copies_and_changes_no_lookup(spark, how):
+    # Three hot keys: one in the table, one with a null in it, and one that the table lacks.
+    number = F.when(F.col("id") % 4 < 3, F.col("id") % 4).otherwise(F.col("id"))
+    rows = spark.range(0, 800, 1, 20).select(F.nullif(number, F.lit(1)).alias("number"), F.lit("a").alias("text"))
+    entries = [(0, "a", 1), (None, "a", 2), (7, "a", 3), (2, "b", 4)]
+    table = spark.createDataFrame(entries, "number int, text string, entry long")
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        sliced = sliced_lookup(rows, table, ["number", "text"], how, rows_per_slice=10)
+        assert_same_rows(sliced, lookup(rows, table, ["number", "text"], how))
+        placed = sliced.withColumn("task", F.spark_partition_id()).collect()
+    hot_key = 2 if how == "left_anti" else 0
+    assert len({row.task for row in placed if row.number == hot_key}) > 4
