@@ -57,9 +57,12 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Write a short text file into the folder."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._files.create((self / name)._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
