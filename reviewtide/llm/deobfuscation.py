@@ -149,6 +149,8 @@ def _lattice(written: str) -> Iterator[list[tuple[str, int | None, float]]]:
             arcs.append(("", None, _SEPARATOR_AMONG_SINGLES if among_singles else _SEPARATOR))
         if character == last:
             arcs.append(("", None, _REPEATED if character in (second_last, following) else _DOUBLED))
+        elif character == second_last and character.isalnum() and not last.isalnum():
+            arcs.append(("", None, _REPEATED))
         yield arcs
 
 

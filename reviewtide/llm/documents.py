@@ -39,6 +39,11 @@ def disclose(enclosed: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return enclosed.select(*[value.alias(name) for name, value in columns.items()])
 
 
+def once(columns: Mapping[str, Column]) -> Column:
+    """Costly columns for a ``select``, through a generator, so that no later filter or use computes them again."""
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+
+
 def with_verdict(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
     """Add ``score``, and ``predicted``: 1 from ``threshold`` on, and 0 below."""
     return documents.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -13,10 +13,23 @@ from pyspark.sql import functions as F
 
 from reviewtide.llm.decontamination import find_contamination
 from reviewtide.llm.documents import in_fold
+from reviewtide.llm.html_text import extract_main_text
+from reviewtide.llm.language_model import score_texts, train_language_model
 from reviewtide.llm.packing import SequenceLimits, pack_examples
+from reviewtide.llm.quality_classifier import score_quality, train_quality
+from reviewtide.llm.quality_rules import STYLE_RULES, apply_cascade, is_repetitive, is_too_short, plan_cascade
 from reviewtide.llm.simhash import near_duplicates
 from reviewtide.llm.substrings import remove_repeated_passages
 from reviewtide.llm.toxicity import score_toxicity, train_toxicity
+from reviewtide.llm.url_filter import UrlRule, judge_urls, label_by_host_words, train_url_model
+
+URL_RULES = (
+    UrlRule("allow", "org/"),
+    UrlRule("block", "example.org/es/"),
+    UrlRule("block", "example.org/en/1"),
+    UrlRule("allow", "com/fr/"),
+    UrlRule("block", "com/de/"),
+)
 
 # Plain text may be cut anywhere, so a sequence is filled up once more than 1/128 of it would be padding.
 SEQUENCE_LIMITS = SequenceLimits(tokens=1024, segments=128)
@@ -27,12 +40,35 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block for every page's URL. The trees learn from the URLs whose hosts give themselves away."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, train_url_model(label_by_host_words(pages)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a unigram and a trigram model of nine folds out of ten."""
+    documents, held_out = _texts(spark, data_dir), in_fold(10, 0)
+    model = train_language_model(documents.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens")
+    scored = score_texts(documents, model).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, in hexadecimal, and the smallest id among its near duplicates."""
     classes = near_duplicates(_texts(spark, data_dir), shingle_words=3, max_distance=3)
     return classes.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learnt from the labels of two folds out of three."""
+    documents, held_out = _texts(spark, data_dir), in_fold(3, 1)
+    model = train_quality(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learnt from the labels of four folds out of five."""
     documents, held_out = _texts(spark, data_dir), in_fold(5, 0)
@@ -48,6 +84,15 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
+def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures, and whether it passes both the base rules, read off them, and the cascade."""
+    documents = _texts(spark, data_dir)
+    judged = apply_cascade(documents, plan_cascade(documents, STYLE_RULES), with_measures=True)
+    failed = is_too_short(F.col("n_words")) | is_repetitive(F.col("n_words"), F.col("n_repeat_words"))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *measures, failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     pieces = pack_examples(_texts(spark, data_dir), SEQUENCE_LIMITS, max_padding=MAX_PADDING)
@@ -55,6 +100,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 20-word passages that occurred earlier, and a digest of the rest."""
     cleaned = remove_repeated_passages(_texts(spark, data_dir), window_words=20)
