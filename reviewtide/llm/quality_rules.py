@@ -7,13 +7,14 @@ Everything here is a Spark SQL expression, and nothing is shuffled.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.llm.documents import WORD, disclose, enclose, once
+from reviewtide.llm.documents import WORD
 from reviewtide.operators.layout import spread, with_column_once
 
 _WINDOW_WORDS = 8
@@ -124,9 +125,10 @@ def plan_cascade(
     rows the order stays as given.
     """
     texts = documents.select("text")
-    sample = _with_words(texts.sample(min(sample_size / max(texts.count(), 1), 1.0), seed=0))
+    sample, text, words = _with_words(texts.sample(min(sample_size / max(texts.count(), 1), 1.0), seed=0))
     clock = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
-    trials = sample.select(*[F.array(clock, _verdict(rule).cast("long"), clock).alias(rule.name) for rule in rules])
+    timed = [F.array(clock, _verdict(rule, text, words).cast("long"), clock).alias(rule.name) for rule in rules]
+    trials = sample.select(*timed)
     patterns = (
         trials.groupBy(F.array(*[trials[rule.name][1] for rule in rules]))
         .agg(F.count("*"), F.array(*[F.sum(trials[rule.name][2] - trials[rule.name][0]) for rule in rules]))
@@ -156,29 +158,28 @@ def apply_cascade(documents: DataFrame, plan: Sequence[Estimate], with_measures:
     Every row comes back with its other columns; those named like a result are replaced. A null text is empty,
     and so too short. Texts count whole, however long. Equal texts get equal results, and no rows give no rows.
     """
-    rows = _with_words(spread(documents))
-    first = F.coalesce(*[F.when(_verdict(step.rule), step.rule.name) for step in plan], F.lit(None).cast("string"))
-    found = {"rejected_by": first}
+    rows, text, words = _with_words(spread(documents))
+    rejections = [F.when(_verdict(step.rule, text, words), step.rule.name) for step in plan]
+    results = {"rejected_by": F.coalesce(*rejections, F.lit(None).cast("string"))}
     if with_measures:
-        text, words = F.col("text"), F.col("words")
-        found |= {
+        results |= {
             "n_words": F.size(words).cast("long"),
             "word_chars": count_word_characters(words),
             "n_symbols": count_symbols(text),
             "n_dup_lines": count_duplicate_lines(text),
             "n_repeat_words": count_repeated_words(words),
         }
-    results = {name: F.col(name) for name in found}
-    return disclose(rows.select("row", once(found)), results | {"kept": F.col("rejected_by").isNull()})
+    return rows.withColumns(results).withColumn("kept", F.col("rejected_by").isNull()).drop(words)
 
 
-def _with_words(documents: DataFrame) -> DataFrame:
-    rows = enclose(documents, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return with_column_once(rows, "words", F.regexp_extract_all("text", F.lit(WORD), 0))
+def _with_words(documents: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """The rows with their words split once, under a name that no other column has; their text; and those words."""
+    text, name = F.coalesce(F.col("text").cast("string"), F.lit("")), f"words_{uuid.uuid4().hex}"
+    return with_column_once(documents, name, F.regexp_extract_all(text, F.lit(WORD), 0)), text, F.col(name)
 
 
-def _verdict(rule: Rule) -> Column:
-    return F.coalesce(rule.rejects(F.col("text"), F.col("words")), F.lit(False))
+def _verdict(rule: Rule, text: Column, words: Column) -> Column:
+    return F.coalesce(rule.rejects(text, words), F.lit(False))
 
 
 def _worded_lines(text: Column) -> Column:
