@@ -23,15 +23,15 @@ from reviewtide.llm.tasks import blocks, map_batches, map_texts, settle
 from reviewtide.llm.words import NO_PUNCTUATION, Words, find_sorted, hash_spans, run_heads
 from reviewtide.operators.layout import spread
 
-_STEM_BYTES = (4, 5, 6, 7, 8)
+_STEM_BYTES = range(4, 11)
 
-# A cue must be commoner in toxic texts by this G statistic, which chance reaches about once in 10,000.
-_MIN_EVIDENCE = 15.0
+# A cue must be commoner in toxic texts by this G statistic, which chance reaches about once in 200.
+_MIN_EVIDENCE = 8.0
 
 # Every cue is treated as if it had also been seen so many times in clean texts.
-_DOUBT = 3.0
-_ROUNDS = 400
-_STEP = 0.1
+_DOUBT = 2.5
+_ROUNDS = 200
+_STEP = 0.25
 
 
 @dataclass(frozen=True)
