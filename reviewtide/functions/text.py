@@ -10,19 +10,24 @@ from reviewtide.functions.values import as_column
 _LETTER = r"\p{L}"
 
 
-def _lowered(text: Column | str) -> Column:
-    # The lower case of the dotted capital I ends in a combining mark, which would cut its word in two.
-    return F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("İ"), F.lit("i")))
+def _lowered(text: Column | str, gap: str) -> Column:
+    """The words in lower case, with a space for each match of ``gap``.
+
+    The gaps go first, because the lower case of a Greek sigma depends on what follows it. The lower case of
+    the dotted capital I ends in a combining mark, which is no letter.
+    """
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), gap, " ")
+    return F.lower(F.replace(spaced, F.lit("İ"), F.lit("i")))
 
 
 def words(text: Column | str) -> Column:
     """The maximal runs of Unicode letters in ``text``, lower-cased and in order. Null text has none."""
-    return F.regexp_extract_all(_lowered(text), F.lit(f"{_LETTER}+"), 0)
+    return F.array_remove(F.split(spaced_words(text), " "), "")
 
 
 def spaced_words(text: Column | str) -> Column:
     """The same words as one string, with one or more spaces between them. It is far cheaper to move than a list."""
-    return F.regexp_replace(_lowered(text), f"[^{_LETTER} ]", " ")
+    return _lowered(text, f"[^{_LETTER} ]")
 
 
 def distinct_words(text: Column | str) -> Column:
@@ -36,7 +41,7 @@ def distinct_tokens(spaced: Column | str) -> Column:
 
 def word_pairs(text: Column | str) -> Column:
     """Each two consecutive words of ``text``, whatever lies between them, joined by a space."""
-    single_spaced = F.regexp_replace(_lowered(text), f"[^{_LETTER}]+", " ")
+    single_spaced = _lowered(text, f"[^{_LETTER}]+")
     # At the start of each word, look ahead over two words but move on by one, so that the pairs overlap.
     return F.regexp_extract_all(single_spaced, F.lit("(?<![^ ])(?=([^ ]++ [^ ]++))[^ ]++"), 1)
 

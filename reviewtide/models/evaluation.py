@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import class_index, likeliest_class, softmax
 from reviewtide.functions.values import share_true
-from reviewtide.models.linear import LinearModel, logits_in
+from reviewtide.models.linear import TOKENS, LinearModel, logits_in
+from reviewtide.operators.lexicon import Lexicon
+from reviewtide.schemas import WEIGHT_COLUMNS
 
 # Keeps one confident mistake from making the log loss infinite.
 MIN_PROBABILITY = 1e-15
 
-_MODELS_PER_PASS = 8
+MODELS_PER_PASS = 8
 
 
 def evaluate(models: Mapping[int, LinearModel], examples: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def evaluate(models: Mapping[int, LinearModel], examples: DataFrame) -> DataFram
     Several models share each pass over the rows.
     """
     keys = list(models)
-    passes = [keys[first : first + _MODELS_PER_PASS] for first in range(0, len(keys), _MODELS_PER_PASS)]
+    passes = [keys[first : first + MODELS_PER_PASS] for first in range(0, len(keys), MODELS_PER_PASS)]
     outcomes = reduce(DataFrame.unionByName, [_logits({key: models[key] for key in part}, examples) for part in passes])
 
     logits = logits_in("logits")
@@ -39,8 +41,29 @@ def evaluate(models: Mapping[int, LinearModel], examples: DataFrame) -> DataFram
 
 def _logits(models: Mapping[int, LinearModel], examples: DataFrame) -> DataFrame:
     """One row per example and model."""
-    outcomes = []
+    large = {key: model for key, model in models.items() if model.lexicon.inline is None}
+    joined = {key: model for key, model in large.items() if not model.lexicon.has_buckets}
+    logits = {}
+    if joined:
+        examples = _with_joined_sums(list(joined.values()), examples)
+        for index, (key, model) in enumerate(joined.items()):
+            sums = logits_in("_sums", first=index * len(WEIGHT_COLUMNS))
+            logits[key] = F.array(*[of_tokens + numeric for of_tokens, numeric in zip(sums, model.numeric_logits)])
     for index, (key, model) in enumerate(models.items()):
-        examples = model.with_logits(examples, f"_logits_{index}")
-        outcomes.append(F.struct(F.lit(key).cast("long").alias("model"), F.col(f"_logits_{index}").alias("logits")))
+        if key not in joined:
+            examples, logits[key] = model.with_logits(examples, f"_logits_{index}"), F.col(f"_logits_{index}")
+    outcomes = [F.struct(F.lit(key).cast("long").alias("model"), own.alias("logits")) for key, own in logits.items()]
     return examples.select("sentiment_bias", F.inline(F.array(*outcomes)))
+
+
+def _with_joined_sums(models: Sequence[LinearModel], examples: DataFrame) -> DataFrame:
+    """Add ``_sums``, three for each model, through one join with all their weights side by side."""
+    numbered = [model.weights.withColumn("model", F.lit(index)) for index, model in enumerate(models)]
+    weights = {
+        f"{name}_{index}": F.sum(F.when(F.col("model") == index, F.col(name)).otherwise(0.0))
+        for index in range(len(models))
+        for name in WEIGHT_COLUMNS
+    }
+    entries = reduce(DataFrame.union, numbered).groupBy("feature")
+    entries = entries.agg(*[weight.alias(name) for name, weight in weights.items()])
+    return Lexicon(entries, max_inline=0).with_sums(examples, TOKENS, list(weights), "_sums")

@@ -11,6 +11,7 @@ the whole model, encoding included:
 ``_stars_<n>``      1 if the rating is n, from 1 to 5; ``_stars_none`` for any other
 ``_size_<n>``       1 if the length has n binary digits; ``_size_none`` without a length
 a word              1 if the text has it, however often
+``_hash_<n>``       1 if the text has a word without a row, whose CRC-32 modulo 2^17 is n
 ==================  =====================================================================
 """
 
@@ -53,9 +54,9 @@ def with_tokens(rows: DataFrame, text_only: bool = False) -> DataFrame:
     return rows.withColumn(TOKENS, F.concat_ws(" ", *tokens))
 
 
-def logits_in(column: str) -> list[Column]:
+def logits_in(column: str, first: int = 0) -> list[Column]:
     """The three logits that ``LinearModel.with_logits`` put into ``column``."""
-    return [F.col(column)[index] for index in range(len(CLASSES))]
+    return [F.col(column)[first + index] for index in range(len(CLASSES))]
 
 
 class LinearModel:
@@ -64,7 +65,7 @@ class LinearModel:
     def __init__(self, weights: DataFrame, version: int | None = None, max_inline: int = MAX_INLINE_ENTRIES):
         self.weights = weights.select(*WEIGHTS.names)
         self.version = version
-        self.lexicon = Lexicon(self.weights, max_inline=max_inline)
+        self.lexicon = Lexicon(self.weights, max_inline=max_inline, hashed=True)
 
     @classmethod
     def from_matrix(cls, spark: SparkSession, features: pa.Array, weights: np.ndarray) -> LinearModel:

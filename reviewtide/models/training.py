@@ -7,24 +7,26 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import class_index, is_class
 from reviewtide.models.linear import INTERCEPT, TOKENS, LinearModel, with_tokens
+from reviewtide.operators.joins import lookup
 from reviewtide.operators.layout import cached, spread
-from reviewtide.operators.vocabulary import Vocabulary, rows_per_token
+from reviewtide.operators.vocabulary import Vocabulary, bucket_of, rows_per_token
 from reviewtide.schemas import CLASSES
 from reviewtide.session import map_concurrently
 
 MAX_ITERATIONS = 20
 DEFAULT_PENALTY = 0.001
 
-# A token gets a weight if this many training rows have it. The solver holds all weights in memory on
-# every executor, so their number is a fixed part of the model's design: the commonest tokens get them.
+# The solver holds all weights in memory on every executor, so their number is bounded, but no word is dropped.
+# The commonest words that are in enough rows get a weight each, and all others share the weights of hash buckets.
 MIN_TOKEN_ROWS = 5
-MAX_FEATURES = 50_000
+OWN_WEIGHTS = 100_000
 
 # Every iteration is a Spark job, and with fewer rows per task than this its cost is all in the tasks.
 ROWS_WORTH_A_TASK = 40_000
@@ -53,12 +55,12 @@ def train(features: DataFrame, penalty: float = DEFAULT_PENALTY, text_only: bool
     return model
 
 
-def fit_models(examples: DataFrame, penalties: Sequence[float]) -> list[LinearModel]:
+def fit_models(examples: DataFrame, penalties: Sequence[float], own_weights: int = OWN_WEIGHTS) -> list[LinearModel]:
     """One model per penalty from labelled rows that have their tokens. Nothing else influences the models."""
     spark = examples.sparkSession
-    row_count, features = _choose_features(examples)
+    row_count, features = _choose_features(examples, own_weights)
     label = class_index().cast("double").alias("label", metadata=_LABEL_METADATA)
-    vectors = examples.select(Vocabulary(features).vector(TOKENS).alias("features"), label)
+    vectors = examples.select(Vocabulary(features, hashed=True).vector(TOKENS).alias("features"), label)
 
     tasks = math.ceil(row_count / ROWS_WORTH_A_TASK)
     depth = max(2, math.ceil(math.log(tasks, _GRADIENTS_PER_SUM)))
@@ -79,19 +81,19 @@ def fit_models(examples: DataFrame, penalties: Sequence[float]) -> list[LinearMo
         return map_concurrently(spark, fit, penalties)
 
 
-def _choose_features(examples: DataFrame) -> tuple[int, pa.Array]:
-    """The number of rows, and the tokens that get a weight. The intercept, which every row has, comes first."""
+def _choose_features(examples: DataFrame, own_weights: int) -> tuple[int, pa.Array]:
+    """The number of rows, and the features: the intercept, the tokens with own weights, and the others' buckets."""
     token, rows = F.col("token"), F.col("count")
-    counts = (
-        rows_per_token(examples, TOKENS)
-        .where((rows >= MIN_TOKEN_ROWS) | (token == INTERCEPT))
-        .orderBy(token != INTERCEPT, rows.desc(), token)
-        .limit(MAX_FEATURES)
-        .toArrow()
-    )
-    if not counts.num_rows:
+    is_word = ~token.startswith("_")
+    with cached(rows_per_token(examples, TOKENS)) as counts:
+        common = counts.where(is_word & (rows >= MIN_TOKEN_ROWS)).orderBy(rows.desc(), token).limit(own_weights)
+        buckets = lookup(counts.where(is_word), common, ["token"], "left_anti").groupBy(bucket_of(token).alias("token"))
+        chosen = counts.where(~is_word).union(common).union(buckets.agg(F.sum(rows))).toArrow()
+    if not chosen.num_rows:
         raise NoTrainingRowsError(f"Cannot train: no row is labelled exactly as one of {', '.join(CLASSES)}.")
-    return counts["count"][0].as_py(), counts["token"].combine_chunks()
+    chosen = chosen.append_column("is_other", pc.not_equal(chosen["token"], INTERCEPT))
+    chosen = chosen.sort_by([("is_other", "ascending"), ("count", "descending"), ("token", "ascending")])
+    return chosen["count"][0].as_py(), chosen["token"].combine_chunks()
 
 
 def _as_linear_model(spark: SparkSession, fitted: LogisticRegressionModel, features: pa.Array) -> LinearModel:

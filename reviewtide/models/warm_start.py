@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import class_index, softmax
-from reviewtide.functions.text import distinct_tokens
+from reviewtide.functions.text import digest
 from reviewtide.models.linear import TOKENS, LinearModel, logits_in, with_tokens
 from reviewtide.models.training import ROWS_WORTH_A_TASK, training_set
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.layout import cached, pin, spread
-from reviewtide.operators.vocabulary import find_tokens
+from reviewtide.operators.vocabulary import Vocabulary
 from reviewtide.schemas import WEIGHT_COLUMNS
 
 STEPS = 20
@@ -47,7 +47,7 @@ def _descend_in_memory(model: LinearModel, examples: DataFrame, steps: int, lear
     weights = np.array([entries[name] for name in WEIGHT_COLUMNS])
     fixed = [logit.alias(name) for name, logit in zip(WEIGHT_COLUMNS, model.numeric_logits)]
     rows = examples.select(TOKENS, class_index().alias("label"), *fixed)
-    with cached(_as_blocks(rows, model.lexicon.vocabulary.known)) as blocks:
+    with cached(_as_blocks(rows, model.lexicon.vocabulary)) as blocks:
         row_count = blocks.agg(F.sum("rows")).first()[0]
         if row_count:
             blocks = blocks.coalesce(math.ceil(row_count / ROWS_WORTH_A_TASK))
@@ -56,7 +56,7 @@ def _descend_in_memory(model: LinearModel, examples: DataFrame, steps: int, lear
     return LinearModel.from_matrix(examples.sparkSession, entries["feature"], weights)
 
 
-def _as_blocks(rows: DataFrame, known: pa.Array) -> DataFrame:
+def _as_blocks(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Pack each batch of rows into one value, so that the steps convert nothing row by row.
 
     A block has how many known tokens each row has, their positions row after row, the labels and the fixed logits.
@@ -64,7 +64,7 @@ def _as_blocks(rows: DataFrame, known: pa.Array) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, positions = find_tokens(batch.column(0), known)
+            owners, positions = vocabulary.find(batch.column(0))
             labels, *fixed = (column.to_numpy() for column in batch.columns[1:])
             block = io.BytesIO()
             np.savez(block, np.bincount(owners, minlength=len(batch)), positions.astype(np.int32), labels, fixed)
@@ -104,10 +104,13 @@ def _descend_by_join(model: LinearModel, examples: DataFrame, steps: int, learni
     with cached(examples):
         row_count = examples.count()
         for _ in range(steps if row_count else 0):
-            gradient = (
+            of_text = (
                 model.with_logits(examples, "_logits")
-                .select(TOKENS, F.array(*errors).alias("errors"))
-                .select(F.explode(distinct_tokens(TOKENS)).alias("feature"), "errors")
+                .groupBy(digest(TOKENS).alias("_text"))
+                .agg(F.array(*[F.sum(error) for error in errors]).alias("errors"))
+            )
+            gradient = (
+                lookup(model.lexicon.tokens_by_text(examples, TOKENS), of_text, ["_text"])
                 .groupBy("feature")
                 .agg(F.array(*[F.sum(error) for error in logits_in("errors")]).alias("gradient"))
             )

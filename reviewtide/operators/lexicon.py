@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.text import digest, distinct_tokens
 from reviewtide.operators.joins import lookup
-from reviewtide.operators.vocabulary import Vocabulary
+from reviewtide.operators.vocabulary import BUCKET_PREFIX, Vocabulary, bucket_of
 
 # The most entries that are sent to every task. A larger table is joined.
 MAX_INLINE_ENTRIES = 262_144
@@ -22,10 +22,14 @@ class Lexicon:
     """A table with one row per token: the token in its first column, and what is known about it after.
 
     A small table is looked up inside the scan, with no shuffle. A large one gives the same results through
-    a join. Lists come in the ascending order of the column ``order``, and then of the token.
+    a join. Lists come in the ascending order of the column ``order``, and then of the token. If ``hashed``,
+    a word without an entry gets that of its bucket, where there is one.
     """
 
-    def __init__(self, entries: DataFrame, order: str | None = None, max_inline: int = MAX_INLINE_ENTRIES):
+    def __init__(
+        self, entries: DataFrame, order: str | None = None, max_inline: int = MAX_INLINE_ENTRIES, hashed: bool = False
+    ):
+        self._hashed = hashed
         self.entries = entries
         self.max_inline = max_inline
         self._token = entries.columns[0]
@@ -39,7 +43,11 @@ class Lexicon:
 
     @cached_property
     def vocabulary(self) -> Vocabulary:
-        return Vocabulary(self.inline[self._token].combine_chunks())
+        return Vocabulary(self.inline[self._token].combine_chunks(), self._hashed)
+
+    @cached_property
+    def has_buckets(self) -> bool:
+        return self._hashed and not self.entries.where(F.col(self._token).startswith(BUCKET_PREFIX)).isEmpty()
 
     def with_sums(self, rows: DataFrame, tokens: str, values: Sequence[str], name: str) -> DataFrame:
         """Add an array with the sum of each of the columns ``values`` over the row's distinct known tokens."""
@@ -47,7 +55,7 @@ class Lexicon:
             matrix = np.array([self.inline[value].to_numpy() for value in values], dtype=float)
             return rows.withColumn(name, self.vocabulary.sums(tokens, matrix))
         sums = F.array(*[F.sum(value).cast("double") for value in values])
-        return self._by_join(rows, tokens, name, sums, F.array_repeat(F.lit(0.0), len(values)))
+        return self.with_aggregates(rows, tokens, {name: (sums, F.array_repeat(F.lit(0.0), len(values)))})
 
     def with_list(self, rows: DataFrame, tokens: str, value: str, name: str, limit: int | None = None) -> DataFrame:
         """Add the column ``value`` of the row's distinct known tokens as a list, or of the first ``limit`` of them."""
@@ -55,11 +63,26 @@ class Lexicon:
             return rows.withColumn(name, self.vocabulary.listed(tokens, self.inline[value].combine_chunks(), limit))
         ordered = F.sort_array(F.collect_list(F.struct(*self._order, F.col(value).alias("_value"))))["_value"]
         nothing = F.array().cast(f"array<{self.entries.schema[value].dataType.simpleString()}>")
-        return self._by_join(rows, tokens, name, ordered if limit is None else F.slice(ordered, 1, limit), nothing)
+        listed = ordered if limit is None else F.slice(ordered, 1, limit)
+        return self.with_aggregates(rows, tokens, {name: (listed, nothing)})
 
-    def _by_join(self, rows: DataFrame, tokens: str, name: str, aggregate: Column, default: Column) -> DataFrame:
-        """Aggregate the entries of each distinct text, and hand the result to the rows that have the text."""
+    def with_aggregates(self, rows: DataFrame, tokens: str, results: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+        """Add, for each name, an aggregate of the entries of the row's tokens, or a default if it has none.
+
+        This is the join, which reads ``rows`` twice. So ask for all results at once, and not one after another.
+        """
+        matches = lookup(self.tokens_by_text(rows, tokens), self.entries, [self._token])
+        found = matches.groupBy("_text").agg(*[aggregate.alias(name) for name, (aggregate, _) in results.items()])
+        filled = {name: F.coalesce(name, default) for name, (_, default) in results.items()}
         keyed = rows.withColumn("_text", digest(tokens))
-        occurrences = keyed.select("_text", F.explode(distinct_tokens(tokens)).alias(self._token))
-        found = lookup(occurrences.distinct(), self.entries, [self._token]).groupBy("_text").agg(aggregate.alias(name))
-        return lookup(keyed, found, ["_text"], "left").withColumn(name, F.coalesce(name, default)).drop("_text")
+        return lookup(keyed, found, ["_text"], "left").withColumns(filled).drop("_text")
+
+    def tokens_by_text(self, rows: DataFrame, tokens: str) -> DataFrame:
+        """The ``digest`` of each distinct text, as ``_text``, with each token under which it is looked up."""
+        token = F.col(self._token)
+        found = rows.select(digest(tokens).alias("_text"), F.explode(distinct_tokens(tokens)).alias(self._token))
+        if self.has_buckets:
+            found = lookup(found, self.entries.select(token, F.lit(True).alias("_listed")), [self._token], "left")
+            entry = F.when(F.col("_listed") | token.startswith("_"), token).otherwise(bucket_of(token))
+            found = found.select("_text", entry.alias(self._token))
+        return found.distinct()

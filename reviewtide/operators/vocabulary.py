@@ -8,6 +8,7 @@ times as fast. It needs no shuffle, and it works on streams.
 from __future__ import annotations
 
 import sys
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SPARSE_VECTOR = 0
 
+# A word without an entry of its own may count as the entry ``_hash_<n>``, where n is its CRC-32 modulo this.
+# Saved models depend on the number. Tokens that begin with an underscore are no words and are never hashed.
+HASH_BUCKETS = 1 << 17
+BUCKET_PREFIX = "_hash_"
+
+
+def bucket_of(word: Column) -> Column:
+    return F.concat(F.lit(BUCKET_PREFIX), F.crc32(word.cast("binary")) % HASH_BUCKETS)
+
 
 def _distinct_hits(split: pa.ListArray, positions: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of row number and token position, in that order, as two arrays."""
@@ -33,29 +43,41 @@ def _distinct_hits(split: pa.ListArray, positions: pa.Array, size: int) -> tuple
     return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(size, 1))
 
 
-def find_tokens(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Inside a task: for each distinct ``known`` token of each text, the text's number and the token's position."""
-    split = pc.ascii_split_whitespace(texts)
-    return _distinct_hits(split, pc.index_in(split.flatten(), known), len(known))
-
-
 def _per_row(owners: np.ndarray, values: pa.Array, rows: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows + 1)).astype(np.int32), values)
 
 
 class Vocabulary:
-    """Numbered tokens. A token counts once however often a row has it."""
+    """Numbered tokens. A token counts once however often a row has it.
+
+    If ``hashed``, an unknown word counts as its bucket, where that is among the tokens.
+    """
 
-    def __init__(self, tokens: pa.Array):
+    def __init__(self, tokens: pa.Array, hashed: bool = False):
         # Splitting yields empty strings, which must match nothing.
         self.known = pc.if_else(pc.equal(tokens, ""), None, tokens)
+        self._buckets = None
+        if hashed and pc.any(pc.starts_with(tokens, BUCKET_PREFIX)).as_py():
+            names = pa.array([f"{BUCKET_PREFIX}{number}" for number in range(HASH_BUCKETS)])
+            self._buckets = pc.index_in(names, self.known)
+
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Inside a task: for each distinct known token of each text, the text's number and the token's position."""
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        positions = pc.index_in(coded.dictionary, self.known)
+        if self._buckets is not None:
+            is_unknown_word = pc.and_(positions.is_null(), pc.match_substring_regex(coded.dictionary, "^[^_]"))
+            unknown = coded.dictionary.filter(is_unknown_word).to_pylist()
+            numbers = pa.array([zlib.crc32(word.encode()) % HASH_BUCKETS for word in unknown], pa.int32())
+            positions = pc.replace_with_mask(positions, is_unknown_word, self._buckets.take(numbers))
+        return _distinct_hits(split, positions.take(coded.indices), len(self.known))
 
     def sums(self, tokens: Column | str, values: np.ndarray) -> Column:
         """An array with, for each row of ``values``, its sum over the positions of the row's tokens."""
-        known = self.known
 
         def sums(texts: pa.Array) -> pa.Array:
-            owners, positions = find_tokens(texts, known)
+            owners, positions = self.find(texts)
             totals = np.column_stack([np.bincount(owners, of_token[positions], len(texts)) for of_token in values])
             bounds = np.arange(len(texts) + 1, dtype=np.int32) * len(values)
             return pa.ListArray.from_arrays(bounds, totals.astype(float).ravel())
@@ -64,10 +86,9 @@ class Vocabulary:
 
     def listed(self, tokens: Column | str, values: pa.Array, limit: int | None = None) -> Column:
         """The entries of ``values`` at the positions of the row's tokens, in the vocabulary's order."""
-        known = self.known
 
         def listed(texts: pa.Array) -> pa.Array:
-            owners, positions = find_tokens(texts, known)
+            owners, positions = self.find(texts)
             if limit is not None:
                 is_early = np.arange(len(owners)) - np.searchsorted(owners, owners) < limit
                 owners, positions = owners[is_early], positions[is_early]
@@ -77,13 +98,12 @@ class Vocabulary:
 
     def vector(self, tokens: Column | str) -> Column:
         """A sparse MLlib vector with 1 at the position of each of the row's tokens."""
-        known = self.known
 
         def vector(texts: pa.Array) -> pa.Array:
-            owners, positions = find_tokens(texts, known)
+            owners, positions = self.find(texts)
             fields = {
                 "type": np.full(len(texts), _SPARSE_VECTOR, np.int8),
-                "size": np.full(len(texts), len(known), np.int32),
+                "size": np.full(len(texts), len(self.known), np.int32),
                 "indices": _per_row(owners, pa.array(positions.astype(np.int32)), len(texts)),
                 "values": _per_row(owners, pa.array(np.ones(len(positions))), len(texts)),
             }

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import band, polarity, softmax
 from reviewtide.functions.text import spaced_words
-from reviewtide.models.evaluation import evaluate
+from reviewtide.models.evaluation import MODELS_PER_PASS, evaluate
 from reviewtide.models.linear import LinearModel, logits_in, with_tokens
 from reviewtide.models.store import MODEL_TABLE, load_model, saved_versions
 from reviewtide.models.training import training_set
@@ -24,9 +24,14 @@ LOSS_DECIMALS = 9
 
 
 def compare_versions(features: DataFrame, model_weights: DataFrame) -> DataFrame:
-    """Accuracy and log loss of every version on the labelled rows. The one with the lowest loss is ``chosen``."""
-    models = {version: load_model(model_weights, version) for version in saved_versions(model_weights)}
-    results = evaluate(models, with_tokens(spread(training_set(features)))).collect() if models else []
+    """Accuracy and log loss of every version on the labelled rows. The one with the lowest loss is ``chosen``.
+
+    Only the versions of one pass are loaded at a time, however many have been saved.
+    """
+    versions, examples, results = saved_versions(model_weights), with_tokens(spread(training_set(features))), []
+    for first in range(0, len(versions), MODELS_PER_PASS):
+        models = {version: load_model(model_weights, version) for version in versions[first : first + MODELS_PER_PASS]}
+        results += evaluate(models, examples).collect()
     best = min(results, key=lambda result: (round(result.log_loss, LOSS_DECIMALS), -result.model), default=None)
     rows = [result.asDict() | {"model_version": result.model, "chosen": result is best} for result in results]
     return local_frame(features.sparkSession, rows, VERSION_SCORES)
@@ -53,16 +58,27 @@ def explain(features: DataFrame, model: LinearModel, count: int = 3) -> DataFram
     pulls = model.weights.select("feature", F.lit(1).alias("one"), pull.alias("pull"), (-pull).alias("push"))
     limit = model.lexicon.max_inline
     rows = spread(features.select("review_id", "review_text")).withColumn("words", spaced_words("review_text"))
-    rows = Lexicon(pulls, max_inline=limit).with_sums(rows, "words", ["one", "pull"], "sums")
-    for name, strongest_first in (("positive_words", "push"), ("negative_words", "pull")):
-        side = Lexicon(pulls.where(F.col(strongest_first) < 0), strongest_first, limit)
-        rows = side.with_list(rows, "words", "feature", name, count)
+    lexicon, sides = Lexicon(pulls, max_inline=limit), {"positive_words": "push", "negative_words": "pull"}
+    if lexicon.inline is None:
+        results = {name: (_strongest(order, count), F.array().cast("array<string>")) for name, order in sides.items()}
+        results["sums"] = F.array(F.sum("one").cast("double"), F.sum("pull")), F.lit([0.0, 0.0])
+        rows = lexicon.with_aggregates(rows, "words", results)
+    else:
+        rows = lexicon.with_sums(rows, "words", ["one", "pull"], "sums")
+        for name, order in sides.items():
+            rows = Lexicon(pulls.where(F.col(order) < 0), order, limit).with_list(rows, "words", "feature", name, count)
     known_words, text_pull = F.col("sums")[0].cast("long"), F.col("sums")[1]
     return rows.select(
         "review_id", known_words.alias("known_words"), text_pull.alias("text_pull"), "positive_words", "negative_words"
     )
 
 
+def _strongest(order: str, count: int) -> Column:
+    """As an aggregate, the ``count`` features that lie furthest below zero in ``order``."""
+    below_zero = F.collect_list(F.when(F.col(order) < 0, F.struct(order, "feature")))
+    return F.slice(F.sort_array(below_zero)["feature"], 1, count)
+
+
 def choose_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every saved version on the labelled reviews, and pick the one to serve."""
     return compare_versions(*read_tables(spark, data_dir, "reviews_for_ml", MODEL_TABLE))
