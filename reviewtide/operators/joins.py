@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.functions.values import constant
-from reviewtide.operators.layout import few_tasks
-
 # In a sliced join, a key with more rows than this on one side is cut into slices of about this size.
 ROWS_PER_SLICE = 10_000
-_MAX_SLICES = 4_096
-_MAX_HOT_KEYS = 100
+
+# The hot keys are broadcast. If there are more than this, slices grow until that many keys need them.
+_HOT_KEYS_TO_BROADCAST = 1_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,54 +42,64 @@ def sliced_lookup(
 ) -> DataFrame:
     """Like ``lookup``, for stored rows, of which a large part may be exact copies.
 
-    Adaptive execution judges skew by compressed bytes, and copies compress to almost nothing. So a sketch
-    counts the hottest keys first, their rows are cut into slices, and each slice gets the key's entry.
+    Adaptive execution judges skew by compressed bytes, and copies compress to almost nothing. So the keys
+    are counted first, the rows of hot ones are cut into slices, and each slice gets the key's entry.
     """
-    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys]).cast("string")
-    (slices,) = _slices_of_hot_keys([rows], key, rows_per_slice)
-    if not slices:
+    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
+    hot = _hot_keys(rows, key, rows_per_slice)
+    if hot is None:
         return lookup(rows, table, keys, how)
-    rows = rows.withColumn("_slice", _own_slice(rows, key, slices))
-    return lookup(rows, table.withColumn("_slice", _every_slice(key, slices)), [*keys, "_slice"], how).drop("_slice")
+    rows, table = _with_own_slice(rows, key, hot, "_slice"), _with_every_slice(table, key, hot, "_slice")
+    return lookup(rows, table, [*keys, "_slice"], how).drop("_slice")
 
 
 def join_with_repeats(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Inner join on a text ``key`` that both sides may repeat: k and m rows give k times m.
 
-    Adaptive execution sees what goes into a join, and here it is the result that explodes. So the hottest
+    Adaptive execution sees what goes into a join, and here it is the result that explodes. So the hot
     keys of both sides are cut into slices, and every pair of slices is joined on its own.
     """
-    value = F.col(key)
-    of_left, of_right = _slices_of_hot_keys([left, right], value, rows_per_slice)
-    if not of_left and not of_right:
-        return left.join(right, key)
-    left = left.withColumn("_left", _own_slice(left, value, of_left))
-    right = right.withColumn("_right", _own_slice(right, value, of_right))
-    left = left.withColumn("_right", _every_slice(value, of_right))
-    right = right.withColumn("_left", _every_slice(value, of_left))
-    return left.join(right, [key, "_left", "_right"]).drop("_left", "_right")
-
-
-def _slices_of_hot_keys(sides: Sequence[DataFrame], key: Column, rows_per_slice: int) -> list[dict[str, int]]:
-    """For each side, how many slices its commonest keys need. Only the key is read."""
-    commonest = F.call_function("approx_top_k", F.col("key"), F.lit(_MAX_HOT_KEYS))
-    sketches = [few_tasks(side.select(key.alias("key")).dropna()).agg(commonest).scalar() for side in sides]
-    found = sides[0].sparkSession.range(0, 1, 1, 1).select(*sketches).first()
-    return [
-        {value: min(math.ceil(rows / rows_per_slice), _MAX_SLICES) for value, rows in side if rows > rows_per_slice}
-        for side in found
-    ]
-
-
-def _slice_count(key: Column, slices: Mapping[str, int]) -> Column:
-    return F.coalesce(constant(slices, "map<string, int>")[key], F.lit(1))
-
-
-def _own_slice(rows: DataFrame, key: Column, slices: Mapping[str, int]) -> Column:
-    """A hash of the row and its input partition. It parts exact copies, and is the same when a task runs again."""
-    count = _slice_count(key, slices)
-    return F.when(count > 1, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), count)).otherwise(0)
+    hashed, slices = F.xxhash64(key), []
+    left, right = (side.where(F.col(key).isNotNull()) for side in (left, right))
+    of_left, of_right = (_hot_keys(side, hashed, rows_per_slice) for side in (left, right))
+    if of_left is not None:
+        left = _with_own_slice(left, hashed, of_left, "_left")
+        right = _with_every_slice(right, hashed, of_left, "_left")
+        slices.append("_left")
+    if of_right is not None:
+        left = _with_every_slice(left, hashed, of_right, "_right")
+        right = _with_own_slice(right, hashed, of_right, "_right")
+        slices.append("_right")
+    return left.join(right, [key, *slices]).drop(*slices)
+
+
+def _hot_keys(rows: DataFrame, key: Column, rows_per_slice: int) -> DataFrame | None:
+    """Every ``_key`` that needs more than one slice, with its number of ``_slices``. Only the key is read."""
+    counts = rows.groupBy(key.alias("_key")).count().where(F.col("count") > rows_per_slice)
+    hot_keys, hot_rows = counts.agg(F.count("*"), F.sum("count")).first()
+    if not hot_keys:
+        return None
+    size = rows_per_slice if hot_keys <= _HOT_KEYS_TO_BROADCAST else hot_rows // _HOT_KEYS_TO_BROADCAST
+    slices = F.ceil(F.col("count") / size).alias("_slices")
+    return counts.where(F.col("count") > size).select("_key", slices)
+
+
+def _with_slice_count(rows: DataFrame, key: Column, hot: DataFrame) -> DataFrame:
+    return rows.withColumn("_key", key).join(F.broadcast(hot), "_key", "left").drop("_key")
+
+
+def _with_own_slice(rows: DataFrame, key: Column, hot: DataFrame, name: str) -> DataFrame:
+    """Deal the rows of each hot key to its slices in turn, which parts even exact copies within one file.
+
+    A task first sorts its rows by a hash. So if it runs again and gets them in another order, each
+    slice still gets the same rows.
+    """
+    content = F.when(F.col("_slices").isNotNull(), F.xxhash64(*rows.columns))
+    ordered = _with_slice_count(rows, key, hot).sortWithinPartitions(content)
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    return ordered.withColumn(name, F.pmod(turn, F.coalesce("_slices", F.lit(1)))).drop("_slices")
 
 
-def _every_slice(key: Column, slices: Mapping[str, int]) -> Column:
-    return F.explode(F.sequence(F.lit(0), _slice_count(key, slices) - 1))
+def _with_every_slice(rows: DataFrame, key: Column, hot: DataFrame, name: str) -> DataFrame:
+    every = F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)
+    return _with_slice_count(rows, key, hot).withColumn(name, F.explode(every)).drop("_slices")

@@ -200,7 +200,7 @@ def test_repeats_on_both_sides_give_every_pair_once(spark, rows_per_slice):
 
 
 def test_exact_copies_of_a_hot_row_are_joined_by_several_tasks(spark):
-    copies = spark.range(0, 400, 1, 20).select(F.lit("hot").alias("key"))
+    copies = spark.range(0, 400, 1, 1).select(F.lit("hot").alias("key"))
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         joined = join_with_repeats(copies, spark.range(2).withColumn("key", F.lit("hot")), "key", rows_per_slice=10)
         rows_by_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
@@ -211,7 +211,7 @@ def test_exact_copies_of_a_hot_row_are_joined_by_several_tasks(spark):
 def test_slicing_spreads_copies_and_changes_no_lookup(spark, how):
     # Three hot keys: one in the table, one with a null in it, and one that the table lacks.
     number = F.when(F.col("id") % 4 < 3, F.col("id") % 4).otherwise(F.col("id"))
-    rows = spark.range(0, 800, 1, 20).select(F.nullif(number, F.lit(1)).alias("number"), F.lit("a").alias("text"))
+    rows = spark.range(0, 800, 1, 1).select(F.nullif(number, F.lit(1)).alias("number"), F.lit("a").alias("text"))
     entries = [(0, "a", 1), (None, "a", 2), (7, "a", 3), (2, "b", 4)]
     table = spark.createDataFrame(entries, "number int, text string, entry long")
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
@@ -220,3 +220,14 @@ def test_slicing_spreads_copies_and_changes_no_lookup(spark, how):
         placed = sliced.withColumn("task", F.spark_partition_id()).collect()
     hot_key = 2 if how == "left_anti" else 0
     assert len({row.task for row in placed if row.number == hot_key}) > 4
+
+
+def test_every_hot_key_is_split_even_if_its_copies_lie_in_one_file(spark, tmp_path):
+    for side, copies in (("left", 40), ("right", 30)):
+        keys = spark.range(0, 150 * copies, 1, 1).select((F.col("id") % 150).cast("string").alias("key"))
+        keys.write.parquet(str(tmp_path / side))
+    left, right = (spark.read.parquet(str(tmp_path / side)) for side in ("left", "right"))
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = join_with_repeats(left, right, "key", rows_per_slice=10).withColumn("task", F.spark_partition_id())
+        found = joined.groupBy("key").agg(F.count("*").alias("rows"), F.count_distinct("task").alias("tasks")).collect()
+    assert len(found) == 150 and all(row.rows == 40 * 30 and row.tasks >= 3 for row in found)
