@@ -6,7 +6,10 @@ narrowed to what is complained about, in three steps that learn their words from
 1. Opinion words are those far commoner in negative reviews than in the rest, or the other way about.
 2. A complaint is a sentence of a negative review with a disapproving word, or a negated approving one.
 3. A subject is a word that is often all that remains of a complaint without opinion words and stop words,
-   as in "The shower was filthy". Words that only frame or strengthen an opinion never stand alone like that.
+   as in "The shower was filthy", and that often follows an article. Words that only frame or strengthen
+   an opinion do neither.
+
+All of these are tables that are joined, so no word is too rare to count, and every review enters the fit.
 """
 
 from __future__ import annotations
@@ -20,9 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import is_negative_band
-from reviewtide.functions.text import distinct_words
+from reviewtide.functions.text import digest, distinct_words, words
 from reviewtide.functions.values import constant
-from reviewtide.operators.layout import cached, few_tasks, pin, spread
+from reviewtide.operators.joins import lookup
+from reviewtide.operators.layout import few_tasks, measure, pin, spread
+from reviewtide.operators.running import number_rows
 from reviewtide.operators.vocabulary import Vocabulary
 from reviewtide.sources.datasets import read_table
 
@@ -33,19 +38,21 @@ WORDS_PER_THEME = 6
 MIN_OPINION_REVIEWS = 10
 OPINION_LIFT = 2.0
 
-# A subject stands alone in at least this share of the complaints that have it.
+# Of the complaints that have a subject, at least these shares have it alone, and have it after an article.
 MIN_LONE_SHARE = 0.1
+MIN_ARTICLE_SHARE = 0.25
+
+# The topic model has so many features at most. With more subjects, a rare one shares the feature of a commoner.
+FEATURES = 1 << 17
 
-# The sizes of the model: how many opinion words and subject words it knows, the commonest of each.
-MAX_OPINION_WORDS = 5_000
-MAX_SUBJECT_WORDS = 10_000
+# English articles and possessives.
+_ARTICLES = ["the", "a", "an", "my", "our", "its", "their"]
 
 # English negations. The last is what remains of "n't" when a text is cut into words.
 _NEGATIONS = ["not", "never", "hardly", "t"]
 _SENTENCE_END = r"[.!?\n]+"
 
 _ITERATIONS = 30
-_REVIEWS_PER_ITERATION = 10_000
 
 # How much a word's rank in a theme is owed to being special to it, as against being frequent in it.
 _WEIGHT_OF_LIFT = 0.7
@@ -56,69 +63,77 @@ def _without_names() -> Column:
     return F.replace(F.coalesce("review_text", F.lit("")), F.coalesce("product", F.lit("")), F.lit(" "))
 
 
-def opinion_words(scored: DataFrame) -> tuple[list[str], list[str]]:
-    """The words that mark negative reviews, and the words that mark the others."""
+def opinion_words(scored: DataFrame) -> DataFrame:
+    """Each ``word`` that marks negative reviews, and so ``disapproves``, or marks the others."""
     reviews = scored.select(is_negative_band().alias("is_negative"), _without_names().alias("text"))
     sides = [F.count_if("is_negative").alias("negative"), F.count_if(~F.col("is_negative")).alias("other")]
     totals = reviews.agg(*sides).first()
     lift = ((F.col("negative") + 1) / (totals.negative + 1)) / ((F.col("other") + 1) / (totals.other + 1))
-    found = (
+    return (
         spread(reviews)
         .select("is_negative", F.explode(distinct_words("text")).alias("word"))
         .groupBy("word")
         .agg(*sides, F.count("*").alias("reviews"))
         .where((F.col("reviews") >= MIN_OPINION_REVIEWS) & ~lift.between(1 / OPINION_LIFT, OPINION_LIFT))
-        .orderBy(F.desc("reviews"), "word")
-        .limit(MAX_OPINION_WORDS)
         .select("word", (lift > 1).alias("disapproves"))
-        .collect()
     )
-    return [row.word for row in found if row.disapproves], [row.word for row in found if not row.disapproves]
 
 
-def _complaints(scored: DataFrame) -> DataFrame:
-    """One row per negative review, with a list for each of its complaints: the words that may name the subject."""
-    disapproving, approving = opinion_words(scored)
+def _mentions(texts: DataFrame, opinions: DataFrame) -> DataFrame:
+    """For each complaint of each text, the words that may name its subject, and how they stand in it."""
     stop_words = [part for word in StopWordsRemover.loadDefaultStopWords("english") for part in word.split("'")]
-    ignored = sorted({*disapproving, *approving, *stop_words})
-
-    def complains(sentence: Column) -> Column:
-        def has(listed: list[str]) -> Column:
-            return F.exists(sentence, lambda word: word.isin(listed))
-
-        return F.when(has(_NEGATIONS), has(approving)).otherwise(has(disapproving))
+    word, disapproves = F.col("word"), F.col("disapproves")
+    written = (
+        texts.select("text_id", "reviews", F.posexplode(F.split("text", _SENTENCE_END)).alias("sentence", "text"))
+        .select("text_id", "reviews", "sentence", words("text").alias("words"))
+        .select("*", F.posexplode("words").alias("place", "word"))
+        .withColumn("after_article", F.get("words", F.col("place") - 1).isin(_ARTICLES))
+        .drop("words", "place")
+    )
+    candidate = F.when(disapproves.isNull() & ~word.isin(stop_words), word)
+    sentences = lookup(written, opinions, ["word"], "left").groupBy("text_id", "reviews", "sentence")
+    is_negated = F.bool_or(word.isin(_NEGATIONS))
+    sentences = sentences.agg(
+        F.when(is_negated, F.bool_or(~disapproves)).otherwise(F.bool_or(disapproves)).alias("is_complaint"),
+        F.collect_set(candidate).alias("words"),
+        F.collect_set(F.when(F.col("after_article"), candidate)).alias("after_article"),
+    )
+    return (
+        sentences.where("is_complaint")
+        .withColumn("word", F.explode("words"))
+        .select(
+            "text_id",
+            "reviews",
+            "word",
+            (F.size("words") == 1).alias("is_alone"),
+            F.array_contains("after_article", word).alias("after_article"),
+        )
+    )
 
-    def remainder(sentence: Column) -> Column:
-        return F.filter(sentence, lambda word: ~word.isin(ignored))
 
-    sentences = F.transform(F.split("text", _SENTENCE_END), lambda sentence: distinct_words(sentence))
-    negative = spread(scored.where(is_negative_band()).select("category", _without_names().alias("text")))
-    return negative.select("category", F.transform(F.filter(sentences, complains), remainder).alias("complaints"))
+def _subjects(mentions: DataFrame) -> DataFrame:
+    """Each subject ``word`` with its ``rank``, from 0 for the most mentioned."""
 
+    def share(condition: str) -> Column:
+        return F.sum(F.col("reviews") * F.col(condition).cast("long")) / F.sum("reviews")
 
-def _subject_words(complaints: DataFrame) -> pa.Array:
-    subjects = (
-        complaints.select(F.explode("complaints").alias("words"))
-        .select(F.explode("words").alias("word"), (F.size("words") == 1).alias("is_alone"))
-        .groupBy("word")
-        .agg(F.count("*").alias("mentions"), F.count_if("is_alone").alias("lone_mentions"))
-        .where((F.col("mentions") > 1) & (F.col("lone_mentions") >= MIN_LONE_SHARE * F.col("mentions")))
-    )
-    return subjects.orderBy(F.desc("mentions"), "word").limit(MAX_SUBJECT_WORDS).toArrow()["word"].combine_chunks()
+    is_subject = (share("is_alone") >= MIN_LONE_SHARE) & (share("after_article") >= MIN_ARTICLE_SHARE)
+    counted = mentions.groupBy("word").agg(F.sum("reviews").alias("mentions"), is_subject.alias("is_subject"))
+    subjects = counted.where(F.col("is_subject") & (F.col("mentions") > 1))
+    return number_rows(subjects, [F.desc("mentions"), "word"], "rank").select("word", "rank")
 
 
 def _fit(vectors: DataFrame, themes: int, seed: int) -> LDAModel:
-    """Online variational Bayes, in batches large enough that the iterations add up to the whole table or more.
+    """Variational Bayes, with the whole table in each iteration.
 
     A review names only a few subjects, and Spark's sparse default prior would lock them into the theme
-    of the random start. So the prior is flat, and the first batch all but replaces that start.
+    of the random start. So the prior is flat, and the first iteration all but replaces that start.
     """
-    batch_share = min(1.0, max(1 / _ITERATIONS, _REVIEWS_PER_ITERATION / vectors.count()))
     solver = LDA(
         k=themes,
         seed=seed,
         maxIter=_ITERATIONS,
-        subsamplingRate=batch_share,
+        subsamplingRate=1.0,
         learningOffset=0.01,
         docConcentration=[1.0],
         optimizeDocConcentration=False,
@@ -140,16 +155,24 @@ def _describe(model: LDAModel, subjects: pa.Array) -> list[list[str]]:
     return descriptions
 
 
-def theme_mix(scored: DataFrame, themes: int = THEMES, seed: int = 0) -> DataFrame:
+def theme_mix(scored: DataFrame, themes: int = THEMES, seed: int = 0, features: int = FEATURES) -> DataFrame:
     """For each category, how its negative reviews divide over the themes, and each theme's leading words.
 
     A review counts under its strongest theme. Those that name no subject count under a null theme, so
     a category's rows add up to all its negative reviews.
     """
-    with cached(_complaints(scored)) as complaints:
-        subjects = _subject_words(complaints)
-        mentioned = F.array_join(F.flatten("complaints"), " ")
-        vectors = pin(complaints.select("category", Vocabulary(subjects).vector(mentioned).alias("features")))
+    negative = scored.where(is_negative_band()).select("category", _without_names().alias("text"))
+    negative = negative.withColumn("text_id", digest("text"))
+    texts = negative.groupBy("text_id", "text").agg(F.count("*").alias("reviews"))
+    mentions = measure(_mentions(texts, measure(opinion_words(scored))))
+    ranked = measure(_subjects(mentions))
+    subjects = ranked.where(F.col("rank") < features).toArrow().sort_by("rank")["word"].combine_chunks()
+
+    named = lookup(mentions, ranked, ["word"]).groupBy("text_id")
+    named = named.agg(F.concat_ws(" ", F.collect_set(F.col("rank") % features)).alias("numbers"))
+    numbers = Vocabulary(pa.array(np.arange(len(subjects))).cast(pa.string()))
+    reviews = lookup(negative.drop("text"), named, ["text_id"], "left").fillna({"numbers": ""})
+    vectors = pin(reviews.select("category", numbers.vector("numbers").alias("features")))
 
     descriptions, theme = [], F.lit(None)
     if len(subjects):

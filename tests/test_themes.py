@@ -1,7 +1,10 @@
 import random
 from collections import Counter
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewtide.operators.layout import local_frame
 from reviewtide.plans.reports.themes import complaint_topics, theme_mix
@@ -66,3 +69,30 @@ def test_every_negative_review_is_counted_once(spark, request, data):
         "SELECT category FROM processed_reviews WHERE sentiment_category IN ('negative', 'very negative')", data_dir
     )
     assert counts == Counter(row["category"] for row in negative)
+
+
+def test_a_rare_subject_and_a_rare_opinion_word_count_among_very_many(spark):
+    # Made-up words: 5,100 opinions and 10,200 subjects, all of them commoner than "vile" and "zither".
+    def spelled(prefix, number):
+        return F.concat(F.lit(prefix), F.translate(number.cast("string"), "0123456789", "bcdfghjklm"))
+
+    number = F.col("id")
+    common = F.format_string("The %s was %s.", spelled("s", number % 10_200), spelled("o", number % 5_100))
+    neutral = F.format_string("The %s was here.", spelled("s", number % 10_200))
+    parts = [
+        (61_200, common, "Hotels", "negative"),
+        (61_200, neutral, "Hotels", "positive"),
+        (2, F.lit("The zither was vile."), "Tours", "negative"),
+        (2, F.lit("The zither was here."), "Tours", "positive"),
+        (8, F.lit("It was vile."), "Hotels", "negative"),
+    ]
+    names = ["review_text", "category", "sentiment_category", "product"]
+    frames = [spark.range(size).select(text, *map(F.lit, [*rest, "venue"])).toDF(*names) for size, text, *rest in parts]
+    mix = rows_of(theme_mix(reduce(DataFrame.union, frames), themes=2, features=500))
+    assert [(row["category"], row["review_count"]) for row in mix if row["theme_id"] is None] == [("Hotels", 8)]
+    assert sum(row["review_count"] for row in mix if row["category"] == "Tours") == 2
+
+
+def test_themes_of_the_sample_name_things_and_no_opinions(spark, sample_dir):
+    named = {word for row in complaint_topics(spark, sample_dir).collect() for word in row.theme_words or []}
+    assert {"staff", "room"} & named and not named & {"quite", "delightful", "thought", "tolerable", "rather"}
