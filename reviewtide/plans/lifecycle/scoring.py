@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import probability_columns
 from reviewtide.functions.times import instant
@@ -56,11 +57,13 @@ def predict_missing(warehouse: Warehouse, clock: datetime | None = None) -> Data
     """Append predictions for the ids that have none in ``review_predictions``, and return the added rows.
 
     Unlike the scored table, this one is never rebuilt, so it keeps what was predicted at the time.
+    A stored row without a class is no prediction.
     Copies of a review share one prediction, and versions that the model can tell apart get one each.
     """
     model = current_model(warehouse)
     features, predictions = warehouse.read("reviews_for_ml"), warehouse.table("review_predictions")
-    missing = measure(lacking_key_in(features.select("review_id").distinct(), predictions.read(), ["review_id"]))
+    predicted = predictions.read().where(F.col(_PREDICTED).isNotNull())
+    missing = measure(lacking_key_in(features.select("review_id").distinct(), predicted, ["review_id"]))
     inputs = features.select("review_id", "review_text", "rating", "review_length")
     unpredicted = sliced_lookup(inputs, missing, ["review_id"], "left_semi").distinct()
     return predictions.append_and_read(model.predict(unpredicted).withColumn("predicted_at", instant(clock)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewtide.functions.sentiment import is_class, label_of_stars, stars
 from reviewtide.functions.text import has_letter
 from reviewtide.functions.times import instant, utc_date
-from reviewtide.operators.joins import lookup
+from reviewtide.operators.joins import having_key_in, lookup
 from reviewtide.schemas import BIGINT, CATEGORIES, DATE, STRING, columns
 from reviewtide.sources.datasets import read_table, scratch_warehouse
 from reviewtide.sources.tables import KeyedTable
@@ -33,28 +32,28 @@ DAILY_SUMMARY = columns(
 FIRST_SUMMARY_UNTIL = datetime(2024, 1, 15, 12, tzinfo=timezone.utc)
 
 _GROUP = ["review_date", "category"]
-_COUNTERS = ("review_count", "rated_count", "star_sum")
 
 
 def _summary_table(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("daily_summary", DAILY_SUMMARY, _GROUP)
 
 
-def merge_into_summary(warehouse: Warehouse, features: DataFrame, batch: str) -> None:
-    """Add a batch of feature rows to ``daily_summary``. Merging the same batch again changes nothing.
+def merge_into_summary(warehouse: Warehouse, arrived: DataFrame, features: DataFrame, batch: str) -> None:
+    """Bring ``daily_summary`` up to date with the rows that have ``arrived`` among all the stored ``features``.
 
-    Only the groups that the rows fall in are written, however long ago their date.
+    The dates that they touch are counted again, and the groups that changed are overwritten. Nothing is ever
+    added to a stored counter, so merging the same rows again changes nothing, under whatever name.
     """
-    table = _summary_table(warehouse)
-    arrivals = features.groupBy(utc_date("timestamp").alias("review_date"), "category").agg(
+    table, date = _summary_table(warehouse), utc_date("timestamp").alias("review_date")
+    counts = features.groupBy(date, "category").agg(
         F.count("*").alias("review_count"),
         F.count(stars()).alias("rated_count"),
         F.coalesce(F.sum(stars()), F.lit(0)).alias("star_sum"),
     )
-    before = table.read().select(*_GROUP, F.struct(*_COUNTERS).alias("before"))
-    totals = {name: F.col(name) + F.coalesce(f"before.{name}", F.lit(0)) for name in _COUNTERS}
-    marks = {"last_batch": F.lit(batch), "added_count": F.col("review_count")}
-    table.upsert(lookup(arrivals, before, _GROUP, "left").withColumns(totals | marks), batch)
+    touched = having_key_in(counts, arrived.select(date), ["review_date"])
+    before = table.read().select(*_GROUP, F.col("review_count").alias("before"))
+    marks = {"last_batch": F.lit(batch), "added_count": F.col("review_count") - F.coalesce("before", F.lit(0))}
+    table.upsert(lookup(touched, before, _GROUP, "left").withColumns(marks).where(F.col("added_count") != 0), batch)
 
 
 def update_daily_summary(warehouse: Warehouse) -> None:
@@ -63,8 +62,11 @@ def update_daily_summary(warehouse: Warehouse) -> None:
     New rows are told by their files and not by their storage time. A slow writer, such as a backfill,
     may well finish after rows with later times have been merged.
     """
-    features, checkpoint = warehouse.stream("reviews_for_ml"), warehouse.checkpoint("daily_summary")
-    start_query(features, checkpoint, partial(merge_into_summary, warehouse)).awaitTermination()
+
+    def merge(arrived: DataFrame, batch: str) -> None:
+        merge_into_summary(warehouse, arrived, warehouse.read("reviews_for_ml"), batch)
+
+    start_query(warehouse.stream("reviews_for_ml"), warehouse.checkpoint("daily_summary"), merge).awaitTermination()
 
 
 def summary_after(warehouse: Warehouse, batch: str) -> DataFrame:
@@ -107,8 +109,9 @@ def restate_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the rows stored before ``FIRST_SUMMARY_UNTIL``, merge in the rest, and show what that changed."""
     warehouse, features = scratch_warehouse(spark, data_dir), read_table(spark, data_dir, "reviews_for_ml")
     is_later = F.col("processed_at") >= instant(FIRST_SUMMARY_UNTIL)
-    merge_into_summary(warehouse, features.where(F.col("processed_at").isNull() | ~is_later), "first")
-    merge_into_summary(warehouse, features.where(is_later), "later")
+    earlier = features.where(F.col("processed_at").isNull() | ~is_later)
+    merge_into_summary(warehouse, earlier, earlier, "first")
+    merge_into_summary(warehouse, features.where(is_later), features, "later")
     return summary_after(warehouse, "later")
 
 

@@ -8,7 +8,7 @@ from reviewtide.models.training import NoTrainingRowsError
 from reviewtide.operators.layout import local_frame
 from reviewtide.plans.lifecycle import analytics, retraining, scoring
 from reviewtide.plans.upkeep import compaction, daily, repair
-from reviewtide.schemas import FEATURES, SCORED
+from reviewtide.schemas import FEATURES, PREDICTIONS, SCORED
 from reviewtide.sources.datasets import read_table, recorded_topic, scratch_warehouse
 from reviewtide.stated_sql import stated_sql
 from tests.support import FailingOnce, assert_same_rows, model_of, rows_of, run_sql, utc
@@ -110,7 +110,15 @@ def test_catching_up_keeps_the_old_rows_and_adds_nothing_the_second_time(spark,
 def test_every_review_gets_a_prediction_once(spark, awkward_dir):
     warehouse = scratch_warehouse(spark, awkward_dir, "reviews_for_ml", "review_predictions", "model_weights")
     assert not scoring.predict_missing(warehouse).isEmpty() and scoring.predict_missing(warehouse).isEmpty()
-    assert warehouse.read("reviews_for_ml").join(warehouse.read("review_predictions"), "review_id", "anti").isEmpty()
+    predicted = warehouse.read("review_predictions").where("predicted_sentiment_bias IS NOT NULL")
+    assert warehouse.read("reviews_for_ml").join(predicted, "review_id", "anti").isEmpty()
+
+
+def test_a_stored_row_without_a_class_is_no_prediction(spark, warehouse):
+    add_features(warehouse, {})
+    warehouse.table("review_predictions").append(local_frame(spark, [{"review_id": "r"}], PREDICTIONS))
+    save_model(warehouse, model_of(spark, _intercept=(0, 9, 0)))
+    assert [row.predicted_sentiment_bias for row in scoring.predict_missing(warehouse).collect()] == ["positive"]
 
 
 @pytest.mark.parametrize("job", [compaction.compact_archive, retraining.write_training_set])
@@ -144,13 +152,20 @@ def stored(written: str, at: str | None, rating: int) -> dict:
 def test_a_summary_merge_writes_only_touched_groups_and_can_be_repeated(spark, warehouse):
     first = [stored("2024-01-01", None, 1), stored("2024-01-02", "2024-01-02", 2)]
     later = [stored("2024-01-01", "2024-01-09", 5), stored("2024-01-09", "2024-01-09", 0)]
-    for batch, rows in (("first", first), ("later", later), ("later", later)):
-        daily.merge_into_summary(warehouse, local_frame(spark, rows, FEATURES), batch)
+    arrived, everything = local_frame(spark, later, FEATURES), local_frame(spark, first + later, FEATURES)
+    daily.merge_into_summary(warehouse, *[local_frame(spark, first, FEATURES)] * 2, "first")
+    for batch in ("later", "later", "under another name"):
+        daily.merge_into_summary(warehouse, arrived, everything, batch)
 
     summary = {row.review_date.day: tuple(row[2:]) for row in daily.summary_after(warehouse, "later").collect()}
     assert summary == {1: (2, 1, 3.0, "restated"), 2: (1, 0, 2.0, "unchanged"), 9: (1, 1, None, "new")}
     assert warehouse.opened["daily_summary"].changes.read().count() == 2 + 2
 
+    before = rows_of(warehouse.read("daily_summary"))
+    warehouse.opened["daily_summary"].compact()
+    daily.merge_into_summary(warehouse, everything, everything, "first")
+    assert_same_rows(warehouse.read("daily_summary"), before)
+
 
 def test_the_summary_counts_each_row_once_whatever_its_storage_time(warehouse):
     for stored_at in ("2024-01-09", "2024-01-02", None):
