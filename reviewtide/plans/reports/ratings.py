@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import stars
+from reviewtide.functions.text import digest
 from reviewtide.functions.times import WEEK
 from reviewtide.operators.joins import lookup, sliced_lookup
 from reviewtide.operators.layout import cached, measure, pin
@@ -17,8 +18,7 @@ ADJUSTMENT_PASSES = 10
 # An effect is shrunk towards 0 as if it had this many more ratings that showed none.
 SHRINKAGE_RATINGS = 5
 
-# Up to this many products, their effects are broadcast and the pairs stay where they are from pass to pass.
-# Beyond it, both kinds of effect are joined by shuffle.
+# Up to this many products, their effects are broadcast, under digests of their names. Beyond it they are shuffled.
 MAX_BROADCAST_PRODUCTS = 1_000_000
 
 
@@ -72,7 +72,7 @@ def adjusted_ratings(
         .groupBy("product", "username")
         .agg(F.count("*").alias("ratings"), F.sum("rating").alias("stars"))
     )
-    pairs = measure(pairs)
+    pairs = measure(pairs.withColumn("key", digest("product")))
     overall = pairs.agg(F.try_divide(F.sum("stars"), F.sum("ratings")), F.count_distinct("product")).first()
     mean, fits = F.lit(overall[0]).cast("double"), overall[1] <= max_broadcast
     unexplained = F.sum(F.col("stars") - F.col("ratings") * (mean + F.col("effect")))
@@ -81,21 +81,15 @@ def adjusted_ratings(
     of_product = [ratings.alias("rating_count"), (F.sum("stars") / ratings).alias("mean_rating"), effect]
 
     def with_user_effects(product_effects: DataFrame) -> DataFrame:
-        """Turn the product effects into each pair's user effect."""
-        if fits:
-            # A user has at most one pair per product, so the bound on products bounds this window too.
-            user = Window.partitionBy("username")
-            of_user = unexplained.over(user) / (ratings.over(user) + SHRINKAGE_RATINGS)
-            return pairs.join(F.broadcast(product_effects), "product").withColumn("effect", of_user)
-        user_effects = lookup(pairs, product_effects, ["product"]).groupBy("username").agg(effect)
+        """Turn the product effects into each pair's user effect. A busy user's pairs are summed where they lie."""
+        known = product_effects.select(digest("product").alias("key"), "effect")
+        user_effects = lookup(pairs, F.broadcast(known) if fits else known, ["key"]).groupBy("username").agg(effect)
         return lookup(pairs, user_effects, ["username"])
 
-    if fits:
-        pairs = pairs.repartition("username").sortWithinPartitions("username")
     with cached(pairs):
         products = pin(pairs.withColumn("effect", F.lit(0.0)).groupBy("product").agg(*of_product))
         for _ in range(passes - 1):
-            products = pin(with_user_effects(products.select("product", "effect")).groupBy("product").agg(*of_product))
+            products = pin(with_user_effects(products).groupBy("product").agg(*of_product))
     return products.select("product", "rating_count", "mean_rating", (mean + F.col("effect")).alias("adjusted_rating"))
 
 
