@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewtide.models.store import NoModelError, restore_model
 from reviewtide.models.training import DEFAULT_PENALTY, NoTrainingRowsError
 from reviewtide.operators.flushes import cut_into_batches
-from reviewtide.plans.lifecycle import analytics, encoding, publishing, retraining, scoring, synthesis
+from reviewtide.plans.lifecycle import analytics, encoding, provisioning, publishing, retraining, scoring, synthesis
 from reviewtide.plans.model_quality import drift, experiments, metrics, versions
 from reviewtide.plans.reports import estimates, products, ratings, sentiment, themes, wording
 from reviewtide.plans.topic_health import fields, offsets
-from reviewtide.plans.upkeep import audits, compaction, daily, repair
+from reviewtide.plans.upkeep import audits, compaction, daily, quarantine, repair
 from reviewtide.schemas import COMMITS, RAW_REVIEWS, TABLES
 from reviewtide.session import build_session, scratch_path
 from reviewtide.sources.datasets import read_table
@@ -47,6 +47,7 @@ _BATCH_JOBS = (
     ("tune", "Choose the penalty by cross-validation and save that model.", experiments.tune),
     ("export-training-set", "Write out what the model trains on.", retraining.write_training_set),
     ("learn-encoding", "Save word numbers and scaling values for other trainers.", encoding.save_encoding),
+    ("provision", "Create the three tables and the view, where absent.", provisioning.provision),
     ("create-view", "Create or replace the reporting view.", analytics.create_analytics_view),
     ("backfill", "Add to the feature table the reviews that it missed.", repair.backfill),
     ("compact-archive", "Copy the raw archive by date, without repeats.", compaction.compact_archive),
@@ -152,11 +153,17 @@ def _configured(reader: ingest.Reader, args: Args) -> ingest.Reader:
     return replace(reader, limits=limits, **given("table", "start", "interval_seconds"))
 
 
+def _refuse_row_limits_on_folders(args: Args, reads_folder: object) -> None:
+    if reads_folder and any(getattr(args, name, None) for name in ("min_rows", "max_wait_seconds", "max_rows")):
+        raise SystemExit("A folder is read in whole files. Limit its batches with --max-files, not by rows or time.")
+
+
 def _restart_policy(args: Args) -> dict:
     return {"max_attempts": args.attempts, "pause_seconds": args.pause_seconds}
 
 
 def _run_readers(choose: Callable[[Warehouse], Sequence[ingest.Reader]], spark: SparkSession, args: Args) -> None:
+    _refuse_row_limits_on_folders(args, args.topic_folder)
     warehouse = _warehouse(spark, args)
     readers = [_configured(reader, args) for reader in choose(warehouse)]
     if args.resume_from:
@@ -169,6 +176,8 @@ def _keep_live_table(spark: SparkSession, args: Args) -> None:
     warehouse = _warehouse(spark, args)
     interval_seconds = args.interval_seconds if args.follow else None
     limits = BatchLimits(max_rows=args.max_rows, max_files=args.max_files)
+    limits = limits.sized_for(spark.sparkContext.defaultParallelism)
+    _refuse_row_limits_on_folders(args, args.table in _TABLE_STREAMS or args.topic_folder)
     if args.table in _TOPIC_STREAMS:
         start = partial(_TOPIC_STREAMS[args.table], warehouse, _topic(args), limits=limits)
     else:
@@ -194,6 +203,11 @@ def _restore_model(spark: SparkSession, args: Args) -> None:
     log.info("Serving version %d again, as version %d", args.version, restored.version)
 
 
+def _replay_rejected(spark: SparkSession, args: Args) -> None:
+    readers = [replace(ingest.RAW_READER, table=args.raw), replace(ingest.FEATURE_READER, table=args.features)]
+    quarantine.replay_rejected(_warehouse(spark, args), readers, args.quarantine)
+
+
 def _text_only(spark: SparkSession, args: Args) -> None:
     _deliver(experiments.predict_from_text(read_table(spark, args.data, "reviews_for_ml"), args.cutoff), args)
 
@@ -309,6 +323,11 @@ def build_parser() -> argparse.ArgumentParser:
         command(name, summary, partial(_run_batch_job, job), _warehouse_options)
     command("run-all", "Ingest, retrain, rescore and create the view.", _run_all, _warehouse_options, _topic_options)
 
+    again = command("replay-rejected", "Store refused messages that now pass.", _replay_rejected, _warehouse_options)
+    again.add_argument("--quarantine", default="rejected_messages", help="table of refused messages")
+    again.add_argument("--raw", default=ingest.RAW_READER.table, help="table that the raw reader fills")
+    again.add_argument("--features", default=ingest.FEATURE_READER.table, help="table that the feature reader fills")
+
     adopt = command("adopt", "Start a new table from existing Parquet data, in place.", _adopt, _warehouse_options)
     adopt.add_argument("table", choices=TABLES)
     adopt.add_argument("path")

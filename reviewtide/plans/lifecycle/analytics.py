@@ -26,7 +26,7 @@ SELECT category, rating, sentiment_category, sentiment_score, sentiment_match, l
        count(*) AS review_count
 FROM (
     SELECT *, timestampadd(MICROSECOND, unix_micros(`timestamp`), TIMESTAMP_NTZ '1970-01-01 00:00:00') AS utc_time
-    FROM {scored}
+    FROM {processed_reviews}
 )
 GROUP BY ALL
 """
@@ -34,7 +34,7 @@ GROUP BY ALL
 
 def create_analytics_view(warehouse: Warehouse) -> DataFrame:
     """Create or replace ``sentiment_analytics``. It names the scored table, so it shows each rescoring at once."""
-    return warehouse.create_view(VIEW_NAME, _VIEW_QUERY.format(scored=warehouse.table("processed_reviews").name))
+    return warehouse.create_view(VIEW_NAME, _VIEW_QUERY, ["processed_reviews"])
 
 
 def run_all(

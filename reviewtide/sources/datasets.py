@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewtide.schemas import TABLES
 from reviewtide.session import scratch_path
 from reviewtide.sources.folders import Folder
-from reviewtide.sources.parquet import read_parquet, stream_parquet
+from reviewtide.sources.parquet import BatchLimits, read_parquet, stream_parquet
 from reviewtide.sources.tables import Table
 from reviewtide.sources.topics import FolderTopic
 from reviewtide.sources.warehouse import Warehouse
@@ -37,12 +37,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_paths(spark, data_dir, name), TABLES[name])
 
 
+def read_stored_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table with only those of its standard columns that its files have."""
+    stored = spark.read.option("recursiveFileLookup", True).parquet(*table_paths(spark, data_dir, name)).columns
+    return read_table(spark, data_dir, name).select(*[column for column in stored if column in TABLES[name].names])
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_paths(spark, data_dir, name), TABLES[name])
+    limits = BatchLimits().sized_for(spark.sparkContext.defaultParallelism)
+    return stream_parquet(spark, table_paths(spark, data_dir, name), TABLES[name], limits)
 
 
 def recorded_topic(spark: SparkSession, data_dir: str) -> FolderTopic:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Sequence
 from typing import TypeVar
@@ -17,6 +18,8 @@ from reviewtide.sources.tables import KeyedTable, PartitionedTable, Table, sql_s
 
 DEFAULT_NAMESPACE = "reviews"
 
+_DEFINITION = "definition.json"
+
 _AnyTable = TypeVar("_AnyTable", Table, PartitionedTable, KeyedTable)
 
 
@@ -30,7 +33,8 @@ class Warehouse:
     """Hands out tables by name, creating the namespace and each table if it is absent.
 
     The folder is the source of truth. A new process finds everything again from it, with or without
-    a persistent metastore.
+    a persistent metastore: the definitions of views and of declared tables are saved there, and are
+    entered into the catalog when the warehouse is opened.
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE):
@@ -42,6 +46,9 @@ class Warehouse:
         location = spark.catalog.getDatabase(namespace).locationUri
         if Folder(spark, unquote(location)).path != unquote(self.root.path):
             raise ValueError(f"The namespace {namespace} belongs to {location}. Choose another for {root}.")
+        self._definitions = self.root / "_definitions"
+        for name in self.defined():
+            self._enter(name, self._definition(name))
 
     def qualified(self, name: str) -> str:
         """The name under which SQL finds a table or view of this warehouse."""
@@ -68,19 +75,56 @@ class Warehouse:
         return (self.opened.get(name) or self.table(name)).read()
 
     def stream(self, name: str, limits: BatchLimits = BatchLimits()) -> DataFrame:
-        """The rows of an append-only table as a stream: those it has, and then those added to it."""
-        table = self.table(name)
-        return stream_parquet(self.spark, table.locations(), table.schema, limits)
-
-    def create_view(self, name: str, query: str) -> DataFrame:
-        """Create or replace a named view, and return its rows."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        """The rows of an append-only table as a stream: those it has, and then those added to it.
+
+        A long backlog comes in batches that the executors can hold.
+        """
+        table, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        return stream_parquet(self.spark, table.locations(), table.schema, limits.sized_for(cores))
+
+    def declare(self, name: str, schema: StructType | None = None) -> Table:
+        """Create a table if it is absent, so that any later process finds it by name. One that exists is kept."""
+        if name not in self.defined():
+            self._define(name, {"schema": (schema or TABLES[name]).jsonValue()})
+        return self.table(name)
+
+    def create_view(self, name: str, query: str, tables: Sequence[str]) -> DataFrame:
+        """Create or replace a view for good, and return its rows. ``query`` names each of ``tables`` as ``{name}``."""
+        self._define(name, {"query": query, "tables": list(tables)})
         return self.spark.table(self.qualified(name))
 
+    def defined(self) -> list[str]:
+        """The names of the declared tables and of the views."""
+        return [name for name in self._definitions.names() if (self._definitions / name).names()]
+
     def checkpoint(self, reader: str) -> Folder:
         """Where the streaming job called ``reader`` saves its progress. It is the same on every start."""
         return self.root / "_checkpoints" / _identifier(reader)
 
+    def _definition(self, name: str) -> dict | None:
+        history = self._definitions / name
+        versions = history.names()
+        return json.loads((history / versions[-1]).read_note(_DEFINITION)) if versions else None
+
+    def _define(self, name: str, definition: dict) -> None:
+        """Enter a definition and, once Spark has accepted it, save it as the newest unless it is that already."""
+        self._enter(name, definition)
+        if definition != self._definition(name):
+            history = self._definitions / name
+            newest = history / f"{len(history.names()) + 1:06d}"
+            newest.publish(lambda staged: staged.write_note(_DEFINITION, json.dumps(definition)))
+
+    def _enter(self, name: str, definition: dict) -> None:
+        if "schema" in definition:
+            self.table(name, StructType.fromJson(definition["schema"]))
+            return
+        query = definition["query"]
+        for table in definition["tables"]:
+            if table not in self.opened and (declared := self._definition(table)):
+                self._enter(table, declared)
+            query = query.replace(f"{{{table}}}", self.table(table).name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+
     def _open(self, name: str, build: Callable[[str, str], _AnyTable]) -> _AnyTable:
         if name not in self.opened:
             table = build((self.root / name).path, self.qualified(name))

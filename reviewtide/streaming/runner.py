@@ -7,7 +7,8 @@ import time
 from collections import Counter
 from collections.abc import Callable
 
-from pyspark.errors import StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -99,26 +100,39 @@ def supervise(
 ) -> None:
     """Start each query and wait until all have ended.
 
-    A query that fails is started again from its saved progress while the others keep running. When one
-    has failed ``max_attempts`` times without progress in between, or on an interrupt, all are stopped
-    and the error is raised.
+    A query that fails, or fails to start, is started again from its saved progress while the others keep
+    running. When one has failed ``max_attempts`` times without progress in between, or on an interrupt, all
+    are stopped and the error is raised.
     """
     running, failures = {}, Counter()
+
+    def pause_after(start: Callable[[], StreamingQuery], error: Exception) -> None:
+        failures[start] += 1
+        if failures[start] >= max_attempts:
+            raise error
+        log.warning("A query will be started again after failure %d: %s", failures[start], error)
+        time.sleep(pause_seconds)
+
+    def launch(start: Callable[[], StreamingQuery]) -> None:
+        while start not in running:
+            try:
+                running[start] = start()
+            except (OSError, Py4JJavaError, PySparkException) as error:
+                pause_after(start, error)
+
     try:
         for start in starters:
-            running[start] = start()
+            launch(start)
         while running:
             for start, query in list(running.items()):
                 try:
                     if query.awaitTermination(_POLL_SECONDS):
                         del running[start]
                 except StreamingQueryException as error:
-                    failures[start] = 1 if query.lastProgress else failures[start] + 1
-                    if failures[start] >= max_attempts:
-                        raise
-                    log.warning("Query %s will be restarted after failure %d: %s", query.id, failures[start], error)
-                    time.sleep(pause_seconds)
-                    running[start] = start()
+                    if running.pop(start).lastProgress:
+                        failures[start] = 0
+                    pause_after(start, error)
+                    launch(start)
     finally:
         for query in running.values():
             query.stop()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewtide.functions.text import digest
+from reviewtide.functions.times import SECOND, epoch_micros
 from reviewtide.operators.layout import spread
 from reviewtide.operators.messages import decode_for_features, is_accepted, with_review_id
 from reviewtide.operators.ranking import greatest_per_group
@@ -52,14 +53,18 @@ def start_traffic_log(
 ) -> StreamingQuery:
     """Keep ``topic_traffic``: how many messages and bytes the broker took in each 20 seconds that had any.
 
-    Periods follow the broker's clock, counted from the epoch, so the log is the same however the topic
-    is read. ``start`` applies to the first run only.
+    Periods follow the broker's clock, so the log is the same however the topic is read. They are counted from
+    ``start`` if that is a time, and otherwise from the epoch. ``start`` applies to the first run only.
     """
     table = warehouse.keyed_table("topic_traffic", TRAFFIC_LOG, ["batch_start"])
     checkpoint = warehouse.checkpoint("topic_traffic")
+    period, origin = f"{TRAFFIC_PERIOD_SECONDS} seconds", warehouse.checkpoint("topic_traffic_origin")
+    if not origin.exists():
+        micros = epoch_micros(start) if isinstance(start, datetime) else 0
+        origin.publish(lambda staged: staged.write_note("micros", str(micros % (TRAFFIC_PERIOD_SECONDS * SECOND))))
     traffic = (
         with_review_id(topic.stream(checkpoint, start, limits))
-        .groupBy(F.window("received_at", f"{TRAFFIC_PERIOD_SECONDS} seconds"))
+        .groupBy(F.window("received_at", period, period, f"{origin.read_note('micros')} microseconds"))
         .agg(
             F.count("*").alias("message_count"),
             F.count("review_id").alias("accepted_count"),

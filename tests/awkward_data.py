@@ -17,6 +17,7 @@ from tests.support import review, utc, write_rows
 
 _SCHEMAS = {
     "review_messages": schemas.MESSAGES,
+    "rejected_messages": schemas.REJECTED_MESSAGES,
     "consumer_commits": schemas.COMMITS,
     "raw_reviews": schemas.RAW_REVIEWS,
     "reviews_for_ml": schemas.FEATURES,
@@ -190,6 +191,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "review_predictions": maker.with_repeats([maker.prediction() for _ in range(700)]),
         "processed_reviews": maker.with_repeats([maker.scored(fields) for fields in features[:700]]),
         "model_weights": maker.weights(),
+        "rejected_messages": maker.with_repeats(
+            [message | {"target": target} for message in messages[:300] for target in ("raw", "features", "Raw")]
+        ),
     }
 
 
