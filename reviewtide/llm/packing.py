@@ -27,7 +27,10 @@ from reviewtide.operators.layout import spread
 _COUNTS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset")
 _SCHEMA = pa.schema([*[(name, pa.int64()) for name in _COUNTS], ("ids", pa.binary())])
 _SEQUENCE_BITS = 33
-_SEQUENCES_PER_BATCH = 1_000
+_SEQUENCES_PER_BATCH = 500
+
+# Small enough for the tokenizer's working arrays to stay in the processor's cache.
+_BLOCK_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -148,7 +151,7 @@ def _pack_partition(
 
 def _examples(definition: Broadcast[str], end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
     end = np.array([end_id], TOKEN_ID)
-    for block in blocks(batches, "text"):
+    for block in blocks(batches, "text", _BLOCK_BYTES):
         rows = zip(block["text"].to_pylist(), block["prompt_bytes"].to_pylist())
         encoded = encoder_for(definition.value).encode([part for text, at in rows for part in (text[:at], text[at:])])
         for doc_id, asked, answer in zip(block["doc_id"].to_pylist(), encoded[::2], encoded[1::2]):

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.llm.documents import IDENTITY, disclose, enclose, identity
-from reviewtide.llm.tasks import block_slices, blocks, map_batches, settle, supply_library, text_bytes
-from reviewtide.llm.words import Words, distinct_parts, find_sorted, hash_runs, hash_together, mix, ragged, run_heads
+from reviewtide.llm.tasks import block_slices, blocks, map_batches, prepare_workers, settle, text_bytes
+from reviewtide.llm.words import Words, find_sorted, hash_runs, hash_together, mix, ragged, run_heads, slices
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.layout import spread
 
@@ -53,7 +53,7 @@ def remove_repeated_passages(
     cuts = spans.groupBy(*IDENTITY).agg(bounds.alias("bounds"))
     joined = lookup(enclose(documents, *identity()), cuts, IDENTITY, "left")
 
-    supply_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     cut = F.arrow_udf(_cut_texts, "n_words long, n_removed long, rest binary").asNondeterministic()
     results = joined.select("row", cut(text_bytes("row.text"), "bounds").alias("cut"))
     text = F.coalesce(F.col("cut.rest").cast("string"), F.col("row.text"))
@@ -208,7 +208,7 @@ def _find_repeats(window_words: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _window_ranks(words: Words, size: int) -> np.ndarray:
     """For each word, the rank of the ``size`` words from there among all such runs, by prefix doubling."""
-    ranks, covered = distinct_parts(words.data, words.starts).indices.to_numpy().astype(np.int64), 1
+    ranks, covered = slices(words.data, words.starts).dictionary_encode().indices.to_numpy().astype(np.int64), 1
     while covered < size:
         step = min(covered, size - covered)
         ranks = np.unique(ranks[:-step] << 32 | ranks[step:], return_inverse=True)[1]

@@ -23,6 +23,9 @@ from reviewtide.sources.folders import Folder
 # The working arrays of a block take some thirty times its text. A longer text is a block by itself.
 BLOCK_BYTES = 2 << 20
 
+# By default Spark sends a worker up to 64 MB at a time, of which both sides then hold several copies.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * BLOCK_BYTES
+
 _LIBRARY = Path(__file__).parents[1]
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -50,7 +53,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for work that calls this library."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -58,7 +61,7 @@ def map_texts(
     spark: SparkSession, work: Callable[[list[bytes]], pa.Array], result_type: str, text: Column | str = "text"
 ) -> Column:
     """A column with one result of ``work`` for each text. Only the text goes to Python, and only once."""
-    supply_library(spark)
+    prepare_workers(spark)
 
     def each_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -75,10 +78,15 @@ def settle(rows: DataFrame) -> DataFrame:
         return measure(rows)
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send the library to the executors, once, so that it need not be installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the session's Arrow batches small unless it has set their size, and send the executors the library.
+
+    So it need not be installed there. A library that runs from an archive has been sent by ``spark-submit``.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
-    if context in _supplied:
+    if context in _supplied or not _LIBRARY.is_dir():
         return
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:

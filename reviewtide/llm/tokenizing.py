@@ -1,22 +1,28 @@
-"""Token ids of a byte-level BPE tokenizer, with each distinct word encoded only once."""
+"""Token ids of a byte-level BPE tokenizer, with the ids of words remembered from text to text."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from reviewtide.llm.words import distinct_parts, offsets, ragged
+from reviewtide.llm.words import hash_together, joined_bytes, offsets, run_heads, slices
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 2_000
+_SLOTS = 1 << 21
+_REMEMBERED_IDS = 1 << 23
+_KEY_LANES = 3
+_KEY_MASKS = (255 * np.tri(8 * _KEY_LANES, k=-1, dtype=np.uint8)).view("<u8")
+
+_BYTES_PER_STRING = 1_000
+_STRINGS_PER_CALL = 32
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -48,45 +54,103 @@ class Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
+            and all(tokenizer.token_to_id(byte) is not None for byte in pre_tokenizers.ByteLevel.alphabet())
             and not any(token.rstrip or len(token.content.split()) != 1 for token in added)
         )
         self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
+        if self._by_words:
+            vocabulary = tokenizer.get_vocab()
+            self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+            self._token_bytes[[vocabulary[token.content] for token in added]] = [
+                len(token.content.encode()) for token in added
+            ]
+            self._memory = _Memory()
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        strings = [text.decode(errors="replace") for text in texts]
+        if not self._by_words:
+            return [np.array(ids, TOKEN_ID) for ids in self._ids(strings)]
+        texts = [string.encode() for string in strings]
         data, edges = b"".join(texts), offsets([len(text) for text in texts])
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[edges] = True
-        if self._by_words:
-            is_cut[_word_ends(data)] = True
+        is_cut[edges] = is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
-        parts = distinct_parts(data, cuts)
-        encoded = self._encode_parts(parts.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN_ID.itemsize
-        which = parts.indices.to_numpy()
-        part, step = ragged(sizes[which])
-        ids = np.frombuffer(b"".join(encoded), TOKEN_ID)[offsets(sizes)[which][part] + step]
-        bounds = offsets(sizes[which])[np.searchsorted(cuts, edges)].tolist()
-        return [ids[begin:end] for begin, end in zip(bounds, bounds[1:])]
-
-    def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, parts))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            strings = [parts[place].decode(errors="replace") for place in places]
-            lists = [found.ids for found in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            packed = np.fromiter(chain.from_iterable(lists), TOKEN_ID).tobytes()
-            bounds = (TOKEN_ID.itemsize * offsets([len(ids) for ids in lists])).tolist()
-            for place, begin, end in zip(places, bounds, bounds[1:]):
-                encoded[place] = packed[begin:end]
-                if len(parts[place]) <= _LONGEST_REMEMBERED:
-                    self._known[parts[place]] = encoded[place]
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Common words are met first, so the older half is the one worth keeping.
-            while len(self._known) > _REMEMBERED_WORDS // 2:
-                self._known.popitem()
-        return encoded
+
+        keys = _Memory.keys(data, cuts)
+        starts, sizes = self._memory.recall(keys)
+        missing = np.flatnonzero(sizes == 0)
+        new = slices(data, cuts).take(missing).dictionary_encode()
+        which = new.indices.to_numpy()
+        bounds = self._memory.store(*self._encode_parts(new.dictionary))
+        starts[missing], sizes[missing] = bounds[which], np.diff(bounds)[which]
+        self._memory.remember(keys[missing], starts[missing], sizes[missing])
+
+        ends = offsets(sizes)
+        ids = self._memory.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+        return np.split(ids, ends[np.searchsorted(cuts, edges[1:])])[:-1]
+
+    def _encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts, and where each part's begin. Parts that cannot merge go in as one string."""
+        data, edges = joined_bytes(parts), offsets(pc.binary_length(parts).to_numpy())
+        is_break = ~np.isin(edges, _word_ends(data), kind="table") | run_heads(edges // _BYTES_PER_STRING)
+        breaks = edges[is_break].tolist()
+        strings = [data[begin:end].decode() for begin, end in zip(breaks, breaks[1:])]
+        ids = np.fromiter(chain.from_iterable(self._ids(strings)), TOKEN_ID)
+        return ids, np.searchsorted(offsets(self._token_bytes[ids]), edges)
+
+    def _ids(self, strings: list[str]) -> Iterator[list[int]]:
+        for start in range(0, len(strings), _STRINGS_PER_CALL):
+            batch = strings[start : start + _STRINGS_PER_CALL]
+            yield from (found.ids for found in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False))
+
+
+class _Memory:
+    """The ids of short parts, in a table of fixed size where a newcomer takes the slot of its hash.
+
+    A row holds the part itself, as three words of eight bytes, and then where its ids lie in ``ids``.
+    """
+
+    def __init__(self) -> None:
+        self._table = np.zeros((_SLOTS, _KEY_LANES + 1), np.uint64)
+        self.ids, self._used = np.empty(_REMEMBERED_IDS, TOKEN_ID), 0
+
+    @staticmethod
+    def keys(data: bytes, cuts: np.ndarray) -> np.ndarray:
+        """Each part's first 23 bytes and its length, which is given as 0 if there are more."""
+        starts, lengths = cuts[:-1], np.diff(cuts)
+        keys = np.ndarray(len(data) + 1, f"V{8 * _KEY_LANES}", data + bytes(8 * _KEY_LANES), strides=(1,))[starts]
+        kept = np.where(lengths < 8 * _KEY_LANES, lengths, 0)
+        keys = keys.view("<u8").reshape(-1, _KEY_LANES) & _KEY_MASKS.take(kept, axis=0)
+        keys[:, -1] |= kept.astype(np.uint64) << 56
+        return keys
+
+    def recall(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each part begin, and how many they are: none if the part is not known."""
+        if self._used > _REMEMBERED_IDS:
+            self._table[:], self._used = 0, 0
+        rows = self._table.take(self._slots(keys), axis=0)
+        is_known = np.logical_and.reduce([rows[:, lane] == keys[:, lane] for lane in range(_KEY_LANES)])
+        places = rows[:, -1].astype(np.int64) * is_known
+        return places >> 8, places & 255
+
+    def store(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Add ``ids``, and tell where their ``bounds`` now lie."""
+        begin, self._used = self._used, self._used + len(ids)
+        if self._used > len(self.ids):
+            self.ids = np.concatenate([self.ids[:begin], ids])
+        self.ids[begin : self._used] = ids
+        return begin + bounds
+
+    def remember(self, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        is_short = keys[:, -1] != 0
+        rows = np.column_stack([keys, (starts << 8 | sizes).astype(np.uint64)])[is_short]
+        slots, first = np.unique(self._slots(keys[is_short]), return_index=True)
+        self._table[slots] = rows[first]
+
+    @staticmethod
+    def _slots(keys: np.ndarray) -> np.ndarray:
+        return hash_together(*keys.T).view(np.int64) & (_SLOTS - 1)
 
 
 def _word_ends(data: bytes) -> np.ndarray:

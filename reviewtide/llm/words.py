@@ -54,7 +54,7 @@ class Words:
 
     def distinct(self) -> tuple[Words, np.ndarray]:
         """The different words, as one text, and which of them each word is."""
-        found = distinct_parts(self.data, self.starts)
+        found = slices(self.data, self.starts).dictionary_encode()
         return Words([joined_bytes(found.dictionary)]), found.indices.to_numpy()
 
     def phrases(self, begin: np.ndarray, end: np.ndarray) -> list[bytes]:
@@ -68,10 +68,10 @@ class Words:
         return self.first[text] + step
 
 
-def distinct_parts(data: bytes, cuts: np.ndarray) -> pa.DictionaryArray:
-    """The slices of ``data`` between consecutive ``cuts``, numbered exactly in order of first appearance."""
+def slices(data: bytes, cuts: np.ndarray) -> pa.Array:
+    """The parts of ``data`` between consecutive ``cuts``, without a copy."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(cuts, np.int64)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
 
 
 def joined_bytes(parts: pa.Array) -> bytes:
