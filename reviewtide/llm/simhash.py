@@ -53,8 +53,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """
     grouped = _grouped(documents, shingle_words, max_distance)
     firsts = grouped.groupBy("root").agg(F.min(F.struct(*IDENTITY)).alias("first")).select("first.*")
-    kept = enclose(documents, *identity()).join(firsts, IDENTITY, "left_semi")
-    return disclose(kept.dropDuplicates(IDENTITY), {})
+    distinct = enclose(documents, *identity()).dropDuplicates(IDENTITY)
+    return disclose(distinct.join(firsts, IDENTITY, "left_semi"), {})
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
