@@ -6,16 +6,18 @@ where the sum surges and ends where it dives to nothing.
 
 Source lines mean nothing in minified pages, so the lines are made here: one for each block of text, and
 blank ones for the layout between blocks. Length alone cannot tell a long advert or reader comment from
-a paragraph, so what the markup itself declares to be no article is blanked along with the markup.
+a paragraph, so what the markup itself declares to be no article is blanked along with the markup. Of
+the surges that remain, the article is the first, with those that are laid out like it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import count, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +28,8 @@ from reviewtide.operators.layout import spread
 
 WINDOW_LINES = 3
 
-# A run of windows is a surge if it holds this share of the text of the page's fullest run.
+# A run of windows is a surge if it holds this share of the text of the page's fullest run. Without a
+# title to show where the article begins, its first surge must be twice that.
 _SURGE_SHARE = 0.25
 
 # HTML's elements, by what they mean for the text.
@@ -54,6 +57,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_CLASS = re.compile(r"""class\s*=\s*["']?([a-z_-]*)""", re.IGNORECASE)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -77,31 +81,77 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(source: str) -> str:
-    """The blocks between the page's first surge and its last dive, joined by blank lines.
+    """The blocks from the article's first surge to its last dive, joined by blank lines.
 
     Character references are decoded, and white space within a block becomes one space.
     """
     lines = _Page(source).lines()
-    lengths = [len(line) for line in lines]
-    ends = range(len(lines) + WINDOW_LINES)
-    windows = [sum(lengths[max(end - WINDOW_LINES + 1, 0) : end + 1]) for end in ends]
-    runs = [list(run) for has_text, run in groupby(ends, lambda end: windows[end] > 0) if has_text]
-    masses = [sum(windows[end] for end in run) for run in runs]
-    least = _SURGE_SHARE * max(masses, default=0)
-    surges = [run for run, mass in zip(runs, masses) if mass >= least]
-    return "\n\n".join(filter(None, lines[surges[0][0] : surges[-1][-1]])) if surges else ""
-
-
-@dataclass
+    runs = _runs(lines)
+    if not runs:
+        return ""
+    least = _SURGE_SHARE * max(run.mass for run in runs)
+    title = next((run for run in runs if any(line.is_title for line in run.lines)), None)
+    if title and len(title.lines) > 1 and title.mass >= _SURGE_SHARE * least:
+        first = title
+    else:
+        after_title = [run for run in runs if title and run.surge >= title.surge and run.mass >= least]
+        first = after_title[0] if after_title else next(run for run in runs if run.mass >= 2 * least)
+
+    body = first.body
+    alike = [run for run in runs if run.body.layout == body.layout]
+    article = [run for run in alike if run.body.container == body.container or run.mass >= least or run is first]
+    between = lines[article[0].surge : article[-1].dive]
+    blocks = [line for line in between if line.layout == body.layout or line.is_prose]
+    if title and title.dive <= article[0].surge <= title.dive + 2 * WINDOW_LINES:
+        blocks = [line for line in title.lines if line.is_title] + blocks
+    return "\n\n".join(block.text for block in blocks if block.text)
+
+
+@dataclass(eq=False)
 class _Block:
-    """A block's text, the blank lines ahead of it, and the ``article`` and ``main`` elements around it."""
+    """A block of text, or none, and where it stands in the page."""
 
+    # The blank lines ahead of it.
     gap: int = 0
     parts: list[str] = field(default_factory=list)
+    text: str = ""
     linked: int = 0
+    # Which layout element holds it, and a hash of the names and classes of all such elements around it.
+    container: int = 0
+    layout: int = 0
+    # Which ``article`` and ``main`` element hold it, counted from 1.
     article: int = 0
     main: int = 0
     is_title: bool = False
+    is_prose: bool = False
+
+
+_BLANK = _Block()
+
+
+@dataclass(frozen=True)
+class _Run:
+    """The windows from a ``surge`` up to the next ``dive``, with the sum of their lengths and their full lines."""
+
+    surge: int
+    dive: int
+    mass: int
+    lines: list[_Block]
+
+    @property
+    def body(self) -> _Block:
+        return max(self.lines, key=lambda line: len(line.text))
+
+
+def _runs(lines: list[_Block]) -> list[_Run]:
+    lengths, ends = [len(line.text) for line in lines], range(len(lines) + WINDOW_LINES)
+    windows = [sum(lengths[max(end - WINDOW_LINES + 1, 0) : end + 1]) for end in ends]
+    spans = [list(span) for has_text, span in groupby(ends, lambda end: windows[end] > 0) if has_text]
+    edges = [(span[0], span[-1] + 1) for span in spans]
+    return [
+        _Run(surge, dive, sum(windows[surge:dive]), [line for line in lines[surge:dive] if line.text])
+        for surge, dive in edges
+    ]
 
 
 class _Page:
@@ -110,6 +160,7 @@ class _Page:
     def __init__(self, source: str):
         self._blocks = [_Block()]
         self._stack: list[tuple[str, set[str]]] = []
+        self._containers, self._numbers = [(0, 0)], count(1)
         self._forms: list[set[str]] = []
         self._open: Counter[str] = Counter()
         self._landmarks: Counter[str] = Counter()
@@ -124,28 +175,33 @@ class _Page:
                 self._start(markup["name"].lower(), markup["attributes"])
         self._text(source[position:])
 
-    def lines(self) -> list[str]:
-        """The lines of the page. Where it marks its article, the rest is blank; where not, blocks of links are."""
-        found = [(block, text) for block in self._blocks if (text := " ".join("".join(block.parts).split()))]
+    def lines(self) -> list[_Block]:
+        """The lines of the page. Where it marks its article, the rest is blank; where not, blocks of links are.
+
+        A change of layout leaves a whole window blank, except within a marked article.
+        """
+        for block in self._blocks:
+            block.text = " ".join("".join(block.parts).split())
+        found = [block for block in self._blocks if block.text]
         landmark = next((name for name in ("article", "main") if self._holds_the_text(name, found)), None)
-        lines, last = [], None
-        for block, text in found:
-            inside = getattr(block, landmark) if landmark else 0
-            wanted = inside if landmark else block.is_title or 2 * block.linked <= len(text)
-            lines += [""] * (0 if inside and inside == last else min(block.gap, WINDOW_LINES))
-            if wanted or not landmark:
-                lines.append(text if wanted else "")
-            last = inside
+        lines, last = [], _Block()
+        for block in found:
+            if landmark == "article":
+                block.container, block.layout = block.article, 0
+                block.gap = 0 if block.article == last.article else WINDOW_LINES
+            blanks = min(block.gap, WINDOW_LINES) if block.layout == last.layout else WINDOW_LINES
+            lines += [_BLANK] * blanks
+            is_links = landmark != "article" and not block.is_title and 2 * block.linked > len(block.text)
+            lines.append(_BLANK if is_links or landmark and not getattr(block, landmark) else block)
+            last = block
         return lines
 
-    def _holds_the_text(self, landmark: str, found: list[tuple[_Block, str]]) -> bool:
-        """Whether such elements are the article, and not teasers beside a titled text that is longer."""
-        outside = [(block, text) for block, text in found if not getattr(block, landmark)]
-        is_longer = 2 * sum(len(text) for _, text in outside) > sum(len(text) for _, text in found)
-        is_titled = any(block.is_title for block, _ in outside) and not any(
-            block.is_title for block, _ in found if getattr(block, landmark)
-        )
-        return self._landmarks[landmark] > 0 and not (is_titled and is_longer)
+    def _holds_the_text(self, landmark: str, found: list[_Block]) -> bool:
+        """Whether such elements are the article, and not teasers or comments beside a text that has the title."""
+        titles = {bool(getattr(block, landmark)) for block in found if block.is_title}
+        outside = sum(len(block.text) for block in found if not getattr(block, landmark))
+        is_elsewhere = titles == {False} and 2 * outside > sum(len(block.text) for block in found)
+        return self._landmarks[landmark] > 0 and not is_elsewhere
 
     def _text(self, written: str) -> None:
         if not written or self._open["#muted"] or self._open["#form"]:
@@ -156,7 +212,8 @@ class _Page:
             return
         block.parts.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", written)) if "&" in written else written)
         block.linked += len(block.parts[-1]) if self._open["a"] else 0
-        block.is_title = self._open["h1"] > 0
+        block.is_title, block.is_prose = self._open["h1"] > 0, any(map(self._open.get, _PROSE))
+        block.container, block.layout = self._containers[-1]
         block.article = self._landmarks["article"] if self._open["#article"] else 0
         block.main = self._landmarks["main"] if self._open["#main"] else 0
         self._after_break = False
@@ -187,6 +244,10 @@ class _Page:
         for landmark in ("article", "main"):
             if f"#{landmark}" in marks and not self._open[f"#{landmark}"] and not self._open["#muted"]:
                 self._landmarks[landmark] += 1
+        if name in _LAYOUT:
+            classes = _CLASS.search(attributes)
+            layout = zlib.crc32(f"{self._containers[-1][1]} {name} {classes and classes[1]}".encode())
+            self._containers.append((next(self._numbers), layout))
         self._stack.append((name, marks))
         self._open.update([name, *marks])
 
@@ -196,6 +257,8 @@ class _Page:
         closed = None
         while self._open[name] and closed != name:
             closed, marks = self._stack.pop()
+            if closed in _LAYOUT:
+                self._containers.pop()
             for key in (closed, *marks):
                 self._open[key] -= 1
 

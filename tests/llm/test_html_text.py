@@ -11,7 +11,7 @@ from reviewtide.llm.html_text import extract_main_text, main_text
 from tests.llm import corpora
 from tests.llm.corpora import in_any_order, prose
 
-ONE, TWO, THREE, OTHER = (" ".join(prose(seed, 50).split()) for seed in range(4))
+ONE, TWO, OTHER = (" ".join(prose(seed, 50).split()) for seed in range(3))
 BODY = f"<h1>Title</h1><p>{ONE}</p><h2>Part</h2><p>{TWO}</p><p>End.</p>"
 TEXT = f"Title\n\n{ONE}\n\nPart\n\n{TWO}\n\nEnd."
 LINKS = "<ul>" + "".join(f'<li><a href="/{place}">Link number {place}</a>' for place in range(9)) + "</ul>"
@@ -30,6 +30,12 @@ PAGES = {
         f"<div>Site name</div><div>{LINKS}</div><div><div>Buy this now</div></div><div><div>{BODY}</div></div>"
         f"<div><p>More stories soon</p></div><div>{LINKS}</div><div><div>Copyright</div></div>"
     ),
+    "meaningless classes": (
+        f'<div class="k">We use cookies.</div><div class="t"><h1>Title</h1></div><div class="m"><p>{ONE}</p>'
+        f'<div class="x">Buy this now</div><h2>Part</h2><p>{TWO}</p><div class="x">And this</div><p>End.</p></div>'
+        f"""<div class="z">{f'<div class="c"><b>Reader</b><p>{OTHER}</p></div>' * 4}</div><div>Copyright</div>"""
+    ),
+    "in a table": f"<table><tr><td>{LINKS}</td><td>{BODY}</td></tr></table><div>Copyright</div>",
     "interrupted": (
         f'<main><article><header><h1>Title</h1></header><p>{ONE}<div class="ad">{OTHER}</div><h2>Part</h2>'
         f"<form><p>{OTHER}</p></form><div><div><p>{TWO}</div></div><p hidden>{OTHER}<p>End.</article><p>{OTHER}</main>"
