@@ -53,8 +53,9 @@ def train_quality(
     max_examples: int = 8_000,
     max_passages: int = 200_000,
 ) -> GatedAttention:
-    """Fit on labelled documents, drawn by a hash of their ids: at most ``max_examples``, of ``max_passages`` in all.
+    """Fit on at most ``max_examples`` labelled documents, drawn by a hash of their ids.
 
+    If those have more than ``max_passages`` in all, the longest are left out of the sample.
     Null labels and ids with contradicting labels are passed over. Without any examples all scores are 0.5.
     """
 

@@ -38,7 +38,8 @@ def patchwork(seed, count):
         start = draw.randrange(550)
         loop = prose(draw.random(), draw.randint(1, 25)).split() * draw.randint(1, 30)
         stock = "all rights are reserved by the owner of this page".split()
-        return draw.choice([source[start : start + draw.randint(15, 60)], loop[:70], stock, prose(draw.random(), 12).split()])
+        fresh = prose(draw.random(), 12).split()
+        return draw.choice([source[start : start + draw.randint(15, 60)], loop[:70], stock, fresh])
 
     return [(100 + place, " ".join(word for _ in range(6) for word in patch())) for place in range(count)]
 
@@ -55,7 +56,8 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_results_do_not_depend_on_passes_or_crowded_buckets(spark, size, passes, bucket_size):
     documents = patchwork(size + passes, 120)
     documents += documents[:10] * 2
-    assert found(remove_repeated_passages(frame(spark, documents, 5), size, passes, bucket_size)) == plainly(documents, size)
+    result = remove_repeated_passages(frame(spark, documents, 5), size, passes, bucket_size)
+    assert found(result) == plainly(documents, size)
 
 
 def test_a_bucket_may_go_on_over_many_batches():
