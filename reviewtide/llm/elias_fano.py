@@ -6,8 +6,6 @@ from functools import cached_property
 
 import numpy as np
 
-# For each value of a byte, the places of its bits, the set ones first.
-_SET_BITS = np.array([sorted(range(8), key=lambda bit: ~byte >> bit & 1) for byte in range(256)], np.uint8)
 _HEADER_BYTES = 16
 
 
@@ -29,7 +27,10 @@ def encode(values: np.ndarray) -> np.ndarray:
 
 
 class EliasFano:
-    """A view of the bytes that ``encode`` made. They are not copied, and may be mapped from a file."""
+    """A view of the bytes that ``encode`` made. They are not copied, and may be mapped from a file.
+
+    The places of the set and of the clear bits are indexed on first use, for as long as the view lives.
+    """
 
     def __init__(self, encoded: np.ndarray):
         self._count, self._width = np.frombuffer(encoded[:_HEADER_BYTES].tobytes(), "<i8").tolist()
@@ -41,14 +42,13 @@ class EliasFano:
         return self._count
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return (self._ones.select(places) - places) << self._width | self._low(places)
+        return (self._ones[places] - places) << self._width | self._low(places)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first number that is no smaller than each target, and whether it equals the target."""
-        high = np.minimum(targets >> self._width, self._zeros.total - 1)
+        high = np.minimum(targets >> self._width, len(self._zeros) - 2)
         low = targets - (high << self._width)
-        end = self._zeros.select(high) - high
-        begin = np.where(high > 0, self._zeros.select(np.maximum(high - 1, 0)) - high + 1, 0)
+        begin, end = self._zeros[high] - high + 1, self._zeros[high + 1] - high
         equal = np.zeros(len(targets), bool)
         pending = np.flatnonzero(begin < end)
         while len(pending):
@@ -65,22 +65,10 @@ class EliasFano:
         return self._lanes[bits >> 3] >> (bits & 7) & ((1 << self._width) - 1)
 
     @cached_property
-    def _ones(self) -> _Bits:
-        return _Bits(self._high, 0)
+    def _ones(self) -> np.ndarray:
+        return np.flatnonzero(np.unpackbits(self._high, bitorder="little").view(bool))
 
     @cached_property
-    def _zeros(self) -> _Bits:
-        return _Bits(self._high, 255)
-
-
-class _Bits:
-    """Finds the ``n``-th set bit of bytes, which are first inverted if ``flip`` is 255."""
-
-    def __init__(self, data: np.ndarray, flip: int):
-        self._data, self._flip = data, np.uint8(flip)
-        self._before = np.append(0, np.cumsum(np.bitwise_count(data ^ self._flip), dtype=np.int64))
-        self.total = int(self._before[-1])
-
-    def select(self, ranks: np.ndarray) -> np.ndarray:
-        byte = np.searchsorted(self._before, ranks, "right") - 1
-        return 8 * byte + _SET_BITS[self._data[byte] ^ self._flip, ranks - self._before[byte]]
+    def _zeros(self) -> np.ndarray:
+        """The clear bits, after one that is imagined ahead of them all."""
+        return np.flatnonzero(np.append(True, np.unpackbits(~self._high, bitorder="little").view(bool))) - 1

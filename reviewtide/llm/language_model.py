@@ -2,7 +2,8 @@
 
 The model grows with the corpus, so no machine holds it. It is a folder of shards, each a small trie (see
 ``trigram_trie``) for the contexts that hash to it. Training and scoring both send trigrams to their shard, in
-compressed parcels. Only the vocabulary, at 20 bytes a word, is mapped into memory by every task.
+compressed parcels, and scores come back in parcels. Only the vocabulary, at 20 bytes a word, is
+mapped into memory by every task.
 
 A shard is chosen by the last word of the context. A word too frequent for one shard is dealt over several by
 the word before it, and such a pair by the word before that. Each shard then estimates the same distribution
@@ -12,7 +13,7 @@ from its own large share of the occurrences, so the probabilities still sum to o
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from itertools import groupby
@@ -20,7 +21,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,8 @@ _MAX_HEAVY_PAIRS = 1 << 20
 
 # Scores are added up as whole numbers of this size, so that their order does not matter.
 _UNIT = 1e-5
-_PARCEL_BYTES_AT_ONCE = 2 << 20
+_PARCEL_BYTES_AT_ONCE = 3 << 20
+_COUNTS_AT_ONCE = 2_000_000
 _KEY = ["doc_key", "doc_tag"]
 
 
@@ -64,18 +66,20 @@ class Vocabulary:
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The id and the count of each token."""
-        hashes, which = np.unique(hashes, return_inverse=True)
+        coded = pa.array(hashes).dictionary_encode()
+        hashes, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         ids = np.zeros(len(hashes), np.int64)
         for part, chosen in self._by_part(hashes):
+            chosen = chosen[np.argsort(hashes[chosen])]
             places = find_sorted(self._arrays[part]["hashes"], hashes[chosen])
             ranks = self._arrays[part]["ranks"][places].astype(np.int64)
             ids[chosen] = np.where(places < 0, 0, (ranks + 1) * self.n_parts + part)
-        return ids[which], self.counts(ids)[which]
+        return ids.astype(np.uint32).take(which), self.counts(ids).take(which)
 
     def counts(self, ids: np.ndarray) -> np.ndarray:
-        counts = np.zeros(len(ids), np.int64)
+        counts, ranks = np.zeros(len(ids), np.int64), ids // self.n_parts
         for part, chosen in self._by_part(ids):
-            counts[chosen] = self._arrays[part]["counts"][ids[chosen] // self.n_parts]
+            counts[chosen] = self._arrays[part]["counts"].take(ranks[chosen])
         return counts
 
     def smoothed(self, counts: np.ndarray) -> np.ndarray:
@@ -86,7 +90,8 @@ class Vocabulary:
         return self.smoothed(self.counts(ids))
 
     def _by_part(self, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        return ((part, chosen) for part, chosen in _groups(values % self.n_parts, self.n_parts) if part in self._arrays)
+        order, runs = _arrange(values & self.n_parts - 1, self.n_parts)
+        return ((part, order[run]) for part, run in runs if part in self._arrays)
 
 
 @dataclass(frozen=True)
@@ -99,14 +104,15 @@ class Sharding:
     heavy_counts: np.ndarray
 
     def shards(self, tokens: _Tokens, counts: np.ndarray) -> np.ndarray:
-        earliest, before, last = (tokens.earlier(tokens.hashes, back) >> 1 & (1 << 62) - 1 for back in (3, 2, 1))
-        word_slices = tokens.earlier(counts, 1) // self.quota + 1
-        place = last + before % word_slices
-        crowded = np.flatnonzero(word_slices > 1)
-        heavy = find_sorted(self.heavy_pairs, tokens.pairs()[crowded])
+        before, last = tokens.earlier(tokens.hashes, 2), tokens.earlier(tokens.hashes, 1)
+        slices = counts // self.quota + 1
+        word_slices = tokens.earlier(slices, 1)
+        place = last + _scaled(before, word_slices)
+        crowded = np.flatnonzero((word_slices > 1) & (tokens.earlier(slices, 2) > 1))
+        heavy = find_sorted(self.heavy_pairs, hash_together(before[crowded], last[crowded]).view(np.int64))
         crowded, heavy = crowded[heavy >= 0], heavy[heavy >= 0]
-        place[crowded] += earliest[crowded] % (self.heavy_counts[heavy] // self.quota + 1)
-        return mix(place).view(np.int64) % self.n_shards
+        place[crowded] += _scaled(tokens.earlier(tokens.hashes, 3)[crowded], self.heavy_counts[heavy] // self.quota + 1)
+        return _scaled(mix(place).view(np.int64), self.n_shards)
 
 
 @dataclass(frozen=True)
@@ -135,7 +141,8 @@ def train_language_model(documents: DataFrame, folder: str | None = None, shard_
 
     quota = max(shard_tokens // 8, 1)
     heavy = counts.where(F.col("is_pair") & (F.col("count") >= quota))
-    heavy = heavy.orderBy(F.desc("count"), "hash").limit(min(heavy.count(), _MAX_HEAVY_PAIRS)).toArrow().sort_by("hash")
+    heavy = heavy.orderBy(F.desc("count"), "hash").limit(min(heavy.count(), _MAX_HEAVY_PAIRS))
+    heavy = heavy.toArrow().sort_by("hash")
     n_shards = max(math.ceil(vocabulary.n_tokens / shard_tokens), 1)
     sharding = Sharding(n_shards, quota, heavy["hash"].to_numpy(), heavy["count"].to_numpy())
 
@@ -143,7 +150,7 @@ def train_language_model(documents: DataFrame, folder: str | None = None, shard_
     parcels = map_batches(texts, partial(_training_parcels, shared), "shard long, trigrams binary")
 
     def write_shard(rows: pa.Table) -> pa.Table:
-        trigrams = np.hstack([_unpack(parcel, 4) for parcel in rows["trigrams"].to_pylist()])
+        trigrams = _unpack(rows["trigrams"].to_pylist(), 4)
         arrays = build_trie(*trigrams, shared.value.vocabulary.unigrams)
         write_arrays(_shard_path(shared.value, rows["shard"][0].as_py()), arrays)
         return rows.select(["shard"]).slice(0, 1)
@@ -168,17 +175,15 @@ def score_texts(documents: DataFrame, model: LanguageModel, passes: int = 2) ->
     key = [F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)).alias("doc_key"), F.hash(text).alias("doc_tag")]
     texts = spread(documents.select("doc_id", "text")).select(*key, text.alias("text"))
 
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_KEY).agg(F.sum("units").alias("units"), F.sum("copies").alias("copies"))
-
     def one_pass(share: int) -> DataFrame:
         work = partial(_query_parcels, shared, share, passes)
-        parcels = map_batches(texts, work, "shard long, trigrams binary, askers binary")
+        parcels = map_batches(texts, work, "shard long, origin long, trigrams binary, askers binary")
         gathered = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
-        answers = "doc_key long, doc_tag int, units long, copies long"
-        return settle(summed(map_batches(gathered, partial(_answers, shared), answers)))
+        answers = map_batches(gathered, partial(_answers, shared), "origin long, answers binary").groupBy("origin")
+        return settle(answers.applyInArrow(_added_up, "doc_key long, doc_tag int, units long, copies long"))
 
-    sums = summed(reduce(DataFrame.union, map(one_pass, range(passes))))
+    sums = reduce(DataFrame.union, map(one_pass, range(passes))).groupBy(*_KEY)
+    sums = sums.agg(F.sum("units").alias("units"), F.sum("copies").alias("copies"))
     plain = map_texts(spark, partial(_plain_scores, shared), "n_tokens long, n_known long, base_score double")
     rows = lookup(enclose(spread(documents), *key, plain.alias("plain")), sums, _KEY)
     results = {name: F.col("plain")[name] for name in ("n_tokens", "n_known", "base_score")}
@@ -211,19 +216,35 @@ class _Tokens:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's counts of tokens, merged over many blocks, and each block's counts of its frequent pairs."""
+
+    def counted(is_pair: bool, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"is_pair": np.full(len(hashes), is_pair), "hash": hashes, "count": counts})
+
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, counts = map(np.concatenate, zip(*parts))
+        order = np.argsort(hashes)
+        heads = np.flatnonzero(run_heads(hashes[order]))
+        return counted(False, hashes[order[heads]], np.add.reduceat(counts[order], heads))
+
+    waiting = []
     for block in blocks(batches, "text"):
         tokens = _Tokens(block["text"].to_pylist())
-        for is_pair, values, least in ((False, tokens.hashes, 1), (True, tokens.pairs(), _HEAVY_IN_A_BLOCK)):
-            hashes, counts = np.unique(values, return_counts=True)
-            hashes, counts = hashes[counts >= least], counts[counts >= least]
-            yield pa.record_batch({"is_pair": np.full(len(hashes), is_pair), "hash": hashes, "count": counts})
+        pairs, counts = np.unique(tokens.pairs(), return_counts=True)
+        yield counted(True, pairs[counts >= _HEAVY_IN_A_BLOCK], counts[counts >= _HEAVY_IN_A_BLOCK])
+        waiting.append(np.unique(tokens.hashes, return_counts=True))
+        if sum(len(hashes) for hashes, _ in waiting) >= _COUNTS_AT_ONCE:
+            yield merged(waiting)
+            waiting = []
+    if waiting:
+        yield merged(waiting)
 
 
 def _write_vocabulary(counts: DataFrame, folder: str) -> Vocabulary:
     n_distinct, n_tokens = counts.agg(F.count("*"), F.sum("count")).first()
     if n_distinct >= 1 << 31:
         raise ValueError(f"{n_distinct} different words are too many for 32-bit ids.")
-    n_parts = max(math.ceil(n_distinct / _WORDS_PER_PART), 1)
+    n_parts = 1 << (n_distinct // _WORDS_PER_PART).bit_length()
 
     def write_part(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("hash")
@@ -245,51 +266,73 @@ def _training_parcels(model: Broadcast[LanguageModel], batches: Iterator[pa.Reco
     """For each block and shard, the different trigrams with their counts."""
     for block in blocks(batches, "text"):
         shards, trigrams = _Tokens(block["text"].to_pylist()).trigrams(model.value)
-        order = np.argsort(hash_together(shards, *trigrams))
-        heads = np.flatnonzero(run_heads(shards[order], *trigrams[:, order]))
-        counted = np.vstack([trigrams[:, order[heads]], np.diff(heads, append=len(order))])
-        groups = _groups(shards[order[heads]], model.value.sharding.n_shards)
-        parcels = {shard: _pack(counted[:, chosen]) for shard, chosen in groups}
-        yield pa.record_batch({"shard": list(parcels), "trigrams": list(parcels.values())})
+        # Sorting by a hash, with each token's place in its low bits, brings equal trigrams together.
+        place_bits = len(shards).bit_length()
+        keys = hash_together(shards, *trigrams).view(np.int64) >> place_bits << place_bits
+        order = np.sort(keys | np.arange(len(shards))) & (1 << place_bits) - 1
+        heads = np.flatnonzero(run_heads(shards.take(order), *trigrams.take(order, axis=1)))
+        firsts, counts = order[heads], np.diff(heads, append=len(order)).astype(np.uint32)
+        by_shard, runs = _arrange(shards[firsts], model.value.sharding.n_shards)
+        parcels = _pack([*trigrams.take(firsts[by_shard], axis=1), counts[by_shard]], [run for _, run in runs])
+        yield pa.record_batch({"shard": [shard for shard, _ in runs], "trigrams": parcels})
 
 
 def _query_parcels(
     model: Broadcast[LanguageModel], share: int, passes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each block and shard, the trigrams in order, and who asks: key, tag, trigrams, and whether with the first."""
-    for block in blocks(batches, "text"):
+    """For each block and shard, the trigrams in order, and who asks: key, tag, whether with its first, how many."""
+    for origin, block in enumerate(blocks(batches, "text"), TaskContext.get().partitionId() << 32):
         tokens = _Tokens(block["text"].to_pylist())
         shards, trigrams = tokens.trigrams(model.value)
-        owners = np.repeat(np.arange(block.num_rows), np.diff(tokens.first))
-        key, tag = (block[name].to_numpy() for name in _KEY)
-        names, rows = np.stack([key >> 32, key, tag]), []
-        for shard, chosen in _groups(shards, model.value.sharding.n_shards):
-            if shard % passes == share:
-                heads = np.flatnonzero(run_heads(owners[chosen]))
-                asking = owners[chosen[heads]]
-                askers = [names[:, asking], np.diff(heads, append=len(chosen)), chosen[heads] == tokens.first[asking]]
-                rows.append((shard, _pack(trigrams[:, chosen]), _pack(np.vstack(askers))))
-        if rows:
-            yield pa.record_batch(list(map(list, zip(*rows))), ["shard", "trigrams", "askers"])
+        due = np.flatnonzero(shards // passes * passes + share == shards)
+        order, runs = _arrange(shards[due], model.value.sharding.n_shards)
+        if not runs:
+            continue
+        order = due[order]
+        owners = np.repeat(np.arange(block.num_rows), np.diff(tokens.first))[order]
+        heads = np.flatnonzero(run_heads(owners, shards[order]))
+        asking, (key, tag) = owners[heads], (block[name].to_numpy() for name in _KEY)
+        with_first, asked = order[heads] == tokens.first[asking], np.diff(heads, append=len(order))
+        edges = np.searchsorted(heads, [*[run.start for _, run in runs], len(order)]).tolist()
+        askers = [key[asking] >> 32, key[asking], tag[asking], with_first, asked]
+        yield pa.record_batch(
+            {
+                "shard": [shard for shard, _ in runs],
+                "origin": [origin] * len(runs),
+                "trigrams": _pack(trigrams.take(order, axis=1), [run for _, run in runs]),
+                "askers": _pack(askers, map(slice, edges, edges[1:])),
+            }
+        )
 
 
 def _answers(model: Broadcast[LanguageModel], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each document's trigrams in a shard add to its score. Its first token counts the copies of the row."""
+    """For each parcel, what the trigrams of each asker add to its score."""
     unigrams = model.value.vocabulary.unigrams
     for batch in batches:
         for part in block_slices(batch["trigrams"], _PARCEL_BYTES_AT_ONCE):
-            for shard, parcels in groupby(batch[part].to_pylist(), lambda parcel: parcel["shard"]):
-                unpacked = [(_unpack(parcel["trigrams"], 3), _unpack(parcel["askers"], 5)) for parcel in parcels]
-                trigrams, (high, low, tag, asked, copies) = map(np.hstack, zip(*unpacked))
+            rows = zip(*[column.to_pylist() for column in batch[part].columns])
+            for shard, parcels in groupby(rows, lambda parcel: parcel[0]):
+                _, origins, trigrams, askers = zip(*parcels)
+                edges = offsets([zstandard.frame_content_size(parcel) // (4 * 5) for parcel in askers]).tolist()
+                trigrams, (*askers, asked) = _unpack(trigrams, 3), _unpack(askers, 5)
                 if shard in model.value.shards:
                     order, scores = np.argsort(trigrams[1] << 32 | trigrams[0]), np.empty(trigrams.shape[1])
                     trie = TrigramTrie(map_arrays(_shard_path(model.value, shard)))
-                    scores[order] = trie.score(*trigrams[:, order], unigrams)
+                    scores[order] = trie.score(*trigrams.take(order, axis=1), unigrams)
                 else:
                     scores = np.log10(unigrams(trigrams[2]))
-                units = np.add.reduceat(np.rint(scores / _UNIT).astype(np.int64), offsets(asked)[:-1])
-                columns = [high << 32 | low, tag.astype(np.int32), units, copies]
-                yield pa.record_batch(columns, [*_KEY, "units", "copies"])
+                cost = np.add.reduceat(np.rint(scores / -_UNIT).astype(np.int64), offsets(asked)[:-1])
+                answers = _pack([*askers, cost >> 32, cost], map(slice, edges, edges[1:]))
+                yield pa.record_batch({"origin": list(origins), "answers": answers})
+
+
+def _added_up(parcels: pa.Table) -> pa.Table:
+    """The answers to one block, summed by document. The first tokens count how often a row is repeated."""
+    key_high, key_low, tag, with_first, cost_high, cost_low = _unpack(parcels["answers"].to_pylist(), 6)
+    columns = [key_high << 32 | key_low, tag.astype(np.int32), -(cost_high << 32 | cost_low), with_first]
+    sums = pa.table(columns, [*_KEY, "units", "copies"]).group_by(_KEY, use_threads=False)
+    sums = sums.aggregate([("units", "sum"), ("copies", "sum")])
+    return sums.rename_columns({"units_sum": "units", "copies_sum": "copies"})
 
 
 def _plain_scores(model: Broadcast[LanguageModel], texts: list[bytes]) -> pa.Array:
@@ -304,19 +347,35 @@ def _shard_path(model: LanguageModel, shard: int) -> str:
     return f"{model.vocabulary.folder}/trigrams-{shard}.arrow"
 
 
-def _groups(labels: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each label that occurs, of those from 0 up to ``count``, with its places in order."""
-    order = np.argsort(labels.astype(np.min_scalar_type(count)), kind="stable")
-    heads = np.flatnonzero(run_heads(labels[order]))
-    return zip(labels[order[heads]].tolist(), np.split(order, heads[1:]))
+def _scaled(hashes: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    """A number from 0 up to each count, without a division."""
+    return (hashes & 0x7FFFFFFF) * counts >> 31
+
+
+def _arrange(labels: np.ndarray, count: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The stable order of labels from 0 up to ``count``, and each label that occurs with its run in that order."""
+    labels = labels.astype(np.min_scalar_type(count))
+    order = np.argsort(labels, kind="stable")
+    heads = np.flatnonzero(run_heads(labels.take(order)))
+    edges = [*heads.tolist(), len(order)]
+    return order, list(zip(labels[order[heads]].tolist(), map(slice, edges, edges[1:])))
 
 
-def _pack(rows: np.ndarray) -> bytes:
-    """Rows of 32-bit numbers, compressed with like bytes side by side, as the high ones are mostly zero."""
-    planes = rows.astype("<u4", order="C").view(np.uint8).reshape(len(rows), -1, 4).transpose(0, 2, 1)
-    return zstandard.compress(planes.tobytes(), 1)
+def _pack(rows: Sequence[np.ndarray], runs: Iterable[slice]) -> list[bytes]:
+    """A parcel for each run of the rows' low 32 bits. Like bytes go side by side, as the high ones are mostly zero."""
+    planes = np.empty((len(rows), 4, len(rows[0])), np.uint8)
+    for number, row in enumerate(rows):
+        planes[number] = row.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    compressor = zstandard.ZstdCompressor(level=1)
+    return [compressor.compress(planes[:, :, run].tobytes()) for run in runs]
 
 
-def _unpack(parcel: bytes, n_rows: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(n_rows, 4, -1)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0].astype(np.int64)
+def _unpack(parcels: Sequence[bytes], n_rows: int) -> np.ndarray:
+    """The rows of all the parcels, end to end."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    parts = [np.frombuffer(decompress(parcel), np.uint8).reshape(n_rows, 4, -1) for parcel in parcels]
+    planes = np.concatenate(parts, axis=2)
+    numbers = np.empty((n_rows, planes.shape[2], 4), np.uint8)
+    for byte in range(4):
+        numbers[:, :, byte] = planes[:, byte]
+    return numbers.view("<u4")[:, :, 0].astype(np.int64)

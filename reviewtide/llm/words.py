@@ -17,6 +17,7 @@ _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 NO_PUNCTUATION = bytes(LOWER_CASE[byte] if byte in _ALPHANUMERIC or byte > 127 else 32 for byte in range(256))
 
 _SPACE = ord(" ")
+_ONLY_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -29,10 +30,14 @@ class Words:
     """
 
     def __init__(self, texts: Sequence[bytes], translation: bytes | None = None):
-        spaced = [b" ".join([*text.translate(translation).split(), b""]) for text in texts]
-        self.data = b"".join(spaced)
+        table = translation.translate(_ONLY_SPACES) if translation else _ONLY_SPACES
+        written = np.frombuffer(b" ".join([b"", *texts, b""]).translate(table), np.uint8)
+        is_space = written == _SPACE
+        is_surplus = is_space[1:] & is_space[:-1]
+        self.data = written[1:][~is_surplus].tobytes()
         self.starts = np.append(0, np.flatnonzero(np.frombuffer(self.data, np.uint8) == _SPACE) + 1)
-        self.first = np.searchsorted(self.starts, offsets([len(text) for text in spaced]))
+        edges = offsets([len(text) + 1 for text in texts])
+        self.first = np.searchsorted(self.starts, edges - np.searchsorted(np.flatnonzero(is_surplus), edges))
         self.counts = np.diff(self.first)
 
     def __len__(self) -> int:
