@@ -27,6 +27,14 @@ TEXT_BY_KEY = MapType(STRING, STRING)
 VALUE_BY_KEY = MapType(STRING, VariantType())
 WIRE_SCHEMA = columns(**{key: VariantType() if key == "rating" else STRING for key in WIRE_KEYS})
 
+# The numbers that Spark's parser would spell in its own way, or refuse for their length: any under a text key,
+# and a rating that is too long for 64 bits.
+_TEXT_KEYS = "|".join(key for key in WIRE_KEYS if key != "rating")
+_FRAGILE_NUMBER = (
+    rf'("(?<!\\")(?:(?:{_TEXT_KEYS})"\s*+:\s*+|rating"\s*+:\s*+(?=[-+.eE0-9]{{21}})))'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])"
+)
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _WIRE_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -36,18 +44,21 @@ def encode_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.select(F.to_json(F.struct(*WIRE_KEYS), _WIRE_JSON).cast("binary").alias("value"))
 
 
-def with_json_object(messages: DataFrame, name: str, schema: DataType) -> DataFrame:
+def with_json_object(messages: DataFrame, name: str, schema: DataType, numbers_as_written: bool = True) -> DataFrame:
     """Add ``value`` parsed by ``schema``, or null unless it is exactly one JSON object in valid UTF-8.
 
     Spark's parser is lenient in two ways. It ignores what follows the first value, so the message is
     parsed as the middle of an array, and counts only if the hashes of it on either side come out intact.
     And it may carry on after an error, so a message counts only if the parser noted none. For that reason
     ``schema`` must fit any JSON object: its values are text or variants.
+
+    With ``numbers_as_written``, a number in a text field is put in quotes first, so that ``1.10`` stays ``1.10``.
     """
     text = F.col("value").cast("string")
+    body = F.regexp_replace(text, _FRAGILE_NUMBER, '$1"$2"') if numbers_as_written else text
     seal = F.xxhash64("value").cast("string")
     opening, closing = '{"parts":[{"review_id":"', ',{"review_id":"'
-    sealed = F.concat(F.lit(opening), seal, F.lit('"},'), text, F.lit(closing), seal, F.lit('"}]}'))
+    sealed = F.concat(F.lit(opening), seal, F.lit('"},'), body, F.lit(closing), seal, F.lit('"}]}'))
     parsed = F.from_json(sealed, columns(parts=ArrayType(schema), damage=STRING), _STRICT_JSON)
 
     parts = F.col(name)["parts"]

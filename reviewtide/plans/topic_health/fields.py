@@ -38,7 +38,8 @@ def profile_fields(messages: DataFrame) -> DataFrame:
 
     A declared key that a message lacks counts as ``absent``, so a declared key's shares sum to 1.
     """
-    objects = with_json_object(spread(messages), "fields", VALUE_BY_KEY).where(F.col("fields").isNotNull())
+    objects = with_json_object(spread(messages), "fields", VALUE_BY_KEY, numbers_as_written=False)
+    objects = objects.where(F.col("fields").isNotNull())
     absent = F.array_except(F.lit(list(WIRE_KEYS)), F.map_keys("fields"))
     counts = pin(
         objects.select(

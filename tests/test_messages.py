@@ -150,3 +150,19 @@ def test_repeated_keys_and_deep_nesting_stop_nothing(spark):
         assert len(decoded(spark, decode, values)) == 2
     repeated = local_frame(spark, as_messages([*values, b'{"a": 1, "a": "x"}']), MESSAGES)
     assert {row["json_type"] for row in rows_of(profile_fields(repeated).where("field = 'a'"))} == {"integer", "string"}
+
+
+@pytest.mark.parametrize("decode", [decode_for_archive, decode_for_features])
+def test_a_number_in_a_text_field_stays_as_written(spark, decode):
+    numbers = ["12345678901234567890.5", "1.10", "1e999", "-0", "7"]
+    values = [payload(username="?", review_text='"product": 1.10,').replace(b'"?"', own.encode()) for own in numbers]
+    rows = decode(local_frame(spark, as_messages(values), MESSAGES)).orderBy("msg_offset").collect()
+    assert [(row.username, row.review_text, row.reject_reason) for row in rows] == [
+        (own, '"product": 1.10,', None) for own in numbers
+    ]
+
+
+def test_a_rating_of_very_many_digits_spoils_no_other_field(spark):
+    messages = local_frame(spark, as_messages([payload(rating=10**1200, username="ann")]), MESSAGES)
+    assert decode_for_features(messages).select("rating", "username", "reject_reason").first() == (None, "ann", None)
+    assert decode_for_archive(messages).first().reject_reason == "bad_type"
