@@ -208,6 +208,11 @@ def _replay_rejected(spark: SparkSession, args: Args) -> None:
     quarantine.replay_rejected(_warehouse(spark, args), readers, args.quarantine)
 
 
+def _list_superseded(spark: SparkSession, args: Args) -> None:
+    for path in _warehouse(spark, args).superseded(args.keep):
+        print(path)
+
+
 def _text_only(spark: SparkSession, args: Args) -> None:
     _deliver(experiments.predict_from_text(read_table(spark, args.data, "reviews_for_ml"), args.cutoff), args)
 
@@ -328,6 +333,9 @@ def build_parser() -> argparse.ArgumentParser:
     again.add_argument("--raw", default=ingest.RAW_READER.table, help="table that the raw reader fills")
     again.add_argument("--features", default=ingest.FEATURE_READER.table, help="table that the feature reader fills")
 
+    old = command("list-superseded", "Print the table versions that may go.", _list_superseded, _warehouse_options)
+    old.add_argument("--keep", type=int, default=2, help="newest versions of each table to leave out")
+
     adopt = command("adopt", "Start a new table from existing Parquet data, in place.", _adopt, _warehouse_options)
     adopt.add_argument("table", choices=TABLES)
     adopt.add_argument("path")

@@ -7,7 +7,7 @@ A table is a folder of versions, and a version is a folder of batches::
 
 Readers see the highest version. Appending publishes one batch folder and replacing publishes one
 version folder, so either happens whole or not at all. Nothing is deleted: readers that began on an
-older version can finish, and expiring old versions is left to the storage's retention rules.
+older version can finish, and ``superseded`` tells a retention job which versions it may remove.
 
 Any number of jobs may append to a table. A table that is replaced or upserted has one writer at a time.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewtide.operators.joins import having_key_in
+from reviewtide.operators.joins import having_key_in, narrowed_to
 from reviewtide.operators.ranking import greatest_per_group
 from reviewtide.schemas import BIGINT, BOOLEAN, columns
 from reviewtide.sources.folders import Folder
@@ -33,6 +33,9 @@ _VERSION = re.compile(r"v(\d{6,})")
 _BASE = "base"
 _HISTORY, _PATHS = "_history", "paths.json"
 
+# A page is the least that Parquet reads, and a dictionary must be read before any page.
+_FOR_LOOKUPS = {"parquet.page.row.count.limit": "500", "parquet.enable.dictionary": "false"}
+
 
 def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -47,9 +50,16 @@ def _column_types(schema: StructType) -> str:
 
 
 class Table:
-    """A table that is appended to or replaced whole. With ``name``, Spark's catalog shows its rows under that name."""
+    """A table that is appended to or replaced whole. With ``name``, Spark's catalog shows its rows under that name.
+
+    With ``sorted_by``, its files are sorted into small pages, so that a lookup of a few keys reads little:
+    a page of each file, or of one if the rows came partitioned by range.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, name: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, name: str | None = None, sorted_by: Sequence[str] = ()
+    ):
+        self.sorted_by = sorted_by
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
@@ -74,6 +84,13 @@ class Table:
         current = self._current()
         return self._shown_history() + ([current.path] if current.exists() else [])
 
+    def superseded(self, keep: int = 2) -> list[str]:
+        """The folders of all but the newest ``keep`` versions, which may be deleted once their readers are done."""
+        if keep < 1:
+            raise ValueError("The current version must be kept.")
+        versions = sorted(int(match[1]) for match in map(_VERSION.fullmatch, self.folder.names()) if match)
+        return [self._version_folder(version).path for version in versions[:-keep]]
+
     def batches(self) -> list[str]:
         return self._current().names()
 
@@ -144,7 +161,11 @@ class Table:
         return rows.selectExpr(*casts)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        self._conform(rows).write.parquet(folder.path)
+        rows = self._conform(rows)
+        if self.sorted_by:
+            rows.sortWithinPartitions(*self.sorted_by).write.options(**_FOR_LOOKUPS).parquet(folder.path)
+        else:
+            rows.write.parquet(folder.path)
 
     def _register_files(self, name: str) -> None:
         current = self._current()
@@ -222,7 +243,7 @@ class KeyedTable:
         self.compact_after = compact_after
         self._precedence = [*newest_by, "_sequence"]
         logged = columns(schema, _sequence=BIGINT, _deleted=BOOLEAN)
-        self.changes = Table(spark, path, logged, name and f"{name}_changes")
+        self.changes = Table(spark, path, logged, name and f"{name}_changes", sorted_by=self.keys)
 
     def is_new(self) -> bool:
         return self.changes.is_new()
@@ -233,8 +254,9 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that agree with one of its rows on the key columns it has."""
         rows = self.changes.read()
-        if matching is not None:
-            rows = having_key_in(rows, matching, [key for key in self.keys if key in matching.columns])
+        if matching is not None and not self.is_new():
+            keys = [key for key in self.keys if key in matching.columns]
+            rows = having_key_in(narrowed_to(rows, matching, keys[0]), matching, keys)
         if len(self.changes.batches()) > 1:
             rows = greatest_per_group(rows, self.keys, self._precedence)
         return rows.where(~F.col("_deleted")).select(*self.schema.names)
@@ -255,7 +277,8 @@ class KeyedTable:
             self.changes.spark.catalog.refreshTable(self.name)
 
     def compact(self) -> None:
-        self.changes.replace(self.read().withColumns({"_sequence": F.lit(0), "_deleted": F.lit(False)}))
+        winners = self.read().repartitionByRange(*self.keys)
+        self.changes.replace(winners.withColumns({"_sequence": F.lit(0), "_deleted": F.lit(False)}))
 
     def register(self) -> None:
         """Show the written rows as the table ``<name>_changes``, and the winners as the view ``<name>``."""

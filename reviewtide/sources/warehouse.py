@@ -54,9 +54,9 @@ class Warehouse:
         """The name under which SQL finds a table or view of this warehouse."""
         return f"{self.namespace}.{_identifier(name)}"
 
-    def table(self, name: str, schema: StructType | None = None) -> Table:
+    def table(self, name: str, schema: StructType | None = None, sorted_by: Sequence[str] = ()) -> Table:
         """The table called ``name``. The standard tables need no ``schema``."""
-        return self._open(name, lambda path, full: Table(self.spark, path, schema or TABLES[name], full))
+        return self._open(name, lambda path, full: Table(self.spark, path, schema or TABLES[name], full, sorted_by))
 
     def adopt(self, name: str, *paths: str) -> None:
         """Start the standard table ``name`` from existing Parquet data, without copying it."""
@@ -97,6 +97,11 @@ class Warehouse:
         """The names of the declared tables and of the views."""
         return [name for name in self._definitions.names() if (self._definitions / name).names()]
 
+    def superseded(self, keep: int = 2) -> list[str]:
+        """The folders of every table's versions but its newest ``keep``."""
+        tables = (Table(self.spark, (self.root / name).path, StructType()) for name in self.root.names())
+        return [path for table in tables for path in table.superseded(keep)]
+
     def checkpoint(self, reader: str) -> Folder:
         """Where the streaming job called ``reader`` saves its progress. It is the same on every start."""
         return self.root / "_checkpoints" / _identifier(reader)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewtide.functions.times import HOUR, seconds_between, time_slot
-from reviewtide.operators.joins import having_key_in
+from reviewtide.operators.joins import having_key_in, narrowed_to
 from reviewtide.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, columns
 from reviewtide.sources.datasets import scratch_warehouse, stream_table
 from reviewtide.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def start_prediction_waits(
     warehouse: Warehouse, features: DataFrame, predictions: DataFrame, interval_seconds: float | None = None
 ) -> StreamingQuery:
     """Keep ``prediction_waits``. A review is listed at once, unmatched, and updated if a timely prediction comes."""
-    events = warehouse.table("scoring_events", SCORING_EVENTS)
+    events = warehouse.table("scoring_events", SCORING_EVENTS, sorted_by=["review_id"])
     waits = warehouse.keyed_table("prediction_waits", PREDICTION_WAITS, ["review_id", "processed_at"])
 
     def update(rows: DataFrame, batch: str) -> None:
@@ -43,9 +43,10 @@ def start_prediction_waits(
 
 
 def _touched(events: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The events that share id and slot with a new one. Files outside the new ones' slots are skipped."""
+    """The events that share id and slot with a new one. Files and pages without any are skipped."""
     first, last = arrived.agg(F.min("slot"), F.max("slot")).first()
-    return having_key_in(events.where(F.col("slot").between(first, last)), arrived, ["review_id", "slot"]).distinct()
+    near = narrowed_to(events.where(F.col("slot").between(first, last)), arrived, "review_id")
+    return having_key_in(near, arrived, ["review_id", "slot"]).distinct()
 
 
 def _as_events(features: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A streaming aggregation cannot take a row back, so the state is kept in two tables. Each batch first
 records which reviews got a newer version, and what they had before. It then moves the totals by exactly
-those changes. Either step is skipped on a replay if it was completed. Like a MERGE, the first step scans
-the narrow table of versions once per batch, so on a large history prefer long batch intervals.
+those changes. Either step is skipped on a replay if it was completed. A small batch reads only the pages
+of the versions that it names. A large one scans that narrow table once, like a MERGE.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def start_product_totals(
     totals = warehouse.keyed_table("product_totals", PRODUCT_TOTALS, ["product"])
 
     def update(rows: DataFrame, batch: str) -> None:
-        versions.upsert(_newer_versions(rows, versions), batch)
+        versions.upsert(_newer_versions(rows, versions).repartitionByRange("review_id"), batch)
         if totals.has_batch(batch):
             return
         with cached(_moved_totals(versions.changes.read_batch(batch), totals)) as moved:

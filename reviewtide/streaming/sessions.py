@@ -3,7 +3,11 @@
 Spark's session windows need a watermark, which would drop late rows, and would gather a busy account's
 rows in one task. Here time is cut into slots as long as the gap that ends a session. All of a user's
 rows in one slot belong to one session, so sessions are found from at most 48 rows per user and day,
-however many reviews those hold. A batch recounts only the sessions that it touches.
+however many reviews those hold.
+
+A session is never counted again, so one that goes on for ever costs no more than a new one. Its counts move by
+what a batch adds: the new rows, and those of smaller sessions that they join to it. Whether a review or product
+is new to the session is looked up among the marks that all earlier rows have left.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewtide.functions.times import MINUTE, time_slot
-from reviewtide.operators.joins import sliced_lookup
+from reviewtide.operators.joins import lookup, narrowed_to, sliced_lookup
 from reviewtide.operators.layout import cached
 from reviewtide.schemas import BIGINT, STRING, TIMESTAMP, columns
 from reviewtide.sources.datasets import scratch_warehouse, stream_table
@@ -31,25 +35,33 @@ USER_SESSIONS = columns(
     review_count=BIGINT,
     product_count=BIGINT,
 )
+USER_MARKS = columns(mark=BIGINT, username=STRING, counter=STRING, value=STRING, slot=BIGINT)
+
 _SESSION = ["username", "session_start", "session_end"]
+_MARK = ["mark", "username", "counter", "value"]
+
+# The counts of distinct values, and the column that each counts.
+_COUNTED = {"review_count": "review_id", "product_count": "product"}
 
 
 def start_user_sessions(
     warehouse: Warehouse, features: DataFrame, interval_seconds: float | None = None
 ) -> StreamingQuery:
     """Keep ``user_sessions``. A late row joins its session however late it comes, and may merge two."""
-    activity = warehouse.table("user_activity", USER_ACTIVITY)
+    activity = warehouse.table("user_activity", USER_ACTIVITY, sorted_by=["username", "slot"])
+    marks = warehouse.table("user_marks", USER_MARKS, sorted_by=["mark"])
     sessions = warehouse.keyed_table("user_sessions", USER_SESSIONS, ["username", "session_start"])
 
     def update(rows: DataFrame, batch: str) -> None:
         activity.append(rows, batch)
-        if sessions.has_batch(batch):
-            return
         arrived = activity.read_batch(batch)
-        with cached(_touched_sessions(arrived, sessions.read(matching=arrived))) as touched:
-            absorbed = touched.select("username", F.explode("absorbed_starts").alias("session_start"))
-            changes = _counted(touched, activity.read()).unionByName(absorbed, allowMissingColumns=True)
-            sessions.upsert(changes, batch, delete_if=F.col("session_end").isNull())
+        if not sessions.has_batch(batch):
+            with cached(_touched_sessions(arrived, sessions.read(matching=arrived))) as touched:
+                absorbed = touched.select("username", F.explode("absorbed_starts").alias("session_start"))
+                counted = _counted(touched, arrived, activity.read(), None if marks.is_new() else marks.read())
+                changes = counted.unionByName(absorbed, allowMissingColumns=True).repartitionByRange(*_SESSION)
+                sessions.upsert(changes, batch, delete_if=F.col("session_end").isNull())
+        marks.append(_marks(arrived, "slot").repartitionByRange("mark", "slot"), batch)
 
     usable = features.where(F.col("username").isNotNull() & F.col("timestamp").isNotNull())
     slotted = usable.withColumn("slot", time_slot("timestamp", SESSION_GAP)).select(*USER_ACTIVITY.names)
@@ -57,17 +69,22 @@ def start_user_sessions(
 
 
 def _touched_sessions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The bounds of each session that has a new row, and the starts of the stored sessions that it absorbs."""
-    new_spans = (
-        arrived.groupBy("username", "slot")
-        .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"))
-        .select(*_SESSION, F.lit(True).alias("is_new"))
+    """Each session that has a new row: its bounds and rows, its new slots, and the stored sessions that it absorbs.
+
+    Of those, the one with the most rows is its ``base``, and the others are ``lesser``.
+    """
+    new_spans = arrived.groupBy("username", "slot").agg(
+        F.min("timestamp").alias("session_start"),
+        F.max("timestamp").alias("session_end"),
+        F.count("*").alias("row_count"),
     )
-    spans = new_spans.unionByName(stored.select(*_SESSION, F.lit(False).alias("is_new")))
+    part = F.struct("row_count", "session_start", "session_end", *_COUNTED).alias("part")
+    spans = new_spans.unionByName(stored.select(*_SESSION, "row_count", part), allowMissingColumns=True)
 
-    in_time_order = Window.partitionBy("username").orderBy("session_start", "is_new")
+    in_time_order = Window.partitionBy("username").orderBy("session_start", "slot")
     reached = F.max("session_end").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.unix_micros("session_start") - F.unix_micros(reached) > SESSION_GAP
+    parts = F.col("parts")
     return (
         spans.withColumn("opens", opens)
         .withColumn("session", F.count_if("opens").over(in_time_order))
@@ -75,31 +92,57 @@ def _touched_sessions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
-            F.bool_or("is_new").alias("is_touched"),
-            F.collect_list(F.when(~F.col("is_new"), F.col("session_start"))).alias("stored_starts"),
+            F.sum("row_count").alias("row_count"),
+            F.collect_list("slot").alias("new_slots"),
+            F.sort_array(F.collect_list("part"), asc=False).alias("parts"),
+        )
+        .where(F.size("new_slots") > 0)
+        .select(
+            *_SESSION,
+            "row_count",
+            "new_slots",
+            F.get(parts, 0).alias("base"),
+            F.slice(parts, 2, F.size(parts)).alias("lesser"),
+            F.array_except(parts["session_start"], F.array("session_start")).alias("absorbed_starts"),
         )
-        .where("is_touched")
-        .select(*_SESSION, F.array_except("stored_starts", F.array("session_start")).alias("absorbed_starts"))
     )
 
 
-def _counted(sessions: DataFrame, activity: DataFrame) -> DataFrame:
-    """Count the rows of each session, skipping the files of activity outside the sessions' slots.
-
-    No slot inside a session is empty, so there are no more slots to list than rows to count.
-    """
-    opens_in, ends_in = time_slot("session_start", SESSION_GAP), time_slot("session_end", SESSION_GAP)
-    first, last = sessions.agg(F.min(opens_in), F.max(ends_in)).first()
-    slots = sessions.select(*_SESSION, F.explode(F.sequence(opens_in, ends_in)).alias("slot"))
-    return (
-        sliced_lookup(activity.where(F.col("slot").between(first, last)), slots, ["username", "slot"])
-        .groupBy(*_SESSION)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("review_id").alias("review_count"),
-            F.count_distinct("product").alias("product_count"),
-        )
-    )
+def _marks(rows: DataFrame, *kept: str) -> DataFrame:
+    """The distinct reviews and products of each user and the ``kept`` columns, under a hash to look them up by."""
+    values = [F.struct(F.lit(name).alias("counter"), F.col(column).alias("value")) for name, column in _COUNTED.items()]
+    marks = rows.select("username", *kept, F.inline(F.array(*values))).where(F.col("value").isNotNull())
+    return marks.distinct().withColumn("mark", F.xxhash64("username", "counter", "value"))
+
+
+def _counted(sessions: DataFrame, arrived: DataFrame, activity: DataFrame, marks: DataFrame | None) -> DataFrame:
+    """The sessions with their counts: those of the base, and one more for each value that the base lacks."""
+    session = ["username", "session_start"]
+    base_slots = [time_slot(f"base.session_{end}", SESSION_GAP).alias(f"base_{end}") for end in ("start", "end")]
+    about = sessions.select(*session, *base_slots, "new_slots", "lesser")
+    place = [*session, "base_start", "base_end"]
+    added = sliced_lookup(arrived, about.select(*place, F.explode("new_slots").alias("slot")), ["username", "slot"])
+
+    if marks is not None:
+        # No slot inside a session is empty, so there are no more slots to list than rows to read.
+        ends = [time_slot(f"part.session_{end}", SESSION_GAP) for end in ("start", "end")]
+        lesser = about.withColumn("part", F.explode("lesser"))
+        lesser = lesser.select(*place, F.explode(F.sequence(*ends)).alias("slot"))
+        first, last = lesser.agg(F.min("slot"), F.max("slot")).first()
+        if first is not None:
+            near = narrowed_to(activity.where(F.col("slot").between(first, last)), lesser, "username")
+            added = added.unionByName(sliced_lookup(near, lesser, ["username", "slot"]))
+    values = _marks(added, *place[1:])
+
+    if marks is not None:
+        asked = values.where(F.col("base_start").isNotNull())
+        earlier = narrowed_to(marks, asked, "mark").join(asked, _MARK)
+        in_base = earlier.where(F.col("slot").between(F.col("base_start"), F.col("base_end")))
+        values = values.join(in_base.select(*_MARK, "session_start").distinct(), [*_MARK, "session_start"], "left_anti")
+
+    gains = values.groupBy(*session).agg(*[F.count_if(F.col("counter") == name).alias(name) for name in _COUNTED])
+    counts = {name: F.coalesce(f"base.{name}", F.lit(0)) + F.coalesce(name, F.lit(0)) for name in _COUNTED}
+    return lookup(sessions, gains, session, "left").withColumns(counts).select(*USER_SESSIONS.names)
 
 
 def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,17 @@ restart, and the second run also fails in the middle. The result must always be
 for the rows released so far.
 """
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewtide.schemas import FEATURES, TABLES
 from reviewtide.sources.datasets import recorded_topic, stream_table
+from reviewtide.sources.warehouse import Warehouse
 from reviewtide.stated_sql import stated_sql
 from reviewtide.streaming import periods, prediction_wait, product_totals, sessions, topic_jobs
 from reviewtide.streaming.runner import supervise
@@ -138,3 +141,31 @@ def test_a_limit_on_lateness_lets_old_hours_go(feed):
         for row in run(written("10:30"), written("20:30"))
     }
     assert counts == {10: 1, 20: 2}
+
+
+def test_a_small_batch_reads_about_as_much_after_ten_times_the_history(spark, tmp_path):
+    def reviews(numbers):
+        """One user in ten never pauses, and the others write once each, over sixty days."""
+        return numbers.select(
+            F.md5(F.col("id").cast("string")).alias("review_id"),
+            F.when(F.col("id") % 10 == 0, "guest").otherwise(F.col("id").cast("string")).alias("username"),
+            (F.col("id") % 50).cast("string").alias("product"),
+            F.timestamp_seconds(F.col("id") * 1_000 % 5_184_000 + F.col("id") % 7).alias("timestamp"),
+        )
+
+    def rows_read(job, history):
+        data = tmp_path / f"{job.__name__}-{history}"
+        warehouse = Warehouse(spark, str(data / "warehouse"), f"test_{uuid.uuid4().hex}")
+        for numbers in (spark.range(0, history, 1, 1), spark.range(10_000_000, 10_000_002, 1, 1)):
+            reviews(numbers).write.mode("append").parquet(str(data / "reviews_for_ml.parquet"))
+            query = job(warehouse, stream_table(spark, str(data), "reviews_for_ml"))
+            query.awaitTermination()
+        context = spark.sparkContext
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(query.runId))
+        stages = {stage for info in jobs for stage in info.stageIds}
+        return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    for job in (sessions.start_user_sessions, product_totals.start_product_totals):
+        small, large = rows_read(job, 15_000), rows_read(job, 150_000)
+        assert 0 < large < min(3 * small + 2_000, 15_000)

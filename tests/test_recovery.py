@@ -94,3 +94,15 @@ def test_traffic_is_counted_from_the_first_start_even_after_a_restart(warehouse,
         write_rows(tmp_path / "topic" / f"{offset}.parquet", messages, MESSAGES)
         start_traffic_log(warehouse, topic, start).awaitTermination()
     assert sorted(row.batch_start.second for row in warehouse.read("topic_traffic").collect()) == [7, 27]
+
+
+def test_only_older_versions_of_replaced_tables_are_superseded(spark, warehouse):
+    provision(warehouse)
+    for _ in range(3):
+        warehouse.table("processed_reviews").replace(local_frame(spark, [{"review_id": "r"}], SCORED))
+    assert [path.split("/")[-2:] for path in warehouse.superseded(keep=2)] == [
+        ["processed_reviews", "v000000"],
+        ["processed_reviews", "v000001"],
+    ]
+    with pytest.raises(ValueError, match="current version"):
+        warehouse.superseded(keep=0)
