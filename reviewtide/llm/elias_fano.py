@@ -6,7 +6,10 @@ from functools import cached_property
 
 import numpy as np
 
+from reviewtide.llm.words import run_heads
+
 _HEADER_BYTES = 16
+_HALVINGS_AT_ONCE = 2
 
 
 def encode(values: np.ndarray) -> np.ndarray:
@@ -15,15 +18,25 @@ def encode(values: np.ndarray) -> np.ndarray:
     The low bits of the numbers are packed side by side. The rest of the ``i``-th number sets the bit at that
     rest plus ``i``, so set bits count numbers and clear bits count steps of the high part.
     """
-    values = np.ascontiguousarray(values, "<i8")
     width = max((int(values[-1]) // len(values)).bit_length() - 1, 0)
-    digits = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
-    places = (values >> width) + np.arange(len(values))
+    numbers = np.arange(len(values))
+    bits, low = numbers * width, (values & (1 << width) - 1).astype(np.uint64)
+    shifts, heads = (bits & 63).astype(np.uint64), np.flatnonzero(run_heads(bits >> 6))
+    tails = np.append(heads[1:], len(values)) - 1
+    lanes = np.zeros(_lane_count(len(values), width), "<u8")
+    lanes[: len(heads)] = np.bitwise_or.reduceat(low << shifts, heads)
+    lanes[1 : len(heads) + 1] |= low[tails] >> (63 - shifts[tails]) >> 1
+
+    places = (values >> width) + numbers
     marks = np.zeros(places[-1] + 2, bool)
     marks[places] = True
-    header = np.array([len(values), width], "<i8").view(np.uint8)
-    low, high = np.packbits(digits, bitorder="little"), np.packbits(marks, bitorder="little")
-    return np.concatenate([header, low, np.zeros(8, np.uint8), high])
+    header = np.array([len(values), width], "<i8")
+    return np.concatenate([header.view(np.uint8), lanes.view(np.uint8), np.packbits(marks, bitorder="little")])
+
+
+def _lane_count(count: int, width: int) -> int:
+    """The 64-bit words for the low bits, with some to spare, so that eight bytes can be read from any number."""
+    return count * width // 64 + 2
 
 
 class EliasFano:
@@ -34,9 +47,9 @@ class EliasFano:
 
     def __init__(self, encoded: np.ndarray):
         self._count, self._width = np.frombuffer(encoded[:_HEADER_BYTES].tobytes(), "<i8").tolist()
-        low_bytes = (self._count * self._width + 7) // 8
-        self._lanes = np.ndarray(low_bytes + 1, "<i8", encoded, _HEADER_BYTES, (1,))
-        self._high = encoded[_HEADER_BYTES + low_bytes + 8 :]
+        low_bytes = 8 * _lane_count(self._count, self._width)
+        self._lanes = np.ndarray(low_bytes - 7, "<i8", encoded, _HEADER_BYTES, (1,))
+        self._high = encoded[_HEADER_BYTES + low_bytes :]
 
     def __len__(self) -> int:
         return self._count
@@ -44,21 +57,31 @@ class EliasFano:
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         return (self._ones[places] - places) << self._width | self._low(places)
 
-    def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of the first number that is no smaller than each target, and whether it equals the target."""
+    def successor(
+        self, targets: np.ndarray, first: np.ndarray | int = 0, stop: np.ndarray | int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The place of the first number that is no smaller than each target, and whether it equals the target.
+
+        The clear bits lead to the numbers with the target's high part, whose low bits are then bisected. Only
+        those from ``first`` up to ``stop`` are looked at.
+        """
         high = np.minimum(targets >> self._width, len(self._zeros) - 2)
         low = targets - (high << self._width)
-        begin, end = self._zeros[high] - high + 1, self._zeros[high + 1] - high
-        equal = np.zeros(len(targets), bool)
-        pending = np.flatnonzero(begin < end)
+        places = np.maximum(self._zeros.take(high) - high + 1, first)
+        end = np.minimum(self._zeros.take(high + 1) - high, self._count if stop is None else stop)
+
+        pending = np.flatnonzero(end - places > 1)
+        begin, size, wanted = places[pending], (end - places)[pending], low[pending]
         while len(pending):
-            middle = (begin[pending] + end[pending]) >> 1
-            excess = self._low(middle) - low[pending]
-            equal[pending[excess == 0]] = True
-            begin[pending] = np.where(excess < 0, middle + 1, begin[pending])
-            end[pending] = np.where(excess < 0, end[pending], middle)
-            pending = pending[begin[pending] < end[pending]]
-        return begin, equal
+            for _ in range(_HALVINGS_AT_ONCE):
+                half = size >> 1
+                begin += half * (self._low(begin + np.maximum(half - 1, 0)) < wanted)
+                size -= half
+            places[pending] = begin
+            left = np.flatnonzero(size > 1)
+            pending, begin, size, wanted = pending[left], begin[left], size[left], wanted[left]
+        found, is_inside = self._low(np.minimum(places, self._count - 1)), places < end
+        return places + (is_inside & (found < low)), is_inside & (found == low)
 
     def _low(self, places: np.ndarray) -> np.ndarray:
         bits = places * self._width

@@ -27,9 +27,18 @@ from pyspark.sql import functions as F
 
 from reviewtide.llm.array_files import map_arrays, write_arrays
 from reviewtide.llm.documents import disclose, enclose
-from reviewtide.llm.tasks import block_slices, blocks, map_batches, map_texts, settle, text_bytes
+from reviewtide.llm.tasks import block_slices, blocks, map_batches, map_texts, retaining_memory, settle, text_bytes
 from reviewtide.llm.trigram_trie import TrigramTrie, build_trie
-from reviewtide.llm.words import LOWER_CASE, Words, find_sorted, hash_together, mix, offsets, run_heads
+from reviewtide.llm.words import (
+    LOWER_CASE,
+    Words,
+    find_sorted,
+    hash_together,
+    mix,
+    offsets,
+    run_heads,
+    sorted_with_order,
+)
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.layout import spread
 from reviewtide.session import scratch_path
@@ -47,6 +56,9 @@ _MAX_HEAVY_PAIRS = 1 << 20
 _UNIT = 1e-5
 _PARCEL_BYTES_AT_ONCE = 3 << 20
 _COUNTS_AT_ONCE = 2_000_000
+
+# Keys that only bring like trigrams together leave so many bits unused, which makes them quick to sort.
+_SPARE_BITS = 24
 _KEY = ["doc_key", "doc_tag"]
 
 
@@ -130,6 +142,11 @@ def train_language_model(documents: DataFrame, folder: str | None = None, shard_
     Tokens are the words between ASCII white space, with A to Z lower-cased, and then an end token. A null
     text is the end token alone. Repeated rows count repeatedly. A model of no rows knows no token.
     """
+    with retaining_memory(documents.sparkSession):
+        return _train(documents, folder, shard_tokens)
+
+
+def _train(documents: DataFrame, folder: str | None, shard_tokens: int) -> LanguageModel:
     spark = documents.sparkSession
     target = Folder(spark, folder or scratch_path(spark, "language-model"))
     target.create()
@@ -169,6 +186,11 @@ def score_texts(documents: DataFrame, model: LanguageModel, passes: int = 2) ->
     is the end token alone. Texts count whole, however long. Repeated rows and rows with a null or shared id
     each get the score of their own text. No rows give no rows.
     """
+    with retaining_memory(documents.sparkSession):
+        return _score(documents, model, passes)
+
+
+def _score(documents: DataFrame, model: LanguageModel, passes: int) -> DataFrame:
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
     text = text_bytes("text")
@@ -266,10 +288,7 @@ def _training_parcels(model: Broadcast[LanguageModel], batches: Iterator[pa.Reco
     """For each block and shard, the different trigrams with their counts."""
     for block in blocks(batches, "text"):
         shards, trigrams = _Tokens(block["text"].to_pylist()).trigrams(model.value)
-        # Sorting by a hash, with each token's place in its low bits, brings equal trigrams together.
-        place_bits = len(shards).bit_length()
-        keys = hash_together(shards, *trigrams).view(np.int64) >> place_bits << place_bits
-        order = np.sort(keys | np.arange(len(shards))) & (1 << place_bits) - 1
+        _, order = sorted_with_order((hash_together(shards, *trigrams) >> _SPARE_BITS).view(np.int64))
         heads = np.flatnonzero(run_heads(shards.take(order), *trigrams.take(order, axis=1)))
         firsts, counts = order[heads], np.diff(heads, append=len(order)).astype(np.uint32)
         by_shard, runs = _arrange(shards[firsts], model.value.sharding.n_shards)
@@ -316,7 +335,8 @@ def _answers(model: Broadcast[LanguageModel], batches: Iterator[pa.RecordBatch])
                 edges = offsets([zstandard.frame_content_size(parcel) // (4 * 5) for parcel in askers]).tolist()
                 trigrams, (*askers, asked) = _unpack(trigrams, 3), _unpack(askers, 5)
                 if shard in model.value.shards:
-                    order, scores = np.argsort(trigrams[1] << 32 | trigrams[0]), np.empty(trigrams.shape[1])
+                    _, order = sorted_with_order((trigrams[1] & 0xFFFF) << 24 | trigrams[0] & 0xFFFFFF)
+                    scores = np.empty(len(order))
                     trie = TrigramTrie(map_arrays(_shard_path(model.value, shard)))
                     scores[order] = trie.score(*trigrams.take(order, axis=1), unigrams)
                 else:

@@ -6,6 +6,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,8 @@ BLOCK_BYTES = 2 << 20
 # By default Spark sends a worker up to 64 MB at a time, of which both sides then hold several copies.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * BLOCK_BYTES
 
+_RETAINING_ALLOCATOR = {"MALLOC_MMAP_THRESHOLD_": str(32 << 20), "MALLOC_TRIM_THRESHOLD_": str(192 << 20)}
+
 _LIBRARY = Path(__file__).parents[1]
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -78,6 +81,20 @@ def settle(rows: DataFrame) -> DataFrame:
         return measure(rows)
 
 
+@contextmanager
+def retaining_memory(spark: SparkSession) -> Iterator[None]:
+    """Run the Python work that is declared in the block in workers that keep freed memory for their next arrays.
+
+    Left to itself, the C library hands each array of some megabytes back to the system, and faults it in anew.
+    """
+    context, before = spark.sparkContext, spark.sparkContext.environment
+    context.environment = _RETAINING_ALLOCATOR | before
+    try:
+        yield
+    finally:
+        context.environment = before
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Make the session's Arrow batches small unless it has set their size, and send the executors the library.
 

@@ -17,11 +17,9 @@ import numpy as np
 
 from reviewtide.llm import elias_fano
 from reviewtide.llm.elias_fano import EliasFano
-from reviewtide.llm.words import offsets, run_heads
+from reviewtide.llm.words import offsets, run_heads, sorted_with_order
 
 _CODES = 256
-_ID_BITS = 32
-_ID_MASK = (1 << _ID_BITS) - 1
 
 Unigrams = Callable[[np.ndarray], np.ndarray]
 
@@ -84,9 +82,9 @@ class _Level:
         asked = np.flatnonzero(parents >= 0)
         is_new = run_heads(parents[asked])
         distinct, which = parents[asked][is_new], np.cumsum(is_new) - 1
-        base, end = self._ids[self._pointers[distinct]], self._pointers[distinct + 1]
-        place, equal = self._ids.successor(base[which] + ids[asked] + 1)
-        nodes[asked] = np.where(equal & (place <= end[which]), place - 1, -1)
+        begin, end = self._pointers[distinct], self._pointers[distinct + 1]
+        place, equal = self._ids.successor(self._ids[begin][which] + ids[asked] + 1, begin[which] + 1, end[which] + 1)
+        nodes[asked] = np.where(equal, place - 1, -1)
         return nodes[np.cumsum(heads) - 1]
 
     def values(self, nodes: np.ndarray) -> np.ndarray:
@@ -96,8 +94,11 @@ class _Level:
 
 def _nodes(parents: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The parents and ids of the distinct pairs, sorted, and which of them each pair is."""
-    keys, nodes = np.unique(parents << _ID_BITS | ids, return_inverse=True)
-    return keys >> _ID_BITS, keys & _ID_MASK, nodes
+    id_bits = int(ids.max()).bit_length()
+    keys, order = sorted_with_order(parents << id_bits | ids)
+    heads, nodes = run_heads(keys), np.empty_like(order)
+    nodes[order] = np.cumsum(heads) - 1
+    return keys[heads] >> id_bits, keys[heads] & (1 << id_bits) - 1, nodes
 
 
 def _smooth(parents: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,11 +115,11 @@ def _encode_level(name: str, parents: np.ndarray, ids: np.ndarray, values: np.nd
     pointers = offsets(np.bincount(parents))
     bases = offsets(ids[pointers[1:] - 1] + 1)
     logs = np.log10(values)
-    codes = np.minimum((logs - logs.min()) * (_CODES / max(np.ptp(logs), 1e-9)), _CODES - 1).astype(np.uint8)
+    codes = ((logs - logs.min()) * (_CODES / (np.ptp(logs) + 1e-9))).astype(np.intp)
     codebook = np.bincount(codes, logs, _CODES) / np.maximum(np.bincount(codes, minlength=_CODES), 1)
     return {
         f"{name}_pointers": elias_fano.encode(pointers),
         f"{name}_ids": elias_fano.encode(np.append(0, bases[parents] + ids + 1)),
-        f"{name}_codes": codes,
+        f"{name}_codes": codes.astype(np.uint8),
         f"{name}_codebook": codebook,
     }

@@ -111,6 +111,21 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys from 0 on, sorted, and where each came from. Equal keys keep their order.
+
+    Sorting values is several times faster than sorting places, so a key carries its place if it has the bits.
+    """
+    place_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    tagged = keys << place_bits
+    tagged |= np.arange(len(keys))
+    tagged.sort()
+    return tagged >> place_bits, tagged & (1 << place_bits) - 1
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole result, with the finaliser of SplitMix64."""
     values = values.astype(np.uint64)
