@@ -2,8 +2,8 @@
 
 The model grows with the corpus, so no machine holds it. It is a folder of shards, each a small trie (see
 ``trigram_trie``) for the contexts that hash to it. Training and scoring both send trigrams to their shard, in
-compressed parcels, and scores come back in parcels. Only the vocabulary, at 20 bytes a word, is
-mapped into memory by every task.
+compressed parcels, and scores come back in parcels. Only the vocabulary, at 20 bytes a word, is mapped
+into memory by every task.
 
 A shard is chosen by the last word of the context. A word too frequent for one shard is dealt over several by
 the word before it, and such a pair by the word before that. Each shard then estimates the same distribution
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.llm.array_files import map_arrays, write_arrays
 from reviewtide.llm.documents import disclose, enclose
-from reviewtide.llm.tasks import block_slices, blocks, map_batches, map_texts, retaining_memory, settle, text_bytes
+from reviewtide.llm.tasks import block_slices, blocks, map_batches, retaining_memory, settle, text_bytes
 from reviewtide.llm.trigram_trie import TrigramTrie, build_trie
 from reviewtide.llm.words import (
     LOWER_CASE,
@@ -52,8 +52,9 @@ _WORDS_PER_PART = 1_000_000
 _HEAVY_IN_A_BLOCK = 16
 _MAX_HEAVY_PAIRS = 1 << 20
 
-# Scores are added up as whole numbers of this size, so that their order does not matter.
-_UNIT = 1e-5
+# Scores are added up as whole numbers of so many to one, so that their order does not matter.
+_UNITS = 1e7
+_MEASURES = ("score", "base_score", "n_tokens", "n_known", "copies")
 _PARCEL_BYTES_AT_ONCE = 3 << 20
 _COUNTS_AT_ONCE = 2_000_000
 
@@ -180,7 +181,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, passes: int = 2) ->
     """Add ``n_tokens``, ``n_known`` and two log10 probabilities of the text: ``base_score`` and ``score``.
 
     The first takes each token by itself, with 0.1 added to its count; the second is the trigram model's. The
-    shards are asked in ``passes`` shares, each stored before the next begins, to bound the shuffle on disk.
+    texts are scored in ``passes`` shares, each stored before the next begins, to bound the shuffle on disk.
 
     Every row comes back with its other columns; those named like a result are replaced. A null or empty text
     is the end token alone. Texts count whole, however long. Repeated rows and rows with a null or shared id
@@ -196,20 +197,21 @@ def _score(documents: DataFrame, model: LanguageModel, passes: int) -> DataFrame
     text = text_bytes("text")
     key = [F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)).alias("doc_key"), F.hash(text).alias("doc_tag")]
     texts = spread(documents.select("doc_id", "text")).select(*key, text.alias("text"))
+    totals = ", ".join(["doc_key long", "doc_tag int", *[f"{name} long" for name in _MEASURES]])
 
     def one_pass(share: int) -> DataFrame:
-        work = partial(_query_parcels, shared, share, passes)
-        parcels = map_batches(texts, work, "shard long, origin long, trigrams binary, askers binary")
+        due = texts.where(F.pmod(F.hash("doc_key"), F.lit(passes)) == share)
+        work = partial(_query_parcels, shared)
+        parcels = map_batches(due, work, "shard long, origin long, trigrams binary, askers binary")
         gathered = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
-        answers = map_batches(gathered, partial(_answers, shared), "origin long, answers binary").groupBy("origin")
-        return settle(answers.applyInArrow(_added_up, "doc_key long, doc_tag int, units long, copies long"))
+        answers = map_batches(gathered, partial(_answers, shared), "origin long, answers binary")
+        return settle(answers.groupBy("origin").applyInArrow(_added_up, totals))
 
     sums = reduce(DataFrame.union, map(one_pass, range(passes))).groupBy(*_KEY)
-    sums = sums.agg(F.sum("units").alias("units"), F.sum("copies").alias("copies"))
-    plain = map_texts(spark, partial(_plain_scores, shared), "n_tokens long, n_known long, base_score double")
-    rows = lookup(enclose(spread(documents), *key, plain.alias("plain")), sums, _KEY)
-    results = {name: F.col("plain")[name] for name in ("n_tokens", "n_known", "base_score")}
-    return disclose(rows, results | {"score": F.col("units") / F.col("copies") * _UNIT})
+    sums = sums.agg(*[F.expr(f"sum(CAST({name} AS DECIMAL(28))) DIV sum(copies)").alias(name) for name in _MEASURES])
+    results = {name: F.col(name) for name in ("n_tokens", "n_known")}
+    results |= {name: F.col(name) / _UNITS for name in ("base_score", "score")}
+    return disclose(lookup(enclose(documents, *key), sums, _KEY), results)
 
 
 class _Tokens:
@@ -231,10 +233,10 @@ class _Tokens:
         """A hash of each token's two predecessors."""
         return hash_together(self.earlier(self.hashes, 2), self.earlier(self.hashes, 1)).view(np.int64)
 
-    def trigrams(self, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's shard, and three rows of ids: of the last token but one, the last, and itself."""
+    def trigrams(self, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's shard, three rows of ids (of the last token but one, the last, and itself), and its count."""
         ids, counts = model.vocabulary.find(self.hashes)
-        return model.sharding.shards(self, counts), np.stack([self.earlier(ids, 2), self.earlier(ids, 1), ids])
+        return model.sharding.shards(self, counts), np.stack([self.earlier(ids, 2), self.earlier(ids, 1), ids]), counts
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,7 +289,7 @@ def _write_vocabulary(counts: DataFrame, folder: str) -> Vocabulary:
 def _training_parcels(model: Broadcast[LanguageModel], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each block and shard, the different trigrams with their counts."""
     for block in blocks(batches, "text"):
-        shards, trigrams = _Tokens(block["text"].to_pylist()).trigrams(model.value)
+        shards, trigrams, _ = _Tokens(block["text"].to_pylist()).trigrams(model.value)
         _, order = sorted_with_order((hash_together(shards, *trigrams) >> _SPARE_BITS).view(np.int64))
         heads = np.flatnonzero(run_heads(shards.take(order), *trigrams.take(order, axis=1)))
         firsts, counts = order[heads], np.diff(heads, append=len(order)).astype(np.uint32)
@@ -296,71 +298,71 @@ def _training_parcels(model: Broadcast[LanguageModel], batches: Iterator[pa.Reco
         yield pa.record_batch({"shard": [shard for shard, _ in runs], "trigrams": parcels})
 
 
-def _query_parcels(
-    model: Broadcast[LanguageModel], share: int, passes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each block and shard, the trigrams in order, and who asks: key, tag, whether with its first, how many."""
+def _query_parcels(model: Broadcast[LanguageModel], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block and shard, the trigrams in order, and who asks for how many.
+
+    The measures that need no shard go along as a ready answer, under a negative shard number.
+    """
     for origin, block in enumerate(blocks(batches, "text"), TaskContext.get().partitionId() << 32):
-        tokens = _Tokens(block["text"].to_pylist())
-        shards, trigrams = tokens.trigrams(model.value)
-        due = np.flatnonzero(shards // passes * passes + share == shards)
-        order, runs = _arrange(shards[due], model.value.sharding.n_shards)
-        if not runs:
-            continue
-        order = due[order]
-        owners = np.repeat(np.arange(block.num_rows), np.diff(tokens.first))[order]
-        heads = np.flatnonzero(run_heads(owners, shards[order]))
-        asking, (key, tag) = owners[heads], (block[name].to_numpy() for name in _KEY)
-        with_first, asked = order[heads] == tokens.first[asking], np.diff(heads, append=len(order))
+        tokens, (key, tag) = _Tokens(block["text"].to_pylist()), (block[name].to_numpy() for name in _KEY)
+        shards, trigrams, counts = tokens.trigrams(model.value)
+        names, sizes = np.stack([key >> 32, key, tag]), np.diff(tokens.first)
+        base = np.add.reduceat(np.log10(model.value.vocabulary.smoothed(counts)), tokens.first[:-1])
+        known = np.add.reduceat(counts > 0, tokens.first[:-1], dtype=np.int64)
+        values = np.concatenate([np.rint(base * _UNITS).astype(np.int64), sizes, known, np.ones_like(sizes)])
+        ready = _answer_rows(np.tile(names, 4), np.repeat([1, 2, 3, 4], len(sizes)), values)
+
+        order, runs = _arrange(shards, model.value.sharding.n_shards)
+        owners = np.repeat(np.arange(block.num_rows), sizes).take(order)
+        heads = np.flatnonzero(run_heads(owners, shards.take(order)))
         edges = np.searchsorted(heads, [*[run.start for _, run in runs], len(order)]).tolist()
-        askers = [key[asking] >> 32, key[asking], tag[asking], with_first, asked]
+        askers = [*names.take(owners[heads], axis=1), np.diff(heads, append=len(order))]
         yield pa.record_batch(
             {
-                "shard": [shard for shard, _ in runs],
-                "origin": [origin] * len(runs),
-                "trigrams": _pack(trigrams.take(order, axis=1), [run for _, run in runs]),
-                "askers": _pack(askers, map(slice, edges, edges[1:])),
+                "shard": [*[shard for shard, _ in runs], -1 - origin],
+                "origin": [origin] * (len(runs) + 1),
+                "trigrams": [*_pack(trigrams.take(order, axis=1), [run for _, run in runs]), b""],
+                "askers": [*_pack(askers, map(slice, edges, edges[1:])), *_pack(ready, [slice(None)])],
             }
         )
 
 
 def _answers(model: Broadcast[LanguageModel], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each parcel, what the trigrams of each asker add to its score."""
-    unigrams = model.value.vocabulary.unigrams
     for batch in batches:
         for part in block_slices(batch["trigrams"], _PARCEL_BYTES_AT_ONCE):
             rows = zip(*[column.to_pylist() for column in batch[part].columns])
             for shard, parcels in groupby(rows, lambda parcel: parcel[0]):
                 _, origins, trigrams, askers = zip(*parcels)
-                edges = offsets([zstandard.frame_content_size(parcel) // (4 * 5) for parcel in askers]).tolist()
-                trigrams, (*askers, asked) = _unpack(trigrams, 3), _unpack(askers, 5)
-                if shard in model.value.shards:
-                    _, order = sorted_with_order((trigrams[1] & 0xFFFF) << 24 | trigrams[0] & 0xFFFFFF)
-                    scores = np.empty(len(order))
-                    trie = TrigramTrie(map_arrays(_shard_path(model.value, shard)))
-                    scores[order] = trie.score(*trigrams.take(order, axis=1), unigrams)
-                else:
-                    scores = np.log10(unigrams(trigrams[2]))
-                cost = np.add.reduceat(np.rint(scores / -_UNIT).astype(np.int64), offsets(asked)[:-1])
-                answers = _pack([*askers, cost >> 32, cost], map(slice, edges, edges[1:]))
+                answers = list(askers) if shard < 0 else _ask_shard(model.value, shard, _unpack(trigrams, 3), askers)
                 yield pa.record_batch({"origin": list(origins), "answers": answers})
 
 
+def _ask_shard(model: LanguageModel, shard: int, trigrams: np.ndarray, askers: Sequence[bytes]) -> list[bytes]:
+    if shard in model.shards:
+        _, order = sorted_with_order((trigrams[1] & 0xFFFF) << 24 | trigrams[0] & 0xFFFFFF)
+        trie, scores = TrigramTrie(map_arrays(_shard_path(model, shard))), np.empty(len(order))
+        scores[order] = trie.score(*trigrams.take(order, axis=1), model.vocabulary.unigrams)
+    else:
+        scores = np.log10(model.vocabulary.unigrams(trigrams[2]))
+    *names, asked = _unpack(askers, 4)
+    sums = np.add.reduceat(np.rint(scores * _UNITS).astype(np.int64), offsets(asked)[:-1])
+    edges = offsets([zstandard.frame_content_size(parcel) // (4 * 4) for parcel in askers]).tolist()
+    return _pack(_answer_rows(names, np.zeros_like(sums), sums), map(slice, edges, edges[1:]))
+
+
+def _answer_rows(names: Sequence[np.ndarray], measures: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    """The two halves of a document's key, its tag, a place in ``_MEASURES``, and the two halves of a value."""
+    return [*names, measures, values >> 32, values]
+
+
 def _added_up(parcels: pa.Table) -> pa.Table:
-    """The answers to one block, summed by document. The first tokens count how often a row is repeated."""
-    key_high, key_low, tag, with_first, cost_high, cost_low = _unpack(parcels["answers"].to_pylist(), 6)
-    columns = [key_high << 32 | key_low, tag.astype(np.int32), -(cost_high << 32 | cost_low), with_first]
-    sums = pa.table(columns, [*_KEY, "units", "copies"]).group_by(_KEY, use_threads=False)
-    sums = sums.aggregate([("units", "sum"), ("copies", "sum")])
-    return sums.rename_columns({"units_sum": "units", "copies_sum": "copies"})
-
-
-def _plain_scores(model: Broadcast[LanguageModel], texts: list[bytes]) -> pa.Array:
-    tokens, vocabulary = _Tokens(texts), model.value.vocabulary
-    _, counts = vocabulary.find(tokens.hashes)
-    known = np.add.reduceat(counts > 0, tokens.first[:-1], dtype=np.int64)
-    scores = np.add.reduceat(np.log10(vocabulary.smoothed(counts)), tokens.first[:-1])
-    return pa.StructArray.from_arrays([np.diff(tokens.first), known, scores], ["n_tokens", "n_known", "base_score"])
+    """The answers to one block, summed by document and measure."""
+    key_high, key_low, tag, measures, high, low = _unpack(parcels["answers"].to_pylist(), 6)
+    columns = [(high << 32 | low) * (measures == place) for place in range(len(_MEASURES))]
+    answers = pa.table([key_high << 32 | key_low, tag.astype(np.int32), *columns], [*_KEY, *_MEASURES])
+    sums = answers.group_by(_KEY, use_threads=False).aggregate([(name, "sum") for name in _MEASURES])
+    return sums.rename_columns({f"{name}_sum": name for name in _MEASURES})
 
 
 def _shard_path(model: LanguageModel, shard: int) -> str:
