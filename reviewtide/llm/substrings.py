@@ -21,7 +21,17 @@ from pyspark.sql import functions as F
 
 from reviewtide.llm.documents import IDENTITY, disclose, enclose, identity
 from reviewtide.llm.tasks import block_slices, blocks, map_batches, prepare_workers, settle, text_bytes
-from reviewtide.llm.words import Words, find_sorted, hash_runs, hash_together, mix, ragged, run_heads, slices
+from reviewtide.llm.words import (
+    Words,
+    find_sorted,
+    hash_runs,
+    hash_together,
+    mix,
+    ragged,
+    run_heads,
+    slices,
+    sorted_with_order,
+)
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.layout import spread
 
@@ -211,14 +221,17 @@ def _window_ranks(words: Words, size: int) -> np.ndarray:
     ranks, covered = slices(words.data, words.starts).dictionary_encode().indices.to_numpy().astype(np.int64), 1
     while covered < size:
         step = min(covered, size - covered)
-        ranks = np.unique(ranks[:-step] << 32 | ranks[step:], return_inverse=True)[1]
+        pairs, order = sorted_with_order(ranks[:-step] << len(words).bit_length() | ranks[step:])
+        ranks = np.empty_like(order)
+        ranks[order] = np.cumsum(run_heads(pairs)) - 1
         covered += step
     return ranks
 
 
 def _seen_before(ranks: np.ndarray) -> np.ndarray:
+    ranks, order = sorted_with_order(ranks.astype(np.int64))
     seen = np.ones(len(ranks), bool)
-    seen[np.unique(ranks, return_index=True)[1]] = False
+    seen[order[run_heads(ranks)]] = False
     return seen
 
 
