@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.llm.deobfuscation import Restorer
 from reviewtide.llm.documents import labelled_sample, with_verdict
-from reviewtide.llm.tasks import blocks, map_batches, map_texts, settle
+from reviewtide.llm.tasks import BLOCK_BYTES, blocks, map_batches, map_texts, settle
 from reviewtide.llm.words import NO_PUNCTUATION, Words, find_sorted, hash_spans, run_heads
 from reviewtide.operators.layout import spread
 
@@ -108,7 +108,7 @@ def _cues(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _occurrences(restorer: Broadcast[Restorer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "text"):
+    for block in blocks(batches, "text", BLOCK_BYTES // len(_STEM_BYTES)):
         words = Words(restorer.value.restore(block["text"].to_pylist()), NO_PUNCTUATION)
         word, cue = _cues(words)
         order = np.lexsort([cue, words.owners[word]])
