@@ -19,7 +19,7 @@ from reviewtide.plans.lifecycle import analytics, encoding, provisioning, publis
 from reviewtide.plans.model_quality import drift, experiments, metrics, versions
 from reviewtide.plans.reports import estimates, products, ratings, sentiment, themes, wording
 from reviewtide.plans.topic_health import fields, offsets
-from reviewtide.plans.upkeep import audits, compaction, daily, quarantine, repair
+from reviewtide.plans.upkeep import audits, compaction, daily, nightly, quarantine, repair
 from reviewtide.schemas import COMMITS, RAW_REVIEWS, TABLES
 from reviewtide.session import build_session, scratch_path
 from reviewtide.sources.datasets import read_table
@@ -182,7 +182,7 @@ def _keep_live_table(spark: SparkSession, args: Args) -> None:
         start = partial(_TOPIC_STREAMS[args.table], warehouse, _topic(args), limits=limits)
     else:
         job, sources = _TABLE_STREAMS[args.table]
-        start = partial(job, warehouse, *[warehouse.stream(name, limits) for name in sources])
+        start = partial(job, warehouse, *[warehouse.stream(name, args.table, limits) for name in sources])
     supervise(partial(start, interval_seconds=interval_seconds), **_restart_policy(args))
 
 
@@ -213,6 +213,14 @@ def _list_superseded(spark: SparkSession, args: Args) -> None:
         print(path)
 
 
+def _upkeep(spark: SparkSession, args: Args) -> None:
+    report = nightly.run_upkeep(_warehouse(spark, args), args.now, args.keep)
+    for table, dates in report.merged_dates.items():
+        log.info("Merged the files of %d dates in %s", len(dates), table)
+    for path in report.superseded:
+        print(path)
+
+
 def _text_only(spark: SparkSession, args: Args) -> None:
     _deliver(experiments.predict_from_text(read_table(spark, args.data, "reviews_for_ml"), args.cutoff), args)
 
@@ -283,6 +291,10 @@ def _reader_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--max-wait-seconds", type=int, help="how long it waits for them (raw reader: 60)")
 
 
+def _retention_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--keep", type=int, default=2, help="newest states of each table whose files must stay")
+
+
 def _output_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="new folder for the result as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
@@ -333,8 +345,10 @@ def build_parser() -> argparse.ArgumentParser:
     again.add_argument("--raw", default=ingest.RAW_READER.table, help="table that the raw reader fills")
     again.add_argument("--features", default=ingest.FEATURE_READER.table, help="table that the feature reader fills")
 
-    old = command("list-superseded", "Print the table versions that may go.", _list_superseded, _warehouse_options)
-    old.add_argument("--keep", type=int, default=2, help="newest versions of each table to leave out")
+    retention = (_warehouse_options, _retention_options)
+    command("list-superseded", "Print the folders that may go.", _list_superseded, *retention)
+    upkeep = command("upkeep", "The nightly job: merge finished days, and print what may go.", _upkeep, *retention)
+    upkeep.add_argument("--now", type=datetime.fromisoformat, help="ISO time whose date stays open (default: now)")
 
     adopt = command("adopt", "Start a new table from existing Parquet data, in place.", _adopt, _warehouse_options)
     adopt.add_argument("table", choices=TABLES)

@@ -66,7 +66,8 @@ def update_daily_summary(warehouse: Warehouse) -> None:
     def merge(arrived: DataFrame, batch: str) -> None:
         merge_into_summary(warehouse, arrived, warehouse.read("reviews_for_ml"), batch)
 
-    start_query(warehouse.stream("reviews_for_ml"), warehouse.checkpoint("daily_summary"), merge).awaitTermination()
+    stored = warehouse.stream("reviews_for_ml", "daily_summary")
+    start_query(stored, warehouse.checkpoint("daily_summary"), merge).awaitTermination()
 
 
 def summary_after(warehouse: Warehouse, batch: str) -> DataFrame:

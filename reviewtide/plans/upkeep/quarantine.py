@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def replay_rejected(
         released.append(passing)
     for reader in readers:
         table = warehouse.table(reader.table, reader.schema)
-        for batch in sorted(set(released.batches()) - set(table.batches())):
+        for batch in filterfalse(table.has_batch, released.batches()):
             accepted = _decoded(reader, released.read_batch(batch)).where(is_accepted())
             table.append(accepted.withColumn(reader.stamp_column, instant(reader.clock)), batch)
 

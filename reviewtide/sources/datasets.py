@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewtide.schemas import TABLES
 from reviewtide.session import scratch_path
+from reviewtide.sources.dated_tables import open_table
 from reviewtide.sources.folders import Folder
 from reviewtide.sources.parquet import BatchLimits, read_parquet, stream_parquet
-from reviewtide.sources.tables import Table
 from reviewtide.sources.topics import FolderTopic
 from reviewtide.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The files and folders that hold the current rows of the table ``name``."""
     root = Folder(spark, data_dir)
     exported = root / f"{name}.parquet"
-    paths = [exported.path] if exported.exists() else Table(spark, (root / name).path, TABLES[name]).locations()
+    paths = [exported.path] if exported.exists() else open_table(spark, root / name, TABLES[name]).locations()
     if not paths:
         raise FileNotFoundError(f"{data_dir} has no table {name}.")
     return paths

@@ -24,6 +24,10 @@ class Folder:
         child._path, child.path = self._path.suffix(f"/{name}"), f"{self.path}/{name}"
         return child
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -27,7 +27,7 @@ from reviewtide.operators.joins import having_key_in, narrowed_to
 from reviewtide.operators.ranking import greatest_per_group
 from reviewtide.schemas import BIGINT, BOOLEAN, columns
 from reviewtide.sources.folders import Folder
-from reviewtide.sources.parquet import read_parquet
+from reviewtide.sources.parquet import BatchLimits, read_parquet, stream_parquet
 
 _VERSION = re.compile(r"v(\d{6,})")
 _BASE = "base"
@@ -105,15 +105,18 @@ class Table:
         """The rows as they are now. Later writes do not change the result."""
         return self._scan(*self.locations())
 
+    def stream(self, checkpoint: Folder, limits: BatchLimits) -> DataFrame:
+        """The rows that the table has and then those added to it, for the query that saves to ``checkpoint``."""
+        return stream_parquet(self.spark, self.locations(), self.schema, limits)
+
     def read_batch(self, batch: str) -> DataFrame:
         return self._scan((self._current() / batch).path)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> bool:
         """Add ``rows``, unless the table already has a batch of this name. Tells whether they were added."""
-        target = self._current() / (batch or uuid.uuid4().hex)
-        if target.exists():
+        if batch and self.has_batch(batch):
             return False
-        target.publish(lambda staged: self._write(rows, staged))
+        (self._current() / (batch or uuid.uuid4().hex)).publish(lambda staged: self._write(rows, staged))
         if self.name:
             self.spark.catalog.refreshTable(self.name)
         return True
@@ -133,16 +136,27 @@ class Table:
         """Create the catalog entry if it is absent, and point it at the current version."""
         if not self.name:
             return
-        if not self._history:
+        if self._has_one_location():
             self._register_files(self.name)
             return
-        # A catalog table has one location, so a table with adopted data is a view of several.
+        # A catalog table has one location, so a table with more is a view of several.
+        query, catalog = " UNION ALL ".join(self._register_parts()), self.spark.catalog
+        if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType == "EXTERNAL":
+            # The entry of an external table goes without its files.
+            self.spark.sql(f"DROP TABLE {self.name}")
+        self._register_view(query)
+
+    def _has_one_location(self) -> bool:
+        return not self._history
+
+    def _register_parts(self) -> list[str]:
+        """Enter the added rows and then each adopted path into the catalog, and return a query for each."""
         parts = [f"{self.name}_added"]
         self._register_files(parts[0])
         for number, path in enumerate(self._shown_history()):
             parts.append(f"{self.name}_history_{number}")
             self._register_folder(parts[-1], Folder(self.spark, path))
-        self._register_view(" UNION ALL ".join(f"SELECT * FROM {part}" for part in parts))
+        return [f"SELECT * FROM {part}" for part in parts]
 
     def _version_folder(self, version: int) -> Folder:
         return self.folder / f"v{version:06d}"

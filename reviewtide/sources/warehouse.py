@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewtide.schemas import TABLES
+from reviewtide.sources.dated_tables import open_table
 from reviewtide.sources.folders import Folder
-from reviewtide.sources.parquet import BatchLimits, stream_parquet
+from reviewtide.sources.parquet import BatchLimits
 from reviewtide.sources.tables import KeyedTable, PartitionedTable, Table, sql_string
 
 DEFAULT_NAMESPACE = "reviews"
@@ -56,7 +57,9 @@ class Warehouse:
 
     def table(self, name: str, schema: StructType | None = None, sorted_by: Sequence[str] = ()) -> Table:
         """The table called ``name``. The standard tables need no ``schema``."""
-        return self._open(name, lambda path, full: Table(self.spark, path, schema or TABLES[name], full, sorted_by))
+        if sorted_by:
+            return self._open(name, lambda path, full: Table(self.spark, path, schema or TABLES[name], full, sorted_by))
+        return self._open(name, lambda _, full: open_table(self.spark, self.root / name, schema or TABLES[name], full))
 
     def adopt(self, name: str, *paths: str) -> None:
         """Start the standard table ``name`` from existing Parquet data, without copying it."""
@@ -74,13 +77,13 @@ class Warehouse:
         """The current rows of a standard table, or of one that has been opened."""
         return (self.opened.get(name) or self.table(name)).read()
 
-    def stream(self, name: str, limits: BatchLimits = BatchLimits()) -> DataFrame:
-        """The rows of an append-only table as a stream: those it has, and then those added to it.
+    def stream(self, name: str, reader: str, limits: BatchLimits = BatchLimits()) -> DataFrame:
+        """The rows of an append-only table, for the streaming job ``reader``: those it has, and then those added.
 
         A long backlog comes in batches that the executors can hold.
         """
-        table, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        return stream_parquet(self.spark, table.locations(), table.schema, limits.sized_for(cores))
+        cores = self.spark.sparkContext.defaultParallelism
+        return self.table(name).stream(self.checkpoint(reader), limits.sized_for(cores))
 
     def declare(self, name: str, schema: StructType | None = None) -> Table:
         """Create a table if it is absent, so that any later process finds it by name. One that exists is kept."""
@@ -98,8 +101,8 @@ class Warehouse:
         return [name for name in self._definitions.names() if (self._definitions / name).names()]
 
     def superseded(self, keep: int = 2) -> list[str]:
-        """The folders of every table's versions but its newest ``keep``."""
-        tables = (Table(self.spark, (self.root / name).path, StructType()) for name in self.root.names())
+        """The folders of every table's versions but its newest ``keep``, and of batches merged long enough ago."""
+        tables = (open_table(self.spark, self.root / name, StructType()) for name in self.root.names())
         return [path for table in tables for path in table.superseded(keep)]
 
     def checkpoint(self, reader: str) -> Folder:
