@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import class_index, is_class
 from reviewtide.models.linear import INTERCEPT, TOKENS, LinearModel, with_tokens
-from reviewtide.operators.joins import lookup
 from reviewtide.operators.layout import cached, spread
-from reviewtide.operators.vocabulary import Vocabulary, bucket_of, rows_per_token
+from reviewtide.operators.vocabulary import HASH_BUCKETS, Vocabulary, bucket_name, bucket_of, rows_per_token
 from reviewtide.schemas import CLASSES
 from reviewtide.session import map_concurrently
 
@@ -28,6 +27,9 @@ DEFAULT_PENALTY = 0.001
 MIN_TOKEN_ROWS = 5
 OWN_WEIGHTS = 100_000
 
+# The intercept, six kinds of rating and 64 of length.
+_MOST_CATEGORIES = 71
+
 # Every iteration is a Spark job, and with fewer rows per task than this its cost is all in the tasks.
 ROWS_WORTH_A_TASK = 40_000
 
@@ -85,15 +87,21 @@ def _choose_features(examples: DataFrame, own_weights: int) -> tuple[int, pa.Arr
     """The number of rows, and the features: the intercept, the tokens with own weights, and the others' buckets."""
     token, rows = F.col("token"), F.col("count")
     is_word = ~token.startswith("_")
-    with cached(rows_per_token(examples, TOKENS)) as counts:
-        common = counts.where(is_word & (rows >= MIN_TOKEN_ROWS)).orderBy(rows.desc(), token).limit(own_weights)
-        buckets = lookup(counts.where(is_word), common, ["token"], "left_anti").groupBy(bucket_of(token).alias("token"))
-        chosen = counts.where(~is_word).union(common).union(buckets.agg(F.sum(rows))).toArrow()
-    if not chosen.num_rows:
+    # Every word counts for its bucket too, so that one job finds both the commonest words and the buckets in use.
+    names = F.array(F.when(~is_word | (rows >= MIN_TOKEN_ROWS), token), F.when(is_word, bucket_of(token)))
+    counts = rows_per_token(examples, TOKENS).select(F.explode(names).alias("token"), rows).dropna()
+    ranked = counts.groupBy(token).agg(F.sum(rows).alias("count")).orderBy(is_word, rows.desc(), token)
+    first = ranked.limit(_MOST_CATEGORIES + HASH_BUCKETS + own_weights).toArrow()
+    found = dict(zip(first["token"].to_pylist(), first["count"].to_pylist()))
+    if not found:
         raise NoTrainingRowsError(f"Cannot train: no row is labelled exactly as one of {', '.join(CLASSES)}.")
-    chosen = chosen.append_column("is_other", pc.not_equal(chosen["token"], INTERCEPT))
-    chosen = chosen.sort_by([("is_other", "ascending"), ("count", "descending"), ("token", "ascending")])
-    return chosen["count"][0].as_py(), chosen["token"].combine_chunks()
+
+    chosen = Counter({name: count for name, count in found.items() if name.startswith("_")})
+    for word in sorted(found.keys() - chosen.keys(), key=lambda word: (-found[word], word))[:own_weights]:
+        chosen[word] = found[word]
+        chosen[bucket_name(word)] -= found[word]
+    features = sorted(+chosen, key=lambda name: (name != INTERCEPT, -chosen[name], name))
+    return found[INTERCEPT], pa.array(features, pa.string())
 
 
 def _as_linear_model(spark: SparkSession, fitted: LogisticRegressionModel, features: pa.Array) -> LinearModel:

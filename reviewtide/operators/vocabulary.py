@@ -36,6 +36,11 @@ def bucket_of(word: Column) -> Column:
     return F.concat(F.lit(BUCKET_PREFIX), F.crc32(word.cast("binary")) % HASH_BUCKETS)
 
 
+def bucket_name(word: str) -> str:
+    """The same for one word at hand."""
+    return f"{BUCKET_PREFIX}{zlib.crc32(word.encode()) % HASH_BUCKETS}"
+
+
 def _distinct_hits(split: pa.ListArray, positions: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of row number and token position, in that order, as two arrays."""
     pairs = pc.add(pc.multiply(pc.list_parent_indices(split), size), positions).drop_null()

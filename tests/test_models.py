@@ -248,6 +248,14 @@ def test_text_alone_predicts_later_sample_reviews(spark, sample_dir):
     assert accuracy(experiments.text_only_sentiment(spark, sample_dir)) >= 0.8
 
 
+def test_backtest_and_tuning_predict_the_sample_well(spark, sample_dir):
+    weeks = rows_of(experiments.retrain_backtest(spark, sample_dir))
+    large = [week for week in weeks if week["train_rows"] >= 1_000 and week["test_rows"] >= 100]
+    assert large and all(week["accuracy"] >= 0.75 for week in large)
+    chosen = rows_of(experiments.tune_sentiment_model(spark, sample_dir).where("chosen"))
+    assert len(chosen) == 3 and all(fold["accuracy"] >= 0.8 and fold["log_loss"] < 0.6 for fold in chosen)
+
+
 def test_backtest_trains_only_on_earlier_weeks(spark):
     rows, swapped = labelled_rows(420), dict(zip(CLASSES, CLASSES[1:] + CLASSES[:1]))
     is_last_week = [row["processed_at"] >= utc("2024-01-15") for row in rows]
