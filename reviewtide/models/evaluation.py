@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import class_index, likeliest_class, softmax
@@ -39,8 +39,8 @@ def evaluate(models: Mapping[int, LinearModel], examples: DataFrame) -> DataFram
     )
 
 
-def _logits(models: Mapping[int, LinearModel], examples: DataFrame) -> DataFrame:
-    """One row per example and model."""
+def with_all_logits(models: Mapping[int, LinearModel], examples: DataFrame) -> tuple[DataFrame, dict[int, Column]]:
+    """Rows with their tokens, prepared for several models at once, and each model's array of logits on them."""
     large = {key: model for key, model in models.items() if model.lexicon.inline is None}
     joined = {key: model for key, model in large.items() if not model.lexicon.has_buckets}
     logits = {}
@@ -52,6 +52,12 @@ def _logits(models: Mapping[int, LinearModel], examples: DataFrame) -> DataFrame
     for index, (key, model) in enumerate(models.items()):
         if key not in joined:
             examples, logits[key] = model.with_logits(examples, f"_logits_{index}"), F.col(f"_logits_{index}")
+    return examples, logits
+
+
+def _logits(models: Mapping[int, LinearModel], examples: DataFrame) -> DataFrame:
+    """One row per example and model."""
+    examples, logits = with_all_logits(models, examples)
     outcomes = [F.struct(F.lit(key).cast("long").alias("model"), own.alias("logits")) for key, own in logits.items()]
     return examples.select("sentiment_bias", F.inline(F.array(*outcomes)))
 

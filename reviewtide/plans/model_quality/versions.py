@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import band, polarity, softmax
 from reviewtide.functions.text import spaced_words
-from reviewtide.models.evaluation import MODELS_PER_PASS, evaluate
+from reviewtide.models.evaluation import MODELS_PER_PASS, evaluate, with_all_logits
 from reviewtide.models.linear import LinearModel, logits_in, with_tokens
 from reviewtide.models.store import MODEL_TABLE, load_model, saved_versions
 from reviewtide.models.training import training_set
@@ -42,9 +42,15 @@ def band_shifts(features: DataFrame, model_weights: DataFrame) -> DataFrame:
     versions = saved_versions(model_weights)
     if len(versions) < 2:
         return local_frame(features.sparkSession, [], BAND_SHIFTS)
-    rows, bands, scores = with_tokens(spread(features.select("review_text", "rating", "review_length"))), {}, {}
-    for age, version in zip(("new", "old"), versions):
-        rows = load_model(model_weights, version).with_logits(rows, age)
+    return shifts_between(features, load_model(model_weights, versions[1]), load_model(model_weights, versions[0]))
+
+
+def shifts_between(features: DataFrame, old: LinearModel, new: LinearModel) -> DataFrame:
+    """The same for any two models. If both are large, they share one join."""
+    inputs = with_tokens(spread(features.select("review_text", "rating", "review_length")))
+    rows, logits = with_all_logits({0: old, 1: new}, inputs)
+    rows, bands, scores = rows.select(logits[0].alias("old"), logits[1].alias("new")), {}, {}
+    for age in ("old", "new"):
         p_negative, p_positive, _ = softmax(logits_in(age))
         bands[age], scores[age] = band(p_negative, p_positive), polarity(p_negative, p_positive)
     return rows.groupBy(bands["old"].alias("old_band"), bands["new"].alias("new_band")).agg(

@@ -9,7 +9,8 @@ from reviewtide.models.linear import LinearModel, with_tokens
 from reviewtide.models.store import load_model
 from reviewtide.models.training import fit_models, training_set
 from reviewtide.models.warm_start import continue_training
-from reviewtide.plans.model_quality.versions import explain
+from reviewtide.operators.vocabulary import bucket_name
+from reviewtide.plans.model_quality.versions import explain, shifts_between
 from reviewtide.sources.datasets import read_table
 from tests.support import assert_same_rows
 
@@ -61,6 +62,22 @@ def test_large_models_are_compared_and_explained_in_two_scans(spark, awkward_dir
     assert_same_rows(large, evaluate(dict(enumerate(map(LinearModel, weights))), examples))
 
 
+def test_two_large_models_share_one_join_when_their_bands_are_compared(spark, awkward_dir):
+    features, saved = (read_table(spark, awkward_dir, name) for name in ("reviews_for_ml", "model_weights"))
+    weights = [load_model(saved).weights.withColumn("weight_neutral", F.lit(step)) for step in (0.0, 0.5)]
+    large = shifts_between(features, *[LinearModel(own, max_inline=2) for own in weights])
+    assert scans(large) == 2
+    assert_same_rows(large, shifts_between(features, *map(LinearModel, weights)))
+
+
+def test_only_words_without_a_weight_of_their_own_open_a_bucket(spark):
+    texts = ["often mostly"] * 5 + ["often seldom"]
+    rows = spark.createDataFrame([(text, "positive") for text in texts], "review_text string, sentiment_bias string")
+    (model,) = fit_models(with_tokens(rows, text_only=True), [0.1], own_weights=1)
+    features = {row.feature for row in model.weights.collect()}
+    assert features == {"_intercept", "often", bucket_name("mostly"), bucket_name("seldom")}
+
+
 @pytest.mark.parametrize("text", ["ΚΑΛΟΣ", "ΚΑΛΟΣ.ΝΑΙ", "ΚΑΛΟΣ'ΝΑΙ"])
 def test_a_word_is_lower_cased_whatever_follows_it(spark, text):
     assert spark.range(1).select(words(F.lit(text))).first()[0][0] == "καλος"
