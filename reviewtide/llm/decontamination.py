@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewtide.functions.text import digest
 from reviewtide.llm.documents import disclose, enclose
 from reviewtide.llm.tasks import map_texts, settle, text_bytes
-from reviewtide.llm.words import NO_PUNCTUATION, Words, run_heads
+from reviewtide.llm.words import NO_PUNCTUATION, Words, narrowed, run_heads, slices, sorted_with_order
 from reviewtide.llm.wu_manber import PatternSearch
+from reviewtide.operators.joins import lookup
 from reviewtide.operators.layout import spread
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -27,7 +28,7 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = 13,
     min_percent: int = 5,
-    benchmark_bytes: int = 2 << 20,
+    benchmark_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``hit_spans``, ``item_ids`` and ``contaminated`` to the documents.
 
@@ -36,8 +37,9 @@ def find_contamination(
     A word within an occurrence is hit, and ``hit_spans`` holds the stretches of such words. ``item_ids``
     are the items that occur, sorted as strings. A document is contaminated from ``min_percent`` hit words.
 
-    The corpus is scanned where it lies, with the search tables broadcast. A benchmark of more than
-    ``benchmark_bytes`` is searched for in as many shares of that size, with the result stored in between.
+    The corpus is scanned where it lies, with the search tables broadcast; they take about eight times the
+    benchmark's text. A benchmark of more than ``benchmark_bytes`` is searched for in as many shares of that
+    size. Each further share is one more scan, of which only the hits are stored and then joined to the rows.
 
     Every row comes back with its other columns; those named like a result are replaced. Null and blank texts
     have no words, in documents and items alike. Texts count whole, however long, and a repeated row gives a
@@ -49,15 +51,16 @@ def find_contamination(
     size = items.agg(F.sum(F.length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)))).first()[0]
     shares = max(math.ceil((size or 0) / benchmark_bytes), 1)
 
-    rows = enclose(spread(documents))
-    for share in range(shares):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share).collect()
+    def search(share: int) -> Column:
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share).toArrow()
         index = spark.sparkContext.broadcast(_BenchmarkIndex(chosen, window_words))
-        found = map_texts(spark, lambda texts, index=index: index.value.search(texts), _FOUND_TYPE, "row.text")
-        if share == 0:
-            rows = rows.withColumn("found", found)
-        else:
-            rows = settle(rows).withColumn("more", found).select("row", _merged("found", "more").alias("found"))
+        return map_texts(spark, lambda texts: index.value.search(texts), _FOUND_TYPE, "row.text")
+
+    rows = enclose(spread(documents))
+    further = [_stored_hits(rows, search(share)) for share in range(1, shares)]
+    rows = rows.withColumn("found", search(0))
+    if further:
+        rows = _with_further_hits(rows, reduce(DataFrame.union, further))
 
     n_words = F.col("found.n_words")
     n_hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
@@ -72,23 +75,32 @@ def find_contamination(
 
 
 class _BenchmarkIndex:
-    """The test strings of some items, and the items that each comes from."""
-
-    def __init__(self, items: Sequence[tuple[str | None, bytes]], window_words: int):
-        sources = defaultdict(set)
-        for item_id, text in items:
-            words = bytes(text).translate(NO_PUNCTUATION).split()
-            for start in range(max(len(words) - window_words + 1, 1) if words else 0):
-                sources[b" ".join(words[start : start + window_words])].add(item_id)
-        self._search = PatternSearch(sources)
-        self._sources = [tuple(ids - {None}) for ids in sources.values()]
+    """The distinct test strings of some items, as places in their text, and the items that each comes from."""
+
+    def __init__(self, items: pa.Table, window_words: int):
+        words = Words(items["text"].to_pylist(), NO_PUNCTUATION)
+        windows = words.window_starts(window_words)
+        short = np.flatnonzero((words.counts > 0) & (words.counts < window_words))
+        item_ranks = slices(words.data, words.starts[words.first]).dictionary_encode().indices.to_numpy()
+        ranks = np.append(words.window_ranks(window_words)[windows], len(words) + item_ranks[short])
+        ranks, order = sorted_with_order(ranks)
+        begin, heads = np.append(windows, words.first[short])[order], np.flatnonzero(run_heads(ranks))
+
+        sources = words.owners[begin]
+        self._search = PatternSearch(words, begin[heads], np.minimum(words.counts[sources[heads]], window_words))
+        self._ids = np.array(items["item_id"].to_pylist(), object)
+        self._sources, self._first_source = narrowed(sources), narrowed(np.append(heads, len(sources)))
+
+    def _items_with(self, pattern: int) -> set[str]:
+        low, high = self._first_source[pattern : pattern + 2]
+        return set(self._ids[self._sources[low:high]]) - {None}
 
     def search(self, texts: list[bytes]) -> pa.Array:
         words = Words(texts, NO_PUNCTUATION)
         begin, pattern = self._search.find(words)
         results = [{"n_words": count, "spans": [], "items": set()} for count in words.counts.tolist()]
         for text, found in np.unique(np.stack([words.owners[begin], pattern]), axis=1).T.tolist():
-            results[text]["items"].update(self._sources[found])
+            results[text]["items"].update(self._items_with(found))
 
         end = begin + self._search.lengths[pattern]
         opened, closed = (np.bincount(edge, minlength=len(words) + 1) for edge in (begin, end))
@@ -101,16 +113,29 @@ class _BenchmarkIndex:
         return pa.array(results, _FOUND)
 
 
-def _merged(one: str, other: str) -> Column:
-    """The findings for two shares of the benchmark as one, with spans that overlap or touch joined."""
+def _stored_hits(rows: DataFrame, found: Column) -> DataFrame:
+    """The ``spans`` and ``items`` that one share finds, once for each different text in which it finds any."""
+    hits = rows.select("row.text", found.alias("found")).where(F.size("found.spans") > 0)
+    return settle(hits.select(digest(text_bytes("text")).alias("text_key"), "found.spans", "found.items").distinct())
+
+
+def _with_further_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """Merge stored hits into ``found``. They are few, so the planner, which knows their size, rarely moves the rows."""
+    gathered = [F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "items")]
+    by_text = settle(hits.groupBy("text_key").agg(*gathered))
+    joined = lookup(rows.withColumn("text_key", digest(text_bytes("row.text"))), by_text, ["text_key"], "left")
+    spans, items = _without_overlaps(F.concat("found.spans", "spans")), F.array_union("found.items", "items")
+    merged = F.struct("found.n_words", spans.alias("spans"), items.alias("items"))
+    return joined.select("row", F.when(F.col("spans").isNotNull(), merged).otherwise(F.col("found")).alias("found"))
+
+
+def _without_overlaps(spans: Column) -> Column:
+    """The spans in order, with those that overlap or touch joined."""
 
-    def add(spans: Column, span: Column) -> Column:
-        last = F.try_element_at(spans, F.lit(-1))
+    def add(done: Column, span: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
         longer = F.array(last.withField("end", F.greatest(last.end, span.end)))
-        joined = F.concat(F.slice(spans, 1, F.size(spans) - 1), longer)
-        return F.when(span.start <= last.end, joined).otherwise(F.array_append(spans, span))
+        joined = F.concat(F.slice(done, 1, F.size(done) - 1), longer)
+        return F.when(span.start <= last.end, joined).otherwise(F.array_append(done, span))
 
-    spans = F.array_sort(F.concat(f"{one}.spans", f"{other}.spans"))
-    none = F.array().cast("array<struct<start: long, end: long>>")
-    items = F.array_union(f"{one}.items", f"{other}.items")
-    return F.struct(f"{one}.n_words", F.aggregate(spans, none, add).alias("spans"), items.alias("items"))
+    return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<start: long, end: long>>"), add)

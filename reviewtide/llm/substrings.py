@@ -21,17 +21,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.llm.documents import IDENTITY, disclose, enclose, identity
 from reviewtide.llm.tasks import block_slices, blocks, map_batches, prepare_workers, settle, text_bytes
-from reviewtide.llm.words import (
-    Words,
-    find_sorted,
-    hash_runs,
-    hash_together,
-    mix,
-    ragged,
-    run_heads,
-    slices,
-    sorted_with_order,
-)
+from reviewtide.llm.words import Words, find_sorted, hash_runs, hash_together, mix, ragged, run_heads, sorted_with_order
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.layout import spread
 
@@ -206,7 +196,7 @@ def _find_repeats(window_words: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
         words = Words(rows["packed"].to_pylist())
         row, place = ragged(rows["windows"].to_numpy())
-        repeated = _seen_before(_window_ranks(words, window_words)[words.first[row] + place])
+        repeated = _seen_before(words.window_ranks(window_words)[words.first[row] + place])
         runs = np.flatnonzero(run_heads(row, repeated))
         lengths = np.diff(runs, append=len(row))[repeated[runs]]
         runs = runs[repeated[runs]]
@@ -216,18 +206,6 @@ def _find_repeats(window_words: int, batches: Iterator[pa.RecordBatch]) -> Itera
         carried = [rows.filter(has_news & (rows["bucket"].to_numpy() == bucket[-1]))]
 
 
-def _window_ranks(words: Words, size: int) -> np.ndarray:
-    """For each word, the rank of the ``size`` words from there among all such runs, by prefix doubling."""
-    ranks, covered = slices(words.data, words.starts).dictionary_encode().indices.to_numpy().astype(np.int64), 1
-    while covered < size:
-        step = min(covered, size - covered)
-        pairs, order = sorted_with_order(ranks[:-step] << len(words).bit_length() | ranks[step:])
-        ranks = np.empty_like(order)
-        ranks[order] = np.cumsum(run_heads(pairs)) - 1
-        covered += step
-    return ranks
-
-
 def _seen_before(ranks: np.ndarray) -> np.ndarray:
     ranks, order = sorted_with_order(ranks.astype(np.int64))
     seen = np.ones(len(ranks), bool)

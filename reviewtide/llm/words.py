@@ -72,6 +72,17 @@ class Words:
         text, step = ragged(np.maximum(self.counts - size + 1, 0))
         return self.first[text] + step
 
+    def window_ranks(self, size: int) -> np.ndarray:
+        """For each word, the rank of the ``size`` words from there among all such runs, by prefix doubling."""
+        ranks, covered = slices(self.data, self.starts).dictionary_encode().indices.to_numpy().astype(np.int64), 1
+        while covered < size:
+            step = min(covered, size - covered)
+            pairs, order = sorted_with_order(ranks[:-step] << len(self).bit_length() | ranks[step:])
+            ranks = np.empty_like(order)
+            ranks[order] = np.cumsum(run_heads(pairs)) - 1
+            covered += step
+        return ranks
+
 
 def slices(data: bytes, cuts: np.ndarray) -> pa.Array:
     """The parts of ``data`` between consecutive ``cuts``, without a copy."""
@@ -98,6 +109,11 @@ def offsets(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.append(0, np.cumsum(sizes, dtype=np.int64))
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 on, in the smallest signed type that holds them."""
+    return values.astype(np.min_scalar_type(-1 - int(values.max(initial=0))))
+
+
 def ragged(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each element of a row of parts with these sizes, its part and its place in that part."""
     part = np.repeat(np.arange(len(sizes)), sizes)

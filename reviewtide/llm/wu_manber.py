@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 
-from reviewtide.llm.words import Words, hash_together, ragged
+from reviewtide.llm.words import Words, hash_together, narrowed, ragged
 
 _BLOCK_WORDS = 3
 
+# Blocks that share a slot share the shorter shift, so the table is kept at least this sparse.
+_SLOTS_PER_BLOCK = 8
+
 # A block of texts is scanned in lanes of so many words, which all take their next step together.
 _LANE_WORDS = 512
 
 
 class PatternSearch:
-    """Finds every occurrence of distinct, non-empty patterns, each given as words joined by spaces.
+    """Finds every occurrence of distinct, non-empty patterns: ``lengths`` words of ``source`` from each ``begin``.
 
+    Patterns that overlap share their bytes, so all windows of a text take little more room than the tables.
     The shortest pattern limits how far a scan can skip. So patterns are grouped by length, within a
     factor of two, and one short pattern does not slow the search for the long ones.
     """
 
-    def __init__(self, patterns: Sequence[bytes]):
-        self.patterns = list(patterns)
-        words = Words(self.patterns)
-        self.lengths = words.counts
-        classes = np.log2(self.lengths).astype(int)
-        self._tables = [_Tables(words, np.flatnonzero(classes == size)) for size in np.unique(classes)]
+    def __init__(self, source: Words, begin: np.ndarray, lengths: np.ndarray):
+        self.lengths = narrowed(lengths)
+        self._data = source.data
+        self._bounds = narrowed(np.stack([source.starts[begin], source.starts[begin + lengths] - 1], axis=1))
+        classes = np.log2(lengths).astype(int)
+        groups = [np.flatnonzero(classes == size) for size in np.unique(classes)]
+        self._tables = [_Tables(source, group, begin[group], int(lengths[group].min())) for group in groups]
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The word at which each occurrence begins, and its pattern. An occurrence lies within one text."""
@@ -35,7 +38,7 @@ class PatternSearch:
         end = begin + self.lengths[pattern]
         inside = end <= words.first[words.owners[begin] + 1]
         begin, end, pattern = begin[inside], end[inside], pattern[inside]
-        wanted = map(self.patterns.__getitem__, pattern.tolist())
+        wanted = (self._data[low:high] for low, high in self._bounds[pattern].tolist())
         equal = np.fromiter(map(bytes.__eq__, words.phrases(begin, end), wanted), bool, len(begin))
         return begin[equal], pattern[equal]
 
@@ -43,19 +46,19 @@ class PatternSearch:
 class _Tables:
     """The shift table and the buckets for some patterns, made from the first ``span`` words of each."""
 
-    def __init__(self, words: Words, members: np.ndarray):
-        self.span = int(words.counts[members].min())
-        self.block = min(_BLOCK_WORDS, self.span)
-        longest_shift = self.span - self.block + 1
-        slots = 1 << int(8 * len(members) * longest_shift).bit_length()
+    def __init__(self, source: Words, members: np.ndarray, begin: np.ndarray, span: int):
+        self.span = span
+        self.block = min(_BLOCK_WORDS, span)
+        longest_shift = span - self.block + 1
+        slots = 1 << (_SLOTS_PER_BLOCK * min(len(members) * longest_shift, len(source))).bit_length()
         self.shifts = np.full(slots, longest_shift, np.min_scalar_type(longest_shift))
-        begin = words.first[members]
+        slot_at = self._slot(source.hashes, np.arange(len(source) - self.block + 1))
         for shift in reversed(range(longest_shift)):
-            self.shifts[self._slot(words.hashes, begin + self.span - self.block - shift)] = shift
+            self.shifts[slot_at[begin + span - self.block - shift]] = shift
 
-        keys = self._bucket(words.hashes, begin)
+        keys = self._bucket(source.hashes, begin)
         order = np.argsort(keys)
-        self.keys, self.members = keys[order], members[order]
+        self.keys, self.members = keys[order], narrowed(members[order])
 
     def candidates(self, hashes: np.ndarray) -> np.ndarray:
         """Two rows: the places that no shift rules out, and the patterns in the bucket of each."""

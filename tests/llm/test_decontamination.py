@@ -1,5 +1,7 @@
+import pickle
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,7 +52,8 @@ def plainly(doc_id, text):
 def test_the_search_finds_what_a_scan_of_every_place_finds(patterns, texts, repeats):
     patterns, texts = sorted(patterns), [text * repeats for text in texts]
     words = Words([" ".join(text).encode() for text in texts])
-    begin, pattern = PatternSearch([" ".join(own).encode() for own in patterns]).find(words)
+    source = Words([" ".join(own).encode() for own in patterns])
+    begin, pattern = PatternSearch(source, source.first[:-1], source.counts).find(words)
     expected = [
         (words.first[number] + start, which)
         for number, text in enumerate(texts)
@@ -83,6 +86,29 @@ def test_hits_equal_a_plain_scan_however_the_benchmark_is_shared_out(spark, benc
     corpora.assert_carried(result, {"n_words", "contaminated"})
 
 
+def test_a_window_that_many_items_share_lists_them_all(spark):
+    template = prose(40, 13)
+    items = [(number, f"{template} {prose(number, 5)}") for number in range(300)] + [(300, "a b"), (301, "A, b!")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = find_contamination(frame(spark, [(1, template), (2, "b a b")]), benchmark).orderBy("doc_id").collect()
+    assert [(row.n_hit, row.item_ids) for row in found] == [(13, sorted(map(str, range(300)))), (2, ["300", "301"])]
+
+
+def test_further_shares_store_their_hits_and_never_the_corpus(spark):
+    documents = [(1, ITEMS[0][1]), *[(number, prose(number, 2_000)) for number in range(100, 200)]]
+    benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
+    result = find_contamination(frame(spark, documents), benchmark, benchmark_bytes=300)
+    assert [row.doc_id for row in result.where("contaminated").collect()] == [1]
+    assert result.inputFiles()
+    assert spark.read.parquet(*result.inputFiles()).count() <= 1
+
+
+def test_the_tables_for_all_windows_of_a_text_take_a_small_multiple_of_it():
+    source = Words([prose(1, 50_000).encode()])
+    begin = source.window_starts(13)
+    assert len(pickle.dumps(PatternSearch(source, begin, np.full(len(begin), 13)))) < 8 * len(source.data)
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "item_id long, text string")
     (row,) = find_contamination(frame(spark, [(1, "some words")]), nothing).collect()
