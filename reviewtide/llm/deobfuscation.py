@@ -61,7 +61,10 @@ _SYMBOL_OF = np.array([string.ascii_lowercase.find(chr(byte)) + 1 if byte < 128
 
 _IS_INSERTED = np.isin(np.arange(256), list("".join([*LOOK_ALIKES, SEPARATORS, _GAP]).encode()))
 _CAN_END_A_WORD = np.isin(np.arange(256), list(b"0123456789$@"))
+
+# Readings are remembered for so many words of up to this length. Longer ones, such as encoded data, rarely recur.
 _REMEMBERED_WORDS = 100_000
+_REMEMBERED_WORD_BYTES = 128
 
 
 class Restorer:
@@ -90,10 +93,7 @@ class Restorer:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
         for place in np.flatnonzero(self._has_lattice(distinct)).tolist():
-            written = readings[place]
-            if written not in self._known:
-                self._known[written] = self.decode(written.decode()).encode()
-            readings[place] = self._known[written]
+            readings[place] = self._reading(readings[place])
         restored = pa.ListArray.from_arrays(words.first, pa.array(readings, pa.binary()).take(which))
         return pc.binary_join(restored, pa.scalar(b" ")).to_pylist()
 
@@ -119,6 +119,12 @@ class Restorer:
             characters.append(shown)
         return "".join(reversed(characters))
 
+    def _reading(self, written: bytes) -> bytes:
+        reading = self._known.get(written) or self.decode(written.decode()).encode()
+        if len(written) <= _REMEMBERED_WORD_BYTES:
+            self._known[written] = reading
+        return reading
+
     def _has_lattice(self, words: Words) -> np.ndarray:
         """Whether a word has another reading worth weighing. A double letter that the model expects is none."""
         values, owners, symbols, cells = _characters(words)

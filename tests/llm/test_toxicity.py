@@ -1,6 +1,7 @@
 """The insults here, and their disguises, are made up for the tests."""
 
 import math
+import pickle
 import random
 from itertools import product
 
@@ -54,6 +55,13 @@ def test_disguises_are_undone(model, written):
     assert model.restorer.restore([f"Mare {written} tola".encode()]) == [f"mare {DISGUISES[written]} tola".encode()]
 
 
+def test_long_words_are_decoded_whole_and_not_kept_in_memory(model):
+    blobs = [f"{number}-{'1d10t,' * 300}".encode() for number in range(5)]
+    before = len(pickle.dumps(model.restorer))
+    assert all(text.count(b"idiot") == 300 for text in model.restorer.restore(blobs))
+    assert len(pickle.dumps(model.restorer)) == before
+
+
 def test_plain_text_is_only_lower_cased_and_spaced(spark, model):
     texts = [prose(1, 300), "In 2024, worthless!  Ünï\n漢字 3.14 (ma-re)", "", None]
     restored = restore_texts(frame(spark, list(enumerate(texts))), model.restorer).collect()
