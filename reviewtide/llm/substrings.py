@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.llm.documents import IDENTITY, disclose, enclose, identity
-from reviewtide.llm.tasks import block_slices, blocks, map_batches, prepare_workers, settle, text_bytes
+from reviewtide.llm.tasks import block_slices, blocks, map_batches, prepare_workers, release_memory, settle, text_bytes
 from reviewtide.llm.words import Words, find_sorted, hash_runs, hash_together, mix, ragged, run_heads, sorted_with_order
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.layout import spread
@@ -226,6 +226,7 @@ def _cut_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arra
             n_words, n_removed, rest = zip(*results)
             columns = [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(rest, pa.binary())]
             yield pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "rest"])
+    release_memory()
 
 
 def _cut_text(text: bytes, bounds: np.ndarray | None) -> tuple[int, int, bytes | None]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import os
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -57,7 +59,12 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for work that calls this library."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def each_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
+    return rows.mapInArrow(each_task, schema)
 
 
 def map_texts(
@@ -70,6 +77,7 @@ def map_texts(
         for texts in batches:
             for part in block_slices(texts):
                 yield work(texts[part].to_pylist())
+        release_memory()
 
     # Spark copies a deterministic function into every filter that uses its result.
     return F.arrow_udf(each_block, result_type).asNondeterministic()(text_bytes(text))
@@ -81,6 +89,18 @@ def settle(rows: DataFrame) -> DataFrame:
         return measure(rows)
 
 
+def release_memory() -> None:
+    """At the end of a task, hand freed memory back to the system, unless the worker is meant to retain it.
+
+    Spark keeps a worker for later tasks. Idle, it would hold on to the peak of its last one beside the busy ones.
+    """
+    if _RETAINING_ALLOCATOR.items() <= os.environ.items():
+        return
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 @contextmanager
 def retaining_memory(spark: SparkSession) -> Iterator[None]:
     """Run the Python work that is declared in the block in workers that keep freed memory for their next arrays.
