@@ -163,7 +163,8 @@ def test_a_small_batch_reads_about_as_much_after_ten_times_the_history(spark, tm
         context = spark.sparkContext
         context._jsc.sc().listenerBus().waitUntilEmpty()
         jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(query.runId))
-        stages = {stage for info in jobs for stage in info.stageIds}
+        # A long session forgets its skipped stages first, and those read nothing.
+        stages = {stage for info in jobs for stage in info.stageIds if context.statusTracker().getStageInfo(stage)}
         return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
     for job in (sessions.start_user_sessions, product_totals.start_product_totals):
