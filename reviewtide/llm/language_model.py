@@ -5,16 +5,17 @@ The model grows with the corpus, so no machine holds it. It is a folder of shard
 compressed parcels, and scores come back in parcels. Only the vocabulary, at 20 bytes a word, is mapped
 into memory by every task.
 
-A shard is chosen by the last word of the context. A word too frequent for one shard is dealt over several by
-the word before it, and such a pair by the word before that. Each shard then estimates the same distribution
-from its own large share of the occurrences, so the probabilities still sum to one.
+A shard is chosen by the last word of the context. A word too frequent for one shard is split over several by
+the word that is predicted, so the whole count of each bigram and trigram lies in one shard. The discounts and
+the sums of split contexts are added up over all shards before any is smoothed. However many shards there are,
+the scores are therefore those of one model of the whole corpus, up to the rounding of the stored logarithms.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 from itertools import groupby
 
@@ -28,7 +29,16 @@ from pyspark.sql import functions as F
 from reviewtide.llm.array_files import map_arrays, write_arrays
 from reviewtide.llm.documents import disclose, enclose
 from reviewtide.llm.tasks import block_slices, blocks, map_batches, retaining_memory, settle, text_bytes
-from reviewtide.llm.trigram_trie import TrigramTrie, build_trie
+from reviewtide.llm.trigram_trie import (
+    NO_CONTEXTS,
+    Contexts,
+    CountedTrigrams,
+    Smoothing,
+    TrigramTrie,
+    build_trie,
+    discounts,
+    pair_keys,
+)
 from reviewtide.llm.words import (
     LOWER_CASE,
     Words,
@@ -47,15 +57,16 @@ from reviewtide.sources.folders import Folder
 _ADDED_COUNT = 0.1
 _END_HASH = 0
 _WORDS_PER_PART = 1_000_000
+_SHARDS_PER_TASK = 4
 
-# A pair is counted in the blocks that hold it so often. That finds every pair that could swamp a shard.
-_HEAVY_IN_A_BLOCK = 16
-_MAX_HEAVY_PAIRS = 1 << 20
+# What a shard tells of its counts: a number to be added up by kind and key, or a parcel for the shard ``key``.
+_REPORT = "kind string, key long, count long, origin long, pairs binary"
 
 # Scores are added up as whole numbers of so many to one, so that their order does not matter.
 _UNITS = 1e7
 _MEASURES = ("score", "base_score", "n_tokens", "n_known", "copies")
 _PARCEL_BYTES_AT_ONCE = 3 << 20
+_MERGED_BYTES_AT_ONCE = 6 << 20
 _COUNTS_AT_ONCE = 2_000_000
 
 # Keys that only bring like trigrams together leave so many bits unused, which makes them quick to sort.
@@ -77,6 +88,11 @@ class Vocabulary:
     def _arrays(self) -> dict[int, dict[str, np.ndarray]]:
         return {part: map_arrays(f"{self.folder}/words-{part}.arrow") for part in self.parts}
 
+    @cached_property
+    def end(self) -> int:
+        """The id of the end token."""
+        return int(self.find(np.array([_END_HASH]))[0][0])
+
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The id and the count of each token."""
         coded = pa.array(hashes).dictionary_encode()
@@ -109,32 +125,33 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Sharding:
-    """Which shard holds a context. No word or heavy pair gives a shard much more than ``quota`` tokens."""
+    """Which shard holds a bigram and the trigrams that end in it. A word has a slice for each ``quota`` tokens."""
 
     n_shards: int
     quota: int
-    heavy_pairs: np.ndarray
-    heavy_counts: np.ndarray
-
-    def shards(self, tokens: _Tokens, counts: np.ndarray) -> np.ndarray:
-        before, last = tokens.earlier(tokens.hashes, 2), tokens.earlier(tokens.hashes, 1)
-        slices = counts // self.quota + 1
-        word_slices = tokens.earlier(slices, 1)
-        place = last + _scaled(before, word_slices)
-        crowded = np.flatnonzero((word_slices > 1) & (tokens.earlier(slices, 2) > 1))
-        heavy = find_sorted(self.heavy_pairs, hash_together(before[crowded], last[crowded]).view(np.int64))
-        crowded, heavy = crowded[heavy >= 0], heavy[heavy >= 0]
-        place[crowded] += _scaled(tokens.earlier(tokens.hashes, 3)[crowded], self.heavy_counts[heavy] // self.quota + 1)
+
+    def is_split(self, counts: np.ndarray) -> np.ndarray:
+        return counts >= self.quota
+
+    def shards(self, last: np.ndarray, word: np.ndarray, last_counts: np.ndarray) -> np.ndarray:
+        """Nothing is stored under an unknown word, so any shard can answer for it."""
+        slices = np.where(last_counts > 0, last_counts // self.quota + 1, self.n_shards)
+        place = last.astype(np.int64) << 32 | _scaled(mix(word.astype(np.int64)).view(np.int64), slices)
         return _scaled(mix(place).view(np.int64), self.n_shards)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Where a trained model lies, and which of its shards hold anything."""
+    """Where a trained model lies, which of its shards hold anything, and what they share.
+
+    ``opening`` is the back-off that a text pays ahead for its first word, if that word's context is split.
+    """
 
     vocabulary: Vocabulary
     sharding: Sharding
-    shards: frozenset[int]
+    shards: frozenset[int] = frozenset()
+    smoothing: Smoothing | None = None
+    opening: float = 0.0
 
 
 def train_language_model(documents: DataFrame, folder: str | None = None, shard_tokens: int = 800_000) -> LanguageModel:
@@ -153,28 +170,38 @@ def _train(documents: DataFrame, folder: str | None, shard_tokens: int) -> Langu
     target.create()
     texts = spread(documents.select("text")).select(text_bytes("text").alias("text"))
 
-    found = map_batches(texts, _count_tokens, "is_pair boolean, hash long, count long")
-    counts = settle(found.groupBy("is_pair", "hash").agg(F.sum("count").alias("count")))
-    vocabulary = _write_vocabulary(counts.where(~F.col("is_pair")), target.path)
-
-    quota = max(shard_tokens // 8, 1)
-    heavy = counts.where(F.col("is_pair") & (F.col("count") >= quota))
-    heavy = heavy.orderBy(F.desc("count"), "hash").limit(min(heavy.count(), _MAX_HEAVY_PAIRS))
-    heavy = heavy.toArrow().sort_by("hash")
+    found = map_batches(texts, _count_tokens, "hash long, count long")
+    vocabulary = _write_vocabulary(settle(found.groupBy("hash").agg(F.sum("count").alias("count"))), target.path)
     n_shards = max(math.ceil(vocabulary.n_tokens / shard_tokens), 1)
-    sharding = Sharding(n_shards, quota, heavy["hash"].to_numpy(), heavy["count"].to_numpy())
+    model = LanguageModel(vocabulary, Sharding(n_shards, max(shard_tokens // 8, 1)))
+
+    stored = Folder(spark, scratch_path(spark, "trigram-counts"))
+    stored.create()
+    counts_folder, unsmoothed = stored.path, spark.sparkContext.broadcast(model)
+    parcels = map_batches(texts, partial(_training_parcels, unsmoothed), "shard long, trigrams binary")
 
-    shared = spark.sparkContext.broadcast(LanguageModel(vocabulary, sharding, frozenset()))
-    parcels = map_batches(texts, partial(_training_parcels, shared), "shard long, trigrams binary")
+    def count_shard(rows: pa.Table) -> pa.Table:
+        return _count_shard(unsmoothed.value, counts_folder, rows)
+
+    reports = settle(parcels.groupBy("shard").applyInArrow(count_shard, _REPORT))
+    sums = reports.where(F.col("kind") != "pairs").groupBy("kind", "key").agg(F.sum("count").alias("count"))
+    model = _with_sums(model, sums.toArrow())
+    shared = spark.sparkContext.broadcast(model)
 
     def write_shard(rows: pa.Table) -> pa.Table:
-        trigrams = _unpack(rows["trigrams"].to_pylist(), 4)
-        arrays = build_trie(*trigrams, shared.value.vocabulary.unigrams)
-        write_arrays(_shard_path(shared.value, rows["shard"][0].as_py()), arrays)
+        shard = rows["shard"][0].as_py()
+        if shard in shared.value.shards:
+            _write_shard(shared.value, counts_folder, shard, rows["pairs"].drop_null().to_pylist())
         return rows.select(["shard"]).slice(0, 1)
 
-    written = settle(parcels.groupBy("shard").applyInArrow(write_shard, "shard long"))
-    return LanguageModel(vocabulary, sharding, frozenset(written.toArrow()["shard"].to_pylist()))
+    parts = reports.where(F.col("kind") == "pairs").select("key", "origin", "pairs")
+    pairs = parts.groupBy("key").applyInArrow(_summed_pairs, "shard long, pairs binary")
+    due = pairs.union(reports.where(F.col("kind") == "shard").select("key", "pairs"))
+
+    # The rows are small beside the work that they start, so Spark must not merge their partitions by size.
+    due = due.repartition(max(n_shards // _SHARDS_PER_TASK, spark.sparkContext.defaultParallelism), "shard")
+    settle(due.groupBy("shard").applyInArrow(write_shard, "shard long"))
+    return model
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, passes: int = 2) -> DataFrame:
@@ -229,33 +256,25 @@ class _Tokens:
             shifted[np.minimum(self.first[:-1] + step, self.first[1:] - 1)] = values[-1]
         return shifted
 
-    def pairs(self) -> np.ndarray:
-        """A hash of each token's two predecessors."""
-        return hash_together(self.earlier(self.hashes, 2), self.earlier(self.hashes, 1)).view(np.int64)
-
     def trigrams(self, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's shard, three rows of ids (of the last token but one, the last, and itself), and its count."""
         ids, counts = model.vocabulary.find(self.hashes)
-        return model.sharding.shards(self, counts), np.stack([self.earlier(ids, 2), self.earlier(ids, 1), ids]), counts
+        trigrams = np.stack([self.earlier(ids, 2), self.earlier(ids, 1), ids])
+        return model.sharding.shards(trigrams[1], ids, self.earlier(counts, 1)), trigrams, counts
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts of tokens, merged over many blocks, and each block's counts of its frequent pairs."""
-
-    def counted(is_pair: bool, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"is_pair": np.full(len(hashes), is_pair), "hash": hashes, "count": counts})
+    """A task's counts of tokens, merged over many blocks."""
 
     def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         hashes, counts = map(np.concatenate, zip(*parts))
         order = np.argsort(hashes)
         heads = np.flatnonzero(run_heads(hashes[order]))
-        return counted(False, hashes[order[heads]], np.add.reduceat(counts[order], heads))
+        return pa.record_batch({"hash": hashes[order[heads]], "count": np.add.reduceat(counts[order], heads)})
 
     waiting = []
     for block in blocks(batches, "text"):
         tokens = _Tokens(block["text"].to_pylist())
-        pairs, counts = np.unique(tokens.pairs(), return_counts=True)
-        yield counted(True, pairs[counts >= _HEAVY_IN_A_BLOCK], counts[counts >= _HEAVY_IN_A_BLOCK])
         waiting.append(np.unique(tokens.hashes, return_counts=True))
         if sum(len(hashes) for hashes, _ in waiting) >= _COUNTS_AT_ONCE:
             yield merged(waiting)
@@ -298,6 +317,72 @@ def _training_parcels(model: Broadcast[LanguageModel], batches: Iterator[pa.Reco
         yield pa.record_batch({"shard": [shard for shard, _ in runs], "trigrams": parcels})
 
 
+def _count_shard(model: LanguageModel, folder: str, rows: pa.Table) -> pa.Table:
+    """Store a shard's merged counts, and report its part of every sum that spans shards.
+
+    Parcels are merged a few at a time, as those of a frequent bigram repeat the same trigrams over and over.
+    """
+    shard, parcels, trigrams = rows["shard"][0].as_py(), rows["trigrams"], np.zeros((4, 0), np.int64)
+    for part in block_slices(parcels, _MERGED_BYTES_AT_ONCE):
+        own = CountedTrigrams(*np.concatenate([trigrams, _unpack(parcels[part].to_pylist(), 4)], axis=1))
+        trigrams = own.distinct()
+    (packed,) = _pack([*trigrams, trigrams[3] >> 32], [slice(None)])
+    write_arrays(_counts_path(folder, shard), {"parcel": np.frombuffer(packed, np.uint8)})
+
+    words, pairs = own.words(), own.pairs()
+    is_split = model.sharding.is_split(model.vocabulary.counts(words.keys))
+    words, pairs = words[is_split], pairs[is_split[own.pair_parents]]
+    opening = pairs[pairs.keys == pair_keys(model.vocabulary.end, model.vocabulary.end)]
+    numbers = [("shard", shard, 1), *[("rare", place, count) for place, count in enumerate(own.rare())]]
+    for name, contexts in (("word", words), ("opening", opening)):
+        for field in ("totals", "followers"):
+            numbers += [(f"{name} {field}", *row) for row in zip(contexts.keys, getattr(contexts, field))]
+    report = [(*row, shard, None) for row in numbers]
+
+    # A pair is added up in the shard that holds the same two words as a bigram.
+    before, last = pairs.keys & 0xFFFFFFFF, pairs.keys >> 32
+    homes = model.sharding.shards(before, last, model.vocabulary.counts(before))
+    order, runs = _arrange(homes, model.sharding.n_shards)
+    packed = _pack_contexts(pairs[order], [run for _, run in runs])
+    report += [("pairs", home, 0, shard, parcel) for (home, _), parcel in zip(runs, packed)]
+    types = {"kind": pa.string(), "key": pa.int64(), "count": pa.int64(), "origin": pa.int64(), "pairs": pa.binary()}
+    return pa.table([list(column) for column in zip(*report)], pa.schema(types))
+
+
+def _with_sums(model: LanguageModel, sums: pa.Table) -> LanguageModel:
+    """The model with what follows from the sums of its shards' reports. They hold some numbers for each shard."""
+    kinds, keys, counts = (column.to_numpy() for column in sums.sort_by("key").columns)
+
+    def contexts(name: str) -> Contexts:
+        is_total = kinds == f"{name} totals"
+        return Contexts(keys[is_total], counts[is_total], counts[kinds == f"{name} followers"])
+
+    smoothing = Smoothing(*discounts(counts[kinds == "rare"].tolist() or [0] * 4), contexts("word"))
+    opening = contexts("opening")
+    paid = float(smoothing.prepaid(opening, opening.keys).sum())
+    return replace(model, shards=frozenset(keys[kinds == "shard"].tolist()), smoothing=smoothing, opening=paid)
+
+
+def _summed_pairs(rows: pa.Table) -> pa.Table:
+    """The whole sums of split pairs, for each shard that sent a part and for the shard that has them as bigrams."""
+    parcels = rows["pairs"].to_pylist()
+    parts = _unpack_contexts(parcels)
+    keys, which = np.unique(parts.keys, return_inverse=True)
+    whole = Contexts(keys, *[np.bincount(which, part).astype(np.int64) for part in (parts.totals, parts.followers)])
+    edges = offsets([zstandard.frame_content_size(parcel) // (5 * 4) for parcel in parcels]).tolist()
+    replies = [*_pack_contexts(whole[which], map(slice, edges, edges[1:])), *_pack_contexts(whole, [slice(None)])]
+    return pa.table({"shard": [*rows["origin"].to_pylist(), rows["key"][0].as_py()], "pairs": replies})
+
+
+def _write_shard(model: LanguageModel, folder: str, shard: int, parcels: Sequence[bytes]) -> None:
+    pairs = _unpack_contexts(parcels) if parcels else NO_CONTEXTS
+    pairs = pairs[np.unique(pairs.keys, return_index=True)[1]]
+    *trigrams, low, high = _unpack([map_arrays(_counts_path(folder, shard))["parcel"].tobytes()], 5)
+    vocabulary = model.vocabulary
+    arrays = build_trie(*trigrams, high << 32 | low, vocabulary.unigrams, model.smoothing, pairs, vocabulary.end)
+    write_arrays(_shard_path(model, shard), arrays)
+
+
 def _query_parcels(model: Broadcast[LanguageModel], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each block and shard, the trigrams in order, and who asks for how many.
 
@@ -309,8 +394,9 @@ def _query_parcels(model: Broadcast[LanguageModel], batches: Iterator[pa.RecordB
         names, sizes = np.stack([key >> 32, key, tag]), np.diff(tokens.first)
         base = np.add.reduceat(np.log10(model.value.vocabulary.smoothed(counts)), tokens.first[:-1])
         known = np.add.reduceat(counts > 0, tokens.first[:-1], dtype=np.int64)
-        values = np.concatenate([np.rint(base * _UNITS).astype(np.int64), sizes, known, np.ones_like(sizes)])
-        ready = _answer_rows(np.tile(names, 4), np.repeat([1, 2, 3, 4], len(sizes)), values)
+        ones, opening = np.ones_like(sizes), round(model.value.opening * _UNITS)
+        values = np.concatenate([opening * ones, np.rint(base * _UNITS).astype(np.int64), sizes, known, ones])
+        ready = _answer_rows(np.tile(names, len(_MEASURES)), np.repeat(np.arange(len(_MEASURES)), len(sizes)), values)
 
         order, runs = _arrange(shards, model.value.sharding.n_shards)
         owners = np.repeat(np.arange(block.num_rows), sizes).take(order)
@@ -341,10 +427,10 @@ def _answers(model: Broadcast[LanguageModel], batches: Iterator[pa.RecordBatch])
 def _ask_shard(model: LanguageModel, shard: int, trigrams: np.ndarray, askers: Sequence[bytes]) -> list[bytes]:
     if shard in model.shards:
         _, order = sorted_with_order((trigrams[1] & 0xFFFF) << 24 | trigrams[0] & 0xFFFFFF)
-        trie, scores = TrigramTrie(map_arrays(_shard_path(model, shard))), np.empty(len(order))
+        trie, scores = TrigramTrie(map_arrays(_shard_path(model, shard)), model.smoothing), np.empty(len(order))
         scores[order] = trie.score(*trigrams.take(order, axis=1), model.vocabulary.unigrams)
     else:
-        scores = np.log10(model.vocabulary.unigrams(trigrams[2]))
+        scores = model.smoothing.word_backoffs(trigrams[1]) + np.log10(model.vocabulary.unigrams(trigrams[2]))
     *names, asked = _unpack(askers, 4)
     sums = np.add.reduceat(np.rint(scores * _UNITS).astype(np.int64), offsets(asked)[:-1])
     edges = offsets([zstandard.frame_content_size(parcel) // (4 * 4) for parcel in askers]).tolist()
@@ -369,6 +455,10 @@ def _shard_path(model: LanguageModel, shard: int) -> str:
     return f"{model.vocabulary.folder}/trigrams-{shard}.arrow"
 
 
+def _counts_path(folder: str, shard: int) -> str:
+    return f"{folder}/counts-{shard}.arrow"
+
+
 def _scaled(hashes: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
     """A number from 0 up to each count, without a division."""
     return (hashes & 0x7FFFFFFF) * counts >> 31
@@ -401,3 +491,12 @@ def _unpack(parcels: Sequence[bytes], n_rows: int) -> np.ndarray:
     for byte in range(4):
         numbers[:, :, byte] = planes[:, byte]
     return numbers.view("<u4")[:, :, 0].astype(np.int64)
+
+
+def _pack_contexts(contexts: Contexts, runs: Iterable[slice]) -> list[bytes]:
+    return _pack([contexts.keys >> 32, contexts.keys, contexts.totals >> 32, contexts.totals, contexts.followers], runs)
+
+
+def _unpack_contexts(parcels: Sequence[bytes]) -> Contexts:
+    key_high, key_low, high, low, followers = _unpack(parcels, 5)
+    return Contexts(key_high << 32 | key_low, high << 32 | low, followers)

@@ -7,66 +7,182 @@ A path begins at the word just before the one predicted, so that all orders of o
 
 A level holds, as rising sequences, where each parent's children begin and the children's word ids. The ids of
 a parent are added to the last value of the parent before, so a child is found by one successor search.
+
+A trie may be one of many, and hold only some of the words that follow a context. It is then smoothed with the
+sums over all tries. The back-off of such a split pair is also needed where none of its trigrams lie, so it is
+paid one word ahead, by the bigram of the same two words, and a trie that does hold the pair takes it off again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 
 from reviewtide.llm import elias_fano
 from reviewtide.llm.elias_fano import EliasFano
-from reviewtide.llm.words import offsets, run_heads, sorted_with_order
+from reviewtide.llm.words import find_sorted, offsets, run_heads, sorted_with_order
 
 _CODES = 256
 
 Unigrams = Callable[[np.ndarray], np.ndarray]
 
 
+@dataclass(frozen=True)
+class Contexts:
+    """Contexts by their rising keys, each with the sum of its counts and the number of words that follow it."""
+
+    keys: np.ndarray
+    totals: np.ndarray
+    followers: np.ndarray
+
+    def __getitem__(self, chosen: np.ndarray) -> Contexts:
+        return Contexts(self.keys[chosen], self.totals[chosen], self.followers[chosen])
+
+    def completed(self, whole: Contexts) -> Contexts:
+        """These contexts, with the sums of ``whole`` for those that it lists."""
+        places = find_sorted(whole.keys, self.keys)
+        totals, followers, listed = self.totals.copy(), self.followers.copy(), places >= 0
+        totals[listed], followers[listed] = whole.totals[places[listed]], whole.followers[places[listed]]
+        return Contexts(self.keys, totals, followers)
+
+    def backoffs(self, discount: float) -> np.ndarray:
+        return discount * self.followers / self.totals
+
+    def log_backoffs(self, keys: np.ndarray, discount: float) -> np.ndarray:
+        """The log10 back-off of each key, and 0 for one that is not listed."""
+        return np.append(np.log10(self.backoffs(discount)), 0.0)[find_sorted(self.keys, keys)]
+
+
+NO_CONTEXTS = Contexts(*np.zeros((3, 0), np.int64))
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """What all tries of a model share: the discounts, and the sums of the last words that are split over several."""
+
+    bigram_discount: float
+    trigram_discount: float
+    words: Contexts = NO_CONTEXTS
+
+    def word_backoffs(self, ids: np.ndarray) -> np.ndarray:
+        return self.words.log_backoffs(ids, self.bigram_discount)
+
+    def prepaid(self, pairs: Contexts, keys: np.ndarray) -> np.ndarray:
+        """The log10 back-offs of split pairs, rounded alike where they are paid and where they are taken off."""
+        return pairs.log_backoffs(keys, self.trigram_discount).astype(np.float16)
+
+
+class CountedTrigrams:
+    """Counted trigrams of 32-bit word ids, sorted into the levels of a trie. A trigram may be listed more than once."""
+
+    def __init__(self, before: np.ndarray, last: np.ndarray, word: np.ndarray, counts: np.ndarray):
+        self.root, self.last_ids, last = _nodes(np.zeros_like(last), last)
+        self.pair_parents, self.pair_ids, pair = _nodes(last, before)
+        self.trigram_parents, self.trigram_ids, trigram = _nodes(pair, word)
+        lasts = self.pair_parents[self.trigram_parents]
+        self.bigram_parents, self.bigram_ids, self.bigram = _nodes(lasts, self.trigram_ids)
+
+        # A bigram counts the different words that it follows, not its occurrences.
+        self.bigram_counts = np.bincount(self.bigram)
+        self.trigram_counts = np.bincount(trigram, counts).astype(np.int64)
+
+    def distinct(self) -> np.ndarray:
+        """The four rows that were given, with each trigram once."""
+        before, last = self.pair_ids[self.trigram_parents], self.last_ids[self.pair_parents][self.trigram_parents]
+        return np.stack([before, last, self.trigram_ids, self.trigram_counts])
+
+    def words(self) -> Contexts:
+        return _contexts(self.last_ids, self.bigram_parents, self.bigram_counts)
+
+    def pairs(self) -> Contexts:
+        keys = pair_keys(self.pair_ids, self.last_ids[self.pair_parents])
+        return _contexts(keys, self.trigram_parents, self.trigram_counts)
+
+    def rare(self) -> list[int]:
+        """How many bigrams count once and twice, and how many trigrams."""
+        return [int((counts == n).sum()) for counts in (self.bigram_counts, self.trigram_counts) for n in (1, 2)]
+
+
+def pair_keys(before: np.ndarray | int, last: np.ndarray | int) -> np.ndarray:
+    return last << 32 | before
+
+
+def discounts(rare: list[int]) -> list[float]:
+    """The discounts of bigrams and of trigrams, from the numbers that ``CountedTrigrams.rare`` gives."""
+    return [min(max(once / max(once + 2 * twice, 1), 0.5), 0.98) for once, twice in (rare[:2], rare[2:])]
+
+
 def build_trie(
-    before: np.ndarray, last: np.ndarray, word: np.ndarray, counts: np.ndarray, unigrams: Unigrams
+    before: np.ndarray,
+    last: np.ndarray,
+    word: np.ndarray,
+    counts: np.ndarray,
+    unigrams: Unigrams,
+    smoothing: Smoothing | None = None,
+    split_pairs: Contexts = NO_CONTEXTS,
+    end: int = 0,
 ) -> dict[str, np.ndarray]:
     """The arrays of a trie for counted trigrams of 32-bit word ids. A trigram may be listed more than once.
 
-    ``unigrams`` gives the probabilities of words without a context, on which the bigrams fall back.
+    ``unigrams`` gives the probabilities of words without a context, on which the bigrams fall back. One of many
+    tries takes their ``smoothing``, and the sums of the ``split_pairs`` among its pairs and bigrams. Nothing is
+    paid ahead by the word ``end``, as no word of its text follows it.
     """
-    root, last_ids, last = _nodes(np.zeros_like(last), last)
-    pair_parents, pair_ids, pair = _nodes(last, before)
-    trigram_parents, trigram_ids, trigram = _nodes(pair, word)
-    bigram_parents, bigram_ids, bigram = _nodes(pair_parents[trigram_parents], trigram_ids)
-
-    # A bigram counts the different words that it follows, not its occurrences.
-    bigrams, last_backoffs = _smooth(bigram_parents, np.bincount(bigram), unigrams(bigram_ids))
-    trigrams, pair_backoffs = _smooth(trigram_parents, np.bincount(trigram, counts), bigrams[bigram])
-    return (
-        _encode_level("last", root, last_ids, last_backoffs)
-        | _encode_level("bigram", bigram_parents, bigram_ids, bigrams)
-        | _encode_level("pair", pair_parents, pair_ids, pair_backoffs)
-        | _encode_level("trigram", trigram_parents, trigram_ids, trigrams)
+    own = CountedTrigrams(before, last, word, counts)
+    smoothing = smoothing or Smoothing(*discounts(own.rare()))
+    words, pairs = own.words().completed(smoothing.words), own.pairs().completed(split_pairs)
+    bigrams, last_backoffs = _smooth(
+        own.bigram_parents, own.bigram_counts, unigrams(own.bigram_ids), words, smoothing.bigram_discount
+    )
+    trigrams, pair_backoffs = _smooth(
+        own.trigram_parents, own.trigram_counts, bigrams[own.bigram], pairs, smoothing.trigram_discount
+    )
+    arrays = (
+        _encode_level("last", own.root, own.last_ids, last_backoffs)
+        | _encode_level("bigram", own.bigram_parents, own.bigram_ids, bigrams)
+        | _encode_level("pair", own.pair_parents, own.pair_ids, pair_backoffs)
+        | _encode_level("trigram", own.trigram_parents, own.trigram_ids, trigrams)
     )
+    if len(split_pairs.keys):
+        ahead = smoothing.prepaid(split_pairs, pair_keys(own.last_ids[own.bigram_parents], own.bigram_ids))
+        ahead[own.bigram_ids == end] = 0
+        arrays |= {"paid_ahead": ahead, "prepaid": smoothing.prepaid(split_pairs, pairs.keys)}
+    return arrays
 
 
 class TrigramTrie:
-    """Queries on the arrays that ``build_trie`` made."""
+    """Queries on the arrays that ``build_trie`` made, with the ``smoothing`` that it was given."""
 
-    def __init__(self, arrays: Mapping[str, np.ndarray]):
+    def __init__(self, arrays: Mapping[str, np.ndarray], smoothing: Smoothing | None = None):
         self._last, self._bigram, self._pair, self._trigram = (
             _Level(name, arrays) for name in ("last", "bigram", "pair", "trigram")
         )
+        self._smoothing, self._paid_ahead, self._prepaid = smoothing, arrays.get("paid_ahead"), arrays.get("prepaid")
 
     def score(self, before: np.ndarray, last: np.ndarray, word: np.ndarray, unigrams: Unigrams) -> np.ndarray:
-        """The log10 probability of each word after its two predecessors. Sorted queries are answered fastest."""
-        last = self._last.find(np.zeros_like(last), last)
-        pair = self._pair.find(last, before)
+        """The log10 probability of each word after its two predecessors. Sorted queries are answered fastest.
+
+        The back-off of a split pair is moved to the word before, so only the sum over a text is a probability.
+        """
+        node = self._last.find(np.zeros_like(last), last)
+        pair = self._pair.find(node, before)
         trigram = self._trigram.find(pair, word)
         result = self._trigram.values(trigram)
 
         unseen = np.flatnonzero(trigram < 0)
-        last, word = last[unseen], word[unseen]
-        bigram = self._bigram.find(last, word)
-        shorter = np.where(bigram < 0, self._last.values(last) + np.log10(unigrams(word)), self._bigram.values(bigram))
+        bigram, backoffs = self._bigram.find(node[unseen], word[unseen]), self._last.values(node[unseen])
+        if self._smoothing:
+            backoffs = np.where(node[unseen] < 0, self._smoothing.word_backoffs(last[unseen]), backoffs)
+        shorter = np.where(bigram < 0, backoffs + np.log10(unigrams(word[unseen])), self._bigram.values(bigram))
         result[unseen] = self._pair.values(pair[unseen]) + shorter
+
+        if self._prepaid is not None:
+            result -= np.where(pair < 0, 0, self._prepaid[pair])
+            leading = np.flatnonzero(np.isin(word, self._smoothing.words.keys))
+            bigram = self._bigram.find(node[leading], word[leading])
+            result[leading] += np.where(bigram < 0, 0, self._paid_ahead[bigram])
         return result
 
 
@@ -101,13 +217,16 @@ def _nodes(parents: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[heads] >> id_bits, keys[heads] & (1 << id_bits) - 1, nodes
 
 
-def _smooth(parents: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _contexts(keys: np.ndarray, parents: np.ndarray, counts: np.ndarray) -> Contexts:
+    return Contexts(keys, np.bincount(parents, counts).astype(np.int64), np.bincount(parents))
+
+
+def _smooth(
+    parents: np.ndarray, counts: np.ndarray, shorter: np.ndarray, contexts: Contexts, discount: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Discount each count and share out the rest by the ``shorter`` context: probabilities, and parents' back-offs."""
-    once, twice = (counts == 1).sum(), (counts == 2).sum()
-    discount = np.clip(once / max(once + 2 * twice, 1), 0.5, 0.98)
-    totals = np.bincount(parents, counts)
-    backoffs = discount * np.bincount(parents) / totals
-    return (counts - discount) / totals[parents] + backoffs[parents] * shorter, backoffs
+    backoffs = contexts.backoffs(discount)
+    return (counts - discount) / contexts.totals[parents] + backoffs[parents] * shorter, backoffs
 
 
 def _encode_level(name: str, parents: np.ndarray, ids: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray]:

@@ -114,7 +114,7 @@ def test_a_model_in_many_shards_with_hot_contexts_beats_single_words_on_unseen_t
     training = frame(spark, [(seed, chatter(seed, 300)) for seed in range(400)])
     unseen = frame(spark, [(seed, chatter(seed, 300)) for seed in range(1_000, 1_040)])
     whole, sharded = train_language_model(training), train_language_model(training, shard_tokens=20_000)
-    assert len(whole.shards) == 1 and len(sharded.shards) > 4 and len(sharded.sharding.heavy_pairs) > 0
+    assert len(whole.shards) == 1 and len(sharded.shards) > 4 and len(sharded.smoothing.words.keys) > 0
 
     def per_token(model, passes):
         totals = score_texts(unseen, model, passes).groupBy().sum("n_tokens", "base_score", "score").first()
@@ -125,6 +125,29 @@ def test_a_model_in_many_shards_with_hot_contexts_beats_single_words_on_unseen_t
     assert score == pytest.approx(per_token(whole, 1)[1], abs=0.08)
 
 
+@pytest.mark.parametrize("shard_tokens", [40, 1_200])
+def test_each_text_scores_the_same_in_many_shards_as_in_one_and_as_in_a_plain_model(spark, shard_tokens):
+    # Made-up texts. "always" is frequent but has one follower, so most of its slices are empty.
+    training = [*[chatter(seed, 12) for seed in range(200)], *["always this"] * 200, "", None]
+    unseen = [*[chatter(seed, 6) for seed in range(900, 930)], *[f"always w{word}" for word in range(20)], "new w0 w1"]
+    counts = Counter(token for text in training for token in tokens_of(text))
+    size = sum(counts.values()) + 0.1 * (len(counts) + 1)
+    plain = plain_kneser_ney(
+        Counter(gram for text in training for gram in trigrams_of(text)), lambda word: (counts[word] + 0.1) / size
+    )
+    texts = [*training[:30], *training[-3:], *unseen]
+
+    def scores(**options):
+        model = train_language_model(frame(spark, list(enumerate(training))), **options)
+        rows = score_texts(frame(spark, list(enumerate(texts))), model, passes=1).orderBy("doc_id").collect()
+        return [row.score for row in rows]
+
+    for text, sharded, whole in zip(texts, scores(shard_tokens=shard_tokens), scores(), strict=True):
+        rounding = 0.01 * len(tokens_of(text)) + 0.01
+        assert sharded == pytest.approx(whole, abs=rounding)
+        assert sharded == pytest.approx(sum(math.log10(plain(*gram)) for gram in trigrams_of(text)), abs=rounding)
+
+
 def test_empty_tables(spark):
     model = train_language_model(frame(spark, []))
     (row,) = score_texts(frame(spark, [(1, "two words")]), model).collect()
