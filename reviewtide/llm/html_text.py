@@ -7,7 +7,8 @@ where the sum surges and ends where it dives to nothing.
 Source lines mean nothing in minified pages, so the lines are made here: one for each block of text, and
 blank ones for the layout between blocks. Length alone cannot tell a long advert or reader comment from
 a paragraph, so what the markup itself declares to be no article is blanked along with the markup. Of
-the surges that remain, the article is the first, with those that are laid out like it.
+the surges that remain, the article is the first, with those that are laid out like it. An ``article``
+element says where to look, and the windows then find the surge and the dive within it.
 """
 
 from __future__ import annotations
@@ -85,7 +86,8 @@ def main_text(source: str) -> str:
 
     Character references are decoded, and white space within a block becomes one space.
     """
-    lines = _Page(source).lines()
+    page = _Page(source)
+    lines = page.lines()
     runs = _runs(lines)
     if not runs:
         return ""
@@ -104,7 +106,8 @@ def main_text(source: str) -> str:
     blocks = [line for line in between if line.layout == body.layout or line.is_prose]
     if title and title.dive <= article[0].surge <= title.dive + 2 * WINDOW_LINES:
         blocks = [line for line in title.lines if line.is_title] + blocks
-    return "\n\n".join(block.text for block in blocks if block.text)
+    blocks = [block for block in blocks if block.text]
+    return "\n\n".join(block.text for block in (_within_article(blocks) if page.landmark == "article" else blocks))
 
 
 @dataclass(eq=False)
@@ -124,6 +127,13 @@ class _Block:
     main: int = 0
     is_title: bool = False
     is_prose: bool = False
+    # The blank lines and the layout that it has by itself, before a marked article is taken as one.
+    own_gap: int = 0
+    own_layout: int = 0
+
+    @property
+    def is_links(self) -> bool:
+        return not self.is_title and 2 * self.linked > len(self.text)
 
 
 _BLANK = _Block()
@@ -154,6 +164,24 @@ def _runs(lines: list[_Block]) -> list[_Run]:
     ]
 
 
+def _within_article(blocks: list[_Block]) -> list[_Block]:
+    """A marked article from its first surge to its last dive, without the labels and lists of links around them.
+
+    The mark vouches for its paragraphs and for what is laid out like its body, so these surge however short.
+    """
+    lines = [line for block in blocks for line in (*[_BLANK] * block.own_gap, block)]
+    runs = _runs(lines)
+    fullest = max(runs, key=lambda run: run.mass)
+    least, layout = _SURGE_SHARE * fullest.mass, fullest.body.own_layout
+
+    def surges(run: _Run) -> bool:
+        own = (line for line in run.lines if not line.is_links)
+        return run is fullest or any(run.mass >= least or line.is_prose or line.own_layout == layout for line in own)
+
+    text = list(filter(surges, runs))
+    return [line for line in lines[text[0].surge : text[-1].dive] if line.text]
+
+
 class _Page:
     """A forgiving walk through the markup, which sorts the visible text into blocks."""
 
@@ -165,6 +193,7 @@ class _Page:
         self._open: Counter[str] = Counter()
         self._landmarks: Counter[str] = Counter()
         self._after_break = False
+        self.landmark: str | None = None
         position = 0
         for markup in _MARKUP.finditer(source):
             self._text(source[position : markup.start()])
@@ -184,14 +213,16 @@ class _Page:
             block.text = " ".join("".join(block.parts).split())
         found = [block for block in self._blocks if block.text]
         landmark = next((name for name in ("article", "main") if self._holds_the_text(name, found)), None)
-        lines, last = [], _Block()
+        self.landmark, lines, last = landmark, [], _Block()
         for block in found:
+            block.own_gap = min(block.gap, WINDOW_LINES) if block.layout == last.own_layout else WINDOW_LINES
+            block.own_layout = block.layout
             if landmark == "article":
                 block.container, block.layout = block.article, 0
                 block.gap = 0 if block.article == last.article else WINDOW_LINES
             blanks = min(block.gap, WINDOW_LINES) if block.layout == last.layout else WINDOW_LINES
             lines += [_BLANK] * blanks
-            is_links = landmark != "article" and not block.is_title and 2 * block.linked > len(block.text)
+            is_links = landmark != "article" and block.is_links
             lines.append(_BLANK if is_links or landmark and not getattr(block, landmark) else block)
             last = block
         return lines

@@ -56,6 +56,16 @@ def test_the_text_runs_from_the_first_surge_to_the_last_dive():
     assert main_text("".join(f"<div><div>{part}</div></div>" for part in parts)) == f"{ONE}\n\nAside\n\n{TWO}"
 
 
+def test_the_windows_find_the_surge_and_the_dive_within_a_marked_article():
+    page = f"<article><div>Filed under news</div>{BODY}<div>{LINKS}</div><div><div>Print this</div></div></article>"
+    assert main_text(page) == TEXT
+
+
+def test_a_marked_article_keeps_its_short_paragraphs_and_all_between_them():
+    page = f"<article><p>Lead.</p><div><p>{ONE}</p></div><div class=x>Note</div><section><p>End.</section></article>"
+    assert main_text(page) == f"Lead.\n\n{ONE}\n\nNote\n\nEnd."
+
+
 @pytest.mark.parametrize(
     ("source", "text"),
     [
