@@ -18,7 +18,7 @@ import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass, field
-from itertools import count, groupby
+from itertools import count, groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -102,6 +102,7 @@ def main_text(source: str) -> str:
     body = first.body
     alike = [run for run in runs if run.body.layout == body.layout]
     article = [run for run in alike if run.body.container == body.container or run.mass >= least or run is first]
+    article = _with_adjacent_sections(article, runs)
     between = lines[article[0].surge : article[-1].dive]
     blocks = [line for line in between if line.layout == body.layout or line.is_prose]
     if title and title.dive <= article[0].surge <= title.dive + 2 * WINDOW_LINES:
@@ -122,6 +123,8 @@ class _Block:
     # Which layout element holds it, and a hash of the names and classes of all such elements around it.
     container: int = 0
     layout: int = 0
+    # Which layout element holds that one.
+    parent: int = 0
     # Which ``article`` and ``main`` element hold it, counted from 1.
     article: int = 0
     main: int = 0
@@ -152,6 +155,10 @@ class _Run:
     def body(self) -> _Block:
         return max(self.lines, key=lambda line: len(line.text))
 
+    @property
+    def has_prose(self) -> bool:
+        return any(line.is_prose for line in self.lines)
+
 
 def _runs(lines: list[_Block]) -> list[_Run]:
     lengths, ends = [len(line.text) for line in lines], range(len(lines) + WINDOW_LINES)
@@ -164,6 +171,23 @@ def _runs(lines: list[_Block]) -> list[_Run]:
     ]
 
 
+def _with_adjacent_sections(article: list[_Run], runs: list[_Run]) -> list[_Run]:
+    """The article with the prose that adjoins it in sibling elements of its layout, however short.
+
+    A speck of another layout, such as an advert, does not part two sections.
+    """
+
+    def sections(edge: _Block, outward: list[_Run]) -> list[_Run]:
+        def is_sibling(run: _Run) -> bool:
+            return run.has_prose and (run.body.layout, run.body.parent) == (edge.layout, edge.parent)
+
+        return list(takewhile(is_sibling, (run for run in outward if run.has_prose or run.body.layout == edge.layout)))
+
+    ahead = sections(article[0].body, [run for run in reversed(runs) if run.surge < article[0].surge])
+    behind = sections(article[-1].body, [run for run in runs if run.surge > article[-1].surge])
+    return [*reversed(ahead), *article, *behind]
+
+
 def _within_article(blocks: list[_Block]) -> list[_Block]:
     """A marked article from its first surge to its last dive, without the labels and lists of links around them.
 
@@ -218,7 +242,7 @@ class _Page:
             block.own_gap = min(block.gap, WINDOW_LINES) if block.layout == last.own_layout else WINDOW_LINES
             block.own_layout = block.layout
             if landmark == "article":
-                block.container, block.layout = block.article, 0
+                block.container, block.parent, block.layout = block.article, block.article, 0
                 block.gap = 0 if block.article == last.article else WINDOW_LINES
             blanks = min(block.gap, WINDOW_LINES) if block.layout == last.layout else WINDOW_LINES
             lines += [_BLANK] * blanks
@@ -245,6 +269,7 @@ class _Page:
         block.linked += len(block.parts[-1]) if self._open["a"] else 0
         block.is_title, block.is_prose = self._open["h1"] > 0, any(map(self._open.get, _PROSE))
         block.container, block.layout = self._containers[-1]
+        block.parent = self._containers[-2:][0][0]
         block.article = self._landmarks["article"] if self._open["#article"] else 0
         block.main = self._landmarks["main"] if self._open["#main"] else 0
         self._after_break = False

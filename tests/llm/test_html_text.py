@@ -56,6 +56,15 @@ def test_the_text_runs_from_the_first_surge_to_the_last_dive():
     assert main_text("".join(f"<div><div>{part}</div></div>" for part in parts)) == f"{ONE}\n\nAside\n\n{TWO}"
 
 
+@pytest.mark.parametrize("tag", ["section", "div"])
+@pytest.mark.parametrize("advert", ["", '<div class="x">Buy this now</div>'])
+def test_short_sections_beside_a_long_one_are_kept(tag, advert):
+    parts = ["Lead.", f"{ONE} {TWO}", "Nearly done.", "End."]
+    sections = advert.join(f"<{tag}><p>{part}</p></{tag}>" for part in parts)
+    page = f"<div>{sections}</div><div><{tag}><p>More stories soon</p></{tag}></div>"
+    assert main_text(page) == "\n\n".join(parts)
+
+
 def test_the_windows_find_the_surge_and_the_dive_within_a_marked_article():
     page = f"<article><div>Filed under news</div>{BODY}<div>{LINKS}</div><div><div>Print this</div></div></article>"
     assert main_text(page) == TEXT
