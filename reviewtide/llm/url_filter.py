@@ -61,12 +61,12 @@ def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS)
 
 
 def train_url_model(labelled: DataFrame, max_examples: int = 50_000, trees: int = 12) -> UrlModel:
-    """Fit on at most ``max_examples`` rows of ``url`` and ``blocked``, drawn by a hash. Rows with a null are left out.
+    """Fit on at most ``max_examples`` different rows of ``url`` and ``blocked``, drawn by a hash.
 
-    Without examples, or without blocked ones, the model blocks nothing.
+    Rows with a null are left out. Without examples, or without blocked ones, the model blocks nothing.
     """
     examples = labelled.select("url", F.col("blocked").cast("int")).dropna()
-    drawn = examples.orderBy(F.xxhash64("url"), "blocked").limit(max_examples).distinct()
+    drawn = examples.distinct().orderBy(F.xxhash64("url"), "blocked").limit(max_examples)
     sample = measure(_with_features(drawn))
     size, share = sample.agg(F.count("*"), F.coalesce(F.avg("blocked"), F.lit(0.0))).first()
     suffixes = sample.groupBy("suffix").agg(

@@ -68,6 +68,12 @@ def test_unseen_urls_are_told_apart(spark, model):
     assert sum((row.verdict == "block") == row.blocked for row in judged) >= 594
 
 
+def test_copies_of_a_url_take_one_place_in_the_sample(spark):
+    # Each URL has a suffix of its own, so the model's suffixes show the sample.
+    rows = [(f"http://host.s{number}/", number % 2 == 0) for number in range(30)]
+    assert train_url_model(labelled(spark, rows * 50), max_examples=20, trees=1).suffixes.count() == 20
+
+
 def test_odd_urls_rules_and_clashing_columns(spark, model):
     pages = corpora.with_clashing_columns(spark.createDataFrame([row[:1] for row in PARSED], "url string"))
     result = judge_urls(pages, model, URL_RULES).cache()
