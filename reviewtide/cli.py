@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewtide.models.store import NoModelError, restore_model
 from reviewtide.models.training import DEFAULT_PENALTY, NoTrainingRowsError
 from reviewtide.operators.flushes import cut_into_batches
-from reviewtide.plans.lifecycle import analytics, encoding, provisioning, publishing, retraining, scoring, synthesis
+from reviewtide.plans.lifecycle import analytics, encoding, provisioning, publishing, retraining, scoring
 from reviewtide.plans.model_quality import drift, experiments, metrics, versions
 from reviewtide.plans.reports import estimates, products, ratings, sentiment, themes, wording
 from reviewtide.plans.topic_health import fields, offsets
 from reviewtide.plans.upkeep import audits, compaction, daily, nightly, quarantine, repair
 from reviewtide.schemas import COMMITS, RAW_REVIEWS, TABLES
-from reviewtide.session import build_session, scratch_path
+from reviewtide.session import build_session
 from reviewtide.sources.datasets import read_table
-from reviewtide.sources.folders import Folder
 from reviewtide.sources.parquet import BatchLimits, read_parquet
 from reviewtide.sources.topics import FolderTopic, KafkaTopic, Start, Topic
 from reviewtide.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
@@ -233,13 +232,8 @@ def _publish(spark: SparkSession, args: Args) -> None:
     publishing.replay_archive(_warehouse(spark, args).table(args.table, RAW_REVIEWS).read(), _topic(args))
 
 
-def _publish_samples(spark: SparkSession, args: Args) -> None:
-    if args.every_seconds is None:
-        publishing.publish(synthesis.sample_reviews(spark, args.count, args.seed), _topic(args))
-        return
-    reviews = synthesis.stream_sample_reviews(spark, args.count, args.seed)
-    checkpoint = Folder(spark, scratch_path(spark, "samples"))
-    supervise(partial(publishing.start_publishing, reviews, _topic(args), checkpoint, args.every_seconds))
+def _publish_reviews(spark: SparkSession, args: Args) -> None:
+    publishing.replay_archive(read_table(spark, args.data, "raw_reviews"), _topic(args))
 
 
 def _report(spark: SparkSession, args: Args) -> None:
@@ -356,10 +350,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     replay = command("publish", "Replay the raw archive onto a topic.", _publish, _warehouse_options, _topic_options)
     replay.add_argument("--table", default="raw_reviews", help="a table with the raw archive's columns")
-    samples = command("publish-samples", "Put labelled sample reviews on a topic.", _publish_samples, _topic_options)
-    samples.add_argument("--count", type=int, required=True)
-    samples.add_argument("--every-seconds", type=float, help="keep running, and publish --count more this often")
-    samples.add_argument("--seed", type=int, default=0, help="another seed gives other reviews")
+    reviews = command("publish-reviews", "Put a data set's raw reviews on a topic.", _publish_reviews, _topic_options)
+    reviews.add_argument("--data", required=True, help="a warehouse, or a folder with raw_reviews.parquet")
 
     report = command("report", "Show a report, or write it to a new folder.", _report, _report_options)
     report.add_argument("name", choices=[job.__name__ for job in _REPORTS], metavar="NAME", help="one of those below")

@@ -1,4 +1,4 @@
-"""Labelled sample reviews, for filling a topic before real ones exist and for load tests.
+"""Labelled sample reviews, all made up for the tests.
 
 One review is derived from each row of any keyed table or stream. Every choice is a hash of the seed,
 the choice's name and the row's key, so the result does not depend on partitioning or on retried tasks.

@@ -1,12 +1,16 @@
 import re
 import shlex
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from reviewtide.cli import build_parser, main
+from reviewtide.plans.lifecycle.publishing import publish
+from reviewtide.sources.topics import FolderTopic
 from reviewtide.sources.warehouse import Warehouse
 from tests.support import payload, run_sql, send
+from tests.synthesis import sample_reviews
 
 
 @pytest.fixture
@@ -20,7 +24,7 @@ def run(spark, warehouse, tmp_path):
 
 
 def test_from_sample_reviews_to_a_report(spark, warehouse, tmp_path, run):
-    run("publish-samples --count 300 TOPIC")
+    publish(sample_reviews(spark, 300, seed=0), FolderTopic(str(tmp_path / "topic")))
     run("ingest WAREHOUSE TOPIC")
     run("retrain WAREHOUSE --penalty 0.01")
     run("restore-model 1 WAREHOUSE")
@@ -35,6 +39,14 @@ def test_from_sample_reviews_to_a_report(spark, warehouse, tmp_path, run):
     assert agreeing.groupBy().sum("review_count").first()[0] == 300
 
 
+def test_a_topic_is_filled_from_the_reviews_of_a_data_set(spark, sample_dir, tmp_path, run):
+    run(f"publish-reviews --data {sample_dir} TOPIC")
+    messages = FolderTopic(str(tmp_path / "topic")).read(spark)
+    sent = messages.selectExpr("get_json_object(CAST(value AS STRING), '$.review_id')").collect()
+    stored = spark.read.parquet(f"{sample_dir}/raw_reviews.parquet").select("review_id").collect()
+    assert sent and Counter(sent) == Counter(stored)
+
+
 def test_reader_settings_reach_the_reader(spark, warehouse, tmp_path, run):
     for offset in range(3):
         send(tmp_path / "topic", [payload(review_id=str(offset))], first_offset=offset)

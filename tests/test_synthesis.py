@@ -4,9 +4,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reviewtide.plans.lifecycle.synthesis import replace_first, synthesize, synthesize_reviews
 from reviewtide.schemas import CATEGORIES, REVIEW
 from tests.support import assert_same_rows, rows_of, run_sql
+from tests.synthesis import replace_first, synthesize, synthesize_reviews
 
 
 def keyed(spark, count: int, partitions: int = 4):

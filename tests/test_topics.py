@@ -6,13 +6,13 @@ import time
 from pyspark.sql import functions as F
 
 from reviewtide.plans.lifecycle.publishing import publish, publish_reviews, start_publishing
-from reviewtide.plans.lifecycle.synthesis import sample_reviews, stream_sample_reviews
 from reviewtide.schemas import MESSAGES, REVIEW
 from reviewtide.sources.datasets import read_table
 from reviewtide.sources.parquet import BatchLimits, stream_parquet
 from reviewtide.sources.topics import FolderTopic, KafkaTopic
 from reviewtide.streaming.ingest import RAW_READER
 from tests.support import assert_same_rows, rows_of, utc
+from tests.synthesis import sample_reviews, stream_sample_reviews
 
 KAFKA = KafkaTopic("broker:9092", "reviews", partitions=3)
 
