@@ -93,7 +93,8 @@ def test_help_lists_the_jobs():
 
 def test_every_report_in_the_readme_can_be_asked_for():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
-    names = re.findall(r"`(\w+)`", readme[readme.index("**Reports**") : readme.index("## What to rely on")])
+    section, _, _ = readme[readme.index("**Reports**") :].partition("\n## ")
+    names = re.findall(r"`(\w+)`", section)
     assert len(names) > 30
     for name in names:
         assert build_parser().parse_args(["report", name, "--data", "anywhere"]).name == name
