@@ -11,6 +11,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from reviewtide.models.store import NoModelError, restore_model
 from reviewtide.models.training import DEFAULT_PENALTY, NoTrainingRowsError
@@ -19,15 +20,16 @@ from reviewtide.plans.lifecycle import analytics, encoding, provisioning, publis
 from reviewtide.plans.model_quality import drift, experiments, metrics, versions
 from reviewtide.plans.reports import estimates, products, ratings, sentiment, themes, wording
 from reviewtide.plans.topic_health import fields, offsets
-from reviewtide.plans.upkeep import audits, compaction, daily, nightly, quarantine, repair
+from reviewtide.plans.upkeep import audits, compaction, daily, nightly, quarantine, repair, retention
 from reviewtide.schemas import COMMITS, RAW_REVIEWS, TABLES
 from reviewtide.session import build_session
 from reviewtide.sources.datasets import read_table
 from reviewtide.sources.parquet import BatchLimits, read_parquet
+from reviewtide.sources.tables import KEPT_STATES
 from reviewtide.sources.topics import FolderTopic, KafkaTopic, Start, Topic
 from reviewtide.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 from reviewtide.streaming import ingest, periods, prediction_wait, product_totals, sessions, topic_jobs
-from reviewtide.streaming.runner import MAX_ATTEMPTS, RESTART_PAUSE_SECONDS, supervise
+from reviewtide.streaming.runner import MAX_ATTEMPTS, RENEW_SECONDS, RESTART_PAUSE_SECONDS, supervise
 from reviewtide.streaming.scoring import scoring_reader
 
 log = logging.getLogger(__name__)
@@ -171,6 +173,14 @@ def _run_readers(choose: Callable[[Warehouse], Sequence[ingest.Reader]], spark:
     ingest.run_readers(warehouse, _topic(args), *readers, follow=args.follow, **_restart_policy(args))
 
 
+def _follow_tables(
+    warehouse: Warehouse, live: str, limits: BatchLimits, interval_seconds: float | None
+) -> StreamingQuery:
+    """The sources are opened anew at each start, which moves their positions past the dates closed since."""
+    job, sources = _TABLE_STREAMS[live]
+    return job(warehouse, *[warehouse.stream(name, live, limits) for name in sources], interval_seconds)
+
+
 def _keep_live_table(spark: SparkSession, args: Args) -> None:
     warehouse = _warehouse(spark, args)
     interval_seconds = args.interval_seconds if args.follow else None
@@ -180,9 +190,9 @@ def _keep_live_table(spark: SparkSession, args: Args) -> None:
     if args.table in _TOPIC_STREAMS:
         start = partial(_TOPIC_STREAMS[args.table], warehouse, _topic(args), limits=limits)
     else:
-        job, sources = _TABLE_STREAMS[args.table]
-        start = partial(job, warehouse, *[warehouse.stream(name, args.table, limits) for name in sources])
-    supervise(partial(start, interval_seconds=interval_seconds), **_restart_policy(args))
+        start = partial(_follow_tables, warehouse, args.table, limits)
+    renew_seconds = RENEW_SECONDS if args.follow and args.table in _TABLE_STREAMS else None
+    supervise(partial(start, interval_seconds=interval_seconds), renew_seconds=renew_seconds, **_restart_policy(args))
 
 
 def _run_batch_job(job: Callable[[Warehouse], object], spark: SparkSession, args: Args) -> None:
@@ -216,6 +226,16 @@ def _upkeep(spark: SparkSession, args: Args) -> None:
     report = nightly.run_upkeep(_warehouse(spark, args), args.now, args.keep)
     for table, dates in report.merged_dates.items():
         log.info("Merged the files of %d dates in %s", len(dates), table)
+    for table, buckets in report.compacted_buckets.items():
+        log.info("Rewrote %d buckets of %s", buckets, table)
+    for path in report.superseded:
+        print(path)
+
+
+def _expire(spark: SparkSession, args: Args) -> None:
+    report = retention.expire_reviews(_warehouse(spark, args), args.now, args.days, args.keep)
+    for table in report.changed_tables:
+        log.info("%s now begins with the rows stored on %s", table, report.kept_from)
     for path in report.superseded:
         print(path)
 
@@ -286,7 +306,7 @@ def _reader_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _retention_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--keep", type=int, default=2, help="newest states of each table whose files must stay")
+    parser.add_argument("--keep", type=int, default=KEPT_STATES, help="newest states of a table whose files must stay")
 
 
 def _output_options(parser: argparse.ArgumentParser) -> None:
@@ -339,9 +359,12 @@ def build_parser() -> argparse.ArgumentParser:
     again.add_argument("--raw", default=ingest.RAW_READER.table, help="table that the raw reader fills")
     again.add_argument("--features", default=ingest.FEATURE_READER.table, help="table that the feature reader fills")
 
-    retention = (_warehouse_options, _retention_options)
-    command("list-superseded", "Print the folders that may go.", _list_superseded, *retention)
-    upkeep = command("upkeep", "The nightly job: merge finished days, and print what may go.", _upkeep, *retention)
+    clearing = (_warehouse_options, _retention_options)
+    command("list-superseded", "Print the folders that may go.", _list_superseded, *clearing)
+    expire = command("expire", "The daily job: take out old reviews, and print what may go.", _expire, *clearing)
+    expire.add_argument("--now", type=datetime.fromisoformat, help="ISO time to count back from (default: now)")
+    expire.add_argument("--days", type=int, default=retention.RETENTION_DAYS, help="days for which a review is kept")
+    upkeep = command("upkeep", "The nightly job: merge small files, and print what may go.", _upkeep, *clearing)
     upkeep.add_argument("--now", type=datetime.fromisoformat, help="ISO time whose date stays open (default: now)")
 
     adopt = command("adopt", "Start a new table from existing Parquet data, in place.", _adopt, _warehouse_options)

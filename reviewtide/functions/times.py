@@ -5,7 +5,7 @@ Everything here works on microseconds since the epoch, so the session's time zon
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def epoch_micros(moment: datetime) -> int:
     return (aware - _EPOCH) // timedelta(microseconds=1)
 
 
+def day_of(moment: datetime | None = None) -> date:
+    """The UTC date of ``moment``, or of the present."""
+    return _EPOCH.date() + timedelta(epoch_micros(moment or datetime.now(timezone.utc)) // DAY)
+
+
 def instant(moment: datetime | None = None) -> Column:
     """A timestamp literal for ``moment``, or for the present."""
     return F.timestamp_micros(F.lit(epoch_micros(moment or datetime.now(timezone.utc))))

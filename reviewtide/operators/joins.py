@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +13,6 @@ ROWS_PER_SLICE = 10_000
 # The hot keys are broadcast. If there are more than this, slices grow until that many keys need them.
 _HOT_KEYS_TO_BROADCAST = 1_000_000
 
-# Up to so many keys are spelled out in a filter. Spark passes ten at a time to Parquet as single values.
-_KEYS_TO_SPELL_OUT = 250
-_KEYS_PER_LIST = 10
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, with null as a key like any other.
@@ -38,20 +32,6 @@ def having_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
-def narrowed_to(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """At least the rows whose ``key``, a text or number, occurs in ``other``, ahead of a join with it.
-
-    A few keys become a filter, with which Parquet files that are sorted by the key skip all other pages.
-    With many keys, most pages would be needed anyway, and all rows are returned.
-    """
-    values = [value for (value,) in other.select(key).distinct().limit(_KEYS_TO_SPELL_OUT + 1).collect()]
-    if len(values) > _KEYS_TO_SPELL_OUT:
-        return rows
-    known = [value for value in values if value is not None]
-    lists = [F.col(key).isin(known[first : first + _KEYS_PER_LIST]) for first in range(0, len(known), _KEYS_PER_LIST)]
-    return rows.where(reduce(or_, lists, F.col(key).isNull() if None in values else F.lit(False)))
-
-
 def lacking_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs nowhere in ``other``."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import is_class, label_of_stars, stars
 from reviewtide.functions.text import has_letter
-from reviewtide.functions.times import instant, utc_date
+from reviewtide.functions.times import DAY, instant, time_slot, utc_date
 from reviewtide.operators.joins import having_key_in, lookup
 from reviewtide.schemas import BIGINT, CATEGORIES, DATE, STRING, columns
 from reviewtide.sources.datasets import read_table, scratch_warehouse
-from reviewtide.sources.tables import KeyedTable
+from reviewtide.sources.keyed_tables import KeyedTable
 from reviewtide.sources.warehouse import Warehouse
 from reviewtide.streaming.runner import start_query
 
@@ -33,19 +35,39 @@ FIRST_SUMMARY_UNTIL = datetime(2024, 1, 15, 12, tzinfo=timezone.utc)
 
 _GROUP = ["review_date", "category"]
 
+# A scan is given so many ranges of time at most. Beyond that, the shortest gaps between them are read as well.
+_TIME_RANGES = 64
+
 
 def _summary_table(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("daily_summary", DAILY_SUMMARY, _GROUP)
 
 
+def _near_dates_of(arrived: DataFrame) -> Column:
+    """A condition on ``timestamp`` that covers the dates of ``arrived``, in a form by which Parquet skips rows."""
+    time = F.col("timestamp")
+    found = arrived.select(time_slot(time, DAY).alias("day")).distinct().toArrow()["day"]
+    days = sorted(found.drop_null().to_pylist())
+    gaps = [(days[place] - days[place - 1], place) for place in range(1, len(days))]
+    cuts = sorted(place for gap, place in sorted(gaps, reverse=True)[: _TIME_RANGES - 1] if gap > 1)
+    ranges = [
+        time.between(*[F.timestamp_micros(F.lit(edge)) for edge in (days[first] * DAY, (days[end - 1] + 1) * DAY - 1)])
+        for first, end in zip([0, *cuts], [*cuts, len(days)])
+        if days
+    ]
+    return reduce(or_, ranges, time.isNull() if found.null_count else F.lit(False))
+
+
 def merge_into_summary(warehouse: Warehouse, arrived: DataFrame, features: DataFrame, batch: str) -> None:
     """Bring ``daily_summary`` up to date with the rows that have ``arrived`` among all the stored ``features``.
 
     The dates that they touch are counted again, and the groups that changed are overwritten. Nothing is ever
-    added to a stored counter, so merging the same rows again changes nothing, under whatever name.
+    added to a stored counter, so merging the same rows again changes nothing, under whatever name. Reviews are mostly
+    stored soon after they are written, so the files of other dates are skipped by their statistics.
     """
     table, date = _summary_table(warehouse), utc_date("timestamp").alias("review_date")
-    counts = features.groupBy(date, "category").agg(
+    near = features.where(_near_dates_of(arrived))
+    counts = near.groupBy(date, "category").agg(
         F.count("*").alias("review_count"),
         F.count(stars()).alias("rated_count"),
         F.coalesce(F.sum(stars()), F.lit(0)).alias("star_sum"),

@@ -1,32 +1,34 @@
-"""The nightly job that keeps the append-only tables quick to read, while ingestion and streams carry on."""
+"""The nightly job that keeps the live tables quick to read, while ingestion and streams carry on."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
+from reviewtide.functions.times import day_of
 from reviewtide.session import map_concurrently
 from reviewtide.sources.dated_tables import STORED_AT
+from reviewtide.sources.tables import KEPT_STATES
 from reviewtide.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class UpkeepReport:
-    """The dates whose files were merged, by table, and the folders that a retention job may now remove."""
+    """By table, the dates whose files were merged and the number of buckets rewritten; and what is left to remove."""
 
     merged_dates: dict[str, list[date]]
+    compacted_buckets: dict[str, int]
     superseded: list[str]
 
 
-def run_upkeep(warehouse: Warehouse, now: datetime | None = None, keep: int = 2) -> UpkeepReport:
-    """Close every storage date before that of ``now``, in UTC. No row changes, and a rerun finds nothing to do.
+def run_upkeep(warehouse: Warehouse, now: datetime | None = None, keep: int = KEPT_STATES) -> UpkeepReport:
+    """Close every storage date before that of ``now``, in UTC, and compact the keyed tables. No row changes.
 
-    Nothing is deleted. The report lists what readers no longer need: all but the newest ``keep`` versions of a
-    replaced table, and the batches that were merged at least ``keep - 1`` closings ago.
+    Then clear what neither a stream nor the newest ``keep`` states of a table need: merged batches, and old copies
+    of replaced tables. What this run wrote is removed. What others wrote is listed in the report and left alone.
     """
-    now = now or datetime.now(timezone.utc)
-    today = (now.astimezone(timezone.utc) if now.tzinfo else now).date()
-    names = [name for name in warehouse.root.names() if name in STORED_AT]
-    tables = [warehouse.table(name) for name in names]
-    merged = map_concurrently(warehouse.spark, lambda table: table.close_dates(today), tables)
-    return UpkeepReport(dict(zip(names, merged)), warehouse.superseded(keep))
+    dated = {name: warehouse.table(name) for name in warehouse.root.names() if name in STORED_AT}
+    keyed = warehouse.keyed_tables()
+    merged = map_concurrently(warehouse.spark, lambda table: table.close_dates(day_of(now)), dated.values())
+    compacted = map_concurrently(warehouse.spark, lambda table: table.compact(), keyed.values())
+    return UpkeepReport(dict(zip(dated, merged)), dict(zip(keyed, compacted)), warehouse.free(keep))

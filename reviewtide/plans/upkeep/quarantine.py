@@ -47,7 +47,7 @@ def replay_rejected(
     released = warehouse.table("released_messages", RELEASED_MESSAGES)
     passing = measure(lacking_key_in(verdicts.where(is_accepted()), released.read(), _KEY))
     if not passing.isEmpty():
-        released.append(passing)
+        released.append(passing, f"released-{len(released.batches()):010d}")
     for reader in readers:
         table = warehouse.table(reader.table, reader.schema)
         for batch in filterfalse(table.has_batch, released.batches()):

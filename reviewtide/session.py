@@ -18,6 +18,7 @@ _Result = TypeVar("_Result")
 
 # No result depends on these. Microsecond timestamps carry the statistics that time filters skip files by.
 # DataFrame debugging records a call site for every column expression, which slows each micro-batch.
+# By default, a file stream copies its whole log of files at every tenth batch.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,6 +26,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.fileSource.log.compactInterval": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewtide.schemas import TABLES
 from reviewtide.session import scratch_path
-from reviewtide.sources.dated_tables import open_table
+from reviewtide.sources.dated_tables import DatedTable, open_table
 from reviewtide.sources.folders import Folder
 from reviewtide.sources.parquet import BatchLimits, read_parquet, stream_parquet
+from reviewtide.sources.tables import Table
 from reviewtide.sources.topics import FolderTopic
 from reviewtide.sources.warehouse import Warehouse
 
@@ -23,18 +24,25 @@ from reviewtide.sources.warehouse import Warehouse
 REPLAY_CLOCK = datetime(2024, 2, 1, tzinfo=timezone.utc)
 
 
-def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """The files and folders that hold the current rows of the table ``name``."""
+def _stored_table(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    """The table ``name`` of a warehouse, or None if the data set has it as plain Parquet."""
     root = Folder(spark, data_dir)
-    exported = root / f"{name}.parquet"
-    paths = [exported.path] if exported.exists() else open_table(spark, root / name, TABLES[name]).locations()
-    if not paths:
+    if (root / f"{name}.parquet").exists():
+        return None
+    if not (root / name).exists():
         raise FileNotFoundError(f"{data_dir} has no table {name}.")
-    return paths
+    return open_table(spark, root / name, TABLES[name])
+
+
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The files and folders that hold the current rows of the table ``name``."""
+    table = _stored_table(spark, data_dir, name)
+    return table.locations() if table else [f"{data_dir}/{name}.parquet"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_parquet(spark, table_paths(spark, data_dir, name), TABLES[name])
+    table = _stored_table(spark, data_dir, name)
+    return table.read() if table else read_parquet(spark, [f"{data_dir}/{name}.parquet"], TABLES[name])
 
 
 def read_stored_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,7 +57,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     limits = BatchLimits().sized_for(spark.sparkContext.defaultParallelism)
-    return stream_parquet(spark, table_paths(spark, data_dir, name), TABLES[name], limits)
+    if table := _stored_table(spark, data_dir, name):
+        return table.stream(None, limits)
+    return stream_parquet(spark, [f"{data_dir}/{name}.parquet"], TABLES[name], limits)
 
 
 def recorded_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
@@ -63,4 +73,7 @@ def scratch_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Wareh
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}")
     for name in tables:
         warehouse.adopt(name, *table_paths(spark, data_dir, name))
+        original = _stored_table(spark, data_dir, name)
+        if isinstance(original, DatedTable) and (kept_from := original.history_kept_from()):
+            warehouse.table(name).expire_dates(kept_from)
     return warehouse

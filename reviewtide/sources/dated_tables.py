@@ -1,221 +1,201 @@
-"""Append-only tables that stay quick to read as they age.
+"""Append-only tables that are partitioned by the date on which each row was stored.
 
-Batches arrive with a folder per storage date. A *closing* merges the small files of the finished dates, and
-publishes them in one step with a note of what they stand for::
-
-    raw_reviews/v000000/<batch>/stored_date=2024-01-14/part-...parquet
-    raw_reviews/_closings/v000000/000001/stored_date=2024-01-14/part-...parquet
-
-A read takes the merged files and lists no batch that they stand for. A stream keeps to the closing at which it
-first started and otherwise follows the batches, so a later closing never shows it a row again.
+Batches and merges (see ``batched_tables``) hold a folder for each ``stored_date``. A filter on that column reads
+only those folders, through ``read`` or through the name ``<table>_by_date``. The table's own name shows its
+declared columns alone. Closing a date merges its small files, and expiring it takes its folders out of the table.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from dataclasses import asdict, dataclass, field
+import time
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, replace
 from datetime import date
-from urllib.parse import unquote
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewtide.functions.times import utc_date
+from reviewtide.schemas import DATE, columns
+from reviewtide.sources.batched_tables import BatchedTable, Snapshot, batch_folder, batches_after, is_merged
 from reviewtide.sources.folders import Folder
-from reviewtide.sources.parquet import BatchLimits, stream_parquet
-from reviewtide.sources.tables import Table, sql_string
+from reviewtide.sources.parquet import BatchLimits, holding_unread_files, stream_parquet
+from reviewtide.sources.tables import Table, column_list, sql_string
 
 # The append-only tables, and the column that tells when each row was stored.
 STORED_AT = {
     "raw_reviews": "ingested_at",
     "reviews_for_ml": "processed_at",
+    "live_scores": "processed_at",
     "review_predictions": "predicted_at",
     "rejected_messages": "rejected_at",
     "consumer_commits": "committed_at",
 }
+STORED_DATE = "stored_date"
 
-_DATE_COLUMN = "stored_date"
-_DATE_FOLDER = f"{_DATE_COLUMN}=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})"
-_NOTE = "_closing.json"
-
-# A stream's batches end in their number and are stored in its order. Any other batch is a writer by itself.
-_BATCH_NUMBER = "-[0-9]{10}$"
-
-
-def _writer(batch: str) -> str:
-    return re.sub(_BATCH_NUMBER, "", batch)
-
+# The folder beside the tables in which their streams save progress.
+CHECKPOINTS = "_checkpoints"
 
-def _batch_of(part: str) -> str:
-    return part.partition("/")[0]
+# A stream forgets the files that are so much older than its newest, and would pass over a new one of that age.
+# So the files of a batch that took half as long to write are dated anew.
+_REMEMBERED_SECONDS = 2 * 24 * 3600
 
-
-def _date_of(part: str) -> str | None:
-    match = re.search(_DATE_FOLDER, part)
-    return match[1] if match else None
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+_POSITION = "position.json"
 
 
 @dataclass(frozen=True)
-class _Closing:
-    """What has been merged so far: the dates before ``open_from``, in each writer's batches up to its last.
-
-    A *part* is one date of one batch. ``open_parts`` are those of the same batches that were left as they were.
-    """
+class _Position:
+    """What a stream still lists: adopted ``history``, older ``parts``, and the batches after ``last_batch``."""
 
-    number: int = 0
-    open_from: str = date.min.isoformat()
-    last_batches: dict[str, str] = field(default_factory=dict)
-    open_parts: list[str] = field(default_factory=list)
+    history: list[str]
+    parts: list[str]
+    last_batch: int
 
-    def has_seen(self, batch: str) -> bool:
-        return batch <= self.last_batches.get(_writer(batch), "")
 
-    def is_due(self, part: str) -> bool:
-        return (_date_of(part) or self.open_from) < self.open_from
+def _date_of(part: str) -> date:
+    """A part without a proper date lies after all others, and so is never closed and never expires."""
+    match = re.search("=([0-9]{4}-[0-9]{2}-[0-9]{2})$", part)
+    return date.fromisoformat(max(match[1], date.min.isoformat())) if match else date.max
 
-    def unmerged_sql(self) -> str:
-        """Whether a batch's file still counts. Only the path is tested, so the other files are never opened."""
-        path = f"/([^/]+)/{_DATE_FOLDER}/[^/]+$"
-        batch, day = (f"regexp_extract(_metadata.file_path, '{path}', {group})" for group in (1, 2))
-        lasts = ", ".join(sql_string(name) for entry in self.last_batches.items() for name in entry)
-        last = f"coalesce(try_element_at(map({lasts}), regexp_replace({batch}, '{_BATCH_NUMBER}', '')), '')"
-        return f"{day} = '' OR {day} >= '{self.open_from}' OR {batch} > {last}"
 
+class DatedTable(BatchedTable):
+    """A table laid out by the UTC date of its column ``stored_at``."""
 
-class DatedTable(Table):
-    """A table laid out by the UTC date of its column ``stored_at``. One job at a time may close its dates."""
+    _partition_columns = f"{STORED_DATE} date, {BatchedTable._partition_columns}"
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, stored_at: str, name: str | None = None):
         super().__init__(spark, path, schema, name)
         self.stored_at = stored_at
 
+    def read(self) -> DataFrame:
+        """The rows as they are now. ``stored_date`` is not among the columns, but a filter may name it."""
+        merge, history, sources = self._merge(), self._shown_history(), []
+        if own := self._own_locations(merge):
+            reader = self.spark.read.options(basePath=self._current().path, ignoreInvalidPartitionPaths=True)
+            sources.append(reader.schema(columns(self.schema, **{STORED_DATE: DATE})).parquet(*own))
+        if history or not own:
+            sources.append(self._with_date(self._scan(*history).where(self._unexpired(merge))))
+        return reduce(DataFrame.union, sources).drop(STORED_DATE)
+
+    def stream(self, checkpoint: Folder | None, limits: BatchLimits) -> DataFrame:
+        """A stream begins with the merged files, and then follows the batches, so that no merge shows it a row again.
+
+        At each start, its position moves past all that it has read of closed dates. It never lists that again.
+        """
+        merge, history, current = self._merge(), self._shown_history(), self._current().path
+        position = _Position(history, merge.parts, merge.last_batch)
+        if checkpoint:
+            saved, positions = self._saved_position(checkpoint), self._positions(checkpoint)
+            position = self._moved_on(checkpoint, saved, merge) if saved else position
+            if position != saved:
+                newest = positions / f"{len(positions.names()) + 1:06d}"
+                newest.publish(lambda staged: staged.write_note(_POSITION, json.dumps(asdict(position))))
+
+        listed = ",".join([*position.parts, *batches_after(position.last_batch)])
+        rows = stream_parquet(self.spark, [f"{current}/{{{listed}}}"], self.schema, limits, f"{_REMEMBERED_SECONDS}s")
+        if not history:
+            return rows
+        # A query must keep its number of sources, so finished history becomes a pattern that matches nothing.
+        adopted = [path if path in position.history else f"{current}/{{none}}" for path in history]
+        return stream_parquet(self.spark, adopted, self.schema, limits).where(self._unexpired(merge)).union(rows)
+
     def close_dates(self, before: date) -> list[date]:
         """Merge the files that dates before ``before`` have gained, and return those dates.
 
         Files that are merged already stay as they are, and rows without a storage time are never merged.
         Appends and streams may go on meanwhile. A failure leaves the table as it was.
         """
-        last = self._closing()
-        last_batches = dict(last.last_batches)
-        for batch in self.batches():
-            last_batches[_writer(batch)] = max(batch, last_batches.get(_writer(batch), batch))
-        closing = _Closing(last.number + 1, max(before.isoformat(), last.open_from), last_batches)
-
-        # This second listing cannot lack a batch that was stored before the last one of the first.
-        seen = [path for path in self._unmerged(last) if closing.has_seen(_batch_of(path))]
-        parts = self._parts_in(seen)
-        due = [part for part in parts if closing.is_due(part)]
-        if not due:
-            return []
-        note = asdict(closing) | {"open_parts": [part for part in parts if not closing.is_due(part)]}
-
-        def merge(staged: Folder) -> None:
+        snapshot = self._snapshot()
+        due = [part for part in snapshot.parts if _date_of(part) < before and not is_merged(part)]
+        if due:
             # The files decide the columns, since a writer may store more than this job knows of.
             rows = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*self._paths_of(due))
-            # Rebalancing gives a quiet date one file and shares a busy one among many tasks.
-            self._with_date(rows).hint("rebalance", _DATE_COLUMN).write.partitionBy(_DATE_COLUMN).parquet(staged.path)
-            staged.write_note(_NOTE, json.dumps(note))
-
-        self._merged(closing.number).publish(merge)
-        self.register()
-        return sorted({date.fromisoformat(_date_of(part)) for part in due})
+            self._exchange(snapshot, due, self._with_date(rows), STORED_DATE)
+        return sorted(set(map(_date_of, due)))
 
     def closed_dates(self) -> list[date]:
         """The dates that have merged files."""
-        closings = self._closings()
-        days = {_date_of(name) for number in closings.names() for name in (closings / number).names()}
-        return sorted(map(date.fromisoformat, days))
-
-    def locations(self) -> list[str]:
-        closing = self._closing()
-        if not closing.number:
-            return super().locations()
-        merged = [self._merged(number + 1).path for number in range(closing.number)]
-        return [*self._shown_history(), *merged, *self._paths_of(self._unmerged(closing))]
-
-    def stream(self, checkpoint: Folder, limits: BatchLimits) -> DataFrame:
-        start = checkpoint / f"start-{self.folder.name}"
-        if not start.exists():
-            start.publish(lambda staged: staged.write_note("closing", str(self._closing().number)))
-        closing = self._closing(int(start.read_note("closing")))
-        if not closing.number:
-            return stream_parquet(self.spark, super().locations(), self.schema, limits)
-        numbers = ",".join(self._merged(number + 1).name for number in range(closing.number))
-        earlier = [*self._shown_history(), f"{self._closings().path}/{{{numbers}}}"]
-        arrivals = stream_parquet(self.spark, [self._current().path], self.schema, limits)
-        return stream_parquet(self.spark, earlier, self.schema, limits).union(arrivals.where(closing.unmerged_sql()))
-
-    def superseded(self, keep: int = 2) -> list[str]:
-        """Also the batches' folders that were merged before the newest ``keep - 1`` closings.
-
-        A stream must have got past them before they are deleted. A batch that is gone is still known on a replay.
+        return sorted({_date_of(part) for part in self._merge().parts if is_merged(part)})
+
+    def expire_dates(self, before: date) -> bool:
+        """Take the rows stored before ``before`` out of the table, without reading any. Tells whether it changed.
+
+        Their folders are superseded from then on. Adopted files are not the table's, so theirs are only hidden.
         """
-        versions = super().superseded(keep)
-        closing = self._closing(max(self._closing().number - keep + 1, 0))
-        partly_open = set(map(_batch_of, closing.open_parts))
-        merged = []
-        for batch in filter(closing.has_seen, self.batches()):
-            if batch in partly_open:
-                merged += [f"{batch}/{day}" for day in (self._current() / batch).names() if closing.is_due(day)]
-            else:
-                merged.append(batch)
-        old_closings = [self._all_closings() / path.rpartition("/")[2] for path in versions]
-        return [*versions, *[folder.path for folder in old_closings if folder.exists()], *self._paths_of(merged)]
-
-    def has_batch(self, batch: str) -> bool:
-        return super().has_batch(batch) or self._closing().has_seen(batch)
-
-    def is_new(self) -> bool:
-        return super().is_new() and not self._closing().number
-
-    def _has_one_location(self) -> bool:
-        return super()._has_one_location() and not self._all_closings().exists()
-
-    def _register_parts(self) -> list[str]:
-        added, *adopted = super()._register_parts()
-        closing = self._closing()
-        if not closing.number:
-            return [added, *adopted]
-        self._register_folder(f"{self.name}_merged", self._closings())
-        number = "regexp_extract(_metadata.file_path, '/([0-9]+)/[^/]+/[^/]+$', 1)"
-        merged = f"SELECT * FROM {self.name}_merged WHERE {number} <= '{self._merged(closing.number).name}'"
-        return [f"{added} WHERE {closing.unmerged_sql()}", merged, *adopted]
+        snapshot = self._snapshot()
+        expired = [part for part in snapshot.parts if _date_of(part) < before]
+        kept_from = max(before.isoformat(), snapshot.kept_from or "") if self._shown_history() else None
+        if not expired and kept_from == snapshot.kept_from:
+            return False
+        self._exchange(replace(snapshot, kept_from=kept_from), expired)
+        return True
+
+    def history_kept_from(self) -> date | None:
+        """The storage date before which adopted rows are hidden, if any are."""
+        kept_from = self._merge().kept_from
+        return date.fromisoformat(kept_from) if kept_from else None
+
+    def _needed_parts(self, merge: Snapshot) -> set[str]:
+        """Also those that any stream has yet to read, however far behind it is."""
+        needed, checkpoints = set(merge.parts), self.folder.parent / CHECKPOINTS
+        for checkpoint in (checkpoints / name for name in checkpoints.names()):
+            if position := self._saved_position(checkpoint):
+                needed.update(self._moved_on(checkpoint, position, merge).parts)
+        return needed
+
+    def _positions(self, checkpoint: Folder) -> Folder:
+        return checkpoint / f"position-{self.folder.name}"
+
+    def _saved_position(self, checkpoint: Folder) -> _Position | None:
+        positions = self._positions(checkpoint)
+        saved = positions.names()
+        return _Position(**json.loads((positions / saved[-1]).read_note(_POSITION))) if saved else None
+
+    def _moved_on(self, checkpoint: Folder, position: _Position, merge: Snapshot) -> _Position:
+        """The position after the batches of ``merge``, with only those older folders that the stream still needs."""
+        passed = map(batch_folder, range(position.last_batch + 1, merge.last_batch + 1))
+        parts = [*position.parts, *self._parts_in(passed)]
+        paths = self._paths_of(parts)
+        unread = holding_unread_files(checkpoint, [*position.history, *paths])
+        return _Position(
+            [path for path in position.history if path in unread],
+            [part for part, path in zip(parts, paths) if path in unread],
+            max(position.last_batch, merge.last_batch),
+        )
+
+    def _parts_in(self, batches: Iterable[str]) -> list[str]:
+        current = self._current()
+        return [f"{batch}/{day}" for batch in batches for day in (current / batch).names()]
+
+    def _partition_of(self, part: str) -> str:
+        day = part.rpartition("=")[2]
+        return f"{STORED_DATE} = {'NULL' if day == _NO_DATE else sql_string(day)}, {super()._partition_of(part)}"
+
+    def _register_views(self, files: str, merge: Snapshot) -> None:
+        names = column_list(self.schema.names)
+        day = f"date(timestampadd(MICROSECOND, unix_micros({self.stored_at}), TIMESTAMP_NTZ '1970-01-01 00:00:00'))"
+        queries = [f"SELECT {names}, {STORED_DATE} FROM {files}"]
+        queries += [f"SELECT *, {day} FROM {part} WHERE {self._unexpired(merge)}" for part in self._register_history()]
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}_by_date AS {' UNION ALL '.join(queries)}")
+        self._register_view(f"SELECT {names} FROM {self.name}_by_date")
+
+    def _unexpired(self, merge: Snapshot) -> str:
+        if not merge.kept_from:
+            return "true"
+        return f"{self.stored_at} IS NULL OR {self.stored_at} >= TIMESTAMP '{merge.kept_from} 00:00:00Z'"
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        self._with_date(self._conform(rows)).write.partitionBy(_DATE_COLUMN).parquet(folder.path)
+        began = time.monotonic()
+        self._with_date(self._conform(rows)).write.partitionBy(STORED_DATE).parquet(folder.path)
+        if time.monotonic() - began > _REMEMBERED_SECONDS / 2:
+            folder.touch_files()
 
     def _with_date(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_DATE_COLUMN, utc_date(self.stored_at))
-
-    def _all_closings(self) -> Folder:
-        return self.folder / "_closings"
-
-    def _closings(self) -> Folder:
-        return self._all_closings() / self._current().name
-
-    def _merged(self, number: int) -> Folder:
-        return self._closings() / f"{number:06d}"
-
-    def _closing(self, number: int | None = None) -> _Closing:
-        """The closing with this number, or the newest. Number 0 has merged nothing."""
-        if number is None:
-            number = len(self._closings().names()) if self._all_closings().exists() else 0
-        return _Closing(**json.loads(self._merged(number).read_note(_NOTE))) if number else _Closing()
-
-    def _unmerged(self, closing: _Closing) -> list[str]:
-        """The parts that ``closing`` left open, and the batches that came after it."""
-        return [*closing.open_parts, *[batch for batch in self.batches() if not closing.has_seen(batch)]]
-
-    def _parts_in(self, folders: list[str]) -> list[str]:
-        """The parts that these batches or parts consist of. Spark lists many folders on the cluster."""
-        version = f"/{self._current().name}/"
-        files = self._scan(*self._paths_of(folders)).inputFiles()
-        return sorted({unquote(path).rpartition(version)[2].rpartition("/")[0] for path in files})
-
-    def _paths_of(self, folders: list[str]) -> list[str]:
-        current = self._current().path
-        return [f"{current}/{folder}" for folder in folders]
+        return rows.withColumn(STORED_DATE, utc_date(self.stored_at))
 
 
 def open_table(spark: SparkSession, folder: Folder, schema: StructType, name: str | None = None) -> Table:

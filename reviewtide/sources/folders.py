@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import copy
+import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
@@ -28,12 +30,22 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        parent = copy.copy(self)
+        parent._path, parent.path = self._path.getParent(), self.path.rpartition("/")[0]
+        return parent
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def is_empty(self) -> bool:
+        """Whether the folder exists and holds nothing, hidden or not."""
+        return self.exists() and not self._files.listStatus(self._path)
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -51,13 +63,27 @@ class Folder:
         nothing that a reader can see, and nothing is ever overwritten. Like Spark's own streaming
         checkpoints, this relies on the file system to rename atomically.
         """
-        staged = Folder(self.spark, self._path.getParent().toString()) / f"_staged-{uuid.uuid4().hex}"
+        self.parent.publish_at_first_of([self], write)
+
+    def publish_at_first_of(self, places: Iterable[Folder], write: Callable[[Folder], None]) -> Folder:
+        """Like ``publish``, for the first of some ``places`` in this folder that no other writer takes before."""
+        staged = self / f"_staged-{uuid.uuid4().hex}"
         write(staged)
-        if self.exists() or not self._files.rename(staged._path, self._path):
-            raise FileExistsError(f"Could not publish {self.path}; is another job writing to the same table?")
-        # If another writer won in between, the rename has put the staged folder inside that writer's.
-        if (self / staged._path.getName()).exists():
-            raise FileExistsError(f"Another job published {self.path} first.")
+        for place in places:
+            if not place.exists() and self._files.rename(staged._path, place._path):
+                # If another writer won in between, the rename has put the staged folder inside that writer's.
+                staged = place / staged.name
+                if not staged.exists():
+                    return place
+            elif not place.exists():
+                raise OSError(f"Could not rename {staged.path} to {place.path}.")
+        raise FileExistsError(f"Another job published in {self.path} first; is it writing to the same table?")
+
+    def touch_files(self) -> None:
+        """Date all files in the folder, to any depth, with the present time."""
+        files = self._files.listFiles(self._path, True)
+        while files.hasNext():
+            self._files.setTimes(files.next().getPath(), int(time.time() * 1000), -1)
 
     def write_note(self, name: str, text: str) -> None:
         """Write a short text file into the folder."""
@@ -76,3 +102,38 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+class OwnFolders:
+    """The folders that one run has made. The library removes no others."""
+
+    def __init__(self) -> None:
+        self._published: dict[str, Folder] = {}
+        self._shared: dict[str, Folder] = {}
+
+    def add(self, folder: Folder, within: Folder | None = None) -> None:
+        """Record a published folder, to which nobody adds anything, and those up to ``within`` that came with it."""
+        self._published[folder.path] = folder
+        while within and folder.path != within.path:
+            folder = folder.parent
+            self._shared[folder.path] = folder
+
+    def create(self, folder: Folder) -> None:
+        """Create, if it is absent, a folder in which other runs may publish too."""
+        if not folder.exists():
+            self.create(folder.parent)
+            folder.create()
+            self._shared[folder.path] = folder
+
+    def remove(self, folder: Folder) -> bool:
+        """Remove as much of ``folder`` as this run has made, and tell whether all of it is gone."""
+        if any(path in self._published for path in accumulate(folder.path.split("/"), "{}/{}".format)):
+            folder._files.delete(folder._path, True)
+            self._published.pop(folder.path, None)
+            return not folder.exists()
+        for path in [path for path in self._published if path.startswith(f"{folder.path}/")]:
+            self.remove(self._published[path])
+        for path, shared in sorted(self._shared.items(), reverse=True):
+            if f"{path}/".startswith(f"{folder.path}/") and shared.is_empty():
+                shared._files.delete(self._shared.pop(path)._path, False)
+        return not folder.exists()

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewtide.sources.folders import Folder
@@ -46,10 +52,17 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType)
 
 
 def stream_parquet(
-    spark: SparkSession, paths: Sequence[str], schema: StructType, limits: BatchLimits = BatchLimits()
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType,
+    limits: BatchLimits = BatchLimits(),
+    max_file_age: str = _ANY_FILE_AGE,
 ) -> DataFrame:
-    """The same as a stream, which goes on with the files that are added to the folders."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    """The same as a stream, which goes on with the files that are added to the folders.
+
+    It forgets, and passes over, the files that are ``max_file_age`` older than the newest one that it has read.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=max_file_age)
     if limits.max_files:
         reader = reader.option("maxFilesPerTrigger", limits.max_files)
     elif limits.max_bytes:
@@ -57,3 +70,30 @@ def stream_parquet(
     # The file source takes a folder or a pattern, so a file becomes a pattern that matches only itself.
     patterns = [f"{path[:-1]}[{path[-1]}]" if Folder(spark, path).is_file() else path for path in paths]
     return reduce(DataFrame.union, [reader.parquet(pattern) for pattern in patterns])
+
+
+def holding_unread_files(checkpoint: Folder, paths: Sequence[str]) -> set[str]:
+    """Those of ``paths`` with a file that is in no finished batch of the query which saves to ``checkpoint``.
+
+    This reads the query's own log of files. A file that cannot be found there counts as unread.
+    """
+    spark = checkpoint.spark
+    present = [path for path in paths if Folder(spark, path).exists()]
+    finished = (checkpoint / "commits").names()
+    if not present or not finished:
+        return set(present)
+    files = pa.array(read_parquet(spark, present, StructType()).inputFiles(), pa.string())
+    unread = spark.createDataFrame(pa.table({"path": files}))
+    _version, _settings, *offsets = (checkpoint / "offsets").read_note(max(finished, key=int)).splitlines()
+    for source, offset in enumerate(offsets):
+        if "logOffset" in offset:
+            reader = spark.read.schema("path string, batchId long").option("ignoreMissingFiles", True)
+            logged = reader.json(f"{checkpoint.path}/sources/{source}")
+            unread = unread.join(logged.where(F.col("batchId") <= json.loads(offset)["logOffset"]), "path", "left_anti")
+    left = [_without_scheme(unquote(path)) for path in unread.toArrow()["path"].to_pylist()]
+    holders = {holder for file in left for holder in (file, *file.parents)}
+    return {path for path in present if _without_scheme(path) in holders}
+
+
+def _without_scheme(path: str) -> PurePosixPath:
+    return PurePosixPath(re.sub("^[^:/]+:(//[^/]*)?", "", path))

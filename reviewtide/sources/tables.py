@@ -6,8 +6,8 @@ A table is a folder of versions, and a version is a folder of batches::
     processed_reviews/v000002/<batch>/part-...parquet
 
 Readers see the highest version. Appending publishes one batch folder and replacing publishes one
-version folder, so either happens whole or not at all. Nothing is deleted: readers that began on an
-older version can finish, and ``superseded`` tells a retention job which versions it may remove.
+version folder, so either happens whole or not at all. The version before the current one stays, so that its
+readers can finish. A run removes the older versions that it wrote itself, and ``superseded`` lists the others.
 
 Any number of jobs may append to a table. A table that is replaced or upserted has one writer at a time.
 """
@@ -19,51 +19,43 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reviewtide.operators.joins import having_key_in, narrowed_to
-from reviewtide.operators.ranking import greatest_per_group
-from reviewtide.schemas import BIGINT, BOOLEAN, columns
-from reviewtide.sources.folders import Folder
+from reviewtide.sources.folders import Folder, OwnFolders
 from reviewtide.sources.parquet import BatchLimits, read_parquet, stream_parquet
 
+# The current state of a table, and the one before it for the readers that are still running.
+KEPT_STATES = 2
+
 _VERSION = re.compile(r"v(\d{6,})")
 _BASE = "base"
 _HISTORY, _PATHS = "_history", "paths.json"
 
-# A page is the least that Parquet reads, and a dictionary must be read before any page.
-_FOR_LOOKUPS = {"parquet.page.row.count.limit": "500", "parquet.enable.dictionary": "false"}
-
 
 def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _column_list(names: Sequence[str]) -> str:
+def column_list(names: Sequence[str]) -> str:
     return ", ".join(f"`{name}`" for name in names)
 
 
-def _column_types(schema: StructType) -> str:
+def column_types(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
 
 
 class Table:
-    """A table that is appended to or replaced whole. With ``name``, Spark's catalog shows its rows under that name.
+    """A table that is appended to or replaced whole. With ``name``, Spark's catalog shows its rows under that name."""
 
-    With ``sorted_by``, its files are sorted into small pages, so that a lookup of a few keys reads little:
-    a page of each file, or of one if the rows came partitioned by range.
-    """
+    _first_batch = _BASE
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, name: str | None = None, sorted_by: Sequence[str] = ()
-    ):
-        self.sorted_by = sorted_by
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, name: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.name = name
+        self._own = OwnFolders()
         adopted = self.folder / _HISTORY
         self._history: list[str] = json.loads(adopted.read_note(_PATHS)) if adopted.exists() else []
 
@@ -84,13 +76,17 @@ class Table:
         current = self._current()
         return self._shown_history() + ([current.path] if current.exists() else [])
 
-    def superseded(self, keep: int = 2) -> list[str]:
+    def superseded(self, keep: int = KEPT_STATES) -> list[str]:
         """The folders of all but the newest ``keep`` versions, which may be deleted once their readers are done."""
         if keep < 1:
             raise ValueError("The current version must be kept.")
         versions = sorted(int(match[1]) for match in map(_VERSION.fullmatch, self.folder.names()) if match)
         return [self._version_folder(version).path for version in versions[:-keep]]
 
+    def free(self, keep: int = KEPT_STATES) -> list[str]:
+        """Remove the superseded folders that were written through this object, and return those that remain."""
+        return [path for path in self.superseded(keep) if not self._own.remove(Folder(self.spark, path))]
+
     def batches(self) -> list[str]:
         return self._current().names()
 
@@ -105,7 +101,7 @@ class Table:
         """The rows as they are now. Later writes do not change the result."""
         return self._scan(*self.locations())
 
-    def stream(self, checkpoint: Folder, limits: BatchLimits) -> DataFrame:
+    def stream(self, checkpoint: Folder | None, limits: BatchLimits) -> DataFrame:
         """The rows that the table has and then those added to it, for the query that saves to ``checkpoint``."""
         return stream_parquet(self.spark, self.locations(), self.schema, limits)
 
@@ -116,7 +112,10 @@ class Table:
         """Add ``rows``, unless the table already has a batch of this name. Tells whether they were added."""
         if batch and self.has_batch(batch):
             return False
-        (self._current() / (batch or uuid.uuid4().hex)).publish(lambda staged: self._write(rows, staged))
+        folder = self._current() / (batch or uuid.uuid4().hex)
+        self._own.create(folder.parent)
+        folder.publish(lambda staged: self._write(rows, staged))
+        self._own.add(folder)
         if self.name:
             self.spark.catalog.refreshTable(self.name)
         return True
@@ -128,35 +127,31 @@ class Table:
         return self.read_batch(batch)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only rows. They may be derived from the table itself."""
-        self._version_folder(self.version() + 1).publish(lambda staged: self._write(rows, staged / _BASE))
+        """Make ``rows``, which may derive from the table, its only rows, and free this run's older copies."""
+        version = self._version_folder(self.version() + 1)
+        version.publish(lambda staged: self._write(rows, staged / self._first_batch))
+        self._own.add(version / self._first_batch, within=version)
         self.register()
+        self.free()
 
     def register(self) -> None:
         """Create the catalog entry if it is absent, and point it at the current version."""
         if not self.name:
             return
-        if self._has_one_location():
+        if not self._history:
             self._register_files(self.name)
             return
         # A catalog table has one location, so a table with more is a view of several.
-        query, catalog = " UNION ALL ".join(self._register_parts()), self.spark.catalog
-        if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType == "EXTERNAL":
-            # The entry of an external table goes without its files.
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self._register_view(query)
-
-    def _has_one_location(self) -> bool:
-        return not self._history
-
-    def _register_parts(self) -> list[str]:
-        """Enter the added rows and then each adopted path into the catalog, and return a query for each."""
-        parts = [f"{self.name}_added"]
-        self._register_files(parts[0])
-        for number, path in enumerate(self._shown_history()):
-            parts.append(f"{self.name}_history_{number}")
-            self._register_folder(parts[-1], Folder(self.spark, path))
-        return [f"SELECT * FROM {part}" for part in parts]
+        self._register_files(f"{self.name}_added")
+        parts = [f"{self.name}_added", *self._register_history()]
+        self._register_view(" UNION ALL ".join(f"SELECT * FROM {part}" for part in parts))
+
+    def _register_history(self) -> list[str]:
+        """Enter each adopted path into the catalog, and return their names."""
+        paths = {f"{self.name}_history_{number}": path for number, path in enumerate(self._shown_history())}
+        for name, path in paths.items():
+            self._register_folder(name, Folder(self.spark, path))
+        return list(paths)
 
     def _version_folder(self, version: int) -> Folder:
         return self.folder / f"v{version:06d}"
@@ -175,15 +170,11 @@ class Table:
         return rows.selectExpr(*casts)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        rows = self._conform(rows)
-        if self.sorted_by:
-            rows.sortWithinPartitions(*self.sorted_by).write.options(**_FOR_LOOKUPS).parquet(folder.path)
-        else:
-            rows.write.parquet(folder.path)
+        self._conform(rows).write.parquet(folder.path)
 
     def _register_files(self, name: str) -> None:
         current = self._current()
-        current.create()
+        self._own.create(current)
         self._register_folder(name, current)
 
     def _register_folder(self, name: str, folder: Folder) -> None:
@@ -192,7 +183,7 @@ class Table:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({_column_types(self.schema)}) USING parquet "
+                f"CREATE TABLE IF NOT EXISTS {name} ({column_types(self.schema)}) USING parquet "
                 f"OPTIONS (recursiveFileLookup true) LOCATION {location}"
             )
 
@@ -216,13 +207,13 @@ class PartitionedTable(Table):
             return
         files, base = f"{self.name}_v{self.version()}", self._current() / _BASE
         if not self.spark.catalog.tableExists(files):
-            base.create()
+            self._own.create(base)
             self.spark.sql(
-                f"CREATE TABLE {files} ({_column_types(self.schema)}) USING parquet "
+                f"CREATE TABLE {files} ({column_types(self.schema)}) USING parquet "
                 f"PARTITIONED BY (`{self.partition_by}`) LOCATION {sql_string(base.path)}"
             )
         self.spark.catalog.recoverPartitions(files)
-        self._register_view(f"SELECT {_column_list(self.schema.names)} FROM {files}")
+        self._register_view(f"SELECT {column_list(self.schema.names)} FROM {files}")
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*[f"{path}/{_BASE}" for path in paths])
@@ -231,77 +222,3 @@ class PartitionedTable(Table):
         # Rebalancing gives a small partition one file and shares a hot one among many tasks.
         arranged = self._conform(rows).hint("rebalance", self.partition_by)
         arranged.write.partitionBy(self.partition_by).parquet(folder.path)
-
-
-class KeyedTable:
-    """A table with one row per key, kept current by upserts.
-
-    An upsert writes only the rows it is given, so its cost follows the change and not the table.
-    Reading picks each key's winner: the row greatest in ``newest_by``, and otherwise the last one
-    written. After ``compact_after`` upserts the winners are folded into a new version.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        newest_by: Sequence[str] = (),
-        name: str | None = None,
-        compact_after: int = 100,
-    ):
-        self.schema = schema
-        self.keys = list(keys)
-        self.name = name
-        self.compact_after = compact_after
-        self._precedence = [*newest_by, "_sequence"]
-        logged = columns(schema, _sequence=BIGINT, _deleted=BOOLEAN)
-        self.changes = Table(spark, path, logged, name and f"{name}_changes", sorted_by=self.keys)
-
-    def is_new(self) -> bool:
-        return self.changes.is_new()
-
-    def has_batch(self, batch: str) -> bool:
-        return self.changes.has_batch(batch)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with one of its rows on the key columns it has."""
-        rows = self.changes.read()
-        if matching is not None and not self.is_new():
-            keys = [key for key in self.keys if key in matching.columns]
-            rows = having_key_in(narrowed_to(rows, matching, keys[0]), matching, keys)
-        if len(self.changes.batches()) > 1:
-            rows = greatest_per_group(rows, self.keys, self._precedence)
-        return rows.where(~F.col("_deleted")).select(*self.schema.names)
-
-    def upsert(self, rows: DataFrame, batch: str | None = None, delete_if: Column | None = None) -> None:
-        """Insert or update ``rows``, which hold each key once, and remove the keys where ``delete_if`` holds.
-
-        Repeating the latest batch changes nothing.
-        """
-        if batch and self.has_batch(batch):
-            return
-        if len(self.changes.batches()) > self.compact_after:
-            self.compact()
-        deleted = F.lit(False) if delete_if is None else delete_if
-        sequence = F.lit(len(self.changes.batches()) + 1)
-        self.changes.append(rows.withColumns({"_sequence": sequence, "_deleted": deleted}), batch)
-        if self.name:
-            self.changes.spark.catalog.refreshTable(self.name)
-
-    def compact(self) -> None:
-        winners = self.read().repartitionByRange(*self.keys)
-        self.changes.replace(winners.withColumns({"_sequence": F.lit(0), "_deleted": F.lit(False)}))
-
-    def register(self) -> None:
-        """Show the written rows as the table ``<name>_changes``, and the winners as the view ``<name>``."""
-        if not self.name:
-            return
-        self.changes.register()
-        order = ", ".join(f"`{name}` DESC NULLS LAST" for name in self._precedence)
-        self.changes.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} AS SELECT {_column_list(self.schema.names)} FROM ("
-            f"SELECT *, row_number() OVER (PARTITION BY {_column_list(self.keys)} ORDER BY {order}) AS _rank "
-            f"FROM {self.changes.name}) WHERE _rank = 1 AND NOT _deleted"
-        )

@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewtide.schemas import TABLES
-from reviewtide.sources.dated_tables import open_table
+from reviewtide.sources.dated_tables import CHECKPOINTS, open_table
 from reviewtide.sources.folders import Folder
+from reviewtide.sources.keyed_tables import KeyedTable
 from reviewtide.sources.parquet import BatchLimits
-from reviewtide.sources.tables import KeyedTable, PartitionedTable, Table, sql_string
+from reviewtide.sources.tables import KEPT_STATES, PartitionedTable, Table, sql_string
 
 DEFAULT_NAMESPACE = "reviews"
 
 _DEFINITION = "definition.json"
 
-_AnyTable = TypeVar("_AnyTable", Table, PartitionedTable, KeyedTable)
+_AnyTable = TypeVar("_AnyTable", bound=Table)
 
 
 def _identifier(name: str) -> str:
@@ -42,7 +43,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self.namespace = _identifier(namespace)
-        self.opened: dict[str, Table | KeyedTable] = {}
+        self.opened: dict[str, Table] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {sql_string(self.root.path)}")
         location = spark.catalog.getDatabase(namespace).locationUri
         if Folder(spark, unquote(location)).path != unquote(self.root.path):
@@ -55,10 +56,8 @@ class Warehouse:
         """The name under which SQL finds a table or view of this warehouse."""
         return f"{self.namespace}.{_identifier(name)}"
 
-    def table(self, name: str, schema: StructType | None = None, sorted_by: Sequence[str] = ()) -> Table:
+    def table(self, name: str, schema: StructType | None = None) -> Table:
         """The table called ``name``. The standard tables need no ``schema``."""
-        if sorted_by:
-            return self._open(name, lambda path, full: Table(self.spark, path, schema or TABLES[name], full, sorted_by))
         return self._open(name, lambda _, full: open_table(self.spark, self.root / name, schema or TABLES[name], full))
 
     def adopt(self, name: str, *paths: str) -> None:
@@ -73,6 +72,11 @@ class Warehouse:
     ) -> KeyedTable:
         return self._open(name, lambda path, full: KeyedTable(self.spark, path, schema, keys, newest_by, full))
 
+    def keyed_tables(self) -> dict[str, KeyedTable]:
+        """All keyed tables in the folder, whichever job wrote them."""
+        names = [name for name in self.root.names() if KeyedTable.is_in(self.root / name)]
+        return {name: self.keyed_table(name, **KeyedTable.layout_in(self.root / name)) for name in names}
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a standard table, or of one that has been opened."""
         return (self.opened.get(name) or self.table(name)).read()
@@ -100,14 +104,21 @@ class Warehouse:
         """The names of the declared tables and of the views."""
         return [name for name in self._definitions.names() if (self._definitions / name).names()]
 
-    def superseded(self, keep: int = 2) -> list[str]:
-        """The folders of every table's versions but its newest ``keep``, and of batches merged long enough ago."""
-        tables = (open_table(self.spark, self.root / name, StructType()) for name in self.root.names())
-        return [path for table in tables for path in table.superseded(keep)]
+    def superseded(self, keep: int = KEPT_STATES) -> list[str]:
+        """The folders that neither a stream nor the newest ``keep`` states of their table need."""
+        return [path for table in self._stored() for path in table.superseded(keep)]
+
+    def free(self, keep: int = KEPT_STATES) -> list[str]:
+        """Remove the superseded folders that were written through this object, and return those that remain."""
+        return [path for table in self._stored() for path in table.free(keep)]
 
     def checkpoint(self, reader: str) -> Folder:
         """Where the streaming job called ``reader`` saves its progress. It is the same on every start."""
-        return self.root / "_checkpoints" / _identifier(reader)
+        return self.root / CHECKPOINTS / _identifier(reader)
+
+    def _stored(self) -> list[Table]:
+        known = self.keyed_tables() | self.opened
+        return [known.get(name) or open_table(self.spark, self.root / name, StructType()) for name in self.root.names()]
 
     def _definition(self, name: str) -> dict | None:
         history = self._definitions / name

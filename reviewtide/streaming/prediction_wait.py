@@ -1,52 +1,46 @@
 """How long each stored review waited for its prediction, from the two streams.
 
-A stream-to-stream outer join needs watermarks, which would drop rows when one stream runs far ahead,
-and it would pair every review of a hot id with every prediction. Here both streams go into one log of
-events. The next prediction after each review is then a running minimum over that log, worked out again
-only for the ids and time slots that a batch touches.
+A stream-to-stream outer join needs watermarks, which would drop rows when one stream runs far ahead, and it would
+pair every review of a hot id with every prediction. Here Spark's state store keeps the distinct times at which an
+id was stored or predicted, in slots of two hours. Both are stamped once per batch or job, so a slot holds some
+hundreds at most, however often its id repeats. The next prediction after each review is then a running minimum
+over the slots that a batch has added to, and only the reviews whose answer has changed are written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewtide.functions.times import HOUR, seconds_between, time_slot
-from reviewtide.operators.joins import having_key_in, narrowed_to
-from reviewtide.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, columns
+from reviewtide.schemas import DOUBLE, STRING, TIMESTAMP, columns
 from reviewtide.sources.datasets import scratch_warehouse, stream_table
 from reviewtide.sources.warehouse import Warehouse
-from reviewtide.streaming.runner import start_query
+from reviewtide.streaming.runner import start_query, upserting_into
+from reviewtide.streaming.state import growing_sets
 
 # A prediction is timely from the moment a review is stored until this long after.
 MAX_WAIT = 2 * HOUR
 
-SCORING_EVENTS = columns(review_id=STRING, slot=BIGINT, at=TIMESTAMP, is_prediction=BOOLEAN)
 PREDICTION_WAITS = columns(review_id=STRING, processed_at=TIMESTAMP, predicted_at=TIMESTAMP, wait_seconds=DOUBLE)
 
+_SLOT = ["review_id", "slot"]
+
 
 def start_prediction_waits(
     warehouse: Warehouse, features: DataFrame, predictions: DataFrame, interval_seconds: float | None = None
 ) -> StreamingQuery:
     """Keep ``prediction_waits``. A review is listed at once, unmatched, and updated if a timely prediction comes."""
-    events = warehouse.table("scoring_events", SCORING_EVENTS, sorted_by=["review_id"])
-    waits = warehouse.keyed_table("prediction_waits", PREDICTION_WAITS, ["review_id", "processed_at"])
-
-    def update(rows: DataFrame, batch: str) -> None:
-        events.append(rows.distinct(), batch)
-        arrived = events.read_batch(batch)
-        waits.upsert(_waits(arrived if waits.is_new() else _touched(events.read(), arrived)), batch)
-
-    checkpoint = warehouse.checkpoint("prediction_waits")
-    return start_query(_as_events(features, predictions), checkpoint, update, interval_seconds)
+    store = upserting_into(warehouse.keyed_table("prediction_waits", PREDICTION_WAITS, ["review_id", "processed_at"]))
 
+    def update(slots: DataFrame, batch: str) -> None:
+        store(_changed_waits(slots), batch)
 
-def _touched(events: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The events that share id and slot with a new one. Files and pages without any are skipped."""
-    first, last = arrived.agg(F.min("slot"), F.max("slot")).first()
-    near = narrowed_to(events.where(F.col("slot").between(first, last)), arrived, "review_id")
-    return having_key_in(near, arrived, ["review_id", "slot"]).distinct()
+    # An event is twice its time within the slot, and one more for a prediction, which so follows a review of its time.
+    event = 2 * (F.unix_micros("at") - F.col("slot") * MAX_WAIT) + F.col("is_prediction").cast("long")
+    slots = growing_sets(_as_events(features, predictions), _SLOT, event)
+    return start_query(slots, warehouse.checkpoint("prediction_waits"), update, interval_seconds, "update")
 
 
 def _as_events(features: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -60,14 +54,24 @@ def _as_events(features: DataFrame, predictions: DataFrame) -> DataFrame:
     return events.where(F.col("at").isNotNull())
 
 
-def _waits(events: DataFrame) -> DataFrame:
-    latest_first = Window.partitionBy("review_id", "slot").orderBy(F.desc("at"), F.desc("is_prediction"))
-    so_far = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_timely = F.unix_micros("next_at") - F.unix_micros("at") <= MAX_WAIT
+def _changed_waits(slots: DataFrame) -> DataFrame:
+    """The reviews of these slots that are new, or whose first timely prediction is."""
+
+    def time_of(event: Column) -> Column:
+        return F.timestamp_micros(F.col("slot") * MAX_WAIT + F.shiftright(event, 1))
+
+    event, is_new, following = F.col("event"), F.col("is_new"), F.col("following")
+    listed = F.posexplode(F.concat("known", "added")).alias("place", "event")
+    events = slots.select(*_SLOT, F.size("known").alias("n_known"), listed)
+    events = events.select(*_SLOT, event, (F.col("place") >= F.col("n_known")).alias("is_new"))
+
+    is_prediction = event % 2 == 1
+    latest_first = Window.partitionBy(*_SLOT).orderBy(event.desc()).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        events.withColumn("next_at", F.min(F.when(F.col("is_prediction"), F.col("at"))).over(so_far))
-        .where(~F.col("is_prediction"))
-        .withColumns({"processed_at": F.col("at"), "predicted_at": F.when(is_timely, F.col("next_at"))})
+        events.withColumn("following", F.min(F.when(is_prediction, F.struct(event, is_new))).over(latest_first))
+        .withColumn("following", F.when(following["event"] - event <= 2 * MAX_WAIT + 1, following))
+        .where(~is_prediction & (is_new | following["is_new"]))
+        .withColumns({"processed_at": time_of(event), "predicted_at": time_of(following["event"])})
         .withColumn("wait_seconds", seconds_between("processed_at", "predicted_at"))
     )
 

@@ -1,118 +1,101 @@
 """Live totals per product, in which a resent or rewritten review replaces its earlier version.
 
-A streaming aggregation cannot take a row back, so the state is kept in two tables. Each batch first
-records which reviews got a newer version, and what they had before. It then moves the totals by exactly
-those changes. Either step is skipped on a replay if it was completed. A small batch reads only the pages
-of the versions that it names. A large one scans that narrow table once, like a MERGE.
+The state has three levels, all in Spark's state store:
+
+1. A review keeps its current version. A newer one takes the old out of the totals and puts itself in.
+2. A product's quarter of an hour keeps the sums of those moves, and the times that it has gained and lost. A sum
+   can be moved back but a maximum cannot, so this is where the last review is found again when the latest leaves.
+3. A product keeps four numbers for each such period, and is written out whenever their total changes.
+
+So no entry holds all the reviews of a busy product, and a batch reads no table at all.
 """
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewtide.functions.sentiment import stars
-from reviewtide.operators.joins import having_key_in, lookup
-from reviewtide.operators.layout import cached
-from reviewtide.operators.ranking import greatest_per_group
+from reviewtide.functions.times import MINUTE, time_slot
 from reviewtide.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, columns
 from reviewtide.sources.datasets import scratch_warehouse, stream_table
-from reviewtide.sources.tables import KeyedTable
 from reviewtide.sources.warehouse import Warehouse
-from reviewtide.streaming.runner import start_query
+from reviewtide.streaming.runner import start_chain, upserting_into
+from reviewtide.streaming.state import Numbers, replacements, update_per_key
 
-# Versions compare by these fields in this order, with nulls lowest.
-_VERSION = columns(timestamp=TIMESTAMP, processed_at=TIMESTAMP, rating=BIGINT, product=STRING)
-REVIEW_VERSIONS = columns(review_id=STRING, version=_VERSION, replaced=_VERSION)
+# Executors get this module's code with each task and need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PRODUCT_TOTALS = columns(
-    product=STRING,
-    review_count=BIGINT,
-    rated_count=BIGINT,
-    mean_rating=DOUBLE,
-    last_review_at=TIMESTAMP,
-    star_sum=BIGINT,
+    product=STRING, review_count=BIGINT, rated_count=BIGINT, mean_rating=DOUBLE, last_review_at=TIMESTAMP
 )
-_COUNTERS = ("review_count", "rated_count", "star_sum")
+
+# Versions compare by these fields in this order, with nulls lowest.
+_VERSION = ("timestamp", "processed_at", "rating", "product")
+_TOTALS = ("review_count", "rated_count", "star_sum", "latest")
+_PERIOD = 15 * MINUTE
 
 
 def start_product_totals(
     warehouse: Warehouse, features: DataFrame, interval_seconds: float | None = None
 ) -> StreamingQuery:
     """Keep ``product_totals``, counting each review once, under the product of its current version."""
-    versions = warehouse.keyed_table("review_versions", REVIEW_VERSIONS, ["review_id"])
-    totals = warehouse.keyed_table("product_totals", PRODUCT_TOTALS, ["product"])
-
-    def update(rows: DataFrame, batch: str) -> None:
-        versions.upsert(_newer_versions(rows, versions).repartitionByRange("review_id"), batch)
-        if totals.has_batch(batch):
-            return
-        with cached(_moved_totals(versions.changes.read_batch(batch), totals)) as moved:
-            totals.upsert(_with_last_review(moved, versions), batch, delete_if=F.col("review_count") == 0)
-
-    narrow = features.select("review_id", *_VERSION.names)
-    return start_query(narrow, warehouse.checkpoint("product_totals"), update, interval_seconds)
-
-
-def _newer_versions(rows: DataFrame, versions: KeyedTable) -> DataFrame:
-    """The batch's reviews that are new or newer than the stored version, with the version they replace."""
-    arrived = greatest_per_group(rows, ["review_id"], _VERSION.names)
-    arrived = arrived.select("review_id", F.struct(*_VERSION.names).alias("version"))
-    stored = versions.read(matching=rows).select("review_id", F.col("version").alias("replaced"))
-    is_newer = F.col("replaced").isNull() | (F.col("version") > F.col("replaced"))
-    return arrived.join(stored, "review_id", "left").where(is_newer)
+    table = warehouse.keyed_table("product_totals", PRODUCT_TOTALS, ["product"])
+    periods = _period_totals(replacements(features, ["review_id"], F.struct(*_VERSION)))
+    totals = update_per_key(periods, "product", ["period", *_TOTALS], _with_periods, _TOTALS).withColumns(
+        {"mean_rating": F.try_divide("star_sum", "rated_count"), "last_review_at": F.timestamp_micros("latest")}
+    )
+    store = upserting_into(table, delete_if=F.col("review_count") == 0)
+    return start_chain(totals, warehouse.checkpoint("product_totals"), store, interval_seconds)
 
 
-def _moved_totals(changes: DataFrame, totals: KeyedTable) -> DataFrame:
-    """The new counters of every product that gained or lost a version."""
+def _period_totals(changes: DataFrame) -> DataFrame:
+    """The present totals of each product's periods that have gained or lost a version."""
 
     def signed(version: str, sign: int) -> Column:
         return F.struct(f"{version}.product", f"{version}.rating", f"{version}.timestamp", F.lit(sign).alias("sign"))
 
+    def times(condition: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.unix_micros("timestamp"))), asc=False)
+
     sign = F.col("sign")
-    moves = changes.select(F.inline(F.array(signed("version", 1), signed("replaced", -1))))
-    moves = moves.where(F.col("product").isNotNull()).select(
-        "product",
-        sign.alias("review_count"),
-        F.when(stars().isNotNull(), sign).alias("rated_count"),
-        (sign * stars()).alias("star_sum"),
-        F.when(sign > 0, F.col("timestamp")).alias("gained_at"),
-        F.when(sign < 0, F.col("timestamp")).alias("lost_at"),
-    )
-    before = totals.read(matching=moves).select("product", *_COUNTERS, "last_review_at")
-    moved = (
-        moves.unionByName(before, allowMissingColumns=True)
-        .groupBy("product")
+    gained, lost = times(sign > 0), times(sign < 0)
+    # Every lost time was gained before. So, latest first, the lists agree up to the latest time that remains.
+    latest_gained = F.slice(gained, 1, F.size(lost) + 1)
+    remaining = F.zip_with(latest_gained, lost, lambda own, gone: F.when(~own.eqNullSafe(gone), own))
+    return (
+        changes.select(F.inline(F.array(signed("new", 1), signed("old", -1))))
+        .where(F.col("product").isNotNull())
+        .groupBy("product", time_slot("timestamp", _PERIOD).alias("period"))
         .agg(
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTERS],
-            *[F.max(name).alias(name) for name in ("last_review_at", "gained_at", "lost_at")],
+            F.sum(sign).alias("review_count"),
+            F.sum(F.when(stars().isNotNull(), sign).otherwise(0)).alias("rated_count"),
+            F.sum(sign * F.coalesce(stars(), F.lit(0))).alias("star_sum"),
+            F.array_max(remaining).alias("latest"),
         )
     )
-    regained = F.coalesce(F.col("gained_at") >= F.col("lost_at"), F.lit(False))
-    return moved.select(
-        "product",
-        *_COUNTERS,
-        F.try_divide("star_sum", "rated_count").alias("mean_rating"),
-        F.greatest("last_review_at", "gained_at").alias("last_review_at"),
-        F.coalesce((F.col("lost_at") >= F.col("last_review_at")) & ~regained, F.lit(False)).alias("lost_latest"),
-    )
 
 
-def _with_last_review(moved: DataFrame, versions: KeyedTable) -> DataFrame:
-    """A maximum cannot be moved back, so look it up again for the rare product whose latest review left it."""
-    bereft = moved.where("lost_latest").select("product")
-    if bereft.isEmpty():
-        return moved
-    ever_named = having_key_in(versions.changes.read().select("review_id", "version.product"), bereft, ["product"])
-    remaining = versions.read(matching=ever_named).select("version.*")
-    latest = remaining.groupBy("product").agg(F.max("timestamp").alias("latest_remaining"))
-    corrected = F.when(F.col("lost_latest"), F.col("latest_remaining")).otherwise(F.col("last_review_at"))
-    return lookup(moved, latest, ["product"], "left").withColumn("last_review_at", corrected)
+def _with_periods(periods: list[Numbers] | None, changed: list[Numbers]) -> tuple[list[Numbers], list[Numbers]]:
+    """A product's periods with the ``changed`` ones put in, and its totals if they are not what they were."""
+    periods = periods or []
+    by_number = {number: totals for number, *totals in (*periods, *changed)}
+    present = [[number, *totals] for number, totals in by_number.items() if totals[0]]
+    before, after = _added_up(periods), _added_up(present)
+    return present, [] if after == before else [after]
+
+
+def _added_up(periods: list[Numbers]) -> Numbers:
+    _, *counters, times = zip(*periods) if periods else [()] * (1 + len(_TOTALS))
+    return [*map(sum, counters), max((time for time in times if time is not None), default=None)]
 
 
 def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's count and star average over current versions, after streaming the whole feature table."""
     warehouse = scratch_warehouse(spark, data_dir)
     start_product_totals(warehouse, stream_table(spark, data_dir, "reviews_for_ml")).awaitTermination()
-    return warehouse.read("product_totals").drop("star_sum")
+    return warehouse.read("product_totals")

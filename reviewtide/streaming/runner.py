@@ -14,13 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewtide.session import default_settings
 from reviewtide.sources.folders import Folder
-from reviewtide.sources.tables import KeyedTable, Table
+from reviewtide.sources.keyed_tables import KeyedTable
+from reviewtide.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 MAX_ATTEMPTS = 5
 RESTART_PAUSE_SECONDS = 60
 
+# Dates are closed once a night, and a stream on a dated table stops listing them at its next start.
+RENEW_SECONDS = 24 * 3600
+
 # Rows count however late they come, so state is kept for good. It belongs on disk, not on the heap.
 # A cached batch is read once or twice and dropped, which does not repay compressing it.
 _QUERY_SETTINGS = {
@@ -31,6 +35,11 @@ _QUERY_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
+
+# Spark refuses a stateful step after another in update mode, for two reasons: a watermark might drop the rows that
+# the first passes on, and the second might take an updated row for an additional one. The steps of ``state`` have
+# no watermark, and pass on changes that are meant to be taken just so.
+_CHAIN_SETTINGS = {"spark.sql.streaming.unsupportedOperationCheck": "false"}
 _POLL_SECONDS = 1
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -66,6 +75,14 @@ def start_query(
         return writer.option("checkpointLocation", checkpoint.path).start()
 
 
+def start_chain(
+    stream: DataFrame, checkpoint: Folder, handle: BatchHandler, interval_seconds: float | None = None
+) -> StreamingQuery:
+    """Like ``start_query``, for several steps of ``state`` in a row. They share one checkpoint and commit together."""
+    with default_settings(stream.sparkSession, _CHAIN_SETTINGS):
+        return start_query(stream, checkpoint, handle, interval_seconds, "update")
+
+
 def _rebuild_state(rows: DataFrame) -> None:
     """Run a replayed batch without storing it. A stateful query saves its state only as its rows are read."""
     rows.write.format("noop").mode("append").save()
@@ -82,13 +99,11 @@ def appending_to(table: Table) -> BatchHandler:
 
 
 def upserting_into(table: KeyedTable, delete_if: Column | None = None) -> BatchHandler:
-    """A handler that stores the changed groups of a streaming aggregation in update mode."""
+    """A handler that stores the changed rows of a stateful query in update mode."""
 
     def handle(rows: DataFrame, batch: str) -> None:
-        if table.has_batch(batch):
+        if not table.upsert(rows, batch, delete_if):
             _rebuild_state(rows)
-        else:
-            table.upsert(rows, batch, delete_if)
 
     return handle
 
@@ -97,14 +112,15 @@ def supervise(
     *starters: Callable[[], StreamingQuery],
     max_attempts: int = MAX_ATTEMPTS,
     pause_seconds: float = RESTART_PAUSE_SECONDS,
+    renew_seconds: float | None = None,
 ) -> None:
     """Start each query and wait until all have ended.
 
     A query that fails, or fails to start, is started again from its saved progress while the others keep
     running. When one has failed ``max_attempts`` times without progress in between, or on an interrupt, all
-    are stopped and the error is raised.
+    are stopped and the error is raised. A query that has run for ``renew_seconds`` is stopped and started anew.
     """
-    running, failures = {}, Counter()
+    running, started_at, failures = {}, {}, Counter()
 
     def pause_after(start: Callable[[], StreamingQuery], error: Exception) -> None:
         failures[start] += 1
@@ -116,7 +132,7 @@ def supervise(
     def launch(start: Callable[[], StreamingQuery]) -> None:
         while start not in running:
             try:
-                running[start] = start()
+                running[start], started_at[start] = start(), time.monotonic()
             except (OSError, Py4JJavaError, PySparkException) as error:
                 pause_after(start, error)
 
@@ -128,6 +144,9 @@ def supervise(
                 try:
                     if query.awaitTermination(_POLL_SECONDS):
                         del running[start]
+                    elif renew_seconds and time.monotonic() - started_at[start] > renew_seconds:
+                        running.pop(start).stop()
+                        launch(start)
                 except StreamingQueryException as error:
                     if running.pop(start).lastProgress:
                         failures[start] = 0

@@ -1,32 +1,41 @@
 """Each user's reviews grouped into sittings as they arrive, to expose accounts that post in bulk.
 
-Spark's session windows need a watermark, which would drop late rows, and would gather a busy account's
-rows in one task. Here time is cut into slots as long as the gap that ends a session. All of a user's
-rows in one slot belong to one session, so sessions are found from at most 48 rows per user and day,
-however many reviews those hold.
-
-A session is never counted again, so one that goes on for ever costs no more than a new one. Its counts move by
-what a batch adds: the new rows, and those of smaller sessions that they join to it. Whether a review or product
-is new to the session is looked up among the marks that all earlier rows have left.
+Spark's session windows need a watermark, which would drop late rows, and would gather a busy account's rows in
+one task. Here time is cut into slots as long as the gap that ends a session, so that all of a user's rows in one
+slot belong to one session.
+
+A late row can join two sessions, and their distinct reviews and products must then not count twice. So each slot
+in which a user has a value counts one, and each *link* from such a slot to the next takes one off, but only once
+both lie in the same session. Spark's state store keeps the slots of each user and value, and each user's sessions
+with the links that span two of them. No entry holds a user's rows or values, so a session that goes on for ever
+costs no more than a new one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import sys
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewtide.functions.times import MINUTE, time_slot
-from reviewtide.operators.joins import lookup, narrowed_to, sliced_lookup
-from reviewtide.operators.layout import cached
 from reviewtide.schemas import BIGINT, STRING, TIMESTAMP, columns
 from reviewtide.sources.datasets import scratch_warehouse, stream_table
 from reviewtide.sources.warehouse import Warehouse
-from reviewtide.streaming.runner import start_query
+from reviewtide.streaming.runner import start_chain, upserting_into
+from reviewtide.streaming.state import Numbers, first_sightings, growing_sets, update_per_key
+
+# Executors get this module's code with each task and need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SESSION_GAP = 30 * MINUTE
 
-USER_ACTIVITY = columns(username=STRING, slot=BIGINT, timestamp=TIMESTAMP, review_id=STRING, product=STRING)
 USER_SESSIONS = columns(
     username=STRING,
     session_start=TIMESTAMP,
@@ -35,114 +44,99 @@ USER_SESSIONS = columns(
     review_count=BIGINT,
     product_count=BIGINT,
 )
-USER_MARKS = columns(mark=BIGINT, username=STRING, counter=STRING, value=STRING, slot=BIGINT)
-
-_SESSION = ["username", "session_start", "session_end"]
-_MARK = ["mark", "username", "counter", "value"]
 
 # The counts of distinct values, and the column that each counts.
 _COUNTED = {"review_count": "review_id", "product_count": "product"}
+_COUNTERS = ("row_count", *_COUNTED)
+
+# A move adds to the counters of the session that holds both its slots. One for new rows also has their times.
+_SLOTS = ("from_slot", "to_slot")
+_MOVED = {"session_start": "min", "session_end": "max"} | dict.fromkeys(_COUNTERS, "sum")
 
 
 def start_user_sessions(
     warehouse: Warehouse, features: DataFrame, interval_seconds: float | None = None
 ) -> StreamingQuery:
     """Keep ``user_sessions``. A late row joins its session however late it comes, and may merge two."""
-    activity = warehouse.table("user_activity", USER_ACTIVITY, sorted_by=["username", "slot"])
-    marks = warehouse.table("user_marks", USER_MARKS, sorted_by=["mark"])
-    sessions = warehouse.keyed_table("user_sessions", USER_SESSIONS, ["username", "session_start"])
-
-    def update(rows: DataFrame, batch: str) -> None:
-        activity.append(rows, batch)
-        arrived = activity.read_batch(batch)
-        if not sessions.has_batch(batch):
-            with cached(_touched_sessions(arrived, sessions.read(matching=arrived))) as touched:
-                absorbed = touched.select("username", F.explode("absorbed_starts").alias("session_start"))
-                counted = _counted(touched, arrived, activity.read(), None if marks.is_new() else marks.read())
-                changes = counted.unionByName(absorbed, allowMissingColumns=True).repartitionByRange(*_SESSION)
-                sessions.upsert(changes, batch, delete_if=F.col("session_end").isNull())
-        marks.append(_marks(arrived, "slot").repartitionByRange("mark", "slot"), batch)
-
+    table = warehouse.keyed_table("user_sessions", USER_SESSIONS, ["username", "session_start"])
     usable = features.where(F.col("username").isNotNull() & F.col("timestamp").isNotNull())
-    slotted = usable.withColumn("slot", time_slot("timestamp", SESSION_GAP)).select(*USER_ACTIVITY.names)
-    return start_query(slotted, warehouse.checkpoint("user_sessions"), update, interval_seconds)
+    slotted = usable.withColumn("slot", time_slot("timestamp", SESSION_GAP))
+    moves = _row_moves(slotted).unionByName(_value_moves(slotted), allowMissingColumns=True).fillna(0, list(_COUNTERS))
+    moves = moves.mapInArrow(_summed, moves.schema)
 
+    sessions = update_per_key(moves, "username", [*_SLOTS, *_MOVED], _with_moves, list(_MOVED))
+    sessions = sessions.withColumns({name: F.timestamp_micros(name) for name in ("session_start", "session_end")})
+    store = upserting_into(table, delete_if=F.col("row_count") == 0)
+    return start_chain(sessions, warehouse.checkpoint("user_sessions"), store, interval_seconds)
 
-def _touched_sessions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each session that has a new row: its bounds and rows, its new slots, and the stored sessions that it absorbs.
 
-    Of those, the one with the most rows is its ``base``, and the others are ``lesser``.
-    """
-    new_spans = arrived.groupBy("username", "slot").agg(
-        F.min("timestamp").alias("session_start"),
-        F.max("timestamp").alias("session_end"),
-        F.count("*").alias("row_count"),
-    )
-    part = F.struct("row_count", "session_start", "session_end", *_COUNTED).alias("part")
-    spans = new_spans.unionByName(stored.select(*_SESSION, "row_count", part), allowMissingColumns=True)
-
-    in_time_order = Window.partitionBy("username").orderBy("session_start", "slot")
-    reached = F.max("session_end").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.unix_micros("session_start") - F.unix_micros(reached) > SESSION_GAP
-    parts = F.col("parts")
-    return (
-        spans.withColumn("opens", opens)
-        .withColumn("session", F.count_if("opens").over(in_time_order))
-        .groupBy("username", "session")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("row_count").alias("row_count"),
-            F.collect_list("slot").alias("new_slots"),
-            F.sort_array(F.collect_list("part"), asc=False).alias("parts"),
-        )
-        .where(F.size("new_slots") > 0)
-        .select(
-            *_SESSION,
-            "row_count",
-            "new_slots",
-            F.get(parts, 0).alias("base"),
-            F.slice(parts, 2, F.size(parts)).alias("lesser"),
-            F.array_except(parts["session_start"], F.array("session_start")).alias("absorbed_starts"),
-        )
-    )
+def _row_moves(rows: DataFrame) -> DataFrame:
+    times = [F.unix_micros("timestamp").alias(name) for name in ("session_start", "session_end")]
+    slots = [F.col("slot").alias(name) for name in _SLOTS]
+    return rows.select("username", *slots, *times, F.lit(1).cast("long").alias("row_count"))
+
+
+def _value_moves(rows: DataFrame) -> DataFrame:
+    """For each value that a user has in a new slot: one for that slot, the new links, and the old ones undone."""
 
+    def move(first: Column, last: Column, amount: int) -> Column:
+        return F.struct(first.alias("from_slot"), last.alias("to_slot"), F.lit(amount).cast("long").alias("amount"))
+
+    def links(slots: Column, amount: int) -> Column:
+        count = F.greatest(F.size(slots) - 1, F.lit(0))
+        heads, tails = (F.slice(F.sort_array(slots), start, count) for start in (1, 2))
+        return F.zip_with(heads, tails, lambda first, last: move(first, last, amount))
 
-def _marks(rows: DataFrame, *kept: str) -> DataFrame:
-    """The distinct reviews and products of each user and the ``kept`` columns, under a hash to look them up by."""
     values = [F.struct(F.lit(name).alias("counter"), F.col(column).alias("value")) for name, column in _COUNTED.items()]
-    marks = rows.select("username", *kept, F.inline(F.array(*values))).where(F.col("value").isNotNull())
-    return marks.distinct().withColumn("mark", F.xxhash64("username", "counter", "value"))
-
-
-def _counted(sessions: DataFrame, arrived: DataFrame, activity: DataFrame, marks: DataFrame | None) -> DataFrame:
-    """The sessions with their counts: those of the base, and one more for each value that the base lacks."""
-    session = ["username", "session_start"]
-    base_slots = [time_slot(f"base.session_{end}", SESSION_GAP).alias(f"base_{end}") for end in ("start", "end")]
-    about = sessions.select(*session, *base_slots, "new_slots", "lesser")
-    place = [*session, "base_start", "base_end"]
-    added = sliced_lookup(arrived, about.select(*place, F.explode("new_slots").alias("slot")), ["username", "slot"])
-
-    if marks is not None:
-        # No slot inside a session is empty, so there are no more slots to list than rows to read.
-        ends = [time_slot(f"part.session_{end}", SESSION_GAP) for end in ("start", "end")]
-        lesser = about.withColumn("part", F.explode("lesser"))
-        lesser = lesser.select(*place, F.explode(F.sequence(*ends)).alias("slot"))
-        first, last = lesser.agg(F.min("slot"), F.max("slot")).first()
-        if first is not None:
-            near = narrowed_to(activity.where(F.col("slot").between(first, last)), lesser, "username")
-            added = added.unionByName(sliced_lookup(near, lesser, ["username", "slot"]))
-    values = _marks(added, *place[1:])
-
-    if marks is not None:
-        asked = values.where(F.col("base_start").isNotNull())
-        earlier = narrowed_to(marks, asked, "mark").join(asked, _MARK)
-        in_base = earlier.where(F.col("slot").between(F.col("base_start"), F.col("base_end")))
-        values = values.join(in_base.select(*_MARK, "session_start").distinct(), [*_MARK, "session_start"], "left_anti")
-
-    gains = values.groupBy(*session).agg(*[F.count_if(F.col("counter") == name).alias(name) for name in _COUNTED])
-    counts = {name: F.coalesce(f"base.{name}", F.lit(0)) + F.coalesce(name, F.lit(0)) for name in _COUNTED}
-    return lookup(sessions, gains, session, "left").withColumns(counts).select(*USER_SESSIONS.names)
+    sighted = first_sightings(rows.select("username", F.inline(F.array(*values)), "slot").dropna())
+    sets = growing_sets(sighted, ["username", "counter", "value"], F.col("slot"))
+
+    # The links that end before the first new slot stay as they are.
+    known, added, first_new = F.col("known"), F.col("added"), F.col("first_new")
+    sets = (
+        sets.withColumn("first_new", F.array_min(added))
+        .withColumn("since", F.coalesce(F.array_max(F.filter(known, lambda slot: slot < first_new)), first_new))
+        .select("username", "counter", known, added, F.explode(F.array("since")).alias("since"))
+        .withColumn("known", F.filter(known, lambda slot: slot >= F.col("since")))
+    )
+    gains = F.transform(added, lambda slot: move(slot, slot, 1))
+    moved = F.inline(F.concat(gains, links(F.concat(known, added), -1), links(known, 1)))
+    counters = [F.when(F.col("counter") == name, F.col("amount")).alias(name) for name in _COUNTED]
+    return sets.select("username", "counter", moved).select("username", *_SLOTS, *counters)
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up a task's moves ahead of the shuffle, so that a busy account's state gets a few and not one per row."""
+    names = {f"{name}_{function}": name for name, function in _MOVED.items()}
+    for batch in batches:
+        groups = pa.table(batch).group_by(["username", *_SLOTS], use_threads=False)
+        sums = groups.aggregate(list(_MOVED.items())).rename_columns(names)
+        yield from sums.select(batch.schema.names).to_batches()
+
+
+def _with_moves(state: list[list[Numbers]] | None, moves: list[Numbers]) -> tuple[list[list[Numbers]], list[Numbers]]:
+    """A user's sessions and waiting links after ``moves``, and the sessions that changed. One that is gone is empty."""
+    before, waiting = state or ([], [])
+    nothing = [0] * len(_COUNTERS)
+    bounds: list[Numbers] = []
+    for start, end in sorted([*(session[:2] for session in before), *(move[2:4] for move in moves if move[4])]):
+        if bounds and start - bounds[-1][1] <= SESSION_GAP:
+            bounds[-1][1] = max(bounds[-1][1], end)
+        else:
+            bounds.append([start, end])
+
+    openings = [start // SESSION_GAP for start, _ in bounds]
+    counted = [[start // SESSION_GAP] * 2 + counts for start, _, *counts in before]
+    sums = defaultdict(lambda: nothing)
+    for first, last, *counts in (*counted, *waiting, *(move[:2] + move[4:] for move in moves)):
+        between = openings[bisect_right(openings, first) - 1], openings[bisect_right(openings, last) - 1]
+        sums[between] = [total + count for total, count in zip(sums[between], counts)]
+
+    after = [own + sums.pop((opening, opening)) for own, opening in zip(bounds, openings)]
+    unmatched = {session[0]: session for session in before}
+    changed = [session for session in after if unmatched.pop(session[0], None) != session]
+    still_waiting = [[*between, *counts] for between, counts in sums.items() if any(counts)]
+    return [after, still_waiting], changed + [[start, start, *nothing] for start in unmatched]
 
 
 def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import os
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -19,20 +21,28 @@ from pyspark.sql.types import StructType
 from reviewtide.models.linear import LinearModel
 from reviewtide.operators.layout import local_frame
 from reviewtide.schemas import MESSAGES, WEIGHTS
+from reviewtide.sources.warehouse import Warehouse
 
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
-def write_rows(path: Path, rows: Iterable[Mapping], schema: StructType) -> str:
+def write_rows(path: Path, rows: Iterable[Mapping], schema: StructType, dated: int | None = None) -> str:
     """Write one Parquet file. It gets its name last, so that a running stream never sees half of it."""
     path.parent.mkdir(parents=True, exist_ok=True)
     hidden = path.with_name(f"_{path.name}")
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), hidden)
+    if dated is not None:
+        os.utime(hidden, (dated + 1, dated + 1))
     return str(hidden.rename(path))
 
 
+def reopened(warehouse: Warehouse, suffix: str) -> Warehouse:
+    """The same folder as a later process sees it, under a namespace of which the catalog knows nothing."""
+    return Warehouse(warehouse.spark, warehouse.root.path, f"{warehouse.namespace}_{suffix}")
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times in UTC."""
     return frame.toArrow().to_pylist()
@@ -133,6 +143,34 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def files_read(frame: DataFrame) -> int:
+    """Run ``frame``, which has no shuffle, and count the files that its scans were given."""
+    run = frame.select("*")
+    run.collect()
+    scans = run._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numFiles").value() for place in range(scans.size()))
+
+
+def rows_read(spark: SparkSession, job_group: str) -> int:
+    """How many rows the jobs of a group have read from files."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(job_group))
+    # A long session forgets its skipped stages first, and those read nothing.
+    stages = {stage for info in jobs for stage in info.stageIds if context.statusTracker().getStageInfo(stage)}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return rows_read(spark, group)
+
+
 def model_of(spark: SparkSession, **weights: tuple[float, float, float]) -> LinearModel:
     rows = [dict(zip(WEIGHTS.names, [feature, *map(float, values)])) for feature, values in weights.items()]
     return LinearModel(local_frame(spark, rows, WEIGHTS))

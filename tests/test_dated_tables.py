@@ -1,5 +1,9 @@
+import json
+import os
 import shutil
+import time
 from datetime import date
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
@@ -8,20 +12,29 @@ from reviewtide.cli import main
 from reviewtide.operators.layout import local_frame
 from reviewtide.plans.upkeep.nightly import run_upkeep
 from reviewtide.schemas import FEATURES
+from reviewtide.session import map_concurrently
+from reviewtide.sources import dated_tables
+from reviewtide.sources.batched_tables import batch_folder, batches_after
 from reviewtide.sources.datasets import read_table
 from reviewtide.sources.folders import Folder
+from reviewtide.sources.parquet import BatchLimits
 from reviewtide.sources.warehouse import Warehouse
 from reviewtide.streaming.ingest import FEATURE_READER
-from reviewtide.streaming.runner import start_query
-from tests.support import utc
+from reviewtide.streaming.runner import start_query, supervise
+from tests.support import files_read, reopened, utc, write_rows
 
 NAME = "reviews_for_ml"
 
 
+def stored(**days):
+    """Each keyword is a review's id and the day in January on which it was stored."""
+    return [{"review_id": id, "processed_at": day and utc(f"2024-01-{day:02d}T23:30:00")} for id, day in days.items()]
+
+
 def append(warehouse, number, **days):
-    """Store batch ``number`` of one stream: each keyword is a review's id and its day in January."""
-    rows = [{"review_id": id, "processed_at": day and utc(f"2024-01-{day:02d}T23:30:00")} for id, day in days.items()]
-    return warehouse.table(NAME).append(local_frame(warehouse.spark, rows, FEATURES).coalesce(1), f"in-{number:010d}")
+    """Store batch ``number`` of one stream, or a batch without a name."""
+    rows = local_frame(warehouse.spark, stored(**days), FEATURES).coalesce(1)
+    return warehouse.table(NAME).append(rows, None if number is None else f"in-{number:010d}")
 
 
 def ids(rows):
@@ -34,17 +47,36 @@ def assert_holds(warehouse, expected):
     assert ids(read_table(warehouse.spark, warehouse.root.path, NAME)) == expected
 
 
-def newly_streamed(warehouse, reader):
+def matches(spark, pattern):
+    folder = Folder(spark, pattern)
+    return sorted(status.getPath().toString() for status in folder._files.globStatus(folder._path) or [])
+
+
+def catch_up(warehouse, reader, limits=BatchLimits(), batches=None):
+    """The ids that a stream gets, failing after so many ``batches``, and the folders that each trigger lists."""
     seen = []
-    rows, checkpoint = warehouse.stream(NAME, reader), warehouse.checkpoint(reader)
-    start_query(rows, checkpoint, lambda batch, _: seen.extend(ids(batch))).awaitTermination()
-    return "".join(sorted(seen))
 
+    def take(rows, _):
+        if len(seen) == batches:
+            raise OSError("planned failure")
+        seen.append(ids(rows))
+
+    query = start_query(warehouse.stream(NAME, reader, limits), warehouse.checkpoint(reader), take)
+    query.awaitTermination()
+    patterns = [source.description.removeprefix("FileStreamSource[")[:-1] for source in query.lastProgress.sources]
+    return "".join(sorted("".join(seen))), [path for own in patterns for path in matches(warehouse.spark, own)]
+
+
+def newly_streamed(warehouse, reader):
+    return catch_up(warehouse, reader)[0]
 
-def expire(paths):
-    """What a retention job does."""
-    for path in paths:
-        shutil.rmtree(urlparse(path).path)
+
+def within_table(paths):
+    return [path.split("/v000000/")[1] for path in paths]
+
+
+def files_on_disk(warehouse):
+    return set(Path(urlparse(warehouse.root.path).path, NAME).rglob("*.parquet"))
 
 
 def test_finished_dates_are_merged_once_and_late_rows_later(warehouse):
@@ -52,7 +84,7 @@ def test_finished_dates_are_merged_once_and_late_rows_later(warehouse):
     append(warehouse, 1, c=1, d=3, e=None)
     table = warehouse.table(NAME)
     assert table.close_dates(date(2024, 1, 3)) == [date(2024, 1, 1), date(2024, 1, 2)]
-    merged = {path for path in table.read().inputFiles() if "_closings" in path}
+    merged = {path for path in table.read().inputFiles() if "/merges/" in path}
     assert len(merged) == 2 and len(table.read().inputFiles()) == 4
     assert table.close_dates(date(2024, 1, 3)) == table.close_dates(date(2024, 1, 1)) == []
     assert_holds(warehouse, "abcde")
@@ -65,29 +97,152 @@ def test_finished_dates_are_merged_once_and_late_rows_later(warehouse):
     assert_holds(warehouse, "abcdefg")
 
 
-def test_streams_and_replays_outlive_closing_and_retention(spark, warehouse):
+def test_a_filter_on_the_date_reads_only_that_dates_files(spark, warehouse):
+    for number, (first, second, third) in enumerate(["abc", "def", "ghi"]):
+        append(warehouse, number, **{first: 1, second: 2, third: 3})
+
+    def assert_reads(day, expected, files):
+        for rows in (warehouse.read(NAME), spark.table(f"{warehouse.qualified(NAME)}_by_date")):
+            one_day = rows.where(f"stored_date = DATE '2024-01-0{day}'")
+            assert (ids(one_day), files_read(one_day)) == (expected, files)
+
+    assert warehouse.read(NAME).schema == FEATURES and files_read(warehouse.read(NAME)) == 9
+    assert_reads(2, "beh", 3)
+    warehouse.table(NAME).close_dates(date(2024, 1, 3))
+    assert_reads(2, "beh", 1)
+    assert_reads(3, "cfi", 3)
+
+
+def test_nothing_that_a_reader_lists_or_loads_grows_with_closed_batches(spark, tmp_path, warehouse):
+    def after_closing(batches):
+        own = Warehouse(spark, str(tmp_path / str(batches)), f"{warehouse.namespace}_{batches}")
+        for number in range(batches):
+            append(own, number if number % 2 else None, a=1)
+        append(own, batches, b=2)
+        run_upkeep(own, utc("2024-01-02T01:00:00"))
+        (note,) = (tmp_path / str(batches)).rglob("_snapshot.json")
+        entries = {name: len(value) for name, value in json.loads(note.read_text()).items() if name.endswith("s")}
+        by_name = [spark.table(reader.table(NAME).name) for reader in (own, reopened(own, "later"))]
+        assert [rows.count() for rows in by_name] == [batches + 1] * 2
+        return entries, [len(rows.inputFiles()) for rows in (own.read(NAME), *by_name)]
+
+    assert after_closing(2) == after_closing(12) == ({"parts": 2, "writers": 1}, [2, 2, 2])
+
+
+def test_streams_and_replays_outlive_closing_and_retention(warehouse):
+    def upkeep(day, keep=2):
+        """The nightly job runs in a process of its own, and a retention job removes what it lists."""
+        report = run_upkeep(reopened(warehouse, f"night_{day}_{keep}"), utc(f"2024-01-0{day}T01:00:00"), keep)
+        for path in report.superseded:
+            shutil.rmtree(urlparse(path).path)
+        return report
+
     append(warehouse, 0, a=1)
     assert newly_streamed(warehouse, "old") == "a"
     append(warehouse, 1, b=1, c=2)
-    first = run_upkeep(warehouse, utc("2024-01-02T01:00:00"))
+    first = upkeep(2)
     assert first.merged_dates == {NAME: [date(2024, 1, 1)]} and first.superseded == []
     assert newly_streamed(warehouse, "old") == "bc"
     assert newly_streamed(warehouse, "young") == "abc"
 
     append(warehouse, 2, d=2)
-    second = run_upkeep(warehouse, utc("2024-01-03T01:00:00"))
-    merged_first = ["in-0000000000", "in-0000000001/stored_date=2024-01-01"]
-    assert [path.split("/v000000/")[1] for path in second.superseded] == merged_first
-    expire(second.superseded)
+    assert within_table(upkeep(3).superseded) == [batch_folder(1), f"{batch_folder(2)}/stored_date=2024-01-01"]
     assert newly_streamed(warehouse, "old") == newly_streamed(warehouse, "young") == "d"
 
-    expire(warehouse.superseded(keep=1))
-    reopened = Warehouse(spark, warehouse.root.path, f"{warehouse.namespace}_again")
-    assert reopened.table(NAME).batches() == [] and not reopened.table(NAME).is_new()
-    assert not append(reopened, 2, d=2) and append(reopened, 3, e=3)
-    assert_holds(reopened, "abcde")
-    assert newly_streamed(reopened, "old") == "e"
-    assert newly_streamed(reopened, "newest") == "abcde"
+    upkeep(3, keep=1)
+    again = reopened(warehouse, "again")
+    assert again.table(NAME).batches() == [] and not again.table(NAME).is_new()
+    assert not append(again, 2, d=2) and append(again, 3, e=3)
+    assert_holds(again, "abcde")
+    assert newly_streamed(again, "old") == "e"
+    assert newly_streamed(again, "newest") == "abcde"
+
+
+def test_a_trigger_lists_only_the_open_dates(warehouse, tmp_path):
+    warehouse.adopt(NAME, write_rows(tmp_path / "the past" / "rows.parquet", stored(h=1), FEATURES))
+    expected = "h"
+    for day in range(1, 4):
+        for number in range(3):
+            append(warehouse, 3 * day + number, a=day)
+        streamed, listed = catch_up(warehouse, "daily")
+        assert streamed == f"aaa{expected}" and len(listed) == len(streamed)
+        run_upkeep(reopened(warehouse, f"night_{day}"), utc(f"2024-01-0{day + 1}T01:00:00"))
+        warehouse, expected = reopened(warehouse, f"day_{day}"), ""
+    assert len(warehouse.table(NAME).batches()) == 9
+
+
+def test_a_stream_that_is_behind_keeps_its_batches_and_misses_none(warehouse):
+    for number, name in enumerate("abc"):
+        append(warehouse, number, **{name: 1})
+    with pytest.raises(Exception, match="planned failure"):
+        catch_up(warehouse, "slow", BatchLimits(max_files=1), batches=1)
+    run_upkeep(warehouse, utc("2024-01-02T01:00:00"), keep=1)
+    assert warehouse.table(NAME).batches() == [batch_folder(2), batch_folder(3)]
+
+    append(warehouse, 3, d=1)
+    assert newly_streamed(warehouse, "slow") == "bcd"
+    assert run_upkeep(warehouse, utc("2024-01-02T01:00:00"), keep=1).superseded == []
+    assert warehouse.table(NAME).batches() == [] and len(files_on_disk(warehouse)) == 2
+    assert newly_streamed(warehouse, "slow") == ""
+    assert_holds(warehouse, "abcd")
+
+
+def test_a_stream_forgets_old_files_and_still_gets_a_slowly_written_batch(warehouse, monkeypatch):
+    monkeypatch.setattr(dated_tables, "_REMEMBERED_SECONDS", 0)
+    append(warehouse, 0, a=1)
+    append(warehouse, 1, b=1)
+    assert newly_streamed(warehouse, "forgetful") == "ab"
+    touch_files = Folder.touch_files
+
+    def written_long_ago(folder):
+        for path in Path(urlparse(folder.path).path).rglob("*.parquet"):
+            os.utime(path, (0, 0))
+        touch_files(folder)
+
+    monkeypatch.setattr(Folder, "touch_files", written_long_ago)
+    append(warehouse, 2, c=1)
+    assert newly_streamed(warehouse, "forgetful") == "c"
+
+
+def test_a_following_stream_is_renewed_and_sees_each_row_once(warehouse):
+    seen, starts = {}, []
+
+    def start():
+        starts.append(time.monotonic())
+        append(warehouse, len(starts), **{"xyz"[len(starts) - 1]: len(starts)})
+        run_upkeep(warehouse, utc(f"2024-01-0{len(starts)}T01:00:00"), keep=1)
+        rows, checkpoint = warehouse.stream(NAME, "renewed"), warehouse.checkpoint("renewed")
+        interval = 0.1 if len(starts) < 3 else None
+        return start_query(rows, checkpoint, lambda own, batch: seen.update({batch: ids(own)}), interval)
+
+    supervise(start, renew_seconds=4)
+    assert len(starts) == 3 and "".join(sorted("".join(seen.values()))) == "xyz"
+
+
+@pytest.mark.parametrize("number", [0, 9, 998, 999, 1_000, 19_999, 123_456])
+def test_the_patterns_match_all_later_batches_and_no_others(spark, tmp_path, number):
+    numbers = sorted({1, 10, 100, 999, 1_000, 1_001, 20_000, 123_460, 9_876_543_210, number + 1, number or 1})
+    for own in numbers:
+        (tmp_path / batch_folder(own)).mkdir(parents=True)
+    found = matches(spark, f"{tmp_path}/{{{','.join(batches_after(number))}}}")
+    assert found == [f"file:{tmp_path}/{batch_folder(own)}" for own in numbers if own > number]
+
+
+def test_writers_that_publish_at_once_each_get_a_number(spark, warehouse):
+    writers = {name: reopened(warehouse, name) for name in "abcd"}
+    map_concurrently(spark, lambda name: [append(writers[name], None, **{name: 1}) for _ in range(2)], writers)
+    assert warehouse.table(NAME).batches() == [batch_folder(number) for number in range(1, 9)]
+    assert_holds(warehouse, "aabbccdd")
+
+
+def test_a_writer_removes_its_own_merged_batches_and_no_others(warehouse):
+    append(reopened(warehouse, "other"), None, a=1)
+    append(warehouse, 0, b=1)
+    for day in (2, 3):
+        assert len(run_upkeep(reopened(warehouse, f"night_{day}"), utc(f"2024-01-0{day}")).superseded) == 2 * (day - 2)
+        append(warehouse, day, c=day)
+    assert warehouse.table(NAME).batches() == [batch_folder(number) for number in (1, 3, 4)]
+    assert_holds(warehouse, "abcc")
 
 
 def test_a_failed_closing_changes_nothing(warehouse, monkeypatch):
@@ -110,12 +265,12 @@ def test_a_batch_that_arrives_during_a_closing_stays(warehouse, monkeypatch):
     write_note = Folder.write_note
 
     def append_first(*arguments):
-        append(warehouse, 1, b=1)
+        append(warehouse, None, b=1)
         write_note(*arguments)
 
     monkeypatch.setattr(Folder, "write_note", append_first)
     warehouse.table(NAME).close_dates(date(2024, 1, 2))
-    assert [path.rpartition("/")[2] for path in warehouse.superseded(keep=1)] == ["in-0000000000"]
+    assert within_table(warehouse.superseded(keep=1)) == [batch_folder(1)]
     assert_holds(warehouse, "ab")
 
 
@@ -123,15 +278,16 @@ def test_merging_keeps_columns_that_only_the_writer_knows(spark, warehouse):
     schema = FEATURE_READER.keeping_position().schema
     rows = local_frame(spark, [{"review_id": "a", "msg_offset": 7, "processed_at": utc("2024-01-01T00:00:00")}], schema)
     warehouse.table(NAME, schema).append(rows)
-    run_upkeep(Warehouse(spark, warehouse.root.path, f"{warehouse.namespace}_nightly"), utc("2024-01-02T00:00:00"))
-    expire(warehouse.superseded(keep=1))
+    run_upkeep(reopened(warehouse, "nightly"), utc("2024-01-02T00:00:00"))
+    assert warehouse.free(keep=1) == [] and warehouse.table(NAME).batches() == []
     assert [row.msg_offset for row in warehouse.read(NAME).collect()] == [7]
 
 
 def test_the_command_takes_a_clock_and_prints_what_may_go(spark, warehouse, capsys):
     append(warehouse, 0, a=1)
     append(warehouse, 1, b=2)
+    before = files_on_disk(warehouse)
     where = ["--warehouse", warehouse.root.path, "--namespace", warehouse.namespace]
     main(["upkeep", *where, "--now", "2024-01-03T01:00:00+02:00", "--keep", "1"], spark)
-    assert [path.rpartition("/")[2] for path in capsys.readouterr().out.split()] == ["in-0000000000"]
+    assert within_table(capsys.readouterr().out.split()) == [batch_folder(1)] and before < files_on_disk(warehouse)
     assert_holds(warehouse, "ab")

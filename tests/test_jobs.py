@@ -11,7 +11,7 @@ from reviewtide.plans.upkeep import compaction, daily, repair
 from reviewtide.schemas import FEATURES, PREDICTIONS, SCORED
 from reviewtide.sources.datasets import read_table, recorded_topic, scratch_warehouse
 from reviewtide.stated_sql import stated_sql
-from tests.support import FailingOnce, assert_same_rows, model_of, rows_of, run_sql, utc
+from tests.support import FailingOnce, assert_same_rows, model_of, rows_of, rows_read_by, run_sql, utc
 
 
 def add_features(warehouse, *rows: dict) -> None:
@@ -159,7 +159,7 @@ def test_a_summary_merge_writes_only_touched_groups_and_can_be_repeated(spark, w
 
     summary = {row.review_date.day: tuple(row[2:]) for row in daily.summary_after(warehouse, "later").collect()}
     assert summary == {1: (2, 1, 3.0, "restated"), 2: (1, 0, 2.0, "unchanged"), 9: (1, 1, None, "new")}
-    assert warehouse.opened["daily_summary"].changes.read().count() == 2 + 2
+    assert warehouse.opened["daily_summary"].changes().count() == 2 + 2
 
     before = rows_of(warehouse.read("daily_summary"))
     warehouse.opened["daily_summary"].compact()
@@ -173,3 +173,27 @@ def test_the_summary_counts_each_row_once_whatever_its_storage_time(warehouse):
         daily.update_daily_summary(warehouse)
     daily.update_daily_summary(warehouse)
     assert [(row.review_count, row.star_sum) for row in warehouse.read("daily_summary").collect()] == [(3, 12)]
+
+
+def test_merging_one_day_reads_as_much_after_ten_times_the_history(spark, warehouse):
+    def stored_days(first, last):
+        time = F.timestamp_seconds(F.col("id") * 864)
+        rows = spark.range(100 * first, 100 * last, 1, 1).select(time.alias("timestamp"), time.alias("processed_at"))
+        rows = rows.unionByName(local_frame(spark, [], FEATURES), allowMissingColumns=True)
+        return warehouse.table("reviews_for_ml").append_and_read(rows)
+
+    def merged(arrived, batch):
+        features = warehouse.read("reviews_for_ml")
+        return rows_read_by(spark, lambda: daily.merge_into_summary(warehouse, arrived, features, batch))
+
+    stored_days(0, 4)
+    early = merged(stored_days(4, 5), "early")
+    stored_days(5, 49)
+    assert 100 <= early <= merged(stored_days(49, 50), "late") <= early + 1 < 400
+
+
+def test_a_merge_of_very_many_scattered_dates_counts_only_those(spark, warehouse):
+    rows = spark.range(-300, 300).select(F.timestamp_seconds(F.col("id") * 86_400).alias("timestamp"), "id")
+    rows = rows.unionByName(local_frame(spark, [], FEATURES), allowMissingColumns=True)
+    daily.merge_into_summary(warehouse, rows.where("id % 3 = 0"), rows, "scattered")
+    assert warehouse.read("daily_summary").count() == 200

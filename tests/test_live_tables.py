@@ -13,6 +13,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from reviewtide.plans.upkeep.nightly import run_upkeep
 from reviewtide.schemas import FEATURES, TABLES
 from reviewtide.sources.datasets import recorded_topic, stream_table
 from reviewtide.sources.warehouse import Warehouse
@@ -20,7 +21,7 @@ from reviewtide.stated_sql import stated_sql
 from reviewtide.streaming import periods, prediction_wait, product_totals, sessions, topic_jobs
 from reviewtide.streaming.runner import supervise
 from tests.awkward_data import awkward_tables
-from tests.support import FailingOnce, assert_same_rows, rows_of, run_sql, utc, write_rows
+from tests.support import FailingOnce, assert_same_rows, rows_of, rows_read, run_sql, utc, write_rows
 
 PORTIONS = 3
 
@@ -71,15 +72,14 @@ def test_table_is_current_after_every_batch(spark, warehouse, tmp_path, live, mo
             write_rows(data / f"{name}.parquet" / f"{portion}.parquet", tables[name][portion::PORTIONS], TABLES[name])
         supervise(start, max_attempts=2 if portion == 1 else 1, pause_seconds=0)
         expected = run_sql(stated_sql(live.sql), str(data))
-        assert_same_rows(warehouse.read(live.name).drop("star_sum"), expected)
+        assert_same_rows(warehouse.read(live.name), expected)
 
-        table = warehouse.opened[live.name]
         if portion == 0:
-            failure = FailingOnce(getattr(table, "changes", table), "append", moment)
-            for opened in warehouse.opened.values():
-                opened.compact_after = 1
+            failure = FailingOnce(warehouse.opened[live.name], "append", moment)
+        if portion == 1:
+            run_upkeep(warehouse, keep=1)
     assert failure.happened and expected
-    assert_same_rows(spark.table(warehouse.qualified(live.name)).drop("star_sum"), expected)
+    assert_same_rows(spark.table(warehouse.qualified(live.name)), expected)
 
 
 @pytest.fixture
@@ -143,30 +143,45 @@ def test_a_limit_on_lateness_lets_old_hours_go(feed):
     assert counts == {10: 1, 20: 2}
 
 
-def test_a_small_batch_reads_about_as_much_after_ten_times_the_history(spark, tmp_path):
-    def reviews(numbers):
-        """One user in ten never pauses, and the others write once each, over sixty days."""
-        return numbers.select(
-            F.md5(F.col("id").cast("string")).alias("review_id"),
-            F.when(F.col("id") % 10 == 0, "guest").otherwise(F.col("id").cast("string")).alias("username"),
-            (F.col("id") % 50).cast("string").alias("product"),
-            F.timestamp_seconds(F.col("id") * 1_000 % 5_184_000 + F.col("id") % 7).alias("timestamp"),
+STATEFUL = [live for live in LIVE_TABLES if live.name in ("product_totals", "user_sessions", "prediction_waits")]
+
+
+@pytest.mark.parametrize("live", STATEFUL, ids=lambda live: live.name)
+def test_a_batch_of_ten_thousand_keys_costs_about_as_much_after_ten_times_the_history(spark, tmp_path, live):
+    def write(data, numbers):
+        """A review every five seconds. A third are by one user who never pauses, and a third are of one product."""
+        number = F.col("id")
+        time = F.timestamp_seconds(5 * number)
+        reviews = numbers.select(
+            F.md5(number.cast("string")).alias("review_id"),
+            F.when(number % 3 == 0, "guest").otherwise((number / 200).cast("int").cast("string")).alias("username"),
+            F.when(number % 3 == 1, "Inn").otherwise((number % 50).cast("string")).alias("product"),
+            *[time.alias(name) for name in ("timestamp", "processed_at", "predicted_at")],
+            F.lit("neutral").alias("predicted_sentiment_bias"),
         )
+        for name in live.sources:
+            reviews.write.mode("append").parquet(str(data / f"{name}.parquet"))
 
-    def rows_read(job, history):
-        data = tmp_path / f"{job.__name__}-{history}"
+    def cost(history):
+        """The rows read from files, the entries of state that were written, and the rows added to the table."""
+        data = tmp_path / str(history)
         warehouse = Warehouse(spark, str(data / "warehouse"), f"test_{uuid.uuid4().hex}")
-        for numbers in (spark.range(0, history, 1, 1), spark.range(10_000_000, 10_000_002, 1, 1)):
-            reviews(numbers).write.mode("append").parquet(str(data / "reviews_for_ml.parquet"))
-            query = job(warehouse, stream_table(spark, str(data), "reviews_for_ml"))
+        for numbers in (spark.range(history), spark.range(history - 1_000, history + 9_000)):
+            write(data, numbers)
+            query = live.start(warehouse, *[stream_table(spark, str(data), name) for name in live.sources])
             query.awaitTermination()
-        context = spark.sparkContext
-        context._jsc.sc().listenerBus().waitUntilEmpty()
-        jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(query.runId))
-        # A long session forgets its skipped stages first, and those read nothing.
-        stages = {stage for info in jobs for stage in info.stageIds if context.statusTracker().getStageInfo(stage)}
-        return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
-
-    for job in (sessions.start_user_sessions, product_totals.start_product_totals):
-        small, large = rows_read(job, 15_000), rows_read(job, 150_000)
-        assert 0 < large < min(3 * small + 2_000, 15_000)
+        assert list(warehouse.opened) == [live.name]
+        added = warehouse.opened[live.name].changes().where("_sequence = 2").count()
+        touched = sum(step.numRowsUpdated for step in query.lastProgress.stateOperators)
+        return rows_read(spark, query.runId), touched, added
+
+    small, large = cost(10_000), cost(100_000)
+    assert all(0 < after <= 1.1 * before for before, after in zip(small, large))
+    assert large[0] <= 20_000 and large[2] <= 9_000
+
+
+def test_rows_that_change_nothing_write_nothing(feed, warehouse):
+    run = partial(feed, product_totals.start_product_totals, "product_totals")
+    run(written("10:00"))
+    assert len(run(written("10:00"), written("09:00", product="Hut"))) == 1
+    assert warehouse.opened["product_totals"].changes().count() == 1

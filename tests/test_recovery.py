@@ -7,16 +7,10 @@ from reviewtide.plans.lifecycle.provisioning import inventory, provision, provis
 from reviewtide.plans.upkeep.quarantine import replay_rejected
 from reviewtide.schemas import MESSAGES, REJECTED_MESSAGES, SCORED
 from reviewtide.sources.topics import FolderTopic
-from reviewtide.sources.warehouse import Warehouse
 from reviewtide.streaming import ingest
 from reviewtide.streaming.runner import supervise
 from reviewtide.streaming.topic_jobs import start_traffic_log
-from tests.support import FailingOnce, as_messages, payload, run_sql, send, utc, write_rows
-
-
-def reopened(warehouse, suffix):
-    """The same folder under a namespace of which the catalog knows nothing."""
-    return Warehouse(warehouse.spark, warehouse.root.path, f"{warehouse.namespace}_{suffix}")
+from tests.support import FailingOnce, as_messages, payload, reopened, run_sql, send, utc, write_rows
 
 
 def test_a_new_catalog_finds_the_view_with_the_latest_rescoring(spark, warehouse):
@@ -98,8 +92,9 @@ def test_traffic_is_counted_from_the_first_start_even_after_a_restart(warehouse,
 
 def test_only_older_versions_of_replaced_tables_are_superseded(spark, warehouse):
     provision(warehouse)
-    for _ in range(3):
-        warehouse.table("processed_reviews").replace(local_frame(spark, [{"review_id": "r"}], SCORED))
+    for run in range(3):
+        scored = reopened(warehouse, f"run_{run}").table("processed_reviews")
+        scored.replace(local_frame(spark, [{"review_id": "r"}], SCORED))
     assert [path.split("/")[-2:] for path in warehouse.superseded(keep=2)] == [
         ["processed_reviews", "v000000"],
         ["processed_reviews", "v000001"],

@@ -6,7 +6,7 @@ from reviewtide.plans.lifecycle import analytics, encoding, retraining, scoring
 from reviewtide.plans.model_quality import drift, metrics, versions
 from reviewtide.plans.reports import products, ratings, sentiment, wording
 from reviewtide.plans.topic_health import fields, offsets
-from reviewtide.plans.upkeep import audits, compaction, daily, quarantine, repair
+from reviewtide.plans.upkeep import audits, compaction, daily, quarantine, repair, retention
 from reviewtide.stated_sql import stated_sql
 from reviewtide.streaming import ingest, periods, prediction_wait, product_totals, sessions, topic_jobs
 from reviewtide.streaming.scoring import score_review_stream
@@ -45,6 +45,7 @@ JOBS = [
     repair.backfill_features_from_raw,
     repair.reconcile_raw_and_features,
     compaction.compact_raw_archive,
+    retention.expire_old_reviews,
     daily.restate_daily_summary,
     daily.daily_feature_checks,
     audits.daily_review_funnel,

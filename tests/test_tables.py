@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewtide.operators.layout import local_frame
-from reviewtide.schemas import BIGINT, COMMITS, DATE, STRING, TABLES, columns
+from reviewtide.schemas import BIGINT, COMMITS, DATE, STRING, TABLES, TIMESTAMP, columns
 from reviewtide.session import scratch_path, shared_folder
 from reviewtide.sources.datasets import read_table
 from reviewtide.sources.folders import Folder
 from reviewtide.sources.warehouse import Warehouse
-from tests.support import write_rows
+from tests.support import reopened, rows_read_by, write_rows
 
 NUMBERS = columns(id=BIGINT)
 PAIRS = columns(key=STRING, value=BIGINT)
@@ -139,15 +139,42 @@ def test_partitioned_table_is_laid_out_by_value_and_replaced_whole(spark, wareho
 
 def test_upserts_insert_update_and_delete_through_compactions(spark, warehouse):
     table = warehouse.keyed_table("pairs", PAIRS, ["key"])
-    table.compact_after = 2
     expected = {}
     for step, changes in enumerate([{"a": 1, "b": 1}, {"a": 2}, {"b": None, "c": 3}, {"b": 4}, {"a": None}, {"c": 0}]):
         for _ in range(2):
             table.upsert(pairs(spark, **changes), f"step-{9 - step}", delete_if=F.col("value").isNull())
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert dict(table.read().collect()) == dict(spark.table(table.name).collect()) == expected
-    assert table.changes.version() > 0
-    assert dict(table.read(matching=pairs(spark, b=0, z=0)).collect()) == {"b": 4}
+        if step % 2:
+            assert reopened(warehouse, f"night_{step}").keyed_tables()["pairs"].compact()
+            assert dict(table.read().collect()) == dict(table.changes().select(*PAIRS.names).collect()) == expected
+
+
+def test_an_upsert_rewrites_nothing_and_a_compaction_only_the_changed_buckets(spark, warehouse):
+    schema = columns(hour=TIMESTAMP, id=BIGINT)
+    table = warehouse.keyed_table("hours", schema, ["hour"])
+    table.upsert(spark.range(10 * 24).withColumn("hour", F.timestamp_seconds(F.col("id") * 3600)))
+    assert (table.compact(), table.compact()) == (10, 0)
+    before = set(table.read().inputFiles())
+    one_row = spark.range(7, 8).withColumn("hour", F.timestamp_seconds("id"))
+    assert rows_read_by(spark, lambda: table.upsert(one_row)) == 1
+    assert before < set(table.read().inputFiles())
+    assert table.compact() == 1 and len(before - set(table.read().inputFiles())) == 1
+    assert ids(table.read()) == ids(spark.table(table.name)) == sorted([7, *range(10 * 24)])
+
+
+def test_an_upsert_during_a_compaction_wins(spark, warehouse, monkeypatch):
+    table = warehouse.keyed_table("pairs", PAIRS, ["key"])
+    table.upsert(pairs(spark, a=1, b=1, c=1))
+    write_note = Folder.write_note
+
+    def upsert_first(*arguments):
+        table.upsert(pairs(spark, a=0, b=None), delete_if=F.col("value").isNull())
+        write_note(*arguments)
+
+    monkeypatch.setattr(Folder, "write_note", upsert_first)
+    reopened(warehouse, "night").keyed_tables()["pairs"].compact()
+    assert dict(table.read().collect()) == {"a": 0, "c": 1}
 
 
 def test_an_older_version_never_wins_where_the_rows_say_which_is_newer(spark, warehouse):
