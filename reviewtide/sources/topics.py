@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import chain
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.times import epoch_micros, instant
 from reviewtide.functions.values import constant
-from reviewtide.schemas import MESSAGES
+from reviewtide.schemas import BIGINT, MESSAGES, columns
+from reviewtide.session import default_settings
 from reviewtide.sources.folders import Folder
 from reviewtide.sources.parquet import BatchLimits, read_parquet, stream_parquet
 
@@ -31,11 +33,35 @@ _KAFKA_EARLIEST = -2
 _MESSAGES_PER_TASK = 250_000
 _ROW_IN_TASK = (1 << 33) - 1
 
+# A publication to a folder has a subfolder for each partition, since footers can only be grouped by folder.
+_PUBLISHED, _PARTITION_FOLDER = "published-", "partition"
+
+# Each task writes to one such subfolder, so there is no need for the sort that Spark would do first.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
+# Only Spark's newer Parquet source can take a maximum from the footers.
+_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 def _offset_for_partition(offsets: Mapping[int | str, int]) -> Column:
     return constant(dict(offsets), "map<string, long>")[F.col("partition_id").cast("string")]
 
 
+def _ends_in_footers(spark: SparkSession, root: str, publications: list[str]) -> list[tuple[int, int]]:
+    session = spark.newSession()
+    for key, value in _FROM_FOOTERS.items():
+        session.conf.set(key, value)
+    reader = session.read.options(basePath=root, ignoreInvalidPartitionPaths=True)
+    # Spark finds a column in a footer by its place, so the schema must be the whole one.
+    messages = reader.schema(columns(MESSAGES, **{_PARTITION_FOLDER: BIGINT})).parquet(*publications)
+    highest = messages.groupBy(_PARTITION_FOLDER).max("msg_offset").collect()
+    return [(partition, offset + 1) for partition, offset in highest]
+
+
+def _furthest(*ends: Iterable[tuple[int, int]]) -> dict[int, int]:
+    return dict(sorted(chain(*ends)))
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a broker. Needs Spark's Kafka connector on the class path.
@@ -106,15 +132,32 @@ class FolderTopic:
     """A topic kept as Parquet files of messages: a recording of a broker's topic, or a stand-in for one."""
 
     path: str
+    # Publications never change, so each one's footers are read once.
+    _counted: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+    _published_ends: dict[int, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
         return read_parquet(spark, [self.path] if Folder(spark, self.path).exists() else [], MESSAGES)
 
     def end_offsets(self, spark: SparkSession) -> dict[int, int]:
-        """For each partition, the offset that its next message will get."""
-        ends = self.read(spark).groupBy("partition_id").agg(F.max("msg_offset") + 1)
-        return dict(ends.collect())
+        """For each partition, the offset that its next message will get.
+
+        Of what ``publish`` wrote, only footers are read. A recording mixes partitions within a file, so its two
+        columns of positions are scanned.
+        """
+        root = Folder(spark, self.path)
+        names = root.names()
+        published = {name for name in names if name.startswith(_PUBLISHED)}
+        if new := published - self._counted:
+            found = _ends_in_footers(spark, root.path, [(root / name).path for name in new])
+            self._published_ends.update(_furthest(self._published_ends.items(), found))
+            self._counted.update(new)
+        if len(published) == len(names):
+            return dict(self._published_ends)
+        others = [(root / name).path for name in names if name not in published] if published else [root.path]
+        recorded = read_parquet(spark, others, MESSAGES).groupBy("partition_id").agg(F.max("msg_offset") + 1)
+        return _furthest(self._published_ends.items(), recorded.collect())
 
     def stream(self, checkpoint: Folder, start: Start = "earliest", limits: BatchLimits = BatchLimits()) -> DataFrame:
         """The first run saves ``start`` beside its progress, and later runs keep to it whatever they are given."""
@@ -140,7 +183,7 @@ class FolderTopic:
         Every task writes a partition of its own and continues its offsets. One job publishes at a time.
         """
         spark = messages.sparkSession
-        target = Folder(spark, self.path) / (batch or uuid.uuid4().hex)
+        target = Folder(spark, self.path) / f"{_PUBLISHED}{batch or uuid.uuid4().hex}"
         if target.exists():
             return
         first = F.coalesce(_offset_for_partition(self.end_offsets(spark)), F.lit(0))
@@ -149,8 +192,10 @@ class FolderTopic:
             (first + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)).alias("msg_offset"),
             instant().alias("received_at"),
             "value",
+            F.col("partition_id").alias(_PARTITION_FOLDER),
         )
-        target.publish(lambda staged: addressed.write.parquet(staged.path))
+        with default_settings(spark, _WITHOUT_SORTING):
+            target.publish(lambda staged: addressed.write.partitionBy(_PARTITION_FOLDER).parquet(staged.path))
 
     def _resolve(self, spark: SparkSession, start: Start) -> dict:
         if isinstance(start, datetime):

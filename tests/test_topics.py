@@ -11,7 +11,7 @@ from reviewtide.sources.datasets import read_table
 from reviewtide.sources.parquet import BatchLimits, stream_parquet
 from reviewtide.sources.topics import FolderTopic, KafkaTopic
 from reviewtide.streaming.ingest import RAW_READER
-from tests.support import assert_same_rows, rows_of, utc
+from tests.support import assert_same_rows, payload, rows_of, rows_read_by, send, utc
 from tests.synthesis import sample_reviews, stream_sample_reviews
 
 KAFKA = KafkaTopic("broker:9092", "reviews", partitions=3)
@@ -78,6 +78,27 @@ def test_each_publication_continues_the_offsets(spark, tmp_path):
     assert sum(len(span.offsets) for span in spans) == 100
 
 
+def test_a_publication_reads_no_earlier_message(spark, tmp_path):
+    def messages(count):
+        return spark.range(0, count, 1, 2).select(F.col("id").cast("string").cast("binary").alias("value"))
+
+    path = str(tmp_path / "topic")
+    FolderTopic(path).publish(messages(50_000))
+    topic = FolderTopic(path)
+    # Each time, the ten new messages and one row from the footer of each file that this publisher has not seen.
+    assert [rows_read_by(spark, lambda: topic.publish(messages(10))) for _ in range(2)] == [12, 12]
+    assert topic.end_offsets(spark) == FolderTopic(path).end_offsets(spark) == {0: 25_010, 1: 25_010}
+
+
+def test_a_publication_continues_a_recording(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    send(tmp_path / "topic", [payload()], first_offset=40)
+    send(tmp_path / "topic", [payload()], first_offset=7, partition_id=5)
+    for _ in range(2):
+        topic.publish(spark.range(0, 2, 1, 2).select(F.lit(payload()).alias("value")))
+    assert topic.end_offsets(spark) == {0: 43, 1: 2, 5: 8}
+
+
 def test_a_stream_of_reviews_is_published_once(spark, warehouse, tmp_path):
     topic, source = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "reviews")
     sample_reviews(spark, 30, seed=1).write.parquet(source)
