@@ -7,6 +7,8 @@ and mark the ones they refuse in ``reject_reason``, so callers can account for a
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
@@ -25,14 +27,15 @@ WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
 TEXT_BY_KEY = MapType(STRING, STRING)
 VALUE_BY_KEY = MapType(STRING, VariantType())
-WIRE_SCHEMA = columns(**{key: VariantType() if key == "rating" else STRING for key in WIRE_KEYS})
-
-# The numbers that Spark's parser would spell in its own way, or refuse for their length: any under a text key,
-# and a rating that is too long for 64 bits.
-_TEXT_KEYS = "|".join(key for key in WIRE_KEYS if key != "rating")
-_FRAGILE_NUMBER = (
-    rf'("(?<!\\")(?:(?:{_TEXT_KEYS})"\s*+:\s*+|rating"\s*+:\s*+(?=[-+.eE0-9]{{21}})))'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])"
+WIRE_SCHEMA = columns(**dict.fromkeys(WIRE_KEYS, STRING))
+
+# Text that no message holds: it is drawn anew by each process, and never stored.
+_MARK = secrets.token_hex(8)
+
+# From where the last match ended, whole strings and punctuation up to the next number, and then that number.
+_UP_TO_A_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^-"0-9]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}\]])"
 )
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
@@ -48,26 +51,38 @@ def with_json_object(messages: DataFrame, name: str, schema: DataType, numbers_a
     """Add ``value`` parsed by ``schema``, or null unless it is exactly one JSON object in valid UTF-8.
 
     Spark's parser is lenient in two ways. It ignores what follows the first value, so the message is
-    parsed as the middle of an array, and counts only if the hashes of it on either side come out intact.
+    parsed as the middle of an array, and counts only if the marks on either side come out intact.
     And it may carry on after an error, so a message counts only if the parser noted none. For that reason
     ``schema`` must fit any JSON object: its values are text or variants.
 
-    With ``numbers_as_written``, a number in a text field is put in quotes first, so that ``1.10`` stays ``1.10``.
+    The parser would also spell numbers in its own way, making ``1.1`` of ``1.10`` and ``"Infinity"`` of ``1e999``.
+    With ``numbers_as_written``, it gets each number as a marked string, and so finds each field's extent and depth
+    without touching their digits. Read the fields with ``json_text`` and ``json_number``.
     """
     text = F.col("value").cast("string")
-    body = F.regexp_replace(text, _FRAGILE_NUMBER, '$1"$2"') if numbers_as_written else text
-    seal = F.xxhash64("value").cast("string")
-    opening, closing = '{"parts":[{"review_id":"', ',{"review_id":"'
-    sealed = F.concat(F.lit(opening), seal, F.lit('"},'), body, F.lit(closing), seal, F.lit('"}]}'))
+    body = F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{_MARK}$2"') if numbers_as_written else text
+    seal = f'{{"review_id":"{_MARK}"}}'
+    sealed = F.concat(F.lit(f'{{"parts":[{seal},'), body, F.lit(f",{seal}]}}"))
     parsed = F.from_json(sealed, columns(parts=ArrayType(schema), damage=STRING), _STRICT_JSON)
 
     parts = F.col(name)["parts"]
     first, last = (F.get(parts, index)["review_id"].try_cast("string") for index in (0, 2))
-    intact = F.col(name)["damage"].isNull() & (F.size(parts) == 3) & (first == seal) & (last == seal)
+    intact = F.col(name)["damage"].isNull() & (F.size(parts) == 3) & (first == _MARK) & (last == _MARK)
     messages = with_column_once(messages, name, F.when(F.is_valid_utf8(text), parsed))
     return messages.withColumn(name, F.when(intact, F.get(parts, 1)))
 
 
+def json_text(field: Column) -> Column:
+    """A field's string, or else its JSON text without white space. Numbers are as written, at any depth."""
+    unmarked = F.regexp_replace(field, rf'\A{_MARK}|"{_MARK}([^"]*+)"', "$1")
+    return F.when(field.contains(_MARK), unmarked).otherwise(field)
+
+
+def json_number(field: Column) -> Column:
+    """A field's text if it is a number, and null if it is anything else, such as a string of digits."""
+    return F.when(field.startswith(_MARK), F.substr(field, F.lit(len(_MARK) + 1)))
+
+
 def _unreadable(fields: Column) -> Column:
     """Why a message gave no object, as the start of a chain of reasons."""
     invalid_utf8 = fields.isNull() & ~F.is_valid_utf8(F.col("value").cast("string"))
@@ -81,16 +96,17 @@ def decode_for_archive(messages: DataFrame) -> DataFrame:
     digits.
     """
     fields = F.col("_fields")
+    rating = F.coalesce(json_number(fields["rating"]), fields["rating"])
 
     def text_or(key: str, default: str) -> Column:
-        return F.when(F.map_contains_key(fields, key), fields[key]).otherwise(default)
+        return F.when(F.map_contains_key(fields, key), json_text(fields[key])).otherwise(default)
 
     typed = with_json_object(messages, "_fields", TEXT_BY_KEY).withColumns(
         {
-            **{key: fields[key] for key in ("review_id", "username", "product", "category")},
+            **{key: json_text(fields[key]) for key in ("review_id", "username", "product", "category")},
             "location": text_or("location", UNKNOWN_LOCATION),
-            "rating": F.when(fields["rating"].rlike(WHOLE_NUMBER), fields["rating"].try_cast("long")),
-            "review_text": fields["review_text"],
+            "rating": F.when(rating.rlike(WHOLE_NUMBER), rating.try_cast("long")),
+            "review_text": json_text(fields["review_text"]),
             "original_sentiment_bias": text_or("sentiment_bias", UNKNOWN_LABEL),
             "created_at": parse_iso_time(fields["timestamp"]),
         }
@@ -114,12 +130,11 @@ def decode_for_features(messages: DataFrame) -> DataFrame:
     A rating must be a JSON integer of 32 bits.
     """
     fields = F.col("_fields")
-    is_integer = F.schema_of_variant(fields["rating"]) == "BIGINT"
     decoded = {
-        **{key: fields[key] for key in WIRE_KEYS},
-        "rating": F.when(is_integer, fields["rating"].try_cast("int")).cast("long"),
+        **{key: json_text(fields[key]) for key in WIRE_KEYS},
+        "rating": json_number(fields["rating"]).try_cast("int").cast("long"),
         "timestamp": parse_iso_time(fields["timestamp"]),
-        "review_length": text_length(fields["review_text"]),
+        "review_length": text_length(json_text(fields["review_text"])),
         "reject_reason": _unreadable(fields).when(fields["review_id"].isNull(), "null_review_id"),
     }
     return with_json_object(messages, "_fields", WIRE_SCHEMA).withColumns(decoded).drop("_fields")
@@ -132,7 +147,7 @@ def is_accepted() -> Column:
 def with_review_id(messages: DataFrame) -> DataFrame:
     """Add only ``review_id``, skipping the other fields. It is null where the feature path refuses a message."""
     parsed = with_json_object(messages, "_fields", columns(review_id=STRING))
-    return parsed.withColumn("review_id", F.col("_fields.review_id")).drop("_fields")
+    return parsed.withColumn("review_id", json_text(F.col("_fields.review_id"))).drop("_fields")
 
 
 def archived_as_reviews(raw: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 import json
 import random
 from datetime import datetime, timezone
+from functools import partial
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from reviewtide.operators.layout import local_frame
@@ -42,6 +43,13 @@ CASES = {
     "time unreadable": (payload(timestamp="nope"), {"reject_reason": "bad_type"}, KEPT | {"timestamp": None}),
     "number as text": (payload(username=40417), KEPT | {"username": "40417"}, KEPT | {"username": "40417"}),
     "object as text": (payload(product={"b": [1]}), {"product": '{"b":[1]}'}, {"product": '{"b":[1]}'}),
+    "text key within an object": (
+        payload(product={"category": 7, "rating": 1.5}),
+        KEPT | {"product": '{"category":7,"rating":1.5}', "category": "Restaurants"},
+        KEPT | {"product": '{"category":7,"rating":1.5}', "rating": 5},
+    ),
+    "rating minus zero": (payload(rating="?").replace(b'"?"', b"-0"), KEPT | {"rating": 0}, KEPT | {"rating": 0}),
+    "number as key": (payload(device={"?": 1}).replace(b'"?"', b"7"), MALFORMED, MALFORMED),
     "extra keys": (payload(device={"rating": 1}), KEPT | {"rating": 5}, KEPT | {"rating": 5}),
     "padded": (b" \n" + payload() + b"\r\n", KEPT, KEPT),
     "cut off": (payload()[:-9], MALFORMED, MALFORMED),
@@ -166,3 +174,39 @@ def test_a_rating_of_very_many_digits_spoils_no_other_field(spark):
     messages = local_frame(spark, as_messages([payload(rating=10**1200, username="ann")]), MESSAGES)
     assert decode_for_features(messages).select("rating", "username", "reject_reason").first() == (None, "ann", None)
     assert decode_for_archive(messages).first().reject_reason == "bad_type"
+
+
+# JSON values as lists of tokens, with numbers in every spelling and strings that look like JSON themselves.
+numbers = st.from_regex(r"-?(0|[1-9][0-9]{0,30})(\.[0-9]{1,25})?([eE][+-]?[0-9]{1,4})?", fullmatch=True)
+strings = (st.sampled_from(REVIEW.names) | st.text('"\\{}[],: 1.0eé\n')).map(partial(json.dumps, ensure_ascii=False))
+
+
+def enclosed(opening: str, members: list[list[str]], closing: str) -> list[str]:
+    return [opening, *[token for member in members for token in (",", *member)][1:], closing]
+
+
+def containers(values):
+    arrays = st.lists(values, max_size=4).map(lambda own: enclosed("[", own, "]"))
+    objects = st.dictionaries(strings, values, max_size=4)
+    return arrays | objects.map(lambda own: enclosed("{", [[key, ":", *value] for key, value in own.items()], "}"))
+
+
+leaves = (numbers | strings | st.sampled_from(["true", "false", "null"])).map(lambda token: [token])
+nested = containers(st.recursive(leaves, containers, max_leaves=8))
+
+
+@settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(nested, st.sampled_from(["", " ", "\r\n\t"])), min_size=15, max_size=25))
+def test_nested_objects_and_arrays_keep_their_values_on_both_paths(spark, values):
+    message = payload(review_id="?", product="?", review_text="?", device="?")
+    sent = [message.replace(b'"?"', space.join(tokens).encode()) for tokens, space in values]
+    for decode in (decode_for_archive, decode_for_features):
+        for row, (tokens, _) in zip(decoded(spark, decode, sent), values):
+            assert row["review_id"] == row["product"] == row["review_text"] == "".join(tokens)
+            assert (row["reject_reason"], row["category"], row["rating"]) == (None, "Restaurants", 5)
+
+
+def test_a_message_of_very_many_numbers_and_escapes_is_kept_whole(spark):
+    numbers, text = [1.5] * 200_000, '"7",\\' * 200_000
+    (row,) = decoded(spark, decode_for_features, [payload(product=numbers, review_text=text)])
+    assert (json.loads(row["product"]), row["review_text"]) == (numbers, text)
