@@ -1,19 +1,26 @@
 """The operators applied to a data set, each as a function of ``(spark, data_dir)``.
 
-A data set is a folder with ``documents.parquet`` (``doc_id``, ``text``), ``labels.parquet`` (``doc_id``,
-``quality``, ``toxic``), ``benchmark.parquet`` (``item_id``, ``text``) and ``pages.parquet`` (``page_id``, ``url``,
-``html``). The jobs report on every row, with digests in the place of long texts, so that runs can be compared.
+A data set is a folder with ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels.parquet``
+(``doc_id``, ``quality``, ``toxic``), ``benchmark.parquet`` (``item_id``, ``text``), ``pages.parquet`` (``page_id``,
+``url``, ``html``) and ``embeddings.parquet`` (``vec_id``, ``embedding``). The jobs report on every row, with digests
+in the place of long texts, so that runs can be compared.
 Those that learn hold a fold of the documents out, by which their accuracy can be measured.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewtide.functions.values import constant
+from reviewtide.llm.clustering import as_long, cluster_embeddings
 from reviewtide.llm.decontamination import find_contamination
+from reviewtide.llm.divergence import audit_sources
 from reviewtide.llm.documents import in_fold
 from reviewtide.llm.html_text import extract_main_text
+from reviewtide.llm.language_id import identify_languages, train_language_identifier
 from reviewtide.llm.language_model import score_texts, train_language_model
 from reviewtide.llm.packing import SequenceLimits, pack_examples
 from reviewtide.llm.quality_classifier import score_quality, train_quality
@@ -112,6 +119,32 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", _sha256(kept_words).alias("kept_sha256"))
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's cluster among eight, with the inertias and a digest of the cluster's centroid."""
+    found = cluster_embeddings(read_corpus_table(spark, data_dir, "embeddings"), clusters=8, dimensions=64, seed=3)
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    return found.assignments.withColumns(
+        {
+            "cluster_inertia": F.get(constant(list(map(as_long, found.inertias)), "array<long>"), "cluster"),
+            "inertia": F.lit(as_long(sum(found.inertias))).cast("long"),
+            "centroid_sha256": F.get(constant(digests, "array<string>"), "cluster"),
+        }
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of each language, its distance to every other, and the fifty terms that it most overuses."""
+    return audit_sources(read_corpus_table(spark, data_dir, "documents"), min_documents=30, top_terms=50)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learnt from three folds out of four."""
+    held_out = in_fold(4, 2)
+    model = train_language_identifier(read_corpus_table(spark, data_dir, "documents").where(~held_out))
+    found = identify_languages(_texts(spark, data_dir), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
