@@ -37,6 +37,7 @@ from reviewtide.llm.trigram_trie import (
     TrigramTrie,
     build_trie,
     discounts,
+    pair_ids,
     pair_keys,
 )
 from reviewtide.llm.words import (
@@ -77,12 +78,12 @@ _KEY = ["doc_key", "doc_tag"]
 class Vocabulary:
     """The training tokens, by their 64-bit hashes. Ids rise with rarity, and 0 stands for an unknown token."""
 
-    def __init__(self, folder: str, parts: Sequence[int], n_parts: int, n_tokens: int, n_distinct: int):
+    def __init__(self, folder: str, parts: Sequence[int], n_parts: int, n_tokens: int, n_distinct: int, id_bytes: int):
         self.folder, self.parts, self.n_parts = folder, parts, n_parts
-        self.n_tokens, self.n_distinct = n_tokens, n_distinct
+        self.n_tokens, self.n_distinct, self.id_bytes = n_tokens, n_distinct, id_bytes
 
     def __reduce__(self) -> tuple:
-        return Vocabulary, (self.folder, self.parts, self.n_parts, self.n_tokens, self.n_distinct)
+        return Vocabulary, (self.folder, self.parts, self.n_parts, self.n_tokens, self.n_distinct, self.id_bytes)
 
     @cached_property
     def _arrays(self) -> dict[int, dict[str, np.ndarray]]:
@@ -103,7 +104,7 @@ class Vocabulary:
             places = find_sorted(self._arrays[part]["hashes"], hashes[chosen])
             ranks = self._arrays[part]["ranks"][places].astype(np.int64)
             ids[chosen] = np.where(places < 0, 0, (ranks + 1) * self.n_parts + part)
-        return ids.astype(np.uint32).take(which), self.counts(ids).take(which)
+        return ids.astype(f"i{self.id_bytes}").take(which), self.counts(ids).take(which)
 
     def counts(self, ids: np.ndarray) -> np.ndarray:
         counts, ranks = np.zeros(len(ids), np.int64), ids // self.n_parts
@@ -136,7 +137,7 @@ class Sharding:
     def shards(self, last: np.ndarray, word: np.ndarray, last_counts: np.ndarray) -> np.ndarray:
         """Nothing is stored under an unknown word, so any shard can answer for it."""
         slices = np.where(last_counts > 0, last_counts // self.quota + 1, self.n_shards)
-        place = last.astype(np.int64) << 32 | _scaled(mix(word.astype(np.int64)).view(np.int64), slices)
+        place = mix(last).view(np.int64) ^ _scaled(mix(word.astype(np.int64)).view(np.int64), slices)
         return _scaled(mix(place).view(np.int64), self.n_shards)
 
 
@@ -285,8 +286,6 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _write_vocabulary(counts: DataFrame, folder: str) -> Vocabulary:
     n_distinct, n_tokens = counts.agg(F.count("*"), F.sum("count")).first()
-    if n_distinct >= 1 << 31:
-        raise ValueError(f"{n_distinct} different words are too many for 32-bit ids.")
     n_parts = 1 << (n_distinct // _WORDS_PER_PART).bit_length()
 
     def write_part(rows: pa.Table) -> pa.Table:
@@ -298,11 +297,12 @@ def _write_vocabulary(counts: DataFrame, folder: str) -> Vocabulary:
             "counts": np.append(0, rows["count"].to_numpy()[by_count]),
         }
         write_arrays(f"{folder}/words-{rows['part'][0].as_py()}.arrow", arrays)
-        return rows.select(["part"]).slice(0, 1)
+        return rows.select(["part"]).slice(0, 1).append_column("words", [[len(rows)]])
 
     parts = counts.select("hash", "count", F.pmod("hash", F.lit(n_parts)).alias("part"))
-    written = settle(parts.groupBy("part").applyInArrow(write_part, "part long")).toArrow()["part"].to_pylist()
-    return Vocabulary(folder, written, n_parts, n_tokens or 0, n_distinct)
+    written = settle(parts.groupBy("part").applyInArrow(write_part, "part long, words long")).toArrow().to_pydict()
+    id_bytes = 4 if (max(written["words"], default=0) + 1) * n_parts <= 1 << 31 else 8
+    return Vocabulary(folder, written["part"], n_parts, n_tokens or 0, n_distinct, id_bytes)
 
 
 def _training_parcels(model: Broadcast[LanguageModel], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -313,7 +313,8 @@ def _training_parcels(model: Broadcast[LanguageModel], batches: Iterator[pa.Reco
         heads = np.flatnonzero(run_heads(shards.take(order), *trigrams.take(order, axis=1)))
         firsts, counts = order[heads], np.diff(heads, append=len(order)).astype(np.uint32)
         by_shard, runs = _arrange(shards[firsts], model.value.sharding.n_shards)
-        parcels = _pack([*trigrams.take(firsts[by_shard], axis=1), counts[by_shard]], [run for _, run in runs])
+        rows = [*trigrams.take(firsts[by_shard], axis=1), counts[by_shard]]
+        parcels = _pack(rows, [run for _, run in runs], model.value.vocabulary.id_bytes)
         yield pa.record_batch({"shard": [shard for shard, _ in runs], "trigrams": parcels})
 
 
@@ -323,10 +324,11 @@ def _count_shard(model: LanguageModel, folder: str, rows: pa.Table) -> pa.Table:
     Parcels are merged a few at a time, as those of a frequent bigram repeat the same trigrams over and over.
     """
     shard, parcels, trigrams = rows["shard"][0].as_py(), rows["trigrams"], np.zeros((4, 0), np.int64)
+    id_bytes = model.vocabulary.id_bytes
     for part in block_slices(parcels, _MERGED_BYTES_AT_ONCE):
-        own = CountedTrigrams(*np.concatenate([trigrams, _unpack(parcels[part].to_pylist(), 4)], axis=1))
+        own = CountedTrigrams(*np.concatenate([trigrams, _unpack(parcels[part].to_pylist(), 4, id_bytes)], axis=1))
         trigrams = own.distinct()
-    (packed,) = _pack([*trigrams, trigrams[3] >> 32], [slice(None)])
+    (packed,) = _pack([*trigrams, trigrams[3] >> 32], [slice(None)], id_bytes)
     write_arrays(_counts_path(folder, shard), {"parcel": np.frombuffer(packed, np.uint8)})
 
     words, pairs = own.words(), own.pairs()
@@ -335,12 +337,13 @@ def _count_shard(model: LanguageModel, folder: str, rows: pa.Table) -> pa.Table:
     opening = pairs[pairs.keys == pair_keys(model.vocabulary.end, model.vocabulary.end)]
     numbers = [("shard", shard, 1), *[("rare", place, count) for place, count in enumerate(own.rare())]]
     for name, contexts in (("word", words), ("opening", opening)):
+        keys = contexts.keys.real.astype(np.int64)
         for field in ("totals", "followers"):
-            numbers += [(f"{name} {field}", *row) for row in zip(contexts.keys, getattr(contexts, field))]
+            numbers += [(f"{name} {field}", *row) for row in zip(keys, getattr(contexts, field))]
     report = [(*row, shard, None) for row in numbers]
 
     # A pair is added up in the shard that holds the same two words as a bigram.
-    before, last = pairs.keys & 0xFFFFFFFF, pairs.keys >> 32
+    before, last = pair_ids(pairs.keys)
     homes = model.sharding.shards(before, last, model.vocabulary.counts(before))
     order, runs = _arrange(homes, model.sharding.n_shards)
     packed = _pack_contexts(pairs[order], [run for _, run in runs])
@@ -369,7 +372,7 @@ def _summed_pairs(rows: pa.Table) -> pa.Table:
     parts = _unpack_contexts(parcels)
     keys, which = np.unique(parts.keys, return_inverse=True)
     whole = Contexts(keys, *[np.bincount(which, part).astype(np.int64) for part in (parts.totals, parts.followers)])
-    edges = offsets([zstandard.frame_content_size(parcel) // (5 * 4) for parcel in parcels]).tolist()
+    edges = offsets([zstandard.frame_content_size(parcel) // (4 * 8) for parcel in parcels]).tolist()
     replies = [*_pack_contexts(whole[which], map(slice, edges, edges[1:])), *_pack_contexts(whole, [slice(None)])]
     return pa.table({"shard": [*rows["origin"].to_pylist(), rows["key"][0].as_py()], "pairs": replies})
 
@@ -377,8 +380,8 @@ def _summed_pairs(rows: pa.Table) -> pa.Table:
 def _write_shard(model: LanguageModel, folder: str, shard: int, parcels: Sequence[bytes]) -> None:
     pairs = _unpack_contexts(parcels) if parcels else NO_CONTEXTS
     pairs = pairs[np.unique(pairs.keys, return_index=True)[1]]
-    *trigrams, low, high = _unpack([map_arrays(_counts_path(folder, shard))["parcel"].tobytes()], 5)
-    vocabulary = model.vocabulary
+    vocabulary, counted = model.vocabulary, map_arrays(_counts_path(folder, shard))["parcel"].tobytes()
+    *trigrams, low, high = _unpack([counted], 5, vocabulary.id_bytes)
     arrays = build_trie(*trigrams, high << 32 | low, vocabulary.unigrams, model.smoothing, pairs, vocabulary.end)
     write_arrays(_shard_path(model, shard), arrays)
 
@@ -403,11 +406,12 @@ def _query_parcels(model: Broadcast[LanguageModel], batches: Iterator[pa.RecordB
         heads = np.flatnonzero(run_heads(owners, shards.take(order)))
         edges = np.searchsorted(heads, [*[run.start for _, run in runs], len(order)]).tolist()
         askers = [*names.take(owners[heads], axis=1), np.diff(heads, append=len(order))]
+        parcels = _pack(trigrams.take(order, axis=1), [run for _, run in runs], model.value.vocabulary.id_bytes)
         yield pa.record_batch(
             {
                 "shard": [*[shard for shard, _ in runs], -1 - origin],
                 "origin": [origin] * (len(runs) + 1),
-                "trigrams": [*_pack(trigrams.take(order, axis=1), [run for _, run in runs]), b""],
+                "trigrams": [*parcels, b""],
                 "askers": [*_pack(askers, map(slice, edges, edges[1:])), *_pack(ready, [slice(None)])],
             }
         )
@@ -420,11 +424,12 @@ def _answers(model: Broadcast[LanguageModel], batches: Iterator[pa.RecordBatch])
             rows = zip(*[column.to_pylist() for column in batch[part].columns])
             for shard, parcels in groupby(rows, lambda parcel: parcel[0]):
                 _, origins, trigrams, askers = zip(*parcels)
-                answers = list(askers) if shard < 0 else _ask_shard(model.value, shard, _unpack(trigrams, 3), askers)
+                answers = list(askers) if shard < 0 else _ask_shard(model.value, shard, trigrams, askers)
                 yield pa.record_batch({"origin": list(origins), "answers": answers})
 
 
-def _ask_shard(model: LanguageModel, shard: int, trigrams: np.ndarray, askers: Sequence[bytes]) -> list[bytes]:
+def _ask_shard(model: LanguageModel, shard: int, parcels: Sequence[bytes], askers: Sequence[bytes]) -> list[bytes]:
+    trigrams = _unpack(parcels, 3, model.vocabulary.id_bytes)
     if shard in model.shards:
         _, order = sorted_with_order((trigrams[1] & 0xFFFF) << 24 | trigrams[0] & 0xFFFFFF)
         trie, scores = TrigramTrie(map_arrays(_shard_path(model, shard)), model.smoothing), np.empty(len(order))
@@ -473,30 +478,30 @@ def _arrange(labels: np.ndarray, count: int) -> tuple[np.ndarray, list[tuple[int
     return order, list(zip(labels[order[heads]].tolist(), map(slice, edges, edges[1:])))
 
 
-def _pack(rows: Sequence[np.ndarray], runs: Iterable[slice]) -> list[bytes]:
-    """A parcel for each run of the rows' low 32 bits. Like bytes go side by side, as the high ones are mostly zero."""
-    planes = np.empty((len(rows), 4, len(rows[0])), np.uint8)
+def _pack(rows: Sequence[np.ndarray], runs: Iterable[slice], size: int = 4) -> list[bytes]:
+    """A parcel for each run of the rows' low ``size`` bytes. Like bytes go side by side, as high ones are mostly 0."""
+    planes = np.empty((len(rows), size, len(rows[0])), np.uint8)
     for number, row in enumerate(rows):
-        planes[number] = row.astype("<u4").view(np.uint8).reshape(-1, 4).T
+        planes[number] = row.astype(f"<u{size}").view(np.uint8).reshape(-1, size).T
     compressor = zstandard.ZstdCompressor(level=1)
     return [compressor.compress(planes[:, :, run].tobytes()) for run in runs]
 
 
-def _unpack(parcels: Sequence[bytes], n_rows: int) -> np.ndarray:
+def _unpack(parcels: Sequence[bytes], n_rows: int, size: int = 4) -> np.ndarray:
     """The rows of all the parcels, end to end."""
     decompress = zstandard.ZstdDecompressor().decompress
-    parts = [np.frombuffer(decompress(parcel), np.uint8).reshape(n_rows, 4, -1) for parcel in parcels]
+    parts = [np.frombuffer(decompress(parcel), np.uint8).reshape(n_rows, size, -1) for parcel in parcels]
     planes = np.concatenate(parts, axis=2)
-    numbers = np.empty((n_rows, planes.shape[2], 4), np.uint8)
-    for byte in range(4):
+    numbers = np.empty((n_rows, planes.shape[2], size), np.uint8)
+    for byte in range(size):
         numbers[:, :, byte] = planes[:, byte]
-    return numbers.view("<u4")[:, :, 0].astype(np.int64)
+    return numbers.view(f"<u{size}")[:, :, 0].astype(np.int64)
 
 
-def _pack_contexts(contexts: Contexts, runs: Iterable[slice]) -> list[bytes]:
-    return _pack([contexts.keys >> 32, contexts.keys, contexts.totals >> 32, contexts.totals, contexts.followers], runs)
+def _pack_contexts(pairs: Contexts, runs: Iterable[slice]) -> list[bytes]:
+    return _pack([*pair_ids(pairs.keys), pairs.totals, pairs.followers], runs, 8)
 
 
 def _unpack_contexts(parcels: Sequence[bytes]) -> Contexts:
-    key_high, key_low, high, low, followers = _unpack(parcels, 5)
-    return Contexts(key_high << 32 | key_low, high << 32 | low, followers)
+    before, last, totals, followers = _unpack(parcels, 4, 8)
+    return Contexts(pair_keys(before, last), totals, followers)

@@ -75,7 +75,7 @@ class Smoothing:
 
 
 class CountedTrigrams:
-    """Counted trigrams of 32-bit word ids, sorted into the levels of a trie. A trigram may be listed more than once."""
+    """Counted trigrams of word ids, sorted into the levels of a trie. A trigram may be listed more than once."""
 
     def __init__(self, before: np.ndarray, last: np.ndarray, word: np.ndarray, counts: np.ndarray):
         self.root, self.last_ids, last = _nodes(np.zeros_like(last), last)
@@ -106,7 +106,12 @@ class CountedTrigrams:
 
 
 def pair_keys(before: np.ndarray | int, last: np.ndarray | int) -> np.ndarray:
-    return last << 32 | before
+    """Two ids as one complex number, which holds both exactly and sorts by its real part first."""
+    return last + 1j * before
+
+
+def pair_ids(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return keys.imag.astype(np.int64), keys.real.astype(np.int64)
 
 
 def discounts(rare: list[int]) -> list[float]:
@@ -124,7 +129,7 @@ def build_trie(
     split_pairs: Contexts = NO_CONTEXTS,
     end: int = 0,
 ) -> dict[str, np.ndarray]:
-    """The arrays of a trie for counted trigrams of 32-bit word ids. A trigram may be listed more than once.
+    """The arrays of a trie for counted trigrams of word ids. A trigram may be listed more than once.
 
     ``unigrams`` gives the probabilities of words without a context, on which the bigrams fall back. One of many
     tries takes their ``smoothing``, and the sums of the ``split_pairs`` among its pairs and bigrams. Nothing is
@@ -211,6 +216,10 @@ class _Level:
 def _nodes(parents: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The parents and ids of the distinct pairs, sorted, and which of them each pair is."""
     id_bits = int(ids.max()).bit_length()
+    if int(parents.max()).bit_length() + id_bits > 63:
+        distinct, ranks = np.unique(ids, return_inverse=True)
+        parents, ranks, nodes = _nodes(parents, ranks)
+        return parents, distinct[ranks], nodes
     keys, order = sorted_with_order(parents << id_bits | ids)
     heads, nodes = run_heads(keys), np.empty_like(order)
     nodes[order] = np.cumsum(heads) - 1

@@ -1,13 +1,14 @@
 import math
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reviewtide.llm import elias_fano
+from reviewtide.llm import elias_fano, language_model
 from reviewtide.llm.array_files import map_arrays, write_arrays
 from reviewtide.llm.language_model import score_texts, train_language_model
 from reviewtide.llm.trigram_trie import TrigramTrie, build_trie
@@ -148,6 +149,34 @@ def test_each_text_scores_the_same_in_many_shards_as_in_one_and_as_in_a_plain_mo
         assert sharded == pytest.approx(sum(math.log10(plain(*gram)) for gram in trigrams_of(text)), abs=rounding)
 
 
+def test_ids_beyond_32_bits_give_the_same_scores(spark, monkeypatch):
+    documents = frame(spark, [(seed, chatter(seed, 30)) for seed in range(60)])
+
+    def scores(id_bytes):
+        model = train_language_model(documents.where("doc_id < 50"), shard_tokens=400)
+        assert model.vocabulary.id_bytes == id_bytes and (model.vocabulary.end >= 1 << 32) == (id_bytes > 4)
+        return [row.score for row in score_texts(documents, model, passes=1).orderBy("doc_id").collect()]
+
+    narrow = scores(4)
+    # With so many parts, these few words get ids as high as those of a vocabulary of a hundred billion.
+    monkeypatch.setattr(language_model, "_WORDS_PER_PART", Fraction(1, 1 << 30))
+    assert scores(8) == pytest.approx(narrow, abs=0.1)
+
+
+def test_a_trie_of_ids_too_wide_to_share_a_key_answers_like_a_narrow_one():
+    words = np.random.default_rng(0).integers(1, 40, 3_000)
+    trigrams = np.stack([words[:-2], words[1:-1], words[2:]])
+    trigrams[2, 0] = 40
+
+    def scores(ids):
+        def uniform(asked):
+            return np.full(len(asked), 1 / 40)
+
+        return TrigramTrie(build_trie(*ids, np.ones(ids.shape[1]), uniform)).score(*ids, uniform)
+
+    assert scores(np.where(trigrams == 40, 1 << 53, trigrams)).tolist() == scores(trigrams).tolist()
+
+
 def test_empty_tables(spark):
     model = train_language_model(frame(spark, []))
     (row,) = score_texts(frame(spark, [(1, "two words")]), model).collect()
