@@ -20,15 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.llm.documents import IDENTITY, disclose, enclose, identity
+from reviewtide.llm.hash_marks import HashMarks
 from reviewtide.llm.tasks import block_slices, blocks, map_batches, prepare_workers, release_memory, settle, text_bytes
-from reviewtide.llm.words import Words, find_sorted, hash_runs, hash_together, mix, ragged, run_heads, sorted_with_order
+from reviewtide.llm.words import Words, hash_runs, hash_together, mix, ragged, run_heads, sorted_with_order
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.layout import spread
 
 _MINIMISER_WORDS = 5
 
-# So many crowded minimisers, the fullest first, are known to every task. They take eight bytes each.
-_MAX_CROWDED = 1 << 22
+# Every task knows the crowded minimisers by so many of their bits, in 64 MB at most. One that merely shares those
+# bits is split along with them, which changes no result.
+_CROWDED_BITS = 28
 
 _STRETCHES = "bucket long, doc_order long, doc_variant long, start int, windows int, periodic boolean, packed binary"
 _SPANS = "doc_order long, doc_variant long, start int, end int"
@@ -76,8 +78,7 @@ def repeated_spans(
     counts = map_batches(texts, partial(_count_stretches, window_words), "minimiser long, stretches long")
     totals = counts.groupBy("minimiser").agg(F.sum("stretches").alias("stretches"))
     over = settle(totals.where(F.col("stretches") > bucket_size))
-    fullest = over.orderBy(F.desc("stretches"), "minimiser").limit(min(_MAX_CROWDED, over.count()))
-    crowded = documents.sparkSession.sparkContext.broadcast(np.sort(fullest.toArrow()["minimiser"].to_numpy()))
+    crowded = documents.sparkSession.sparkContext.broadcast(HashMarks.of(over, "minimiser", _CROWDED_BITS))
 
     def one_pass(share: int) -> DataFrame:
         stretches = map_batches(texts, partial(_pack_stretches, window_words, crowded, share, passes), _STRETCHES)
@@ -141,13 +142,13 @@ def _phrase_hashes(words: Words, begin: np.ndarray, end: np.ndarray) -> np.ndarr
 
 
 def _pack_stretches(
-    window_words: int, crowded: Broadcast[np.ndarray], share: int, passes: int, batches: Iterator[pa.RecordBatch]
+    window_words: int, crowded: Broadcast[HashMarks], share: int, passes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The stretches of one share of the buckets. One that is known to be a repeat goes without its words."""
     for documents in blocks(batches, "text"):
         block = _Block.of(documents, window_words)
         words, is_head = block.words, block.stretch_heads()
-        is_crowded = find_sorted(crowded.value, block.minimisers[is_head]) >= 0
+        is_crowded = crowded.value.may_hold(block.minimisers[is_head])
         alone = is_crowded[np.cumsum(is_head) - 1]
 
         heads = np.flatnonzero(is_head | alone)

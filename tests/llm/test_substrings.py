@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewtide.llm import substrings
+from reviewtide.llm.hash_marks import HashMarks
 from reviewtide.llm.substrings import remove_repeated_passages
 from tests.llm import corpora
 from tests.llm.corpora import frame, in_any_order, odd_documents, prose, words_of
@@ -60,6 +61,22 @@ def test_results_do_not_depend_on_passes_or_crowded_buckets(spark, size, passes,
     assert found(result) == plainly(documents, size)
 
 
+def test_every_crowded_minimiser_is_split_however_little_room_there_is_for_them(spark, monkeypatch):
+    marks_of, seen = HashMarks.of, []
+
+    def watched(rows, column, bits):
+        seen.extend([rows.toArrow()[column].to_numpy(), marks_of(rows, column, bits)])
+        return seen[-1]
+
+    monkeypatch.setattr(substrings, "_CROWDED_BITS", 7)
+    monkeypatch.setattr(HashMarks, "of", watched)
+    documents = patchwork(0, 120)
+    assert found(remove_repeated_passages(frame(spark, documents), passes=1, bucket_size=1)) == plainly(documents)
+    crowded, marks = seen
+    assert len(marks.words) == 2 and len(crowded) > 50 and marks.may_hold(crowded).all()
+    assert not marks.may_hold(crowded + 1).all()
+
+
 def test_a_bucket_may_go_on_over_many_batches():
     passage = prose(1, 25).encode()
     rows = [(1, 1, passage), (1, 1, passage), (1, 2, b"other " * 25), (1, 3, passage), (2, 4, b"last " * 20)]
