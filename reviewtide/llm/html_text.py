@@ -1,69 +1,41 @@
 """The main text of web pages, by the distribution of text over blocks of lines.
 
-With its markup stripped, a page is a column of lines, most of them blank. The article shows as a long
-run of full lines, and everything else as specks. Summing the lengths over a sliding window, the text begins
-where the sum surges and ends where it dives to nothing.
-
-Source lines mean nothing in minified pages, so the lines are made here: one for each block of text, and
-blank ones for the layout between blocks. Length alone cannot tell a long advert or reader comment from
-a paragraph, so what the markup itself declares to be no article is blanked along with the markup. Of
-the surges that remain, the article is the first, with those that are laid out like it. An ``article``
-element says where to look, and the windows then find the surge and the dive within it.
+With its markup stripped, a page is a column of lines, most of them blank. The article shows as a long run of
+full lines, and everything else as specks. The lengths are summed over a sliding window. A *surge* is where that
+sum passes a share of the page's highest, and a *dive* is where it falls to nothing. The text runs from the
+article's first surge to its last dive.
+
+Source lines mean nothing in minified pages, so the lines are made here: one for each block of text, and blank
+ones for the layout between blocks. Length alone cannot tell an advert or a reader's comment from a paragraph, so
+what the markup says of a block makes its line count for more or for less. It never blanks one: whatever its name,
+an element that holds the page's main surge is the article.
 """
 
 from __future__ import annotations
 
-import html
-import re
-import zlib
-from collections import Counter
-from dataclasses import dataclass, field
-from itertools import count, groupby, takewhile
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewtide.llm.markup import Block, Element, Page
 from reviewtide.llm.tasks import map_texts
 from reviewtide.operators.layout import spread
 
 WINDOW_LINES = 3
+SURGE_SHARE = 0.25
 
-# A run of windows is a surge if it holds this share of the text of the page's fullest run. Without a
-# title to show where the article begins, its first surge must be twice that.
-_SURGE_SHARE = 0.25
-
-# HTML's elements, by what they mean for the text.
-_RAW = "script style title textarea noscript iframe noembed noframes".split()
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_PROSE = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre hr figure figcaption caption tr td th".split())
-_LAYOUT = set("html body div section article main header footer nav aside form table center address details".split())
-_NEVER_ARTICLE = set("nav aside footer form menu dialog select button svg template object video audio canvas".split())
-_CLOSED_BY_SIBLING = {"li": ["li"], "dt": ["dt", "dd"], "dd": ["dt", "dd"], "td": ["td", "th"], "th": ["td", "th"]}
-
-# Words in a class, id or role that mark an element as no part of the article.
-_BOILERPLATE_WORDS = set(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disqus footer gdpr login masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar widget""".split()
-)
-_PAGE_HEADER_WORDS = {"header", "topbar"}
-
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<raw>{'|'.join(_RAW)})(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*>?"
-    r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""",
-    re.DOTALL | re.IGNORECASE | re.ASCII,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_CLASS = re.compile(r"""class\s*=\s*["']?([a-z_-]*)""", re.IGNORECASE)
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-
-# Python refuses numbers of thousands of digits, and any of eight is beyond Unicode already.
-_LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
+# A longer line, and a title however short, counts as so many characters.
+_FULL_LINE = 400
+
+# By what a line's length is multiplied.
+_IN_LANDMARK, _DOUBTFUL, _OUTSIDE_PROSE, _IN_FURNITURE, _LINKED = 4, 0.5, 0.25, 0.1, 0.25
+
+# Text under a title is the article's, and no slogan of the site, from this share of the page's fullest run on.
+_TITLED_SHARE = 1 / 16
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -71,7 +43,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Every row comes back with its other columns; those named like a result are replaced. A page that is null,
     empty or without an article has an empty text. Pages count whole, however long or broken. Equal pages
-    give equal texts, and no rows give no rows.
+    give equal texts, of equal surges the first begins the article, and no rows give no rows.
     """
 
     def of_block(sources: list[bytes]) -> pa.Array:
@@ -86,263 +58,131 @@ def main_text(source: str) -> str:
 
     Character references are decoded, and white space within a block becomes one space.
     """
-    page = _Page(source)
-    lines = page.lines()
+    page = Page(source)
+    lines = _lines(page.blocks)
     runs = _runs(lines)
     if not runs:
         return ""
-    least = _SURGE_SHARE * max(run.mass for run in runs)
-    title = next((run for run in runs if any(line.is_title for line in run.lines)), None)
-    if title and len(title.lines) > 1 and title.mass >= _SURGE_SHARE * least:
-        first = title
-    else:
-        after_title = [run for run in runs if title and run.surge >= title.surge and run.mass >= least]
-        first = after_title[0] if after_title else next(run for run in runs if run.mass >= 2 * least)
+    first = _first_surge([run for run in runs if run.surges])
+    if _is_only_furniture(page, first):
+        return ""
 
     body = first.body
-    alike = [run for run in runs if run.body.layout == body.layout]
-    article = [run for run in alike if run.body.container == body.container or run.mass >= least or run is first]
-    article = _with_adjacent_sections(article, runs)
-    between = lines[article[0].surge : article[-1].dive]
-    blocks = [line for line in between if line.layout == body.layout or line.is_prose]
-    if title and title.dive <= article[0].surge <= title.dive + 2 * WINDOW_LINES:
-        blocks = [line for line in title.lines if line.is_title] + blocks
-    blocks = [block for block in blocks if block.text]
-    return "\n\n".join(block.text for block in (_within_article(blocks) if page.landmark == "article" else blocks))
-
-
-@dataclass(eq=False)
-class _Block:
-    """A block of text, or none, and where it stands in the page."""
-
-    # The blank lines ahead of it.
-    gap: int = 0
-    parts: list[str] = field(default_factory=list)
-    text: str = ""
-    linked: int = 0
-    # Which layout element holds it, and a hash of the names and classes of all such elements around it.
-    container: int = 0
-    layout: int = 0
-    # Which layout element holds that one.
-    parent: int = 0
-    # Which ``article`` and ``main`` element hold it, counted from 1.
-    article: int = 0
-    main: int = 0
-    is_title: bool = False
-    is_prose: bool = False
-    # The blank lines and the layout that it has by itself, before a marked article is taken as one.
-    own_gap: int = 0
-    own_layout: int = 0
-
-    @property
-    def is_links(self) -> bool:
-        return not self.is_title and 2 * self.linked > len(self.text)
-
-
-_BLANK = _Block()
-
-
-@dataclass(frozen=True)
-class _Run:
-    """The windows from a ``surge`` up to the next ``dive``, with the sum of their lengths and their full lines."""
-
-    surge: int
-    dive: int
-    mass: int
-    lines: list[_Block]
-
-    @property
-    def body(self) -> _Block:
-        return max(self.lines, key=lambda line: len(line.text))
+    own = [run for run in runs if run is first or _continues(run, body, is_later=run.begin > first.begin)]
+    blocks = [line for line in lines[own[0].begin : own[-1].end] if line and _is_of_text(line.element, body)]
+    ahead = [run for run in runs if run.titles and 0 <= own[0].begin - run.end <= 3 * WINDOW_LINES]
+    if ahead and not any(run.titles for run in own):
+        blocks = [title for title in ahead[-1].titles if _is_of_text(title.element, body)] + blocks
+    return "\n\n".join(block.text for block in blocks)
 
-    @property
-    def has_prose(self) -> bool:
-        return any(line.is_prose for line in self.lines)
 
+def window_sums(lengths: list[float]) -> list[float]:
+    """For each line, and for those past the end that a window still reaches, the window that ends in it."""
+    return [sum(lengths[max(end - WINDOW_LINES, 0) : end]) for end in range(1, len(lengths) + WINDOW_LINES)]
 
-def _runs(lines: list[_Block]) -> list[_Run]:
-    lengths, ends = [len(line.text) for line in lines], range(len(lines) + WINDOW_LINES)
-    windows = [sum(lengths[max(end - WINDOW_LINES + 1, 0) : end + 1]) for end in ends]
-    spans = [list(span) for has_text, span in groupby(ends, lambda end: windows[end] > 0) if has_text]
-    edges = [(span[0], span[-1] + 1) for span in spans]
-    return [
-        _Run(surge, dive, sum(windows[surge:dive]), [line for line in lines[surge:dive] if line.text])
-        for surge, dive in edges
-    ]
 
-
-def _with_adjacent_sections(article: list[_Run], runs: list[_Run]) -> list[_Run]:
-    """The article with the prose that adjoins it in sibling elements of its layout, however short.
-
-    A speck of another layout, such as an advert, does not part two sections.
-    """
-
-    def sections(edge: _Block, outward: list[_Run]) -> list[_Run]:
-        def is_sibling(run: _Run) -> bool:
-            return run.has_prose and (run.body.layout, run.body.parent) == (edge.layout, edge.parent)
-
-        return list(takewhile(is_sibling, (run for run in outward if run.has_prose or run.body.layout == edge.layout)))
-
-    ahead = sections(article[0].body, [run for run in reversed(runs) if run.surge < article[0].surge])
-    behind = sections(article[-1].body, [run for run in runs if run.surge > article[-1].surge])
-    return [*reversed(ahead), *article, *behind]
-
-
-def _within_article(blocks: list[_Block]) -> list[_Block]:
-    """A marked article from its first surge to its last dive, without the labels and lists of links around them.
-
-    The mark vouches for its paragraphs and for what is laid out like its body, so these surge however short.
-    """
-    lines = [line for block in blocks for line in (*[_BLANK] * block.own_gap, block)]
-    runs = _runs(lines)
-    fullest = max(runs, key=lambda run: run.mass)
-    least, layout = _SURGE_SHARE * fullest.mass, fullest.body.own_layout
-
-    def surges(run: _Run) -> bool:
-        own = (line for line in run.lines if not line.is_links)
-        return run is fullest or any(run.mass >= least or line.is_prose or line.own_layout == layout for line in own)
-
-    text = list(filter(surges, runs))
-    return [line for line in lines[text[0].surge : text[-1].dive] if line.text]
-
-
-class _Page:
-    """A forgiving walk through the markup, which sorts the visible text into blocks."""
-
-    def __init__(self, source: str):
-        self._blocks = [_Block()]
-        self._stack: list[tuple[str, set[str]]] = []
-        self._containers, self._numbers = [(0, 0)], count(1)
-        self._forms: list[set[str]] = []
-        self._open: Counter[str] = Counter()
-        self._landmarks: Counter[str] = Counter()
-        self._after_break = False
-        self.landmark: str | None = None
-        position = 0
-        for markup in _MARKUP.finditer(source):
-            self._text(source[position : markup.start()])
-            position = markup.end()
-            if markup["name"] and markup["end"]:
-                self._close(markup["name"].lower())
-            elif markup["name"]:
-                self._start(markup["name"].lower(), markup["attributes"])
-        self._text(source[position:])
-
-    def lines(self) -> list[_Block]:
-        """The lines of the page. Where it marks its article, the rest is blank; where not, blocks of links are.
-
-        A change of layout leaves a whole window blank, except within a marked article.
-        """
-        for block in self._blocks:
-            block.text = " ".join("".join(block.parts).split())
-        found = [block for block in self._blocks if block.text]
-        landmark = next((name for name in ("article", "main") if self._holds_the_text(name, found)), None)
-        self.landmark, lines, last = landmark, [], _Block()
-        for block in found:
-            block.own_gap = min(block.gap, WINDOW_LINES) if block.layout == last.own_layout else WINDOW_LINES
-            block.own_layout = block.layout
-            if landmark == "article":
-                block.container, block.parent, block.layout = block.article, block.article, 0
-                block.gap = 0 if block.article == last.article else WINDOW_LINES
-            blanks = min(block.gap, WINDOW_LINES) if block.layout == last.layout else WINDOW_LINES
-            lines += [_BLANK] * blanks
-            is_links = landmark != "article" and block.is_links
-            lines.append(_BLANK if is_links or landmark and not getattr(block, landmark) else block)
-            last = block
-        return lines
-
-    def _holds_the_text(self, landmark: str, found: list[_Block]) -> bool:
-        """Whether such elements are the article, and not teasers or comments beside a text that has the title."""
-        titles = {bool(getattr(block, landmark)) for block in found if block.is_title}
-        outside = sum(len(block.text) for block in found if not getattr(block, landmark))
-        is_elsewhere = titles == {False} and 2 * outside > sum(len(block.text) for block in found)
-        return self._landmarks[landmark] > 0 and not is_elsewhere
-
-    def _text(self, written: str) -> None:
-        if not written or self._open["#muted"] or self._open["#form"]:
-            return
-        block = self._blocks[-1]
-        if written.isspace():
-            block.parts += [" "] if block.parts else []
-            return
-        block.parts.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", written)) if "&" in written else written)
-        block.linked += len(block.parts[-1]) if self._open["a"] else 0
-        block.is_title, block.is_prose = self._open["h1"] > 0, any(map(self._open.get, _PROSE))
-        block.container, block.layout = self._containers[-1]
-        block.parent = self._containers[-2:][0][0]
-        block.article = self._landmarks["article"] if self._open["#article"] else 0
-        block.main = self._landmarks["main"] if self._open["#main"] else 0
-        self._after_break = False
-
-    def _start(self, name: str, attributes: str) -> None:
-        if name == "br":
-            self._text(" ")
-            if self._after_break:
-                self._end_block("p")
-            self._after_break = True
-            return
-        if name in _PROSE or name in _LAYOUT:
-            if self._open["p"]:
-                self._close("p")
-            if self._stack and self._stack[-1][0] in _CLOSED_BY_SIBLING.get(name, ()):
-                self._close(self._stack[-1][0])
-            self._end_block(name)
-        if name in _VOID or name not in _PROSE and name not in _LAYOUT and attributes.endswith("/"):
-            return
-        marks = self._marks(name, attributes)
-        if self._open["#form"] and not self._open["#muted"] and (name == "h1" or marks & {"#article", "#main"}):
-            # Some frameworks wrap a whole page in a form.
-            while self._forms:
-                self._forms.pop().clear()
-            self._open["#form"] = 0
-        if "#form" in marks:
-            self._forms.append(marks)
-        for landmark in ("article", "main"):
-            if f"#{landmark}" in marks and not self._open[f"#{landmark}"] and not self._open["#muted"]:
-                self._landmarks[landmark] += 1
-        if name in _LAYOUT:
-            classes = _CLASS.search(attributes)
-            layout = zlib.crc32(f"{self._containers[-1][1]} {name} {classes and classes[1]}".encode())
-            self._containers.append((next(self._numbers), layout))
-        self._stack.append((name, marks))
-        self._open.update([name, *marks])
-
-    def _close(self, name: str) -> None:
-        if name in _PROSE or name in _LAYOUT:
-            self._end_block(name)
-        closed = None
-        while self._open[name] and closed != name:
-            closed, marks = self._stack.pop()
-            if closed in _LAYOUT:
-                self._containers.pop()
-            for key in (closed, *marks):
-                self._open[key] -= 1
-
-    def _end_block(self, name: str) -> None:
-        """Layout elements leave a blank line each, and one more if a paragraph ends or begins along with them."""
-        if self._open["#muted"] or self._open["#form"]:
-            return
-        if self._blocks[-1].parts:
-            self._blocks.append(_Block(gap=int(name in _PROSE)))
-        self._blocks[-1].gap += name in _LAYOUT
-
-    def _marks(self, name: str, attributes: str) -> set[str]:
-        """What an element makes of its content: ``#muted``, ``#form``, ``#article``, ``#main`` or nothing."""
-        if not attributes and name in _PROSE:
-            return set()
-        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-        spelled = [[word.lower() for word in _NAME_WORD.findall(own)] for own in names]
-        words = {word for own in spelled if not {"has", "with", "no", "tag", "category"} & set(own) for word in own}
-        in_text = self._open["#article"] or self._open["#main"] or words & {"article", "entry", "post"}
-        is_page_header = (name == "header" or words & _PAGE_HEADER_WORDS) and not in_text
-        is_hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", ""))
-        if name == "form":
-            return {"#form"}
-        if name in ("html", "body"):
-            return set()
-        if name == "main" or values.get("role") == "main":
-            return {"#main"}
-        if name in _NEVER_ARTICLE or words & _BOILERPLATE_WORDS or is_page_header or is_hidden:
-            return {"#muted"}
-        return {"#article"} if name == "article" or values.get("itemprop") == "articleBody" else set()
+@dataclass(frozen=True)
+class _Run:
+    """The lines from ``begin`` up to the dive at ``end``, those of them that count, and whether a window surges."""
+
+    begin: int
+    end: int
+    lengths: dict[Block, float]
+    surges: bool
+
+    @cached_property
+    def titles(self) -> list[Block]:
+        return [line for line in self.lengths if line.element.in_title]
+
+    @cached_property
+    def mass(self) -> float:
+        return sum(length for line, length in self.lengths.items() if not line.element.in_title)
+
+    @cached_property
+    def body(self) -> Element:
+        return max(self.lengths, key=lambda line: (not line.element.in_title, self.lengths[line])).element
+
+
+def _lines(blocks: list[Block]) -> list[Block | None]:
+    """Each layout tag leaves a blank line, and a change of layout, or of prose's container, a whole window."""
+    lines: list[Block | None] = []
+    for before, block in zip([None, *blocks], blocks):
+        one, other = (before or block).element, block.element
+        parts_prose = one.container is not other.container and (one.in_prose or other.in_prose)
+        is_break = parts_prose or one.layout != other.layout or one.furniture is not other.furniture
+        lines += [*[None] * (WINDOW_LINES if is_break else min(block.gap, WINDOW_LINES)), block]
+    return lines
+
+
+def _length(line: Block) -> float:
+    """Links count for little in a paragraph, and for nothing in a menu."""
+    element, linked = line.element, min(line.linked, len(line.text))
+    length = min(len(line.text) - linked + linked * _LINKED * element.in_paragraph, _FULL_LINE)
+    length = _FULL_LINE if element.in_title else length
+    length *= _IN_LANDMARK if element.in_landmark else 1
+    length *= _DOUBTFUL if element.doubtful else 1
+    length *= 1 if element.in_prose else _OUTSIDE_PROSE
+    return length * _IN_FURNITURE**element.furniture_depth
+
+
+def _runs(lines: list[Block | None]) -> list[_Run]:
+    lengths = [_length(line) if line else 0 for line in lines]
+    windows, runs = window_sums(lengths), []
+    threshold = SURGE_SHARE * max(windows)
+    for has_text, places in groupby(range(len(windows)), lambda place: windows[place] > 0):
+        if has_text:
+            begin, *_, last = places
+            end = last - WINDOW_LINES + 2
+            own = {line: length for line, length in zip(lines[begin:end], lengths[begin:end]) if length}
+            runs.append(_Run(begin, end, own, max(windows[begin : last + 1]) >= threshold))
+    return runs
+
+
+def _first_surge(surges: list[_Run]) -> _Run:
+    """The fullest surge with a title, or the first of weight after a lone title, or the first of weight at all."""
+    fullest = max(run.mass for run in surges)
+    titled = max((run for run in surges if run.titles), key=lambda run: run.mass, default=None)
+    if titled and titled.mass >= _TITLED_SHARE * fullest:
+        return titled
+    weighty = [run for run in surges if run.mass >= SURGE_SHARE * fullest]
+    return next((run for run in weighty if titled and run.begin > titled.begin), weighty[0])
+
+
+def _is_only_furniture(page: Page, first: _Run) -> bool:
+    """Whether the page's best is a speck of furniture, or what stands beside an article that it has left empty."""
+    body = first.body
+    is_speck = not (first.titles and first.mass) and first.mass < _IN_FURNITURE * _FULL_LINE
+    if body.furniture and is_speck:
+        return True
+    is_marked = any(element.is_article for element in page.elements)
+    is_left_empty = is_marked and not any(block.element.article for block in page.blocks)
+    return is_left_empty and (body.furniture is not None or not body.in_prose)
+
+
+def _continues(run: _Run, body: Element, is_later: bool) -> bool:
+    """Whether a run, beyond a dive such as an advert makes, is more of the text that ``body`` stands in."""
+    own = run.body
+    if not _is_of_text(own, body):
+        return False
+    is_alike = (own.layout, own.in_prose) == (body.layout, body.in_prose)
+    if body.article:
+        return own.article is body.article and (run.surges or own.in_prose or is_alike)
+    container = body.container
+    if own.container is container or run.surges and is_alike and is_later:
+        return True
+    if not own.in_prose or container.is_page:
+        return False
+    is_sibling = is_alike and own.container.parent is container.parent
+    return container.holds(own) or is_sibling and (container.name == "section" or not container.parent.is_page)
+
+
+def _is_of_text(element: Element, body: Element) -> bool:
+    """Whether a block between the surge and the dive belongs there. What also holds the body tells nothing."""
+    if element.furniture and not element.furniture.holds(body):
+        return False
+    if element.in_prose:
+        return True
+    if element.doubtful and not element.doubtful.holds(body):
+        return False
+    is_alike = element.layout == body.layout and not body.in_prose
+    return is_alike or element.container is body.container or body.article is not None

@@ -1,12 +1,15 @@
 """The pages here, with their broken markup, are made up for the tests."""
 
 import html
+import re
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reviewtide.llm import html_text
 from reviewtide.llm.html_text import extract_main_text, main_text
 from tests.llm import corpora
 from tests.llm.corpora import in_any_order, prose
@@ -42,6 +45,18 @@ PAGES = {
     ),
     "wrapped in a form": f"<form><div>{LINKS}</div><main>{BODY}</main></form>",
     "beside teasers": f"<div>{BODY}</div><div><div><article><p>Another story</p></article></div></div>",
+    "misnamed wrapper": f'<div class="content-sidebar-wrap"><main><article>{BODY}</article></main></div><p>Legal',
+    "misnamed article": f'<nav>{LINKS}</nav><article class="post comments-open">{BODY}</article><div>Legal</div>',
+    "named as furniture": f'<div>Site name</div><div class="sidebar">{BODY}<div class="ad"><p>{OTHER}</div></div>',
+    "menu never closed": f"<body><nav>{LINKS}<div>{BODY}</div><footer><p>{OTHER}</footer></body>",
+    "anchors like furniture": (
+        f'<article><h1>Title</h1><p>{ONE}</p><h2 id="market-share">Part</h2>'
+        f'<section id="related-work"><p>{TWO}<p>End.</section><div id="related-posts"><p>{OTHER}</div></article>'
+    ),
+    "own header": (
+        f"<header><h1>Site</h1></header><div><header><h1>Title</h1></header>{BODY.removeprefix('<h1>Title</h1>')}</div>"
+    ),
+    "comments as articles": f"<article>{BODY}<section>{f'<article><p>{OTHER}</p></article>' * 9}</section></article>",
     "pretty-printed": f"<html>\n<body>\n\n<ARTICLE>\n  {BODY.replace('><', '>\n\n\n\n  <')}\n</ARTICLE>\n",
 }
 
@@ -56,6 +71,38 @@ def test_the_text_runs_from_the_first_surge_to_the_last_dive():
     assert main_text("".join(f"<div><div>{part}</div></div>" for part in parts)) == f"{ONE}\n\nAside\n\n{TWO}"
 
 
+@given(st.lists(st.tuples(st.integers(1, 400), st.booleans()), min_size=1, max_size=12))
+@settings(max_examples=300, deadline=None)
+def test_without_any_hint_the_window_sums_alone_choose_the_text(blocks):
+    lines = [line for size, is_far in blocks for line in [""] * (3 if is_far else 0) + ["x" * size]]
+    windows = [sum(map(len, lines[max(place - 2, 0) : place + 1])) for place in range(len(lines))]
+    runs = [range(*found.span()) for found in re.finditer("1+", "".join("01"[bool(line)] for line in lines))]
+    surging = [run for run in runs if 4 * max(windows[place] for place in run) >= max(windows)]
+    surges = {run: sum(len(lines[place]) for place in run) for run in surging}
+    first = next(run for run, mass in surges.items() if 4 * mass >= max(surges.values()))
+    expected = "\n\n".join(filter(None, lines[first.start : list(surges)[-1].stop]))
+
+    parts = [("</div></div><div><div>" if is_far else "<br><br>") + "x" * size for size, is_far in blocks]
+    assert main_text(f"<div><div>{''.join(parts)}</div></div>") == expected
+
+
+def test_the_sample_pages_need_the_windows_but_neither_semantic_tags_nor_classes(sample_dir, monkeypatch):
+    pages = pq.read_table(f"{sample_dir}/pages.parquet")["html"].to_pylist()
+    texts = list(map(main_text, pages))
+    untagged = [re.sub("<(/?)(?:article|nav|footer|header|main|aside)>", r"<\1div>", page) for page in pages]
+    plain = [re.sub(' class="[^"]*"', "", page) for page in untagged]
+    assert sum(main_text(page) == text for page, text in zip(plain, texts)) >= 0.99 * len(pages)
+
+    monkeypatch.setattr(html_text, "window_sums", lambda lengths: [1] * (len(lengths) + html_text.WINDOW_LINES - 1))
+    adverts = [page.replace(' class="ad"', "") for page in pages]
+    assert not any(main_text(page) == text for page, text in zip(adverts, texts))
+
+
+def test_a_paragraph_that_is_mostly_a_link_stays_in_the_text():
+    page = f"<div>{LINKS}</div><div><p>{ONE}<p>See <a href=x>the whole report</a><p>{TWO}<p><a href=x>Source</a></div>"
+    assert main_text(page) == f"{ONE}\n\nSee the whole report\n\n{TWO}\n\nSource"
+
+
 @pytest.mark.parametrize("tag", ["section", "div"])
 @pytest.mark.parametrize("advert", ["", '<div class="x">Buy this now</div>'])
 def test_short_sections_beside_a_long_one_are_kept(tag, advert):
@@ -85,6 +132,7 @@ def test_a_marked_article_keeps_its_short_paragraphs_and_all_between_them():
         ("<p>text</p><script>never closed <p>code", "text"),
         ("<p>text &#" + "9" * 5_000 + ";", "text �"),
         ("just text", "just text"),
+        (f"<header><h1>Site</h1></header><nav>{LINKS}</nav><footer><p>Copyright</p></footer>", ""),
         (f"<nav>{LINKS}</nav><div>{OTHER}</div><article> </article>", ""),
     ],
 )
