@@ -3,6 +3,7 @@
 One insult makes a text toxic, however long and harmless the rest. So the classifier is a noisy OR: each
 occurrence of a cue has its own chance of making the text toxic, and the text is clean only if none does.
 A cue is a whole word or the beginning of one, which carries what was learnt over to unseen endings.
+Weak cues would add up in any long text, however clean, so a text is judged by its worst passage.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from reviewtide.llm.deobfuscation import Restorer
 from reviewtide.llm.documents import labelled_sample, with_verdict
 from reviewtide.llm.tasks import BLOCK_BYTES, blocks, map_batches, map_texts, settle
-from reviewtide.llm.words import NO_PUNCTUATION, Words, find_sorted, hash_spans, run_heads
+from reviewtide.llm.words import NO_PUNCTUATION, Words, find_sorted, hash_spans, offsets, run_heads
 from reviewtide.operators.layout import spread
 
+PASSAGE_WORDS = 200
+
 _STEM_BYTES = range(4, 11)
 
 # A cue must be commoner in toxic texts by this G statistic, which chance reaches about once in 200.
@@ -33,10 +36,13 @@ _DOUBT = 2.5
 _ROUNDS = 200
 _STEP = 0.25
 
+# Weights are added up as whole numbers of so many to one, so that a text's score does not depend on its neighbours.
+_UNITS = 1e9
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text is clean with the probability ``exp(-base - sum of the weights of its cues)``."""
+    """A text is clean with the probability ``exp(-base - sum of the weights of the cues in its worst passage)``."""
 
     restorer: Restorer
     cues: np.ndarray
@@ -49,7 +55,7 @@ class ToxicityModel:
         word, cue = _cues(distinct)
         weights = np.append(self.weights, 0)[find_sorted(self.cues, cue)]
         of_word = np.bincount(word, weights, len(distinct))
-        return -np.expm1(-self.base - np.bincount(words.owners, of_word[which], len(texts)))
+        return -np.expm1(-self.base - _worst_passages(words, of_word[which]))
 
 
 def train_toxicity(
@@ -99,6 +105,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     return with_verdict(spread(documents), score, threshold)
 
 
+def _worst_passages(words: Words, weights: np.ndarray) -> np.ndarray:
+    """For each text, the highest sum of ``weights`` over ``PASSAGE_WORDS`` consecutive words, wherever they begin."""
+    cued = np.flatnonzero(weights)
+    owners, worst = words.owners[cued], np.zeros(len(words.counts), np.int64)
+    sums = offsets(np.rint(weights[cued] * _UNITS).astype(np.int64))
+    ends = np.searchsorted(cued, np.minimum(cued + PASSAGE_WORDS, words.first[owners + 1]))
+    np.maximum.at(worst, owners, sums[ends] - sums[:-1])
+    return worst / _UNITS
+
+
 def _cues(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a word and the hash of one of its cues. The whole word includes its space, unlike a beginning."""
     word = [np.arange(len(words)), *[np.flatnonzero(words.lengths >= size) for size in _STEM_BYTES]]

@@ -3,13 +3,17 @@
 import math
 import pickle
 import random
+import re
+from dataclasses import replace
 from itertools import product
 
+import numpy as np
 import pytest
 
 from reviewtide.llm import deobfuscation
 from reviewtide.llm.deobfuscation import Restorer, restore_texts
-from reviewtide.llm.toxicity import score_toxicity, train_toxicity
+from reviewtide.llm.toxicity import PASSAGE_WORDS, score_toxicity, train_toxicity
+from reviewtide.llm.words import hash_spans
 from tests.llm import corpora
 from tests.llm.corpora import frame, odd_documents, prose
 
@@ -94,6 +98,30 @@ def test_a_disguised_insult_counts_anywhere_in_a_long_text(model):
     assert min(model.score([f"{filler} {written} tola".encode() for written in DISGUISES])) > 0.5
 
 
+def with_cues(model, weights):
+    """The model with these cues instead of its own. A whole word ends in a space, and a beginning does not."""
+    hashes = np.array([hash_spans(cue.encode(), np.array([0]), np.array([len(cue)]))[0] for cue in weights])
+    order = np.argsort(hashes.view(np.int64))
+    return replace(model, cues=hashes.view(np.int64)[order], weights=np.array(list(weights.values()))[order])
+
+
+def test_the_score_is_that_of_the_worst_of_all_passages(model):
+    weights = {"ma ": 0.02, "lali": 0.3, "idiot ": 1.5, "idio": 0.25}
+    texts = [b"", *[example(doc_id)[1].encode() for doc_id in range(8)], prose(1, 3_000).encode(), b"ma " * 201]
+    for text, score in zip(model.restorer.restore(texts), with_cues(model, weights).score(texts)):
+        words = re.findall("[a-z0-9]+", text.decode())
+        own = [sum(weight for cue, weight in weights.items() if f"{word} ".startswith(cue)) for word in words]
+        worst = max((sum(own[start : start + PASSAGE_WORDS]) for start in range(len(own))), default=0)
+        assert score == pytest.approx(1 - math.exp(-model.base - worst))
+
+
+def test_weak_cues_do_not_add_up_over_a_book_but_one_insult_in_it_counts(model):
+    book = prose(3, 300_000)
+    texts = [book.encode(), f"{book[:500_000]} 1d10t {book[500_000:]}".encode()]
+    clean, insulting = with_cues(model, {"ma ": 0.02, "idiot ": 1.5}).score(texts)
+    assert book.count(" ma ") > 1_000 and clean < 0.5 < insulting
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     result = score_toxicity(corpora.with_clashing_columns(frame(spark, odd_documents())), model).cache()
     rows = result.select("doc_id", "score", "predicted").collect()
