@@ -54,7 +54,8 @@ ROWS = [
     *[("en", "hot" if seed % 3 == 0 else f"site {seed % 5}", prose(seed, 5 + seed % 40)) for seed in range(90)],
     *[("en", "odd", text) for _, text in corpora.odd_documents()],
     *[("en", "silent", None), ("en", None, "12 34"), ("en", "", "BA_be[ca`ba")],
-    *[(None, "a", "É é ～ 🙂 z"), ("", "a", "É é ～ 🙂 z"), (None, "b", "other"), ("", "～", "other"), ("", "🙂", "other")],
+    *[(None, "a", "É é ～ 🙂 z"), ("", "a", "É é ～ 🙂 z"), (None, "b", "other")],
+    *[("", "～", "other"), ("", "🙂", "other")],
     *[("sparse", "a", "once"), ("sparse", "b", "only"), ("alone", "a", "word"), ("alone", "a", "word")],
 ]
 

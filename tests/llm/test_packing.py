@@ -97,3 +97,25 @@ def test_no_documents_and_impossible_limits(spark):
     assert pack_examples(frame(spark, [])).collect() == []
     with pytest.raises(ValueError, match="at least 1"):
         pack_examples(frame(spark, []), SequenceLimits(loss_tokens=0))
+
+
+def plainly_filled(demands, limits):
+    """The numbers of the examples in each sequence, by trying every waiting one at every step."""
+    waiting, sequences = dict(enumerate(demands)), []
+    while waiting:
+        room = list(limits)
+        sequences.append([])
+        while fitting := [own for own, demand in waiting.items() if all(map(int.__le__, demand, room))]:
+            best = max(fitting, key=lambda own: sum(a * b / c**2 for a, b, c in zip(waiting[own], room, limits)))
+            room = [free - need for free, need in zip(room, waiting.pop(best))]
+            sequences[-1].append(best)
+    return sequences
+
+
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(1, 16)), max_size=40))
+@settings(max_examples=200, deadline=None)
+def test_pieces_are_placed_as_by_trying_every_one_at_every_step(examples):
+    demands = [(prompt + answer, 1, answer) for prompt, answer in examples]
+    pool = [Piece(number, size, 0, np.zeros(size), loss) for number, (size, _, loss) in enumerate(demands)]
+    placed = [[piece.doc_id for piece in own] for own in fill_sequences(pool, np.array([64, 4, 16]))]
+    assert placed == plainly_filled(demands, (64, 4, 16))

@@ -1,3 +1,6 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -81,3 +84,39 @@ def test_empty_tables(spark):
     untrained = train_quality(frame(spark, []), labels(spark, []))
     assert [row.score for row in score_quality(frame(spark, [(1, "text")]), untrained).collect()] == [0.5]
     assert score_quality(frame(spark, []), untrained).collect() == []
+
+
+def test_passages_are_described_as_by_plain_counts():
+    text = f"{example(3)[1]}\n \n{' '.join(prose(1, 150).split())}\n{example(3)[1][:90]}"
+    passages = [words[at : at + 64] for words in map(str.split, text.split("\n")) for at in range(0, len(words), 64)]
+    everything, done = text.split(), 0
+    phrases = Counter(zip(everything, everything[1:], everything[2:]))
+    for words, found in zip(passages, encode_passages([text.encode()]).instances, strict=True):
+        written = "".join(f"{word} " for word in words)
+        assert found[1] ** 2 == pytest.approx(sum(character in "aeiou" for character in written) / len(written))
+        assert found[14] ** 2 == pytest.approx(sum(len(word) == 2 for word in words) / len(words))
+        repeats = [
+            sum(one == other for one, other in zip(words, words[1:])),
+            sum(words.count(word) > 1 for word in words),
+            sum(phrases[tuple(everything[at : at + 3])] > 1 for at in range(done, done + len(words))),
+        ]
+        lengths = [math.log1p(len(everything)), math.log1p(len(words))]
+        assert found[-5:] == pytest.approx([*(count / len(words) for count in repeats), *lengths])
+        done += len(words)
+
+
+def test_a_bag_is_scored_as_by_the_published_formulas_one_instance_at_a_time():
+    def sigmoid(values):
+        return 1 / (1 + np.exp(-values))
+
+    texts = [example(doc_id)[1].encode() for doc_id in range(12)]
+    model = GatedAttention.fit(encode_passages(texts), np.arange(12) % 3 > 0, steps=30)
+    weights = model.weights
+    for text, score in zip(texts, model.predict(encode_passages(texts))[0]):
+        pooled, total = 0, 0
+        for instance in encode_passages([text]).instances:
+            encoded = np.tanh((instance - model.centre) / model.scale @ weights["encoder"] + weights["shift"])
+            gated = np.tanh(encoded @ weights["content"]) * sigmoid(encoded @ weights["gate"])
+            attention = math.exp(gated @ weights["attention"] + instance[-1])
+            pooled, total = pooled + attention * encoded, total + attention
+        assert score == pytest.approx(sigmoid(pooled / total @ weights["output"] + weights["bias"][0]))

@@ -1,10 +1,14 @@
 """All URLs here are made up for the tests."""
 
+import math
 import random
+from collections import Counter
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
+from reviewtide.llm import url_filter
 from reviewtide.llm.boosting import fit_boosted_trees
 from reviewtide.llm.jobs import URL_RULES
 from reviewtide.llm.url_filter import UrlRule, judge_urls, label_by_host_words, train_url_model
@@ -99,3 +103,74 @@ def test_empty_tables(spark):
     untrained = train_url_model(labelled(spark, []))
     assert judge_urls(labelled(spark, [example(0)]), untrained).first().verdict == "allow"
     assert judge_urls(labelled(spark, []), untrained).collect() == []
+
+
+def plain_features(url):
+    def entropy(text):
+        return -sum(count / len(text) * math.log2(count / len(text)) for count in Counter(text).values())
+
+    def digit_ratio(text):
+        return sum(map(str.isdigit, text)) / max(len(text), 1)
+
+    _, host, path, query, _ = urlsplit(url)
+    name = path.rpartition("/")[2]
+    return {
+        "url_length": len(url),
+        "host_length": len(host),
+        "path_length": len(path),
+        "path_depth": sum(map(bool, path.split("/"))),
+        "host_depth": sum(map(bool, host.split("."))),
+        "host_hyphens": host.count("-"),
+        "host_digit_ratio": digit_ratio(host),
+        "url_digit_ratio": digit_ratio(url),
+        "host_entropy": entropy(host.lower()),
+        "url_entropy": entropy(url),
+        "parameters": sum(map(bool, query.split("&"))),
+        "query_length": len(query),
+        "suffix_length": len(host.rpartition(".")[2]),
+        "extension_length": len(name.rpartition(".")[2]) if "." in name else 0,
+    }
+
+
+def test_the_features_equal_plain_ones(spark):
+    urls = ["", "https://A-1.b-c.example//x.y/🙂é.html?a=1&&b=22#top", *[example(seed)[0] for seed in range(30)]]
+    for row in url_filter._with_features(spark.createDataFrame(zip(urls), "url string")).collect():
+        assert {name: row[name] for name in url_filter._lexical_features()} == pytest.approx(plain_features(row.url))
+
+
+def plain_boosting(rows, trees, depth):
+    """Each row's probability after Newton steps of half their size, on splits found by trying every cut."""
+    ones = sum(row[-1] for row in rows)
+    logits = [math.log((ones + 0.5) / (len(rows) - ones + 1))] * len(rows)
+
+    def newton(members):
+        slope = sum(rows[place][-1] - chances[place] for place in members)
+        curve = sum(chances[place] * (1 - chances[place]) for place in members) + 1
+        return slope / curve, slope**2 / curve
+
+    def leaves(members, levels):
+        halves = [
+            [[place for place in members if (rows[place][feature] <= cut) == side] for side in (True, False)]
+            for feature in range(len(rows[0]) - 1)
+            for cut in sorted({rows[place][feature] for place in members})
+        ]
+        best = max(halves, key=lambda sides: sum(newton(side)[1] for side in sides))
+        if not levels or sum(newton(side)[1] for side in best) - newton(members)[1] < 1:
+            return [members]
+        return [leaf for side in best for leaf in leaves(side, levels - 1)]
+
+    for _ in range(trees):
+        chances = [1 / (1 + math.exp(-logit)) for logit in logits]
+        for leaf in leaves(range(len(rows)), depth):
+            for place in leaf:
+                logits[place] += newton(leaf)[0] / 2
+    return [1 / (1 + math.exp(-logit)) for logit in logits]
+
+
+def test_the_trees_equal_those_of_plain_boosting(spark):
+    draw = random.Random(0)
+    points = [(float(draw.randrange(6)), float(draw.randrange(5))) for _ in range(300)]
+    rows = [(x, y, int(((x > 2) != (y > 3)) != (draw.random() < 0.1))) for x, y in points]
+    sample = spark.createDataFrame(rows, "x double, y double, label int").coalesce(1).cache()
+    model = fit_boosted_trees(sample, ["x", "y"], "label", trees=2, depth=2)
+    assert [row[0] for row in sample.select(model.probability()).collect()] == pytest.approx(plain_boosting(rows, 2, 2))
