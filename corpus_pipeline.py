@@ -6,7 +6,8 @@ Parquet in the shared folder before the next reads it, so a lost executor never
 
 Null and empty texts pass as documents without words, of which one survives the removal of near duplicates.
 So does one of several repeated rows. Other columns are carried along untouched, whatever their names, except
-that ``n_chars`` follows a text that was shortened. An empty corpus gives no sequences.
+that ``n_chars`` follows a text that was shortened. Texts count whole, however long, and of documents that tie, the
+one with the smallest id wins. An empty corpus gives no sequences.
 """
 
 from __future__ import annotations
@@ -28,19 +29,31 @@ from reviewtide.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, trained on the data set's labels, finds toxic."""
+    """Drop the documents that a model, trained on the data set's labels, finds toxic.
+
+    A long text is judged by its worst passage, and a score of exactly 0.5 is toxic. Null and empty texts have no
+    cue. Repeated rows all stay or all go, and no rows give no rows.
+    """
     model = train_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
     scored = score_toxicity(enclose(docs, F.col("text")), model)
     return disclose(scored.where(F.col("predicted") == 0), {})
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose fingerprints are within three bits."""
+    """Keep the first of each group of documents whose fingerprints are within three bits.
+
+    First is the smallest id, with null last, and then a hash of the text. Null and empty texts form one group. Long
+    texts count whole, one of several repeated rows stays, and no rows give no rows.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 20 words or more that occurred earlier. A document of which nothing is left goes."""
+    """Cut passages of 20 words or more that occurred earlier. A document of which nothing is left goes.
+
+    Earlier is by id, with null last, and then by place in the text, however long it is. Null, empty and short texts
+    stay as they are. Repeated rows are one document and are cut alike, and no rows give no rows.
+    """
     cleaned = remove_repeated_passages(enclose(docs, F.col("doc_id"), F.col("text")), window_words=20)
     was_cut = F.col("n_removed") > 0
     changed = {"text": F.col("text")}
@@ -51,13 +64,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more lies in passages of the benchmark."""
+    """Drop the documents of which a twentieth or more lies in passages of the benchmark.
+
+    Null and empty texts stay, as do all if the benchmark is empty. Long texts are searched whole. Repeated rows all
+    stay or all go, and no rows give no rows.
+    """
     found = find_contamination(enclose(docs, F.col("text")), read_corpus_table(spark, sf_dir, "benchmark"))
     return disclose(found.where(~F.col("contaminated")), {})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them: one row per piece, with its token ids and their checksum."""
+    """Tokenize the documents and pack them: one row per piece, with its token ids and their checksum.
+
+    A null or empty text is its end token alone, and a long one is cut into as many pieces as it needs. Repeated rows
+    are each packed, other columns are left behind, and no rows give no rows.
+    """
     return pack_examples(docs, SEQUENCE_LIMITS, max_padding=MAX_PADDING).withColumn("ids_crc32", F.crc32("ids"))
 
 
