@@ -1,4 +1,7 @@
-"""Training the sentiment model with MLlib's logistic regression."""
+"""Training the sentiment model with MLlib's logistic regression.
+
+Each text is cut into words once. Counting them, hashing the rare ones and building the vectors all happen in the JVM.
+"""
 
 from __future__ import annotations
 
@@ -9,13 +12,15 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import class_index, is_class
+from reviewtide.functions.text import distinct_tokens
 from reviewtide.models.linear import INTERCEPT, TOKENS, LinearModel, with_tokens
 from reviewtide.operators.layout import cached, spread
-from reviewtide.operators.vocabulary import HASH_BUCKETS, Vocabulary, bucket_name, bucket_of, rows_per_token
+from reviewtide.operators.vocabulary import BUCKET_PREFIX, HASH_BUCKETS, bucket_name, bucket_of
 from reviewtide.schemas import CLASSES
 from reviewtide.session import map_concurrently
 
@@ -59,11 +64,26 @@ def train(features: DataFrame, penalty: float = DEFAULT_PENALTY, text_only: bool
 
 def fit_models(examples: DataFrame, penalties: Sequence[float], own_weights: int = OWN_WEIGHTS) -> list[LinearModel]:
     """One model per penalty from labelled rows that have their tokens. Nothing else influences the models."""
-    spark = examples.sparkSession
-    row_count, features = _choose_features(examples, own_weights)
     label = class_index().cast("double").alias("label", metadata=_LABEL_METADATA)
-    vectors = examples.select(Vocabulary(features, hashed=True).vector(TOKENS).alias("features"), label)
+    with cached(examples.select(TOKENS, label)) as tokenised:
+        rows = tokenised.withColumn(TOKENS, distinct_tokens(TOKENS))
+        row_count, features = _choose_features(rows, own_weights)
+        return _fit_vectors(with_vectors(rows, features).select("features", "label"), row_count, features, penalties)
+
+
+def with_vectors(rows: DataFrame, features: list[str]) -> DataFrame:
+    """Add ``features``: a vector with 1 for each of the list ``TOKENS``, or for its bucket if it is no feature."""
+    own = [name for name in features if not name.startswith(BUCKET_PREFIX)]
+    rows = StopWordsRemover(inputCol=TOKENS, outputCol="_rare", stopWords=own, caseSensitive=True).transform(rows)
+    rows = rows.withColumn("_names", F.concat(TOKENS, F.transform("_rare", bucket_of)))
+    encoded = CountVectorizerModel.from_vocabulary(features, "_names", "features", binary=True).transform(rows)
+    return encoded.withMetadata("features", {"ml_attr": {"num_attrs": len(features)}}).drop("_rare", "_names")
+
 
+def _fit_vectors(
+    vectors: DataFrame, row_count: int, features: list[str], penalties: Sequence[float]
+) -> list[LinearModel]:
+    spark = vectors.sparkSession
     tasks = math.ceil(row_count / ROWS_WORTH_A_TASK)
     depth = max(2, math.ceil(math.log(tasks, _GRADIENTS_PER_SUM)))
     vectors = vectors.repartition(tasks) if tasks < spark.sparkContext.defaultParallelism else vectors.coalesce(tasks)
@@ -83,13 +103,14 @@ def fit_models(examples: DataFrame, penalties: Sequence[float], own_weights: int
         return map_concurrently(spark, fit, penalties)
 
 
-def _choose_features(examples: DataFrame, own_weights: int) -> tuple[int, pa.Array]:
+def _choose_features(examples: DataFrame, own_weights: int) -> tuple[int, list[str]]:
     """The number of rows, and the features: the intercept, the tokens with own weights, and the others' buckets."""
     token, rows = F.col("token"), F.col("count")
     is_word = ~token.startswith("_")
     # Every word counts for its bucket too, so that one job finds both the commonest words and the buckets in use.
     names = F.array(F.when(~is_word | (rows >= MIN_TOKEN_ROWS), token), F.when(is_word, bucket_of(token)))
-    counts = rows_per_token(examples, TOKENS).select(F.explode(names).alias("token"), rows).dropna()
+    counts = examples.select(F.explode(TOKENS).alias("token")).groupBy(token).count()
+    counts = counts.select(F.explode(names).alias("token"), rows).dropna()
     ranked = counts.groupBy(token).agg(F.sum(rows).alias("count")).orderBy(is_word, rows.desc(), token)
     first = ranked.limit(_MOST_CATEGORIES + HASH_BUCKETS + own_weights).toArrow()
     found = dict(zip(first["token"].to_pylist(), first["count"].to_pylist()))
@@ -100,12 +121,11 @@ def _choose_features(examples: DataFrame, own_weights: int) -> tuple[int, pa.Arr
     for word in sorted(found.keys() - chosen.keys(), key=lambda word: (-found[word], word))[:own_weights]:
         chosen[word] = found[word]
         chosen[bucket_name(word)] -= found[word]
-    features = sorted(+chosen, key=lambda name: (name != INTERCEPT, -chosen[name], name))
-    return found[INTERCEPT], pa.array(features, pa.string())
+    return found[INTERCEPT], sorted(+chosen, key=lambda name: (name != INTERCEPT, -chosen[name], name))
 
 
-def _as_linear_model(spark: SparkSession, fitted: LogisticRegressionModel, features: pa.Array) -> LinearModel:
+def _as_linear_model(spark: SparkSession, fitted: LogisticRegressionModel, features: list[str]) -> LinearModel:
     weights = np.array(fitted.coefficientMatrix.toArray())
     # If all rows have one label, MLlib gives that class an infinite intercept.
     weights[:, 0] += np.nan_to_num(fitted.interceptVector.toArray(), posinf=_CERTAIN_LOGIT)
-    return LinearModel.from_matrix(spark, features, weights)
+    return LinearModel.from_matrix(spark, pa.array(features, pa.string()), weights)

@@ -1,18 +1,19 @@
 """Vocabularies beyond what gets weights of its own, and models beyond what a task holds."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reviewtide.functions.text import words
+from reviewtide.functions.text import distinct_tokens, words
 from reviewtide.models.evaluation import evaluate
-from reviewtide.models.linear import LinearModel, with_tokens
+from reviewtide.models.linear import TOKENS, LinearModel, with_tokens
 from reviewtide.models.store import load_model
-from reviewtide.models.training import fit_models, training_set
+from reviewtide.models.training import fit_models, training_set, with_vectors
 from reviewtide.models.warm_start import continue_training
-from reviewtide.operators.vocabulary import bucket_name
+from reviewtide.operators.vocabulary import Vocabulary, bucket_name
 from reviewtide.plans.model_quality.versions import explain, shifts_between
 from reviewtide.sources.datasets import read_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 
 
 def spelled(prefix, number):
@@ -44,6 +45,23 @@ def test_words_without_a_weight_of_their_own_still_tell_the_label(spark):
     assert evaluate({0: model}, with_tokens(unseen)).first().accuracy > 0.8
 
 
+def test_training_encodes_in_the_jvm_just_what_scoring_looks_up(spark):
+    rows = with_tokens(reviews(spark, 300, common_words=40, rare_words=150))
+    (model,) = fit_models(rows, [0.001], own_weights=10)
+    features = [row.feature for row in model.weights.collect()]
+    encoded = with_vectors(rows.withColumn(TOKENS, distinct_tokens(TOKENS)), features).select("features")
+    assert "Python" not in executed_plan(encoded) and "Arrow" not in executed_plan(encoded)
+    assert encoded.collect() == rows.select(Vocabulary(pa.array(features), hashed=True).vector(TOKENS)).collect()
+
+
+def test_training_reads_each_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    rows = reviews(spark, 300, common_words=40, rare_words=150).withColumn("review_text", counted("review_text"))
+    fit_models(with_tokens(rows), [0.001, 0.1])
+    assert reads.value == 300
+
+
 def test_hashed_words_score_and_train_the_same_by_join(spark):
     rows = reviews(spark, 300, common_words=40, rare_words=150)
     (small,) = fit_models(with_tokens(rows), [0.001], own_weights=10)
