@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.sentiment import is_negative_band
 from reviewtide.functions.text import digest, distinct_words, words
-from reviewtide.functions.values import constant
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.layout import few_tasks, measure, pin, spread
+from reviewtide.operators.ranking import top_per_group
 from reviewtide.operators.running import number_rows
 from reviewtide.operators.vocabulary import Vocabulary
 from reviewtide.sources.datasets import read_table
@@ -42,7 +42,7 @@ OPINION_LIFT = 2.0
 MIN_LONE_SHARE = 0.1
 MIN_ARTICLE_SHARE = 0.25
 
-# The topic model has so many features at most. With more subjects, a rare one shares the feature of a commoner.
+# The topic model has so many features at most. Half are for the commonest subjects, and all others share the rest.
 FEATURES = 1 << 17
 
 # English articles and possessives.
@@ -141,18 +141,17 @@ def _fit(vectors: DataFrame, themes: int, seed: int) -> LDAModel:
     return solver.fit(few_tasks(vectors))
 
 
-def _describe(model: LDAModel, subjects: pa.Array) -> list[list[str]]:
+def _describe(themed: DataFrame) -> DataFrame:
     """Each theme's most relevant words (Sievert and Shirley, 2014), so that words common to all themes sink.
 
-    A weight is about the number of mentions that a theme accounts for. Words without one are not listed.
+    The words are counted in the theme's own reviews, so a subject never appears under the name of another.
     """
-    weights = model.topicsMatrix().toArray().T
-    relevance = np.log(weights) - _WEIGHT_OF_LIFT * np.log(weights.sum(axis=0))
-    descriptions = []
-    for of_theme, ranking in zip(weights, np.argsort(-relevance)):
-        mentioned = ranking[of_theme[ranking] >= min(1, of_theme.max())]
-        descriptions.append(subjects.take(mentioned[:WORDS_PER_THEME]).to_pylist())
-    return descriptions
+    counts = themed.select("theme_id", F.explode("subjects").alias("word")).groupBy("theme_id", "word").count()
+    relevance = F.log("count") - _WEIGHT_OF_LIFT * F.log(F.sum("count").over(Window.partitionBy("word")))
+    order = [F.desc("relevance"), "word"]
+    leading = top_per_group(counts.withColumn("relevance", relevance), ["theme_id"], order, WORDS_PER_THEME, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return leading.groupBy("theme_id").agg(in_order.alias("theme_words"))
 
 
 def theme_mix(scored: DataFrame, themes: int = THEMES, seed: int = 0, features: int = FEATURES) -> DataFrame:
@@ -166,30 +165,28 @@ def theme_mix(scored: DataFrame, themes: int = THEMES, seed: int = 0, features:
     texts = negative.groupBy("text_id", "text").agg(F.count("*").alias("reviews"))
     mentions = measure(_mentions(texts, measure(opinion_words(scored))))
     ranked = measure(_subjects(mentions))
-    subjects = ranked.where(F.col("rank") < features).toArrow().sort_by("rank")["word"].combine_chunks()
+    n_features, rank, own = min(ranked.count(), features), F.col("rank"), features // 2
+    feature = F.when(rank < own, rank).otherwise(own + (rank - own) % (features - own))
 
     named = lookup(mentions, ranked, ["word"]).groupBy("text_id")
-    named = named.agg(F.concat_ws(" ", F.collect_set(F.col("rank") % features)).alias("numbers"))
-    numbers = Vocabulary(pa.array(np.arange(len(subjects))).cast(pa.string()))
+    numbers = F.concat_ws(" ", F.collect_set(feature)).alias("numbers")
+    named = named.agg(numbers, F.collect_set("word").alias("subjects"))
+    vocabulary = Vocabulary(pa.array(np.arange(n_features)).cast(pa.string()))
     reviews = lookup(negative.drop("text"), named, ["text_id"], "left").fillna({"numbers": ""})
-    vectors = pin(reviews.select("category", numbers.vector("numbers").alias("features")))
+    vectors = pin(reviews.select("category", "subjects", vocabulary.vector("numbers").alias("features")))
 
-    descriptions, theme = [], F.lit(None)
-    if len(subjects):
-        has_subject = F.size(F.unwrap_udt("features")["indices"]) > 0
-        model = _fit(vectors.where(has_subject), themes, seed)
-        descriptions = _describe(model, subjects)
+    theme = F.lit(None)
+    if n_features:
+        has_subject = F.col("subjects").isNotNull()
+        model = _fit(vectors.where(has_subject).select("features"), themes, seed)
         vectors = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
         theme = F.when(has_subject, F.array_position("mix", F.array_max("mix")) - 1)
 
-    counts = vectors.groupBy("category", theme.cast("long").alias("theme_id")).agg(F.count("*").alias("review_count"))
-    return counts.select(
-        "category",
-        "theme_id",
-        F.get(constant(descriptions, "array<array<string>>"), F.col("theme_id").cast("int")).alias("theme_words"),
-        "review_count",
-        (F.col("review_count") / F.sum("review_count").over(Window.partitionBy("category"))).alias("share"),
-    )
+    themed = measure(vectors.select("category", "subjects", theme.cast("long").alias("theme_id")))
+    counts = themed.groupBy("category", "theme_id").agg(F.count("*").alias("review_count"))
+    share = F.col("review_count") / F.sum("review_count").over(Window.partitionBy("category"))
+    described = lookup(counts, _describe(themed), ["theme_id"], "left")
+    return described.select("category", "theme_id", "theme_words", "review_count", share.alias("share"))
 
 
 def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:

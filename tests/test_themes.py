@@ -93,6 +93,19 @@ def test_a_rare_subject_and_a_rare_opinion_word_count_among_very_many(spark):
     assert sum(row["review_count"] for row in mix if row["category"] == "Tours") == 2
 
 
+def test_subjects_that_share_a_feature_are_reported_under_their_own_words(spark):
+    sides = {"negative": "awful", "positive": "lovely"}
+    mentions = {"bed": 40, "soup": 30, "zither": 20, "yurt": 15}
+    rows = [
+        {"review_id": "r", "category": word, "review_text": f"The {word} was {opinion}.", "sentiment_category": band}
+        for band, opinion in sides.items()
+        for word, count in mentions.items()
+        for _ in range(count)
+    ]
+    mix = rows_of(theme_mix(local_frame(spark, rows, SCORED), themes=2, features=2))
+    assert len(mix) == len(mentions) and all(row["category"] in row["theme_words"] for row in mix)
+
+
 def test_themes_of_the_sample_name_things_and_no_opinions(spark, sample_dir):
     named = {word for row in complaint_topics(spark, sample_dir).collect() for word in row.theme_words or []}
     assert {"staff", "room"} & named and not named & {"quite", "delightful", "thought", "tolerable", "rather"}
