@@ -3,7 +3,8 @@
 One insult makes a text toxic, however long and harmless the rest. So the classifier is a noisy OR: each
 occurrence of a cue has its own chance of making the text toxic, and the text is clean only if none does.
 A cue is a whole word or the beginning of one, which carries what was learnt over to unseen endings.
-Weak cues would add up in any long text, however clean, so a text is judged by its worst passage.
+Weak cues would add up in any long text, however clean, so a text is judged by its worst passage. The weights are
+fitted on whole examples, so a passage is as long as all but the longest of the toxic ones.
 """
 
 from __future__ import annotations
@@ -19,13 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.llm.deobfuscation import Restorer
-from reviewtide.llm.documents import labelled_sample, with_verdict
+from reviewtide.llm.documents import WORD, labelled_sample, with_verdict
 from reviewtide.llm.tasks import BLOCK_BYTES, blocks, map_batches, map_texts, settle
 from reviewtide.llm.words import NO_PUNCTUATION, Words, find_sorted, hash_spans, offsets, run_heads
 from reviewtide.operators.layout import spread
 
-PASSAGE_WORDS = 200
-
+_SHARE_WITHIN_A_PASSAGE = 0.9
 _STEM_BYTES = range(4, 11)
 
 # A cue must be commoner in toxic texts by this G statistic, which chance reaches about once in 200.
@@ -48,6 +48,7 @@ class ToxicityModel:
     cues: np.ndarray
     weights: np.ndarray
     base: float
+    passage_words: int
 
     def score(self, texts: Sequence[bytes]) -> np.ndarray:
         words = Words(self.restorer.restore(texts), NO_PUNCTUATION)
@@ -55,7 +56,7 @@ class ToxicityModel:
         word, cue = _cues(distinct)
         weights = np.append(self.weights, 0)[find_sorted(self.cues, cue)]
         of_word = np.bincount(word, weights, len(distinct))
-        return -np.expm1(-self.base - _worst_passages(words, of_word[which]))
+        return -np.expm1(-self.base - _worst_passages(words, of_word[which], self.passage_words))
 
 
 def train_toxicity(
@@ -68,8 +69,10 @@ def train_toxicity(
     restorer = Restorer.fit(documents)
     shared = documents.sparkSession.sparkContext.broadcast(restorer)
     examples = settle(labelled_sample(documents, labels, label, max_examples))
-    sizes = dict(examples.groupBy("label").count().collect())
-    n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
+    is_toxic = F.col("label") == 1
+    toxic_words = F.when(is_toxic, F.regexp_count(F.col("text").cast("string"), F.lit(WORD)))
+    usual_words = F.ceil(F.percentile(toxic_words, _SHARE_WITHIN_A_PASSAGE))
+    n_clean, n_toxic, passage_words = examples.agg(F.count_if(~is_toxic), F.count_if(is_toxic), usual_words).first()
 
     def occurrences(rows: DataFrame) -> DataFrame:
         return map_batches(spread(rows), partial(_occurrences, shared), "doc_id long, label int, cue long, uses long")
@@ -82,14 +85,14 @@ def train_toxicity(
     )
     is_toxic_cue = F.col("toxic") * n_clean > F.col("clean") * n_toxic
     telling = counts.where(is_toxic_cue & (_g_statistic(n_toxic, n_clean) >= _MIN_EVIDENCE))
-    found = occurrences(examples.where(F.col("label") == 1)).join(settle(telling.select("cue", "clean_uses")), "cue")
+    found = occurrences(examples.where(is_toxic)).join(settle(telling.select("cue", "clean_uses")), "cue")
     found = found.toArrow().sort_by([("doc_id", "ascending"), ("cue", "ascending")])
 
     cues, first, cue = np.unique(found["cue"].to_numpy(), return_index=True, return_inverse=True)
     _, example = np.unique(found["doc_id"].to_numpy(), return_inverse=True)
     clean_uses = found["clean_uses"].to_numpy()[first]
     weights, base = _fit_noisy_or(example, cue, found["uses"].to_numpy(), clean_uses, n_toxic, n_clean)
-    return ToxicityModel(restorer, cues, weights, base)
+    return ToxicityModel(restorer, cues, weights, base, passage_words or 1)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -105,12 +108,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     return with_verdict(spread(documents), score, threshold)
 
 
-def _worst_passages(words: Words, weights: np.ndarray) -> np.ndarray:
-    """For each text, the highest sum of ``weights`` over ``PASSAGE_WORDS`` consecutive words, wherever they begin."""
+def _worst_passages(words: Words, weights: np.ndarray, passage_words: int) -> np.ndarray:
+    """For each text, the highest sum of ``weights`` over ``passage_words`` consecutive words, wherever they begin."""
     cued = np.flatnonzero(weights)
     owners, worst = words.owners[cued], np.zeros(len(words.counts), np.int64)
     sums = offsets(np.rint(weights[cued] * _UNITS).astype(np.int64))
-    ends = np.searchsorted(cued, np.minimum(cued + PASSAGE_WORDS, words.first[owners + 1]))
+    ends = np.searchsorted(cued, np.minimum(cued + passage_words, words.first[owners + 1]))
     np.maximum.at(worst, owners, sums[ends] - sums[:-1])
     return worst / _UNITS
 

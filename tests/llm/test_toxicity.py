@@ -12,7 +12,7 @@ import pytest
 
 from reviewtide.llm import deobfuscation
 from reviewtide.llm.deobfuscation import Restorer, restore_texts
-from reviewtide.llm.toxicity import PASSAGE_WORDS, score_toxicity, train_toxicity
+from reviewtide.llm.toxicity import score_toxicity, train_toxicity
 from reviewtide.llm.words import hash_spans
 from tests.llm import corpora
 from tests.llm.corpora import frame, odd_documents, prose
@@ -111,7 +111,7 @@ def test_the_score_is_that_of_the_worst_of_all_passages(model):
     for text, score in zip(model.restorer.restore(texts), with_cues(model, weights).score(texts)):
         words = re.findall("[a-z0-9]+", text.decode())
         own = [sum(weight for cue, weight in weights.items() if f"{word} ".startswith(cue)) for word in words]
-        worst = max((sum(own[start : start + PASSAGE_WORDS]) for start in range(len(own))), default=0)
+        worst = max((sum(own[start : start + model.passage_words]) for start in range(len(own))), default=0)
         assert score == pytest.approx(1 - math.exp(-model.base - worst))
 
 
