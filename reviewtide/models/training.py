@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reviewtide.functions.sentiment import class_index, is_class
 from reviewtide.functions.text import distinct_tokens
 from reviewtide.models.linear import INTERCEPT, TOKENS, LinearModel, with_tokens
-from reviewtide.operators.layout import cached, spread
+from reviewtide.operators.layout import cached, pin, spread
 from reviewtide.operators.vocabulary import BUCKET_PREFIX, HASH_BUCKETS, bucket_name, bucket_of
 from reviewtide.schemas import CLASSES
 from reviewtide.session import map_concurrently
@@ -68,7 +68,9 @@ def fit_models(examples: DataFrame, penalties: Sequence[float], own_weights: int
     with cached(examples.select(TOKENS, label)) as tokenised:
         rows = tokenised.withColumn(TOKENS, distinct_tokens(TOKENS))
         row_count, features = _choose_features(rows, own_weights)
-        return _fit_vectors(with_vectors(rows, features).select("features", "label"), row_count, features, penalties)
+        # Without their lineage, the vectors do not drag the vocabulary into every task of every iteration.
+        vectors = pin(with_vectors(rows, features).select("features", "label"))
+    return _fit_vectors(vectors, row_count, features, penalties)
 
 
 def with_vectors(rows: DataFrame, features: list[str]) -> DataFrame:
@@ -76,7 +78,11 @@ def with_vectors(rows: DataFrame, features: list[str]) -> DataFrame:
     own = [name for name in features if not name.startswith(BUCKET_PREFIX)]
     rows = StopWordsRemover(inputCol=TOKENS, outputCol="_rare", stopWords=own, caseSensitive=True).transform(rows)
     rows = rows.withColumn("_names", F.concat(TOKENS, F.transform("_rare", bucket_of)))
-    encoded = CountVectorizerModel.from_vocabulary(features, "_names", "features", binary=True).transform(rows)
+    # ``from_vocabulary`` would make a call to the JVM for each name.
+    jvm = rows.sparkSession._jvm
+    names = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(features))
+    encoder = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(names))
+    encoded = encoder.setInputCol("_names").setOutputCol("features").setBinary(True).transform(rows)
     return encoded.withMetadata("features", {"ml_attr": {"num_attrs": len(features)}}).drop("_rare", "_names")
 
 
@@ -86,7 +92,6 @@ def _fit_vectors(
     spark = vectors.sparkSession
     tasks = math.ceil(row_count / ROWS_WORTH_A_TASK)
     depth = max(2, math.ceil(math.log(tasks, _GRADIENTS_PER_SUM)))
-    vectors = vectors.repartition(tasks) if tasks < spark.sparkContext.defaultParallelism else vectors.coalesce(tasks)
 
     def fit(penalty: float) -> LinearModel:
         # Without standardisation the penalty falls on the weights as stored, which keeps rare words in check.
@@ -97,10 +102,9 @@ def _fit_vectors(
             standardization=False,
             aggregationDepth=depth,
         )
-        return _as_linear_model(spark, solver.fit(vectors), features)
+        return _as_linear_model(spark, solver.fit(vectors.coalesce(tasks)), features)
 
-    with cached(vectors):
-        return map_concurrently(spark, fit, penalties)
+    return map_concurrently(spark, fit, penalties)
 
 
 def _choose_features(examples: DataFrame, own_weights: int) -> tuple[int, list[str]]:
