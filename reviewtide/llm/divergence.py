@@ -150,17 +150,20 @@ def source_distances(counts: TermCounts, slice_terms: int) -> DataFrame:
 
 def _sliced_arrays(counts: TermCounts, slice_terms: int) -> DataFrame:
     """For every group and every slice of its language's terms: the slice's ``width``, and the group's arrays if any."""
-    n_slices = F.ceil(F.col("n_terms") / slice_terms)
-    sliced = lookup(counts.terms, counts.groups, _GROUP).withColumn("slice", F.pmod(F.xxhash64("term"), n_slices))
-    term_id = F.dense_rank().over(Window.partitionBy("lang", "slice").orderBy("term")).alias("term_id")
-    numbered = sliced.select(*_GROUP, "slice", term_id, "count").groupBy("lang", "slice", "source")
-    types = "lang string, source string, slice long, last_id long, ids binary, counts binary"
-    packed = settle(numbered.applyInArrow(_pack_slice, types))
-
-    widths = packed.groupBy("lang", "slice").agg(F.max("last_id").alias("width"))
+    n_slices = counts.groups.groupBy("lang").agg(F.ceil(F.max("n_terms") / slice_terms).alias("n_slices"))
+    vocabulary = settle(
+        lookup(counts.terms.select("lang", "term").distinct(), n_slices, ["lang"])
+        .select("lang", "term", F.pmod(F.xxhash64("term"), "n_slices").alias("slice"))
+        .withColumn("term_id", F.row_number().over(Window.partitionBy("lang", "slice").orderBy("term")))
+    )
+    numbered = lookup(counts.terms, vocabulary, ["lang", "term"]).select(*_GROUP, "slice", "term_id", "count")
+    types = "lang string, source string, slice long, ids binary, counts binary"
+    packed = numbered.groupBy(*_GROUP, "slice").applyInArrow(_pack_slice, types)
+
+    widths = vocabulary.groupBy("lang", "slice").agg(F.count("*").alias("width"))
     every = counts.groups.join(widths, "lang", "left").fillna(0, ["slice", "width"])
     every = every.select(*_GROUP, "number", "n_sources", "denominator", "slice", "width")
-    return lookup(every, packed.drop("last_id").hint("merge"), [*_GROUP, "slice"], "left")
+    return lookup(every, packed.hint("merge"), [*_GROUP, "slice"], "left")
 
 
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +218,7 @@ def _pack_slice(rows: pa.Table) -> pa.Table:
     ids, counts = rows["term_id"].to_numpy(), rows["count"].to_numpy()
     place = {name: rows[name][:1] for name in (*_GROUP, "slice")}
     arrays = {"ids": [_pack(np.diff(ids, prepend=0))], "counts": [_pack(counts)]}
-    return pa.table(place | {"last_id": [int(ids[-1])]} | arrays)
+    return pa.table(place | arrays)
 
 
 def _pack(values: np.ndarray) -> bytes:
