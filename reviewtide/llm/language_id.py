@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewtide.functions.values import constant
 from reviewtide.llm.character_grams import SparseRows, count_grams, tf_idf
 from reviewtide.llm.documents import disclose, enclose
 from reviewtide.llm.ftrl import Ftrl, SparseWeights, log_softmax
@@ -26,7 +27,6 @@ from reviewtide.llm.tasks import block_slices, blocks, map_batches, map_texts, s
 from reviewtide.llm.words import joined_bytes, offsets, slices
 from reviewtide.operators.layout import cached, spread
 from reviewtide.operators.ranking import top_per_group
-from reviewtide.session import default_settings
 
 UNDETERMINED = "und"
 
@@ -82,15 +82,7 @@ def train_language_identifier(
     examples = teaching.select(F.col("lang").cast("string"), text_bytes("text").alias("text"))
     examples = examples.withColumn("key", F.xxhash64("text"))
 
-    # With this setting, each task cuts a language's keys to the bound before they are shuffled.
-    with default_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": str(max_examples)}):
-        keys = examples.select("lang", "key").distinct()
-        chosen = settle(top_per_group(keys, ["lang"], ["key"], max_examples, "rank"))
-    most_languages = MAX_WEIGHTS >> feature_bits
-    languages = sorted(row.lang for row in chosen.where(F.col("rank") == 1).limit(most_languages + 1).collect())
-    if len(languages) > most_languages:
-        raise ValueError(f"With more than {most_languages} languages, choose fewer than {feature_bits} feature bits.")
-
+    languages, chosen = _draw_keys(examples, max_examples, MAX_WEIGHTS >> feature_bits)
     state = np.zeros((2, 1 << feature_bits, len(languages)), np.float32)
     model = LanguageIdentifier(languages, _inverse_frequencies(teaching, feature_bits), SparseWeights(state[0]))
     if not languages:
@@ -126,6 +118,18 @@ def identify_languages(documents: DataFrame, model: LanguageIdentifier) -> DataF
     return disclose(enclose(spread(documents), found.alias("found")), results)
 
 
+def _draw_keys(examples: DataFrame, max_examples: int, max_languages: int) -> tuple[list[str], DataFrame]:
+    """The languages, and the ``max_examples`` smallest distinct keys of each with their ``rank``."""
+    keys = settle(examples.select("lang", "key").distinct())
+    sizes = dict(keys.groupBy("lang").count().limit(max_languages + 1).collect())
+    if len(sizes) > max_languages:
+        raise ValueError(f"With more than {max_languages} languages, choose fewer feature bits.")
+    # Keys are spread evenly, so only a few more than are wanted need be ranked, however common the language.
+    place = (F.col("key") / 2.0**64 + 0.5) * constant(sizes, "map<string, long>")[F.col("lang")]
+    smallest = keys.where(place <= max_examples + 8 * max_examples**0.5 + 30)
+    return sorted(sizes), top_per_group(smallest, ["lang"], ["key"], max_examples, "rank")
+
+
 def _inverse_frequencies(documents: DataFrame, feature_bits: int) -> np.ndarray:
     """For each feature that occurs, 1 + ln((1 + all documents) / (1 + those that have it))."""
     n_features = 1 << feature_bits
