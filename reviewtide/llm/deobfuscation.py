@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.llm.tasks import blocks, map_batches, map_texts, text_bytes
+from reviewtide.llm.viterbi import DROP, END, FOREIGN, ORDER, SYMBOLS, Decoder
 from reviewtide.llm.words import Words, offsets, run_heads
 from reviewtide.operators.layout import spread
 
@@ -52,12 +54,13 @@ _SEPARATOR_AMONG_SINGLES = 0.5
 _SEPARATOR = 5.0
 _DOUBLED = 6.0
 _REPEATED = 1.0
+_DROP_PRICES = [*sorted({_SEPARATOR_AMONG_SINGLES, _SEPARATOR, _DOUBLED, _REPEATED}), None]
 
-# The model's symbols are the end of a word, a to z, and one for all characters beyond ASCII.
-_ORDER = 4
-_END, _FOREIGN, _SYMBOLS = 0, 27, 28
-_CONTEXTS = _SYMBOLS ** (_ORDER - 1)
-_SYMBOL_OF = np.array([string.ascii_lowercase.find(chr(byte)) + 1 if byte < 128 else _FOREIGN for byte in range(256)])
+# A character's readings depend on two neighbours each way, so words that are decoded together lie this far apart.
+_BETWEEN_WORDS = b"  "
+
+_BEYOND_ASCII = 128
+_SYMBOL_OF = np.array([string.ascii_lowercase.find(chr(byte)) + 1 if byte < 128 else FOREIGN for byte in range(256)])
 
 _IS_INSERTED = np.isin(np.arange(256), list("".join([*LOOK_ALIKES, SEPARATORS, _GAP]).encode()))
 _CAN_END_A_WORD = np.isin(np.arange(256), list(b"0123456789$@"))
@@ -71,8 +74,10 @@ class Restorer:
     """Restores texts under the character model that has these counts of runs of four symbols."""
 
     def __init__(self, counts: np.ndarray):
-        self._costs = -np.log(_witten_bell(counts.reshape([_SYMBOLS] * _ORDER))).astype(np.float32).ravel()
+        self._costs = -np.log(_witten_bell(counts.reshape([SYMBOLS] * ORDER))).astype(np.float32).ravel()
         self._costs[0] = 0
+        kinds = product(map(chr, range(_BEYOND_ASCII + 1)), (0.0, _LITERAL), _DROP_PRICES)
+        self._decoder = Decoder(self._costs, [_arcs(*kind) for kind in kinds])
         self._known: dict[bytes, bytes] = {}
 
     @classmethod
@@ -81,7 +86,7 @@ class Restorer:
         texts = spread(documents.select("text")).select(text_bytes("text").alias("text"))
         partial_counts = map_batches(texts, _count_cells, "cell long, count long")
         found = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-        counts = np.zeros(_SYMBOLS**_ORDER)
+        counts = np.zeros(SYMBOLS**ORDER)
         counts[found["cell"].to_numpy()] = found["count"].to_numpy()
         return cls(counts)
 
@@ -92,38 +97,23 @@ class Restorer:
         readings = distinct.phrases(np.arange(len(distinct)), np.arange(len(distinct)) + 1)
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        for place in np.flatnonzero(self._has_lattice(distinct)).tolist():
-            readings[place] = self._reading(readings[place])
+        places = np.flatnonzero(self._has_lattice(distinct)).tolist()
+        unknown = [readings[place] for place in places if readings[place] not in self._known]
+        decoded = dict(zip(unknown, self.decode(unknown)))
+        for place in places:
+            readings[place] = (decoded if readings[place] in decoded else self._known)[readings[place]]
+        self._known.update(pair for pair in decoded.items() if len(pair[0]) <= _REMEMBERED_WORD_BYTES)
         restored = pa.ListArray.from_arrays(words.first, pa.array(readings, pa.binary()).take(which))
         return pc.binary_join(restored, pa.scalar(b" ")).to_pylist()
 
-    def decode(self, written: str) -> str:
-        """The cheapest path through the lattice of one lower-case word."""
-        costs = self._costs.data
-        best: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
-        for arcs in _lattice(written):
-            reached: dict[int, tuple[float, tuple | None]] = {}
-            for shown, symbol, price in arcs:
-                for context, (cost, path) in best.items():
-                    cost += price
-                    if symbol is not None:
-                        cell = context * _SYMBOLS + symbol
-                        context, cost, path = symbol and cell % _CONTEXTS, cost + costs[cell], (shown, path)
-                    if context not in reached or cost < reached[context][0]:
-                        reached[context] = cost, path
-            best = reached
-        last = min(best, key=lambda context: best[context][0] + costs[context * _SYMBOLS + _END])
-        path, characters = best[last][1], []
-        while path:
-            shown, path = path
-            characters.append(shown)
-        return "".join(reversed(characters))
-
-    def _reading(self, written: bytes) -> bytes:
-        reading = self._known.get(written) or self.decode(written.decode()).encode()
-        if len(written) <= _REMEMBERED_WORD_BYTES:
-            self._known[written] = reading
-        return reading
+    def decode(self, words: Sequence[bytes]) -> list[bytes]:
+        """The cheapest path through the lattice of each lower-case word, however long."""
+        written = np.frombuffer(_BETWEEN_WORDS.join([b"", *words, b""]).decode().encode("utf-32-le"), "<u4")
+        kinds = _kinds(written)
+        read = self._decoder.cheapest_path(kinds)
+        shown = np.where(read == self._decoder.as_written(kinds), written, read + (ord("a") - 1))[read != DROP]
+        readings = shown.tobytes().decode("utf-32-le").encode().split(_BETWEEN_WORDS)[1:-1]
+        return [reading.replace(_GAP.encode(), b" ") for reading in readings]
 
     def _has_lattice(self, words: Words) -> np.ndarray:
         """Whether a word has another reading worth weighing. A double letter that the model expects is none."""
@@ -141,23 +131,34 @@ def restore_texts(documents: DataFrame, restorer: Restorer) -> DataFrame:
     return documents.withColumn("restored_text", restored.cast("string"))
 
 
-def _lattice(written: str) -> Iterator[list[tuple[str, int | None, float]]]:
-    """For each character its readings: what is shown, the model's symbol or None if dropped, and the price."""
-    padded = f"  {written}  "
-    for place, character in enumerate(written):
-        second_last, last, _, following, second_next = padded[place : place + 5]
-        symbol = _FOREIGN if character > "\x7f" else string.ascii_lowercase.find(character) + 1
-        is_literal = character in LOOK_ALIKES and (character.isdigit() or following != " ")
-        arcs = [(character.replace(_GAP, " "), symbol, _LITERAL if is_literal else 0.0)]
-        arcs += [(letter, ord(letter) - ord("a") + 1, _SWAP) for letter in LOOK_ALIKES.get(character, "")]
-        if character == _GAP or character in SEPARATORS:
-            among_singles = not (second_last.isalnum() or second_next.isalnum())
-            arcs.append(("", None, _SEPARATOR_AMONG_SINGLES if among_singles else _SEPARATOR))
-        if character == last:
-            arcs.append(("", None, _REPEATED if character in (second_last, following) else _DOUBLED))
-        elif character == second_last and character.isalnum() and not last.isalnum():
-            arcs.append(("", None, _REPEATED))
-        yield arcs
+def _arcs(character: str, as_written: float, dropped: float | None) -> list[tuple[int, float]]:
+    """The symbols that a character may be read as, with their prices."""
+    arcs = [(int(_SYMBOL_OF[ord(character)]), as_written)]
+    arcs += [(int(_SYMBOL_OF[ord(letter)]), _SWAP) for letter in LOOK_ALIKES.get(character, "")]
+    return arcs if dropped is None else [*arcs, (DROP, dropped)]
+
+
+def _kinds(written: np.ndarray) -> np.ndarray:
+    """Number each code point by its character, by whether taking it literally costs, and by the price of dropping it."""
+    codes, is_alphanumeric = np.minimum(written, _BEYOND_ASCII).astype(np.int16), np.char.isalnum(written.view("<U1"))
+
+    def is_any(characters: str) -> np.ndarray:
+        return np.isin(np.arange(_BEYOND_ASCII + 1), list(characters.encode()))[codes]
+
+    as_second_last, as_last, as_following = (written == np.roll(written, back) for back in (2, 1, -1))
+    is_literal = is_any("".join(LOOK_ALIKES)) & (is_any(string.digits) | (np.roll(codes, -1) != ord(" ")))
+    is_separator, is_doubled = is_any(SEPARATORS + _GAP), as_last & (codes != ord(" "))
+    drops = [
+        (_SEPARATOR, is_separator),
+        (_SEPARATOR_AMONG_SINGLES, is_separator & ~np.roll(is_alphanumeric, 2) & ~np.roll(is_alphanumeric, -2)),
+        (_DOUBLED, is_doubled),
+        (_REPEATED, is_doubled & (as_second_last | as_following)),
+        (_REPEATED, as_second_last & is_alphanumeric & ~np.roll(is_alphanumeric, 1)),
+    ]
+    cheapest = np.full(len(codes), _DROP_PRICES.index(None), np.int16)
+    for price, applies in drops:
+        np.minimum(cheapest, _DROP_PRICES.index(price), out=cheapest, where=applies)
+    return (2 * codes + is_literal) * len(_DROP_PRICES) + cheapest
 
 
 def _lower(text: bytes) -> bytes:
@@ -184,10 +185,10 @@ def _characters(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     values = data[data & 0xC0 != 0x80]
     symbols = _SYMBOL_OF[values]
     cells, in_word = symbols.copy(), np.ones(len(values), bool)
-    for back in range(1, _ORDER):
+    for back in range(1, ORDER):
         earlier = _earlier(symbols, back)
-        in_word &= earlier != _END
-        cells += earlier * in_word * _SYMBOLS**back
+        in_word &= earlier != END
+        cells += earlier * in_word * SYMBOLS**back
     return values, offsets(values == ord(" "))[:-1], symbols, cells
 
 
@@ -198,17 +199,17 @@ def _earlier(values: np.ndarray, back: int) -> np.ndarray:
 def _repeats(symbols: np.ndarray, times: int) -> np.ndarray:
     """Whether a letter from a to z stands there for the ``times``-th time in a row."""
     same = [symbols == _earlier(symbols, back) for back in range(1, times)]
-    return np.logical_and.reduce([symbols != _END, symbols != _FOREIGN, *same])
+    return np.logical_and.reduce([symbols != END, symbols != FOREIGN, *same])
 
 
 def _insertions(values: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """Whether a letter follows a look-alike or separator, or a look-alike that is no punctuation follows a letter."""
-    is_letter = symbols != _END
+    is_letter = symbols != END
     return is_letter & _earlier(_IS_INSERTED[values], 1) | _CAN_END_A_WORD[values] & _earlier(is_letter, 1)
 
 
 def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_SYMBOLS**_ORDER)
+    counts = np.zeros(SYMBOLS**ORDER)
     for block in blocks(batches, "text"):
         distinct, which = Words(_with_gaps(Words(list(map(_lower, block["text"].to_pylist()))))).distinct()
         values, owners, symbols, cells = _characters(distinct)
@@ -221,6 +222,6 @@ def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _witten_bell(counts: np.ndarray) -> np.ndarray:
     """The probabilities of the last axis given the others, each order interpolated with the next lower."""
-    lower = _witten_bell(counts.sum(axis=0)) if counts.ndim > 1 else 1 / _SYMBOLS
+    lower = _witten_bell(counts.sum(axis=0)) if counts.ndim > 1 else 1 / SYMBOLS
     kinds = np.maximum((counts > 0).sum(axis=-1, keepdims=True), 1)
     return (counts + kinds * lower) / (counts.sum(axis=-1, keepdims=True) + kinds)

@@ -4,15 +4,16 @@ import math
 import pickle
 import random
 import re
+import string
 from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pytest
 
-from reviewtide.llm import deobfuscation
-from reviewtide.llm.deobfuscation import Restorer, restore_texts
+from reviewtide.llm.deobfuscation import LOOK_ALIKES, SEPARATORS, Restorer, restore_texts
 from reviewtide.llm.toxicity import score_toxicity, train_toxicity
+from reviewtide.llm.viterbi import Decoder
 from reviewtide.llm.words import hash_spans
 from tests.llm import corpora
 from tests.llm.corpora import frame, odd_documents, prose
@@ -74,17 +75,77 @@ def test_plain_text_is_only_lower_cased_and_spaced(spark, model):
     }
 
 
+def plain_lattice(written):
+    """For each character its readings: what is shown, the model's symbol or None if dropped, and the price."""
+    padded = f"  {written}  "
+    for place, character in enumerate(written):
+        second_last, last, _, following, second_next = padded[place : place + 5]
+        symbol = 27 if character > "\x7f" else string.ascii_lowercase.find(character) + 1
+        is_literal = character in LOOK_ALIKES and (character.isdigit() or following != " ")
+        arcs = [(character, symbol, 4.0 if is_literal else 0.0)]
+        arcs += [(letter, ord(letter) - ord("a") + 1, 2.0) for letter in LOOK_ALIKES.get(character, "")]
+        if character in SEPARATORS:
+            arcs.append(("", None, 5.0 if second_last.isalnum() or second_next.isalnum() else 0.5))
+        if character == last:
+            arcs.append(("", None, 1.0 if character in (second_last, following) else 6.0))
+        elif character == second_last and character.isalnum() and not last.isalnum():
+            arcs.append(("", None, 1.0))
+        yield arcs
+
+
+def plain_cost(costs, written, reading=None):
+    """The cost of the cheapest path, or of the cheapest that spells ``reading``, with no state ever given up."""
+    best = {(0, 0): 0.0}
+    for arcs in [*plain_lattice(written), [("", 0, 0.0)]]:
+        reached = {}
+        for ((context, spelt), cost), (shown, symbol, price) in product(best.items(), arcs):
+            if reading is None or reading.startswith(shown, spelt):
+                if symbol is not None:
+                    cell = context * 28 + symbol
+                    context, cost = cell % 28**3 if symbol else 0, cost + costs[cell]
+                state = context, 0 if reading is None else spelt + len(shown)
+                reached[state] = min(cost + price, reached.get(state, math.inf))
+        best = reached
+    return min(cost for (_, spelt), cost in best.items() if spelt == len(reading or ""))
+
+
+def test_words_decoded_together_get_their_cheapest_readings_and_the_same_as_alone(model):
+    draw, costs = random.Random(0), model.restorer._costs.tolist()
+    alphabets = ["0123456789abcdef", "stupid*1$.-", "ao0*|+é漢\0", string.ascii_lowercase + string.punctuation]
+    words = ["".join(draw.choices(alphabet, k=draw.randrange(1, 25))) for alphabet in alphabets * 100]
+    words += [f"st{run}pid" for run in ("*" * 70, "u" * 1_100, "-" * 400, "*+" * 30, "u." * 60)]
+    words += ["".join(draw.choices(alphabet, k=1_100)) for alphabet in (alphabets[0], string.digits)]
+    for word, reading in zip(words, model.restorer.decode([word.encode() for word in words]), strict=True):
+        assert plain_cost(costs, word, reading.decode()) == pytest.approx(plain_cost(costs, word), abs=1e-3)
+        assert model.restorer.decode([word.encode()]) == [reading]
+    assert model.restorer.decode([]) == []
+
+
+@pytest.mark.parametrize("unit", ["*", "u", "-", "*+"])
+def test_a_run_takes_no_more_searched_steps_for_being_longer(model, monkeypatch, unit):
+    steps, advance = [], Decoder._advance
+    monkeypatch.setattr(Decoder, "_advance", lambda *given: steps.append(1) or advance(*given))
+
+    def searched(length):
+        steps.clear()
+        model.restorer.decode([f"st{unit * length}pid".encode()])
+        return len(steps)
+
+    assert 0 < searched(100_000) == searched(1_000) < 500
+
+
 @pytest.mark.parametrize("written", ["1d1*t", "l.0$3rr", "m4|33.", "7e-5t!"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, written):
     costs, best = model.restorer._costs, {}
-    for path in product(*deobfuscation._lattice(written)):
+    for path in product(*plain_lattice(written)):
         context, total = 0, sum(price for *_, price in path)
         for symbol in [*(symbol for _, symbol, _ in path if symbol is not None), 0]:
             total += costs[context * 28 + symbol]
             context = (context * 28 + symbol) % 28**3 if symbol else 0
         reading = "".join(shown for shown, *_ in path)
         best[reading] = min(total, best.get(reading, math.inf))
-    assert best[model.restorer.decode(written)] == pytest.approx(min(best.values()), abs=1e-3)
+    (found,) = model.restorer.decode([written.encode()])
+    assert best[found.decode()] == pytest.approx(min(best.values()), abs=1e-3)
 
 
 def test_unseen_documents_are_told_apart(spark, model):
