@@ -74,14 +74,18 @@ def join_with_repeats(left: DataFrame, right: DataFrame, key: str, rows_per_slic
 
 
 def _hot_keys(rows: DataFrame, key: Column, rows_per_slice: int) -> DataFrame | None:
-    """Every ``_key`` that needs more than one slice, with its number of ``_slices``. Only the key is read."""
-    counts = rows.groupBy(key.alias("_key")).count().where(F.col("count") > rows_per_slice)
-    hot_keys, hot_rows = counts.agg(F.count("*"), F.sum("count")).first()
-    if not hot_keys:
+    """Every ``_key`` that needs more than one slice, with its number of ``_slices``. Only the key is read.
+
+    The result lives in the plan, so broadcasting it counts nothing again.
+    """
+    counts, size = rows.groupBy(key.alias("_key")).count().where(F.col("count") > rows_per_slice), rows_per_slice
+    hot = counts.limit(_HOT_KEYS_TO_BROADCAST + 1).toArrow()
+    if len(hot) > _HOT_KEYS_TO_BROADCAST:
+        size = counts.agg(F.sum("count")).first()[0] // _HOT_KEYS_TO_BROADCAST
+        hot = counts.where(F.col("count") > size).toArrow()
+    if not len(hot):
         return None
-    size = rows_per_slice if hot_keys <= _HOT_KEYS_TO_BROADCAST else hot_rows // _HOT_KEYS_TO_BROADCAST
-    slices = F.ceil(F.col("count") / size).alias("_slices")
-    return counts.where(F.col("count") > size).select("_key", slices)
+    return rows.sparkSession.createDataFrame(hot).select("_key", F.ceil(F.col("count") / size).alias("_slices"))
 
 
 def _with_slice_count(rows: DataFrame, key: Column, hot: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from reviewtide.operators import joins
 from reviewtide.operators.flushes import cut_into_batches
 from reviewtide.operators.joins import having_key_in, join_with_repeats, lacking_key_in, lookup, sliced_lookup
 from reviewtide.operators.layout import local_frame
@@ -231,3 +232,12 @@ def test_every_hot_key_is_split_even_if_its_copies_lie_in_one_file(spark, tmp_pa
         joined = join_with_repeats(left, right, "key", rows_per_slice=10).withColumn("task", F.spark_partition_id())
         found = joined.groupBy("key").agg(F.count("*").alias("rows"), F.count_distinct("task").alias("tasks")).collect()
     assert len(found) == 150 and all(row.rows == 40 * 30 and row.tasks >= 3 for row in found)
+
+
+def test_slices_grow_until_the_hot_keys_are_few_enough_to_broadcast(spark, monkeypatch):
+    rows = spark.range(0, 130, 1, 1).select(F.least(F.floor(F.col("id") / 10), F.lit(3)).alias("key"))
+    assert dict(joins._hot_keys(rows, F.col("key"), 5).collect()) == {0: 2, 1: 2, 2: 2, 3: 20}
+    monkeypatch.setattr(joins, "_HOT_KEYS_TO_BROADCAST", 2)
+    hot = joins._hot_keys(rows, F.col("key"), 5)
+    assert dict(hot.collect()) == {3: 2}
+    assert "Exchange" not in hot._jdf.queryExecution().executedPlan().toString()
