@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime, timezone
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -84,18 +85,18 @@ def start_dropping_redeliveries(
     """
 
     # Spark shuffles every row to its key's state. Dropping copies within each task first keeps a
-    # storm of retries from landing on one.
-    def without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"value": batch["value"].unique().drop_null()})
+    # storm of retries from landing on one. Only the digests go to Python for that.
+    def is_first_in_batch(digests: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(digests, digests), np.arange(len(digests)))
 
     table = warehouse.table("unique_messages", UNIQUE_MESSAGES)
     checkpoint = warehouse.checkpoint("unique_messages")
     first_seen = (
         topic.stream(checkpoint, "earliest", limits)
         .select("value")
-        .mapInArrow(without_near_copies, "value binary")
+        .dropna()
         .withColumn("digest", digest("value"))
+        .where(F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()("digest"))
         .dropDuplicates(["digest"])
     )
     append = appending_to(table)
