@@ -2,8 +2,9 @@
 
 A data set is a folder with ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels.parquet``
 (``doc_id``, ``quality``, ``toxic``), ``benchmark.parquet`` (``item_id``, ``text``), ``pages.parquet`` (``page_id``,
-``url``, ``html``) and ``embeddings.parquet`` (``vec_id``, ``embedding``). The jobs report on every row, with digests
-in the place of long texts, so that runs can be compared.
+``url``, ``html``), ``embeddings.parquet`` (``vec_id``, ``embedding``) and ``conversations.parquet`` (``conv_id``,
+``turn``, ``role``, ``text``). It may have ``url_labels.parquet`` (``url``, ``blocked``). The jobs report on every row,
+with digests in the place of long texts, so that runs can be compared.
 Those that learn hold a fold of the documents out, by which their accuracy can be measured.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.values import constant
 from reviewtide.llm.clustering import as_long, cluster_embeddings
+from reviewtide.llm.conversations import instruction_examples
 from reviewtide.llm.decontamination import find_contamination
 from reviewtide.llm.divergence import audit_sources
 from reviewtide.llm.documents import in_fold
@@ -27,8 +29,11 @@ from reviewtide.llm.quality_classifier import score_quality, train_quality
 from reviewtide.llm.quality_rules import STYLE_RULES, apply_cascade, is_repetitive, is_too_short, plan_cascade
 from reviewtide.llm.simhash import near_duplicates
 from reviewtide.llm.substrings import remove_repeated_passages
+from reviewtide.llm.tasks import settle
 from reviewtide.llm.toxicity import score_toxicity, train_toxicity
-from reviewtide.llm.url_filter import UrlRule, judge_urls, label_by_host_words, train_url_model
+from reviewtide.llm.url_filter import UrlRule, judge_urls, label_by_host_words, train_url_model, with_respelt_hosts
+from reviewtide.operators.joins import lookup
+from reviewtide.sources.folders import Folder
 
 URL_RULES = (
     UrlRule("allow", "org/"),
@@ -42,15 +47,22 @@ URL_RULES = (
 SEQUENCE_LIMITS = SequenceLimits(tokens=1024, segments=128)
 MAX_PADDING = 8
 
+# Answers are mostly longer than their prompts, so the logits need a limit of their own.
+INSTRUCTION_LIMITS = SequenceLimits(tokens=2048, segments=8, loss_tokens=1536)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block for every page's URL. The trees learn from the URLs whose hosts give themselves away."""
+    """Allow or block for every page's URL, learnt from ``url_labels``, or else from hosts that give themselves away."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    judged = judge_urls(pages, train_url_model(label_by_host_words(pages)), URL_RULES)
+    if Folder(spark, f"{data_dir}/url_labels.parquet").exists():
+        labelled = read_corpus_table(spark, data_dir, "url_labels")
+    else:
+        labelled = with_respelt_hosts(label_by_host_words(pages))
+    judged = judge_urls(pages, train_url_model(labelled), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
@@ -107,6 +119,15 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each answer lies, behind its prompt, in sequences for instruction tuning. One that fits is never cut."""
+    examples = settle(instruction_examples(read_corpus_table(spark, data_dir, "conversations")))
+    pieces = pack_examples(examples, INSTRUCTION_LIMITS, prompt="prompt").withColumn("ids_crc32", F.crc32("ids"))
+    placed = lookup(settle(pieces.drop("ids")), examples.select("doc_id", "conv_id", "turn").distinct(), ["doc_id"])
+    sizes = ["start", "length", "loss_tokens", "doc_tokens"]
+    return placed.select("conv_id", "turn", *sizes, "ids_crc32", "sequence_id", "offset")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")

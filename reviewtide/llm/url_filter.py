@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +30,10 @@ UNWANTED_WORDS = (
 
 # A suffix's share of blocked URLs is drawn towards the overall share, as by so many more URLs.
 _SUFFIX_PRIOR = 20
-_SUFFIX_FEATURES = ["suffix_share", "suffix_blocked"]
+_LEARNT_FEATURES = ["suffix_share", "suffix_blocked", "suspect_words"]
+
+# A host's word is suspect if it has so many letters, and if at least so many URLs with it, and this share, are blocked.
+_SUSPECT_LETTERS, _SUSPECT_URLS, _SUSPECT_SHARE = 3, 2, 0.9
 
 
 @dataclass(frozen=True)
@@ -47,22 +50,38 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The trees, and the statistics of host suffixes: a row for each in the sample, so at most that many."""
+    """The trees, the suspect words of hosts, and a row of statistics for each host suffix in the bounded sample."""
 
     trees: BoostedTrees
     suffixes: DataFrame
     blocked_share: float
+    suspect_words: Sequence[str]
 
 
 def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
     """Weak labels, for want of checked ones: each ``url``, ``blocked`` if its host holds one of the words."""
-    blocked = F.arrays_overlap(F.split(_host(F.col("url")), "[^a-z]+"), F.lit(list(words)))
+    blocked = F.arrays_overlap(_words(_host(F.col("url"))), F.lit(list(words)))
     return pages.select("url", blocked.alias("blocked"))
 
 
-def train_url_model(labelled: DataFrame, max_examples: int = 50_000, trees: int = 12) -> UrlModel:
+def with_respelt_hosts(labelled: DataFrame) -> DataFrame:
+    """Each row, and a twin whose host has dots for its hyphens or, if it has none, a hyphen for its first inner dot.
+
+    A word list finds only words that stand apart, so the hosts that it blocks are mostly hyphenated. Trees would
+    take the hyphen for the cause. Twins have the same words and the same label, and so make it say nothing.
+    """
+    url, host = F.col("url"), _part(F.col("url"), 1)
+    hyphenated = F.regexp_replace(host, r"\A([^.]*+)\.(?=[^.]*+\.)", "$1-")
+    respelt = F.when(host.contains("-"), F.translate(host, "-", ".")).otherwise(hyphenated)
+    return labelled.withColumn("url", F.explode(F.array(url, F.overlay(url, respelt, F.instr(url, "://") + 3))))
+
+
+def train_url_model(
+    labelled: DataFrame, max_examples: int = 50_000, trees: int = 12, max_suspect_words: int = 10_000
+) -> UrlModel:
     """Fit on at most ``max_examples`` different rows of ``url`` and ``blocked``, drawn by a hash.
 
+    Of the words that mark the sample's blocked hosts, the model learns the ``max_suspect_words`` commonest.
     Rows with a null are left out. Without examples, or without blocked ones, the model blocks nothing.
     """
     examples = labelled.select("url", F.col("blocked").cast("int")).dropna()
@@ -73,10 +92,9 @@ def train_url_model(labelled: DataFrame, max_examples: int = 50_000, trees: int
         (F.count("*") / max(size, 1)).alias("suffix_share"),
         ((F.sum("blocked") + _SUFFIX_PRIOR * share) / (F.count("*") + _SUFFIX_PRIOR)).alias("suffix_blocked"),
     )
-    suffixes = measure(suffixes)
-    features = [*_lexical_features(), *_SUFFIX_FEATURES]
-    fitted = fit_boosted_trees(_with_suffix_statistics(sample, suffixes, share), features, "blocked", trees)
-    return UrlModel(fitted, suffixes, share)
+    model = UrlModel(BoostedTrees([]), measure(suffixes), share, _suspect_words(sample, max_suspect_words))
+    features = [*_lexical_features(), *_LEARNT_FEATURES]
+    return replace(model, trees=fit_boosted_trees(_with_learnt_features(sample, model), features, "blocked", trees))
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:
@@ -91,7 +109,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     whole, however long. Equal URLs get equal verdicts, and no rows give no rows.
     """
     featured = _with_features(enclose(pages, F.col("url")))
-    rows = _with_suffix_statistics(featured, model.suffixes, model.blocked_share)
+    rows = _with_learnt_features(featured, model)
     host, path, probability = F.col("host"), F.col("path"), model.trees.probability()
     ordered = sorted(rules, key=lambda rule: -len(rule.pattern))
     patterns = [F.when(rule.fits(host, path), rule.pattern) for rule in ordered]
@@ -114,6 +132,10 @@ def _host(url: Column) -> Column:
     return F.translate(_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _words(host: Column) -> Column:
+    return F.array_distinct(F.split(host, "[^a-z]+"))
+
+
 def _lexical_features() -> dict[str, Column]:
     url, host, path, query = (F.col(name) for name in ("url", "host", "path", "query"))
 
@@ -160,6 +182,15 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: value.cast("double") for name, value in _lexical_features().items()})
 
 
-def _with_suffix_statistics(rows: DataFrame, suffixes: DataFrame, blocked_share: float) -> DataFrame:
-    known = rows.join(F.broadcast(suffixes), "suffix", "left")
-    return known.fillna({"suffix_share": 0.0, "suffix_blocked": blocked_share})
+def _suspect_words(sample: DataFrame, most: int) -> list[str]:
+    words = sample.select(F.explode(_words(F.col("host"))).alias("word"), "blocked")
+    counted = words.groupBy("word").agg(F.sum("blocked").alias("urls"), F.avg("blocked").alias("share"))
+    is_telling = (F.col("urls") >= _SUSPECT_URLS) & (F.col("share") >= _SUSPECT_SHARE)
+    suspect = counted.where(is_telling & (F.length("word") >= _SUSPECT_LETTERS))
+    return [row.word for row in suspect.orderBy(F.desc("urls"), "word").limit(most).collect()]
+
+
+def _with_learnt_features(rows: DataFrame, model: UrlModel) -> DataFrame:
+    suspect = F.filter(_words(F.col("host")), lambda word: word.isin(list(model.suspect_words)))
+    known = rows.join(F.broadcast(model.suffixes), "suffix", "left").withColumn("suspect_words", F.size(suspect) * 1.0)
+    return known.fillna({"suffix_share": 0.0, "suffix_blocked": model.blocked_share})

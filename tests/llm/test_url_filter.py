@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from reviewtide.llm import url_filter
 from reviewtide.llm.boosting import fit_boosted_trees
-from reviewtide.llm.jobs import URL_RULES
-from reviewtide.llm.url_filter import UrlRule, judge_urls, label_by_host_words, train_url_model
+from reviewtide.llm.jobs import URL_RULES, read_corpus_table, url_verdicts
+from reviewtide.llm.url_filter import UrlRule, judge_urls, label_by_host_words, train_url_model, with_respelt_hosts
 from tests.llm import corpora
 from tests.llm.corpora import in_any_order, prose
 
@@ -99,6 +99,34 @@ def test_weak_labels_go_by_whole_words_of_the_host(spark):
     assert dict(label_by_host_words(labelled(spark, list(urls.items()))).collect()) == urls
 
 
+def test_a_twin_differs_only_in_how_the_words_of_its_host_are_parted(spark):
+    twins = {
+        "http://a-b-c.com/x-y.z": "http://a.b.c.com/x-y.z",
+        "https://www.é.org?to=a.b.c": "https://www-é.org?to=a.b.c",
+        "http://short.org/a.b": "http://short.org/a.b",
+        "no.scheme.here": "no.scheme.here",
+        "": "",
+        None: None,
+    }
+    found = with_respelt_hosts(labelled(spark, [(url, True) for url in twins])).collect()
+    assert Counter(map(tuple, found)) == Counter((url, True) for pair in twins.items() for url in pair)
+
+
+def test_weak_labels_teach_the_words_of_unwanted_hosts_and_not_their_hyphen(spark, sample_dir):
+    trained = train_url_model(with_respelt_hosts(label_by_host_words(read_corpus_table(spark, sample_dir, "pages"))))
+    hosts = {"t-harbour.example": False, "www.uni-town.example.com": False, "casino.example.net": True}
+    judged = judge_urls(labelled(spark, [(f"https://{host}/en/7", None) for host in hosts]), trained)
+    assert {row.host: row.verdict == "block" for row in judged.collect()} == hosts
+
+
+def test_the_job_learns_from_checked_labels_where_the_data_set_has_them(spark, tmp_path):
+    rows = [(f"http://casino.{suffix}/{number}", suffix == "top") for suffix in ("net", "top") for number in range(20)]
+    labelled(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/url_labels.parquet")
+    pages = spark.createDataFrame([(1, "http://casino.net/"), (2, "http://quiet.top/")], "page_id long, url string")
+    pages.coalesce(1).write.parquet(f"{tmp_path}/pages.parquet")
+    assert dict(url_verdicts(spark, str(tmp_path)).select("page_id", "verdict").collect()) == {1: "allow", 2: "block"}
+
+
 def test_empty_tables(spark):
     untrained = train_url_model(labelled(spark, []))
     assert judge_urls(labelled(spark, [example(0)]), untrained).first().verdict == "allow"
