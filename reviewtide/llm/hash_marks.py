@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewtide.llm.tasks import settle
 from reviewtide.llm.words import find_sorted
 
+# The bitmap that parts rows is broadcast as a table of its 64-bit words, so as 2 ** 22 pairs of numbers at most.
+_PARTING_BITS = 28
+
 
 @dataclass(frozen=True)
 class HashMarks:
@@ -22,9 +27,7 @@ class HashMarks:
     @classmethod
     def of(cls, rows: DataFrame, column: str, bits: int) -> HashMarks:
         """Mark every hash in ``column``. However many they are, the result takes 2 ** (``bits`` - 2) bytes at most."""
-        slots = rows.select(F.col(column).bitwiseAND((1 << bits) - 1).alias("slot"))
-        word = F.expr("bit_or(shiftleft(1L, int(slot & 63)))")
-        words = slots.groupBy(F.shiftright("slot", 6).alias("place")).agg(word)
+        words = _marked_words(rows, F.col(column), bits)
         return cls(bits, *[column.to_numpy() for column in words.toArrow().sort_by("place").columns])
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
@@ -33,3 +36,28 @@ class HashMarks:
         is_marked = found >= 0
         is_marked[is_marked] = self.words[found[is_marked]] >> (slots[is_marked] & 63) & 1
         return is_marked
+
+
+def part_by_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` are surely not in ``table``, and the rest, both without a shuffle of ``rows``.
+
+    Only the rest then need be joined to the table. It holds a share of needless rows that grows with the table:
+    0.4% for a million keys, a third for a hundred million. Both sides must have the same types of key.
+    """
+    key = F.xxhash64(*keys)
+    words = settle(_marked_words(table, key, _PARTING_BITS)).toDF("_place", "_word")
+    place, bit = _slot(key, _PARTING_BITS)
+    marked = rows.join(F.broadcast(words), place == F.col("_place"), "left")
+    is_marked = F.coalesce("_word", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(~is_marked).drop(*words.columns), marked.where(is_marked).drop(*words.columns)
+
+
+def _slot(hashes: Column, bits: int) -> tuple[Column, Column]:
+    """The place of a hash's word in the bitmap, and a word with only its bit."""
+    slot = hashes.bitwiseAND((1 << bits) - 1)
+    return F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+
+
+def _marked_words(rows: DataFrame, hashes: Column, bits: int) -> DataFrame:
+    place, bit = _slot(hashes, bits)
+    return rows.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("word"))

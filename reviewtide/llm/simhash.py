@@ -19,6 +19,7 @@ from xxhash import xxh64_intdigest
 from reviewtide.llm import golay
 from reviewtide.llm.components import connected_components, local_roots
 from reviewtide.llm.documents import IDENTITY, disclose, enclose, identity
+from reviewtide.llm.hash_marks import part_by_keys
 from reviewtide.llm.tasks import map_batches, map_texts, settle
 from reviewtide.llm.words import ragged
 from reviewtide.operators.joins import lookup
@@ -49,12 +50,17 @@ def near_duplicates(
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """One row of each component of ``near_duplicates``, with all its columns: that with the smallest id.
 
-    Ties between texts under one id go to a hash of the text, and of repeated rows one stays.
+    Ties between texts under one id go to a hash of the text, and of repeated rows one stays. The verdicts are
+    reached on identities alone, and a document that simply stays is passed on where it lies.
     """
-    grouped = _grouped(documents, shingle_words, max_distance)
-    firsts = grouped.groupBy("root").agg(F.min(F.struct(*IDENTITY)).alias("first")).select("first.*")
-    distinct = enclose(documents, *identity()).dropDuplicates(IDENTITY)
-    return disclose(distinct.join(firsts, IDENTITY, "left_semi"), {})
+    grouped = settle(_grouped(documents, shingle_words, max_distance).groupBy("root", *IDENTITY).count())
+    firsts = grouped.groupBy("root").agg(F.min(F.struct(*IDENTITY)).alias("first"))
+    judged = lookup(grouped, firsts, ["root"]).withColumn("stays", F.struct(*IDENTITY) == F.col("first"))
+    verdicts = settle(judged.where(~F.col("stays") | (F.col("count") > 1)).select(*IDENTITY, "stays"))
+
+    unaffected, doubtful = part_by_keys(enclose(documents, *identity()), verdicts, IDENTITY)
+    staying = lookup(doubtful, verdicts.where(~F.col("stays")), IDENTITY, "left_anti").dropDuplicates(IDENTITY)
+    return disclose(unaffected.unionByName(staying), {})
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
