@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.llm.documents import IDENTITY, disclose, enclose, identity
-from reviewtide.llm.hash_marks import HashMarks
+from reviewtide.llm.hash_marks import HashMarks, part_by_keys
 from reviewtide.llm.tasks import block_slices, blocks, map_batches, prepare_workers, release_memory, settle, text_bytes
 from reviewtide.llm.words import Words, hash_runs, hash_together, mix, ragged, run_heads, sorted_with_order
 from reviewtide.operators.joins import lookup
@@ -43,7 +43,8 @@ def remove_repeated_passages(
 
     Earlier means in a document with a smaller id, or further up in the same one. Windows are judged on the
     input, so the first occurrence of a passage stays. A kept word keeps the white space after it.
-    For ``passes`` and ``bucket_size``, which change no result, see ``repeated_spans``.
+    For ``passes`` and ``bucket_size``, which change no result, see ``repeated_spans``. The cuts are stored, and a
+    document without any need not be shuffled to meet them.
 
     Every row comes back with its other columns; those named like a result are replaced. A null text stays
     null and has no words, and a text shorter than a window is left alone. Texts count whole, however long.
@@ -52,8 +53,9 @@ def remove_repeated_passages(
     """
     spans = repeated_spans(documents, window_words, passes, bucket_size)
     bounds = F.flatten(F.collect_set(F.array("start", "end")))
-    cuts = spans.groupBy(*IDENTITY).agg(bounds.alias("bounds"))
-    joined = lookup(enclose(documents, *identity()), cuts, IDENTITY, "left")
+    cuts = settle(spans.groupBy(*IDENTITY).agg(bounds.alias("bounds")))
+    uncut, doubtful = part_by_keys(enclose(documents, *identity()), cuts, IDENTITY)
+    joined = lookup(doubtful, cuts, IDENTITY, "left").unionByName(uncut, allowMissingColumns=True)
 
     prepare_workers(documents.sparkSession)
     cut = F.arrow_udf(_cut_texts, "n_words long, n_removed long, rest binary").asNondeterministic()
