@@ -2,8 +2,11 @@
 
 The model grows with the corpus, so no machine holds it. It is a folder of shards, each a small trie (see
 ``trigram_trie``) for the contexts that hash to it. Training and scoring both send trigrams to their shard, in
-compressed parcels, and scores come back in parcels. Only the vocabulary, at 20 bytes a word, is mapped
-into memory by every task.
+compressed parcels, and scores come back in parcels. A task fills a bounded number of parcels at a time, so that
+they stay full. With more shards than that, a parcel goes to a span of shards, and is dealt out further there.
+
+Tasks map a bounded number of common words into memory. All other words lie in a table, from which a join
+hands each text the ids of its own. Only common words are split, so their sums are bounded too.
 
 A shard is chosen by the last word of the context. A word too frequent for one shard is split over several by
 the word that is predicted, so the whole count of each bigram and trigram lies in one shard. The discounts and
@@ -14,8 +17,8 @@ the scores are therefore those of one model of the whole corpus, up to the round
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, fields, replace
 from functools import cached_property, partial, reduce
 from itertools import groupby
 
@@ -52,6 +55,7 @@ from reviewtide.llm.words import (
 )
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.layout import spread
+from reviewtide.operators.running import number_rows
 from reviewtide.session import scratch_path
 from reviewtide.sources.folders import Folder
 
@@ -60,6 +64,10 @@ _END_HASH = 0
 _WORDS_PER_PART = 1_000_000
 _SHARDS_PER_TASK = 4
 
+_TRAINING_PARCEL = "shard long, trigrams binary"
+_QUERY_PARCEL = "shard long, origin long, trigrams binary, askers binary"
+_EMPTY_SHARD = "empty"
+
 # What a shard tells of its counts: a number to be added up by kind and key, or a parcel for the shard ``key``.
 _REPORT = "kind string, key long, count long, origin long, pairs binary"
 
@@ -75,15 +83,35 @@ _SPARE_BITS = 24
 _KEY = ["doc_key", "doc_tag"]
 
 
+@dataclass(frozen=True)
+class RareWords:
+    """A table of ``hash`` and ``id`` at ``path``. The words from ``first_ids[i]`` on occur ``counts[i]`` times.
+
+    So an id tells its count without the table. Among n tokens there are under sqrt(2 n) different counts.
+    """
+
+    path: str
+    first_ids: np.ndarray
+    counts: np.ndarray
+
+
+@dataclass(frozen=True)
 class Vocabulary:
-    """The training tokens, by their 64-bit hashes. Ids rise with rarity, and 0 stands for an unknown token."""
+    """The training tokens, by their 64-bit hashes. Ids rise with rarity, and 0 stands for an unknown token.
+
+    The common words are in the files ``parts``, at 20 bytes each. ``rare`` has the others, if there are any.
+    """
 
-    def __init__(self, folder: str, parts: Sequence[int], n_parts: int, n_tokens: int, n_distinct: int, id_bytes: int):
-        self.folder, self.parts, self.n_parts = folder, parts, n_parts
-        self.n_tokens, self.n_distinct, self.id_bytes = n_tokens, n_distinct, id_bytes
+    folder: str
+    parts: Sequence[int]
+    n_parts: int
+    n_tokens: int
+    n_distinct: int
+    id_bytes: int
+    rare: RareWords | None
 
     def __reduce__(self) -> tuple:
-        return Vocabulary, (self.folder, self.parts, self.n_parts, self.n_tokens, self.n_distinct, self.id_bytes)
+        return Vocabulary, tuple(getattr(self, field.name) for field in fields(self))
 
     @cached_property
     def _arrays(self) -> dict[int, dict[str, np.ndarray]]:
@@ -94,8 +122,8 @@ class Vocabulary:
         """The id of the end token."""
         return int(self.find(np.array([_END_HASH]))[0][0])
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The id and the count of each token."""
+    def find(self, hashes: np.ndarray, joined: pa.StructArray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The id and the count of each token that is common, or among the ``joined`` rows of the rare words."""
         coded = pa.array(hashes).dictionary_encode()
         hashes, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         ids = np.zeros(len(hashes), np.int64)
@@ -104,12 +132,20 @@ class Vocabulary:
             places = find_sorted(self._arrays[part]["hashes"], hashes[chosen])
             ranks = self._arrays[part]["ranks"][places].astype(np.int64)
             ids[chosen] = np.where(places < 0, 0, (ranks + 1) * self.n_parts + part)
+        if joined is not None:
+            known, firsts = np.unique(joined.field("hash").to_numpy(), return_index=True)
+            ids += np.append(joined.field("id").to_numpy()[firsts], 0)[find_sorted(known, hashes)]
         return ids.astype(f"i{self.id_bytes}").take(which), self.counts(ids).take(which)
 
     def counts(self, ids: np.ndarray) -> np.ndarray:
-        counts, ranks = np.zeros(len(ids), np.int64), ids // self.n_parts
+        counts = np.zeros(len(ids), np.int64)
+        if self.rare:
+            is_rare = ids >= self.rare.first_ids[0]
+            counts[is_rare] = self.rare.counts[np.searchsorted(self.rare.first_ids, ids[is_rare], "right") - 1]
+            ids = np.where(is_rare, 0, ids)
+        ranks = ids // self.n_parts
         for part, chosen in self._by_part(ids):
-            counts[chosen] = self._arrays[part]["counts"].take(ranks[chosen])
+            counts[chosen] += self._arrays[part]["counts"].take(ranks[chosen])
         return counts
 
     def smoothed(self, counts: np.ndarray) -> np.ndarray:
@@ -130,6 +166,15 @@ class Sharding:
 
     n_shards: int
     quota: int
+    fan_out: int
+
+    @property
+    def spans(self) -> list[int]:
+        """For each leg of a parcel's way, the number of shards that it is addressed to. The last is 1."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.n_shards:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
 
     def is_split(self, counts: np.ndarray) -> np.ndarray:
         return counts >= self.quota
@@ -143,61 +188,82 @@ class Sharding:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Where a trained model lies, which of its shards hold anything, and what they share.
+    """Where a trained model lies, and what its shards share.
 
     ``opening`` is the back-off that a text pays ahead for its first word, if that word's context is split.
     """
 
     vocabulary: Vocabulary
     sharding: Sharding
-    shards: frozenset[int] = frozenset()
     smoothing: Smoothing | None = None
     opening: float = 0.0
 
+    def shards_of(self, trigrams: np.ndarray) -> np.ndarray:
+        return self.sharding.shards(trigrams[1], trigrams[2], self.vocabulary.counts(trigrams[1]))
+
 
-def train_language_model(documents: DataFrame, folder: str | None = None, shard_tokens: int = 800_000) -> LanguageModel:
+def train_language_model(
+    documents: DataFrame,
+    folder: str | None = None,
+    shard_tokens: int = 800_000,
+    common_words: int = 1 << 22,
+    fan_out: int = 1024,
+) -> LanguageModel:
     """Count every trigram of ``text`` and write the model into ``folder``, by default a new one in the shared folder.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and then an end token. A null
     text is the end token alone. Repeated rows count repeatedly. A model of no rows knows no token.
+
+    A task holds at most ``common_words`` words besides the end token and those of its own texts, and fills at
+    most ``fan_out`` parcels at a time. Neither changes a score, beyond the rounding of the stored logarithms.
     """
+    if fan_out < 2:
+        raise ValueError(f"Parcels cannot be dealt out with a fan-out of {fan_out}.")
     with retaining_memory(documents.sparkSession):
-        return _train(documents, folder, shard_tokens)
+        return _train(documents, folder, shard_tokens, common_words, fan_out)
 
 
-def _train(documents: DataFrame, folder: str | None, shard_tokens: int) -> LanguageModel:
+def _train(
+    documents: DataFrame, folder: str | None, shard_tokens: int, common_words: int, fan_out: int
+) -> LanguageModel:
     spark = documents.sparkSession
     target = Folder(spark, folder or scratch_path(spark, "language-model"))
     target.create()
     texts = spread(documents.select("text")).select(text_bytes("text").alias("text"))
 
     found = map_batches(texts, _count_tokens, "hash long, count long")
-    vocabulary = _write_vocabulary(settle(found.groupBy("hash").agg(F.sum("count").alias("count"))), target.path)
+    counts = settle(found.groupBy("hash").agg(F.sum("count").alias("count")))
+    vocabulary = _write_vocabulary(counts, target.path, common_words)
     n_shards = max(math.ceil(vocabulary.n_tokens / shard_tokens), 1)
-    model = LanguageModel(vocabulary, Sharding(n_shards, max(shard_tokens // 8, 1)))
+    quota = max(shard_tokens // 8, int(vocabulary.rare.counts[0]) + 1 if vocabulary.rare else 1)
+    model = LanguageModel(vocabulary, Sharding(n_shards, quota, fan_out))
 
     stored = Folder(spark, scratch_path(spark, "trigram-counts"))
     stored.create()
     counts_folder, unsmoothed = stored.path, spark.sparkContext.broadcast(model)
-    parcels = map_batches(texts, partial(_training_parcels, unsmoothed), "shard long, trigrams binary")
+    parcels = _delivered(texts, unsmoothed, _training_parcels, _relay_training, _TRAINING_PARCEL)
 
     def count_shard(rows: pa.Table) -> pa.Table:
         return _count_shard(unsmoothed.value, counts_folder, rows)
 
     reports = settle(parcels.groupBy("shard").applyInArrow(count_shard, _REPORT))
-    sums = reports.where(F.col("kind") != "pairs").groupBy("kind", "key").agg(F.sum("count").alias("count"))
-    model = _with_sums(model, sums.toArrow())
+    sums = reports.where(~F.col("kind").isin("pairs", "shard")).groupBy("kind", "key")
+    model = _with_sums(model, sums.agg(F.sum("count").alias("count")).toArrow())
     shared = spark.sparkContext.broadcast(model)
 
     def write_shard(rows: pa.Table) -> pa.Table:
         shard = rows["shard"][0].as_py()
-        if shard in shared.value.shards:
+        if any(rows["counted"].to_pylist()):
             _write_shard(shared.value, counts_folder, shard, rows["pairs"].drop_null().to_pylist())
+        else:
+            write_arrays(_shard_path(shared.value, shard), {_EMPTY_SHARD: np.zeros(1, np.uint8)})
         return rows.select(["shard"]).slice(0, 1)
 
     parts = reports.where(F.col("kind") == "pairs").select("key", "origin", "pairs")
     pairs = parts.groupBy("key").applyInArrow(_summed_pairs, "shard long, pairs binary")
-    due = pairs.union(reports.where(F.col("kind") == "shard").select("key", "pairs"))
+    counted = reports.where(F.col("kind") == "shard").select(F.col("key").alias("shard"), F.lit(True).alias("counted"))
+    every = spark.range(n_shards, numPartitions=1).toDF("shard")
+    due = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [pairs, counted, every])
 
     # The rows are small beside the work that they start, so Spark must not merge their partitions by size.
     due = due.repartition(max(n_shards // _SHARDS_PER_TASK, spark.sparkContext.defaultParallelism), "shard")
@@ -229,10 +295,8 @@ def _score(documents: DataFrame, model: LanguageModel, passes: int) -> DataFrame
 
     def one_pass(share: int) -> DataFrame:
         due = texts.where(F.pmod(F.hash("doc_key"), F.lit(passes)) == share)
-        work = partial(_query_parcels, shared)
-        parcels = map_batches(due, work, "shard long, origin long, trigrams binary, askers binary")
-        gathered = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
-        answers = map_batches(gathered, partial(_answers, shared), "origin long, answers binary")
+        parcels = _delivered(due, shared, _query_parcels, _relay_queries, _QUERY_PARCEL)
+        answers = map_batches(_gathered(parcels), partial(_answers, shared), "origin long, answers binary")
         return settle(answers.groupBy("origin").applyInArrow(_added_up, totals))
 
     sums = reduce(DataFrame.union, map(one_pass, range(passes))).groupBy(*_KEY)
@@ -242,6 +306,53 @@ def _score(documents: DataFrame, model: LanguageModel, passes: int) -> DataFrame
     return disclose(lookup(enclose(documents, *key), sums, _KEY), results)
 
 
+def _delivered(
+    texts: DataFrame, model: Broadcast[LanguageModel], send: Callable, relay: Callable, schema: str
+) -> DataFrame:
+    """The parcels that ``send`` makes of the texts, dealt out by ``relay`` until each is for a single shard."""
+    first, *further = model.value.sharding.spans
+    parcels = map_batches(_with_rare_words(texts, model), partial(send, model, first), schema)
+    for span in further:
+        parcels = map_batches(_gathered(parcels), partial(relay, model, span), schema)
+    return parcels
+
+
+def _gathered(parcels: DataFrame) -> DataFrame:
+    """Parcels for one address, side by side. Spark divides those of a busy one among several tasks."""
+    return parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
+
+
+def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Gathered parcels, a few megabytes at a time: their one address, and then a list for each other column."""
+    for batch in batches:
+        for part in block_slices(batch["trigrams"], _PARCEL_BYTES_AT_ONCE):
+            rows = zip(*[column.to_pylist() for column in batch[part].columns])
+            for shard, parcels in groupby(rows, lambda parcel: parcel[0]):
+                _, *columns = map(list, zip(*parcels))
+                yield shard, *columns
+
+
+def _with_rare_words(texts: DataFrame, model: Broadcast[LanguageModel]) -> DataFrame:
+    """If the model has rare words, add ``rare``: the rows of their table that the text needs. Copies ask once."""
+    rare = model.value.vocabulary.rare
+    if not rare:
+        return texts
+    keyed = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    asked = map_batches(keyed.select("digest", "text"), partial(_uncommon_words, model), "digest binary, hash long")
+    found = lookup(asked, texts.sparkSession.read.parquet(rare.path), ["hash"])
+    lists = found.groupBy("digest").agg(F.collect_set(F.struct("hash", "id")).alias("rare"))
+    return lookup(keyed, settle(lists), ["digest"], "left").drop("digest")
+
+
+def _uncommon_words(model: Broadcast[LanguageModel], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, "text"):
+        tokens = _Tokens(block["text"].to_pylist())
+        places = np.flatnonzero(model.value.vocabulary.find(tokens.hashes)[0] == 0)
+        digests = block["digest"].take(np.searchsorted(tokens.first, places, "right") - 1)
+        asked = pa.table({"digest": digests, "hash": tokens.hashes[places]})
+        yield from asked.group_by(["digest", "hash"], use_threads=False).aggregate([]).to_batches()
+
+
 class _Tokens:
     """The hashes of the tokens of some texts. Each text has at least its end token."""
 
@@ -257,9 +368,9 @@ class _Tokens:
             shifted[np.minimum(self.first[:-1] + step, self.first[1:] - 1)] = values[-1]
         return shifted
 
-    def trigrams(self, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def trigrams(self, model: LanguageModel, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's shard, three rows of ids (of the last token but one, the last, and itself), and its count."""
-        ids, counts = model.vocabulary.find(self.hashes)
+        ids, counts = model.vocabulary.find(self.hashes, block["rare"].flatten() if model.vocabulary.rare else None)
         trigrams = np.stack([self.earlier(ids, 2), self.earlier(ids, 1), ids])
         return model.sharding.shards(trigrams[1], ids, self.earlier(counts, 1)), trigrams, counts
 
@@ -284,9 +395,15 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield merged(waiting)
 
 
-def _write_vocabulary(counts: DataFrame, folder: str) -> Vocabulary:
-    n_distinct, n_tokens = counts.agg(F.count("*"), F.sum("count")).first()
-    n_parts = 1 << (n_distinct // _WORDS_PER_PART).bit_length()
+def _write_vocabulary(counts: DataFrame, folder: str, common_words: int) -> Vocabulary:
+    """Words of one count are all common or all rare. The end token is always common."""
+    is_end = F.col("hash") == _END_HASH
+    spectrum = counts.groupBy("count").agg(F.count_if(~is_end).alias("words"), F.count_if(is_end).alias("ends"))
+    spectrum = spectrum.toArrow().sort_by([("count", "descending")])
+    levels, words, ends = (column.to_numpy() for column in spectrum.columns)
+    is_rare = (np.cumsum(words) > common_words) & (words > 0)
+    is_common = is_end | (F.col("count") > int(levels[is_rare].max(initial=0)))
+    n_parts = 1 << (int(words[~is_rare].sum() + ends.sum()) // _WORDS_PER_PART).bit_length()
 
     def write_part(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("hash")
@@ -299,23 +416,45 @@ def _write_vocabulary(counts: DataFrame, folder: str) -> Vocabulary:
         write_arrays(f"{folder}/words-{rows['part'][0].as_py()}.arrow", arrays)
         return rows.select(["part"]).slice(0, 1).append_column("words", [[len(rows)]])
 
-    parts = counts.select("hash", "count", F.pmod("hash", F.lit(n_parts)).alias("part"))
+    parts = counts.where(is_common).select("hash", "count", F.pmod("hash", F.lit(n_parts)).alias("part"))
     written = settle(parts.groupBy("part").applyInArrow(write_part, "part long, words long")).toArrow().to_pydict()
-    id_bytes = 4 if (max(written["words"], default=0) + 1) * n_parts <= 1 << 31 else 8
-    return Vocabulary(folder, written["part"], n_parts, n_tokens or 0, n_distinct, id_bytes)
+    edges, rare = (max(written["words"], default=0) + 1) * n_parts + offsets(words[is_rare]), None
+    if is_rare.any():
+        rare = RareWords(f"{folder}/rare-words", edges[:-1], levels[is_rare])
+        ranked = number_rows(counts.where(~is_common), [F.desc("count"), "hash"], "rank")
+        ranked.select("hash", (F.col("rank").cast("long") + int(edges[0])).alias("id")).write.parquet(rare.path)
+    n_tokens, n_distinct = int(levels @ (words + ends)), int((words + ends).sum())
+    return Vocabulary(folder, written["part"], n_parts, n_tokens, n_distinct, 4 if edges[-1] <= 1 << 31 else 8, rare)
+
+
+def _training_parcels(
+    model: Broadcast[LanguageModel], span: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, "text"):
+        shards, trigrams, _ = _Tokens(block["text"].to_pylist()).trigrams(model.value, block)
+        yield _deal_counts(model.value, shards // span, trigrams, np.ones(len(shards), np.uint32))
 
 
-def _training_parcels(model: Broadcast[LanguageModel], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block and shard, the different trigrams with their counts."""
-    for block in blocks(batches, "text"):
-        shards, trigrams, _ = _Tokens(block["text"].to_pylist()).trigrams(model.value)
-        _, order = sorted_with_order((hash_together(shards, *trigrams) >> _SPARE_BITS).view(np.int64))
-        heads = np.flatnonzero(run_heads(shards.take(order), *trigrams.take(order, axis=1)))
-        firsts, counts = order[heads], np.diff(heads, append=len(order)).astype(np.uint32)
-        by_shard, runs = _arrange(shards[firsts], model.value.sharding.n_shards)
-        rows = [*trigrams.take(firsts[by_shard], axis=1), counts[by_shard]]
-        parcels = _pack(rows, [run for _, run in runs], model.value.vocabulary.id_bytes)
-        yield pa.record_batch({"shard": [shard for shard, _ in runs], "trigrams": parcels})
+def _relay_training(
+    model: Broadcast[LanguageModel], span: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Merge parcels and deal them out to narrower spans, in runs whose counts add up within a parcel's 32 bits."""
+    for _, parcels in _bundles(batches):
+        rows = _unpack(parcels, 4, model.value.vocabulary.id_bytes)
+        while rows.size:
+            run, rows = np.split(rows, [np.searchsorted(np.cumsum(rows[3]), 1 << 32)], axis=1)
+            yield _deal_counts(model.value, model.value.shards_of(run) // span, run[:3], run[3])
+
+
+def _deal_counts(model: LanguageModel, targets: np.ndarray, trigrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """For each target, a parcel of its different trigrams with their counts."""
+    _, order = sorted_with_order((hash_together(targets, *trigrams) >> _SPARE_BITS).view(np.int64))
+    heads = np.flatnonzero(run_heads(targets.take(order), *trigrams.take(order, axis=1)))
+    firsts, counts = order[heads], np.add.reduceat(counts.take(order), heads)
+    by_target, runs = _arrange(targets[firsts], model.sharding.n_shards)
+    rows = [*trigrams.take(firsts[by_target], axis=1), counts[by_target]]
+    parcels = _pack(rows, [run for _, run in runs], model.vocabulary.id_bytes)
+    return pa.record_batch({"shard": [target for target, _ in runs], "trigrams": parcels})
 
 
 def _count_shard(model: LanguageModel, folder: str, rows: pa.Table) -> pa.Table:
@@ -353,7 +492,7 @@ def _count_shard(model: LanguageModel, folder: str, rows: pa.Table) -> pa.Table:
 
 
 def _with_sums(model: LanguageModel, sums: pa.Table) -> LanguageModel:
-    """The model with what follows from the sums of its shards' reports. They hold some numbers for each shard."""
+    """The model with what follows from the sums of its shards' reports, which are two for each split word."""
     kinds, keys, counts = (column.to_numpy() for column in sums.sort_by("key").columns)
 
     def contexts(name: str) -> Contexts:
@@ -363,7 +502,7 @@ def _with_sums(model: LanguageModel, sums: pa.Table) -> LanguageModel:
     smoothing = Smoothing(*discounts(counts[kinds == "rare"].tolist() or [0] * 4), contexts("word"))
     opening = contexts("opening")
     paid = float(smoothing.prepaid(opening, opening.keys).sum())
-    return replace(model, shards=frozenset(keys[kinds == "shard"].tolist()), smoothing=smoothing, opening=paid)
+    return replace(model, smoothing=smoothing, opening=paid)
 
 
 def _summed_pairs(rows: pa.Table) -> pa.Table:
@@ -386,53 +525,73 @@ def _write_shard(model: LanguageModel, folder: str, shard: int, parcels: Sequenc
     write_arrays(_shard_path(model, shard), arrays)
 
 
-def _query_parcels(model: Broadcast[LanguageModel], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block and shard, the trigrams in order, and who asks for how many.
+def _query_parcels(
+    model: Broadcast[LanguageModel], span: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each block and span of shards, the trigrams in order, and who asks for how many.
 
     The measures that need no shard go along as a ready answer, under a negative shard number.
     """
     for origin, block in enumerate(blocks(batches, "text"), TaskContext.get().partitionId() << 32):
         tokens, (key, tag) = _Tokens(block["text"].to_pylist()), (block[name].to_numpy() for name in _KEY)
-        shards, trigrams, counts = tokens.trigrams(model.value)
+        shards, trigrams, counts = tokens.trigrams(model.value, block)
         names, sizes = np.stack([key >> 32, key, tag]), np.diff(tokens.first)
         base = np.add.reduceat(np.log10(model.value.vocabulary.smoothed(counts)), tokens.first[:-1])
         known = np.add.reduceat(counts > 0, tokens.first[:-1], dtype=np.int64)
         ones, opening = np.ones_like(sizes), round(model.value.opening * _UNITS)
         values = np.concatenate([opening * ones, np.rint(base * _UNITS).astype(np.int64), sizes, known, ones])
         ready = _answer_rows(np.tile(names, len(_MEASURES)), np.repeat(np.arange(len(_MEASURES)), len(sizes)), values)
-
-        order, runs = _arrange(shards, model.value.sharding.n_shards)
-        owners = np.repeat(np.arange(block.num_rows), sizes).take(order)
-        heads = np.flatnonzero(run_heads(owners, shards.take(order)))
-        edges = np.searchsorted(heads, [*[run.start for _, run in runs], len(order)]).tolist()
-        askers = [*names.take(owners[heads], axis=1), np.diff(heads, append=len(order))]
-        parcels = _pack(trigrams.take(order, axis=1), [run for _, run in runs], model.value.vocabulary.id_bytes)
-        yield pa.record_batch(
-            {
-                "shard": [*[shard for shard, _ in runs], -1 - origin],
-                "origin": [origin] * (len(runs) + 1),
-                "trigrams": [*parcels, b""],
-                "askers": [*_pack(askers, map(slice, edges, edges[1:])), *_pack(ready, [slice(None)])],
-            }
-        )
+        (answer,) = _pack(ready, [slice(None)])
+        yield pa.record_batch({"shard": [-1 - origin], "origin": [origin], "trigrams": [b""], "askers": [answer]})
+        yield _deal_queries(model.value, origin, shards // span, trigrams, names, sizes)
+
+
+def _relay_queries(
+    model: Broadcast[LanguageModel], span: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Deal parcels out to narrower spans. Their answers are then added up by bundle instead of by block."""
+    for origin, bundle in enumerate(_bundles(batches), TaskContext.get().partitionId() << 32):
+        shard, origins, parcels, askers = bundle
+        if shard < 0:
+            shards = [shard] * len(origins)
+            yield pa.record_batch({"shard": shards, "origin": origins, "trigrams": parcels, "askers": askers})
+        else:
+            trigrams, asking = _unpack(parcels, 3, model.value.vocabulary.id_bytes), _unpack(askers, 4)
+            targets = model.value.shards_of(trigrams) // span
+            yield _deal_queries(model.value, origin, targets, trigrams, asking[:3], asking[3])
+
+
+def _deal_queries(
+    model: LanguageModel, origin: int, targets: np.ndarray, trigrams: np.ndarray, names: np.ndarray, sizes: np.ndarray
+) -> pa.RecordBatch:
+    """A parcel for each target. The askers with these ``names`` own ``sizes`` of the trigrams, one after the other."""
+    order, runs = _arrange(targets, model.sharding.n_shards)
+    owners = np.repeat(np.arange(len(sizes)), sizes).take(order)
+    heads = np.flatnonzero(run_heads(owners, targets.take(order)))
+    edges = np.searchsorted(heads, [*[run.start for _, run in runs], len(order)]).tolist()
+    askers = [*names.take(owners[heads], axis=1), np.diff(heads, append=len(order))]
+    return pa.record_batch(
+        {
+            "shard": [target for target, _ in runs],
+            "origin": [origin] * len(runs),
+            "trigrams": _pack(trigrams.take(order, axis=1), [run for _, run in runs], model.vocabulary.id_bytes),
+            "askers": _pack(askers, map(slice, edges, edges[1:])),
+        }
+    )
 
 
 def _answers(model: Broadcast[LanguageModel], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each parcel, what the trigrams of each asker add to its score."""
-    for batch in batches:
-        for part in block_slices(batch["trigrams"], _PARCEL_BYTES_AT_ONCE):
-            rows = zip(*[column.to_pylist() for column in batch[part].columns])
-            for shard, parcels in groupby(rows, lambda parcel: parcel[0]):
-                _, origins, trigrams, askers = zip(*parcels)
-                answers = list(askers) if shard < 0 else _ask_shard(model.value, shard, trigrams, askers)
-                yield pa.record_batch({"origin": list(origins), "answers": answers})
+    for shard, origins, trigrams, askers in _bundles(batches):
+        answers = askers if shard < 0 else _ask_shard(model.value, shard, trigrams, askers)
+        yield pa.record_batch({"origin": origins, "answers": answers})
 
 
 def _ask_shard(model: LanguageModel, shard: int, parcels: Sequence[bytes], askers: Sequence[bytes]) -> list[bytes]:
-    trigrams = _unpack(parcels, 3, model.vocabulary.id_bytes)
-    if shard in model.shards:
+    trigrams, arrays = _unpack(parcels, 3, model.vocabulary.id_bytes), map_arrays(_shard_path(model, shard))
+    if _EMPTY_SHARD not in arrays:
         _, order = sorted_with_order((trigrams[1] & 0xFFFF) << 24 | trigrams[0] & 0xFFFFFF)
-        trie, scores = TrigramTrie(map_arrays(_shard_path(model, shard)), model.smoothing), np.empty(len(order))
+        trie, scores = TrigramTrie(arrays, model.smoothing), np.empty(len(order))
         scores[order] = trie.score(*trigrams.take(order, axis=1), model.vocabulary.unigrams)
     else:
         scores = model.smoothing.word_backoffs(trigrams[1]) + np.log10(model.vocabulary.unigrams(trigrams[2]))

@@ -1,9 +1,13 @@
 import math
+import pickle
 import random
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,6 +52,11 @@ def plain_kneser_ney(trigrams, unigram):
     return smoothed(trigrams, smoothed(Counter(gram[1:] for gram in trigrams), unigram))
 
 
+def filled_shards(model):
+    paths = [f"{model.vocabulary.folder}/trigrams-{shard}.arrow" for shard in range(model.sharding.n_shards)]
+    return sum("trigram_ids" in map_arrays(path) for path in paths)
+
+
 def chatter(seed, length):
     """Words of which each mostly follows from the two before. Half of all pairs are one stock phrase."""
     draw, words = random.Random(seed), [0, 1]
@@ -88,7 +97,8 @@ def test_a_mapped_trie_is_small_and_gives_kneser_ney_probabilities_that_sum_to_o
         assert (10**scores).sum() == pytest.approx(1, abs=0.03)
 
 
-def test_scores_of_odd_rows_equal_a_plain_model(spark):
+@pytest.mark.parametrize("options", [{}, {"common_words": 0}, {"common_words": 9, "shard_tokens": 900, "fan_out": 4}])
+def test_scores_of_odd_rows_equal_a_plain_model(spark, options):
     documents = [*odd_documents(), *[(100 + seed, chatter(seed, 50)) for seed in range(30)]]
     training = documents[4:-10]
     counts = Counter(token for _, text in training for token in tokens_of(text))
@@ -96,8 +106,8 @@ def test_scores_of_odd_rows_equal_a_plain_model(spark):
     plain = plain_kneser_ney(
         Counter(gram for _, text in training for gram in trigrams_of(text)), lambda word: (counts[word] + 0.1) / size
     )
-    model = train_language_model(frame(spark, training))
-    assert model.vocabulary.n_tokens == sum(counts.values())
+    model = train_language_model(frame(spark, training), **options)
+    assert (model.vocabulary.n_tokens, model.vocabulary.n_distinct) == (sum(counts.values()), len(counts))
 
     result = score_texts(corpora.with_clashing_columns(frame(spark, documents)), model).cache()
     rows = result.select("doc_id", "text", "n_tokens", "n_known", "base_score", "score").collect()
@@ -115,7 +125,7 @@ def test_a_model_in_many_shards_with_hot_contexts_beats_single_words_on_unseen_t
     training = frame(spark, [(seed, chatter(seed, 300)) for seed in range(400)])
     unseen = frame(spark, [(seed, chatter(seed, 300)) for seed in range(1_000, 1_040)])
     whole, sharded = train_language_model(training), train_language_model(training, shard_tokens=20_000)
-    assert len(whole.shards) == 1 and len(sharded.shards) > 4 and len(sharded.smoothing.words.keys) > 0
+    assert filled_shards(whole) == 1 and filled_shards(sharded) > 4 and len(sharded.smoothing.words.keys) > 0
 
     def per_token(model, passes):
         totals = score_texts(unseen, model, passes).groupBy().sum("n_tokens", "base_score", "score").first()
@@ -126,8 +136,10 @@ def test_a_model_in_many_shards_with_hot_contexts_beats_single_words_on_unseen_t
     assert score == pytest.approx(per_token(whole, 1)[1], abs=0.08)
 
 
-@pytest.mark.parametrize("shard_tokens", [40, 1_200])
-def test_each_text_scores_the_same_in_many_shards_as_in_one_and_as_in_a_plain_model(spark, shard_tokens):
+@pytest.mark.parametrize(
+    "sharding", [{"shard_tokens": 40}, {"shard_tokens": 1_200}, {"shard_tokens": 40, "common_words": 6, "fan_out": 5}]
+)
+def test_each_text_scores_the_same_in_many_shards_as_in_one_and_as_in_a_plain_model(spark, sharding):
     # Made-up texts. "always" is frequent but has one follower, so most of its slices are empty.
     training = [*[chatter(seed, 12) for seed in range(200)], *["always this"] * 200, "", None]
     unseen = [*[chatter(seed, 6) for seed in range(900, 930)], *[f"always w{word}" for word in range(20)], "new w0 w1"]
@@ -143,12 +155,39 @@ def test_each_text_scores_the_same_in_many_shards_as_in_one_and_as_in_a_plain_mo
         rows = score_texts(frame(spark, list(enumerate(texts))), model, passes=1).orderBy("doc_id").collect()
         return [row.score for row in rows]
 
-    for text, sharded, whole in zip(texts, scores(shard_tokens=shard_tokens), scores(), strict=True):
+    for text, sharded, whole in zip(texts, scores(**sharding), scores(), strict=True):
         rounding = 0.01 * len(tokens_of(text)) + 0.01
         assert sharded == pytest.approx(whole, abs=rounding)
         assert sharded == pytest.approx(sum(math.log10(plain(*gram)) for gram in trigrams_of(text)), abs=rounding)
 
 
+def test_what_all_tasks_share_stays_small_while_the_vocabulary_grows(spark):
+    def shared_bytes(n_texts):
+        texts = [(seed, f"{chatter(seed, 8)} " + " ".join(f"u{seed}x{n}" for n in range(8))) for seed in range(n_texts)]
+        model = train_language_model(frame(spark, texts), shard_tokens=400, common_words=10)
+        assert model.vocabulary.n_distinct > 8 * n_texts and len(model.smoothing.words.keys) <= 11
+        assert len(map_arrays(f"{model.vocabulary.folder}/words-0.arrow")["hashes"]) <= 11
+        return len(pickle.dumps(model))
+
+    assert shared_bytes(2_000) < 1.5 * shared_bytes(100)
+
+
+def test_parcels_stay_full_with_ten_thousand_times_the_shards(spark):
+    words = np.random.default_rng(0).zipf(1.2, 200_000) % 20_000
+    text = " ".join(f"w{word}" for word in words)
+    model = train_language_model(frame(spark, [(0, text)]))
+
+    def sent(n_shards):
+        sharding = replace(model.sharding, n_shards=n_shards, quota=100, fan_out=200)
+        shared = SimpleNamespace(value=replace(model, sharding=sharding))
+        block = pa.record_batch({"text": [text.encode()]})
+        (parcels,) = language_model._training_parcels(shared, sharding.spans[0], [block])
+        assert parcels.num_rows <= 200
+        return parcels.nbytes
+
+    assert max(sent(20_000), sent(2_000_000)) < 1.1 * sent(200)
+
+
 def test_ids_beyond_32_bits_give_the_same_scores(spark, monkeypatch):
     documents = frame(spark, [(seed, chatter(seed, 30)) for seed in range(60)])
 
