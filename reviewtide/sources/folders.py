@@ -46,6 +46,10 @@ class Folder:
         """Whether the folder exists and holds nothing, hidden or not."""
         return self.exists() and not self._files.listStatus(self._path)
 
+    def size(self) -> int:
+        """The bytes in the folder's files, to any depth."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 

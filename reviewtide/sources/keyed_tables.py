@@ -2,13 +2,15 @@
 
 Parquet cannot be updated in place. So a job appends the rows that changed, and reading picks each key's winner.
 No micro-batch rewrites anything: the nightly job folds the changes into the buckets that they touch, while the
-stream carries on. These tables are results only. The jobs keep their state in Spark's state store.
+stream carries on. Its work follows the changes, since a large bucket's older rows stay where they are until enough
+changes have gathered beside them. These tables are results only. The jobs keep their state in Spark's state store.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +27,21 @@ from reviewtide.sources.tables import column_list
 _DAY_BUCKETS, _HASH_BUCKETS = 4096, 64
 _BUCKET = "key_bucket"
 
+# A merged part is rewritten if it is this small, or once the later parts of its bucket reach this share of its size.
+SMALL_PART_BYTES = 32 << 20
+_SHARE_WORTH_A_REWRITE = 0.5
+
 _LAYOUT, _LAYOUT_NOTE = "_layout", "layout.json"
 
 
+def _by_bucket(parts: Iterable[str]) -> dict[int, list[str]]:
+    """The merged parts of each bucket, oldest first."""
+    buckets = defaultdict(list)
+    for part in sorted(filter(is_merged, parts)):
+        buckets[int(part.rpartition("=")[2])].append(part)
+    return buckets
+
+
 class KeyedTable(BatchedTable):
     """A key's winner is its row that is greatest in ``newest_by``, and otherwise the last one written."""
 
@@ -66,7 +80,7 @@ class KeyedTable(BatchedTable):
         merge = self._merge()
         batches = self._batches_since(merge)
         rows = self.read_parts([*merge.parts, *batches])
-        if len(batches) + bool(merge.parts) > 1:
+        if len(batches) + max(map(len, _by_bucket(merge.parts).values()), default=0) > 1:
             rows = greatest_per_group(rows, self.keys, self._precedence)
         return rows.where(~F.col("_deleted")).select(*self._shown)
 
@@ -78,18 +92,33 @@ class KeyedTable(BatchedTable):
         deleted = F.lit(False) if delete_if is None else delete_if
         return self.append(rows.withColumns({"_sequence": F.lit(self.last_batch() + 1), "_deleted": deleted}), batch)
 
-    def compact(self) -> int:
-        """Rewrite the buckets that have changed, with their winners only, and return how many they are."""
+    def compact(self, small_part_bytes: int = SMALL_PART_BYTES) -> int:
+        """Merge the new batches into the buckets that they change, winners only, and return how many those are.
+
+        A part that is not worth rewriting stays as it is, and deletions are then kept to hide its rows. So a
+        bucket's parts, and the times that a row is rewritten, grow only with the logarithm of the bucket's size.
+        """
         snapshot = self._snapshot()
         fresh = [part for part in snapshot.parts if not is_merged(part)]
         if not fresh:
             return 0
         numbers = self.read_parts(fresh).select(self._bucket()).distinct().collect()
-        changed = {f"{_BUCKET}={number}" for (number,) in numbers}
-        parts = fresh + [part for part in snapshot.parts if part.rpartition("/")[2] in changed]
-        winners = greatest_per_group(self.read_parts(parts), self.keys, self._precedence).where(~F.col("_deleted"))
-        self._exchange(snapshot, parts, winners.withColumn(_BUCKET, self._bucket()), _BUCKET)
-        return len(changed)
+        merged = _by_bucket(snapshot.parts)
+        due = {number: self._worth_rewriting(merged[number], small_part_bytes) for (number,) in numbers}
+        parts = fresh + [part for own in due.values() for part in own]
+        has_older_rows = F.col(_BUCKET).isin([number for number in due if due[number] != merged[number]])
+        winners = greatest_per_group(self.read_parts(parts), self.keys, self._precedence)
+        winners = winners.withColumn(_BUCKET, self._bucket()).where(~F.col("_deleted") | has_older_rows)
+        self._exchange(snapshot, parts, winners, _BUCKET)
+        return len(due)
+
+    def _worth_rewriting(self, parts: list[str], small_part_bytes: int) -> list[str]:
+        """Of a bucket's parts, the oldest that is small by itself or beside the later ones, and all those."""
+        sizes = [Folder(self.spark, path).size() for path in self._paths_of(parts)]
+        for place, size in enumerate(sizes):
+            if size <= small_part_bytes or sum(sizes[place + 1 :]) >= _SHARE_WORTH_A_REWRITE * size:
+                return parts[place:]
+        return []
 
     def _bucket(self) -> Column:
         for key in self.keys:

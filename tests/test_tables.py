@@ -1,3 +1,4 @@
+import hashlib
 from datetime import date
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewtide.operators.layout import local_frame
 from reviewtide.schemas import BIGINT, COMMITS, DATE, STRING, TABLES, TIMESTAMP, columns
 from reviewtide.session import scratch_path, shared_folder
+from reviewtide.sources import keyed_tables
 from reviewtide.sources.datasets import read_table
 from reviewtide.sources.folders import Folder
 from reviewtide.sources.warehouse import Warehouse
@@ -163,6 +165,32 @@ def test_an_upsert_rewrites_nothing_and_a_compaction_only_the_changed_buckets(sp
     assert ids(table.read()) == ids(spark.table(table.name)) == sorted([7, *range(10 * 24)])
 
 
+def test_large_buckets_are_left_alone_until_their_changes_are_worth_a_rewrite(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "_HASH_BUCKETS", 2)
+    table, expected = warehouse.keyed_table("pairs", PAIRS, ["key"]), {}
+
+    def night(numbers, value):
+        """Set these keys to the value, or delete them, and give the number of rows that the compaction reads."""
+        changes = {hashlib.md5(str(number).encode()).hexdigest(): value for number in numbers}
+        table.upsert(pairs(spark, **changes), delete_if=F.col("value").isNull())
+        read = rows_read_by(spark, lambda: table.compact(small_part_bytes=0))
+        expected.update(changes)
+        left = sorted((key, value) for key, value in expected.items() if value is not None)
+        assert sorted(table.read().collect()) == sorted(spark.table(table.name).collect()) == left
+        return read
+
+    night(range(4_000), 0)
+    first_files = set(table.read().inputFiles())
+    for numbers, value in [(range(40), 1), (range(20, 60), None), (range(30, 35), 2), (range(5_000, 5_040), 3)]:
+        assert night(numbers, value) < 400
+    assert first_files < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 8
+
+    night(range(1_000, 4_000), 4)
+    night(range(100, 140), 5)
+    assert first_files.isdisjoint(table.read().inputFiles())
+    assert table.changes().count() == table.read().count()
+
+
 def test_an_upsert_during_a_compaction_wins(spark, warehouse, monkeypatch):
     table = warehouse.keyed_table("pairs", PAIRS, ["key"])
     table.upsert(pairs(spark, a=1, b=1, c=1))
