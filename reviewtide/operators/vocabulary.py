@@ -10,6 +10,7 @@ from __future__ import annotations
 import sys
 import zlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -61,22 +62,29 @@ class Vocabulary:
     def __init__(self, tokens: pa.Array, hashed: bool = False):
         # Splitting yields empty strings, which must match nothing.
         self.known = pc.if_else(pc.equal(tokens, ""), None, tokens)
-        self._buckets = None
+        self._index, self._buckets = None, None
         if hashed and pc.any(pc.starts_with(tokens, BUCKET_PREFIX)).as_py():
             names = pa.array([f"{BUCKET_PREFIX}{number}" for number in range(HASH_BUCKETS)])
-            self._buckets = pc.index_in(names, self.known)
+            self._buckets = pc.index_in(names, self.known).fill_null(-1).to_numpy()
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Inside a task: for each distinct known token of each text, the text's number and the token's position."""
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        positions = pc.index_in(coded.dictionary, self.known)
+        return _distinct_hits(split, self._positions(coded.dictionary).take(coded.indices), len(self.known))
+
+    def _positions(self, tokens: pa.Array) -> pa.Array:
+        """The position of each token, or null. A task builds the index at its first batch and keeps it."""
+        if self._index is None:
+            known = self.known.cast(pa.binary()).to_numpy(zero_copy_only=False)
+            self._index = dict(zip(known[::-1], reversed(range(len(known)))))
+        spelt = tokens.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        positions = np.fromiter(map(self._index.get, spelt, repeat(-1)), np.int64, len(spelt))
         if self._buckets is not None:
-            is_unknown_word = pc.and_(positions.is_null(), pc.match_substring_regex(coded.dictionary, "^[^_]"))
-            unknown = coded.dictionary.filter(is_unknown_word).to_pylist()
-            numbers = pa.array([zlib.crc32(word.encode()) % HASH_BUCKETS for word in unknown], pa.int32())
-            positions = pc.replace_with_mask(positions, is_unknown_word, self._buckets.take(numbers))
-        return _distinct_hits(split, positions.take(coded.indices), len(self.known))
+            is_unknown = (positions < 0) & pc.match_substring_regex(tokens, "^[^_]").to_numpy(zero_copy_only=False)
+            checksums = np.fromiter(map(zlib.crc32, spelt[is_unknown]), np.int64)
+            positions[is_unknown] = self._buckets[checksums % HASH_BUCKETS]
+        return pa.array(positions, mask=positions < 0)
 
     def sums(self, tokens: Column | str, values: np.ndarray) -> Column:
         """An array with, for each row of ``values``, its sum over the positions of the row's tokens."""
