@@ -5,11 +5,13 @@ import numpy as np
 import pytest
 import xxhash
 
-from reviewtide.llm import golay
+from reviewtide.llm import golay, simhash
 from reviewtide.llm.components import connected_components, local_roots
 from reviewtide.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicates
+from reviewtide.llm.tasks import settle
 from tests.llm import corpora
 from tests.llm.corpora import frame, in_any_order, odd_documents, prose
+from tests.support import executed_plan
 
 
 def plain_fingerprint(text):
@@ -111,6 +113,14 @@ def test_one_document_of_each_class_stays(spark):
     corpora.assert_carried(kept, set())
 
 
+def test_dropping_broadcasts_only_the_links_between_fingerprints(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(simhash, "settle", lambda rows: plans.append(executed_plan(rows)) or settle(rows))
+    drop_near_duplicates(frame(spark, family()))
+    joins = [line for plan in plans for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert plans and all("LeftOuter" in line for line in joins)
+
+
 def test_no_documents(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
     assert drop_near_duplicates(frame(spark, [])).collect() == []
