@@ -95,6 +95,13 @@ def test_a_crowded_bucket_is_sliced_without_losing_a_link(spark, distance):
     assert plain_roots(values, links) == plain_roots(values, close_pairs(values, distance))
 
 
+def test_the_keys_of_a_small_file_of_fingerprints_are_not_broadcast(spark):
+    stored = settle(spark.range(2_000).selectExpr("xxhash64(id DIV 2) ^ (id % 2) AS fingerprint"))
+    links = close_fingerprints(stored).distinct()
+    assert "Broadcast" not in executed_plan(links)
+    assert links.count() == 1_000
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(-500, 500), 200)
     pairs = [*zip(chain, chain[1:]), *[(5_000, spoke) for spoke in range(1_000, 1_300)], (9_000, 9_000)]
