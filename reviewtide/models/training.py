@@ -1,6 +1,7 @@
-"""Training the sentiment model with MLlib's logistic regression.
+"""Training the sentiment model, a logistic regression. Each text is cut into words once.
 
-Each text is cut into words once. Counting them, hashing the rare ones and building the vectors all happen in the JVM.
+MLlib fits small models, from vectors that are built in the JVM. Large ones get the same weights from
+``sliced_regression``, which takes longer to start each step but keeps its gradients away from the driver.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from reviewtide.functions.sentiment import class_index, is_class
 from reviewtide.functions.text import distinct_tokens
 from reviewtide.models.linear import INTERCEPT, TOKENS, LinearModel, with_tokens
+from reviewtide.models.sliced_regression import fit_sliced
 from reviewtide.operators.layout import cached, pin, spread
 from reviewtide.operators.vocabulary import BUCKET_PREFIX, HASH_BUCKETS, bucket_name, bucket_of
 from reviewtide.schemas import CLASSES
@@ -32,6 +34,9 @@ DEFAULT_PENALTY = 0.001
 MIN_TOKEN_ROWS = 5
 OWN_WEIGHTS = 100_000
 
+# MLlib sends the driver 24 bytes per feature some thirty times a fit, so about 35 MB with this many.
+_MOST_FEATURES_FOR_MLLIB = 50_000
+
 # The intercept, six kinds of rating and 64 of length.
 _MOST_CATEGORIES = 71
 
@@ -68,6 +73,9 @@ def fit_models(examples: DataFrame, penalties: Sequence[float], own_weights: int
     with cached(examples.select(TOKENS, label)) as tokenised:
         rows = tokenised.withColumn(TOKENS, distinct_tokens(TOKENS))
         row_count, features = _choose_features(rows, own_weights)
+        if len(features) > _MOST_FEATURES_FOR_MLLIB:
+            fitted = fit_sliced(tokenised, features, penalties, MAX_ITERATIONS)
+            return [_as_linear_model(examples.sparkSession, weights, features) for weights in fitted]
         # Without their lineage, the vectors do not drag the vocabulary into every task of every iteration.
         vectors = pin(with_vectors(rows, features).select("features", "label"))
     return _fit_vectors(vectors, row_count, features, penalties)
@@ -102,7 +110,10 @@ def _fit_vectors(
             standardization=False,
             aggregationDepth=depth,
         )
-        return _as_linear_model(spark, solver.fit(vectors.coalesce(tasks)), features)
+        fitted = solver.fit(vectors.coalesce(tasks))
+        weights = np.array(fitted.coefficientMatrix.toArray())
+        weights[:, 0] += fitted.interceptVector.toArray()
+        return _as_linear_model(spark, weights, features)
 
     return map_concurrently(spark, fit, penalties)
 
@@ -128,8 +139,7 @@ def _choose_features(examples: DataFrame, own_weights: int) -> tuple[int, list[s
     return found[INTERCEPT], sorted(+chosen, key=lambda name: (name != INTERCEPT, -chosen[name], name))
 
 
-def _as_linear_model(spark: SparkSession, fitted: LogisticRegressionModel, features: list[str]) -> LinearModel:
-    weights = np.array(fitted.coefficientMatrix.toArray())
-    # If all rows have one label, MLlib gives that class an infinite intercept.
-    weights[:, 0] += np.nan_to_num(fitted.interceptVector.toArray(), posinf=_CERTAIN_LOGIT)
-    return LinearModel.from_matrix(spark, pa.array(features, pa.string()), weights)
+def _as_linear_model(spark: SparkSession, weights: np.ndarray, features: list[str]) -> LinearModel:
+    # If all rows have one label, that class gets an infinite intercept.
+    finite = np.nan_to_num(weights, posinf=_CERTAIN_LOGIT)
+    return LinearModel.from_matrix(spark, pa.array(features, pa.string()), finite)

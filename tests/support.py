@@ -151,24 +151,36 @@ def files_read(frame: DataFrame) -> int:
     return sum(scans.apply(place).metrics().apply("numFiles").value() for place in range(scans.size()))
 
 
-def rows_read(spark: SparkSession, job_group: str) -> int:
-    """How many rows the jobs of a group have read from files."""
+def _stages_of(spark: SparkSession, job_group: str) -> list:
     context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(job_group))
     # A long session forgets its skipped stages first, and those read nothing.
     stages = {stage for info in jobs for stage in info.stageIds if context.statusTracker().getStageInfo(stage)}
-    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_read(spark: SparkSession, job_group: str) -> int:
+    """How many rows the jobs of a group have read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, job_group))
 
 
 def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    return rows_read(spark, _run_in_group(spark, work))
+
+
+def bytes_sent_to_driver_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.resultSize() for stage in _stages_of(spark, _run_in_group(spark, work)))
+
+
+def _run_in_group(spark: SparkSession, work: Callable[[], object]) -> str:
     group = uuid.uuid4().hex
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
     try:
         work()
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    return rows_read(spark, group)
+    return group
 
 
 def model_of(spark: SparkSession, **weights: tuple[float, float, float]) -> LinearModel:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewtide.functions.text import distinct_tokens, words
+from reviewtide.models import sliced_regression
 from reviewtide.models.evaluation import evaluate
 from reviewtide.models.linear import TOKENS, LinearModel, with_tokens
 from reviewtide.models.store import load_model
@@ -13,7 +14,7 @@ from reviewtide.models.warm_start import continue_training
 from reviewtide.operators.vocabulary import Vocabulary, bucket_name
 from reviewtide.plans.model_quality.versions import explain, shifts_between
 from reviewtide.sources.datasets import read_table
-from tests.support import assert_same_rows, executed_plan
+from tests.support import assert_same_rows, bytes_sent_to_driver_by, executed_plan
 
 
 def spelled(prefix, number):
@@ -45,6 +46,28 @@ def test_words_without_a_weight_of_their_own_still_tell_the_label(spark):
     assert evaluate({0: model}, with_tokens(unseen)).first().accuracy > 0.8
 
 
+def weights_by_feature(model):
+    return {(row.feature, place): row[place] for row in model.weights.collect() for place in (1, 2, 3)}
+
+
+def test_a_large_model_is_fitted_without_sending_the_driver_its_gradients(spark):
+    rows, models = with_tokens(reviews(spark, 6_000, common_words=1_000_000, rare_words=150)), []
+    sent = bytes_sent_to_driver_by(spark, lambda: models.extend(fit_models(rows, [0.001])))
+    gradient_bytes = 24 * models[0].weights.count()
+    assert gradient_bytes > 1_500_000 and sent < 6 * gradient_bytes
+
+
+@pytest.mark.parametrize("labels", [["negative", "positive", "neutral"], ["positive"]])
+def test_weights_fitted_in_slices_equal_those_of_mllib(spark, monkeypatch, labels):
+    label = F.get(F.lit(labels), F.pmod(F.xxhash64("review_text"), F.lit(len(labels))).cast("int"))
+    rows = with_tokens(reviews(spark, 300, common_words=40, rare_words=150).withColumn("sentiment_bias", label))
+    expected = fit_models(rows, [0.001, 0.1])
+    monkeypatch.setattr("reviewtide.models.training._MOST_FEATURES_FOR_MLLIB", 0)
+    monkeypatch.setattr(sliced_regression, "_FEATURES_PER_SLICE", 100)
+    for found, wanted in zip(fit_models(rows, [0.001, 0.1]), expected):
+        assert weights_by_feature(found) == pytest.approx(weights_by_feature(wanted), abs=1e-7)
+
+
 def test_training_encodes_in_the_jvm_just_what_scoring_looks_up(spark):
     rows = with_tokens(reviews(spark, 300, common_words=40, rare_words=150))
     (model,) = fit_models(rows, [0.001], own_weights=10)
