@@ -129,7 +129,10 @@ def _first_slice(labels: np.ndarray, counted: tuple[int, np.ndarray]) -> SimpleN
     scale = np.divide(1, deviation, out=np.zeros(len(counts)), where=deviation > 0)
     start, is_penalised = np.zeros((1, len(_AXES), len(counts))), np.ones(len(counts), bool)
     if number == 0:
-        start[0, :, 0], mean[0], scale[0], is_penalised[0] = _AXES @ np.log1p(labels), 0, 1, False
+        # As in MLlib, the classes after the last one that occurs start at zero.
+        shares = np.log1p(np.trim_zeros(labels, "b"))
+        start[0, :, 0] = _AXES[:, : len(shares)] @ (shares - shares.mean())
+        mean[0], scale[0], is_penalised[0] = 0, 1, False
     return SimpleNamespace(number=number, mean=mean, scale=scale, is_penalised=is_penalised, vectors=start)
 
 

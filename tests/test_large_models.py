@@ -12,6 +12,7 @@ from reviewtide.models.store import load_model
 from reviewtide.models.training import fit_models, training_set, with_vectors
 from reviewtide.models.warm_start import continue_training
 from reviewtide.operators.vocabulary import Vocabulary, bucket_name
+from reviewtide.plans.model_quality.experiments import backtest
 from reviewtide.plans.model_quality.versions import explain, shifts_between
 from reviewtide.sources.datasets import read_table
 from tests.support import assert_same_rows, bytes_sent_to_driver_by, executed_plan
@@ -57,7 +58,16 @@ def test_a_large_model_is_fitted_without_sending_the_driver_its_gradients(spark)
     assert gradient_bytes > 1_500_000 and sent < 6 * gradient_bytes
 
 
-@pytest.mark.parametrize("labels", [["negative", "positive", "neutral"], ["positive"]])
+def test_a_backtest_over_many_words_sends_the_driver_little_more_than_its_model(spark):
+    rows, weeks = reviews(spark, 6_000, common_words=1_000_000, rare_words=150), []
+    mondays = F.explode(F.lit(["2024-01-01 12:00:00Z", "2024-01-08 12:00:00Z"]).cast("array<timestamp>"))
+    features = rows.withColumn("processed_at", mondays)
+    sent = bytes_sent_to_driver_by(spark, lambda: weeks.extend(backtest(features).collect()))
+    assert [(week.train_rows, week.test_rows, week.accuracy > 0.9) for week in weeks] == [(6_000, 6_000, True)]
+    assert sent < 20_000_000
+
+
+@pytest.mark.parametrize("labels", [["negative", "positive", "neutral"], ["negative", "neutral"], ["positive"]])
 def test_weights_fitted_in_slices_equal_those_of_mllib(spark, monkeypatch, labels):
     label = F.get(F.lit(labels), F.pmod(F.xxhash64("review_text"), F.lit(len(labels))).cast("int"))
     rows = with_tokens(reviews(spark, 300, common_words=40, rare_words=150).withColumn("sentiment_bias", label))
