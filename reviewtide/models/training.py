@@ -22,7 +22,7 @@ from reviewtide.functions.text import distinct_tokens
 from reviewtide.models.linear import INTERCEPT, TOKENS, LinearModel, with_tokens
 from reviewtide.models.sliced_regression import fit_sliced
 from reviewtide.operators.layout import cached, pin, spread
-from reviewtide.operators.vocabulary import BUCKET_PREFIX, HASH_BUCKETS, bucket_name, bucket_of
+from reviewtide.operators.vocabulary import BUCKET_PREFIX, HASH_BUCKETS, bucket_name, bucket_of, rows_per_token
 from reviewtide.schemas import CLASSES
 from reviewtide.session import map_concurrently
 
@@ -37,6 +37,9 @@ OWN_WEIGHTS = 100_000
 # MLlib sends the driver 24 bytes per feature some thirty times a fit, so about 35 MB with this many.
 _MOST_FEATURES_FOR_MLLIB = 50_000
 
+# Beyond this many rows, building and storing MLlib's vectors costs more than its quicker steps save.
+_MOST_ROWS_FOR_MLLIB = 1_000_000
+
 # The intercept, six kinds of rating and 64 of length.
 _MOST_CATEGORIES = 71
 
@@ -71,11 +74,11 @@ def fit_models(examples: DataFrame, penalties: Sequence[float], own_weights: int
     """One model per penalty from labelled rows that have their tokens. Nothing else influences the models."""
     label = class_index().cast("double").alias("label", metadata=_LABEL_METADATA)
     with cached(examples.select(TOKENS, label)) as tokenised:
-        rows = tokenised.withColumn(TOKENS, distinct_tokens(TOKENS))
-        row_count, features = _choose_features(rows, own_weights)
-        if len(features) > _MOST_FEATURES_FOR_MLLIB:
+        row_count, features = _choose_features(tokenised, own_weights)
+        if len(features) > _MOST_FEATURES_FOR_MLLIB or row_count > _MOST_ROWS_FOR_MLLIB:
             fitted = fit_sliced(tokenised, features, penalties, MAX_ITERATIONS)
             return [_as_linear_model(examples.sparkSession, weights, features) for weights in fitted]
+        rows = tokenised.withColumn(TOKENS, distinct_tokens(TOKENS))
         # Without their lineage, the vectors do not drag the vocabulary into every task of every iteration.
         vectors = pin(with_vectors(rows, features).select("features", "label"))
     return _fit_vectors(vectors, row_count, features, penalties)
@@ -124,8 +127,7 @@ def _choose_features(examples: DataFrame, own_weights: int) -> tuple[int, list[s
     is_word = ~token.startswith("_")
     # Every word counts for its bucket too, so that one job finds both the commonest words and the buckets in use.
     names = F.array(F.when(~is_word | (rows >= MIN_TOKEN_ROWS), token), F.when(is_word, bucket_of(token)))
-    counts = examples.select(F.explode(TOKENS).alias("token")).groupBy(token).count()
-    counts = counts.select(F.explode(names).alias("token"), rows).dropna()
+    counts = rows_per_token(examples, TOKENS).select(F.explode(names).alias("token"), rows).dropna()
     ranked = counts.groupBy(token).agg(F.sum(rows).alias("count")).orderBy(is_word, rows.desc(), token)
     first = ranked.limit(_MOST_CATEGORIES + HASH_BUCKETS + own_weights).toArrow()
     found = dict(zip(first["token"].to_pylist(), first["count"].to_pylist()))

@@ -78,6 +78,15 @@ def test_weights_fitted_in_slices_equal_those_of_mllib(spark, monkeypatch, label
         assert weights_by_feature(found) == pytest.approx(weights_by_feature(wanted), abs=1e-7)
 
 
+def test_many_rows_of_few_words_are_fitted_without_storing_vectors(spark, monkeypatch):
+    rows = with_tokens(reviews(spark, 300, common_words=40, rare_words=150))
+    (expected,) = fit_models(rows, [0.1])
+    monkeypatch.setattr("reviewtide.models.training._MOST_ROWS_FOR_MLLIB", 299)
+    monkeypatch.setattr("reviewtide.models.training.pin", lambda vectors: pytest.fail("vectors were stored"))
+    (found,) = fit_models(rows, [0.1])
+    assert weights_by_feature(found) == pytest.approx(weights_by_feature(expected), abs=1e-7)
+
+
 def test_training_encodes_in_the_jvm_just_what_scoring_looks_up(spark):
     rows = with_tokens(reviews(spark, 300, common_words=40, rare_words=150))
     (model,) = fit_models(rows, [0.001], own_weights=10)
