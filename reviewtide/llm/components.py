@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.llm.tasks import settle
-from reviewtide.operators.joins import lookup
+from reviewtide.operators.joins import shuffled_lookup
 
 
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -28,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A root has no row of its own. Large-star and small-star steps alternate (Kiveris et al., "Connected
     Components in MapReduce and Beyond"), so even a long chain needs few of them. A step is a grouped minimum
-    and a join, and never gathers a node's neighbours. The links are stored after each pair of steps.
+    and a shuffled join, so a node's neighbours are never gathered and no link passes through the driver. The
+    links are stored after each pair of steps.
     """
     ordered = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root"))
     stars = settle(ordered.where(F.col("node") != F.col("root")).distinct())
@@ -43,13 +44,13 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link to the lowest neighbour of that end."""
-    moved = lookup(links, _lowest_neighbours(links, "root"), ["root"], "left")
+    moved = shuffled_lookup(links, _lowest_neighbours(links, "root"), ["root"], "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its other lower neighbours, to its lowest neighbour."""
-    known = lookup(links, _lowest_neighbours(links, "node"), ["node"])
+    known = shuffled_lookup(links, _lowest_neighbours(links, "node"), ["node"])
     end = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return known.select(end.alias("node"), F.col("lowest").alias("root")).distinct()
 

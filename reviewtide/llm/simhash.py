@@ -104,7 +104,7 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, slice_
     distinct = settle(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
 
     stars = connected_components(close_fingerprints(distinct, max_distance, slice_size))
-    rooted = lookup(distinct, stars.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
+    rooted = shuffled_lookup(distinct, stars.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return shuffled_lookup(signed, shuffled_lookup(rooted, names, ["root"]), ["fingerprint"])

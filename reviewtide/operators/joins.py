@@ -27,13 +27,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def shuffled_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like an inner ``lookup``, where both sides grow with the input, so that neither is ever broadcast.
+def shuffled_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``lookup``, where both sides grow with the input, so that neither is ever broadcast.
 
     The planner takes the result of Python code to be as large as its input, and stored rows to be as large as
     their compressed files. Left to itself, it may have the driver gather a side of many times that size.
     """
-    return lookup(rows, table.hint("merge"), keys)
+    return lookup(rows, table.hint("merge"), keys, how)
 
 
 def having_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

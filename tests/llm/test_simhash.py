@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from reviewtide.llm import golay, simhash
+from reviewtide.llm import components, golay, simhash
 from reviewtide.llm.components import connected_components, local_roots
 from reviewtide.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicates
 from reviewtide.llm.tasks import settle
@@ -102,6 +102,16 @@ def test_the_keys_of_a_small_file_of_fingerprints_are_not_broadcast(spark):
     assert links.count() == 1_000
 
 
+def test_classes_are_found_without_any_broadcast(spark, monkeypatch):
+    plans = []
+    for module in (simhash, components):
+        monkeypatch.setattr(module, "settle", lambda rows: plans.append(executed_plan(rows)) or settle(rows))
+    classes = near_duplicates(frame(spark, family()))
+    assert any("Join" in plan for plan in plans), "the family should need a round of star steps"
+    plans.append(executed_plan(classes))
+    assert not [line for plan in plans for line in plan.splitlines() if "Broadcast" in line]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(-500, 500), 200)
     pairs = [*zip(chain, chain[1:]), *[(5_000, spoke) for spoke in range(1_000, 1_300)], (9_000, 9_000)]
