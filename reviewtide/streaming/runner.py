stream_product_totals: pick a batch's newest versions without state

Symptom: Product totals sorted and stored every review again and again, and a run on 3,016 rows was stopped for passing 0.3 GB of disk.
Fix: A ranking within the batch now does that cut, still ahead of the shuffle, so one state store is gone. Results are the same, but the job needs a new checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1149 -> 1138 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 239 -> 170 MB; at 6 GB of input CPU 4253 -> 3216 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 250 -> 178 MB; with hot keys, at 1 GB of input CPU 1365 -> 1181 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 239 -> 170 MB.

@@ -38,7 +38,8 @@ _QUERY_SETTINGS = {
 
 # Spark refuses a stateful step after another in update mode, for two reasons: a watermark might drop the rows that
 # the first passes on, and the second might take an updated row for an additional one. The steps of ``state`` have
-# no watermark, and pass on changes that are meant to be taken just so.
+# no watermark, and pass on changes that are meant to be taken just so. The same check refuses a ranking, because it
+# sees one batch at a time, which is what ``replacements`` wants of it.
 _CHAIN_SETTINGS = {"spark.sql.streaming.unsupportedOperationCheck": "false"}
 _POLL_SECONDS = 1
 

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from reviewtide.operators.ranking import greatest_per_group
+
 Numbers = list[int | None]
 
 # Takes a key's state, None at first, and its rows in a batch. Returns the new state and the rows to pass on.
@@ -30,8 +32,10 @@ def replacements(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFra
 
     An aggregation shows only its new state. So the batches that touch a key are counted, and the even and the odd
     ones each keep a maximum. One of the two is then the present value, and the other what it was before this batch.
+
+    To be counted, a batch is first cut to one row per key. A ranking does that without state of its own.
     """
-    greatest = rows.groupBy(*keys).agg(F.max(value).alias("value"))
+    greatest = greatest_per_group(rows.select(*keys, value.alias("value")), keys, ["value"])
     counted = greatest.groupBy(*keys).agg(F.max("value").alias("value"), F.count("*").alias("turn"))
     even, odd = (F.max(F.when(F.col("turn") % 2 == side, F.col("value"))) for side in (0, 1))
     old = F.when(F.max("turn") > 1, F.least(even, odd))

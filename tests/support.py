@@ -165,6 +165,12 @@ def rows_read(spark: SparkSession, job_group: str) -> int:
     return sum(stage.inputRecords() for stage in _stages_of(spark, job_group))
 
 
+def rows_shuffled(spark: SparkSession, job_group: str) -> list[int]:
+    """How many rows each shuffle of a group's jobs has carried, earliest first."""
+    stages = sorted(_stages_of(spark, job_group), key=lambda stage: stage.stageId())
+    return [rows for stage in stages if (rows := stage.shuffleWriteRecords())]
+
+
 def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
     return rows_read(spark, _run_in_group(spark, work))
 

@@ -21,7 +21,7 @@ from reviewtide.stated_sql import stated_sql
 from reviewtide.streaming import periods, prediction_wait, product_totals, sessions, topic_jobs
 from reviewtide.streaming.runner import supervise
 from tests.awkward_data import awkward_tables
-from tests.support import FailingOnce, assert_same_rows, rows_of, rows_read, run_sql, utc, write_rows
+from tests.support import FailingOnce, assert_same_rows, rows_of, rows_read, rows_shuffled, run_sql, utc, write_rows
 
 PORTIONS = 3
 
@@ -185,3 +185,26 @@ def test_rows_that_change_nothing_write_nothing(feed, warehouse):
     run(written("10:00"))
     assert len(run(written("10:00"), written("09:00", product="Hut"))) == 1
     assert warehouse.opened["product_totals"].changes().count() == 1
+
+
+def test_a_batch_is_cut_to_its_newest_versions_before_the_shuffle_and_without_state(spark, warehouse, tmp_path):
+    versions = [written(f"10:{minute:02d}") for minute in range(60)]
+    write_rows(tmp_path / "reviews_for_ml.parquet", versions * 2, FEATURES)
+    query = product_totals.start_product_totals(warehouse, stream_table(spark, str(tmp_path), "reviews_for_ml"))
+    query.awaitTermination()
+    assert rows_shuffled(spark, query.runId) == [1, 1, 1]
+    assert [step.numRowsUpdated for step in query.lastProgress.stateOperators] == [1, 1, 1, 1]
+
+
+def test_totals_take_null_ids_as_one_review_and_null_fields_as_lowest(feed, tmp_path):
+    blank = dict.fromkeys(("timestamp", "rating", "product"))
+    batches = [
+        [written("10:00", review_id=None), written("10:00", review_id=None, rating=None), written("10:00", **blank)],
+        [],
+        [written("10:00", timestamp=None, product="")] * 2 + [written("10:00", **blank)],
+        [written("10:00", review_id=None, product=None), written("10:00", review_id=None, product="Spa")],
+    ]
+    for rows in batches:
+        totals = feed(product_totals.start_product_totals, "product_totals", *rows)
+        assert_same_rows(totals, run_sql(stated_sql("stream_product_totals"), str(tmp_path)))
+    assert sorted(row["product"] for row in totals) == ["", "Spa"]
