stream_product_totals: spend less Python time on each product

Symptom: Half of the job's CPU went to the Python step that adds up a few numbers per product.
Evidence: Python took 588 of 1,153 CPU seconds a GB. A profile showed pandas looking up labels and inferring types for every key, and one JSON call for every row.
Fix: update_per_key reads and builds its frames as plain arrays and parses a key's rows in one call. Results and stored state are the same. The sessions job shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1149 -> 1138 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 239 -> 170 MB; at 6 GB of input CPU 4253 -> 3216 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 250 -> 178 MB; with hot keys, at 1 GB of input CPU 1365 -> 1181 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 239 -> 170 MB.

@@ -14,6 +14,7 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,13 +70,16 @@ def update_per_key(
     The numbers are whole or null, and the state is anything that JSON can hold. A key's rows and state must fit in
     memory, so aggregate first.
     """
+    names = pd.Index([key, "rows"])
 
+    # Frames are read and built as plain arrays. Looking up labels and inferring types would cost more than the update.
     def with_state(keys: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = [json.loads(row) for part in parts for row in part["numbers"]]
+        texts = (",".join(part.to_numpy()[:, 1]) for part in parts)
+        arrived = [row for text in texts for row in json.loads(f"[{text}]")]
         kept, passed_on = update(json.loads(state.get[0]) if state.exists else None, arrived)
         state.update((json.dumps(kept, separators=",:"),))
         if passed_on:
-            yield pd.DataFrame({key: keys, "rows": [json.dumps(passed_on)]})
+            yield pd.DataFrame(np.array([[*keys, json.dumps(passed_on)]], object), columns=names, dtype=object)
 
     # As text, the numbers pass through pandas exactly. In a column with nulls they would become floats.
     packed = rows.select(key, F.to_json(F.array(*numbers)).alias("numbers")).groupBy(key)

@@ -1,11 +1,15 @@
 """The stateful steps, and the rules by which sessions and totals move, against plain recounts."""
 
+import json
 import random
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import Mock, patch
 
+import pandas as pd
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from reviewtide.schemas import BIGINT, STRING, columns
@@ -13,7 +17,7 @@ from reviewtide.sources.parquet import BatchLimits, stream_parquet
 from reviewtide.streaming.runner import start_chain
 from reviewtide.streaming.sessions import SESSION_GAP, _with_moves
 from reviewtide.streaming.state import first_sightings, growing_sets, replacements, update_per_key
-from tests.support import write_rows
+from tests.support import overriding, write_rows
 
 PAIRS = columns(key=STRING, number=BIGINT)
 
@@ -62,6 +66,28 @@ def test_large_numbers_and_nulls_pass_through_a_keys_state_exactly(warehouse, tm
     assert outputs(warehouse, tmp_path, step, batches) == [[], [("a", 2**63 - 1, None)], [("a", None, None)]]
 
 
+def test_odd_keys_get_all_their_rows_even_in_several_parts(spark, warehouse, tmp_path):
+    def step(rows):
+        passed_on = update_per_key(rows, "key", ["number"], lambda _, new: (None, new), ["number"])
+        return passed_on.fillna({"key": "<null>", "number": -1})
+
+    keys, numbers = [None, "", "2024-01-01", "NaN", '"],['], [1, 1, None, 2, 3]
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        (seen,) = outputs(warehouse, tmp_path, step, [[(key, number) for key in keys for number in numbers]])
+    assert seen == sorted((key, number or -1) for key in ["<null>", *keys[1:]] for number in numbers)
+
+
+def test_a_keys_rows_are_parsed_in_one_call(spark):
+    rows = spark.createDataFrame([], columns(PAIRS, rows=STRING))
+    with patch.object(GroupedData, "applyInPandasWithState", return_value=rows) as applied:
+        update_per_key(rows, "key", ["number"], lambda _, new: (None, [[len(new)]]), ["count"])
+    with_state, part = applied.call_args.args[0], pd.DataFrame({"key": "a", "numbers": ["[1]"] * 100})
+    with patch.object(json, "loads", wraps=json.loads) as parse:
+        (passed_on,) = with_state(("a",), iter([part]), Mock(exists=False))
+    assert passed_on.to_dict("records") == [{"key": "a", "rows": "[[100]]"}]
+    assert parse.call_count == 1
+
+
 def recounted(rows):
     sessions = []
     for row in sorted(rows):
