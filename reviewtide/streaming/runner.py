stream_reviewer_sessions: shuffle review ids and products only once

Symptom: The sessions job shuffled 85 MB for 0.03 GB of input.
Evidence: Each user's review ids and products were shuffled twice, 30 MB to find the new ones and 33 MB to add them to their sets, because each stateful step dealt the rows anew.
Fix: first_sightings deals the rows by the keys of the next step, so both share one shuffle, and copies are still dropped ahead of it. A chain keeps its first number of partitions across restarts. Nothing is broadcast. Results are the same, but the job needs a new checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1757 -> 1811 s, shuffle 0.95 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 102 -> 42 MB; at 6 GB of input CPU 8758 -> 8630 s, shuffle 6.00 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 268 -> 134 MB; with hot keys, at 1 GB of input CPU 1816 -> 2173 s, shuffle 0.93 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 102 -> 38 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 from collections import Counter
@@ -41,6 +42,13 @@ _QUERY_SETTINGS = {
 # no watermark, and pass on changes that are meant to be taken just so. The same check refuses a ranking, because it
 # sees one batch at a time, which is what ``replacements`` wants of it.
 _CHAIN_SETTINGS = {"spark.sql.streaming.unsupportedOperationCheck": "false"}
+
+# By default each stateful step shuffles by all its keys, even if its rows are together already. With this setting, its
+# state lies wherever the shuffle before it puts them. So that shuffle must keep its keys and its number of partitions
+# for as long as the checkpoint is used.
+_SHARED_SHUFFLES = {"spark.sql.streaming.statefulOperator.useStrictDistribution": "false"}
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _POLL_SECONDS = 1
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -79,9 +87,28 @@ def start_query(
 def start_chain(
     stream: DataFrame, checkpoint: Folder, handle: BatchHandler, interval_seconds: float | None = None
 ) -> StreamingQuery:
-    """Like ``start_query``, for several steps of ``state`` in a row. They share one checkpoint and commit together."""
-    with default_settings(stream.sparkSession, _CHAIN_SETTINGS):
-        return start_query(stream, checkpoint, handle, interval_seconds, "update")
+    """Like ``start_query``, for several steps of ``state`` in a row. They share one checkpoint and commit together.
+
+    All their shuffles keep the number of partitions of the first start, whatever the session says later.
+    """
+    spark = stream.sparkSession
+    configured = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, _saved_partitions(checkpoint) or configured)
+    try:
+        with default_settings(spark, _CHAIN_SETTINGS | _SHARED_SHUFFLES):
+            return start_query(stream, checkpoint, handle, interval_seconds, "update")
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
+
+
+def _saved_partitions(checkpoint: Folder) -> str | None:
+    """The number of partitions of a query's state, from Spark's own log. None before its first batch."""
+    offsets = checkpoint / "offsets"
+    batches = offsets.names()
+    if not batches:
+        return None
+    _version, settings, *_ = offsets.read_note(max(batches, key=int)).splitlines()
+    return json.loads(settings)["conf"][_PARTITIONS]
 
 
 def _rebuild_state(rows: DataFrame) -> None:

@@ -88,8 +88,9 @@ def _value_moves(rows: DataFrame) -> DataFrame:
         return F.zip_with(heads, tails, lambda first, last: move(first, last, amount))
 
     values = [F.struct(F.lit(name).alias("counter"), F.col(column).alias("value")) for name, column in _COUNTED.items()]
-    sighted = first_sightings(rows.select("username", F.inline(F.array(*values)), "slot").dropna())
-    sets = growing_sets(sighted, ["username", "counter", "value"], F.col("slot"))
+    keys = ["username", "counter", "value"]
+    sighted = first_sightings(rows.select("username", F.inline(F.array(*values)), "slot").dropna(), keys)
+    sets = growing_sets(sighted, keys, F.col("slot"))
 
     # The links that end before the first new slot stay as they are.
     known, added, first_new = F.col("known"), F.col("added"), F.col("first_new")

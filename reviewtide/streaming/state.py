@@ -1,8 +1,8 @@
 """Stateful steps that tell what a micro-batch has changed. All their state lies in Spark's state store.
 
 A batch looks up only the keys that it names, so its cost does not follow the length of the history. The steps that
-see every row are streaming aggregations: they run in the JVM, and sum a hot key within each task before the
-shuffle. Python gets only what they leave, for results that an aggregation cannot express.
+see every row keep their state in the JVM, and thin out a hot key within each task before the shuffle. Python is
+called per key only for what they leave, for results that an aggregation cannot express.
 
 The steps are made to be chained in update mode, where each passes on its touched groups once per batch. None has
 a watermark, so a row counts however late it comes.
@@ -16,6 +16,7 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -44,10 +45,17 @@ def replacements(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFra
     return both.where(~F.col("new").eqNullSafe(F.col("old")))
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first has it. Unlike ``dropDuplicates``, this shuffles few copies."""
-    seen = _with_batch(rows).groupBy(*rows.columns).agg((F.min("batch") == F.max("batch")).alias("is_first"))
-    return seen.where("is_first").select(*rows.columns)
+def first_sightings(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each distinct row once, in the batch that first has it. Unlike ``dropDuplicates``, this shuffles few copies.
+
+    The rows are shuffled by ``keys`` alone, if given, so that a next step on those keys needs no shuffle of its own.
+    """
+
+    def without_copies(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            yield from pa.table(part).group_by(part.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(without_copies, rows.schema).repartition(*(keys or rows.columns)).dropDuplicates()
 
 
 def growing_sets(rows: DataFrame, keys: Sequence[str], element: Column) -> DataFrame:

@@ -208,3 +208,25 @@ def test_totals_take_null_ids_as_one_review_and_null_fields_as_lowest(feed, tmp_
         totals = feed(product_totals.start_product_totals, "product_totals", *rows)
         assert_same_rows(totals, run_sql(stated_sql("stream_product_totals"), str(tmp_path)))
     assert sorted(row["product"] for row in totals) == ["", "Spa"]
+
+
+def test_sessions_shuffle_their_values_once_and_without_copies(spark, warehouse, tmp_path):
+    write_rows(tmp_path / "reviews_for_ml.parquet", [written(f"10:{minute:02d}") for minute in range(30)], FEATURES)
+    query = sessions.start_user_sessions(warehouse, stream_table(spark, str(tmp_path), "reviews_for_ml"))
+    query.awaitTermination()
+    values, moves = rows_shuffled(spark, query.runId)
+    assert values == 2 and moves <= 3
+
+
+def test_sessions_count_repeated_rows_but_no_null_values(feed, tmp_path):
+    unusable = [written("10:00", username=None), written("10:00", timestamp=None)]
+    batches = [
+        [*unusable, written("10:00", review_id=None, product=None), written("11:00"), written("11:00")],
+        [],
+        [written("11:00"), written("10:30", product="r"), written("10:30", username="", product="")],
+    ]
+    for rows in batches:
+        found = feed(sessions.start_user_sessions, "user_sessions", *rows)
+        assert_same_rows(found, run_sql(stated_sql("stream_reviewer_sessions"), str(tmp_path)))
+    counts = {row["username"]: (row["row_count"], row["review_count"], row["product_count"]) for row in found}
+    assert counts == {"ann": (5, 1, 2), "": (1, 1, 1)}

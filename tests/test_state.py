@@ -58,6 +58,29 @@ def test_a_set_tells_what_it_had_and_what_it_gained(warehouse, tmp_path):
     assert outputs(warehouse, tmp_path, step) == expected
 
 
+def test_rows_with_nulls_are_sighted_once_even_if_their_copies_lie_far_apart(spark, warehouse, tmp_path):
+    def step(rows):
+        return first_sightings(rows, ["key"]).fillna({"key": "<null>", "number": -1})
+
+    odd = [(None, None), (None, 1), ("", None)]
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        seen = outputs(warehouse, tmp_path, step, [odd * 3, [], [*odd, ("", 1)]])
+    assert seen == [[("", -1), ("<null>", -1), ("<null>", 1)], [], [("", 1)]]
+
+
+def test_sightings_are_remembered_after_a_restart_with_other_partitions(spark, warehouse, tmp_path):
+    def run(partitions, numbers):
+        pairs = [{"key": str(number % 7), "number": number} for number in numbers]
+        write_rows(tmp_path / "rows" / f"{partitions}.parquet", pairs, PAIRS)
+        with overriding(spark, {"spark.sql.shuffle.partitions": partitions}):
+            (seen,) = outputs(warehouse, tmp_path, lambda rows: first_sightings(rows, ["key"]), [])
+            assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+        return sorted(number for _, number in seen)
+
+    assert run("5", range(50)) == list(range(50))
+    assert run("3", range(51)) == [50]
+
+
 def test_large_numbers_and_nulls_pass_through_a_keys_state_exactly(warehouse, tmp_path):
     def step(rows):
         return update_per_key(rows, "key", ["number", F.lit(None)], lambda old, new: (new, old or []), ["one", "two"])
