@@ -27,11 +27,26 @@ def spread(rows: DataFrame) -> DataFrame:
         return rows
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    if size >= _BYTES_THAT_SPLIT_WELL or tasks <= max(1, len(rows.inputFiles())):
+    if size >= _BYTES_THAT_SPLIT_WELL or tasks <= max(1, len(rows.inputFiles())) or _is_even_batch(rows, tasks):
         return rows
     return rows.repartition(tasks)
 
 
+def _is_even_batch(rows: DataFrame, tasks: int) -> bool:
+    """Whether ``rows`` are a micro-batch of files whose largest task a shuffle into ``tasks`` would not even halve.
+
+    A micro-batch has no ``inputFiles``, but its partitions name them. A piece of a file counts as the whole file,
+    which may be a single row group.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    if plan.nodeName() != "LogicalRDD":
+        return False
+    parts = [part.files() for part in plan.rdd().partitions() if part.getClass().getSimpleName() == "FilePartition"]
+    total = sum(piece.length() for pieces in parts for piece in pieces)
+    largest = max((sum(piece.fileSize() for piece in pieces) for pieces in parts), default=0)
+    return largest < 2 * total / tasks
+
+
 def few_tasks(rows: DataFrame) -> DataFrame:
     """Let each task read many files, ahead of a sketch or another summary of fixed size.
 

@@ -1,6 +1,7 @@
 """Readers through stops, failures and restarts. All messages are made up, and some are corrupted on purpose."""
 
 import os
+import random
 import time
 from dataclasses import replace
 from datetime import datetime, timezone
@@ -23,7 +24,7 @@ from reviewtide.streaming.ingest import (
     start_reader,
 )
 from reviewtide.streaming.scoring import scoring_reader
-from tests.support import FailingOnce, model_of, payload, rows_of, send, utc
+from tests.support import FailingOnce, model_of, overriding, payload, rows_of, rows_shuffled, send, utc
 
 
 @pytest.fixture
@@ -112,6 +113,43 @@ def test_a_backlog_larger_than_a_batch_is_read_whole(warehouse, folder, topic):
     assert len(warehouse.table("reviews_for_ml").batches()) == 3 and stored_ids(warehouse) == ["a", "b", "c"]
 
 
+def long_reviews(count: int) -> list[bytes]:
+    """Messages of about 4 kB that hardly compress."""
+    return [payload(review_text=random.Random(number).randbytes(2_000).hex()) for number in range(count)]
+
+
+def largest_shuffle(warehouse, topic, reader) -> int:
+    query = start_reader(warehouse, topic, reader)
+    query.awaitTermination()
+    return max(rows_shuffled(warehouse.spark, query.runId))
+
+
+@pytest.mark.parametrize("reader", [RAW_READER, FEATURE_READER], ids=lambda reader: reader.target)
+def test_a_batch_of_even_files_is_decoded_where_it_is_read(spark, warehouse, folder, topic, reader):
+    files = spark.sparkContext.defaultParallelism
+    values = [*long_reviews(100), payload(review_text=None), payload(review_id=None), None, b"", b"\xff"]
+    for number in range(files):
+        send(folder, values, first_offset=number * len(values))
+    send(folder, [], partition_id=1)
+
+    assert largest_shuffle(warehouse, topic, reader) == 4 * files
+    (account,) = rows_of(message_account(warehouse.read("consumer_commits")))
+    assert list(account.values()) == [reader.target, 0, 101 * files, 4 * files, 105 * files - 1]
+    assert stored_ids(warehouse, reader.table) == ["r-1"] * 101 * files
+    assert warehouse.read("rejected_messages").count() == 4 * files
+
+
+def test_a_batch_that_lies_mostly_in_one_file_is_still_shared_out(spark, warehouse, folder, topic):
+    cores = spark.sparkContext.defaultParallelism
+    if cores < 3:
+        pytest.skip("Two cores cannot halve the largest task.")
+    send(folder, long_reviews(500))
+    for number in range(cores):
+        send(folder, reviews("short"), first_offset=number, partition_id=1)
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "128k"}):
+        assert largest_shuffle(warehouse, topic, FEATURE_READER) == 500 + cores
+
+
 def test_a_restored_file_is_read_however_old_its_date(warehouse, folder, topic):
     send(folder, reviews("recent"), first_offset=1)
     run_readers(warehouse, topic, FEATURE_READER)
